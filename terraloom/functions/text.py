@@ -7,6 +7,7 @@ from terraloom.functions import ColumnOrName, as_column
 
 # The character references that are decoded. The ampersand comes last so that nothing is decoded twice.
 CHARACTER_REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\u00a0", "&amp;": "&"}
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
 
 
 def lines(text: ColumnOrName) -> Column:
@@ -19,7 +20,13 @@ def lines(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The longest runs of Unicode letters, marks and digits."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
+
+
+def plain_words(text: ColumnOrName) -> Column:
+    """Those `words` that are made of ASCII letters alone, in lower case."""
+    found = F.regexp_extract_all(text, F.lit(f"(?<!{_WORD_CHARACTER})[A-Za-z]++(?!{_WORD_CHARACTER})"), 0)
+    return F.transform(found, F.lower)
 
 
 def or_empty(text: ColumnOrName) -> Column:

@@ -22,3 +22,12 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     The explicit count stops adaptive execution from merging partitions that are small now and large later.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has fewer splits than there are cores, ahead of heavy work per row.
+
+    A large input already has enough splits and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -2,16 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import epoch_micros, micros
 from terraloom.functions.numbers import floor_div
+from terraloom.operators import sliding
 from terraloom.operators.ranking import number_rows
+from terraloom.scratch import stage
+
+# Send the helpers along with the tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sliding)
 
 # A value must pass its limit by this much, so that rounding can't make an outlier in a constant run.
 TOLERANCE = 1e-6
+# A series with more rows than this on any day is split over many tasks. The setting affects speed only.
+BUSY_DAY_ROWS = 2000
+_MOST_PHASES = 4096
+_MOMENTS = ["_n", "_mean", "_scatter"]
+_LIMITS = ["_floor", "_ceiling"]
 
 
 def flag_window_outliers(
@@ -19,118 +31,82 @@ def flag_window_outliers(
     series: Sequence[str],
     time: str,
     value: str,
+    daily_counts: DataFrame,
     *,
     radius: timedelta,
     deviations: float,
-    busy_series: DataFrame,
+    busy_day_rows: int = BUSY_DAY_ROWS,
 ) -> DataFrame:
     """Add `outlier`: whether some window holding the row puts it too many standard deviations from the mean.
 
     Every row centres a window of its series, `radius` to either side, ends included. The windows holding a
     row are therefore those centred within `radius` of it, and two passes suffice: one finds each window's
-    limits, the other the tightest limits near each row.
+    limits, the other the tightest limits near each row. Series, time and value must not be null.
 
-    Spark's sliding frames are fastest for a few dozen rows per window, but their cost grows with the square
-    of that number and they keep a series in one task. The series listed in `busy_series` take a second route
-    that is linear and splits them by time. Both routes give the same flags. No input column may be null.
+    An ordinary series streams through one task for both passes. `daily_counts` has the series' columns and
+    each day's `count`; it tells the busy series, which are split up and give the same flags.
     """
     timed = rows.withColumn("_time", epoch_micros(time))
-    quiet = _limits_by_sliding(timed.join(busy_series, series, "left_anti"), series, value, micros(radius), deviations)
-    busy = _limits_by_panes(timed.join(busy_series, series, "left_semi"), series, value, micros(radius), deviations)
-    outlier = F.coalesce(_beyond_limits(F.col(value), F.col(value)), F.lit(False))
-    return quiet.unionByName(busy).select(*rows.columns, outlier.alias("outlier"))
-
-
-def _beyond_limits(lowest: Column, highest: Column) -> Column:
-    return (lowest < F.col("_floor") - TOLERANCE) | (highest > F.col("_ceiling") + TOLERANCE)
+    own_limits = partial(sliding.own_limits, deviations=deviations)
+    outlier = F.coalesce(_beyond_limits(F.col(value), F.col(value)), F.lit(False)).alias("outlier")
 
+    def unsplit(part: DataFrame) -> DataFrame:
+        moments = part.withColumns({"_n": F.lit(1.0), "_mean": F.col(value), "_scatter": F.lit(0.0)})
+        limited = _slide(moments, series, micros(radius), _MOMENTS, own_limits, sliding.tightest_limits)
+        return limited.select(*rows.columns, outlier)
 
-def _limits(mean: Column, deviation: Column, deviations: float) -> dict[str, Column]:
-    return {"_floor": mean - deviations * deviation, "_ceiling": mean + deviations * deviation}
+    busy_days = daily_counts.where(F.col("count") > busy_day_rows)
+    if busy_days.isEmpty():
+        return unsplit(timed)
+    # The stand-ins of `_limits_by_phase` grow with the square of the phases; this keeps them to an eighth.
+    n_phases = F.least(F.ceil(F.sqrt(F.max("count")) / 4), F.lit(_MOST_PHASES))
+    busy = stage(busy_days.groupBy(*series).agg(n_phases.alias("_phases")))
+    split = _limits_by_phase(timed.join(busy, series), series, value, micros(radius), own_limits)
+    return unsplit(timed.join(busy, series, "left_anti")).unionByName(split.select(*rows.columns, outlier))
 
 
-def _limits_by_sliding(rows: DataFrame, series: Sequence[str], value: str, radius: int, deviations: float) -> DataFrame:
-    near = Window.partitionBy(*series).orderBy("_time").rangeBetween(-radius, radius)
-    own = rows.withColumns(_limits(F.avg(value).over(near), F.stddev_pop(value).over(near), deviations))
-    return own.withColumns({"_floor": F.max("_floor").over(near), "_ceiling": F.min("_ceiling").over(near)})
+def _beyond_limits(lowest: Column, highest: Column) -> Column:
+    return (lowest < F.col("_floor") - TOLERANCE) | (highest > F.col("_ceiling") + TOLERANCE)
 
 
-def _limits_by_panes(rows: DataFrame, series: Sequence[str], value: str, radius: int, deviations: float) -> DataFrame:
-    """Add the tightest limits, or nulls for rows that are certainly within them."""
-    instants = rows.groupBy(*series, "_time").agg(
-        F.count("*").alias("n"),
-        F.avg(value).alias("mean"),
-        F.var_pop(value).alias("variance"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    )
-    early, late = _Half.both(series, radius)
-    pooled = _in_panes(instants, radius).withColumns({"_early": early.first("mean")})
-    pooled = pooled.withColumn("_early", early.moments(F.col("_early"))).withColumn("_late", late.first("mean"))
-    pooled = pooled.withColumn("_late", late.moments(F.col("_late"))).where("_is_centre")
-    own = pooled.withColumns(_limits(*_merge_moments(F.col("_early"), F.col("_late")), deviations))
-    tightest = (
-        _in_panes(own.select(*series, "_time", "lowest", "highest", "_floor", "_ceiling"), radius)
-        .withColumns(
-            {
-                "_floor": F.greatest(*(F.max(half.only("_floor")).over(half.frame) for half in (early, late))),
-                "_ceiling": F.least(*(F.min(half.only("_ceiling")).over(half.frame) for half in (early, late))),
-            }
-        )
-        .where(F.col("_is_centre") & _beyond_limits(F.col("lowest"), F.col("highest")))
-    )
-    return rows.join(tightest.select(*series, "_time", "_floor", "_ceiling"), [*series, "_time"], "left")
+def _slide(rows: DataFrame, keys: Sequence[str], radius: int, inputs: list[str], *steps: sliding.Step) -> DataFrame:
+    schema = rows.drop(*inputs).withColumns({name: F.lit(None).cast("double") for name in _LIMITS}).schema
+    run = partial(sliding.slide, series=keys, radius=radius, inputs=inputs, steps=steps, outputs=_LIMITS)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "_time").mapInArrow(run, schema)
 
 
-def _in_panes(instants: DataFrame, radius: int) -> DataFrame:
-    """Copy each instant into the panes around the pivots before and after it.
+def _limits_by_phase(
+    rows: DataFrame, series: Sequence[str], value: str, radius: int, own_limits: sliding.Step
+) -> DataFrame:
+    """Add the tightest limits to the rows of busy series, or nulls where a row is certainly within them.
 
-    Pivots lie one window length apart, so every window holds exactly one, and the pivot cuts it into two
-    halves that both start at the pivot. Running aggregates outward from the pivot then serve all windows.
+    Time is cut into tiles, `_phases` to a radius, and every `_phases`-th tile has the same phase. A window
+    then begins and ends in tiles of its centre's own phase, and holds any other tile wholly or not at all.
+    So each phase can be a task of its own, in which one summary row stands in for each tile of the others.
     """
-    width, time = 2 * radius, F.col("_time")
-    previous = floor_div(time, width)
-    return instants.withColumn("_pane", F.explode(F.array(previous, previous + 1))).withColumns(
-        {"_is_late": F.col("_pane") == previous, "_is_centre": F.col("_pane") == floor_div(time + radius, width)}
+    phases = F.col("_phases")
+    tile = [*series, "_phases", "_period", "_phase"]
+    tiled = rows.withColumns(
+        {"_period": floor_div("_time", radius), "_phase": floor_div(F.pmod("_time", radius) * phases, radius)}
     )
 
-
-class _Half:
-    """The part of each window that lies on one side of its pane's pivot."""
-
-    def __init__(self, belongs: Column, frame: WindowSpec):
-        self.belongs = belongs
-        self.frame = frame
-
-    @classmethod
-    def both(cls, series: Sequence[str], radius: int) -> tuple["_Half", "_Half"]:
-        pane = Window.partitionBy(*series, "_pane").rangeBetween(Window.unboundedPreceding, radius)
-        return cls(~F.col("_is_late"), pane.orderBy(F.desc("_time"))), cls(F.col("_is_late"), pane.orderBy("_time"))
-
-    def only(self, column: str) -> Column:
-        return F.when(self.belongs, F.col(column))
-
-    def first(self, column: str) -> Column:
-        return F.first(self.only(column), ignorenulls=True).over(self.frame)
-
-    def moments(self, anchor: Column) -> Column:
-        """Count, sum and sum of squares. Measuring from a member's value keeps them precise at any magnitude."""
-        n, offset = self.only("n"), F.col("mean") - anchor
-        return F.struct(
-            anchor.alias("anchor"),
-            F.sum(n).over(self.frame).cast("double").alias("n"),
-            F.sum(n * offset).over(self.frame).alias("total"),
-            F.sum(n * (offset * offset + F.col("variance"))).over(self.frame).alias("squares"),
-        )
-
-
-def _merge_moments(a: Column, b: Column) -> tuple[Column, Column]:
-    """The mean and population standard deviation of two halves together, either of which may be empty."""
-    mean_a, mean_b = (half.anchor + half.total / half.n for half in (a, b))
-    scatter_a, scatter_b = (F.zeroifnull(half.squares - half.total * half.total / half.n) for half in (a, b))
-    n, gap = F.zeroifnull(a.n) + F.zeroifnull(b.n), mean_b - mean_a
-    scatter = scatter_a + scatter_b + F.zeroifnull(gap * gap * a.n * b.n / n)
-    return F.coalesce(mean_a + gap * b.n / n, mean_a, mean_b), F.sqrt(F.greatest(scatter, F.lit(0.0)) / n)
+    def slid(instants: DataFrame, tiles: DataFrame, inputs: list[str], step: sliding.Step) -> DataFrame:
+        other_phases = F.array_remove(F.sequence(F.lit(0), phases - 1), F.col("_phase"))
+        stand_ins = tiles.withColumn("_phase", F.explode(other_phases))
+        together = instants.unionByName(stand_ins, allowMissingColumns=True)
+        return _slide(together, [*series, "_phase"], radius, inputs, step).where(F.col("_lowest").isNotNull())
+
+    count, start = F.count("*").cast("double"), F.min("_time").alias("_time")
+    moments = count.alias("_n"), F.avg(value).alias("_mean"), (count * F.var_pop(value)).alias("_scatter")
+    extremes = F.min(value).alias("_lowest"), F.max(value).alias("_highest")
+    instants = tiled.groupBy(*tile, "_time").agg(*moments, *extremes)
+    own = stage(slid(instants, tiled.groupBy(*tile).agg(start, *moments), _MOMENTS, own_limits))
+    per_tile = own.groupBy(*tile).agg(start, F.max("_floor").alias("_floor"), F.min("_ceiling").alias("_ceiling"))
+    tightest = slid(own, per_tile, _LIMITS, sliding.tightest_limits)
+    breached = stage(
+        tightest.where(_beyond_limits(F.col("_lowest"), F.col("_highest"))).select(*series, "_time", *_LIMITS)
+    )
+    return rows.join(breached, [*series, "_time"], "left")
 
 
 def count_window_aggregates(

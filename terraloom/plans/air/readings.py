@@ -18,9 +18,6 @@ SERIES = ["location", "parameter"]
 SERIES_DAY = [*SERIES, "obs_date"]
 ARRIVAL = ["file_date", "line_id"]
 
-# A series with more readings than this on any day is split by time. The setting affects speed only.
-BUSY_DAY_READINGS = 500
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -78,12 +75,7 @@ def coverage_flags(readings: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 
 def flag_outliers(readings: DataFrame, days: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Add `outlier` to measured readings. `days` has their `n_readings` per series and day."""
+    counts = days.withColumnRenamed("n_readings", "count")
     return flag_window_outliers(
-        readings,
-        SERIES,
-        "utc",
-        "value",
-        radius=rules.window_radius,
-        deviations=rules.outlier_deviations,
-        busy_series=days.where(F.col("n_readings") > BUSY_DAY_READINGS).select(*SERIES),
+        readings, SERIES, "utc", "value", counts, radius=rules.window_radius, deviations=rules.outlier_deviations
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.functions.numbers import is_finite
-from terraloom.functions.text import words
+from terraloom.functions.text import plain_words
 from terraloom.jobs import job
+from terraloom.operators.columns import compute_once, use_all_cores
 from terraloom.operators.ranking import number_rows, top_rows
 from terraloom.operators.reshape import to_long
 from terraloom.plans.pledges.documents import english_pledges
@@ -130,15 +131,16 @@ def country_top_terms(spark: SparkSession, data_dir: str, *, limit: int = 20, te
 @job
 def plain_text_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count terms per source in English documents that have no entities, taking every plain word as a term."""
+    documents = read_input(spark, data_dir, "documents").where((F.col("lang") == "en") & F.col("source").isNotNull())
+    # A document's distinct terms follow its mentions in one list, so a single aggregate counts both.
+    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term")
     tokens = (
-        read_input(spark, data_dir, "documents")
-        .where((F.col("lang") == "en") & F.col("source").isNotNull())
-        .select("doc_id", "source", F.explode(words("text")).alias("word"))
-        .where(F.col("word").rlike(r"^[A-Za-z]+\z"))
-        .withColumn("term", F.lower("word"))
+        compute_once(use_all_cores(documents), terms=plain_words("text"))
+        .withColumn("n_words", F.size("terms"))
+        .select("source", "n_words", listed)
     )
-    return (
-        _without_stop_words(tokens, code_list(spark, data_dir, "stop_word"))
-        .groupBy("source", "term")
-        .agg(F.count("*").alias("n_mentions"), F.count_distinct("doc_id").alias("n_documents"))
+    is_mention = F.col("position") < F.col("n_words")
+    counts = tokens.groupBy("source", "term").agg(
+        F.count_if(is_mention).alias("n_mentions"), F.count_if(~is_mention).alias("n_documents")
     )
+    return _without_stop_words(counts, code_list(spark, data_dir, "stop_word")).select(*counts.columns)
