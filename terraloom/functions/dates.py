@@ -29,7 +29,7 @@ def day_of(instant: ColumnOrName) -> Column:
 
 def epoch_micros(instant: ColumnOrName) -> Column:
     elapsed = as_column(instant).cast("timestamp_ntz") - instant_literal(date(1970, 1, 1))
-    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_millis(instant: ColumnOrName) -> Column:

@@ -25,8 +25,10 @@ def words(text: ColumnOrName) -> Column:
 
 def plain_words(text: ColumnOrName) -> Column:
     """Those `words` that are made of ASCII letters alone, in lower case."""
-    found = F.regexp_extract_all(text, F.lit(f"(?<!{_WORD_CHARACTER})[A-Za-z]++(?!{_WORD_CHARACTER})"), 0)
-    return F.transform(found, F.lower)
+    # Any other word is consumed whole by the second alternative, and yields an empty match.
+    plain = f"(?=[A-Za-z]++(?!{_WORD_CHARACTER}))([A-Za-z]++)"
+    plain_or_empty = F.regexp_extract_all(text, F.lit(f"{plain}|{_WORD_CHARACTER}++"))
+    return F.transform(F.array_remove(plain_or_empty, ""), F.lower)
 
 
 def or_empty(text: ColumnOrName) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of, full_year, make_instant, month_number
-from terraloom.operators.columns import compute_once
+from terraloom.operators.joins import skew_safe_join
+from terraloom.scratch import stage
 
 # The month in which each season begins north of the equator.
 SEASON_MONTHS = {"spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12}
@@ -57,7 +58,7 @@ def guess_dates(rows: DataFrame, text: str, source: Sequence[str], southern: Col
     """
     clue = F.col("_clue")
     clues = F.struct(*(column.alias(name) for name, column in _clues(F.col(text)).items()))
-    read = compute_once(rows, _clue=clues).withColumn("_habit", F.struct(*source, clue.separator))
+    read = stage(rows.withColumn("_clue", clues)).withColumn("_habit", F.struct(*source, "_clue.separator"))
     votes = clue.month_first.isNotNull().cast("int") - clue.day_first.isNotNull().cast("int")
     habits = read.groupBy("_habit").agg((F.sum(votes) > 0).alias("_month_first"))
 
@@ -70,7 +71,7 @@ def guess_dates(rows: DataFrame, text: str, source: Sequence[str], southern: Col
         ("season", make_instant(clue.year, F.when(southern, (northern + 5) % 12 + 1).otherwise(northern))),
         ("year", make_instant(clue.year)),
     ]
-    return read.join(habits, "_habit").select(
+    return skew_safe_join(read, stage(habits), ["_habit"]).select(
         *rows.columns,
         day_of(F.coalesce(*(instant for _, instant in readings))).alias("guessed_date"),
         F.coalesce(*(F.when(instant.isNotNull(), name) for name, instant in readings)).alias("resolution"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    chosen = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen"))
+    # This aggregate sorts by its keys. With a hash in front, most comparisons end at that one number.
+    chosen = rows.groupBy(F.xxhash64(*key), *key).agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen"))
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from terraloom.operators import union_find
 from terraloom.operators.columns import spread
 from terraloom.operators.dedupe import first_per_key
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows
 from terraloom.scratch import stage
 
@@ -89,6 +90,7 @@ def _first_strangers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     words = ticks.groupBy("node", "word").agg(F.bit_or("bits").alias("bits"))
     # The first free number lies in the first word, in a word that is in use, or in the word after one.
     candidate = F.explode(F.array(F.lit(0), "word", F.col("word") + 1))
+    lowest_clear_bit = F.length(F.regexp_extract(F.bin("bits"), "1*$", 0))
     return (
         words.withColumn("candidate", candidate)
         .repartition("node")
@@ -96,7 +98,7 @@ def _first_strangers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.when(F.col("word") == F.col("candidate"), F.col("bits")).otherwise(0)).alias("bits"))
         .where(F.col("bits") != -1)
         .groupBy(F.col("node").alias("u"))
-        .agg(F.min(F.col("candidate") * 64 + F.instr(F.concat(F.reverse(F.bin("bits")), F.lit("0")), "0") - 1).alias("v"))
+        .agg(F.min(F.col("candidate") * 64 + lowest_clear_bit).alias("v"))
     )
 
 
@@ -105,7 +107,7 @@ def _first_open_node(labels: DataFrame, crossing: DataFrame, n_nodes: int) -> tu
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     degrees = crossing.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
     return (
-        labels.join(sizes, "component")
+        skew_safe_join(labels, stage(sizes), ["component"])
         .join(degrees, "node", "left")
         .where(F.zeroifnull("count") < n_nodes - F.col("size"))
         .agg(F.min(F.struct("node", "component")))
@@ -145,7 +147,8 @@ def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TA
         labels = stage(labels.join(reached, "component", "left").select("node", joined.alias("component")))
         crossing = stage(_contract(crossing.withColumns({"u": F.col("low"), "v": F.col("high")}), labels))
     if not crossing.isEmpty():
-        tree.append(spanning_forest(crossing, ["weight", "low", "high"], task_edges).select("low", "high").toDF("u", "v"))
+        forest = spanning_forest(crossing, ["weight", "low", "high"], task_edges)
+        tree.append(forest.select("low", "high").toDF("u", "v"))
 
     chosen = reduce(DataFrame.unionByName, tree).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
     return _contract(chosen.distinct(), numbers.select("component", "node").toDF("node", "component"))

@@ -41,7 +41,9 @@ def merge_intervals(
     )
 
 
-def bucket_by_time(instants: DataFrame, time: str, spans: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+def bucket_by_time(
+    instants: DataFrame, time: str, spans: DataFrame, start: str, end: str
+) -> tuple[DataFrame, DataFrame]:
     """Give both sides the `TIME_BUCKET` keys that turn a range join into an equi-join.
 
     Each span picks a bucket width to suit its length, so it is copied at most twice even if it lasts for

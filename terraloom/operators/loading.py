@@ -13,19 +13,25 @@ from terraloom.scratch import stage
 from terraloom.sources.tables import Table
 
 
-def days_spanned(rows: DataFrame, time: str, margin_days: int = 0) -> Column:
-    """A filter on the `time` column for the days from the first to the last of `rows`, and a margin.
+@dataclass(frozen=True)
+class DayRange:
+    """Days since 1970, from `start` up to but not including `end`.
 
-    Its bounds are constants, so Parquet skips the files of all other days.
+    Its filters compare with constants, so Parquet skips the files of all other days.
     """
-    first, last = rows.agg(*(F.unix_date(day_of(extreme(time))) for extreme in (F.min, F.max))).first()
-    if first is None:
-        return F.lit(False)
-    start, end = (
-        F.date_from_unix_date(F.lit(day)).cast(rows.schema[time].dataType)
-        for day in (first - margin_days, last + margin_days + 1)
-    )
-    return (F.col(time) >= start) & (F.col(time) < end)
+
+    start: int
+    end: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, margin: int = 0) -> "DayRange":
+        """The days from the first to the last in a column, and `margin` more on either side."""
+        first, last = rows.agg(*(F.unix_date(day_of(extreme(time))) for extreme in (F.min, F.max))).first()
+        return cls(0, 0) if first is None else cls(first - margin, last + margin + 1)
+
+    def holds(self, column: str, data_type: str = "timestamp_ntz") -> Column:
+        start, end = (F.date_from_unix_date(F.lit(day)).cast(data_type) for day in (self.start, self.end))
+        return (F.col(column) >= start) & (F.col(column) < end)
 
 
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str], time: str | None = None) -> DataFrame:
@@ -38,7 +44,7 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str], time: str
     stored = table.read()
     if time:
         rows = stage(rows)
-        stored = stored.where(days_spanned(rows, time))
+        stored = stored.where(DayRange.of(rows, time).holds(time))
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.functions.text import match_key
+from terraloom.operators.dedupe import first_per_key
 
 _ANCHOR_LENGTH = 6
 
@@ -15,6 +16,11 @@ def country_spellings(countries: DataFrame) -> DataFrame:
     return countries.select(F.explode(spellings).alias("spelling"), "iso3", F.col("name").alias("country_name"))
 
 
+def country_by_spelling(countries: DataFrame) -> DataFrame:
+    """One country per spelling, so that a lookup never multiplies rows. Shared ones go to the smallest code."""
+    return first_per_key(country_spellings(countries), ["spelling"], ["iso3"])
+
+
 def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Pair each row of `texts` once with each row of `needles` whose needle occurs inside its text.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.operators.columns import spread
+from terraloom.operators.joins import skew_safe_join
+from terraloom.scratch import stage
 
 
 def pairs_within(
@@ -25,7 +27,7 @@ def pairs_within(
     large = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
     n_blocks = F.coalesce("_blocks", F.lit(1))
     copies = (
-        members.join(large, list(group), "left")
+        skew_safe_join(members, stage(large), group, "left")
         .withColumn("_block", F.pmod(F.xxhash64(name), n_blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"_low": F.least(block, other), "_high": F.greatest(block, other)})

@@ -51,7 +51,9 @@ def seasonal_residual(day: str, season: str, value: str) -> Column:
     return F.col(value) - F.col("trend") * F.col(day) - F.try_element_at("levels", F.col(season))
 
 
-def holdout_scores(points: DataFrame, fit: Sequence[str], entity: str, test_size: int, min_training: int = 2) -> DataFrame:
+def holdout_scores(
+    points: DataFrame, fit: Sequence[str], entity: str, test_size: int, min_training: int = 2
+) -> DataFrame:
     """Per fit, regress `y` on `x` and score the line on entities that took no part in fitting it.
 
     `points` has one row per fit and entity, so a fit is as large as the list of entities (countries).

@@ -1,11 +1,12 @@
 """Between long and wide tables, and completing sparse ones."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-AXIS_LIMIT = 100_000
+from terraloom.scratch import stage
 
 
 def to_wide(rows: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[object, str]) -> DataFrame:
@@ -23,13 +24,16 @@ def to_long(rows: DataFrame, keys: Sequence[str], label: str, value: str, column
     return rows.select(*keys, F.inline(F.array(*cells))).where(F.col(value).isNotNull())
 
 
-def repeat_along(rows: DataFrame, axis: DataFrame, limit: int = AXIS_LIMIT) -> DataFrame:
-    """Repeat every row for each member of a short axis, such as a code list, adding the axis' columns.
+def repeat_along(rows: DataFrame, axis: DataFrame, piece_size: int = 10_000) -> DataFrame:
+    """Repeat every row for each member of an axis, such as a code list, adding the axis' columns.
 
-    This lays out the cells of a complete table, zeros included. The axis travels to the rows as one array,
-    so its length is checked: one of more than `limit` members is no code list and fails the query.
+    This lays out the cells of a result that must be complete, zeros included. The axis is counted first: a
+    short one travels to the rows as one array, and a long one is cut into pieces that are joined by number.
     """
-    members = F.collect_list(F.struct(*axis.columns))
-    too_long = F.raise_error(f"The axis {', '.join(axis.columns)} has more than {limit} members.")
-    checked = axis.limit(limit + 1).agg(F.when(F.size(members) <= limit, members).otherwise(too_long))
-    return rows.select("*", F.inline(checked.scalar()))
+    members = F.collect_list(F.struct(*axis.columns)).alias("_members")
+    n_pieces = math.ceil(axis.count() / piece_size)
+    if n_pieces <= 1:
+        return rows.select("*", F.inline(axis.agg(members).scalar()))
+    pieces = axis.groupBy(F.pmod(F.xxhash64(*axis.columns), n_pieces).alias("_piece")).agg(members)
+    copies = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1))))
+    return copies.join(stage(pieces), "_piece").select(*rows.columns, F.inline("_members"))

@@ -5,7 +5,10 @@ WITH pages AS (
 results AS (SELECT *, unnest(results) AS result, generate_subscripts(results, 1) AS result_no FROM pages),
 entries AS (
     SELECT *, unnest(listed) AS entry, generate_subscripts(listed, 1) AS entry_no
-    FROM (SELECT file_path, modified_at, result, result_no, json_extract(result, '$.measurements[*]') AS listed FROM results)
+    FROM (
+        SELECT file_path, modified_at, result, result_no, json_extract(result, '$.measurements[*]') AS listed
+        FROM results
+    )
 ),
 candidates AS (
     SELECT coalesce(result ->> 'location', '') AS location, coalesce(result ->> 'city', '') AS city,

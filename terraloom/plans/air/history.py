@@ -11,7 +11,7 @@ from terraloom.functions.numbers import finite, is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import job
 from terraloom.operators.dedupe import first_per_key
-from terraloom.operators.loading import days_spanned, insert_new
+from terraloom.operators.loading import DayRange, insert_new
 from terraloom.plans.air.readings import ARRIVAL, OBSERVATION, STATION, located, read_readings
 from terraloom.scratch import stage
 from terraloom.sources.files import ORIGIN, json_documents, unreadable
@@ -147,7 +147,7 @@ def air_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     candidates = stage(page_measurements(pages))
     # Looking the few candidates up in the dumps, not the dumps in the candidates, spares the dumps a shuffle.
-    dumps = located(read_readings(spark, data_dir)).where(days_spanned(candidates, "utc"))
+    dumps = located(read_readings(spark, data_dir)).where(DayRange.of(candidates, "utc").holds("utc"))
     known = dumps.join(candidates, OBSERVATION, "left_semi").select(*OBSERVATION).distinct()
     latest = outputs.table("air_latest", LATEST_SCHEMA)
     added = insert_new(latest, candidates.join(known, OBSERVATION, "left_anti"), OBSERVATION, time="utc")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.dates import day_of
 from terraloom.functions.numbers import finite
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows
 from terraloom.operators.windows import count_window_aggregates
 from terraloom.plans.air.readings import (
@@ -91,13 +92,16 @@ def air_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all copies of observations that were delivered more than once, and whether their values differ."""
     readings = read_readings(spark, data_dir).where(F.col("utc").isNotNull()).fillna("")
     value = finite("value")
-    repeated = (
-        readings.groupBy(*OBSERVATION)
-        .agg(F.count("*").alias("n_copies"), (F.min(value) < F.max(value)).alias("conflicting"))
+    repeated = stage(
+        readings.groupBy(F.xxhash64(*OBSERVATION).alias("sort_first"), *OBSERVATION)
+        .agg(
+            F.min_by("line_id", F.struct(*ARRIVAL)).alias("first_line_id"),
+            F.count("*").alias("n_copies"),
+            F.coalesce(F.min(value) < F.max(value), F.lit(False)).alias("conflicting"),
+        )
         .where(F.col("n_copies") > 1)
-        .fillna(False)
+        .drop("sort_first")
     )
-    copies = stage(readings.select(*OBSERVATION, *ARRIVAL).join(repeated, OBSERVATION))
-    firsts = copies.groupBy(*OBSERVATION).agg(F.min_by("line_id", F.struct(*ARRIVAL)).alias("first_line_id"))
-    numbered = number_rows(copies.join(firsts, OBSERVATION).drop(*OBSERVATION), ARRIVAL, "copy_no", ["first_line_id"])
+    copies = skew_safe_join(readings.select(*OBSERVATION, *ARRIVAL), repeated, OBSERVATION).drop(*OBSERVATION)
+    numbered = number_rows(copies, ARRIVAL, "copy_no", per=["first_line_id"])
     return numbered.select("line_id", "first_line_id", F.col("copy_no").cast("int"), "n_copies", "conflicting")

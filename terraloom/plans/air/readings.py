@@ -47,7 +47,7 @@ def located(readings: DataFrame) -> DataFrame:
 
 def without_repeats(readings: DataFrame) -> DataFrame:
     """The first measured reading to arrive for each series and time."""
-    return first_per_key(measured(readings).select(*ARRIVAL, *SERIES, "utc", "value"), ["utc", *SERIES], ARRIVAL)
+    return first_per_key(measured(readings).select(*ARRIVAL, *SERIES, "utc", "value"), [*SERIES, "utc"], ARRIVAL)
 
 
 def daily_coverage(readings: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -37,7 +37,9 @@ def air_history_retention(
 
 
 @job
-def air_make_room(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_rows: int = 10_000) -> DataFrame:
+def air_make_room(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_rows: int = 10_000
+) -> DataFrame:
     """Fit the newest dump into size-limited tables, pushing out the oldest stored readings to make room."""
     readings = read_readings(spark, data_dir)
     is_new = F.col("file_date") == F.lit(readings.agg(F.max("file_date")).first()[0])

@@ -8,7 +8,8 @@ WITH stored AS (
 edited AS (
     SELECT cells[1] AS dataset_id, coalesce(cells[2], 'en') AS lang, cells[3] AS description,
         cells[4] AS spatial_resolution,
-        CASE WHEN coalesce(cells[5], '') = '' AND (cells[4] LIKE '%×%' OR cells[4] LIKE '%x%' OR cells[4] ILIKE '%grid%')
+        CASE WHEN coalesce(cells[5], '') = ''
+                AND (cells[4] LIKE '%×%' OR cells[4] LIKE '%x%' OR cells[4] ILIKE '%grid%')
             THEN 'Raster' ELSE cells[5] END AS data_type
     FROM {{editorial_rows}}
     WHERE kind = 'metadata' AND cells[1] IN (SELECT dataset_id FROM catalog_datasets)

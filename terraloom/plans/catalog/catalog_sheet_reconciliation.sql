@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT kind, if(kind = 'tracking', coalesce(cells[2], cells[1]), cells[1]) AS dataset_id, cells[0] AS code, false AS bare
+    SELECT kind, if(kind = 'tracking', coalesce(cells[2], cells[1]), cells[1]) AS dataset_id, cells[0] AS code,
+        false AS bare
     FROM {{editorial_rows}}
     UNION ALL
     SELECT 'catalog', dataset_id, NULL, coalesce(len(layers), 0) = 0 FROM catalog_datasets

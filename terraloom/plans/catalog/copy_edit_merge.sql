@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, trim(line[instr(line, ':') + 1:], ' ') AS text FROM {{landed_lines}} WHERE starts_with(file_path, 'edits/')
+    SELECT *, trim(line[instr(line, ':') + 1:], ' ') AS text
+    FROM {{landed_lines}} WHERE starts_with(file_path, 'edits/')
 ),
 fences AS (
     SELECT *, lead(line) OVER onward AS next_fence, lead(line_no) OVER onward AS end_no
@@ -20,9 +21,13 @@ blocks AS (
 ),
 latest AS (
     SELECT * FROM blocks
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, layer_id ORDER BY modified_at DESC, file_path DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_id, layer_id ORDER BY modified_at DESC, file_path DESC, line_no DESC
+    ) = 1
 ),
-listed AS (SELECT dataset_id, unnest(layers) AS layer, generate_subscripts(layers, 1) - 1 AS layer_no FROM catalog_datasets)
+listed AS (
+    SELECT dataset_id, unnest(layers) AS layer, generate_subscripts(layers, 1) - 1 AS layer_no FROM catalog_datasets
+)
 SELECT listed.dataset_id, layer_no::INTEGER AS layer_no, layer.id AS layer_id, coalesce(new_name, layer.name) AS name,
     coalesce(new_description, layer.description) AS description, file_path IS NOT NULL AS edited
 FROM listed LEFT JOIN latest ON latest.dataset_id = listed.dataset_id AND latest.layer_id = layer.id

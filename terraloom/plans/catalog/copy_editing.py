@@ -47,7 +47,8 @@ def layer_edits(files: DataFrame) -> DataFrame:
         )
         .where(F.col("end").isNotNull())
     )
-    return last_per_key(blocks, LAYER, ["modified_at", "file_path", "start"]).select(*LAYER, "new_name", "new_description")
+    last_blocks = last_per_key(blocks, LAYER, ["modified_at", "file_path", "start"])
+    return last_blocks.select(*LAYER, "new_name", "new_description")
 
 
 @job

@@ -13,6 +13,8 @@ from terraloom.sources.inputs import SCHEMAS, code_list, read_input
 from terraloom.sources.outputs import Outputs
 
 DEFAULT_RUN_TIME = datetime.combine(DEFAULT_RUN_DATE, time.min)
+BACKUP_SCHEMA = f"{SCHEMAS['catalog_datasets']}, snapshot_at timestamp_ntz"
+NESTED_LISTS = ("metadata", "layers", "widgets", "tags")
 MISSING_ACRONYM = "acronym not yet assigned"
 
 
@@ -27,7 +29,7 @@ def catalog_snapshot(
 ) -> DataFrame:
     """Back up the whole catalog beside earlier backups, and return a flat profile of each dataset."""
     stamp = instant_literal(run_time)
-    backups = Outputs(spark, out_dir).table("catalog_backups", f"{SCHEMAS['catalog_datasets']}, snapshot_at timestamp_ntz")
+    backups = Outputs(spark, out_dir).table("catalog_backups", BACKUP_SCHEMA)
     upsert(backups, read_input(spark, data_dir, "catalog_datasets").withColumn("snapshot_at", stamp), ["snapshot_at"])
     resolution, frequency = F.col("english.spatial_resolution"), F.col("english.frequency")
     return (
@@ -36,7 +38,7 @@ def catalog_snapshot(
         .withColumn("english", english_metadata())
         .select(
             *("dataset_id", "name", "table_name", "provider", "published", "updated_at"),
-            *(F.zeroifnull(F.array_size(part)).alias(f"n_{part}") for part in ("metadata", "layers", "widgets", "tags")),
+            *(F.zeroifnull(F.array_size(part)).alias(f"n_{part}") for part in NESTED_LISTS),
             resolution,
             frequency,
             (resolution.eqNullSafe("National") & frequency.eqNullSafe("Annual")).alias("annual_national"),
@@ -104,5 +106,7 @@ def unpublished_widget_purge(spark: SparkSession, data_dir: str, out_dir: str |
         copy.replace(catalog.withColumn("widgets", kept))
     outputs.report("deleted_widgets", deleted=n_deleted)
     return catalog.select(
-        "dataset_id", F.coalesce(kept.id, F.array()).alias("kept_ids"), F.coalesce(doomed.id, F.array()).alias("deleted_ids")
+        "dataset_id",
+        F.coalesce(kept.id, F.array()).alias("kept_ids"),
+        F.coalesce(doomed.id, F.array()).alias("deleted_ids"),
     )

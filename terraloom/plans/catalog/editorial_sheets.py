@@ -34,7 +34,9 @@ def catalog_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
     def entries(rows: DataFrame, kind: str) -> DataFrame:
         identified = rows.where(F.col("dataset_id").isNotNull())
-        return identified.groupBy("dataset_id").agg(F.count("*").alias(f"n_{kind}"), F.min("code").alias(f"{kind}_code"))
+        return identified.groupBy("dataset_id").agg(
+            F.count("*").alias(f"n_{kind}"), F.min("code").alias(f"{kind}_code")
+        )
 
     catalog = read_input(spark, data_dir, "catalog_datasets").select(
         "dataset_id", F.lit(True).alias("in_catalog"), (F.zeroifnull(F.array_size("layers")) == 0).alias("lacks_layers")
@@ -44,7 +46,16 @@ def catalog_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         .join(entries(metadata_rows(spark, data_dir), "metadata"), "dataset_id", "full")
         .join(catalog, "dataset_id", "full")
         .withColumn("agrees", F.col("in_catalog") & (F.col("tracking_code") == F.col("metadata_code")))
-        .select("dataset_id", "n_tracking", "n_metadata", "tracking_code", "metadata_code", "in_catalog", "agrees", "lacks_layers")
+        .select(
+            "dataset_id",
+            "n_tracking",
+            "n_metadata",
+            "tracking_code",
+            "metadata_code",
+            "in_catalog",
+            "agrees",
+            "lacks_layers",
+        )
         .fillna(0)
         .fillna(False)
     )
@@ -63,7 +74,8 @@ def merge_metadata(entries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     edits = last_per_key(sheet_rows, ENTRY, SHEET_ROW).withColumn(
         "data_type", F.when(looks_gridded, "Raster").otherwise(F.col("data_type"))
     )
-    old, new = (rows.select(*ENTRY, F.struct(*EDITED_FIELDS).alias(name)) for rows, name in ((entries, "old"), (edits, "new")))
+    old = entries.select(*ENTRY, F.struct(*EDITED_FIELDS).alias("old"))
+    new = edits.select(*ENTRY, F.struct(*EDITED_FIELDS).alias("new"))
     outcome = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
     return (
         old.join(new, ENTRY, "full")
@@ -77,7 +89,8 @@ def catalog_metadata_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     """Apply the metadata sheets to the stored metadata table, which starts out as the catalog's entries."""
     catalog, rows = read_input(spark, data_dir, "catalog_datasets"), stage(metadata_rows(spark, data_dir))
     outputs = Outputs(spark, out_dir)
-    outputs.warn("unmatched_metadata_rows", rows.join(catalog, "dataset_id", "left_anti"), "sheet rows have no known id")
+    unmatched = rows.join(catalog, "dataset_id", "left_anti")
+    outputs.warn("unmatched_metadata_rows", unmatched, "sheet rows have no known id")
     table = outputs.table("catalog_metadata")
     entries = table.read() if table.exists() else metadata_entries(catalog)
     table.replace(merge_metadata(entries, rows.join(catalog, "dataset_id", "left_semi")))
@@ -91,8 +104,37 @@ def metadata_topic_packs(spark: SparkSession, data_dir: str, out_dir: str | None
     texts = last_per_key(metadata_rows(spark, data_dir), ["code"], SHEET_ROW)
     packs = stage(
         tracked.join(texts, "code", "left").select(
-            "code", F.substring("code", 1, 3).alias("topic"), F.col("row_no").isNotNull().alias("written"), "description"
+            "code",
+            F.substring("code", 1, 3).alias("topic"),
+            F.col("row_no").isNotNull().alias("written"),
+            "description",
         )
     )
     Outputs(spark, out_dir).export_csv("topic_packs", packs, split_by=["topic"])
     return packs
+
+
+@job
+def launch_metadata_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one master metadata sheet whose dataset ids are copied over from the tracking sheets.
+
+    The last row per code and language counts, and so does the last id that is tracked for the code. Rows
+    whose code isn't tracked keep their own id and are reported.
+    """
+    tracked = last_per_key(tracking_rows(spark, data_dir).dropna(subset=["dataset_id"]), ["code"], SHEET_ROW)
+    texts = last_per_key(metadata_rows(spark, data_dir).dropna(subset=["code"]), ["code", "lang"], SHEET_ROW)
+    tracked_id = F.col("tracked_id")
+    id_status = F.when(tracked_id.isNull(), "untracked").when(tracked_id == F.col("dataset_id"), "confirmed")
+    master = stage(
+        texts.join(tracked.select("code", F.col("dataset_id").alias("tracked_id")), "code", "left").select(
+            "code",
+            "lang",
+            F.coalesce(tracked_id, "dataset_id").alias("dataset_id"),
+            id_status.otherwise("corrected").alias("id_status"),
+            *EDITED_FIELDS,
+        )
+    )
+    outputs = Outputs(spark, out_dir)
+    outputs.warn("untracked_metadata", master.where(F.col("id_status") == "untracked"), "metadata rows aren't tracked")
+    outputs.export_csv("launch_metadata", master)
+    return master

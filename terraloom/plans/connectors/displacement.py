@@ -82,7 +82,8 @@ def asylum_monthly_connector(
     if clear_first:
         table.clear()
     retention = _retention("month_end", run_date, n_years, max_rows)
-    outputs.report("asylum_requests", **asdict(load_and_prune(table, not_yet_stored(totals, table, ["uid"]), retention)))
+    arrivals = not_yet_stored(totals, table, ["uid"])
+    outputs.report("asylum_requests", **asdict(load_and_prune(table, arrivals, retention)))
     return table.read()
 
 

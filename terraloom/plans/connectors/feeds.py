@@ -61,5 +61,6 @@ def text_feed_connector(
     )
     table = outputs.table("text_feeds", FEED_SCHEMA)
     retention = Retention("obs_date", max_rows, run_date - timedelta(days=max_age_days), per=["feed"])
-    outputs.report("text_feeds", **asdict(load_and_prune(table, not_yet_stored(observations, table, ["uid"]), retention)))
+    arrivals = not_yet_stored(observations, table, ["uid"])
+    outputs.report("text_feeds", **asdict(load_and_prune(table, arrivals, retention)))
     return table.read()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows
 from terraloom.scratch import stage
 from terraloom.sources.files import csv_records
@@ -54,7 +55,8 @@ def investment_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
 def investment_ranked_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all financed projects, starting with the recipients that have most and their latest years."""
     projects = stage(_projects(_records(spark, data_dir)).where(F.col("recipient_iso3").isNotNull()))
-    counts = projects.groupBy("recipient_iso3").agg(F.count("project_id").alias("recipient_projects"))
+    counts = stage(projects.groupBy("recipient_iso3").agg(F.count("project_id").alias("recipient_projects")))
+    counted = skew_safe_join(projects, counts, ["recipient_iso3"])
     leading = ["recipient_projects", "recipient", "obs_year"]
-    listed = number_rows(projects.join(counts, "recipient_iso3"), [*map(F.desc_nulls_last, leading), *POSITION], "list_no")
+    listed = number_rows(counted, [*map(F.desc_nulls_last, leading), *POSITION], "list_no")
     return listed.select("list_no", "recipient_iso3", *leading, "title", "flow", "usd_current")

@@ -22,7 +22,9 @@ scored AS (
         CASE WHEN n_countries >= 32 THEN list(iso3 ORDER BY iso3) FILTER (held_out) END AS test_countries,
         CASE WHEN count(DISTINCT x) FILTER (NOT held_out) > 1 AND count(DISTINCT y) FILTER (held_out) > 1
             THEN 1 - avg((y - predicted) ** 2) FILTER (held_out) / var_pop(y) FILTER (held_out) END AS r_squared
-    FROM (SELECT DISTINCT edition_id, indicator FROM indicator_records WHERE indicator NOT IN ('gdp', 'co2_territorial'))
+    FROM (
+        SELECT DISTINCT edition_id, indicator FROM indicator_records WHERE indicator NOT IN ('gdp', 'co2_territorial')
+    )
     LEFT JOIN (SELECT edition_id, count(*) AS n_all FROM predictors GROUP BY ALL) USING (edition_id)
     LEFT JOIN fitted USING (edition_id, indicator)
     GROUP BY edition_id, indicator, n_all

@@ -22,9 +22,8 @@ def indicator_pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return (
         pairs_within(values, [*COUNTRY, "obs_year"], "indicator", with_self=True)
-        .groupBy(
-            "edition_id", "obs_year", F.col("a.indicator").alias("indicator_x"), F.col("b.indicator").alias("indicator_y")
-        )
+        .withColumns({"indicator_x": F.col("a.indicator"), "indicator_y": F.col("b.indicator")})
+        .groupBy("edition_id", "obs_year", "indicator_x", "indicator_y")
         .agg(
             F.count("*").alias("n_countries"),
             # Merging partial variances can leave a trace above 0 for equal values, so compare the extremes.

@@ -19,6 +19,8 @@ from terraloom.sources.outputs import Outputs
 LONG_SCHEMA = """
     edition_id bigint, indicator string, iso3 string, year_start timestamp_ntz, country string, value double,
     units string"""
+SHOWN_AS_LEVELS = ("gdp", "net_migration", "electricity_share", "internet_share")
+SHOWN_AS_CHANGES = ("renewable_share", "imports", "industry_value")
 N_CLASSES = 5
 
 
@@ -58,8 +60,8 @@ def indicator_scaffold(
     *,
     first_year: int = 1999,
     last_year: int = 2016,
-    levels: Sequence[str] = ("gdp", "net_migration", "electricity_share", "internet_share"),
-    changes: Sequence[str] = ("renewable_share", "imports", "industry_value"),
+    levels: Sequence[str] = SHOWN_AS_LEVELS,
+    changes: Sequence[str] = SHOWN_AS_CHANGES,
 ) -> DataFrame:
     """Build a panel of every country and year with a column per indicator, some as yearly relative changes."""
     filled = fill_years(read_country_values(spark, data_dir), SERIES, "obs_year", "value", first_year, last_year)
@@ -69,23 +71,53 @@ def indicator_scaffold(
     return to_wide(series, [*COUNTRY, "obs_year"], "indicator", "shown", columns)
 
 
+@job
+def indicator_period_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = 2000,
+    last_year: int = 2015,
+    changes: Sequence[str] = SHOWN_AS_CHANGES,
+) -> DataFrame:
+    """Sum up a period in one figure per country and indicator: its latest level, or how much it changed.
+
+    A change runs from the first to the last year of the period that has a value; `years` tells which.
+    """
+    first, last = F.min("obs_year"), F.max("obs_year")
+    opening, closing = F.min_by("value", "obs_year"), F.max_by("value", "obs_year")
+    is_change = F.col("indicator").isin(*changes)
+    return (
+        read_country_values(spark, data_dir)
+        .where(F.col("obs_year").between(first_year, last_year))
+        .groupBy(*SERIES)
+        .agg(
+            F.when(is_change, "change").otherwise("level").alias("measure"),
+            F.concat_ws("-", F.when(is_change, first), last).alias("years"),
+            F.when(~is_change, closing).when(first < last, closing - opening).alias("value"),
+        )
+    )
+
+
 @job
 def indicator_year_coverage(
     spark: SparkSession, data_dir: str, *, first_year: int = 2000, last_year: int = 2015
 ) -> DataFrame:
     """Show the years, entities and value range of each indicator, and whether two given years can be compared."""
-    year = F.coalesce(plain_year(), F.year(day_of(iso_seconds_instant("date_text"))))
-    years = F.sort_array(F.collect_set(year))
+    records = read_input(spark, data_dir, "indicator_records")
+    years = F.sort_array(F.collect_set(F.coalesce(plain_year(), F.year(day_of(iso_seconds_instant("date_text"))))))
+    # Records share a few date texts, so these are gathered before they are read.
+    dates = records.groupBy(*INDICATOR, "date_text").agg(
+        F.min(finite("value")).alias("lowest"), F.max(finite("value")).alias("highest")
+    )
+    entities = records.groupBy(*INDICATOR).agg(F.count_distinct("country.value").alias("n_entities"))
+    comparable = F.array_contains("years_covered", first_year) & F.array_contains("years_covered", last_year)
     return (
-        read_input(spark, data_dir, "indicator_records")
-        .groupBy(*INDICATOR)
-        .agg(
-            years.alias("years_covered"),
-            (F.array_contains(years, first_year) & F.array_contains(years, last_year)).alias("analysis_possible"),
-            F.count_distinct("country.value").alias("n_entities"),
-            F.min(finite("value")).alias("min_value"),
-            F.max(finite("value")).alias("max_value"),
-        )
+        dates.groupBy(*INDICATOR)
+        .agg(years.alias("years_covered"), F.min("lowest").alias("min_value"), F.max("highest").alias("max_value"))
+        .join(entities, INDICATOR)
+        .withColumn("analysis_possible", comparable)
+        .select(*INDICATOR, "years_covered", "analysis_possible", "n_entities", "min_value", "max_value")
     )
 
 

@@ -47,7 +47,8 @@ def seeded_tokens(texts: DataFrame, favourable: Sequence[str], unfavourable: Seq
     """Per word of each sentence: its `position`, `seed` polarity, `sense` (-1 if negated) and the sentence's `mood`."""
 
     def token(word: Column, position: Column) -> Column:
-        negated = F.greatest(*(F.get("words", position - back).isin(*NEGATIONS) for back in range(1, NEGATION_REACH + 1)))
+        before = (F.get("words", position - back) for back in range(1, NEGATION_REACH + 1))
+        negated = F.greatest(*(earlier.isin(*NEGATIONS) for earlier in before))
         seed = F.when(word.isin(*favourable), 1).when(word.isin(*unfavourable), -1).otherwise(0)
         sense = F.when(negated, -1).otherwise(1)
         return F.struct(position.alias("position"), word.alias("word"), seed.alias("seed"), sense.alias("sense"))
@@ -67,7 +68,11 @@ def learn_lexicon(tokens: DataFrame) -> DataFrame:
     return (
         tokens.where(~F.col("word").isin(*NEGATIONS))
         .groupBy("word", "seed")
-        .agg(F.count("*").alias("n"), F.sum("sense").alias("senses"), F.sum(F.col("mood") * F.col("sense")).alias("pull"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("sense").alias("senses"),
+            F.sum(F.col("mood") * F.col("sense")).alias("pull"),
+        )
         .select("word", F.coalesce(F.nullifzero("seed"), learnt).alias("polarity"))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from terraloom.jobs import job
 from terraloom.operators.graph import both_ways, complete_graph_tree, connected_components, spanning_forest
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.pairs import pairs_within
 from terraloom.operators.ranking import top_rows
 from terraloom.plans.pledges.terms import country_terms, read_document_terms
@@ -24,7 +25,7 @@ STRONG = 0.5
 def postings(terms: DataFrame) -> DataFrame:
     """(document_id, term, n), where n is the number of documents that hold the term."""
     held = terms.select("document_id", "term")
-    return stage(held.join(held.groupBy("term").agg(F.count("*").alias("n")), "term"))
+    return stage(skew_safe_join(held, stage(held.groupBy("term").agg(F.count("*").alias("n"))), ["term"]))
 
 
 def links(posted: DataFrame, above: float = 0.0) -> DataFrame:
@@ -62,7 +63,9 @@ def _with_strong_links(skeleton: DataFrame, all_links: DataFrame, cutoff: float,
 
 
 @job
-def term_links(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, terms_dir: str | None = None) -> DataFrame:
+def term_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, terms_dir: str | None = None
+) -> DataFrame:
     """Store the whole graph as tables of nodes and edges, and return the links between terms."""
     outputs = Outputs(spark, out_dir)
     terms = stage(read_document_terms(spark, data_dir, terms_dir))
@@ -76,7 +79,9 @@ def term_links(spark: SparkSession, data_dir: str, out_dir: str | None = None, *
 
 
 @job
-def strongest_term_links(spark: SparkSession, data_dir: str, *, limit: int = 20, terms_dir: str | None = None) -> DataFrame:
+def strongest_term_links(
+    spark: SparkSession, data_dir: str, *, limit: int = 20, terms_dir: str | None = None
+) -> DataFrame:
     """Rank the most strongly linked terms, leaving out those that never occur apart."""
     posted = postings(read_document_terms(spark, data_dir, terms_dir))
 
@@ -100,11 +105,11 @@ def term_neighbourhoods(
     degrees = both_ways(edges).groupBy("node").agg(F.count("*").alias("n_links"))
     components = connected_components(edges)
     themes = components.groupBy("component").agg(F.min("node").alias("neighbourhood"), F.count("*").alias("n_terms"))
-    linked = components.join(themes, "component").join(degrees, "node").withColumnRenamed("node", "term")
+    linked = skew_safe_join(components, stage(themes), ["component"]).join(degrees, "node")
     return (
         posted.select("term")
         .distinct()
-        .join(linked, "term", "left")
+        .join(linked.withColumnRenamed("node", "term"), "term", "left")
         .select("term", F.coalesce("neighbourhood", "term").alias("neighbourhood"), "n_terms", "n_links")
         .fillna({"n_terms": 1, "n_links": 0})
     )
@@ -124,7 +129,12 @@ def term_strong_backbone(
 
 @job
 def term_spanning_tree(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: float = STRONG, terms_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: float = STRONG,
+    terms_dir: str | None = None,
 ) -> DataFrame:
     """Store the strong links with a minimum spanning tree that ties all terms together for drawing.
 

@@ -9,6 +9,7 @@ from terraloom.functions.numbers import is_finite
 from terraloom.functions.text import plain_words
 from terraloom.jobs import job
 from terraloom.operators.columns import compute_once, use_all_cores
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows, top_rows
 from terraloom.operators.reshape import to_long
 from terraloom.plans.pledges.documents import english_pledges
@@ -44,7 +45,9 @@ def read_document_terms(spark: SparkSession, data_dir: str, terms_dir: str | Non
 
 
 def country_terms(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("country", "term").agg(F.sum("n_mentions").alias("frequency"), F.count("*").alias("n_documents"))
+    return terms.groupBy("country", "term").agg(
+        F.sum("n_mentions").alias("frequency"), F.count("*").alias("n_documents")
+    )
 
 
 @job
@@ -83,7 +86,7 @@ def nested_by_group(totals: DataFrame) -> DataFrame:
     sizes = totals.groupBy(*group).agg(F.ceil(F.count("*") / TERMS_PER_JSON_LINE).alias("n_lines"))
     mentions = F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "n_mentions"))))
     return (
-        totals.join(sizes, group)
+        skew_safe_join(totals, stage(sizes), group)
         .groupBy(*group, F.pmod(F.xxhash64("term"), "n_lines"))
         .agg(F.create_map("group_kind", F.create_map("group_name", mentions)).alias("mentions"))
         .select("mentions")
@@ -121,7 +124,9 @@ def keyword_mentions(
 
 
 @job
-def country_top_terms(spark: SparkSession, data_dir: str, *, limit: int = 20, terms_dir: str | None = None) -> DataFrame:
+def country_top_terms(
+    spark: SparkSession, data_dir: str, *, limit: int = 20, terms_dir: str | None = None
+) -> DataFrame:
     """Look up the terms that each country mentions most."""
     counts = country_terms(read_document_terms(spark, data_dir, terms_dir))
     leaders = top_rows(counts, [F.desc("frequency"), "term"], limit, "term_rank", per=["country"])

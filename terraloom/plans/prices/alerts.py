@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.classes import labelled_class
 from terraloom.functions.numbers import is_finite
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.plans.prices.models import SERIES, fit, inliers, residual, usable_prices, well_covered
 from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input, vector_layer
@@ -19,9 +20,9 @@ ALERT_THRESHOLDS = (0.25, 1.0, 2.0)
 def rate_prices(prices: DataFrame) -> DataFrame:
     """Add each price's `deviation`, in root mean squared residuals, and `alert`; null in thin series."""
     models = stage(fit(prices))
-    reliable = models.join(well_covered(inliers(prices, models)), SERIES, "left_semi")
+    reliable = stage(models.join(well_covered(inliers(prices, models)), SERIES, "left_semi"))
     return (
-        prices.join(reliable, SERIES, "left")
+        skew_safe_join(prices, reliable, SERIES, "left")
         .select(*prices.columns, F.try_divide(residual(), "rmse").alias("deviation"))
         .withColumn("alert", labelled_class("deviation", ALERT_THRESHOLDS, ALERT_LEVELS))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.numbers import is_finite
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.regression import seasonal_residual, seasonal_trend_models
 from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
@@ -38,9 +39,9 @@ def residual() -> Column:
 
 
 def inliers(prices: DataFrame, models: DataFrame) -> DataFrame:
-    """The prices closer to their model than its root mean squared residual."""
-    scattered = models.where(F.col("rmse") > MIN_RMSE)
-    return prices.join(scattered, SERIES).where(F.abs(residual()) < F.col("rmse")).select(*prices.columns)
+    """The prices closer to their staged model than its root mean squared residual."""
+    modelled = skew_safe_join(prices, models.where(F.col("rmse") > MIN_RMSE), SERIES)
+    return modelled.where(F.abs(residual()) < F.col("rmse")).select(*prices.columns)
 
 
 def well_covered(inlier_prices: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def well_covered(inlier_prices: DataFrame) -> DataFrame:
 
 def refitted_models(prices: DataFrame) -> DataFrame:
     """Models fitted to the inliers of a first fit, with their error over all prices."""
-    close = stage(inliers(prices.select(*SERIES, "day", "mp_month", "mp_price"), fit(prices)))
+    close = stage(inliers(prices.select(*SERIES, "day", "mp_month", "mp_price"), stage(fit(prices))))
     models = stage(
         fit(close)
         .where("has_trend")
@@ -60,7 +61,7 @@ def refitted_models(prices: DataFrame) -> DataFrame:
         .select(*SERIES, F.col("n_rows").alias("n_inliers"), "trend", "levels")
     )
     errors = (
-        prices.join(models, SERIES)
+        skew_safe_join(prices, models, SERIES)
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n_rows"), F.sqrt(F.avg(residual() ** 2)).alias("rmse"))
     )

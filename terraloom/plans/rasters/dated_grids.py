@@ -63,7 +63,8 @@ def raster_collection_refresh(
     elif counts.new or not collection.exists():
         collection.append(arrivals)
     outputs.report("grid_collection", **counts.asDict())
-    return collection.read().join(grids, GRID).select("layer", "band", "px_row", "px_col", "asset_date", "recency", "value")
+    ranked = collection.read().join(grids, GRID)
+    return ranked.select("layer", "band", "px_row", "px_col", "asset_date", "recency", "value")
 
 
 def grid_periods(exported: DataFrame) -> DataFrame:

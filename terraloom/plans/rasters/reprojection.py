@@ -60,5 +60,6 @@ def raster_projection_warp(
     columns are taken to cover the projection's usual map.
     """
     source_projection, usual_grid = SOURCE_MAPS[projection]
-    warped = warp(_pixels(spark, data_dir), BAND, source_grid or usual_grid, source_projection, Grid.world(degrees), resampling)
+    source, target = source_grid or usual_grid, Grid.world(degrees)
+    warped = warp(_pixels(spark, data_dir), BAND, source, source_projection, target, resampling)
     return Outputs(spark, out_dir).save("warped_grids", warped)

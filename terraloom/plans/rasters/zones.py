@@ -21,7 +21,7 @@ def zonal_deciles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layer: str = "wind", band: int = 1
 ) -> DataFrame:
     """Store each district with the minimum, deciles and maximum of the pixels that it touches."""
-    districts = vector_layer(spark, data_dir, "district").select("feature_id", F.col("props.name").alias("district"), "rings")
+    districts = vector_layer(spark, data_dir, "district").selectExpr("feature_id", "props.name AS district", "rings")
     pixels = raster_layer(spark, data_dir, layer).where((F.col("band") == band) & pixel_value().isNotNull())
     zoned = join_runs(pixels, stage(pixel_runs(districts, "feature_id", COMMON_GRID, all_touched=True)))
     deciles = exact_quantiles(value_counts(zoned, ["feature_id"]), ["feature_id"], parts=10)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.numbers import round_half_even, to_number
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.scratch import stage
 from terraloom.sources.inputs import sheets_of_kind
 from terraloom.sources.outputs import Outputs
@@ -20,22 +21,32 @@ LABEL_COLUMN, AMOUNT_COLUMN, FIRST_MONTH_COLUMN, LAST_MONTH_COLUMN = 0, 1, 2, 13
 
 def _located(cells: DataFrame) -> DataFrame:
     """The cells with their `offset` from the label column, and their sheet's block rows, country and year."""
-    row, offset, cell = F.col("row_no"), F.col("offset"), F.col("cell")
-    anchors = cells.where(cell == CROPS_LABEL).groupBy(*SHEET).agg(F.min(F.struct("row_no", "col_no")).alias("anchor"))
-    anchored = (
-        filled(cells)
-        .join(anchors, SHEET)
-        .withColumns({"crops_row": F.col("anchor.row_no"), "offset": F.col("col_no") - F.col("anchor.col_no")})
-        .where(offset.between(LABEL_COLUMN, LAST_MONTH_COLUMN))
-    )
+    row, cell = F.col("row_no"), F.col("cell")
+    offset = F.col("col_no") - F.col("label_col")
     is_label = offset == LABEL_COLUMN
-    layouts = anchored.groupBy(*SHEET).agg(
-        F.min(F.when(is_label & (row > F.col("crops_row")) & cell.startswith(TOTALS_LABEL), row)).alias("totals_row"),
-        F.min(F.when(is_label & cell.startswith(NARRATIVE_LABEL), row + 1)).alias("narrative_row"),
-        cell_where(is_label & (row == 0)).alias("country"),
-        cell_where((offset == AMOUNT_COLUMN) & (row == F.col("crops_row") - 1)).alias("year_text"),
+    first = F.min(F.struct("row_no", "col_no"))
+    anchors = (
+        cells.where(cell == CROPS_LABEL)
+        .groupBy(*SHEET)
+        .agg(first.row_no.alias("crops_row"), first.col_no.alias("label_col"))
+    )
+    opens_totals = is_label & (row > F.col("crops_row")) & cell.startswith(TOTALS_LABEL)
+    layouts = (
+        skew_safe_join(filled(cells), stage(anchors), SHEET)
+        .groupBy(*anchors.columns)
+        .agg(
+            F.min(F.when(opens_totals, row)).alias("totals_row"),
+            F.min(F.when(is_label & cell.startswith(NARRATIVE_LABEL), row + 1)).alias("narrative_row"),
+            cell_where(is_label & (row == 0)).alias("country"),
+            cell_where((offset == AMOUNT_COLUMN) & (row == F.col("crops_row") - 1)).alias("year_text"),
+        )
+        .where(F.col("totals_row").isNotNull())
+    )
+    return (
+        skew_safe_join(filled(cells), stage(layouts), SHEET)
+        .where(offset.between(LABEL_COLUMN, LAST_MONTH_COLUMN))
+        .withColumn("offset", offset)
     )
-    return anchored.join(layouts.where(F.col("totals_row").isNotNull()), SHEET)
 
 
 def _months(in_row: Column) -> Column:
@@ -68,7 +79,10 @@ def sheet_summaries(cells: DataFrame) -> DataFrame:
         .where(place.between(0, len(TOTALS) - 1) | is_narrative)
         .groupBy(*SHEET, "country")
         .agg(
-            *(to_number(cell_where((place == at) & (offset == AMOUNT_COLUMN))).alias(name) for at, name in enumerate(TOTALS)),
+            *(
+                to_number(cell_where((place == at) & (offset == AMOUNT_COLUMN))).alias(name)
+                for at, name in enumerate(TOTALS)
+            ),
             _months(place == TOTALS.index("irrigated_area")).alias("irrigated_by_month"),
             cell_where(is_narrative).alias("narrative"),
         )

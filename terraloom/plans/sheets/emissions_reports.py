@@ -1,14 +1,19 @@
 """Emissions reports: notes on top, countries across, years down, and summaries and totals at the ends."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.functions.numbers import to_number
+from terraloom.functions.text import match_key
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
+from terraloom.operators.matching import country_by_spelling
 from terraloom.operators.ranking import top_rows
-from terraloom.operators.reshape import to_long
+from terraloom.operators.reshape import to_long, to_wide
 from terraloom.scratch import stage
-from terraloom.sources.inputs import sheets_of_kind
+from terraloom.sources.inputs import read_input, sheets_of_kind
 from terraloom.sources.outputs import Outputs
 from terraloom.sources.sheets import SHEET, SHEET_COLUMN, SHEET_ROW, body_cells, header_cells
 
@@ -34,10 +39,9 @@ def emissions_rows(cells: DataFrame) -> DataFrame:
         )
     )
     years = below.where((F.col("col_no") == 0) & F.col("cell").rlike(r"^\d{4}\z"))
+    figures = body.select(*SHEET_ROW, "col_no", to_number("cell").alias("value")).dropna()
     return (
-        body.select(*SHEET_ROW, "col_no", to_number("cell").alias("value"))
-        .where(F.col("value").isNotNull())
-        .join(ends, SHEET)
+        skew_safe_join(figures, stage(ends), SHEET)
         .where((F.col("row_no") < F.col("end_row_no")) & (F.col("col_no") < F.col("end_col_no")))
         .join(years.select(*SHEET_ROW, F.col("cell").try_cast("int").alias("obs_year")), SHEET_ROW)
         .join(_entities(cells), SHEET_COLUMN)
@@ -53,6 +57,35 @@ def emissions_sheet_cleanup(spark: SparkSession, data_dir: str, out_dir: str | N
     return rows
 
 
+@job
+def emissions_sheet_countries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = 1999,
+    last_year: int = 2015,
+    name_fixes: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Turn the emissions sheets on their side: one row per country, with its code and a column per year.
+
+    `name_fixes` corrects headings that no alias covers. Those that still match no country are reported.
+    """
+    rows = emissions_rows(sheets_of_kind(spark, data_dir, "emissions")).replace(dict(name_fixes or {}), subset="entity")
+    years = {year: f"yr_{year}" for year in range(first_year, last_year + 1)}
+    matched = stage(
+        to_wide(rows, [*SHEET_COLUMN, "entity"], "obs_year", "value", years)
+        .withColumn("spelling", match_key("entity"))
+        .join(country_by_spelling(read_input(spark, data_dir, "countries")), "spelling", "left")
+    )
+    countries = matched.where(F.col("iso3").isNotNull()).select(*SHEET_COLUMN, "iso3", "country_name", *years.values())
+    unknown = matched.where(F.col("iso3").isNull()).select("entity").distinct()
+    outputs = Outputs(spark, out_dir)
+    outputs.warn("unknown_emitters", unknown, "headings name no known country")
+    outputs.export_csv("emissions_by_country", countries, split_by=["sheet"])
+    return countries
+
+
 @job
 def sheet_entity_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entities that one sheet of a workbook names and another leaves out, ignoring case."""
@@ -61,4 +94,5 @@ def sheet_entity_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     # Finding the gaps first means that two sheets are only ever paired where they differ.
     expected = cells.select(*SHEET).distinct().join(named.drop("sheet").distinct(), "book_id")
     gaps = expected.join(named, [*SHEET, "entity"], "left_anti").withColumnRenamed("sheet", "sheet_without")
-    return named.join(gaps, ["book_id", "entity"]).selectExpr("book_id", "sheet AS sheet_with", "sheet_without", "entity")
+    differences = named.join(gaps, ["book_id", "entity"])
+    return differences.selectExpr("book_id", "sheet AS sheet_with", "sheet_without", "entity")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.text import match_key
 from terraloom.jobs import CheckFailed, job
 from terraloom.operators.dedupe import first_per_key
-from terraloom.operators.matching import country_spellings, substring_join
+from terraloom.operators.matching import country_by_spelling, country_spellings, substring_join
 from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input, sheets_of_kind
 from terraloom.sources.outputs import Outputs
@@ -20,18 +20,18 @@ def key_columns(cells: DataFrame) -> DataFrame:
     """Each sheet's column that tells the country: its codes if it has them, else its names."""
     matched_by = F.when(F.col("header") == CODE_HEADER, "code").otherwise("name")
     candidates = header_cells(cells).where(F.col("header").isin(CODE_HEADER, NAME_HEADER))
-    return first_per_key(candidates.select(*SHEET_COLUMN, matched_by.alias("matched_by")), SHEET, ["matched_by", "col_no"])
+    columns = candidates.select(*SHEET_COLUMN, matched_by.alias("matched_by"))
+    return first_per_key(columns, SHEET, ["matched_by", "col_no"])
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:
-    """One country per code and per spelling. A spelling that several share goes to the smallest code."""
+    """One country per code and per spelling."""
     codes = countries.selectExpr("'code' AS matched_by", "iso3 AS lookup_key", "iso3", "name AS country_name")
-    names = first_per_key(country_spellings(countries), ["spelling"], ["iso3"])
-    return codes.unionByName(names.withColumnRenamed("spelling", "lookup_key").withColumn("matched_by", F.lit("name")))
+    return codes.union(country_by_spelling(countries).select(F.lit("name"), "spelling", "iso3", "country_name"))
 
 
 def _keys(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    return body_cells(cells).join(columns, SHEET_COLUMN).select(*SHEET_ROW, "matched_by", F.col("cell").alias("source_key"))
+    return body_cells(cells).join(columns, SHEET_COLUMN).selectExpr(*SHEET_ROW, "matched_by", "cell AS source_key")
 
 
 def _lookup_key() -> Column:

@@ -1,5 +1,6 @@
 WITH keyed AS (
-    SELECT book_id, sheet, min(col_no) FILTER (cell = 'iso') AS code_col, min(col_no) FILTER (cell = 'country') AS name_col
+    SELECT book_id, sheet, min(col_no) FILTER (cell = 'iso') AS code_col,
+        min(col_no) FILTER (cell = 'country') AS name_col
     FROM sheet_cells WHERE kind = 'wide' AND row_no = 0 AND cell IN ('iso', 'country')
     GROUP BY ALL
 ),

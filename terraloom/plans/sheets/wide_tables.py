@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.numbers import to_number
 from terraloom.jobs import job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.reshape import to_wide
 from terraloom.scratch import stage
 from terraloom.sources.inputs import sheets_of_kind
@@ -23,7 +24,8 @@ def long_form(cells: DataFrame, prefixes: Sequence[str], id_headers: Sequence[st
     headed = body_cells(cells).join(columns, SHEET_COLUMN, "left")
     entities = to_wide(headed, SHEET_ROW, "header", "cell", {header: header for header in id_headers})
     figures = headed.where(F.col("period_start").isNotNull()).withColumn("figure", to_number("cell"))
-    families = to_wide(figures, [*SHEET_ROW, "period_start"], "prefix", "figure", {name: f"{name}_data" for name in prefixes})
+    family_columns = {name: f"{name}_data" for name in prefixes}
+    families = to_wide(figures, [*SHEET_ROW, "period_start"], "prefix", "figure", family_columns)
     return entities.join(periods, SHEET).join(families, [*SHEET_ROW, "period_start"], "left")
 
 
@@ -53,7 +55,7 @@ def table_column_profile(spark: SparkSession, data_dir: str, *, missing_marker:
         .agg(F.count("*").alias("n"), F.min("row_no").alias("first_row"))
     )
     all_numbers = F.bool_and(F.col("number").isNotNull())
-    statistics = (
+    statistics = stage(
         texts.withColumn("number", to_number("cell"))
         .groupBy(*SHEET_COLUMN)
         .agg(
@@ -66,7 +68,7 @@ def table_column_profile(spark: SparkSession, data_dir: str, *, missing_marker:
     )
     # Only text columns have their values listed; the far more varied numbers are never gathered.
     categories = (
-        texts.join(statistics.where(F.col("column_type") == "string"), SHEET_COLUMN, "left_semi")
+        skew_safe_join(texts, statistics.where(F.col("column_type") == "string"), SHEET_COLUMN, "left_semi")
         .groupBy(*SHEET_COLUMN)
         .agg(F.sort_array(F.collect_list(F.struct("first_row", "cell"))).cell.alias("categories"))
     )

@@ -72,7 +72,7 @@ def check_totals(regional: DataFrame, totals: DataFrame, tolerance: float = 1e-6
         raise CheckFailed(f"Regional figures don't add up to the national totals: {example}")
 
 
-def _shares_and_totals(spark: SparkSession, data_dir: str, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+def shares_and_totals(spark: SparkSession, data_dir: str, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:
     shares = sector_shares(read_census(spark, data_dir), code_list(spark, data_dir, "census_industry"), years)
     return shares, national_totals(read_input(spark, data_dir, "trade_flows"), years)
 
@@ -82,23 +82,26 @@ def trade_downscaling(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: Sequence[int] = (1990, 2000)
 ) -> DataFrame:
     """Spread each sector's national trade value and CO2 over the census regions where its workers live."""
-    shares, totals = _shares_and_totals(spark, data_dir, years)
+    shares, totals = shares_and_totals(spark, data_dir, years)
     regional = stage(downscale(shares, totals))
     check_totals(regional, totals)
     return Outputs(spark, out_dir).save("regional_trade", regional)
 
 
 @job
-def downscaled_change(spark: SparkSession, data_dir: str, *, first_year: int = 1990, last_year: int = 2000) -> DataFrame:
+def downscaled_change(
+    spark: SparkSession, data_dir: str, *, first_year: int = 1990, last_year: int = 2000
+) -> DataFrame:
     """Compare each region's downscaled trade value in two census years.
 
     Growth from nothing is given as 9999, and nothing in both years as -1.
     """
-    regional = downscale(*_shares_and_totals(spark, data_dir, [first_year, last_year]))
+    regional = downscale(*shares_and_totals(spark, data_dir, [first_year, last_year]))
     before, after = f"value_{first_year}", f"value_{last_year}"
     from_nothing = F.when(F.col(after) == 0, -1.0).otherwise(INFINITE_CHANGE)
+    columns = {first_year: before, last_year: after}
     return (
-        to_wide(regional, ["iso3", "region", "sector"], "census_year", "trade_value", {first_year: before, last_year: after})
+        to_wide(regional, ["iso3", "region", "sector"], "census_year", "trade_value", columns)
         .fillna(0.0)
         .withColumn("relative_change", F.coalesce(relative_change(after, before), from_nothing))
     )

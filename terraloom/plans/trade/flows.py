@@ -54,14 +54,17 @@ def classify_years(sums: DataFrame) -> DataFrame:
     def direction(name: str) -> Column:
         return F.when(F.col(name) > 0, "up").when(F.col(name) < 0, "down")
 
-    moving = F.concat(F.lit("Production "), direction("production_change"), F.lit(", emissions "), direction("co2_change"))
+    moving = F.concat(
+        F.lit("Production "), direction("production_change"), F.lit(", emissions "), direction("co2_change")
+    )
     trend = F.when(F.col("is_first"), "start record").otherwise(F.coalesce(moving, F.lit("Rare case: world stable")))
     changes = {
         "production_change": change("production"),
         "co2_change": change("co2"),
         "is_first": year_before("co2", INDUSTRY, "flow_year").isNull(),
     }
-    return with_streak(sums.withColumns(changes).withColumn("trend", trend).drop("is_first"), INDUSTRY, "flow_year", "trend")
+    classified = sums.withColumns(changes).withColumn("trend", trend).drop("is_first")
+    return with_streak(classified, INDUSTRY, "flow_year", "trend")
 
 
 @job

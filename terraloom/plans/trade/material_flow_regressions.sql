@@ -1,11 +1,15 @@
 WITH reported AS (
     SELECT file_path, f[2] || ':' || f[3] AS series, f[1] AS country, max(TRY_CAST(f[6] AS DOUBLE)) AS value
-    FROM (SELECT file_path, string_split(line, ';') AS f FROM {{landed_lines}} WHERE starts_with(file_path, 'materials/'))
+    FROM (
+        SELECT file_path, string_split(line, ';') AS f FROM {{landed_lines}} WHERE starts_with(file_path, 'materials/')
+    )
     WHERE len(f) = 6 AND f[5] = '2015' AND '' NOT IN (f[1], f[2], f[3])
         AND regexp_full_match(f[6], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
     GROUP BY ALL
 ),
-named AS (SELECT DISTINCT file_path, series, count(DISTINCT country) OVER (PARTITION BY file_path) AS n_all FROM reported),
+named AS (
+    SELECT DISTINCT file_path, series, count(DISTINCT country) OVER (PARTITION BY file_path) AS n_all FROM reported
+),
 pairs AS (
     SELECT file_path, x.series AS series_x, y.series AS series_y, x.n_all
     FROM named x JOIN named y USING (file_path) WHERE x.series > y.series

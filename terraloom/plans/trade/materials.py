@@ -46,11 +46,12 @@ def material_flow_regressions(
     max_skipped: int = 9,
 ) -> DataFrame:
     """Find the material flows that predict each other across countries, judged on held-out countries."""
-    points = pairs_within(material_panel(landed(spark, data_dir, "materials"), year), ["file_path", "country"], "series")
-    points = points.selectExpr(
+    panel = material_panel(landed(spark, data_dir, "materials"), year)
+    points = pairs_within(panel, ["file_path", "country"], "series").selectExpr(
         "file_path", "country", "b.series AS series_x", "a.series AS series_y", "b.value AS x", "a.value AS y"
     )
-    fits = rank_fits(holdout_scores(points, ["file_path", *PAIR], "country", test_size), ["file_path"], PAIR, max_skipped)
+    scores = holdout_scores(points, ["file_path", *PAIR], "country", test_size)
+    fits = rank_fits(scores, ["file_path"], PAIR, max_skipped)
     ranked = fits.where(F.col("fit_rank").isNotNull()).select("file_path", "fit_rank", *PAIR, "r_squared", "skipped")
     Outputs(spark, out_dir).export_json("material_fits", ranked)
     return fits.select(

@@ -24,9 +24,13 @@ def count_points(polygons: DataFrame, points: DataFrame) -> DataFrame:
 
 
 @job
-def district_point_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layer: str = "story") -> DataFrame:
+def district_point_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layer: str = "story"
+) -> DataFrame:
     """Count the stories in each district, and publish the districts with their counts as GeoJSON features."""
-    districts = vector_layer(spark, data_dir, "district").selectExpr("feature_id", "props.name AS district", "props.iso3", "rings")
+    districts = vector_layer(spark, data_dir, "district").selectExpr(
+        "feature_id", "props.name AS district", "props.iso3", "rings"
+    )
     counted = stage(count_points(districts, vector_layer(spark, data_dir, layer)))
     features = polygon_features(counted, "feature_id", ["district", "iso3", "n_points"])
     Outputs(spark, out_dir).export_json("district_counts", features)
@@ -40,4 +44,5 @@ def geometry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = stage(read_features(landed(spark, data_dir, "shapes")).withColumn("rings", F.slice("rings", 1, 1)))
     districts = vector_layer(spark, data_dir, "district").select("feature_id", "rings")
     met = shapes_meeting(drawn, districts).groupBy(*shape).agg(F.sort_array(F.collect_list("feature_id")).alias("ids"))
-    return drawn.join(met, shape, "left").select(*shape, "geometry_type", F.coalesce("ids", F.array()).alias("district_ids"))
+    district_ids = F.coalesce("ids", F.array()).alias("district_ids")
+    return drawn.join(met, shape, "left").select(*shape, "geometry_type", district_ids)

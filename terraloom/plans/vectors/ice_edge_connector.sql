@@ -1,5 +1,6 @@
 WITH edges AS (
-    SELECT props.kind || '_' || props.date_text || '_' || props.name AS uid, if(props.kind = 'arctic', 1, -1) AS pole, rings
+    SELECT props.kind || '_' || props.date_text || '_' || props.name AS uid, rings,
+        if(props.kind = 'arctic', 1, -1) AS pole
     FROM geo_features
     WHERE layer = 'ice_edge' AND props.kind IN ('arctic', 'antarctic') AND uid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY feature_id) = 1

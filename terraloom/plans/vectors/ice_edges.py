@@ -57,7 +57,8 @@ def ice_edge_connector(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
     def unprojected(line: Column) -> Column:
-        return F.coalesce(*(F.when(F.col("kind") == kind, _in_degrees(line, pole)) for kind, pole in PROJECTIONS.items()))
+        by_pole = (F.when(F.col("kind") == kind, _in_degrees(line, pole)) for kind, pole in PROJECTIONS.items())
+        return F.coalesce(*by_pole)
 
     outputs = Outputs(spark, out_dir)
     table = outputs.table("ice_edges", EDGE_SCHEMA)

@@ -25,7 +25,13 @@ PLUME_SCHEMA = f"""
 
 def _plumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_layer(spark, data_dir, "smoke").selectExpr(
-        "feature_id", "file_date", "props.name AS satellite", "props.start_ts", "props.end_ts", "props.amount AS density", "rings"
+        "feature_id",
+        "file_date",
+        "props.name AS satellite",
+        "props.start_ts",
+        "props.end_ts",
+        "props.amount AS density",
+        "rings",
     )
 
 
@@ -44,7 +50,7 @@ def smoke_polygon_connector(
     outputs = Outputs(spark, out_dir)
     table = outputs.table("smoke_plumes", PLUME_SCHEMA)
     published = _plumes(spark, data_dir).where(F.col("file_date").between(first_day, last_day))
-    calendar = spark.range(max_age_days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("file_date"))
+    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("file_date"))
     days_at_hand = published.select("file_date").union(table.read().select("file_date")).distinct()
     outputs.warn("missing_smoke_days", calendar.join(days_at_hand, "file_date", "left_anti"), "days have no smoke file")
 
@@ -66,7 +72,7 @@ def smoke_plume_readings(spark: SparkSession, data_dir: str, *, parameter: str =
         .where((F.col("parameter") == parameter) & is_finite("longitude", "latitude"))
         .select(*ARRIVAL, "location", "utc", "value", "longitude", "latitude")
     )
-    readings = first_per_key(readings, ["utc", "location"], ARRIVAL)
+    readings = first_per_key(readings, ["location", "utc"], ARRIVAL)
     plumes = _plumes(spark, data_dir).select("feature_id", "start_ts", "end_ts", "rings")
     readings, plumes = bucket_by_time(readings, "utc", plumes, "start_ts", "end_ts")
     return (

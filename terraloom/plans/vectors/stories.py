@@ -28,7 +28,9 @@ def recent_story_points(
     """Select the reports of one kind from the last few years, projected for a web map."""
     text = F.trim("props.date_text")
     x, y = web_mercator("longitude", "latitude")
-    stories = vector_layer(spark, data_dir, "story").where((F.col("props.kind") == kind) & on_globe("longitude", "latitude"))
+    stories = vector_layer(spark, data_dir, "story").where(
+        (F.col("props.kind") == kind) & on_globe("longitude", "latitude")
+    )
     points = (
         compute_once(stories, story_date=F.coalesce(leading_iso_date(text), short_english_date(text)))
         .where(F.col("story_date") > F.add_months(F.lit(run_date), -12 * n_years))
@@ -44,7 +46,9 @@ def recent_story_points(
 def story_date_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each story's date as UTC text and epoch milliseconds; null unless it fits a declared form."""
     stories = compute_once(vector_layer(spark, data_dir, "story"), instant=standard_instant("props.date_text"))
-    return stories.select("feature_id", iso_text("instant").alias("utc_text"), epoch_millis("instant").alias("epoch_ms"))
+    return stories.select(
+        "feature_id", iso_text("instant").alias("utc_text"), epoch_millis("instant").alias("epoch_ms")
+    )
 
 
 @job
@@ -54,5 +58,6 @@ def free_text_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     Whether 3/4/2015 is in March or April is learnt from the unmistakable dates in stories of the same kind.
     """
     stories = vector_layer(spark, data_dir, "story").select("feature_id", "latitude", "props.kind", "props.date_text")
-    unread = stories.where((F.trim("date_text") != "") & standard_instant("date_text").isNull())
-    return guess_dates(unread, "date_text", source=["kind"], southern=F.col("latitude") < 0).drop("latitude", "kind")
+    read = compute_once(stories.where(F.trim("date_text") != ""), instant=standard_instant("date_text"))
+    guessed = guess_dates(read.where(F.col("instant").isNull()), "date_text", ["kind"], southern=F.col("latitude") < 0)
+    return guessed.drop("latitude", "kind", "instant")

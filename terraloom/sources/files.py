@@ -1,7 +1,7 @@
-"""Records from landed files.
+"""Records from text files.
 
-Files are rows of (file_path, modified_at, size_bytes, body). Every reader here works on the rows where they
-lie, without a shuffle, and keeps `file_path` and `modified_at` so that records can be traced and ordered.
+Landed files are rows of (file_path, modified_at, size_bytes, body). Their readers work on the rows where they
+lie, without a shuffle, and keep `file_path` and `modified_at` so that records can be traced and ordered.
 """
 
 from collections.abc import Mapping
@@ -23,19 +23,30 @@ _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _CSV_RECORD = rf"(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
 
+def read_delimited(
+    spark: SparkSession, path: str, schema: str, separator: str = ",", header: bool = True, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Large delimited files with one record per line, split among tasks. Unreadable fields become null.
+
+    A header must name the schema's columns in order, so that a changed layout fails instead of shifting values.
+    """
+    return spark.read.csv(path, schema, separator, encoding, escape='"', header=header, enforceSchema=False)
+
+
 def read_folder(spark: SparkSession, root: str, pattern: str = "*", encoding: str = "UTF-8") -> DataFrame:
     """The non-empty files below `root` whose names match `pattern`, as landed files with relative paths.
 
-    Selecting only paths, sizes and times lists the folder without opening a file.
+    A binary file has a null body. Selecting only paths, sizes and times lists the folder without opening any.
     """
     base = Location(spark, root).uri().rstrip("/")
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    as_utf8 = F.try_validate_utf8(F.col("content").cast("string"))
+    body = as_utf8 if encoding == "UTF-8" else F.decode("content", encoding)
     return found.select(
-        F.substr(path, F.lit(len(base) + 2)).alias("file_path"),
+        F.substr("path", F.lit(len(base) + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.decode("content", encoding).alias("body"),
+        body.alias("body"),
     )
 
 
@@ -66,20 +77,23 @@ def split_fields(text_lines: DataFrame, separator: str, schema: Mapping[str, str
     return _with_fields(text_lines, F.split("line", separator), schema)
 
 
-def csv_records(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    """The records after each file's header, typed as by `split_fields`, with `record` and `record_no`.
+def numbered_csv_records(files: DataFrame) -> DataFrame:
+    """One row per `record`, with its `record_no` from 0. Quoted fields may hold commas, quotes and line breaks."""
+    records = F.regexp_extract_all("body", F.lit(_CSV_RECORD))
+    return files.select(*ORIGIN, F.posexplode(records).alias("record_no", "record"))
 
-    Quoted fields may hold commas, quotes and line breaks.
-    """
 
+def csv_fields(record: ColumnOrName) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
 
-    records = F.posexplode(F.regexp_extract_all("body", F.lit(_CSV_RECORD))).alias("record_no", "record")
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    below_header = files.select(*ORIGIN, records).where(F.col("record_no") > 0)
-    return _with_fields(below_header, F.transform(fields, unquote), schema)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),")), unquote)
+
+
+def csv_records(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """The numbered records after each file's header, typed as by `split_fields`."""
+    return _with_fields(numbered_csv_records(files).where(F.col("record_no") > 0), csv_fields("record"), schema)
 
 
 def fixed_width_fields(line: ColumnOrName, widths: Mapping[str, int]) -> dict[str, Column]:

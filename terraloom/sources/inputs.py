@@ -1,8 +1,13 @@
-"""The input tables and their declared schemas. A data folder holds each as `<name>.parquet`."""
+"""The input tables and their declared schemas."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terraloom.filesystem import Location
+from terraloom.sources.files import read_delimited, read_folder
+
 RINGS = "array<array<struct<x: double, y: double>>>"
 
 SCHEMAS = {
@@ -47,7 +52,24 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, from the first of these that the data folder has, each a file or a folder of files.
+
+    `<name>.parquet`, `<name>.json` (one object per line), `<name>.csv` or `<name>.tsv` (with a header, for
+    flat tables). The landed files can also be the real files, in a folder `landed_files`.
+    """
+    base, schema = f"{data_dir}/{name}", SCHEMAS[name]
+    readers = {
+        f"{base}.parquet": spark.read.schema(schema).parquet,
+        f"{base}.json": spark.read.schema(schema).json,
+        f"{base}.csv": partial(read_delimited, spark, schema=schema),
+        f"{base}.tsv": partial(read_delimited, spark, schema=schema, separator="\t"),
+    }
+    if name == "landed_files":
+        readers[base] = partial(read_folder, spark)
+    for path, read in readers.items():
+        if Location(spark, path).exists():
+            return read(path)
+    raise FileNotFoundError(f"The input table {name} is missing; looked for {', '.join(readers)}.")
 
 
 def code_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:

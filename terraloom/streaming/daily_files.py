@@ -1,11 +1,9 @@
 """The folder of daily files as a stream."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from terraloom.filesystem import Location
 from terraloom.functions.dates import day_of
@@ -38,10 +36,8 @@ class DailyFiles:
         reader = spark.readStream.schema(SCHEMAS["air_readings"])
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.folder)
 
-    def start(self, rows: DataFrame, checkpoint: str, handle_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 def replay_archive(outputs: Outputs, data_dir: str, files_per_batch: int) -> DailyFiles:

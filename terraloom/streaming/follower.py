@@ -17,6 +17,7 @@ class Follower(ABC):
     """
 
     name: str
+    output_mode = "update"
 
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
@@ -34,8 +35,14 @@ class Follower(ABC):
         """The result as of the last finished batch."""
 
     def follow(self, files: DailyFiles) -> StreamingQuery:
-        rows = self.prepare(files.stream(self.outputs.spark))
-        return files.start(rows, f"{self.outputs.folder}/checkpoints/{self.name}", self.handle_batch)
+        return (
+            self.prepare(files.stream(self.outputs.spark))
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.handle_batch)
+            .trigger(**files.trigger())
+            .option("checkpointLocation", f"{self.outputs.folder}/checkpoints/{self.name}")
+            .start()
+        )
 
     def replay(self, data_dir: str, files_per_batch: int) -> DataFrame:
         """Stream the archived readings through, oldest file first, and return the final result."""

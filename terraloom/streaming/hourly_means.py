@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from terraloom.functions.dates import day_of
 from terraloom.jobs import job
 from terraloom.operators.dedupe import first_per_key
-from terraloom.operators.loading import days_spanned, insert_new
+from terraloom.operators.loading import DayRange, insert_new
 from terraloom.plans.air.readings import ARRIVAL, measured
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable
 
-READING = ["utc", "country", "location", "parameter"]
+READING = ["country", "location", "parameter", "utc"]
 HOUR = ["country", "parameter", "hour_start"]
 COUNTED_SCHEMA = "utc timestamp_ntz, country string, location string, parameter string, value double, batch_id bigint"
 MEANS_SCHEMA = """
@@ -43,7 +43,7 @@ class HourlyMeans(Follower):
         insert_new(self.counted, firsts, READING, time="utc")
         hours = (
             self.counted.read()
-            .where(days_spanned(batch, "utc"))
+            .where(DayRange.of(batch, "utc").holds("utc"))
             .groupBy("country", "parameter", _hour_start().alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),

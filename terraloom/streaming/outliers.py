@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
 from terraloom.jobs import job
-from terraloom.operators.loading import days_spanned
-from terraloom.plans.air.readings import DEFAULT_RULES, SERIES, SERIES_DAY, QualityRules, daily_coverage, flag_outliers, measured
-from terraloom.scratch import stage
+from terraloom.operators.loading import DayRange
+from terraloom.plans.air.readings import (
+    DEFAULT_RULES,
+    SERIES,
+    SERIES_DAY,
+    QualityRules,
+    daily_coverage,
+    flag_outliers,
+    measured,
+)
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable, batch_tag
 
 READING_SCHEMA = "line_id bigint, location string, parameter string, utc timestamp_ntz, value double"
+DELIVERY_SCHEMA = "location string, parameter string, obs_date date, n_readings bigint, batch_id bigint"
 
 
 def _within_days(readings: DataFrame, days: DataFrame, reach: int) -> DataFrame:
@@ -38,23 +46,32 @@ class Outliers(Follower):
         super().__init__(outputs)
         self.rules = rules
         self.readings = outputs.table("judged_readings", READING_SCHEMA)
+        self.deliveries = outputs.table("judged_deliveries", DELIVERY_SCHEMA)
         self.outliers = KeyedTable(outputs, self.name, READING_SCHEMA, ["utc", "line_id"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return measured(readings).where(is_timely()).select(*self.readings.schema.names)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.readings.last_tag() != batch_tag(batch_id):
-            self.readings.append(batch, batch_tag(batch_id))
+        delivered = daily_coverage(batch).withColumn("batch_id", F.lit(batch_id))
+        for table, rows in ((self.readings, batch), (self.deliveries, delivered)):
+            if table.last_tag() != batch_tag(batch_id):
+                table.append(rows, batch_tag(batch_id))
+
         reach = math.ceil(2 * self.rules.window_radius / timedelta(days=1))
-        touched = stage(batch.select(*SERIES, day_of("utc").alias("obs_date")).distinct())
-        recent = days_spanned(batch, "utc", margin_days=2 * reach)
-        context = _within_days(self.readings.read().where(recent), touched, 2 * reach)
-        flagged = flag_outliers(context, stage(daily_coverage(context)), self.rules).where("outlier")
-        found = _within_days(flagged, touched, reach)
-        stored = _within_days(self.outliers.read().where(recent), touched, reach).withColumn("stored", F.lit(True))
-        changes = found.join(stored, batch.columns, "full").where(F.col("outlier").isNull() | F.col("stored").isNull())
-        self.outliers.apply(changes.withColumn("removed", F.col("outlier").isNull()), batch_id)
+        touched = self.deliveries.read().where(F.col("batch_id") == batch_id)
+        recent = DayRange.of(touched, "obs_date", margin=2 * reach)
+        days = self.deliveries.read().where(recent.holds("obs_date", "date"))
+        days = days.groupBy(*SERIES_DAY).agg(F.sum("n_readings").alias("n_readings"))
+        context = _within_days(self.readings.read().where(recent.holds("utc")), touched, 2 * reach)
+        found = _within_days(flag_outliers(context, days, self.rules).where("outlier"), touched, reach)
+        stored = _within_days(self.outliers.read().where(recent.holds("utc")), touched, reach)
+        changes = (
+            found.join(stored.withColumn("stored", F.lit(True)), batch.columns, "full")
+            .withColumn("removed", F.col("outlier").isNull())
+            .where(F.col("removed") | F.col("stored").isNull())
+        )
+        self.outliers.apply(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.outliers.read()
