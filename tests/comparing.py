@@ -52,3 +52,8 @@ def assert_matches_sql(result: pa.Table | DataFrame, name: str, data_dir: str) -
     expected = query(plain_sql(name), data_dir)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, as_tuples(expected))
+
+
+def assert_near_quantile(estimate: float, values: list[float], quantile: float, rank_error: float = 0.001) -> None:
+    assert sum(value < estimate for value in values) <= (quantile + rank_error) * len(values) + 1
+    assert sum(value <= estimate for value in values) >= (quantile - rank_error) * len(values) - 1
