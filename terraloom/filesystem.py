@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,9 +41,16 @@ class Location:
         for seconds_back, file in enumerate(reversed(files)):
             self._system.setTimes(file, latest - 1000 * seconds_back, -1)
 
-    def create_temporary_folder(self) -> None:
-        """Make this new folder and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri())
+
+class TemporaryFolder(Location):
+    """A folder that this object creates under a fresh name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/terraloom-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -29,9 +29,12 @@ class DayRange:
         first, last = rows.agg(*(F.unix_date(day_of(extreme(time))) for extreme in (F.min, F.max))).first()
         return cls(0, 0) if first is None else cls(first - margin, last + margin + 1)
 
+    def has_begun_by(self, column: str, data_type: str = "timestamp_ntz") -> Column:
+        return F.col(column) >= F.date_from_unix_date(F.lit(self.start)).cast(data_type)
+
     def holds(self, column: str, data_type: str = "timestamp_ntz") -> Column:
-        start, end = (F.date_from_unix_date(F.lit(day)).cast(data_type) for day in (self.start, self.end))
-        return (F.col(column) >= start) & (F.col(column) < end)
+        before_end = F.col(column) < F.date_from_unix_date(F.lit(self.end)).cast(data_type)
+        return self.has_begun_by(column, data_type) & before_end
 
 
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str], time: str | None = None) -> DataFrame:
@@ -44,7 +47,7 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str], time: str
     stored = table.read()
     if time:
         rows = stage(rows)
-        stored = stored.where(DayRange.of(rows, time).holds(time))
+        stored = stored.where(DayRange.of(rows, time).holds(time, dict(stored.dtypes)[time]))
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 

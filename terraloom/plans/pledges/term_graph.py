@@ -22,10 +22,19 @@ PAIR = ["term_a", "term_b"]
 STRONG = 0.5
 
 
-def postings(terms: DataFrame) -> DataFrame:
-    """(document_id, term, n), where n is the number of documents that hold the term."""
-    held = terms.select("document_id", "term")
-    return stage(skew_safe_join(held, stage(held.groupBy("term").agg(F.count("*").alias("n"))), ["term"]))
+def vocabulary(terms: DataFrame) -> DataFrame:
+    """(term, n, twins): each term's number of documents, and a 128-bit fingerprint of those documents.
+
+    Terms with the same `twins` occur in the same documents, like all the terms peculiar to one long text.
+    They are linked to each other with strength 1 and to every other term alike, so a few can stand for all.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "document_id")).alias(half) for half in ("high", "low"))
+    return stage(terms.groupBy("term").agg(F.count("*").alias("n"), F.struct(*halves).alias("twins")))
+
+
+def postings(terms: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(document_id, term, n) for the terms in a staged `vocabulary`, or in a part of one."""
+    return stage(skew_safe_join(terms.select("document_id", "term"), chosen.select("term", "n"), ["term"]))
 
 
 def links(posted: DataFrame, above: float = 0.0) -> DataFrame:
@@ -52,6 +61,10 @@ def links(posted: DataFrame, above: float = 0.0) -> DataFrame:
     )
 
 
+def every_link(terms: DataFrame) -> DataFrame:
+    return links(postings(terms, vocabulary(terms)))
+
+
 def _with_strong_links(skeleton: DataFrame, all_links: DataFrame, cutoff: float, flag: str) -> DataFrame:
     """The skeleton's pairs and all links above the cutoff, with `flag` telling the former."""
     return (
@@ -72,7 +85,7 @@ def term_links(
     mentions = outputs.save("mention_edges", country_terms(terms))
     for kind in ("country", "term"):
         outputs.table(f"{kind}_nodes").replace(mentions.select(kind).distinct())
-    conditional = links(postings(terms)).selectExpr(
+    conditional = every_link(terms).selectExpr(
         *PAIR, "n_both", "n_a", "n_b", "n_both / n_b AS p_a_given_b", "n_both / n_a AS p_b_given_a", "strength"
     )
     return outputs.save("term_links", conditional)
@@ -83,7 +96,9 @@ def strongest_term_links(
     spark: SparkSession, data_dir: str, *, limit: int = 20, terms_dir: str | None = None
 ) -> DataFrame:
     """Rank the most strongly linked terms, leaving out those that never occur apart."""
-    posted = postings(read_document_terms(spark, data_dir, terms_dir))
+    terms = read_document_terms(spark, data_dir, terms_dir)
+    # A link of any later twin ranks behind the same link of each of the first `limit`, so it can't be listed.
+    posted = postings(terms, stage(top_rows(vocabulary(terms), ["term"], limit, "place", per=["twins"])))
 
     def leaders(candidates: DataFrame) -> DataFrame:
         ranked = top_rows(candidates.where(F.col("strength") < 1), [F.desc("strength"), *PAIR], limit, "link_rank")
@@ -100,19 +115,29 @@ def term_neighbourhoods(
     spark: SparkSession, data_dir: str, *, cutoff: float = STRONG, terms_dir: str | None = None
 ) -> DataFrame:
     """Group terms into themes: the parts of the graph that strong links hold together, named by their first term."""
-    posted = postings(read_document_terms(spark, data_dir, terms_dir))
-    edges = stage(links(posted, cutoff).select(*PAIR).toDF("u", "v"))
-    degrees = both_ways(edges).groupBy("node").agg(F.count("*").alias("n_links"))
-    components = connected_components(edges)
-    themes = components.groupBy("component").agg(F.min("node").alias("neighbourhood"), F.count("*").alias("n_terms"))
-    linked = skew_safe_join(components, stage(themes), ["component"]).join(degrees, "node")
-    return (
-        posted.select("term")
-        .distinct()
-        .join(linked.withColumnRenamed("node", "term"), "term", "left")
-        .select("term", F.coalesce("neighbourhood", "term").alias("neighbourhood"), "n_terms", "n_links")
-        .fillna({"n_terms": 1, "n_links": 0})
+    if not 0 <= cutoff < 1:
+        raise ValueError("The cutoff must be at least 0 and below 1.")
+    terms = read_document_terms(spark, data_dir, terms_dir)
+    known = vocabulary(terms)
+    # Each set of twins enters the graph as a single node, named by its first term and weighing `size` terms.
+    nodes = stage(known.groupBy("twins", "n").agg(F.min("term").alias("term"), F.count("*").alias("size")))
+    edges = stage(links(postings(terms, nodes), cutoff).select(*PAIR).toDF("u", "v"))
+    degrees = (
+        both_ways(edges)
+        .join(nodes.withColumnRenamed("term", "neighbour"), "neighbour")
+        .groupBy("node")
+        .agg(F.sum("size").alias("outside_links"))
+    )
+    placed = stage(
+        nodes.withColumnRenamed("term", "node")
+        .join(connected_components(edges), "node", "left")
+        .join(degrees, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("n_links", F.zeroifnull("outside_links") + F.col("size") - 1)
     )
+    themes = placed.groupBy("component").agg(F.min("node").alias("neighbourhood"), F.sum("size").alias("n_terms"))
+    members = skew_safe_join(known, placed.drop("n"), ["twins"])
+    return skew_safe_join(members, stage(themes), ["component"]).select("term", "neighbourhood", "n_terms", "n_links")
 
 
 @job
@@ -120,7 +145,7 @@ def term_strong_backbone(
     spark: SparkSession, data_dir: str, *, cutoff: float = STRONG, terms_dir: str | None = None
 ) -> DataFrame:
     """Prune the graph to a readable backbone: its strongest spanning forest and all strong links."""
-    all_links = stage(links(postings(read_document_terms(spark, data_dir, terms_dir))).select(*PAIR, "strength"))
+    all_links = stage(every_link(read_document_terms(spark, data_dir, terms_dir)).select(*PAIR, "strength"))
     edges = all_links.withColumns({"u": F.col("term_a"), "v": F.col("term_b"), "weakness": -F.col("strength")})
     forest = spanning_forest(edges, ["weakness", *PAIR]).select(*PAIR, "strength", F.lit(True).alias("in_forest"))
     strong = all_links.where(F.col("strength") > cutoff).withColumn("in_forest", F.lit(False))
@@ -141,9 +166,10 @@ def term_spanning_tree(
     Terms that never meet count as linked with strength 0, so the tree prefers exactly those pairs. For a
     skeleton of related terms, see `term_strong_backbone`.
     """
-    posted = postings(read_document_terms(spark, data_dir, terms_dir))
-    all_links = stage(links(posted).select(*PAIR, "strength"))
-    nodes = posted.select(F.col("term").alias("node")).distinct()
+    terms = read_document_terms(spark, data_dir, terms_dir)
+    known = vocabulary(terms)
+    all_links = stage(links(postings(terms, known)).select(*PAIR, "strength"))
+    nodes = known.select(F.col("term").alias("node"))
     tree = complete_graph_tree(nodes, all_links.toDF("u", "v", "weight")).select("u", "v").toDF(*PAIR)
     return Outputs(spark, out_dir).save("pruned_term_graph", _with_strong_links(tree, all_links, cutoff, "in_tree"))
 

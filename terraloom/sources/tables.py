@@ -68,7 +68,7 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"There is no table at {self.path}.")
             blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*blank).limit(0)
+            return self.spark.range(1).select(*blank).limit(0)
         reader = self.spark.read.options(recursiveFileLookup=True, **self._options)
         return reader.load(folders, self._format, self.schema)
 

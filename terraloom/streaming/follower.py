@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from terraloom.scratch import scratch_scope
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DailyFiles, replay_archive
 
@@ -35,10 +36,14 @@ class Follower(ABC):
         """The result as of the last finished batch."""
 
     def follow(self, files: DailyFiles) -> StreamingQuery:
+        def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.handle_batch(batch, batch_id)
+
         return (
             self.prepare(files.stream(self.outputs.spark))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.handle_batch)
+            .foreachBatch(handle_and_tidy_up)
             .trigger(**files.trigger())
             .option("checkpointLocation", f"{self.outputs.folder}/checkpoints/{self.name}")
             .start()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.operators.dedupe import last_per_key
@@ -24,9 +24,12 @@ class KeyedTable:
         self._key = key
         self._fold_after = fold_after
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        changes = self._changes.read()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition.
+
+        The condition is applied to the files, so once it holds for a key it must hold for all its later changes.
+        """
+        changes = self._changes.read() if where is None else self._changes.read().where(where)
         current = self._current(changes) if len(self._changes.folders()) > 1 else changes
         return current.drop("batch_id", "removed")
 

@@ -65,7 +65,7 @@ class Outliers(Follower):
         days = days.groupBy(*SERIES_DAY).agg(F.sum("n_readings").alias("n_readings"))
         context = _within_days(self.readings.read().where(recent.holds("utc")), touched, 2 * reach)
         found = _within_days(flag_outliers(context, days, self.rules).where("outlier"), touched, reach)
-        stored = _within_days(self.outliers.read().where(recent.holds("utc")), touched, reach)
+        stored = _within_days(self.outliers.read(recent.holds("utc")), touched, reach)
         changes = (
             found.join(stored.withColumn("stored", F.lit(True)), batch.columns, "full")
             .withColumn("removed", F.col("outlier").isNull())

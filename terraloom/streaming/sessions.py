@@ -9,6 +9,7 @@ from terraloom.functions.dates import epoch_micros, micros
 from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
 from terraloom.operators.intervals import merge_intervals
+from terraloom.operators.loading import DayRange
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
@@ -19,7 +20,7 @@ SESSION = ["location", "first_utc"]
 
 
 class Sessions(Follower):
-    """Merges each batch into the stored sessions. A late row may lengthen one or unite two."""
+    """Merges each batch into the stored sessions that reach its days. A late row may lengthen one or unite two."""
 
     name = "reporting_sessions"
 
@@ -40,14 +41,14 @@ class Sessions(Follower):
             .agg(F.min("utc").alias("first_utc"), F.max("utc").alias("last_utc"), F.count("*").alias("n_rows"))
             .drop("slot")
         )
-        stored = self.sessions.read()
-        merged = merge_intervals(
-            stored.unionByName(slots), ["location"], "first_utc", "last_utc", self.max_gap, {"n_rows": F.sum("n_rows")}
-        )
+        recent = DayRange.of(batch, "utc", margin=self.max_gap.days + 1)
+        stored = self.sessions.read(recent.has_begun_by("last_utc"))
+        total = {"n_rows": F.sum("n_rows")}
+        merged = merge_intervals(stored.unionByName(slots), ["location"], "first_utc", "last_utc", self.max_gap, total)
         changes = (
-            merged.join(stored.select(*SESSION, F.col("n_rows").alias("n_stored")), SESSION, "full")
-            .where(~F.col("n_rows").eqNullSafe(F.col("n_stored")))
-            .withColumn("removed", F.col("n_rows").isNull())
+            merged.join(stored.toDF(*SESSION, "stored_last_utc", "stored_n_rows"), SESSION, "full")
+            .where(~F.col("n_rows").eqNullSafe(F.col("stored_n_rows")))
+            .withColumns({"removed": F.col("n_rows").isNull(), "last_utc": F.coalesce("last_utc", "stored_last_utc")})
         )
         self.sessions.apply(changes, batch_id)
 

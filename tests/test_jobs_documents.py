@@ -12,7 +12,7 @@ from terraloom.plain_sql import plain_sql
 from terraloom.plans.catalog.copy_editing import copy_edit_export, layer_edits
 from terraloom.plans.catalog.datasets import catalog_snapshot, unpublished_widget_purge
 from terraloom.plans.pledges.sentiment import entity_sentiment_scores
-from terraloom.plans.pledges.term_graph import links, postings, strongest_term_links
+from terraloom.plans.pledges.term_graph import links, postings, strongest_term_links, term_neighbourhoods, vocabulary
 from terraloom.plans.pledges.terms import read_document_terms
 from terraloom.plans.sheets.emissions_reports import emissions_sheet_countries
 from terraloom.plans.sheets.georeference import check_row_counts
@@ -49,10 +49,19 @@ def strengths(data_dir: str) -> dict[tuple, float]:
 
 @pytest.mark.parametrize("cutoff", [0.2, 0.8])
 def test_frequency_bands_lose_no_link(spark, sample, cutoff):
-    found = links(postings(read_document_terms(spark, sample.data_dir)), cutoff).select("term_a", "term_b")
+    terms = read_document_terms(spark, sample.data_dir)
+    found = links(postings(terms, vocabulary(terms)), cutoff).select("term_a", "term_b")
     assert_same_rows(found, [pair for pair, strength in strengths(sample.data_dir).items() if strength > cutoff])
 
 
+@pytest.mark.parametrize("job", [strongest_term_links, term_neighbourhoods])
+def test_many_terms_with_the_same_documents(spark, make_data, job):
+    names = ["".join(letters) for letters in combinations("abcdefghijklmn", 2)]
+    texts = [names[::3] + names[1::3]] * 2 + [names[::3] + names[2::3]]
+    data_dir = make_data(pledge_documents=numbered([pledge("AAA-EN.html", text) for text in texts], "document_id"))
+    assert_matches_sql(job(spark, data_dir), job.__name__, data_dir)
+
+
 def pruned(strength: dict, skeleton: list[tuple]) -> list[tuple]:
     kept = set(skeleton) | {pair for pair in strength if strength[pair] > 0.5}
     return [(*pair, strength.get(pair, 0.0), pair in skeleton) for pair in kept]

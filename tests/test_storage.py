@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from terraloom.filesystem import Location
 from terraloom.operators.loading import LoadReport, Retention, insert_new, load_and_prune, not_yet_stored, upsert
-from terraloom.scratch import shared_root, stage
+from terraloom.scratch import scratch_scope, shared_root, stage
 from terraloom.sources.files import read_delimited, read_folder
 from terraloom.sources.inputs import SCHEMAS, read_input
 from terraloom.sources.outputs import Outputs
@@ -116,6 +117,14 @@ def test_staged_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_staged_inside_it(spark):
+    lasting = stage(spark.range(3))
+    with scratch_scope():
+        passing = stage(spark.range(3)).inputFiles()[0]
+        assert Location(spark, passing).exists()
+    assert not Location(spark, passing).exists() and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
