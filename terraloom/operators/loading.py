@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
+from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 from terraloom.sources.tables import Table
@@ -37,23 +38,35 @@ class DayRange:
         return self.has_begun_by(column, data_type) & before_end
 
 
-def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str], time: str | None = None) -> DataFrame:
-    """The rows whose key the table lacks.
+def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """The rows whose key the table lacks."""
+    return rows.join(table.read().select(*key).distinct(), list(key), "left_anti") if table.exists() else rows
 
-    If equal keys imply equal days in the column `time`, name it: only those days of the table are read.
+
+def first_unseen(
+    rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], time: str | None = None
+) -> DataFrame:
+    """The first row by `order` of each key that the table lacks.
+
+    The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeats. If
+    equal keys imply equal days in the column `time`, name it: only the rows' own days of the table are read.
     """
     if not table.exists():
-        return rows
+        return first_per_key(rows, key, order)
     stored = table.read()
     if time:
-        rows = stage(rows)
         stored = stored.where(DayRange.of(rows, time).holds(time, dict(stored.dtypes)[time]))
-    return rows.join(stored.select(*key), list(key), "left_anti")
+    contenders = rows.withColumn("_is_new", F.lit(True)).unionByName(
+        stored.select(*key, F.lit(False).alias("_is_new")), allowMissingColumns=True
+    )
+    return first_per_key(contenders, key, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
-def insert_new(table: Table, rows: DataFrame, key: Sequence[str], time: str | None = None) -> int:
-    """Append the rows whose key isn't stored yet, creating the table if absent. Returns their number."""
-    return table.append(not_yet_stored(rows, table, key, time))
+def insert_new(
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], time: str | None = None
+) -> int:
+    """Append the `first_unseen` rows, creating the table if it is absent. Returns their number."""
+    return table.append(first_unseen(rows, table, key, order, time))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

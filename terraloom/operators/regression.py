@@ -9,7 +9,9 @@ from terraloom.operators.ranking import number_rows
 
 
 def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, season: str, value: str) -> DataFrame:
-    """Per series, fit `value = trend * day + levels[season]`. Adds `n_rows` and `rmse` (divisor n).
+    """Per series, fit `value = trend * day + levels[season]`.
+
+    A model also has its `n_rows`, the `fewest_rows` of any season that occurs, and its `rmse` (divisor n).
 
     Centring day and value within each season removes the levels from the problem and leaves one slope. Rows
     are first reduced to one per day, so the calendar bounds the windows however many rows a series has.
@@ -26,9 +28,14 @@ def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, seas
     def weighted(term: Column, window: WindowSpec) -> Column:
         return F.sum(n * term).over(window) / F.sum(n).over(window)
 
+    seasons = {
+        "_season_rows": F.sum(n).over(in_season),
+        "_mid_day": weighted(F.col(day), in_season),
+        "_mid_value": weighted(F.col("mean"), in_season),
+    }
     return (
         days.repartition(*series)
-        .withColumns({"_mid_day": weighted(F.col(day), in_season), "_mid_value": weighted(F.col("mean"), in_season)})
+        .withColumns(seasons)
         .withColumn(
             "_trend",
             F.try_divide(weighted(day_offset * value_offset, in_series), weighted(day_offset * day_offset, in_series)),
@@ -36,6 +43,7 @@ def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, seas
         .groupBy(*series)
         .agg(
             F.sum(n).alias("n_rows"),
+            F.min("_season_rows").alias("fewest_rows"),
             F.max(trend).alias("trend"),
             F.max("_trend").isNotNull().alias("has_trend"),
             F.map_from_entries(

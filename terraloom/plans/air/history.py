@@ -10,8 +10,7 @@ from terraloom.functions.dates import iso_millis_instant, iso_text
 from terraloom.functions.numbers import finite, is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import job
-from terraloom.operators.dedupe import first_per_key
-from terraloom.operators.loading import DayRange, insert_new
+from terraloom.operators.loading import DayRange, insert_new, not_yet_stored
 from terraloom.plans.air.readings import ARRIVAL, OBSERVATION, STATION, located, read_readings
 from terraloom.scratch import stage
 from terraloom.sources.files import ORIGIN, json_documents, unreadable
@@ -31,6 +30,7 @@ PAGE_SCHEMA = """
         location: string, city: string, country: string,
         coordinates: struct<latitude: double, longitude: double>,
         measurements: array<struct<parameter: string, value: double, lastUpdated: string, unit: string>>>>>"""
+PAGE_ORDER = ["modified_at", "file_path", "result_no", "entry_no"]
 
 
 def _unique_id(*parts: ColumnOrName) -> Column:
@@ -46,8 +46,8 @@ def storable(readings: DataFrame) -> DataFrame:
 def load_history(readings: DataFrame, history: Table) -> int:
     """Add the observations that `history` lacks, and return their number."""
     unique_id = _unique_id(*STATION, "parameter", iso_text("utc", millis=True))
-    observations = first_per_key(storable(readings).withColumn("unique_id", unique_id), ["unique_id"], ARRIVAL)
-    return insert_new(history, observations, ["unique_id"], time="utc")
+    observations = storable(readings).withColumn("unique_id", unique_id)
+    return insert_new(history, observations, ["unique_id"], ARRIVAL, time="utc")
 
 
 @job
@@ -72,8 +72,7 @@ def air_station_registry(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     outputs = Outputs(spark, out_dir)
     stations = outputs.table("air_stations", STATION_SCHEMA)
-    added = insert_new(stations, first_per_key(sightings, ["unique_id"], ARRIVAL), ["unique_id"])
-    outputs.report("air_stations", new=added)
+    outputs.report("air_stations", new=insert_new(stations, sightings, ["unique_id"], ARRIVAL))
     return stations.read()
 
 
@@ -98,12 +97,12 @@ def air_backfill_tally(
         readings = readings.where(F.col("file_date") <= F.lit(last_file))
     outputs = Outputs(spark, out_dir)
     history = outputs.table("air_backfill", SCHEMAS["air_readings"])
-    insert_new(history, first_per_key(storable(readings), OBSERVATION, ARRIVAL), OBSERVATION, time="utc")
+    insert_new(history, storable(readings), OBSERVATION, ARRIVAL, time="utc")
 
     accepted = F.count_if(F.col("utc").isNotNull() & is_finite("latitude", "longitude"))
     sizes = readings.groupBy("file_date").agg(F.count("*").alias("n_rows"), accepted.alias("n_accepted"))
     files = outputs.table("air_backfill_files", sizes.schema)
-    insert_new(files, sizes, ["file_date"])
+    files.append(not_yet_stored(sizes, files, ["file_date"]))
 
     new = F.zeroifnull("count")
     tally = (
@@ -125,8 +124,8 @@ def air_backfill_tally(
 
 
 def page_measurements(pages: DataFrame) -> DataFrame:
-    """The first usable measurement of each observation in pages whose `content` is the list of results."""
-    flat = (
+    """The measurements with a time and a place in pages whose `content` is the list of results."""
+    return (
         pages.select(*ORIGIN, F.posexplode("content").alias("result_no", "result"))
         .select(*ORIGIN, "result_no", "result.*", F.posexplode("result.measurements").alias("entry_no", "entry"))
         .select(*ORIGIN, "result_no", "entry_no", *STATION, "coordinates.*", "entry.*")
@@ -134,7 +133,6 @@ def page_measurements(pages: DataFrame) -> DataFrame:
         .where(F.col("utc").isNotNull() & is_finite("latitude", "longitude"))
         .fillna("", subset=[*STATION, "parameter"])
     )
-    return first_per_key(flat, OBSERVATION, ["modified_at", "file_path", "result_no", "entry_no"])
 
 
 @job
@@ -150,6 +148,6 @@ def air_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     dumps = located(read_readings(spark, data_dir)).where(DayRange.of(candidates, "utc").holds("utc"))
     known = dumps.join(candidates, OBSERVATION, "left_semi").select(*OBSERVATION).distinct()
     latest = outputs.table("air_latest", LATEST_SCHEMA)
-    added = insert_new(latest, candidates.join(known, OBSERVATION, "left_anti"), OBSERVATION, time="utc")
+    added = insert_new(latest, candidates.join(known, OBSERVATION, "left_anti"), OBSERVATION, PAGE_ORDER, time="utc")
     outputs.report("air_latest", new=added)
     return latest.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.jobs import DEFAULT_RUN_DATE, job
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.loading import Retention, load_and_prune, not_yet_stored
 from terraloom.plans.air.readings import SERIES, read_readings, without_repeats
 from terraloom.scratch import stage
@@ -43,12 +44,14 @@ def air_make_room(
     """Fit the newest dump into size-limited tables, pushing out the oldest stored readings to make room."""
     readings = read_readings(spark, data_dir)
     is_new = F.col("file_date") == F.lit(readings.agg(F.max("file_date")).first()[0])
-    distinct = stage(without_repeats(readings))
     outputs = Outputs(spark, out_dir)
     stored = outputs.table("air_limited", RECENT_SCHEMA)
     if not stored.exists():
-        stored.append(distinct.where(~is_new))
-    arrivals = not_yet_stored(distinct.where(is_new), stored, [*SERIES, "utc"])
+        stored.append(without_repeats(readings.where(~is_new)))
+    # A reading in the newest dump is only new if no earlier dump had it, even one that has been pruned since.
+    key = [*SERIES, "utc"]
+    all_copies = skew_safe_join(readings, stage(readings.where(is_new).select(*key).distinct()), key, "left_semi")
+    arrivals = not_yet_stored(without_repeats(all_copies).where(is_new), stored, key)
     retention = Retention("utc", max_rows, ties=["line_id"], per=["parameter"], new_first=True)
     outputs.report("air_limited", **asdict(load_and_prune(stored, arrivals, retention)))
     return stored.read().select("line_id", "parameter", "location", "utc", is_new.alias("is_new"))

@@ -19,15 +19,17 @@ def indicator_pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, year by year, how much of each indicator's variance across countries each other one explains."""
     values = stage(read_country_values(spark, data_dir).drop("country"))
     x, y = F.col("a.value"), F.col("b.value")
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    # Merging partial variances can leave a trace above 0 for equal values, so the extremes are compared.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return (
         pairs_within(values, [*COUNTRY, "obs_year"], "indicator", with_self=True)
         .withColumns({"indicator_x": F.col("a.indicator"), "indicator_y": F.col("b.indicator")})
         .groupBy("edition_id", "obs_year", "indicator_x", "indicator_y")
         .agg(
             F.count("*").alias("n_countries"),
-            # Merging partial variances can leave a trace above 0 for equal values, so compare the extremes.
-            F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), correlation**2).alias("r_squared"),
+            # Rounding can push a perfect fit a hair above 1.
+            F.when(correlation.isNotNull(), F.least(correlation**2, F.lit(1.0))).alias("r_squared"),
         )
     )
 

@@ -53,11 +53,10 @@ def well_covered(inlier_prices: DataFrame) -> DataFrame:
 
 def refitted_models(prices: DataFrame) -> DataFrame:
     """Models fitted to the inliers of a first fit, with their error over all prices."""
-    close = stage(inliers(prices.select(*SERIES, "day", "mp_month", "mp_price"), stage(fit(prices))))
+    every_month = (F.size("levels") == len(MONTHS)) & (F.col("fewest_rows") >= MIN_INLIERS_PER_MONTH)
     models = stage(
-        fit(close)
-        .where("has_trend")
-        .join(well_covered(close), SERIES, "left_semi")
+        fit(inliers(prices, stage(fit(prices))))
+        .where(every_month & F.col("has_trend"))
         .select(*SERIES, F.col("n_rows").alias("n_inliers"), "trend", "levels")
     )
     errors = (

@@ -47,7 +47,10 @@ def check_row_counts(before: DataFrame, after: DataFrame) -> None:
 
 @job
 def georeference_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give each row of the country tables its standard code and name, matching codes exactly and names loosely."""
+    """Give each row of the country tables its standard code and name, matching codes exactly and names loosely.
+
+    The stored tables have all their cells, each with its row's country. The result has one row per table row.
+    """
     cells, countries = sheets_of_kind(spark, data_dir, "wide"), read_input(spark, data_dir, "countries")
     outputs = Outputs(spark, out_dir)
     claims = country_spellings(countries).groupBy("spelling").agg(F.sort_array(F.collect_set("iso3")).alias("iso3"))
@@ -62,7 +65,9 @@ def georeference_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         .select(*SHEET_ROW, "matched_by", "source_key", "iso3", "country_name")
     )
     check_row_counts(rows, matched)
-    return outputs.save("georeferenced_rows", matched)
+    tables = cells.join(columns, SHEET, "left_semi").join(matched.drop("source_key"), SHEET_ROW, "left")
+    outputs.table("georeferenced_tables").replace(tables)
+    return matched
 
 
 @job

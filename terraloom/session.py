@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Jobs of many small steps generate more classes than the default cache keeps.
@@ -20,6 +21,11 @@ SETTINGS = {
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On a single machine the inputs are small, and Spark's default sizes would leave most cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(
@@ -27,4 +33,14 @@ def build_session(
 ) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        context = spark.sparkContext
+        for setting, value in {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": context.defaultParallelism}.items():
+            if not context.getConf().contains(setting):
+                spark.conf.set(setting, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
 from terraloom.jobs import job
-from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.loading import DayRange, insert_new
 from terraloom.plans.air.readings import ARRIVAL, measured
 from terraloom.sources.outputs import Outputs
@@ -39,8 +38,7 @@ class HourlyMeans(Follower):
         return measured(readings).where(is_timely() & F.col("country").isNotNull()).select(*ARRIVAL, *READING, "value")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(batch, READING, ARRIVAL).withColumn("batch_id", F.lit(batch_id))
-        insert_new(self.counted, firsts, READING, time="utc")
+        insert_new(self.counted, batch.withColumn("batch_id", F.lit(batch_id)), READING, ARRIVAL, time="utc")
         hours = (
             self.counted.read()
             .where(DayRange.of(batch, "utc").holds("utc"))

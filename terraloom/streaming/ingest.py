@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.numbers import is_finite
 from terraloom.jobs import job
-from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.loading import insert_new
 from terraloom.plans.air.history import storable
 from terraloom.plans.air.readings import ARRIVAL, OBSERVATION
@@ -30,7 +29,7 @@ class Ingest(Follower):
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted = storable(batch.where("accepted")).select("line_id", *self.history.schema.names)
-        new = insert_new(self.history, first_per_key(accepted, OBSERVATION, ARRIVAL), OBSERVATION, time="utc")
+        new = insert_new(self.history, accepted, OBSERVATION, ARRIVAL, time="utc")
         n_rows, n_accepted = batch.agg(F.count("*"), F.count_if("accepted")).first()
         self.outputs.report(self.name, batch=batch_id, accepted=n_accepted, refused=n_rows - n_accepted, new=new)
 

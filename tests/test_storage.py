@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
-from terraloom.operators.loading import LoadReport, Retention, insert_new, load_and_prune, not_yet_stored, upsert
+from terraloom.operators.loading import LoadReport, Retention, first_unseen, insert_new, load_and_prune, upsert
 from terraloom.scratch import scratch_scope, shared_root, stage
 from terraloom.sources.files import read_delimited, read_folder
 from terraloom.sources.inputs import SCHEMAS, read_input
@@ -72,10 +72,11 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
 
 
 def test_insert_new_reads_only_the_days_of_the_batch(spark, table):
-    assert insert_new(table, dated(spark, 1, 2, 9), ["id"], time="day") == 3
-    assert "GreaterThanOrEqual(day," in final_plan(not_yet_stored(dated(spark, 9), table, ["id"], time="day"))
-    assert insert_new(table, dated(spark, 2, 3, 9), ["id"], time="day") == 1
-    assert insert_new(table, dated(spark), ["id"], time="day") == 0
+    by_id = {"key": ["id"], "order": ["day"], "time": "day"}
+    assert insert_new(table, dated(spark, 1, 1, 2, 9), **by_id) == 3
+    assert "GreaterThanOrEqual(day," in final_plan(first_unseen(dated(spark, 9), table, **by_id))
+    assert insert_new(table, dated(spark, 2, 3, 3, 9), **by_id) == 1
+    assert insert_new(table, dated(spark), **by_id) == 0
     assert ids(table) == [1, 2, 3, 9]
 
 
