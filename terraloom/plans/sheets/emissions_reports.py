@@ -70,6 +70,7 @@ def emissions_sheet_countries(
     """Turn the emissions sheets on their side: one row per country, with its code and a column per year.
 
     `name_fixes` corrects headings that no alias covers. Those that still match no country are reported.
+    Where a sheet repeats a year, the largest figure counts.
     """
     rows = emissions_rows(sheets_of_kind(spark, data_dir, "emissions")).replace(dict(name_fixes or {}), subset="entity")
     years = {year: f"yr_{year}" for year in range(first_year, last_year + 1)}
