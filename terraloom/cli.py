@@ -8,12 +8,21 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
+from pyspark.sql import DataFrame, SparkSession
+
 from terraloom.jobs import Job, all_jobs
 from terraloom.session import build_session
+from terraloom.sources.inputs import register_views
 
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
+def sql(spark: SparkSession, data_dir: str, *, query: str, parameters: Sequence[str] = ()) -> DataFrame:
+    """Run a Spark SQL query over the input tables. Each ? in it takes the next of the parameters."""
+    register_views(spark, data_dir)
+    return spark.sql(query, list(parameters))
+
+
 def _option(annotation: object) -> dict | None:
     """How argparse reads a setting of this type; None for settings that only Python callers can give."""
     origin, arguments = typing.get_origin(annotation), typing.get_args(annotation)
@@ -37,14 +46,17 @@ def _describe(command: argparse.ArgumentParser, run: Job) -> None:
         if name == "out_dir":
             command.add_argument("--out", dest=name, required=True, help="folder of the job's outputs")
         elif parameter.kind is parameter.KEYWORD_ONLY and (option := _option(parameter.annotation)):
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
+            if parameter.default is parameter.empty:
+                option |= {"required": True}
+            else:
+                option |= {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument("--" + name.replace("_", "-"), **option)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="terraloom", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in all_jobs().items():
+    for name, run in (all_jobs() | {"sql": sql}).items():
         text = inspect.getdoc(run)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawTextHelpFormatter

@@ -78,6 +78,15 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         table.replace(table.read().join(keys, list(key), "left_anti").unionByName(rows))
 
 
+def delete_keys(table: Table, keys: DataFrame) -> int:
+    """Delete the rows that match one of `keys` in all its columns, and return their number."""
+    stored = table.read()
+    n_deleted = stored.join(keys, keys.columns, "left_semi").count()
+    if n_deleted:
+        table.replace(stored.join(keys, keys.columns, "left_anti"))
+    return n_deleted
+
+
 @dataclass(frozen=True)
 class Retention:
     """What a table keeps: rows from `not_before` on, and of those the newest `max_rows` in each `per` group.

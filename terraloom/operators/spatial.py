@@ -21,6 +21,7 @@ from terraloom.functions.geometry import (
     usable_rings,
 )
 from terraloom.operators.columns import compute_once
+from terraloom.scratch import stage
 
 CELL = ["_cell_size", "_cell_x", "_cell_y"]
 _SMALLEST_CELL = 4.0**-8
@@ -28,17 +29,24 @@ _EDGES_PER_STRIP = 8
 _MOST_STRIPS = 32
 
 
-def _outlined(shapes: DataFrame) -> DataFrame:
-    """Replace `rings` by `_edges`, their `_box` and `_corners`, one vertex of each ring. Empty shapes go."""
-    cleaned = compute_once(shapes, _rings=usable_rings("rings")).where(F.size("_rings") > 0)
+def _outlined(shapes: DataFrame, cells_across: Column | int) -> DataFrame:
+    """Store the non-empty shapes with their `_edges`, `_box`, `_cell_size` and `_corners`, a vertex per ring."""
+    box = F.col("_box")
+    wanted = F.greatest(box.east - box.west, box.north - box.south) / cells_across
+    cell_size = F.pow(F.lit(4.0), F.ceil(F.log(4.0, F.greatest(wanted, F.lit(_SMALLEST_CELL)))))
     corners = F.transform("_rings", lambda ring: ring[0])
-    outlined = compute_once(cleaned, _edges=edges_of("_rings"), _box=bounding_box("_rings"), _corners=corners)
-    return outlined.drop("rings", "_rings")
+    return stage(
+        compute_once(shapes, _rings=usable_rings("rings"))
+        .where(F.size("_rings") > 0)
+        .withColumns({"_edges": edges_of("_rings"), "_box": bounding_box("_rings"), "_corners": corners})
+        .withColumn("_cell_size", cell_size)
+        .drop("rings", "_rings")
+    )
 
 
-def _cell_size(box: Column, cells_across: Column | int = 1) -> Column:
-    wanted = F.greatest(box.east - box.west, box.north - box.south) / cells_across
-    return F.pow(F.lit(4.0), F.ceil(F.log(4.0, F.greatest(wanted, F.lit(_SMALLEST_CELL)))))
+def _cell_sizes(outlined: DataFrame) -> Column:
+    """The sizes in use, as an array. The ladder has about a dozen rungs between a metre and a planet."""
+    return outlined.agg(F.collect_set("_cell_size")).scalar()
 
 
 def _cell_index(coordinate: ColumnOrName) -> Column:
@@ -57,17 +65,16 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, o
     """
     box, strip = F.col("_box"), F.col("_cell_y")
     strips = F.least(F.greatest(F.size("_edges") / _EDGES_PER_STRIP, F.lit(1)), F.lit(_MOST_STRIPS))
-    sized = _outlined(polygons).drop("_corners").withColumn("_cell_size", _cell_size(box, strips))
+    sized = _outlined(polygons, strips).drop("_corners")
     in_strip = F.filter("_edges", lambda edge: strip.between(_cell_index(edge.y1), _cell_index(edge.y2)))
     cells = (
         sized.withColumn("_cell_y", _cells_between(box.south, box.north))
         .withColumn("_edges", in_strip)
         .withColumn("_cell_x", _cells_between(box.west, box.east))
     )
-    sizes = sized.agg(F.collect_set("_cell_size")).scalar()
     in_box = F.col(x).between(box.west, box.east) & F.col(y).between(box.south, box.north)
     return (
-        points.withColumn("_cell_size", F.explode(sizes))
+        points.withColumn("_cell_size", F.explode(_cell_sizes(sized)))
         .withColumns({"_cell_x": _cell_index(x), "_cell_y": _cell_index(y)})
         .join(cells, [*CELL, *on])
         .where(in_box & covers(F.col("_edges"), F.col(x), F.col(y)))
@@ -82,19 +89,13 @@ def shapes_meeting(left: DataFrame, right: DataFrame) -> DataFrame:
     grid of the larger one, in the single cell that holds the south-west corner of their boxes' overlap.
     """
 
-    def described(shapes: DataFrame, name: str) -> DataFrame:
-        shape = F.struct(
-            F.col("_edges").alias("edges"),
-            F.col("_corners").alias("corners"),
-            F.col("_box").alias("box"),
-            _cell_size(F.col("_box")).alias("cell_size"),
-        )
-        return _outlined(shapes).withColumn(name, shape).drop("_edges", "_corners", "_box")
-
-    def in_cells(shapes: DataFrame, shape: Column, others: DataFrame, other: Column) -> DataFrame:
-        sizes = F.array_union(others.agg(F.collect_set(other.cell_size)).scalar(), F.array(shape.cell_size))
+    def in_cells(shapes: DataFrame, name: str, others: DataFrame) -> DataFrame:
+        parts = {part: f"_{part}" for part in ("edges", "corners", "box", "cell_size")}
+        shape = F.col(name)
         return (
-            shapes.withColumn("_cell_size", F.explode(sizes))
+            shapes.withColumn(name, F.struct(*(F.col(column).alias(part) for part, column in parts.items())))
+            .drop(*parts.values())
+            .withColumn("_cell_size", F.explode(F.array_union(_cell_sizes(others), F.array(shape.cell_size))))
             .where(F.col("_cell_size") >= shape.cell_size)
             .withColumn("_cell_x", _cells_between(shape.box.west, shape.box.east))
             .withColumn("_cell_y", _cells_between(shape.box.south, shape.box.north))
@@ -104,10 +105,10 @@ def shapes_meeting(left: DataFrame, right: DataFrame) -> DataFrame:
         return F.exists(inner.corners, lambda corner: covers(outer.edges, corner.x, corner.y))
 
     a, b = F.col("_a"), F.col("_b")
-    left, right = described(left, "_a"), described(right, "_b")
+    left, right = _outlined(left, 1), _outlined(right, 1)
     candidates = (
-        in_cells(left, a, right, b)
-        .join(in_cells(right, b, left, a), CELL)
+        in_cells(left, "_a", right)
+        .join(in_cells(right, "_b", left), CELL)
         .where(
             (F.col("_cell_size") == F.greatest(a.cell_size, b.cell_size))
             & boxes_meet(a.box, b.box)

@@ -56,8 +56,9 @@ def catalog_search(spark: SparkSession, data_dir: str, *, phrases: Sequence[str]
 
     return (
         read_input(spark, data_dir, "catalog_datasets")
+        .select("dataset_id", "name", "provider", F.col("metadata.description").alias("descriptions"))
         .withColumn("phrase", F.explode(F.lit(list(phrases))))
-        .withColumns({"in_name": matches(F.col("name")), "in_description": F.exists("metadata.description", matches)})
+        .withColumns({"in_name": matches(F.col("name")), "in_description": F.exists("descriptions", matches)})
         .where(F.col("in_name") | F.col("in_description"))
         .select("dataset_id", "phrase", "name", "provider", "in_name", "in_description")
         .fillna(False)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.numbers import is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import DEFAULT_RUN_DATE, job
+from terraloom.operators.columns import use_all_cores
 from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.intervals import TIME_BUCKET, bucket_by_time
 from terraloom.operators.loading import Retention, load_and_prune, not_yet_stored
@@ -73,7 +74,7 @@ def smoke_plume_readings(spark: SparkSession, data_dir: str, *, parameter: str =
         .select(*ARRIVAL, "location", "utc", "value", "longitude", "latitude")
     )
     readings = first_per_key(readings, ["location", "utc"], ARRIVAL)
-    plumes = _plumes(spark, data_dir).select("feature_id", "start_ts", "end_ts", "rings")
+    plumes = use_all_cores(_plumes(spark, data_dir).select("feature_id", "start_ts", "end_ts", "rings"))
     readings, plumes = bucket_by_time(readings, "utc", plumes, "start_ts", "end_ts")
     return (
         points_in_polygons(readings, "longitude", "latitude", plumes, on=TIME_BUCKET)

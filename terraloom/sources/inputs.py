@@ -1,5 +1,6 @@
 """The input tables and their declared schemas."""
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"The input table {name} is missing; looked for {', '.join(readers)}.")
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every input table that the data folder has available to `spark.sql` under its name."""
+    for name in SCHEMAS:
+        with suppress(FileNotFoundError):
+            read_input(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def code_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     return read_input(spark, data_dir, "code_lists").where(F.col("list_name") == list_name).drop("list_name")
 

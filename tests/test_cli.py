@@ -26,3 +26,9 @@ def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path, monkeypatch,
     cli.main(["capacity_widget_totals", "--data", awkward.data_dir, "--max-mw", "1000", "--result", str(result)])
     assert as_tuples(pq.read_table(result)) == [(1, "AAA", 477.0), (2, "BBB", 500.0)]
     assert "AAA" in capsys.readouterr().out
+
+
+def test_sql_sees_the_input_tables_and_its_parameters(spark, awkward):
+    query = "SELECT iso3 FROM countries WHERE name = ?"
+    found = cli.sql(spark, awkward.data_dir, query=query, parameters=["Côte d'Or"])
+    assert as_tuples(found) == [("BBB",)]

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
-from terraloom.operators.loading import LoadReport, Retention, first_unseen, insert_new, load_and_prune, upsert
+from terraloom.operators.loading import (
+    LoadReport,
+    Retention,
+    delete_keys,
+    first_unseen,
+    insert_new,
+    load_and_prune,
+    upsert,
+)
 from terraloom.scratch import scratch_scope, shared_root, stage
 from terraloom.sources.files import read_delimited, read_folder
 from terraloom.sources.inputs import SCHEMAS, read_input
@@ -88,6 +96,12 @@ def test_upsert_rewrites_the_table_only_if_keys_overlap(spark, table):
     assert ids(table) == [1, 20]
 
 
+def test_rows_are_deleted_by_key_once(spark, table):
+    table.append(dated(spark, 1, 2, 2, 3))
+    doomed = dated(spark, 2, 2, 4).select("id")
+    assert [delete_keys(table, doomed), delete_keys(table, doomed), ids(table)] == [2, 0, [1, 3]]
+
+
 def test_retention_by_age_and_count(spark, table):
     table.append(dated(spark, 1, 2, 5, 8))
     retention = Retention("day", max_rows=3, not_before=date(2017, 1, 2))
