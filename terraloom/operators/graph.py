@@ -126,8 +126,8 @@ def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TA
        its turn as in Kruskal's algorithm.
     3. Listed edges connect what is left.
     """
-    numbers = number_rows(nodes, ["node"], "component").withColumn("component", F.col("component") - 1)
-    numbers = stage(numbers)
+    # Nodes are relabelled by their position, from 0; `low` and `high` keep an edge's ends while it is contracted.
+    numbers = stage(number_rows(nodes, ["node"], "component").withColumn("component", F.col("component") - 1))
     n_nodes = numbers.count()
     numbered = numbers.select(F.col("component").alias("node"))
     listed = stage(_contract(edges, numbers).withColumns({"low": F.col("u"), "high": F.col("v")}))

@@ -13,29 +13,20 @@ from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 from terraloom.sources.tables import Table
 
+MOST_LISTED_DAYS = 1000
 
-@dataclass(frozen=True)
-class DayRange:
-    """Days since 1970, from `start` up to but not including `end`.
-
-    Its filters compare with constants, so Parquet skips the files of all other days.
-    """
-
-    start: int
-    end: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, time: str, margin: int = 0) -> "DayRange":
-        """The days from the first to the last in a column, and `margin` more on either side."""
-        first, last = rows.agg(*(F.unix_date(day_of(extreme(time))) for extreme in (F.min, F.max))).first()
-        return cls(0, 0) if first is None else cls(first - margin, last + margin + 1)
+def on_days_of(rows: DataFrame, day: str, margin: int = 0) -> Column:
+    """A filter that keeps at least the dates in the `day` column of `rows`, and `margin` days around them.
 
-    def has_begun_by(self, column: str, data_type: str = "timestamp_ntz") -> Column:
-        return F.col(column) >= F.date_from_unix_date(F.lit(self.start)).cast(data_type)
-
-    def holds(self, column: str, data_type: str = "timestamp_ntz") -> Column:
-        before_end = F.col(column) < F.date_from_unix_date(F.lit(self.end)).cast(data_type)
-        return self.has_begun_by(column, data_type) & before_end
+    It lists them as constants, so Parquet skips the files of all other days, which it doesn't do for
+    filters on zoneless timestamps. Rows that span too many days to list give a filter that keeps everything.
+    """
+    found = rows.select(F.unix_date(day)).dropna().distinct().limit(MOST_LISTED_DAYS + 1).collect()
+    if len(found) > MOST_LISTED_DAYS:
+        return F.lit(True)
+    numbers = {number + step for (number,) in found for step in range(-margin, margin + 1)}
+    return F.col(day).isin([F.date_from_unix_date(F.lit(number)) for number in sorted(numbers)])
 
 
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
@@ -44,29 +35,25 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFra
 
 
 def first_unseen(
-    rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], time: str | None = None
+    rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], day: str | None = None
 ) -> DataFrame:
     """The first row by `order` of each key that the table lacks.
 
     The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeats. If
-    equal keys imply equal days in the column `time`, name it: only the rows' own days of the table are read.
+    equal keys imply equal dates in the column `day`, name it: only the rows' own days of the table are read.
     """
     if not table.exists():
         return first_per_key(rows, key, order)
-    stored = table.read()
-    if time:
-        stored = stored.where(DayRange.of(rows, time).holds(time, dict(stored.dtypes)[time]))
+    stored = table.read().where(on_days_of(rows, day)) if day else table.read()
     contenders = rows.withColumn("_is_new", F.lit(True)).unionByName(
         stored.select(*key, F.lit(False).alias("_is_new")), allowMissingColumns=True
     )
     return first_per_key(contenders, key, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
-def insert_new(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], time: str | None = None
-) -> int:
+def insert_new(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: str | None = None) -> int:
     """Append the `first_unseen` rows, creating the table if it is absent. Returns their number."""
-    return table.append(first_unseen(rows, table, key, order, time))
+    return table.append(first_unseen(rows, table, key, order, day))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

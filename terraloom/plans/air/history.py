@@ -10,8 +10,8 @@ from terraloom.functions.dates import iso_millis_instant, iso_text
 from terraloom.functions.numbers import finite, is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import job
-from terraloom.operators.loading import DayRange, insert_new, not_yet_stored
-from terraloom.plans.air.readings import ARRIVAL, OBSERVATION, STATION, located, read_readings
+from terraloom.operators.loading import insert_new, not_yet_stored, on_days_of
+from terraloom.plans.air.readings import ARRIVAL, OBSERVATION, STATION, dated, located, read_readings
 from terraloom.scratch import stage
 from terraloom.sources.files import ORIGIN, json_documents, unreadable
 from terraloom.sources.inputs import SCHEMAS, landed
@@ -20,11 +20,11 @@ from terraloom.sources.tables import Table
 
 HISTORY_SCHEMA = """
     unique_id string, utc timestamp_ntz, value double, parameter string, location string, city string,
-    country string, unit string, latitude double, longitude double"""
+    country string, unit string, latitude double, longitude double, obs_date date"""
 STATION_SCHEMA = "unique_id string, location string, city string, country string, latitude double, longitude double"
 LATEST_SCHEMA = """
     location string, city string, country string, parameter string, utc timestamp_ntz, value double,
-    unit string, latitude double, longitude double"""
+    unit string, latitude double, longitude double, obs_date date"""
 PAGE_SCHEMA = """
     struct<results: array<struct<
         location: string, city: string, country: string,
@@ -40,14 +40,14 @@ def _unique_id(*parts: ColumnOrName) -> Column:
 
 def storable(readings: DataFrame) -> DataFrame:
     """The readings that have a time and a place, with null for values that aren't finite."""
-    return located(readings).where(F.col("utc").isNotNull()).withColumn("value", finite("value"))
+    return dated(located(readings)).where(F.col("utc").isNotNull()).withColumn("value", finite("value"))
 
 
 def load_history(readings: DataFrame, history: Table) -> int:
     """Add the observations that `history` lacks, and return their number."""
     unique_id = _unique_id(*STATION, "parameter", iso_text("utc", millis=True))
     observations = storable(readings).withColumn("unique_id", unique_id)
-    return insert_new(history, observations, ["unique_id"], ARRIVAL, time="utc")
+    return insert_new(history, observations, ["unique_id"], ARRIVAL, day="obs_date")
 
 
 @job
@@ -56,7 +56,7 @@ def air_history_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     outputs = Outputs(spark, out_dir)
     history = outputs.table("air_history", HISTORY_SCHEMA)
     outputs.report("air_history", new=load_history(read_readings(spark, data_dir), history))
-    return history.read()
+    return history.read().drop("obs_date")
 
 
 @job
@@ -96,8 +96,8 @@ def air_backfill_tally(
     if last_file:
         readings = readings.where(F.col("file_date") <= F.lit(last_file))
     outputs = Outputs(spark, out_dir)
-    history = outputs.table("air_backfill", SCHEMAS["air_readings"])
-    insert_new(history, storable(readings), OBSERVATION, ARRIVAL, time="utc")
+    history = outputs.table("air_backfill", f"{SCHEMAS['air_readings']}, obs_date date")
+    insert_new(history, storable(readings), OBSERVATION, ARRIVAL, day="obs_date")
 
     accepted = F.count_if(F.col("utc").isNotNull() & is_finite("latitude", "longitude"))
     sizes = readings.groupBy("file_date").agg(F.count("*").alias("n_rows"), accepted.alias("n_accepted"))
@@ -143,11 +143,11 @@ def air_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pages = pages.withColumn("content", F.col("content.results"))
     outputs.warn("unreadable_pages", unreadable(pages), "latest-reading pages could not be read")
 
-    candidates = stage(page_measurements(pages))
+    candidates = stage(dated(page_measurements(pages)))
     # Looking the few candidates up in the dumps, not the dumps in the candidates, spares the dumps a shuffle.
-    dumps = located(read_readings(spark, data_dir)).where(DayRange.of(candidates, "utc").holds("utc"))
+    dumps = storable(read_readings(spark, data_dir)).where(on_days_of(candidates, "obs_date"))
     known = dumps.join(candidates, OBSERVATION, "left_semi").select(*OBSERVATION).distinct()
     latest = outputs.table("air_latest", LATEST_SCHEMA)
-    added = insert_new(latest, candidates.join(known, OBSERVATION, "left_anti"), OBSERVATION, PAGE_ORDER, time="utc")
-    outputs.report("air_latest", new=added)
-    return latest.read()
+    unknown = candidates.join(known, OBSERVATION, "left_anti")
+    outputs.report("air_latest", new=insert_new(latest, unknown, OBSERVATION, PAGE_ORDER, day="obs_date"))
+    return latest.read().drop("obs_date")

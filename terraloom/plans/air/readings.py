@@ -45,6 +45,11 @@ def located(readings: DataFrame) -> DataFrame:
     return readings.where(is_finite("latitude", "longitude")).fillna("")
 
 
+def dated(readings: DataFrame) -> DataFrame:
+    """Add `obs_date`, the calendar day of the reading."""
+    return readings.withColumn("obs_date", day_of("utc"))
+
+
 def without_repeats(readings: DataFrame) -> DataFrame:
     """The first measured reading to arrive for each series and time."""
     return first_per_key(measured(readings).select(*ARRIVAL, *SERIES, "utc", "value"), [*SERIES, "utc"], ARRIVAL)

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terraloom.functions.dates import day_of
 from terraloom.jobs import job
-from terraloom.operators.loading import DayRange, insert_new
-from terraloom.plans.air.readings import ARRIVAL, measured
+from terraloom.operators.loading import insert_new, on_days_of
+from terraloom.plans.air.readings import ARRIVAL, dated, measured
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
@@ -14,14 +13,16 @@ from terraloom.streaming.keyed_table import KeyedTable
 
 READING = ["country", "location", "parameter", "utc"]
 HOUR = ["country", "parameter", "hour_start"]
-COUNTED_SCHEMA = "utc timestamp_ntz, country string, location string, parameter string, value double, batch_id bigint"
+COUNTED_SCHEMA = """
+    country string, location string, parameter string, utc timestamp_ntz, value double, obs_date date,
+    batch_id bigint"""
 MEANS_SCHEMA = """
     country string, parameter string, hour_start timestamp_ntz, n_readings bigint, mean_value double,
     max_value double"""
 
 
 def _hour_start() -> Column:
-    return day_of("utc").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("utc"))
+    return F.col("obs_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("utc"))
 
 
 class HourlyMeans(Follower):
@@ -35,13 +36,14 @@ class HourlyMeans(Follower):
         self.means = KeyedTable(outputs, self.name, MEANS_SCHEMA, HOUR)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return measured(readings).where(is_timely() & F.col("country").isNotNull()).select(*ARRIVAL, *READING, "value")
+        used = measured(readings).where(is_timely() & F.col("country").isNotNull())
+        return dated(used.select(*ARRIVAL, *READING, "value"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        insert_new(self.counted, batch.withColumn("batch_id", F.lit(batch_id)), READING, ARRIVAL, time="utc")
+        insert_new(self.counted, batch.withColumn("batch_id", F.lit(batch_id)), READING, ARRIVAL, day="obs_date")
         hours = (
             self.counted.read()
-            .where(DayRange.of(batch, "utc").holds("utc"))
+            .where(on_days_of(batch, "obs_date"))
             .groupBy("country", "parameter", _hour_start().alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),

@@ -14,7 +14,7 @@ from terraloom.streaming.follower import Follower
 
 LIVE_HISTORY_SCHEMA = """
     location string, city string, country string, parameter string, utc timestamp_ntz, value double,
-    latitude double, longitude double, file_date date"""
+    latitude double, longitude double, file_date date, obs_date date"""
 
 
 class Ingest(Follower):
@@ -29,12 +29,12 @@ class Ingest(Follower):
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted = storable(batch.where("accepted")).select("line_id", *self.history.schema.names)
-        new = insert_new(self.history, accepted, OBSERVATION, ARRIVAL, time="utc")
+        new = insert_new(self.history, accepted, OBSERVATION, ARRIVAL, day="obs_date")
         n_rows, n_accepted = batch.agg(F.count("*"), F.count_if("accepted")).first()
         self.outputs.report(self.name, batch=batch_id, accepted=n_accepted, refused=n_rows - n_accepted, new=new)
 
     def result(self) -> DataFrame:
-        return self.history.read()
+        return self.history.read().drop("obs_date")
 
 
 @job

@@ -6,15 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terraloom.functions.dates import day_of
 from terraloom.jobs import job
-from terraloom.operators.loading import DayRange
+from terraloom.operators.loading import on_days_of
 from terraloom.plans.air.readings import (
     DEFAULT_RULES,
     SERIES,
     SERIES_DAY,
     QualityRules,
     daily_coverage,
+    dated,
     flag_outliers,
     measured,
 )
@@ -23,7 +23,7 @@ from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable, batch_tag
 
-READING_SCHEMA = "line_id bigint, location string, parameter string, utc timestamp_ntz, value double"
+READING_SCHEMA = "line_id bigint, location string, parameter string, utc timestamp_ntz, value double, obs_date date"
 DELIVERY_SCHEMA = "location string, parameter string, obs_date date, n_readings bigint, batch_id bigint"
 
 
@@ -31,7 +31,7 @@ def _within_days(readings: DataFrame, days: DataFrame, reach: int) -> DataFrame:
     """The readings at most `reach` days from one of their series' listed days."""
     around = F.explode(F.sequence(F.date_sub("obs_date", reach), F.date_add("obs_date", reach)))
     near = days.select(*SERIES, around.alias("obs_date"))
-    return readings.withColumn("obs_date", day_of("utc")).join(near, SERIES_DAY, "left_semi").drop("obs_date")
+    return readings.join(near, SERIES_DAY, "left_semi")
 
 
 class Outliers(Follower):
@@ -47,10 +47,10 @@ class Outliers(Follower):
         self.rules = rules
         self.readings = outputs.table("judged_readings", READING_SCHEMA)
         self.deliveries = outputs.table("judged_deliveries", DELIVERY_SCHEMA)
-        self.outliers = KeyedTable(outputs, self.name, READING_SCHEMA, ["utc", "line_id"])
+        self.outliers = KeyedTable(outputs, self.name, READING_SCHEMA, ["obs_date", "line_id"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return measured(readings).where(is_timely()).select(*self.readings.schema.names)
+        return dated(measured(readings)).where(is_timely()).select(*self.readings.schema.names)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         delivered = daily_coverage(batch).withColumn("batch_id", F.lit(batch_id))
@@ -60,12 +60,12 @@ class Outliers(Follower):
 
         reach = math.ceil(2 * self.rules.window_radius / timedelta(days=1))
         touched = self.deliveries.read().where(F.col("batch_id") == batch_id)
-        recent = DayRange.of(touched, "obs_date", margin=2 * reach)
-        days = self.deliveries.read().where(recent.holds("obs_date", "date"))
+        recent = on_days_of(touched, "obs_date", margin=2 * reach)
+        days = self.deliveries.read().where(recent)
         days = days.groupBy(*SERIES_DAY).agg(F.sum("n_readings").alias("n_readings"))
-        context = _within_days(self.readings.read().where(recent.holds("utc")), touched, 2 * reach)
+        context = _within_days(self.readings.read().where(recent), touched, 2 * reach)
         found = _within_days(flag_outliers(context, days, self.rules).where("outlier"), touched, reach)
-        stored = _within_days(self.outliers.read(recent.holds("utc")), touched, reach)
+        stored = _within_days(self.outliers.read(recent), touched, reach)
         changes = (
             found.join(stored.withColumn("stored", F.lit(True)), batch.columns, "full")
             .withColumn("removed", F.col("outlier").isNull())
@@ -74,7 +74,7 @@ class Outliers(Follower):
         self.outliers.apply(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.outliers.read()
+        return self.outliers.read().drop("obs_date")
 
 
 @job

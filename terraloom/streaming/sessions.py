@@ -5,17 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terraloom.functions.dates import epoch_micros, micros
+from terraloom.functions.dates import day_of, epoch_micros, micros
 from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
 from terraloom.operators.intervals import merge_intervals
-from terraloom.operators.loading import DayRange
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable
 
-SESSION_SCHEMA = "location string, first_utc timestamp_ntz, last_utc timestamp_ntz, n_rows bigint"
+SESSION_SCHEMA = "location string, first_utc timestamp_ntz, last_utc timestamp_ntz, n_rows bigint, last_day date"
 SESSION = ["location", "first_utc"]
 
 
@@ -41,19 +40,20 @@ class Sessions(Follower):
             .agg(F.min("utc").alias("first_utc"), F.max("utc").alias("last_utc"), F.count("*").alias("n_rows"))
             .drop("slot")
         )
-        recent = DayRange.of(batch, "utc", margin=self.max_gap.days + 1)
-        stored = self.sessions.read(recent.has_begun_by("last_utc"))
+        earliest = F.lit(batch.agg(F.unix_date(day_of(F.min("utc") - F.lit(self.max_gap)))).first()[0])
+        stored = self.sessions.read(F.col("last_day") >= F.date_from_unix_date(earliest)).drop("last_day")
         total = {"n_rows": F.sum("n_rows")}
         merged = merge_intervals(stored.unionByName(slots), ["location"], "first_utc", "last_utc", self.max_gap, total)
         changes = (
             merged.join(stored.toDF(*SESSION, "stored_last_utc", "stored_n_rows"), SESSION, "full")
             .where(~F.col("n_rows").eqNullSafe(F.col("stored_n_rows")))
-            .withColumns({"removed": F.col("n_rows").isNull(), "last_utc": F.coalesce("last_utc", "stored_last_utc")})
+            .withColumn("removed", F.col("n_rows").isNull())
+            .withColumn("last_day", day_of(F.coalesce("last_utc", "stored_last_utc")))
         )
         self.sessions.apply(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("last_day")
 
 
 @job

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
 from terraloom.operators.loading import (
+    MOST_LISTED_DAYS,
     LoadReport,
     Retention,
     delete_keys,
-    first_unseen,
     insert_new,
     load_and_prune,
+    on_days_of,
     upsert,
 )
 from terraloom.scratch import scratch_scope, shared_root, stage
@@ -25,7 +26,7 @@ from terraloom.sources.sheets import cells_from_csv
 from terraloom.sources.tables import Table
 from terraloom.streaming.keyed_table import KeyedTable
 from tests.awkward_rows import landed_rows
-from tests.building import final_plan, frame, newest_write, stored_rows
+from tests.building import frame, newest_write, stored_rows
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id int, day date"
@@ -79,15 +80,26 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
     assert table.exists() and ids(table) == []
 
 
-def test_insert_new_reads_only_the_days_of_the_batch(spark, table):
-    by_id = {"key": ["id"], "order": ["day"], "time": "day"}
-    assert insert_new(table, dated(spark, 1, 1, 2, 9), **by_id) == 3
-    assert "GreaterThanOrEqual(day," in final_plan(first_unseen(dated(spark, 9), table, **by_id))
-    assert insert_new(table, dated(spark, 2, 3, 3, 9), **by_id) == 1
-    assert insert_new(table, dated(spark), **by_id) == 0
+def test_insert_new_adds_each_unknown_key_once(spark, table):
+    batches = [dated(spark, 1, 1, 2, 9), dated(spark, 2, 3, 3, 9), dated(spark)]
+    assert [insert_new(table, batch, ["id"], ["day"], day="day") for batch in batches] == [3, 1, 0]
     assert ids(table) == [1, 2, 3, 9]
 
 
+def test_files_of_other_days_are_not_read(spark, table):
+    for day in (1, 5, 9):
+        table.append(dated(spark, day))
+    near = table.read().where(on_days_of(dated(spark, 2, 9), "day", margin=1))
+    assert sorted(row.id for row in near.collect()) == [1, 9]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
+def test_too_many_days_to_list_keep_everything(spark):
+    many = spark.range(MOST_LISTED_DAYS + 1).selectExpr("date_from_unix_date(int(id)) AS day")
+    assert dated(spark, 1).where(on_days_of(many, "day")).count() == 1
+
+
 def test_upsert_rewrites_the_table_only_if_keys_overlap(spark, table):
     upsert(table, dated(spark, 1), ["day"])
     upsert(table, dated(spark, 2), ["day"])
