@@ -23,17 +23,6 @@ def usable_rings(rings: ColumnOrName) -> Column:
     return F.filter(cleaned, lambda ring: F.size(ring) > 0)
 
 
-def bounding_box(rings: ColumnOrName) -> Column:
-    """`struct<west, south, east, north>` around usable rings; its fields are null if there are none."""
-    vertices = F.flatten(rings)
-    return F.struct(
-        F.array_min(vertices.x).alias("west"),
-        F.array_min(vertices.y).alias("south"),
-        F.array_max(vertices.x).alias("east"),
-        F.array_max(vertices.y).alias("north"),
-    )
-
-
 def boxes_meet(a: Column, b: Column) -> Column:
     return (a.west <= b.east) & (b.west <= a.east) & (a.south <= b.north) & (b.south <= a.north)
 
@@ -54,45 +43,52 @@ def edges_of(rings: ColumnOrName) -> Column:
     return F.flatten(F.transform(rings, around))
 
 
+def edges_box(edges: ColumnOrName) -> Column:
+    """`struct<west, south, east, north>` around the edges; its fields are null if there are none."""
+    edges = as_column(edges)
+    return F.struct(
+        F.least(F.array_min(edges.x1), F.array_min(edges.x2)).alias("west"),
+        F.array_min(edges.y1).alias("south"),
+        F.greatest(F.array_max(edges.x1), F.array_max(edges.x2)).alias("east"),
+        F.array_max(edges.y2).alias("north"),
+    )
+
+
 def _side(edge: Column, x: Column, y: Column) -> Column:
     """1 if the point lies left of the edge's line, -1 if right of it, 0 if on it."""
     return F.signum((edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1))
 
 
-def _edge_box(edge: Column) -> Column:
-    return F.struct(
-        F.least(edge.x1, edge.x2).alias("west"),
-        edge.y1.alias("south"),
-        F.greatest(edge.x1, edge.x2).alias("east"),
-        edge.y2.alias("north"),
-    )
+def west_end(edge: Column) -> Column:
+    return F.least(edge.x1, edge.x2)
+
+
+def east_end(edge: Column) -> Column:
+    return F.greatest(edge.x1, edge.x2)
 
 
-def covers(edges: Column, x: Column, y: Column) -> Column:
-    """Whether the point is on an edge, or a ray from it to the east crosses an odd number of edges."""
+def ray_crossings(edges: Column, x: Column, y: Column) -> Column:
+    """How many of the edges a ray from the point to the east crosses; null if the point lies on one."""
 
     def tally(crossings: Column, edge: Column) -> Column:
-        side, box = _side(edge, x, y), _edge_box(edge)
+        side = _side(edge, x, y)
         return (
             F.when((y < edge.y1) | (y > edge.y2), crossings)
-            .when((side == 0) & x.between(box.west, box.east), F.lit(None))
+            .when((side == 0) & x.between(west_end(edge), east_end(edge)), F.lit(None))
             .when((side > 0) & (y < edge.y2), crossings + 1)
             .otherwise(crossings)
         )
 
-    # The tally turns null, and stays so, once the point is found on an edge.
-    return F.coalesce(F.aggregate(edges, F.lit(0), tally) % 2 == 1, F.lit(True))
-
-
-def edges_within(edges: Column, box: Column) -> Column:
-    """The edges that come near enough to the box to touch anything in it."""
-    return F.filter(edges, lambda edge: boxes_meet(_edge_box(edge), box))
+    return F.aggregate(edges, F.lit(0), tally)
 
 
 def edges_touch(a: Column, b: Column) -> Column:
     """Whether two edges share a point, their ends included."""
-    return (
-        boxes_meet(_edge_box(a), _edge_box(b))
-        & (_side(a, b.x1, b.y1) * _side(a, b.x2, b.y2) <= 0)
-        & (_side(b, a.x1, a.y1) * _side(b, a.x2, a.y2) <= 0)
-    )
+
+    def reaches(one: Column, other: Column) -> Column:
+        return (one.y1 <= other.y2) & (west_end(one) <= east_end(other))
+
+    def straddles(one: Column, other: Column) -> Column:
+        return _side(other, one.x1, one.y1) * _side(other, one.x2, one.y2) <= 0
+
+    return reaches(a, b) & reaches(b, a) & straddles(a, b) & straddles(b, a)

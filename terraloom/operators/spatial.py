@@ -1,7 +1,7 @@
 """Spatial joins as equi-joins on grid cells.
 
-Each polygon picks a cell size to suit its own extent, from a ladder of powers of four. A continent and a
-city block thus both cover a handful of cells, and no setting has to be tuned to the data. The other side of
+Each shape picks a cell size to suit its own extent and detail, from a ladder of powers of four, so that
+continents and city blocks can share a table and no setting has to be tuned to the data. The other side of
 the join is copied once per cell size in use.
 """
 
@@ -12,41 +12,64 @@ from pyspark.sql import functions as F
 
 from terraloom.functions import ColumnOrName, as_column
 from terraloom.functions.geometry import (
-    bounding_box,
     boxes_meet,
-    covers,
+    east_end,
+    edges_box,
     edges_of,
     edges_touch,
-    edges_within,
+    ray_crossings,
     usable_rings,
+    west_end,
 )
 from terraloom.operators.columns import compute_once
 from terraloom.scratch import stage
 
 CELL = ["_cell_size", "_cell_x", "_cell_y"]
+_OUTLINE = ["_edges", "_box", "_corners"]
 _SMALLEST_CELL = 4.0**-8
-_EDGES_PER_STRIP = 8
-_MOST_STRIPS = 32
+_MOST_CELLS_ACROSS = 128
+_EDGES_PER_PIECE = 32
 
 
-def _outlined(shapes: DataFrame, cells_across: Column | int) -> DataFrame:
-    """Store the non-empty shapes with their `_edges`, `_box`, `_cell_size` and `_corners`, a vertex per ring."""
-    box = F.col("_box")
-    wanted = F.greatest(box.east - box.west, box.north - box.south) / cells_across
-    cell_size = F.pow(F.lit(4.0), F.ceil(F.log(4.0, F.greatest(wanted, F.lit(_SMALLEST_CELL)))))
-    corners = F.transform("_rings", lambda ring: ring[0])
+def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each point once with each polygon (column `rings`) that holds it, inside or on a ring.
+
+    `on` names further columns that must be equal. A point is tested only against the edges in its own cell,
+    which in the interior of a polygon are none, however many thousands the polygon has.
+    """
+    return _points_in_outlines(points, x, y, _outlined(polygons), on)
+
+
+def shapes_meeting(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct pairs of a left and a right shape that share a point. Besides `rings`, each has its key.
+
+    Two shapes meet if their edges touch, or else if a ring of one lies wholly inside the other, which any
+    one vertex of that ring reveals.
+    """
+    keys = [name for name in left.columns + right.columns if name != "rings"]
+    left, right = _outlined(left), _outlined(right)
+
+    def enclosed(inner: DataFrame, outer: DataFrame) -> DataFrame:
+        corners = inner.withColumn("_corner", F.explode("_corners")).drop(*_OUTLINE)
+        return _points_in_outlines(corners, "_corner.x", "_corner.y", outer).select(*keys)
+
+    return _touching(left, right).select(*keys).union(enclosed(left, right)).union(enclosed(right, left)).distinct()
+
+
+def _outlined(shapes: DataFrame) -> DataFrame:
+    """Store the non-empty shapes with their `_edges`, their `_box` and `_corners`, one vertex of each ring."""
     return stage(
         compute_once(shapes, _rings=usable_rings("rings"))
         .where(F.size("_rings") > 0)
-        .withColumns({"_edges": edges_of("_rings"), "_box": bounding_box("_rings"), "_corners": corners})
-        .withColumn("_cell_size", cell_size)
+        .withColumns({"_edges": edges_of("_rings"), "_corners": F.transform("_rings", lambda ring: ring[0])})
+        .withColumn("_box", edges_box("_edges"))
         .drop("rings", "_rings")
     )
 
 
-def _cell_sizes(outlined: DataFrame) -> Column:
-    """The sizes in use, as an array. The ladder has about a dozen rungs between a metre and a planet."""
-    return outlined.agg(F.collect_set("_cell_size")).scalar()
+def _cell_size(box: Column, cells_across: Column | int = 1) -> Column:
+    wanted = F.greatest(box.east - box.west, box.north - box.south) / cells_across
+    return F.pow(F.lit(4.0), F.ceil(F.log(4.0, F.greatest(wanted, F.lit(_SMALLEST_CELL)))))
 
 
 def _cell_index(coordinate: ColumnOrName) -> Column:
@@ -57,67 +80,83 @@ def _cells_between(low: Column, high: Column) -> Column:
     return F.explode(F.sequence(_cell_index(low), _cell_index(high)))
 
 
-def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Pair each point once with each polygon (column `rings`) that holds it, inside or on a ring.
+def _polygon_cells(sized: DataFrame) -> DataFrame:
+    """One row per polygon and cell, with all that is needed to count the crossings of a ray to the east.
 
-    `on` names further columns that must be equal. A cell carries only the edges that reach into its own
-    strip of the polygon, so a point is tested against a few edges even if the polygon has thousands.
+    The cell's own `_edges` are tested one by one. The edges further east form chains, and a ray crosses a
+    chain an odd number of times exactly if it passes between the chain's two ends. So it is enough to count
+    the chain ends at or below the ray: those of `_ends_near`, and `_ends_below` more beneath the cell.
     """
-    box, strip = F.col("_box"), F.col("_cell_y")
-    strips = F.least(F.greatest(F.size("_edges") / _EDGES_PER_STRIP, F.lit(1)), F.lit(_MOST_STRIPS))
-    sized = _outlined(polygons, strips).drop("_corners")
-    in_strip = F.filter("_edges", lambda edge: strip.between(_cell_index(edge.y1), _cell_index(edge.y2)))
-    cells = (
-        sized.withColumn("_cell_y", _cells_between(box.south, box.north))
-        .withColumn("_edges", in_strip)
-        .withColumn("_cell_x", _cells_between(box.west, box.east))
+    box, column, row = F.col("_box"), F.col("_cell_x"), F.col("_cell_y")
+
+    def in_column(edge: Column) -> Column:
+        return column.between(_cell_index(west_end(edge)), _cell_index(east_end(edge)))
+
+    def chain_end(edge: Column) -> Column:
+        return F.when(_cell_index(edge.x1) > column, edge.y1).when(_cell_index(edge.x2) > column, edge.y2)
+
+    below = F.filter("_edges", lambda edge: (_cell_index(edge.y2) < row) & chain_end(edge).isNotNull())
+    in_cell = F.filter("_edges", lambda edge: row.between(_cell_index(edge.y1), _cell_index(edge.y2)))
+    return (
+        sized.withColumn("_cell_x", _cells_between(box.west, box.east))
+        .withColumn("_edges", F.filter("_edges", in_column))
+        .withColumn("_cell_y", _cells_between(box.south, box.north))
+        .withColumns({"_ends_below": F.size(below), "_edges": in_cell})
+        .withColumn("_ends_near", F.array_compact(F.transform("_edges", chain_end)))
     )
-    in_box = F.col(x).between(box.west, box.east) & F.col(y).between(box.south, box.north)
+
+
+def _points_in_outlines(points: DataFrame, x: str, y: str, outlines: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    box, px, py = F.col("_box"), F.col(x), F.col(y)
+    cells_across = F.least(F.sqrt(F.size("_edges")) / 2, F.lit(_MOST_CELLS_ACROSS))
+    sized = outlines.withColumn("_cell_size", _cell_size(box, cells_across))
+    ends_passed = F.col("_ends_below") + F.size(F.filter("_ends_near", lambda height: height <= py))
+    crossings = ray_crossings(F.col("_edges"), px, py) + ends_passed
+    in_box = px.between(box.west, box.east) & py.between(box.south, box.north)
     return (
-        points.withColumn("_cell_size", F.explode(_cell_sizes(sized)))
-        .withColumns({"_cell_x": _cell_index(x), "_cell_y": _cell_index(y)})
-        .join(cells, [*CELL, *on])
-        .where(in_box & covers(F.col("_edges"), F.col(x), F.col(y)))
-        .drop(*CELL, "_edges", "_box")
+        points.withColumn("_cell_size", F.explode(sized.agg(F.collect_set("_cell_size")).scalar()))
+        .withColumns({"_cell_x": _cell_index(px), "_cell_y": _cell_index(py)})
+        .join(_polygon_cells(sized), [*CELL, *on])
+        .where(in_box & F.coalesce(crossings % 2 == 1, F.lit(True)))
+        .drop(*CELL, *_OUTLINE, "_ends_below", "_ends_near")
     )
 
 
-def shapes_meeting(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair each left shape once with each right shape that shares a point with it. Both have `rings`.
+def _pieces(outlines: DataFrame, name: str) -> DataFrame:
+    """Outlines cut into runs of consecutive edges, as structs of `edges`, `box` and `cell_size`."""
+    starts = F.sequence(F.lit(1), F.size("_edges"), F.lit(_EDGES_PER_PIECE))
+    runs = F.transform(starts, lambda start: F.slice("_edges", start, _EDGES_PER_PIECE))
+    box = F.col("_box")
+    piece = F.struct(F.col("_run").alias("edges"), box.alias("box"), _cell_size(box).alias("cell_size"))
+    cut = outlines.withColumn("_run", F.explode_outer(runs)).drop(*_OUTLINE)
+    return compute_once(cut, _box=edges_box("_run")).withColumn(name, piece).drop("_run", "_box")
+
+
+def _touching(left: DataFrame, right: DataFrame) -> DataFrame:
+    """A row for each two pieces of outline that touch.
 
-    Two shapes meet if their edges touch or a ring of one lies inside the other. They are compared in the
-    grid of the larger one, in the single cell that holds the south-west corner of their boxes' overlap.
+    They are compared in the grid of the larger, in the cell with the south-west corner of their boxes' overlap.
     """
 
-    def in_cells(shapes: DataFrame, name: str, others: DataFrame) -> DataFrame:
-        parts = {part: f"_{part}" for part in ("edges", "corners", "box", "cell_size")}
-        shape = F.col(name)
+    def in_cells(pieces: DataFrame, piece: Column, others: DataFrame, other: Column) -> DataFrame:
+        sizes = F.array_union(others.agg(F.collect_set(other.cell_size)).scalar(), F.array(piece.cell_size))
         return (
-            shapes.withColumn(name, F.struct(*(F.col(column).alias(part) for part, column in parts.items())))
-            .drop(*parts.values())
-            .withColumn("_cell_size", F.explode(F.array_union(_cell_sizes(others), F.array(shape.cell_size))))
-            .where(F.col("_cell_size") >= shape.cell_size)
-            .withColumn("_cell_x", _cells_between(shape.box.west, shape.box.east))
-            .withColumn("_cell_y", _cells_between(shape.box.south, shape.box.north))
+            pieces.withColumn("_cell_size", F.explode(sizes))
+            .where(F.col("_cell_size") >= piece.cell_size)
+            .withColumn("_cell_x", _cells_between(piece.box.west, piece.box.east))
+            .withColumn("_cell_y", _cells_between(piece.box.south, piece.box.north))
         )
 
-    def holds_ring_of(outer: Column, inner: Column) -> Column:
-        return F.exists(inner.corners, lambda corner: covers(outer.edges, corner.x, corner.y))
-
     a, b = F.col("_a"), F.col("_b")
-    left, right = _outlined(left, 1), _outlined(right, 1)
-    candidates = (
-        in_cells(left, "_a", right)
-        .join(in_cells(right, "_b", left), CELL)
+    left, right = _pieces(left, "_a"), _pieces(right, "_b")
+    return (
+        in_cells(left, a, right, b)
+        .join(in_cells(right, b, left, a), CELL)
         .where(
             (F.col("_cell_size") == F.greatest(a.cell_size, b.cell_size))
             & boxes_meet(a.box, b.box)
             & (F.col("_cell_x") == _cell_index(F.greatest(a.box.west, b.box.west)))
             & (F.col("_cell_y") == _cell_index(F.greatest(a.box.south, b.box.south)))
+            & F.exists(a.edges, lambda edge: F.exists(b.edges, lambda other: edges_touch(edge, other)))
         )
     )
-    near = compute_once(candidates, _near_a=edges_within(a.edges, b.box), _near_b=edges_within(b.edges, a.box))
-    touching = F.exists("_near_a", lambda edge: F.exists("_near_b", lambda other: edges_touch(edge, other)))
-    return near.where(holds_ring_of(a, b) | holds_ring_of(b, a) | touching).drop(
-        *CELL, "_a", "_b", "_near_a", "_near_b"
-    )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terraloom.functions.geometry import bounding_box, boxes_meet, usable_rings
+from terraloom.functions.geometry import boxes_meet, edges_box, edges_of, usable_rings
 from terraloom.functions.grids import COMMON_GRID, pixel_value
 from terraloom.jobs import job
 from terraloom.operators.columns import compute_once
@@ -68,7 +68,7 @@ def study_area_package(
     )
     sides = {"west": west, "south": south, "east": east, "north": north}
     area = F.struct(*(F.lit(side).alias(name) for name, side in sides.items()))
-    boxed = compute_once(vector_layer(spark, data_dir, "district"), box=bounding_box(usable_rings("rings")))
+    boxed = compute_once(vector_layer(spark, data_dir, "district"), box=edges_box(edges_of(usable_rings("rings"))))
     outputs = Outputs(spark, out_dir)
     pixels = outputs.save("study_area_pixels", pixels)
     districts = outputs.save("study_area_districts", boxed.where(boxes_meet(F.col("box"), area)).drop("box"))

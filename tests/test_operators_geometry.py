@@ -65,6 +65,16 @@ def test_points_in_polygons(spark):
     assert_same_rows(found, [(*p, at) for at, shape in enumerate(shapes) for p in points if covers(shape, p)])
 
 
+def test_points_in_a_detailed_polygon_with_many_cells(spark):
+    def wavy(radius: float, n: int) -> list[tuple]:
+        polar = ((radius + math.sin(18 * math.pi * k / n), 2 * math.pi * k / n) for k in range(n))
+        return [(round(8 * r * math.cos(angle)) / 8, round(8 * r * math.sin(angle)) / 8) for r, angle in polar]
+
+    shape, points = [wavy(6, 900), wavy(2, 200)], [(x / 2, y / 4) for x in range(-15, 16) for y in range(-30, 31)]
+    found = points_in_polygons(frame(spark, points, "x double, y double"), "x", "y", shape_table(spark, [shape], "id"))
+    assert_same_rows(found, [(*p, 0) for p in points if covers(shape, p)])
+
+
 def test_shapes_meeting(spark):
     left, right = random_shapes(2, 50), random_shapes(3, 50)
     found = shapes_meeting(shape_table(spark, left, "a"), shape_table(spark, right, "b"))
