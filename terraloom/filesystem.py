@@ -33,14 +33,6 @@ class Location:
         finally:
             stream.close()
 
-    def stamp_in_name_order(self, pattern: str) -> None:
-        """Give the files matching `pattern` below this folder modification times that rise with their paths."""
-        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
-        files = sorted((entry.getPath() for entry in matches), key=str)
-        latest = self._system.getFileStatus(self._path).getModificationTime()
-        for seconds_back, file in enumerate(reversed(files)):
-            self._system.setTimes(file, latest - 1000 * seconds_back, -1)
-
 
 class TemporaryFolder(Location):
     """A folder that this object creates under a fresh name. It is removed when the application ends, if not before."""

@@ -26,14 +26,21 @@ def air_history_retention(
     max_age_days: int = 45,
     max_rows: int = 10_000,
 ) -> DataFrame:
-    """Delete stored readings that are too old, then all but the newest of each parameter."""
+    """Delete stored readings that are too old, then all but the newest of each parameter.
+
+    Readings that have reached the dumps since the last run are taken in by the same write.
+    """
+    readings = without_repeats(read_readings(spark, data_dir))
     outputs = Outputs(spark, out_dir)
     stored = outputs.table("air_recent", RECENT_SCHEMA)
-    if not stored.exists():
-        stored.append(without_repeats(read_readings(spark, data_dir)))
+    arrivals = None
+    if stored.exists():
+        arrivals = not_yet_stored(readings, stored, [*SERIES, "utc"])
+    else:
+        stored.append(readings)
     not_before = run_date - timedelta(days=max_age_days)
     retention = Retention("utc", max_rows, not_before, ties=["line_id"], per=["parameter"])
-    outputs.report("air_recent", **asdict(load_and_prune(stored, None, retention)))
+    outputs.report("air_recent", **asdict(load_and_prune(stored, arrivals, retention)))
     return stored.read().drop("file_date")
 
 

@@ -15,6 +15,7 @@ from terraloom.sources.outputs import Outputs
 DEFAULT_RUN_TIME = datetime.combine(DEFAULT_RUN_DATE, time.min)
 BACKUP_SCHEMA = f"{SCHEMAS['catalog_datasets']}, snapshot_at timestamp_ntz"
 NESTED_LISTS = ("metadata", "layers", "widgets", "tags")
+# The placeholder that editors search for in the published source lines.
 MISSING_ACRONYM = "acronym not yet assigned"
 
 

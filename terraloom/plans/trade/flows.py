@@ -12,8 +12,12 @@ from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
 
+# The pseudo-country and pseudo-industry of the input-output tables.
 REST_OF_WORLD = "ROW"
 ALL_INDUSTRIES = "Total"
+# The trends of a year that has no predecessor, and of one in which something stood still.
+FIRST_YEAR_TREND = "start record"
+STABLE_TREND = "Rare case: world stable"
 INDUSTRY = ["country", "industry"]
 LINK = ["src_country", "src_industry", "dst_country", "dst_industry"]
 # Equal sums can differ by this much, relatively, when their terms are added in another order.
@@ -57,7 +61,7 @@ def classify_years(sums: DataFrame) -> DataFrame:
     moving = F.concat(
         F.lit("Production "), direction("production_change"), F.lit(", emissions "), direction("co2_change")
     )
-    trend = F.when(F.col("is_first"), "start record").otherwise(F.coalesce(moving, F.lit("Rare case: world stable")))
+    trend = F.when(F.col("is_first"), FIRST_YEAR_TREND).otherwise(F.coalesce(moving, F.lit(STABLE_TREND)))
     changes = {
         "production_change": change("production"),
         "co2_change": change("co2"),

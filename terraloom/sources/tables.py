@@ -21,7 +21,6 @@ class Table:
     folders that housekeeping may remove. A table expects one writer at a time.
 
     `split_by` gives each value of those columns a subfolder of its own; the columns stay in the files too.
-    With `sort_by`, each write's rows are in that order when its files are taken by name.
     """
 
     def __init__(
@@ -31,7 +30,6 @@ class Table:
         schema: str | StructType | None = None,
         *,
         split_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
@@ -39,7 +37,6 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._split_by = split_by
-        self._sort_by = sort_by
         self._format = file_format
         self._options = dict(options or {})
 
@@ -88,12 +85,9 @@ class Table:
             self.schema = rows.schema.toNullable()
         rows = rows.select(*self.schema.names).to(self.schema)
         subfolders = {f"by_{name}": F.col(name) for name in self._split_by}
-        rows = rows.withColumns(subfolders)
-        if self._sort_by:
-            rows = rows.orderBy(*subfolders, *self._sort_by)
-        elif subfolders:
+        if subfolders:
             # Rebalancing gathers small values into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *subfolders)
+            rows = rows.hint("rebalance", *self._split_by).withColumns(subfolders)
         number = max((int(write["number"]) for write in self._writes()), default=0) + 1
         folder = "-".join(filter(None, [f"{number:08d}", kind, tag]))
         written = Observation()

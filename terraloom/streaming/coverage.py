@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terraloom.jobs import job
 from terraloom.plans.air.readings import SERIES_DAY, daily_coverage, measured
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH
+from terraloom.streaming.daily_files import DAYS_PER_BATCH
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable
 
@@ -35,7 +35,7 @@ class Coverage(Follower):
 
 @job
 def stream_daily_coverage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Keep each series' daily number and span of readings current as files arrive."""
-    return Coverage(Outputs(spark, out_dir)).replay(data_dir, files_per_batch)
+    return Coverage(Outputs(spark, out_dir)).replay(data_dir, days_per_batch)

@@ -1,5 +1,6 @@
 """The folder of daily files as a stream."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
 from terraloom.functions.dates import day_of
-from terraloom.plans.air.readings import ARRIVAL, read_readings
+from terraloom.operators.loading import not_yet_stored
+from terraloom.plans.air.readings import read_readings
 from terraloom.sources.inputs import SCHEMAS
 from terraloom.sources.outputs import Outputs
 
 MAX_DELAY_DAYS = 10
-FILES_PER_BATCH = 40
+DAYS_PER_BATCH = 31
 
 
 def is_timely() -> Column:
@@ -22,35 +24,35 @@ def is_timely() -> Column:
 
 @dataclass(frozen=True)
 class DailyFiles:
-    """A folder into which Parquet files of readings are dropped. They are taken in order of modification.
+    """A folder, or a pattern of folders, into which Parquet files of readings are dropped, oldest first.
 
     Without `interval`, a query works off the files that are there and ends; a later run resumes from its
     checkpoint. With an interval such as '5 minutes', it keeps watching.
     """
 
     folder: str
-    files_per_batch: int = FILES_PER_BATCH
+    max_files_per_batch: int | None = None
     interval: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS["air_readings"])
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.folder)
+        reader = spark.readStream.schema(SCHEMAS["air_readings"]).option("recursiveFileLookup", True)
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.parquet(self.folder)
 
     def trigger(self) -> dict[str, str | bool]:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
-def replay_archive(outputs: Outputs, data_dir: str, files_per_batch: int) -> DailyFiles:
-    """The archived readings as the daily files they came in, laid out once per output folder.
+def archived_deliveries(outputs: Outputs, data_dir: str, days_per_batch: int) -> Iterator[DailyFiles]:
+    """The archived readings as the daily files they came in, a few whole days at a time, oldest first.
 
-    A large day is cut into several files by line, which keeps the order of arrival.
+    Files that were written together can't be ordered by their modification times, so each delivery names its
+    days. A day is laid out once per output folder; a later run adds the days that have been archived since.
     """
-    archive = outputs.table("daily_files", SCHEMAS["air_readings"], split_by=["file_date"], sort_by=ARRIVAL)
-    if not archive.exists():
-        archive.replace(read_readings(outputs.spark, data_dir))
-    (folder,) = archive.folders()
-    stamped = Location(outputs.spark, f"{folder}/_STAMPED")
-    if not stamped.exists():
-        Location(outputs.spark, folder).stamp_in_name_order("*/*.parquet")
-        stamped.create("")
-    return DailyFiles(folder, files_per_batch)
+    archive = outputs.table("daily_files", SCHEMAS["air_readings"], split_by=["file_date"])
+    archive.append(not_yet_stored(read_readings(outputs.spark, data_dir), archive, ["file_date"]))
+    for folder in archive.folders():
+        days = [name for name in Location(outputs.spark, folder).children() if "=" in name]
+        for first in range(0, len(days), days_per_batch):
+            yield DailyFiles(folder + "/{" + ",".join(days[first : first + days_per_batch]) + "}")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terraloom.scratch import scratch_scope
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import DailyFiles, replay_archive
+from terraloom.streaming.daily_files import DailyFiles, archived_deliveries
 
 
 class Follower(ABC):
@@ -49,7 +49,8 @@ class Follower(ABC):
             .start()
         )
 
-    def replay(self, data_dir: str, files_per_batch: int) -> DataFrame:
+    def replay(self, data_dir: str, days_per_batch: int) -> DataFrame:
         """Stream the archived readings through, oldest file first, and return the final result."""
-        self.follow(replay_archive(self.outputs, data_dir, files_per_batch)).awaitTermination()
+        for files in archived_deliveries(self.outputs, data_dir, days_per_batch):
+            self.follow(files).awaitTermination()
         return self.result()

@@ -7,7 +7,7 @@ from terraloom.jobs import job
 from terraloom.operators.loading import insert_new, on_days_of
 from terraloom.plans.air.readings import ARRIVAL, dated, measured
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable
 
@@ -60,7 +60,7 @@ class HourlyMeans(Follower):
 
 @job
 def stream_hourly_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Keep each country's hourly mean and peak of every pollutant current, counting no reading twice."""
-    return HourlyMeans(Outputs(spark, out_dir)).replay(data_dir, files_per_batch)
+    return HourlyMeans(Outputs(spark, out_dir)).replay(data_dir, days_per_batch)

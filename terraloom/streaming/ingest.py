@@ -9,7 +9,7 @@ from terraloom.operators.loading import insert_new
 from terraloom.plans.air.history import storable
 from terraloom.plans.air.readings import ARRIVAL, OBSERVATION
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 
 LIVE_HISTORY_SCHEMA = """
@@ -39,7 +39,7 @@ class Ingest(Follower):
 
 @job
 def stream_air_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Stream located readings into a history table, refusing stale ones and repeats."""
-    return Ingest(Outputs(spark, out_dir)).replay(data_dir, files_per_batch)
+    return Ingest(Outputs(spark, out_dir)).replay(data_dir, days_per_batch)

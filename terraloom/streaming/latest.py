@@ -7,7 +7,7 @@ from terraloom.jobs import job
 from terraloom.operators.ranking import top_rows
 from terraloom.plans.air.readings import ARRIVAL, SERIES, measured, without_repeats
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH
+from terraloom.streaming.daily_files import DAYS_PER_BATCH
 from terraloom.streaming.follower import Follower
 
 QUEUE_SCHEMA = """
@@ -43,7 +43,7 @@ def stream_latest_observations(
     out_dir: str | None = None,
     *,
     queue_length: int = 24,
-    files_per_batch: int = FILES_PER_BATCH,
+    days_per_batch: int = DAYS_PER_BATCH,
 ) -> DataFrame:
     """Keep a queue of each series' most recent observations, in which corrections never replace a value."""
-    return LatestObservations(Outputs(spark, out_dir), queue_length).replay(data_dir, files_per_batch)
+    return LatestObservations(Outputs(spark, out_dir), queue_length).replay(data_dir, days_per_batch)

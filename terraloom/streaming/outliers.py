@@ -19,7 +19,7 @@ from terraloom.plans.air.readings import (
     measured,
 )
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable, batch_tag
 
@@ -79,7 +79,7 @@ class Outliers(Follower):
 
 @job
 def stream_window_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Keep the list of outlying readings current, withdrawing those that later readings explain."""
-    return Outliers(Outputs(spark, out_dir)).replay(data_dir, files_per_batch)
+    return Outliers(Outputs(spark, out_dir)).replay(data_dir, days_per_batch)

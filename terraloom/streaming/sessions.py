@@ -10,7 +10,7 @@ from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
 from terraloom.operators.intervals import merge_intervals
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH, is_timely
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable
 
@@ -63,7 +63,7 @@ def stream_reporting_sessions(
     out_dir: str | None = None,
     *,
     max_gap_hours: float = 12.0,
-    files_per_batch: int = FILES_PER_BATCH,
+    days_per_batch: int = DAYS_PER_BATCH,
 ) -> DataFrame:
     """Keep each station's unbroken reporting periods current, so that outages show as the gaps between them."""
-    return Sessions(Outputs(spark, out_dir), timedelta(hours=max_gap_hours)).replay(data_dir, files_per_batch)
+    return Sessions(Outputs(spark, out_dir), timedelta(hours=max_gap_hours)).replay(data_dir, days_per_batch)

@@ -10,7 +10,7 @@ from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
 from terraloom.plans.air.readings import SERIES, measured
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import FILES_PER_BATCH, MAX_DELAY_DAYS, is_timely
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, MAX_DELAY_DAYS, is_timely
 from terraloom.streaming.follower import Follower
 from terraloom.streaming.keyed_table import KeyedTable
 
@@ -54,7 +54,7 @@ class SettledDays(Follower):
 
 @job
 def stream_settled_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Publish each series' daily count and extremes once, when late readings can no longer change them."""
-    return SettledDays(Outputs(spark, out_dir)).replay(data_dir, files_per_batch)
+    return SettledDays(Outputs(spark, out_dir)).replay(data_dir, days_per_batch)

@@ -50,6 +50,10 @@ def test_retention_expires_then_caps_each_parameter(spark, make_data, out_dir):
     assert run.values("location") == ["Edge", "First", "Second"]
     assert {"previous": 5, "expired": 1, "dropped": 1}.items() <= run.report("air_recent").items()
 
+    data_dir = make_data(air_readings=numbered([*rows, reading("Newest", datetime(2017, 12, 31), 1.0)], "line_id"))
+    run = Run.of(air_history_retention, spark, data_dir, out_dir, max_age_days=10, max_rows=2)
+    assert run.values("location") == ["Edge", "First", "Newest"]
+
 
 def test_new_rows_push_out_stored_ones_however_old_they_are(spark, make_data, out_dir):
     late = [reading(f"Late {day}", datetime(2016, 1, day), 1.0, file_date=date(2017, 12, 31)) for day in (1, 2, 3)]

@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from terraloom.sources.inputs import SCHEMAS
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.coverage import Coverage
-from terraloom.streaming.daily_files import DailyFiles, replay_archive
+from terraloom.streaming.daily_files import DailyFiles
 from terraloom.streaming.hourly_means import HourlyMeans
-from terraloom.streaming.ingest import Ingest
+from terraloom.streaming.ingest import Ingest, stream_air_ingest
 from terraloom.streaming.latest import LatestObservations
 from terraloom.streaming.outliers import Outliers
 from terraloom.streaming.sessions import Sessions
@@ -63,7 +63,7 @@ def drop_files(folder: Path, days: list) -> DailyFiles:
         path = folder / f"{turn}.parquet"
         pq.write_table(arrow_table([row for row in READINGS if row["file_date"] == day], SCHEMAS["air_readings"]), path)
         os.utime(path, (1e9 + turn, 1e9 + turn))
-    return DailyFiles(str(folder), files_per_batch=1)
+    return DailyFiles(str(folder), max_files_per_batch=1)
 
 
 @pytest.mark.parametrize("name", FOLLOWERS)
@@ -82,7 +82,7 @@ def test_a_stream_that_stopped_after_writing_resumes_without_loss_or_repeats(spa
 
     resumed = FOLLOWERS[name](Outputs(spark, out_dir))
     folder = drop_files(tmp_path / "in", FILE_DATES[2:]).folder
-    resumed.follow(DailyFiles(folder, files_per_batch=2)).awaitTermination()
+    resumed.follow(DailyFiles(folder, max_files_per_batch=2)).awaitTermination()
     assert_matches_sql(resumed.result(), name, make_data(air_readings=READINGS))
 
 
@@ -102,10 +102,25 @@ def test_a_file_delivered_twice_adds_nothing(spark, tmp_path, out_dir):
     ]
 
 
-def test_an_archive_is_replayed_in_order_of_arrival(spark, configure, make_data, out_dir):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    replay = replay_archive(Outputs(spark, out_dir), make_data(air_readings=READINGS[::-1]), 1)
-    files = sorted(Path(replay.folder).rglob("*.parquet"), key=os.path.getmtime)
-    assert len(files) > len(FILE_DATES)
-    lines = [line for path in files for line in pq.ParquetFile(path).read()["line_id"].to_pylist()]
-    assert lines == [row["line_id"] for row in READINGS]
+def test_a_replay_keeps_the_order_of_days_and_picks_up_newly_archived_ones(spark, make_data, out_dir):
+    earlier = [row for row in READINGS if row["file_date"] <= FILE_DATES[1]]
+    for rows in (earlier, READINGS):
+        data_dir = make_data(air_readings=rows[::-1])
+        assert_matches_sql(stream_air_ingest(spark, data_dir, out_dir, days_per_batch=1), "stream_air_ingest", data_dir)
+    assert [report["batch"] for report in reports(out_dir, "live_history")] == [0, 1, 2, 3]
+
+
+def test_a_replay_that_stopped_midway_resumes(spark, make_data, out_dir):
+    data_dir, failing = make_data(air_readings=READINGS), Coverage(Outputs(spark, out_dir))
+    handle_batch = failing.handle_batch
+
+    def stop_at_second(batch, batch_id):
+        if batch_id == 1:
+            raise InterruptedError("stopped midway")
+        handle_batch(batch, batch_id)
+
+    failing.handle_batch = stop_at_second
+    with pytest.raises(StreamingQueryException, match="stopped midway"):
+        failing.replay(data_dir, days_per_batch=1)
+    resumed = Coverage(Outputs(spark, out_dir)).replay(data_dir, days_per_batch=4)
+    assert_matches_sql(resumed, "stream_daily_coverage", data_dir)
