@@ -116,7 +116,7 @@ def _first_open_node(labels: DataFrame, crossing: DataFrame, n_nodes: int) -> tu
 
 
 def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """The minimum spanning tree (u, v), u < v, of the complete graph in which unlisted pairs weigh 0.
+    """The minimum spanning tree (u, v, weight), u < v, of the complete graph in which unlisted pairs weigh 0.
 
     `nodes` has the column `node`; `edges` lists pairs u < v with a positive `weight`. Ties go by u, then v.
     The unlisted pairs are never laid out, so the cost follows the number of listed edges:
@@ -146,9 +146,11 @@ def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TA
         joined = F.when(F.col("v").isNull(), F.col("component")).otherwise(home)
         labels = stage(labels.join(reached, "component", "left").select("node", joined.alias("component")))
         crossing = stage(_contract(crossing.withColumns({"u": F.col("low"), "v": F.col("high")}), labels))
+
+    weightless = reduce(DataFrame.unionByName, tree).selectExpr("least(u, v) AS u", "greatest(u, v) AS v")
+    chosen = weightless.distinct().withColumn("weight", F.lit(0.0))
     if not crossing.isEmpty():
         forest = spanning_forest(crossing, ["weight", "low", "high"], task_edges)
-        tree.append(forest.select("low", "high").toDF("u", "v"))
-
-    chosen = reduce(DataFrame.unionByName, tree).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-    return _contract(chosen.distinct(), numbers.select("component", "node").toDF("node", "component"))
+        chosen = chosen.union(forest.select("low", "high", "weight"))
+    names = numbers.select("component", "node").toDF("node", "component")
+    return _contract(chosen, names).select("u", "v", "weight")

@@ -10,7 +10,7 @@ from terraloom.functions.dates import iso_millis_instant, iso_text
 from terraloom.functions.numbers import finite, is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import job
-from terraloom.operators.loading import insert_new, not_yet_stored, on_days_of
+from terraloom.operators.loading import insert_new, on_days_of, upsert
 from terraloom.plans.air.readings import ARRIVAL, OBSERVATION, STATION, dated, located, read_readings
 from terraloom.scratch import stage
 from terraloom.sources.files import ORIGIN, json_documents, unreadable
@@ -102,10 +102,10 @@ def air_backfill_tally(
     accepted = F.count_if(F.col("utc").isNotNull() & is_finite("latitude", "longitude"))
     sizes = readings.groupBy("file_date").agg(F.count("*").alias("n_rows"), accepted.alias("n_accepted"))
     files = outputs.table("air_backfill_files", sizes.schema)
-    files.append(not_yet_stored(sizes, files, ["file_date"]))
+    upsert(files, sizes, ["file_date"])
 
     new = F.zeroifnull("count")
-    tally = (
+    tally = stage(
         files.read()
         .join(history.read().groupBy("file_date").count(), "file_date", "left")
         .select(
@@ -118,7 +118,6 @@ def air_backfill_tally(
             (F.sum(new).over(Window.orderBy("file_date")) - new).alias("n_previous"),
         )
     )
-    tally = stage(tally)
     outputs.export_json("air_backfill_tally", tally)
     return tally
 
@@ -144,7 +143,7 @@ def air_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     outputs.warn("unreadable_pages", unreadable(pages), "latest-reading pages could not be read")
 
     candidates = stage(dated(page_measurements(pages)))
-    # Looking the few candidates up in the dumps, not the dumps in the candidates, spares the dumps a shuffle.
+    # Reducing the dumps to the few candidates first, as a semi join, spares the dumps a shuffle.
     dumps = storable(read_readings(spark, data_dir)).where(on_days_of(candidates, "obs_date"))
     known = dumps.join(candidates, OBSERVATION, "left_semi").select(*OBSERVATION).distinct()
     latest = outputs.table("air_latest", LATEST_SCHEMA)

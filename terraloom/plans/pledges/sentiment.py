@@ -44,7 +44,10 @@ def sentences(documents: DataFrame) -> DataFrame:
 
 
 def seeded_tokens(texts: DataFrame, favourable: Sequence[str], unfavourable: Sequence[str]) -> DataFrame:
-    """Per word of each sentence: its `position`, `seed` polarity, `sense` (-1 if negated) and the sentence's `mood`."""
+    """One row per word, with its `position`, `seed` polarity and `sense`, which is -1 after a negation.
+
+    Each row also has its sentence's `n_words` and `mood`, the sign of the balance of its seeds.
+    """
 
     def token(word: Column, position: Column) -> Column:
         before = (F.get("words", position - back) for back in range(1, NEGATION_REACH + 1))
@@ -56,30 +59,37 @@ def seeded_tokens(texts: DataFrame, favourable: Sequence[str], unfavourable: Seq
     balance = F.aggregate("tokens", F.lit(0), lambda total, each: total + each.seed * each.sense)
     return (
         compute_once(texts, tokens=F.transform("words", token))
-        .withColumn("mood", F.signum(balance))
-        .select(*SENTENCE, "mood", F.inline("tokens"))
+        .withColumns({"n_words": F.size("words"), "mood": F.signum(balance)})
+        .select(*SENTENCE, "n_words", "mood", F.inline("tokens"))
     )
 
 
 def learn_lexicon(tokens: DataFrame) -> DataFrame:
-    """(word, polarity): a seed's own, or how far the mood around the word departs from the corpus' average."""
-    average_mood = tokens.agg(F.avg("mood")).scalar()
-    learnt = (F.col("pull") - F.col("senses") * average_mood) / (F.col("n") + PRIOR_SENTENCES)
-    return (
-        tokens.where(~F.col("word").isin(*NEGATIONS))
-        .groupBy("word", "seed")
+    """(word, polarity) for the other words: how far the mood of their sentences departs from the average."""
+    unknown = tokens.where((F.col("seed") == 0) & ~F.col("word").isin(*NEGATIONS))
+    evidence = stage(
+        unknown.select(*SENTENCE, "word", "sense", "mood")
+        .distinct()
+        .groupBy("word")
         .agg(
             F.count("*").alias("n"),
+            F.sum("mood").alias("moods"),
             F.sum("sense").alias("senses"),
             F.sum(F.col("mood") * F.col("sense")).alias("pull"),
         )
-        .select("word", F.coalesce(F.nullifzero("seed"), learnt).alias("polarity"))
     )
+    average_mood = evidence.agg(F.sum("moods") / F.sum("n")).scalar()
+    polarity = (F.col("pull") - F.col("senses") * average_mood) / (F.col("n") + PRIOR_SENTENCES)
+    return evidence.select("word", polarity.alias("polarity"))
 
 
 def score_terms(tokens: DataFrame, lexicon: DataFrame, terms: DataFrame) -> DataFrame:
-    """Score each document's terms by the other words of the sentences that hold them."""
-    weighted = F.struct("position", "word", F.zeroifnull(F.col("polarity") * F.col("sense")).alias("weight"))
+    """Score each document's terms by the other words of the sentences that hold them.
+
+    Seeds add up. Learnt polarities are each an estimate of the whole sentence's mood, so they are averaged.
+    """
+    weight = F.col("sense") * F.coalesce(F.nullifzero("seed"), F.col("polarity") / F.col("n_words"))
+    weighted = F.struct("position", "word", F.zeroifnull(weight).alias("weight"))
     weighed = (
         tokens.join(lexicon, "word", "left")
         .groupBy(*SENTENCE)

@@ -66,13 +66,10 @@ def every_link(terms: DataFrame) -> DataFrame:
 
 
 def _with_strong_links(skeleton: DataFrame, all_links: DataFrame, cutoff: float, flag: str) -> DataFrame:
-    """The skeleton's pairs and all links above the cutoff, with `flag` telling the former."""
-    return (
-        all_links.join(skeleton.select(*PAIR, F.lit(True).alias(flag)), PAIR, "full")
-        .fillna({"strength": 0.0, flag: False})
-        .where(F.col(flag) | (F.col("strength") > cutoff))
-        .select(*PAIR, "strength", flag)
-    )
+    """The skeleton's links and all links above the cutoff, with `flag` telling the former."""
+    strong = all_links.where(F.col("strength") > cutoff).withColumn(flag, F.lit(False))
+    both = skeleton.select(*PAIR, "strength", F.lit(True).alias(flag)).unionByName(strong)
+    return both.groupBy(*PAIR, "strength").agg(F.bool_or(flag).alias(flag))
 
 
 @job
@@ -104,8 +101,8 @@ def strongest_term_links(
         ranked = top_rows(candidates.where(F.col("strength") < 1), [F.desc("strength"), *PAIR], limit, "link_rank")
         return ranked.select("link_rank", *PAIR, "n_both", "strength")
 
-    # Strong links are far cheaper to find and nearly always fill the list. Terms of one document can't have
-    # a strength between a half and 1.
+    # Strong links are far cheaper to find and nearly always fill the list. A term that occurs in a single
+    # document has no link with a strength between a half and 1.
     strong = stage(leaders(links(posted.where(F.col("n") > 1), above=0.5)))
     return strong if strong.count() == limit else leaders(links(posted))
 
@@ -147,9 +144,7 @@ def term_strong_backbone(
     """Prune the graph to a readable backbone: its strongest spanning forest and all strong links."""
     all_links = stage(every_link(read_document_terms(spark, data_dir, terms_dir)).select(*PAIR, "strength"))
     edges = all_links.withColumns({"u": F.col("term_a"), "v": F.col("term_b"), "weakness": -F.col("strength")})
-    forest = spanning_forest(edges, ["weakness", *PAIR]).select(*PAIR, "strength", F.lit(True).alias("in_forest"))
-    strong = all_links.where(F.col("strength") > cutoff).withColumn("in_forest", F.lit(False))
-    return forest.unionByName(strong).groupBy(*PAIR, "strength").agg(F.bool_or("in_forest").alias("in_forest"))
+    return _with_strong_links(spanning_forest(edges, ["weakness", *PAIR]), all_links, cutoff, "in_forest")
 
 
 @job
@@ -170,7 +165,7 @@ def term_spanning_tree(
     known = vocabulary(terms)
     all_links = stage(links(postings(terms, known)).select(*PAIR, "strength"))
     nodes = known.select(F.col("term").alias("node"))
-    tree = complete_graph_tree(nodes, all_links.toDF("u", "v", "weight")).select("u", "v").toDF(*PAIR)
+    tree = complete_graph_tree(nodes, all_links.toDF("u", "v", "weight")).toDF(*PAIR, "strength")
     return Outputs(spark, out_dir).save("pruned_term_graph", _with_strong_links(tree, all_links, cutoff, "in_tree"))
 
 

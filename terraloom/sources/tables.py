@@ -82,8 +82,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
         if self.schema is None:
-            self.schema = rows.schema.toNullable()
-        rows = rows.select(*self.schema.names).to(self.schema)
+            self.schema = rows.schema
+        rows = rows.select(*self.schema.names).to(self.schema.toNullable())
         subfolders = {f"by_{name}": F.col(name) for name in self._split_by}
         if subfolders:
             # Rebalancing gathers small values into one file each and splits large ones over many tasks.

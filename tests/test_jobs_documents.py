@@ -107,6 +107,14 @@ def test_sentiment_minds_negation_sentences_and_hidden_text(spark, make_data):
     assert (rows["absent"].n_passages, rows["absent"].score, rows[" "].score) == (0, None, None)
 
 
+def test_a_long_neutral_sentence_does_not_add_up_to_an_opinion(spark, make_data):
+    teaching = "<p>good zesty</p><p>plain</p>" * 20
+    documents = [pledge("AAA-EN.html", ["wind"], "wind" + " zesty" * 200), pledge("AAA-EN.html", ["zesty"], teaching)]
+    scored = entity_sentiment_scores(spark, make_data(pledge_documents=numbered(documents, "document_id")))
+    scores = dict(as_tuples(scored.select("term", "score")))
+    assert 0 < scores["wind"] < scores["zesty"]
+
+
 def test_calendar_blocks_are_found_in_a_shifted_sheet(awkward):
     crops = awkward("crop_calendar_rows")
     assert crops.values("crop", "year_text") == [("Irrigated crops", "2005"), ("Rice", "2005")]

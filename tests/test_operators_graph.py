@@ -29,9 +29,7 @@ def test_spanning_forest(spark, task_edges):
     assert_same_rows(forest, kruskal(edge[1:] for edge in edges)[0])
 
 
-@pytest.mark.parametrize(
-    "n_nodes, density", [(1, 0.0), (6, 0.0), (6, 1.0), (20, 0.85), (140, 0.5), (140, 0.9995)]
-)
+@pytest.mark.parametrize("n_nodes, density", [(1, 0.0), (6, 0.0), (6, 1.0), (20, 0.85), (140, 0.5), (140, 0.9995)])
 def test_tree_of_the_complete_graph(spark, n_nodes, density):
     dice, nodes = random.Random(n_nodes), [f"n{n:03d}" for n in range(n_nodes)]
     weights = {pair: float(dice.randint(1, 3)) for pair in combinations(nodes, 2) if dice.random() < density}
@@ -40,4 +38,4 @@ def test_tree_of_the_complete_graph(spark, n_nodes, density):
         frame(spark, [(*pair, weight) for pair, weight in weights.items()], "u string, v string, weight double"),
     )
     everything = sorted(combinations(nodes, 2), key=lambda pair: (weights.get(pair, 0), pair))
-    assert_same_rows(tree.select("u", "v"), kruskal(everything)[0])
+    assert_same_rows(tree, [(*pair, weights.get(pair, 0.0)) for pair in kruskal(everything)[0]])
