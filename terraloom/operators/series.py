@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from terraloom.functions.numbers import relative_change
 
 
-def fill_years(rows: DataFrame, series: Sequence[str], year: str, value: str, first: int, last: int) -> DataFrame:
-    """One row per year from `first` to `last`, null in gaps, for each series that has a row in that range."""
-    known = F.map_from_entries(F.collect_list(F.struct(year, value)))
-    return (
-        rows.where(F.col(year).between(first, last))
-        .groupBy(*series)
-        .agg(known.alias("_known"))
-        .withColumn(year, F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .select(*series, year, F.try_element_at("_known", F.col(year)).alias(value))
-    )
+def fill_years(
+    rows: DataFrame, series: Sequence[str], year: str, value: str, first: int, last: int, together: Sequence[str] = ()
+) -> DataFrame:
+    """One row per year from `first` to `last`, null in gaps, for each series that has a row in that range.
+
+    Of a year's repeated values the largest stays. Series are shuffled as single rows, and those that share
+    the `together` columns end up in one partition, so that later windows over them need no shuffle.
+    """
+    yearly = F.array(*(F.max(F.when(F.col(year) == each, F.col(value))) for each in range(first, last + 1)))
+    packed = rows.where(F.col(year).between(first, last)).groupBy(*series).agg(yearly.alias("_yearly"))
+    if together:
+        packed = packed.repartition(*together)
+    return packed.select(*series, F.posexplode("_yearly").alias(year, value)).withColumn(year, F.col(year) + first)
 
 
 def with_yearly_changes(filled: DataFrame, series: Sequence[str], year: str, value: str, pad: bool = True) -> DataFrame:

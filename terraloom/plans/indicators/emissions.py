@@ -7,7 +7,7 @@ from terraloom.functions.numbers import relative_change
 from terraloom.jobs import job
 from terraloom.operators.reshape import to_long, to_wide
 from terraloom.operators.series import fill_years, with_yearly_changes
-from terraloom.plans.indicators.records import COUNTRY, INDICATOR, SERIES, read_country_values
+from terraloom.plans.indicators.records import COUNTRY, INDICATOR, SERIES, read_country_records
 from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
@@ -27,7 +27,7 @@ def _last_year() -> Column:
 
 
 def _studied(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_country_values(spark, data_dir).where(F.col("indicator").isin(GDP, TERRITORIAL, CONSUMPTION))
+    return read_country_records(spark, data_dir).where(F.col("indicator").isin(GDP, TERRITORIAL, CONSUMPTION))
 
 
 def yearly_changes(values: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def yearly_changes(values: DataFrame) -> DataFrame:
 
     The result is partitioned by country, whose three series can then be compared without another shuffle.
     """
-    published = values.where(F.col("obs_year") <= _last_year()).repartition(*COUNTRY)
-    filled = fill_years(published, SERIES, "obs_year", "value", FIRST_YEAR - 1, LAST_YEAR)
+    published = values.where(F.col("obs_year") <= _last_year())
+    filled = fill_years(published, SERIES, "obs_year", "value", FIRST_YEAR - 1, LAST_YEAR, together=COUNTRY)
     changes = with_yearly_changes(filled, SERIES, "obs_year", "value")
     return changes.where(F.col("obs_year").between(FIRST_YEAR, _last_year()))
 
@@ -106,7 +106,7 @@ def divergence_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def emissions_ratio_by_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ratio of the emissions that a country produces to those that its consumption causes."""
     columns = {TERRITORIAL: "territorial", CONSUMPTION: "consumption"}
-    values = read_country_values(spark, data_dir).where(
+    values = read_country_records(spark, data_dir).where(
         F.col("indicator").isin(*columns) & (F.col("obs_year") >= FIRST_YEAR)
     )
     both = to_wide(values, [*COUNTRY, "obs_year", "country"], "indicator", "value", columns)

@@ -16,20 +16,24 @@ def plain_year() -> Column:
     return F.when(F.col("date_text").rlike(r"^\d{4}\z"), F.col("date_text").try_cast("int"))
 
 
-def country_values(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """(edition_id, indicator, iso3, country, obs_year, value) for the records that name a country exactly.
+def country_records(records: DataFrame, countries: DataFrame) -> DataFrame:
+    """(edition_id, indicator, iso3, country, obs_year, value) for the yearly records that name a country exactly.
 
-    Where the service has repeated or revised a value, the largest stays.
+    The service repeats and revises values, and the largest counts. Jobs that spread years or indicators over
+    columns take that maximum as they do so; the others use `largest_values`.
     """
     return (
         records.where(is_finite("value"))
         .select(*INDICATOR, F.col("country.value").alias("country"), plain_year().alias("obs_year"), "value")
         .where(F.col("obs_year").isNotNull())
         .join(countries.select("iso3", F.col("name").alias("country")), "country")
-        .groupBy(*INDICATOR, "iso3", "country", "obs_year")
-        .agg(F.max("value").alias("value"))
     )
 
 
-def read_country_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return country_values(read_input(spark, data_dir, "indicator_records"), read_input(spark, data_dir, "countries"))
+def read_country_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return country_records(read_input(spark, data_dir, "indicator_records"), read_input(spark, data_dir, "countries"))
+
+
+def largest_values(records: DataFrame) -> DataFrame:
+    """One (edition_id, indicator, iso3, obs_year, value) for each year of the `country_records`."""
+    return records.groupBy(*INDICATOR, "iso3", "obs_year").agg(F.max("value").alias("value"))

@@ -8,7 +8,7 @@ from terraloom.operators.pairs import pairs_within
 from terraloom.operators.regression import holdout_scores, rank_fits
 from terraloom.operators.reshape import to_wide
 from terraloom.plans.indicators.emissions import FIRST_YEAR, GDP, LAST_YEAR, TERRITORIAL, divergence
-from terraloom.plans.indicators.records import COUNTRY, INDICATOR, SERIES, read_country_values
+from terraloom.plans.indicators.records import COUNTRY, INDICATOR, SERIES, largest_values, read_country_records
 from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
@@ -17,7 +17,7 @@ from terraloom.sources.outputs import Outputs
 @job
 def indicator_pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, year by year, how much of each indicator's variance across countries each other one explains."""
-    values = stage(read_country_values(spark, data_dir).drop("country"))
+    values = stage(largest_values(read_country_records(spark, data_dir)))
     x, y = F.col("a.value"), F.col("b.value")
     # Merging partial variances can leave a trace above 0 for equal values, so the extremes are compared.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
@@ -40,7 +40,7 @@ def divergence_driver_regressions(
 ) -> DataFrame:
     """Rank indicators by how well a country's long-run divergence of GDP and emissions predicts their change."""
     ends = {FIRST_YEAR: "first", LAST_YEAR: "last"}
-    values = read_country_values(spark, data_dir).where(F.col("obs_year").isin(*ends))
+    values = read_country_records(spark, data_dir).where(F.col("obs_year").isin(*ends))
     ratios = stage(
         to_wide(values, SERIES, "obs_year", "value", ends).select(*SERIES, F.try_divide("last", "first").alias("y"))
     )

@@ -11,7 +11,14 @@ from terraloom.functions.numbers import finite
 from terraloom.jobs import job
 from terraloom.operators.reshape import to_wide
 from terraloom.operators.series import fill_years, with_yearly_changes
-from terraloom.plans.indicators.records import COUNTRY, INDICATOR, SERIES, plain_year, read_country_values
+from terraloom.plans.indicators.records import (
+    COUNTRY,
+    INDICATOR,
+    SERIES,
+    largest_values,
+    plain_year,
+    read_country_records,
+)
 from terraloom.scratch import stage
 from terraloom.sources.inputs import code_list, read_input
 from terraloom.sources.outputs import Outputs
@@ -30,8 +37,10 @@ def indicator_connector(spark: SparkSession, data_dir: str, out_dir: str | None
     units = code_list(spark, data_dir, "indicator").select("code", "label").toDF("indicator", "units")
     aggregates = code_list(spark, data_dir, "aggregate").select(F.col("code").alias("country"))
     rows = (
-        read_country_values(spark, data_dir)
+        read_country_records(spark, data_dir)
         .join(aggregates, "country", "left_anti")
+        .groupBy(*INDICATOR, "iso3", "country", "obs_year")
+        .agg(F.max("value").alias("value"))
         .join(units, "indicator")
         .withColumn("year_start", F.make_date("obs_year", F.lit(1), F.lit(1)).cast("timestamp_ntz"))
     )
@@ -47,7 +56,7 @@ def indicator_wide_years(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_year: int = 1999, last_year: int = 2016
 ) -> DataFrame:
     """Store country statistics with one column per year."""
-    values = read_country_values(spark, data_dir).where(F.col("obs_year").between(first_year, last_year))
+    values = read_country_records(spark, data_dir).where(F.col("obs_year").between(first_year, last_year))
     columns = {year: f"yr_{year}" for year in range(first_year, last_year + 1)}
     wide = to_wide(values, [*INDICATOR, "iso3", "country"], "obs_year", "value", columns)
     return Outputs(spark, out_dir).save("indicators_wide", wide)
@@ -64,7 +73,8 @@ def indicator_scaffold(
     changes: Sequence[str] = SHOWN_AS_CHANGES,
 ) -> DataFrame:
     """Build a panel of every country and year with a column per indicator, some as yearly relative changes."""
-    filled = fill_years(read_country_values(spark, data_dir), SERIES, "obs_year", "value", first_year, last_year)
+    records = read_country_records(spark, data_dir)
+    filled = fill_years(records, SERIES, "obs_year", "value", first_year, last_year, together=COUNTRY)
     shown = F.when(F.col("indicator").isin(*changes), F.col("pct_change")).otherwise(F.col("value"))
     series = with_yearly_changes(filled, SERIES, "obs_year", "value").withColumn("shown", shown)
     columns = {name: name for name in levels} | {name: f"{name}_change" for name in changes}
@@ -88,7 +98,7 @@ def indicator_period_summary(
     opening, closing = F.min_by("value", "obs_year"), F.max_by("value", "obs_year")
     is_change = F.col("indicator").isin(*changes)
     return (
-        read_country_values(spark, data_dir)
+        largest_values(read_country_records(spark, data_dir))
         .where(F.col("obs_year").between(first_year, last_year))
         .groupBy(*SERIES)
         .agg(
@@ -126,7 +136,7 @@ def indicator_map_classes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fixed_width: float = 20.0
 ) -> DataFrame:
     """Give every value a colour class by quintiles, equal intervals and fixed steps, and store the legends."""
-    values = stage(read_country_values(spark, data_dir).drop("country"))
+    values = stage(largest_values(read_country_records(spark, data_dir)))
     # An indicator has at most one value per listed country and year, few enough for an exact `percentile`.
     quintiles = F.percentile("value", [part / N_CLASSES for part in range(1, N_CLASSES)])
     legends = values.groupBy(*INDICATOR).agg(

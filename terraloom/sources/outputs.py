@@ -45,9 +45,7 @@ class Outputs:
         table = self.table(name, rows.schema)
         return table.read() if reuse and table.exists() else self.save(name, rows)
 
-    def export_csv(
-        self, name: str, rows: DataFrame, split_by: Sequence[str] = (), compression: str = "none"
-    ) -> int:
+    def export_csv(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), compression: str = "none") -> int:
         """Replace the CSV files with header in `<name>_csv`. Nested columns are written as JSON text."""
         nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
         flat = rows.withColumns({column: F.to_json(column) for column in nested})

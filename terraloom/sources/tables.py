@@ -3,13 +3,21 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 
 _WRITE_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added)(?:-(?P<tag>.+))?")
+_LONGEST_NAME_BYTES = 64
+
+
+def _folder_name(column: str) -> Column:
+    """The value, or its start and a digest if it might be too long for a folder's name once escaped."""
+    text = F.col(column).cast("string")
+    shortened = F.concat(F.substring(text, 1, 12), F.lit("-"), F.md5(text))
+    return F.when(F.octet_length(text) > _LONGEST_NAME_BYTES, shortened).otherwise(text)
 
 
 class Table:
@@ -84,7 +92,7 @@ class Table:
         if self.schema is None:
             self.schema = rows.schema
         rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        subfolders = {f"by_{name}": F.col(name) for name in self._split_by}
+        subfolders = {f"by_{name}": _folder_name(name) for name in self._split_by}
         if subfolders:
             # Rebalancing gathers small values into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self._split_by).withColumns(subfolders)

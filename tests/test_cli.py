@@ -1,9 +1,11 @@
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from terraloom import cli
+from terraloom.jobs import all_jobs
 from tests.comparing import as_tuples
 
 
@@ -32,3 +34,9 @@ def test_sql_sees_the_input_tables_and_its_parameters(spark, awkward):
     query = "SELECT iso3 FROM countries WHERE name = ?"
     found = cli.sql(spark, awkward.data_dir, query=query, parameters=["Côte d'Or"])
     assert as_tuples(found) == [("BBB",)]
+
+
+def test_every_job_is_in_the_help_and_in_the_documentation():
+    listed = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    usage = cli.build_parser().format_help()
+    assert [name for name in all_jobs() if f"`{name}`" not in listed or name not in usage] == []

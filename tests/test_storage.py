@@ -80,6 +80,13 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
     assert table.exists() and ids(table) == []
 
 
+def test_any_text_can_name_a_subfolder(spark, out_dir):
+    rows = [(name,) for name in ("", None, "../up", "a=b*", "_hidden", "/" * 64, "é" * 350, "é" * 351)]
+    split = Table(spark, out_dir, split_by=["name"])
+    split.replace(frame(spark, rows, "name string"))
+    assert_same_rows(split.read(), rows)
+
+
 def test_insert_new_adds_each_unknown_key_once(spark, table):
     batches = [dated(spark, 1, 1, 2, 9), dated(spark, 2, 3, 3, 9), dated(spark)]
     assert [insert_new(table, batch, ["id"], ["day"], day="day") for batch in batches] == [3, 1, 0]
