@@ -2,56 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows
+from terraloom.scratch import stage
+
+_NEARLY_PERFECT = 1e-7
 
 
 def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, season: str, value: str) -> DataFrame:
-    """Per series, fit `value = trend * day + levels[season]`.
+    """Per series, fit `value = trend * day + levels[season]`, and stage the models.
 
     A model also has its `n_rows`, the `fewest_rows` of any season that occurs, and its `rmse` (divisor n).
-
-    Centring day and value within each season removes the levels from the problem and leaves one slope. Rows
-    are first reduced to one per day, so the calendar bounds the windows however many rows a series has.
     Where no season has two different days, the trend is 0 and `has_trend` false.
+
+    Centring day and value within each season removes the levels from the problem and leaves one slope, so a
+    few sums per season are all that is shuffled, however many rows a series has.
     """
-    days = rows.groupBy(*series, season, day).agg(
-        F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
+    seasons = rows.groupBy(*series, season).agg(
+        F.count("*").alias("n"),
+        (F.min(day) < F.max(day)).alias("spans_days"),
+        F.avg(day).alias("mid_day"),
+        F.avg(value).alias("mid_value"),
+        F.regr_sxx(value, day).alias("sxx"),
+        F.regr_sxy(value, day).alias("sxy"),
+        F.regr_syy(value, day).alias("syy"),
     )
-    n, trend = F.col("n"), F.zeroifnull("_trend")
-    in_season, in_series = Window.partitionBy(*series, season), Window.partitionBy(*series)
-    day_offset, value_offset = F.col(day) - F.col("_mid_day"), F.col("mean") - F.col("_mid_value")
-    residual = value_offset - trend * day_offset
-
-    def weighted(term: Column, window: WindowSpec) -> Column:
-        return F.sum(n * term).over(window) / F.sum(n).over(window)
-
-    seasons = {
-        "_season_rows": F.sum(n).over(in_season),
-        "_mid_day": weighted(F.col(day), in_season),
-        "_mid_value": weighted(F.col("mean"), in_season),
-    }
-    return (
-        days.repartition(*series)
-        .withColumns(seasons)
-        .withColumn(
-            "_trend",
-            F.try_divide(weighted(day_offset * value_offset, in_series), weighted(day_offset * day_offset, in_series)),
-        )
-        .groupBy(*series)
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.min("_season_rows").alias("fewest_rows"),
-            F.max(trend).alias("trend"),
-            F.max("_trend").isNotNull().alias("has_trend"),
-            F.map_from_entries(
-                F.collect_set(F.struct(season, F.col("_mid_value") - trend * F.col("_mid_day")))
-            ).alias("levels"),
-            F.sqrt(F.sum(n * (F.col("variance") + residual * residual)) / F.sum(n)).alias("rmse"),
+    has_trend = F.bool_or("spans_days")
+    trend = F.when(has_trend, F.sum("sxy") / F.sum("sxx")).otherwise(0.0)
+    unexplained = F.greatest(F.sum("syy") - trend * F.sum("sxy"), F.lit(0.0))
+    centres = F.map_from_entries(F.collect_list(F.struct(season, F.struct("mid_day", "mid_value"))))
+    models = stage(
+        seasons.groupBy(*series).agg(
+            F.sum("n").alias("n_rows"),
+            F.min("n").alias("fewest_rows"),
+            trend.alias("trend"),
+            has_trend.alias("has_trend"),
+            F.transform_values(centres, lambda _, centre: centre.mid_value - trend * centre.mid_day).alias("levels"),
+            F.sqrt(unexplained / F.sum("n")).alias("rmse"),
+            (unexplained < _NEARLY_PERFECT * F.sum("syy")).alias("_doubtful"),
         )
     )
+    doubtful = models.where("_doubtful")
+    if doubtful.isEmpty():
+        return models.drop("_doubtful")
+    # For a nearly perfect fit, the difference of sums above is mostly rounding error; measure its residuals.
+    error = F.sqrt(F.avg(seasonal_residual(day, season, value) ** 2))
+    measured = skew_safe_join(rows, doubtful, series).groupBy(*series).agg(error.alias("_measured"))
+    corrected = models.join(measured, list(series), "left").withColumn("rmse", F.coalesce("_measured", "rmse"))
+    return stage(corrected.drop("_doubtful", "_measured"))
 
 
 def seasonal_residual(day: str, season: str, value: str) -> Column:

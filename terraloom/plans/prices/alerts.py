@@ -19,7 +19,7 @@ ALERT_THRESHOLDS = (0.25, 1.0, 2.0)
 
 def rate_prices(prices: DataFrame) -> DataFrame:
     """Add each price's `deviation`, in root mean squared residuals, and `alert`; null in thin series."""
-    models = stage(fit(prices))
+    models = fit(prices)
     reliable = stage(models.join(well_covered(inliers(prices, models)), SERIES, "left_semi"))
     return (
         skew_safe_join(prices, reliable, SERIES, "left")

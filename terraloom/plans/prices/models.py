@@ -9,7 +9,6 @@ from terraloom.functions.numbers import is_finite
 from terraloom.jobs import job
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.regression import seasonal_residual, seasonal_trend_models
-from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
 
@@ -54,8 +53,8 @@ def well_covered(inlier_prices: DataFrame) -> DataFrame:
 def refitted_models(prices: DataFrame) -> DataFrame:
     """Models fitted to the inliers of a first fit, with their error over all prices."""
     every_month = (F.size("levels") == len(MONTHS)) & (F.col("fewest_rows") >= MIN_INLIERS_PER_MONTH)
-    models = stage(
-        fit(inliers(prices, stage(fit(prices))))
+    models = (
+        fit(inliers(prices, fit(prices)))
         .where(every_month & F.col("has_trend"))
         .select(*SERIES, F.col("n_rows").alias("n_inliers"), "trend", "levels")
     )

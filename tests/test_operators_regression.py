@@ -21,6 +21,13 @@ def test_seasonal_model_equals_least_squares_with_a_dummy_per_season(spark):
     assert model.rmse == pytest.approx(np.sqrt(squared_error / 500))
 
 
+@pytest.mark.parametrize("wobble", [0.0, 1e-4])
+def test_the_error_of_a_nearly_perfect_fit_is_not_lost_in_rounding(spark, wobble):
+    rows = [("s", day, day % 12, 1234.567 * day + sign * wobble) for day in range(5000) for sign in (1, -1)]
+    table = frame(spark, rows, "k string, day int, season int, v double")
+    assert seasonal_trend_models(table, ["k"], "day", "season", "v").first().rmse == pytest.approx(wobble, abs=1e-7)
+
+
 def test_holdout_score_uses_only_entities_that_the_fit_has_not_seen(spark):
     dice = np.random.default_rng(2)
     points = {f"e{n}": (x := dice.normal(), 2 * x + dice.normal()) for n in range(12)}
