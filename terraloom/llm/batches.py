@@ -17,10 +17,17 @@ PIECE_BYTES = 1 << 20
 _ROW_BYTES = 32
 
 
+def _byte_sizes(values: pa.Array) -> np.ndarray:
+    """Of each text, or of each list of texts."""
+    if pa.types.is_list(values.type):
+        return np.diff(offsets_of(_byte_sizes(values.values))[values.offsets.to_numpy()])
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text`, so that a task's memory doesn't depend on Spark's batch size."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        sizes = _byte_sizes(batch["text"]) + _ROW_BYTES
         numbers = (np.cumsum(sizes) - sizes) // PIECE_BYTES
         for start, end in pairwise([*run_starts(numbers), len(sizes)]):
             yield batch.slice(start, end - start)

@@ -5,13 +5,15 @@ union is the union of the sketches, and a short text can be looked for in one a
 sketches of a fixed size can't do. A sketch is an ascending array of distinct hashes.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.functions import ColumnOrName
-from terraloom.llm.batches import group_of, lists, pieces
+from terraloom.llm.batches import annotate, column, group_of, lists
 from terraloom.llm.shuffles import salted_join
 from terraloom.llm.words import Words
 from terraloom.scratch import stage
@@ -31,19 +33,27 @@ def _sketches(texts: pa.Array, shingle_words: int, scale: int) -> pa.Array:
     return lists(hashes[is_new], np.searchsorted(text_of[is_new], np.arange(len(texts) + 1)))
 
 
-def sketch(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
-    """The sketch of a whole text, with A-Z in lower case: about one in `scale` of its distinct shingles.
+def sketch_texts(
+    docs: DataFrame,
+    texts: Sequence[str] = ("text",),
+    keep: Sequence[str] = ("doc_id",),
+    shingle_words: int = SHINGLE_WORDS,
+    scale: int = SCALE,
+) -> DataFrame:
+    """The `keep` columns of each row, and for each of its `texts` columns the sketch `<name>_sketch`.
 
-    A text of fewer words is a single shingle. Null and empty texts have the empty sketch, and so may any text
-    of not many more than `scale` words. Equal texts have equal sketches.
+    A sketch holds about one in `scale` of the distinct shingles of the whole text, with A-Z in lower case. A text
+    of fewer words is a single shingle. Null and empty texts have the empty sketch, and so may any text of not many
+    more than `scale` words. Equal texts have equal sketches, repeated rows stay repeated, kept columns named like
+    the results are replaced, and an empty table gives an empty result.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def scaled_sketch(texts: pa.Array) -> pa.Array:
-        parts = (_sketches(piece["text"], shingle_words, scale) for piece in pieces([pa.record_batch({"text": texts})]))
-        return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks()
+    def compute(piece: pa.RecordBatch) -> list[pa.Array]:
+        sketches = _sketches(piece["text"].flatten(), shingle_words, scale)
+        return [sketches[at :: len(texts)] for at in range(len(texts))]
 
-    return scaled_sketch(text)
+    schema = ", ".join(f"`{name}_sketch` array<bigint>" for name in texts)
+    return annotate(docs, compute, schema, keep, text=F.array(*map(column, texts)))
 
 
 def merged(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -75,11 +85,11 @@ def as_hex(hashes: ColumnOrName) -> Column:
 def containment_in_corpus(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     """(doc_id, n_hashes, containment): how much of each of `docs` occurs anywhere in `corpus`.
 
-    Both need the column `sketch`. The corpus's merged sketch is kept as one row per hash, so it may be of any
+    Both need the column `text_sketch`. The corpus's merged sketch is kept as one row per hash, so it may be of any
     size. Rows with the same doc_id count as one document; one with an empty sketch has a null containment.
     """
-    known = corpus.select(F.explode("sketch").alias("hash")).distinct().withColumn("known", F.lit(True))
-    wanted = stage(docs.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct())
+    known = corpus.select(F.explode("text_sketch").alias("hash")).distinct().withColumn("known", F.lit(True))
+    wanted = stage(docs.select("doc_id", F.explode_outer("text_sketch").alias("hash")).distinct())
     counts = salted_join(wanted, known, "hash", "doc_id").groupBy("doc_id")
     n_hashes = F.count("hash")
     return counts.agg(n_hashes.alias("n_hashes"), F.try_divide(F.count("known"), n_hashes).alias("containment"))
