@@ -29,8 +29,9 @@ SITE_RULES = site_rules(
         ("block", "net", "/fr/"),
     ]
 )
-# Hosts that are blocked by their names unless a site rule speaks for them.
-SPAM_RULES = [Rule(glob, glob, "block") for glob in ("*casino**", "*-bets.**", "*-pills.**", "*.adult-**", "*spam-**")]
+# Parts of host names that get a page blocked unless a site rule speaks for it.
+SPAM_WORDS = ("adult-", "-bets", "casino", "-pills", "porn", "spam-")
+SPAM_RULES = [Rule(word, f"*{word}**", "block") for word in SPAM_WORDS]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,13 +74,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest site `rule` that fits its URL, or else by a `spam_pattern`."""
+    """Allow or block every page by the longest site `rule` that fits its URL, or else by a `spam_word`."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES + SPAM_RULES)
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
-    site_rule, spam_pattern = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
-    return judged.select(
-        "page_id", "host", "path", site_rule.alias("rule"), "verdict", spam_pattern.alias("spam_pattern")
-    )
+    site_rule, spam_word = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
+    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", spam_word.alias("spam_word"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class Sightings(NamedTuple):
         """For each sighting, the first and the last document of all with its key."""
         order = np.argsort(self.keys[:, 0])
         firsts = run_starts(self.keys[order, 0])
-        if self.keys.shape[1] > 1 and len(run_starts(self.keys[order, 1])) != len(firsts):
+        if self.keys.shape[1] > 1 and not np.array_equal(run_starts(self.keys[order, 1]), firsts):
             order = np.lexsort(self.keys.T)
             firsts = np.union1d(run_starts(self.keys[order, 0]), run_starts(self.keys[order, 1]))
         key_of = np.empty(len(order), np.int64)
