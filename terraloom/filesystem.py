@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on whichever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,26 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Every file below a folder, even empty and hidden ones: its relative path, epoch milliseconds and size."""
+        pending = [("", self._path)] if self.exists() else []
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._system.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName(), entry.getModificationTime(), entry.getLen()
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create(self, text: str) -> None:
         """Write a small new file. An existing file is an error."""
         stream = self._system.create(self._path, False)

@@ -1,6 +1,6 @@
 """Incremental loads into stored tables. Each changes its table in one write, so a rerun is always safe."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,22 +11,42 @@ from terraloom.functions.dates import day_of
 from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
-from terraloom.sources.tables import Table
+from terraloom.sources.tables import FILE, Table
 
-MOST_LISTED_DAYS = 1000
 
+def _in_any(spans: Sequence[Sequence[int]], day: str) -> Column:
+    if len(spans) > 1:
+        return _in_any(spans[: len(spans) // 2], day) | _in_any(spans[len(spans) // 2 :], day)
+    if not spans:
+        return F.lit(False)
+    first, last = (F.date_from_unix_date(F.lit(end)) for end in spans[0])
+    # An equality also lets Parquet skip by a file's dictionary of values.
+    return F.col(day) == first if spans[0][0] == spans[0][1] else F.col(day).between(first, last)
 
-def on_days_of(rows: DataFrame, day: str, margin: int = 0) -> Column:
-    """A filter that keeps at least the dates in the `day` column of `rows`, and `margin` days around them.
 
-    It lists them as constants, so Parquet skips the files of all other days, which it doesn't do for
-    filters on zoneless timestamps. Rows that span too many days to list give a filter that keeps everything.
+def on_days(numbers: Iterable[int], day: str, margin: int = 0) -> Column:
+    """A filter on the date column `day` for some days, counted from 1970, and `margin` days around them.
+
+    It states them as ranges of constants, so Parquet skips the files and pages of all other days, which it
+    doesn't do for filters on zoneless timestamps.
     """
-    found = rows.select(F.unix_date(day)).dropna().distinct().limit(MOST_LISTED_DAYS + 1).collect()
-    if len(found) > MOST_LISTED_DAYS:
-        return F.lit(True)
-    numbers = {number + step for (number,) in found for step in range(-margin, margin + 1)}
-    return F.col(day).isin([F.date_from_unix_date(F.lit(number)) for number in sorted(numbers)])
+    spans: list[list[int]] = []
+    for number in sorted(numbers):
+        if spans and number - margin <= spans[-1][1] + 1:
+            spans[-1][1] = number + margin
+        else:
+            spans.append([number - margin, number + margin])
+    return _in_any(spans, day)
+
+
+def on_days_of(rows: DataFrame, day: str, margin: int = 0) -> Column:
+    """`on_days` for the dates in the `day` column of `rows`."""
+    return on_days((number for (number,) in rows.select(F.unix_date(day)).dropna().distinct().collect()), day, margin)
+
+
+def day_digests(rows: DataFrame, day: str, key: str) -> DataFrame:
+    """Per day, the number of rows and a digest of their keys, which tell whether a day has changed."""
+    return rows.groupBy(day).agg(F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(key)).alias("digest"))
 
 
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
@@ -35,50 +55,61 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFra
 
 
 def first_unseen(
-    rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], day: str | None = None
+    rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
 ) -> DataFrame:
     """The first row by `order` of each key that the table lacks.
 
-    The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeats. If
-    equal keys imply equal dates in the column `day`, name it: only the rows' own days of the table are read.
+    The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeats. If equal
+    keys imply equal dates in a column, give its name, or a ready `on_days` filter, as `day`: only the rows' own
+    days of the table are read.
     """
     if not table.exists():
         return first_per_key(rows, key, order)
-    stored = table.read().where(on_days_of(rows, day)) if day else table.read()
+    stored = table.read()
+    if day is not None:
+        stored = stored.where(on_days_of(rows, day) if isinstance(day, str) else day)
     contenders = rows.withColumn("_is_new", F.lit(True)).unionByName(
         stored.select(*key, F.lit(False).alias("_is_new")), allowMissingColumns=True
     )
     return first_per_key(contenders, key, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
-def insert_new(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: str | None = None) -> int:
+def insert_new(
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
+) -> int:
     """Append the `first_unseen` rows, creating the table if it is absent. Returns their number."""
     return table.append(first_unseen(rows, table, key, order, day))
 
 
+def _without_keys(table: Table, keys: DataFrame) -> tuple[dict[str, int], DataFrame]:
+    """How many rows match `keys` in each file that has any, and the other rows of those files."""
+    stored = table.read_with_files()
+    hits = dict(stored.join(keys, keys.columns, "left_semi").groupBy(FILE).count().collect())
+    return hits, stored.where(F.col(FILE).isin(list(hits))).drop(FILE).join(keys, keys.columns, "left_anti")
+
+
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store `rows` in place of all stored rows with the same keys. The table is only rewritten if there are any."""
-    keys = rows.select(*key).distinct()
-    if not table.exists() or table.read().join(keys, list(key), "left_semi").isEmpty():
-        table.append(rows)
+    """Store `rows` in place of all stored rows with the same keys. Only files that hold such rows are rewritten."""
+    if table.exists():
+        hits, bystanders = _without_keys(table, stage(rows.select(*key).distinct()))
+        table.swap(hits, bystanders.unionByName(rows))
     else:
-        table.replace(table.read().join(keys, list(key), "left_anti").unionByName(rows))
+        table.append(rows)
 
 
 def delete_keys(table: Table, keys: DataFrame) -> int:
-    """Delete the rows that match one of `keys` in all its columns, and return their number."""
-    stored = table.read()
-    n_deleted = stored.join(keys, keys.columns, "left_semi").count()
-    if n_deleted:
-        table.replace(stored.join(keys, keys.columns, "left_anti"))
-    return n_deleted
+    """Delete the rows that match one of `keys` in all its columns, rewriting only their files. Returns their number."""
+    hits, bystanders = _without_keys(table, keys)
+    if hits:
+        table.swap(hits, bystanders)
+    return sum(hits.values())
 
 
 @dataclass(frozen=True)
 class Retention:
     """What a table keeps: rows from `not_before` on, and of those the newest `max_rows` in each `per` group.
 
-    Ties in `time` go to the smaller `ties` columns. With `new_first`, an arriving row outranks every stored one.
+    Ties in `time` go to the smaller `ties` columns. Rows that meet the condition `preferred` outrank all others.
     """
 
     time: str
@@ -86,7 +117,7 @@ class Retention:
     not_before: date | None = None
     ties: Sequence[str] = ()
     per: Sequence[str] = ()
-    new_first: bool = False
+    preferred: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -103,7 +134,7 @@ class LoadReport:
 
 def _newest(rows: DataFrame, retention: Retention) -> DataFrame:
     """Apply the row limit. Daily counts show which days lie wholly beyond it, and those are never sorted."""
-    priority = F.col("_is_new") if retention.new_first else F.lit(True)
+    priority = F.lit(True) if retention.preferred is None else retention.preferred
     day = F.struct(priority.alias("priority"), day_of(retention.time).alias("day"), *retention.per)
     so_far = Window.partitionBy(*(f"_day.{name}" for name in retention.per)).orderBy(F.desc("_day"))
     dated = rows.withColumn("_day", day)
@@ -121,12 +152,12 @@ def _newest(rows: DataFrame, retention: Retention) -> DataFrame:
 def load_and_prune(table: Table, arrivals: DataFrame | None, retention: Retention) -> LoadReport:
     """Add `arrivals`, which must not be stored yet, and enforce the retention.
 
-    The table is created if absent, and rewritten only if stored rows have to go.
+    The table is created if absent. Only the files that lose rows are rewritten.
     """
-    is_new = F.col("_is_new")
-    rows = table.read().withColumn("_is_new", F.lit(False))
+    is_new = F.col(FILE).isNull()
+    rows = table.read_with_files()
     if arrivals is not None:
-        rows = rows.unionByName(stage(arrivals.select(*table.schema.names)).withColumn("_is_new", F.lit(True)))
+        rows = rows.unionByName(stage(arrivals.select(*table.schema.names)), allowMissingColumns=True)
     young = F.col(retention.time) >= F.lit(retention.not_before) if retention.not_before else F.lit(True)
     tallies = {"previous": ~is_new, "offered": is_new, "young_stored": young & ~is_new, "young_new": young & is_new}
     previous, offered, young_stored, young_new, fullest = (
@@ -138,11 +169,13 @@ def load_and_prune(table: Table, arrivals: DataFrame | None, retention: Retentio
     )
     kept, kept_stored, kept_new = rows.where(young), young_stored, young_new
     if fullest > retention.max_rows:
-        kept = _newest(kept, retention)
+        kept = stage(_newest(kept, retention))
         kept_stored, kept_new = kept.agg(F.count_if(~is_new), F.count_if(is_new)).first()
 
     if kept_stored < previous:
-        table.replace(kept)
+        before, after = (side.where(~is_new).groupBy(FILE).count() for side in (rows, kept))
+        thinned = [name for name, _ in before.subtract(after).collect()]
+        table.swap(thinned, kept.where(is_new | F.col(FILE).isin(thinned)))
     elif kept_new or not table.exists():
         table.append(kept.where(is_new))
     return LoadReport(

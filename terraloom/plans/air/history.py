@@ -11,7 +11,7 @@ from terraloom.functions.numbers import finite, is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import job
 from terraloom.operators.loading import insert_new, on_days_of, upsert
-from terraloom.plans.air.readings import ARRIVAL, OBSERVATION, STATION, dated, located, read_readings
+from terraloom.plans.air.readings import ARRIVAL, BY_DAY, OBSERVATION, STATION, dated, located, read_readings
 from terraloom.scratch import stage
 from terraloom.sources.files import ORIGIN, json_documents, unreadable
 from terraloom.sources.inputs import SCHEMAS, landed
@@ -54,7 +54,7 @@ def load_history(readings: DataFrame, history: Table) -> int:
 def air_history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add located readings to the history table, never storing an observation twice."""
     outputs = Outputs(spark, out_dir)
-    history = outputs.table("air_history", HISTORY_SCHEMA)
+    history = outputs.table("air_history", HISTORY_SCHEMA, cluster_by=BY_DAY)
     outputs.report("air_history", new=load_history(read_readings(spark, data_dir), history))
     return history.read().drop("obs_date")
 
@@ -96,7 +96,7 @@ def air_backfill_tally(
     if last_file:
         readings = readings.where(F.col("file_date") <= F.lit(last_file))
     outputs = Outputs(spark, out_dir)
-    history = outputs.table("air_backfill", f"{SCHEMAS['air_readings']}, obs_date date")
+    history = outputs.table("air_backfill", f"{SCHEMAS['air_readings']}, obs_date date", cluster_by=BY_DAY)
     insert_new(history, storable(readings), OBSERVATION, ARRIVAL, day="obs_date")
 
     accepted = F.count_if(F.col("utc").isNotNull() & is_finite("latitude", "longitude"))
@@ -146,7 +146,7 @@ def air_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     # Reducing the dumps to the few candidates first, as a semi join, spares the dumps a shuffle.
     dumps = storable(read_readings(spark, data_dir)).where(on_days_of(candidates, "obs_date"))
     known = dumps.join(candidates, OBSERVATION, "left_semi").select(*OBSERVATION).distinct()
-    latest = outputs.table("air_latest", LATEST_SCHEMA)
+    latest = outputs.table("air_latest", LATEST_SCHEMA, cluster_by=BY_DAY)
     unknown = candidates.join(known, OBSERVATION, "left_anti")
     outputs.report("air_latest", new=insert_new(latest, unknown, OBSERVATION, PAGE_ORDER, day="obs_date"))
     return latest.read().drop("obs_date")

@@ -17,6 +17,7 @@ OBSERVATION = [*STATION, "parameter", "utc"]
 SERIES = ["location", "parameter"]
 SERIES_DAY = [*SERIES, "obs_date"]
 ARRIVAL = ["file_date", "line_id"]
+BY_DAY = ["obs_date"]
 
 
 @dataclass(frozen=True)

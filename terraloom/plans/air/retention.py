@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from terraloom.jobs import DEFAULT_RUN_DATE, job
 from terraloom.operators.joins import skew_safe_join
-from terraloom.operators.loading import Retention, load_and_prune, not_yet_stored
-from terraloom.plans.air.readings import SERIES, read_readings, without_repeats
+from terraloom.operators.loading import Retention, day_digests, load_and_prune, not_yet_stored, on_days_of
+from terraloom.plans.air.readings import BY_DAY, SERIES, dated, read_readings, without_repeats
 from terraloom.scratch import stage
 from terraloom.sources.outputs import Outputs
 
-RECENT_SCHEMA = "line_id bigint, parameter string, location string, utc timestamp_ntz, value double, file_date date"
+RECENT_SCHEMA = """
+    line_id bigint, parameter string, location string, utc timestamp_ntz, value double, file_date date,
+    obs_date date"""
 
 
 @job
@@ -30,9 +32,9 @@ def air_history_retention(
 
     Readings that have reached the dumps since the last run are taken in by the same write.
     """
-    readings = without_repeats(read_readings(spark, data_dir))
+    readings = dated(without_repeats(read_readings(spark, data_dir)))
     outputs = Outputs(spark, out_dir)
-    stored = outputs.table("air_recent", RECENT_SCHEMA)
+    stored = outputs.table("air_recent", RECENT_SCHEMA, split_by=BY_DAY)
     arrivals = None
     if stored.exists():
         arrivals = not_yet_stored(readings, stored, [*SERIES, "utc"])
@@ -41,24 +43,33 @@ def air_history_retention(
     not_before = run_date - timedelta(days=max_age_days)
     retention = Retention("utc", max_rows, not_before, ties=["line_id"], per=["parameter"])
     outputs.report("air_recent", **asdict(load_and_prune(stored, arrivals, retention)))
-    return stored.read().drop("file_date")
+    return stored.read().drop("file_date", "obs_date")
 
 
 @job
 def air_make_room(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_rows: int = 10_000
 ) -> DataFrame:
-    """Fit the newest dump into size-limited tables, pushing out the oldest stored readings to make room."""
+    """Fit the newest dump into size-limited tables, pushing out the oldest stored readings to make room.
+
+    Earlier dumps that no run has seen yet, or that have grown since, are taken in too, but without priority.
+    """
     readings = read_readings(spark, data_dir)
-    is_new = F.col("file_date") == F.lit(readings.agg(F.max("file_date")).first()[0])
+    dumps = stage(day_digests(readings, "file_date", "line_id"))
+    is_new = F.col("file_date") == F.lit(dumps.agg(F.max("file_date")).first()[0])
     outputs = Outputs(spark, out_dir)
-    stored = outputs.table("air_limited", RECENT_SCHEMA)
-    if not stored.exists():
-        stored.append(without_repeats(readings.where(~is_new)))
-    # A reading in the newest dump is only new if no earlier dump had it, even one that has been pruned since.
+    stored = outputs.table("air_limited", RECENT_SCHEMA, split_by=BY_DAY)
+    seen = outputs.table("air_limited_dumps", dumps.schema)
+    is_offered = is_new
+    if stored.exists():
+        is_offered |= on_days_of(dumps.subtract(seen.read()), "file_date")
+    else:
+        stored.append(dated(without_repeats(readings.where(~is_new))))
+    # An offered reading only counts if no earlier dump had it, even one that has been pruned since.
     key = [*SERIES, "utc"]
-    all_copies = skew_safe_join(readings, stage(readings.where(is_new).select(*key).distinct()), key, "left_semi")
-    arrivals = not_yet_stored(without_repeats(all_copies).where(is_new), stored, key)
-    retention = Retention("utc", max_rows, ties=["line_id"], per=["parameter"], new_first=True)
+    all_copies = skew_safe_join(readings, stage(readings.where(is_offered).select(*key).distinct()), key, "left_semi")
+    arrivals = not_yet_stored(dated(without_repeats(all_copies).where(is_offered)), stored, key)
+    retention = Retention("utc", max_rows, ties=["line_id"], per=["parameter"], preferred=is_new)
     outputs.report("air_limited", **asdict(load_and_prune(stored, arrivals, retention)))
+    seen.replace(dumps)
     return stored.read().select("line_id", "parameter", "location", "utc", is_new.alias("is_new"))

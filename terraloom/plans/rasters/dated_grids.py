@@ -13,6 +13,7 @@ from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
+from terraloom.sources.tables import FILE
 
 GRID = ["layer", "asset_date"]
 TIME_STEP = ["layer", "time_units", "time_offset"]
@@ -59,7 +60,8 @@ def raster_collection_refresh(
         .select(*collection.schema.names)
     )
     if counts.removed:
-        collection.replace(collection.read().join(grids.where(is_wanted), GRID, "left_semi").unionByName(arrivals))
+        expired = collection.read_with_files().join(grids.where(~is_wanted), GRID, "left_semi")
+        collection.swap([name for (name,) in expired.select(FILE).distinct().collect()], arrivals)
     elif counts.new or not collection.exists():
         collection.append(arrivals)
     outputs.report("grid_collection", **counts.asDict())

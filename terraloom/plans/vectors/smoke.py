@@ -49,7 +49,7 @@ def smoke_polygon_connector(
     """Store the plumes of the past days that the table lacks, then expire old days and cap the table."""
     first_day, last_day = run_date - timedelta(days=max_age_days), run_date - timedelta(days=1)
     outputs = Outputs(spark, out_dir)
-    table = outputs.table("smoke_plumes", PLUME_SCHEMA)
+    table = outputs.table("smoke_plumes", PLUME_SCHEMA, cluster_by=["file_date"])
     published = _plumes(spark, data_dir).where(F.col("file_date").between(first_day, last_day))
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("file_date"))
     days_at_hand = published.select("file_date").union(table.read().select("file_date")).distinct()

@@ -16,14 +16,12 @@ _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_s
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="terraloom-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -31,8 +31,14 @@ class Outputs:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
 
-    def table(self, name: str, schema: str | StructType | None = None, split_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, split_by=split_by)
+    def table(
+        self,
+        name: str,
+        schema: str | StructType | None = None,
+        split_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, split_by=split_by, cluster_by=cluster_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` and return the stored rows, so that later steps don't recompute them."""

@@ -1,7 +1,9 @@
 """Output folders that are safe to write while they are being read, and safe to stop writing at any time."""
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +11,38 @@ from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 
-_WRITE_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added)(?:-(?P<tag>.+))?")
+FILE = "_file"
+INDEX = "_index.json"
+_RETIRED = "_retired.json"
+_WRITE_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added|swapped)(?:-(?P<tag>.+))?")
 _LONGEST_NAME_BYTES = 64
+_UNFIT_FOR_NAMES = r"[^\p{L}\p{N} ._-]"
+# Readers skip Parquet pages by their smallest and largest values, so clustered tables get short ones.
+_CLUSTERED_OPTIONS = {"parquet.page.row.count.limit": "2000"}
 
 
 def _folder_name(column: str) -> Column:
-    """The value, or its start and a digest if it might be too long for a folder's name once escaped."""
+    """The value, or its start and a digest if it is null, empty, long or has characters that need escaping."""
     text = F.col(column).cast("string")
-    shortened = F.concat(F.substring(text, 1, 12), F.lit("-"), F.md5(text))
-    return F.when(F.octet_length(text) > _LONGEST_NAME_BYTES, shortened).otherwise(text)
+    fits = F.octet_length(text).between(1, _LONGEST_NAME_BYTES) & ~text.rlike(_UNFIT_FOR_NAMES)
+    start = F.regexp_replace(F.substring(text, 1, 12), _UNFIT_FOR_NAMES, "_")
+    return F.when(fits, text).otherwise(F.concat_ws("-", start, F.md5(F.coalesce(text, F.lit("")))))
+
+
+def _file_name(n_levels: int) -> Column:
+    return F.substring_index("_metadata.file_path", "/", -n_levels)
 
 
 class Table:
     """A table kept as numbered folders, one per write, such as `00000001-full` and `00000002-added`.
 
-    Its rows are those of the newest complete `full` folder and of the complete `added` folders after it.
-    A folder is complete once Spark has put `_SUCCESS` into it, so each write counts wholly or not at all,
-    and a table can be replaced by a query over itself. Nothing is ever deleted: `superseded()` names the
-    folders that housekeeping may remove. A table expects one writer at a time.
+    Its rows are those of the newest complete `full` folder and of the complete folders after it, less the
+    files that a `swapped` folder has taken the place of. A folder is complete once it has `_SUCCESS`, so each
+    write counts wholly or not at all, and a table can be replaced by a query over itself. Nothing is ever
+    deleted: `superseded()` names what housekeeping may remove. A table expects one writer at a time.
 
-    `split_by` gives each value of those columns a subfolder of its own; the columns stay in the files too.
+    `split_by` gives each value of those columns a subfolder of its own, which the write's `_index.json` names;
+    the columns stay in the files too. `cluster_by` keeps equal values together without a file for each.
     """
 
     def __init__(
@@ -38,6 +52,7 @@ class Table:
         schema: str | StructType | None = None,
         *,
         split_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
@@ -45,18 +60,19 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._split_by = split_by
+        self._cluster_by = cluster_by
         self._format = file_format
-        self._options = dict(options or {})
+        self._options = {**(_CLUSTERED_OPTIONS if cluster_by else {}), **(options or {})}
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first."""
         return [f"{self.path}/{write.string}" for write in self._current_writes()]
 
     def superseded(self) -> list[str]:
-        """The folders that a later full write has replaced."""
+        """The folders that a later full write has replaced, and the files that were swapped out."""
         current = self._current_writes()
-        older = [write for write in self._writes() if current and write.string < current[0].string]
-        return [f"{self.path}/{write.string}" for write in older]
+        older = [write.string for write in self._writes() if current and write.string < current[0].string]
+        return [f"{self.path}/{name}" for name in [*older, *map(unquote, self._retired(current))]]
 
     def exists(self) -> bool:
         return self._last_write() is not None
@@ -68,14 +84,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes don't affect the result."""
-        folders = self.folders()
-        if not folders:
+        return self.read_with_files().drop(FILE)
+
+    def read_with_files(self) -> DataFrame:
+        """The rows with the `_file` that each lies in, by which `swap` knows it."""
+        writes = self._current_writes()
+        if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"There is no table at {self.path}.")
             blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*blank).limit(0)
+            return self.spark.range(1).select(*blank, F.lit("").alias(FILE)).limit(0)
         reader = self.spark.read.options(recursiveFileLookup=True, **self._options)
-        return reader.load(folders, self._format, self.schema)
+        rows = reader.load([f"{self.path}/{write.string}" for write in writes], self._format, self.schema)
+        retired = self._retired(writes)
+        for n_slashes in {name.count("/") for name in retired}:
+            rows = rows.where(~_file_name(n_slashes + 1).isin(retired))
+        return rows.withColumn(FILE, _file_name(len(self._split_by) + 2))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows, creating the table with its declared schema if it is absent. Returns their number."""
@@ -85,28 +109,56 @@ class Table:
         """Make `rows` the whole table. Returns their number."""
         return self._write(rows, "full", tag)
 
+    def swap(self, files: Collection[str], rows: DataFrame) -> int:
+        """Put `rows` in the place of some stored files, leaving all other files as they are. Returns their number."""
+        return self._write(rows, "swapped", None, files) if files else self.append(rows)
+
     def clear(self) -> None:
         self.replace(self.read().limit(0))
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, retired: Collection[str] = ()) -> int:
         if self.schema is None:
             self.schema = rows.schema
         rows = rows.select(*self.schema.names).to(self.schema.toNullable())
+        if together := [*self._split_by, *self._cluster_by]:
+            # Rebalancing gathers small values into one file each and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *together)
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(*together)
         subfolders = {f"by_{name}": _folder_name(name) for name in self._split_by}
+        figures = [F.count("*").alias("rows")]
         if subfolders:
-            # Rebalancing gathers small values into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self._split_by).withColumns(subfolders)
+            texts = [F.col(name).cast("string") for name in [*self._split_by, *subfolders]]
+            figures.append(F.to_json(F.sort_array(F.collect_set(F.array(*texts)))).alias("places"))
         number = max((int(write["number"]) for write in self._writes()), default=0) + 1
-        folder = "-".join(filter(None, [f"{number:08d}", kind, tag]))
+        folder = f"{self.path}/" + "-".join(filter(None, [f"{number:08d}", kind, tag]))
         written = Observation()
         (
-            rows.observe(written, F.count("*").alias("rows"))
+            rows.withColumns(subfolders)
+            .observe(written, *figures)
             .write.options(**self._options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{folder}", self._format, partitionBy=list(subfolders) or None)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .save(folder, self._format, partitionBy=list(subfolders) or None)
         )
+        if subfolders:
+            Location(self.spark, f"{folder}/{INDEX}").create(self._index(written.get["places"]))
+        if retired:
+            Location(self.spark, f"{folder}/{_RETIRED}").create(json.dumps(sorted(retired)))
+        Location(self.spark, f"{folder}/_SUCCESS").create("")
         return written.get["rows"]
 
+    def _index(self, places: str) -> str:
+        """JSON that maps each subfolder to the values it holds."""
+        index = {}
+        for place in json.loads(places):
+            names = zip(self._split_by, place[len(self._split_by) :])
+            index["/".join(f"by_{column}={name}" for column, name in names)] = dict(zip(self._split_by, place))
+        return json.dumps(index, indent=1)
+
+    def _retired(self, writes: Sequence[re.Match]) -> list[str]:
+        lists = (f"{self.path}/{write.string}/{_RETIRED}" for write in writes if write["kind"] == "swapped")
+        return [name for path in lists for name in json.loads(Location(self.spark, path).read())]
+
     def _writes(self) -> list[re.Match]:
         return list(filter(None, map(_WRITE_FOLDER.fullmatch, Location(self.spark, self.path).children())))
 

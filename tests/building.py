@@ -40,6 +40,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Parquet hands over for a plain filtered read."""
+    fresh = rows.select("*")
+    fresh.collect()
+    return fresh._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def reports(out_dir: str, name: str) -> list[dict]:
     """The figures that the runs so far have reported, oldest first."""
     return [json.loads(path.read_text()) for path in sorted(Path(out_dir, "reports").glob(f"{name}-*.json"))]

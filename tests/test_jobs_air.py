@@ -1,9 +1,11 @@
 from datetime import date, datetime, timedelta
 
+from terraloom.operators.loading import on_days
 from terraloom.plans.air.history import air_backfill_tally, air_history_load
 from terraloom.plans.air.retention import air_history_retention, air_make_room
+from terraloom.sources.outputs import Outputs
 from tests.awkward_rows import NOON, numbered, reading
-from tests.building import Run
+from tests.building import Run, rows_scanned
 from tests.comparing import assert_matches_sql, assert_near_quantile, query
 
 
@@ -83,3 +85,17 @@ def test_class_breaks_are_within_their_rank_error(sample, awkward):
             assert (row["n_values"], row["min_value"], row["max_value"]) == (len(values), min(values), max(values))
             for percent in (20, 40, 60, 80):
                 assert_near_quantile(row[f"q{percent}"], values, percent / 100)
+
+
+def test_dumps_that_no_run_has_seen_are_kept_if_there_is_room(spark, make_data, out_dir):
+    rows = numbered([reading("A", datetime(2017, 12, day), 1.0) for day in (27, 28, 29, 30, 31)], "line_id")
+    air_make_room(spark, make_data(air_readings=rows[1:3]), out_dir)
+    run = Run.of(air_make_room, spark, make_data(air_readings=rows), out_dir)
+    assert run.values("utc", "is_new") == [(row["utc"], row is rows[-1]) for row in rows]
+
+
+def test_one_day_of_a_bulk_load_is_read_without_the_others(spark, data_root, out_dir):
+    air_history_load(spark, str(data_root / "sf0.1"), out_dir)
+    history = Outputs(spark, out_dir).table("air_history").read()
+    one_day = history.where(on_days([(date(2017, 12, 1) - date(1970, 1, 1)).days], "obs_date"))
+    assert 0 < rows_scanned(one_day) < 2 * one_day.count() < history.count() / 20

@@ -1,5 +1,6 @@
 """Stored tables, incremental loads, scratch space and input formats."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
 from terraloom.operators.loading import (
-    MOST_LISTED_DAYS,
     LoadReport,
     Retention,
     delete_keys,
@@ -23,10 +23,10 @@ from terraloom.sources.files import read_delimited, read_folder
 from terraloom.sources.inputs import SCHEMAS, read_input
 from terraloom.sources.outputs import Outputs
 from terraloom.sources.sheets import cells_from_csv
-from terraloom.sources.tables import Table
+from terraloom.sources.tables import INDEX, Table
 from terraloom.streaming.keyed_table import KeyedTable
 from tests.awkward_rows import landed_rows
-from tests.building import frame, newest_write, stored_rows
+from tests.building import frame, newest_write, rows_scanned, stored_rows
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id int, day date"
@@ -85,6 +85,12 @@ def test_any_text_can_name_a_subfolder(spark, out_dir):
     split = Table(spark, out_dir, split_by=["name"])
     split.replace(frame(spark, rows, "name string"))
     assert_same_rows(split.read(), rows)
+    write = Path(split.folders()[0])
+    index = json.loads((write / INDEX).read_text())
+    assert len(index) == len(rows) and all(stored_rows(write / folder) == [held] for folder, held in index.items())
+    assert delete_keys(split, frame(spark, rows[2:], "name string")) == len(rows) - 2
+    assert_same_rows(Table(spark, out_dir).read(), rows[:2])
+    assert [Path(path).is_file() for path in split.superseded()] == [True] * (len(rows) - 2)
 
 
 def test_insert_new_adds_each_unknown_key_once(spark, table):
@@ -98,21 +104,27 @@ def test_files_of_other_days_are_not_read(spark, table):
         table.append(dated(spark, day))
     near = table.read().where(on_days_of(dated(spark, 2, 9), "day", margin=1))
     assert sorted(row.id for row in near.collect()) == [1, 9]
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 2
+    assert rows_scanned(near) == 2
 
 
-def test_too_many_days_to_list_keep_everything(spark):
-    many = spark.range(MOST_LISTED_DAYS + 1).selectExpr("date_from_unix_date(int(id)) AS day")
-    assert dated(spark, 1).where(on_days_of(many, "day")).count() == 1
+def test_any_number_of_days_is_filtered_exactly(spark):
+    days = spark.range(3000).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    assert days.where(on_days_of(days.where("id % 10 < 7"), "day")).count() == 2100
 
 
-def test_upsert_rewrites_the_table_only_if_keys_overlap(spark, table):
+def test_upsert_rewrites_only_the_files_with_its_keys(spark, table):
     upsert(table, dated(spark, 1), ["day"])
-    upsert(table, dated(spark, 2), ["day"])
-    assert len(table.folders()) == 2
+    upsert(table, dated(spark, 2, 3).coalesce(1), ["day"])
     upsert(table, dated(spark, 2).withColumn("id", F.lit(20)), ["day"])
-    assert ids(table) == [1, 20]
+    assert ids(table) == [1, 3, 20]
+    assert sorted(row["id"] for row in stored_rows(Path(table.folders()[-1]))) == [3, 20]
+
+
+def test_expiring_a_day_rewrites_no_other(spark, out_dir):
+    table = Table(spark, out_dir, SCHEMA, split_by=["day"])
+    table.append(dated(spark, 1, 2, 3))
+    load_and_prune(table, dated(spark, 4), Retention("day", max_rows=9, not_before=date(2017, 1, 2)))
+    assert ids(table) == [2, 3, 4] and [row["id"] for row in stored_rows(Path(table.folders()[-1]))] == [4]
 
 
 def test_rows_are_deleted_by_key_once(spark, table):
@@ -132,7 +144,7 @@ def test_retention_by_age_and_count(spark, table):
     assert load_and_prune(table, dated(spark, 3), retention).new == 0
     assert table.folders() == folders
 
-    load_and_prune(table, dated(spark, 3), Retention("day", max_rows=3, new_first=True))
+    load_and_prune(table, dated(spark, 3), Retention("day", max_rows=3, preferred=F.col("id") == 3))
     assert ids(table) == [3, 8, 9]
 
 
@@ -202,7 +214,7 @@ def test_a_real_folder_reads_as_landed_files(spark, tmp_path):
 
 def test_exported_sheets_become_cells(spark):
     files = spark.createDataFrame(landed_rows({"book/AAA.csv": 'a,,"b\nc"\n\n,d'}), SCHEMAS["landed_files"])
-    cells = cells_from_csv(files, "wide")
+    cells = cells_from_csv(files, "wide").drop("file_path")
     assert cells.columns == frame(spark, [], SCHEMAS["sheet_cells"]).columns
     expected = [("AAA", 0, 0, "a"), ("AAA", 0, 2, "b\nc"), ("AAA", 2, 1, "d")]
     assert_same_rows(cells.drop("book_id", "kind"), expected)
