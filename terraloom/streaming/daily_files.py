@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
 from terraloom.functions.dates import day_of
-from terraloom.operators.loading import not_yet_stored
-from terraloom.plans.air.readings import read_readings
+from terraloom.operators.loading import day_digests, on_days_of
+from terraloom.plans.air.readings import ARRIVAL, read_readings
 from terraloom.sources.inputs import SCHEMAS
 from terraloom.sources.outputs import Outputs
 
 MAX_DELAY_DAYS = 10
 DAYS_PER_BATCH = 31
+# Spark ignores files stamped this much earlier than the newest it has seen, which would lose backfills.
+_NO_AGE_LIMIT = "10000000d"
 
 
 def is_timely() -> Column:
@@ -36,6 +38,7 @@ class DailyFiles:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS["air_readings"]).option("recursiveFileLookup", True)
+        reader = reader.option("maxFileAge", _NO_AGE_LIMIT)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.folder)
@@ -44,15 +47,25 @@ class DailyFiles:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
-def archived_deliveries(outputs: Outputs, data_dir: str, days_per_batch: int) -> Iterator[DailyFiles]:
+def archived_deliveries(
+    outputs: Outputs, data_dir: str, days_per_batch: int, after: str = ""
+) -> Iterator[tuple[str, DailyFiles]]:
     """The archived readings as the daily files they came in, a few whole days at a time, oldest first.
 
     Files that were written together can't be ordered by their modification times, so each delivery names its
-    days. A day is laid out once per output folder; a later run adds the days that have been archived since.
+    days. It comes with a rising mark; given as `after`, that skips it and all before it. A row is laid out once
+    per output folder, for all streams; a later run adds what has been archived since, to whichever day.
     """
     archive = outputs.table("daily_files", SCHEMAS["air_readings"], split_by=["file_date"])
-    archive.append(not_yet_stored(read_readings(outputs.spark, data_dir), archive, ["file_date"]))
+    readings = read_readings(outputs.spark, data_dir)
+    if archive.exists():
+        given, laid_out = (day_digests(rows, "file_date", "line_id") for rows in (readings, archive.read()))
+        changed = on_days_of(given.subtract(laid_out), "file_date")
+        readings = readings.where(changed).join(archive.read().where(changed), ARRIVAL, "left_anti")
+    archive.append(readings)
     for folder in archive.folders():
-        days = [name for name in Location(outputs.spark, folder).children() if "=" in name]
+        write = folder.rpartition("/")[2]
+        days = [name for name in Location(outputs.spark, folder).children() if "=" in name and write + name > after]
         for first in range(0, len(days), days_per_batch):
-            yield DailyFiles(folder + "/{" + ",".join(days[first : first + days_per_batch]) + "}")
+            delivered = days[first : first + days_per_batch]
+            yield write + delivered[-1], DailyFiles(folder + "/{" + ",".join(delivered) + "}")

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from terraloom.filesystem import Location
 from terraloom.scratch import scratch_scope
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DailyFiles, archived_deliveries
@@ -50,7 +51,10 @@ class Follower(ABC):
         )
 
     def replay(self, data_dir: str, days_per_batch: int) -> DataFrame:
-        """Stream the archived readings through, oldest file first, and return the final result."""
-        for files in archived_deliveries(self.outputs, data_dir, days_per_batch):
+        """Stream those archived readings through that no earlier run has, oldest first, and return the result."""
+        spark, marks = self.outputs.spark, f"{self.outputs.folder}/checkpoints/{self.name}_replayed"
+        finished = max(Location(spark, marks).children(), default="")
+        for mark, files in archived_deliveries(self.outputs, data_dir, days_per_batch, after=finished):
             self.follow(files).awaitTermination()
+            Location(spark, f"{marks}/{mark}").create("")
         return self.result()

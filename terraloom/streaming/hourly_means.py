@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terraloom.jobs import job
 from terraloom.operators.loading import insert_new, on_days_of
-from terraloom.plans.air.readings import ARRIVAL, dated, measured
+from terraloom.plans.air.readings import ARRIVAL, BY_DAY, dated, measured
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
@@ -32,7 +32,7 @@ class HourlyMeans(Follower):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.counted = outputs.table("hourly_readings", COUNTED_SCHEMA)
+        self.counted = outputs.table("hourly_readings", COUNTED_SCHEMA, cluster_by=BY_DAY)
         self.means = KeyedTable(outputs, self.name, MEANS_SCHEMA, HOUR)
 
     def prepare(self, readings: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terraloom.functions.dates import day_of
 from terraloom.functions.numbers import is_finite
 from terraloom.jobs import job
-from terraloom.operators.loading import insert_new
+from terraloom.operators.loading import insert_new, on_days
 from terraloom.plans.air.history import storable
-from terraloom.plans.air.readings import ARRIVAL, OBSERVATION
+from terraloom.plans.air.readings import ARRIVAL, BY_DAY, OBSERVATION
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
@@ -22,15 +23,16 @@ class Ingest(Follower):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.history = outputs.table(self.name, LIVE_HISTORY_SCHEMA)
+        self.history = outputs.table(self.name, LIVE_HISTORY_SCHEMA, cluster_by=BY_DAY)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.withColumn("accepted", is_timely() & is_finite("latitude", "longitude"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        accepted_days = F.collect_set(F.when(F.col("accepted"), F.unix_date(day_of("utc"))))
+        n_rows, n_accepted, days = batch.agg(F.count("*"), F.count_if("accepted"), accepted_days).first()
         accepted = storable(batch.where("accepted")).select("line_id", *self.history.schema.names)
-        new = insert_new(self.history, accepted, OBSERVATION, ARRIVAL, day="obs_date")
-        n_rows, n_accepted = batch.agg(F.count("*"), F.count_if("accepted")).first()
+        new = insert_new(self.history, accepted, OBSERVATION, ARRIVAL, day=on_days(days, "obs_date"))
         self.outputs.report(self.name, batch=batch_id, accepted=n_accepted, refused=n_rows - n_accepted, new=new)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from terraloom.jobs import job
 from terraloom.operators.loading import on_days_of
 from terraloom.plans.air.readings import (
+    BY_DAY,
     DEFAULT_RULES,
     SERIES,
     SERIES_DAY,
@@ -45,7 +46,7 @@ class Outliers(Follower):
     def __init__(self, outputs: Outputs, rules: QualityRules = DEFAULT_RULES):
         super().__init__(outputs)
         self.rules = rules
-        self.readings = outputs.table("judged_readings", READING_SCHEMA)
+        self.readings = outputs.table("judged_readings", READING_SCHEMA, cluster_by=BY_DAY)
         self.deliveries = outputs.table("judged_deliveries", DELIVERY_SCHEMA)
         self.outliers = KeyedTable(outputs, self.name, READING_SCHEMA, ["obs_date", "line_id"])
 

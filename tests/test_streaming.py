@@ -124,3 +124,20 @@ def test_a_replay_that_stopped_midway_resumes(spark, make_data, out_dir):
         failing.replay(data_dir, days_per_batch=1)
     resumed = Coverage(Outputs(spark, out_dir)).replay(data_dir, days_per_batch=4)
     assert_matches_sql(resumed, "stream_daily_coverage", data_dir)
+
+
+def test_a_file_stamped_a_month_ago_is_counted(spark, make_data, tmp_path, out_dir):
+    coverage = Coverage(Outputs(spark, out_dir))
+    coverage.follow(drop_files(tmp_path / "in", FILE_DATES[:-1])).awaitTermination()
+    files = drop_files(tmp_path / "in", FILE_DATES[-1:])
+    os.utime(max((tmp_path / "in").iterdir()), (1e9 - 30 * 86400,) * 2)
+    coverage.follow(files).awaitTermination()
+    assert_matches_sql(coverage.result(), "stream_daily_coverage", make_data(air_readings=READINGS))
+
+
+def test_rows_added_to_replayed_days_arrive_and_finished_days_are_skipped(spark, make_data, out_dir):
+    coverage, data_dir = Coverage(Outputs(spark, out_dir)), make_data(air_readings=READINGS)
+    coverage.replay(make_data(air_readings=READINGS[::2]), days_per_batch=9)
+    assert_matches_sql(coverage.replay(data_dir, days_per_batch=9), "stream_daily_coverage", data_dir)
+    coverage.follow = lambda files: pytest.fail("a finished delivery was started again")
+    assert_matches_sql(coverage.replay(data_dir, days_per_batch=2), "stream_daily_coverage", data_dir)
