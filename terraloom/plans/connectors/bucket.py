@@ -7,12 +7,12 @@ from terraloom.functions.numbers import readable_size
 from terraloom.jobs import job
 from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.matching import substring_join
-from terraloom.sources.inputs import code_list, read_input
+from terraloom.sources.inputs import code_list, landed_listing
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing without its folder markers."""
-    return read_input(spark, data_dir, "landed_files").drop("body").where(~F.col("file_path").endswith("/"))
+    return landed_listing(spark, data_dir).where(~F.col("file_path").endswith("/"))
 
 
 def _usage() -> list[Column]:

@@ -7,8 +7,8 @@ from terraloom.functions.classes import right_closed_bin
 from terraloom.functions.grids import Grid
 from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
-from terraloom.sources.files import numbered_lines, split_fields
-from terraloom.sources.inputs import landed
+from terraloom.sources.files import split_fields
+from terraloom.sources.inputs import landed_lines
 from terraloom.sources.outputs import Outputs
 
 SAMPLE_FIELDS = {"obs_year": "int", "latitude": "double", "longitude": "double", "depth": "double", "ph": "double"}
@@ -20,12 +20,12 @@ OCEAN_GRID = Grid.world(1.0)
 CELL = ["grid_row", "grid_col"]
 
 
-def gridded_samples(files: DataFrame) -> DataFrame:
+def gridded_samples(lines: DataFrame) -> DataFrame:
     """(obs_year, grid_row, grid_col, depth_bin, ph) for each complete sample within the grid and the classes."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     row, col = OCEAN_GRID.cell_of(longitude, latitude)
     return (
-        split_fields(numbered_lines(files), ",", SAMPLE_FIELDS)
+        split_fields(lines, ",", SAMPLE_FIELDS)
         .where((F.col("n_fields") == len(SAMPLE_FIELDS)) & (F.col("ph") != NOT_MEASURED))
         .where((latitude >= -90) & (latitude < 90) & (longitude >= -180) & (longitude < 180))
         .withColumn("depth_bin", right_closed_bin("depth", DEPTH_EDGES))
@@ -38,7 +38,7 @@ def gridded_samples(files: DataFrame) -> DataFrame:
 def ocean_depth_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the pH samples per year, cell and depth class."""
     return (
-        gridded_samples(landed(spark, data_dir, "ocean"))
+        gridded_samples(landed_lines(spark, data_dir, "ocean"))
         .groupBy("obs_year", *CELL, "depth_bin")
         .agg(F.count("*").alias("n_samples"), F.avg("ph").alias("mean_ph"))
     )
@@ -50,7 +50,7 @@ def ocean_full_grid(spark: SparkSession, data_dir: str, out_dir: str | None = No
     bins = range(len(DEPTH_EDGES) - 1)
     bands = (F.coalesce(F.col("means")[depth_bin], F.lit(NO_SAMPLES)) for depth_bin in bins)
     sampled = (
-        gridded_samples(landed(spark, data_dir, "ocean"))
+        gridded_samples(landed_lines(spark, data_dir, "ocean"))
         .groupBy(*CELL, "depth_bin")
         .agg(F.avg("ph").alias("ph"))
         .groupBy(*CELL)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from terraloom.jobs import job
 from terraloom.operators.reshape import repeat_along
-from terraloom.sources.files import fixed_width_fields, numbered_lines
-from terraloom.sources.inputs import code_list, landed
+from terraloom.sources.files import fixed_width_fields
+from terraloom.sources.inputs import code_list, landed_lines
 from terraloom.sources.outputs import Outputs
 
 FIELD_WIDTHS = {"country_code": 3, "census_year": 4, "region": 9, "industry_code": 3}
@@ -15,14 +15,13 @@ RECORD_WIDTH = sum(FIELD_WIDTHS.values())
 SAMPLE_WEIGHT = 100
 
 
-def decode_census(files: DataFrame, countries: DataFrame, industries: DataFrame) -> DataFrame:
+def decode_census(lines: DataFrame, countries: DataFrame, industries: DataFrame) -> DataFrame:
     """One row per distinct record: its fields, `iso3`, `n_persons`, and a `problem` that is null if it is valid.
 
     A region's people fall into a few industries, so equal lines are counted before anything is decoded.
     """
     records = (
-        numbered_lines(files)
-        .groupBy(F.substring("line", 1, RECORD_WIDTH).alias("record"))
+        lines.groupBy(F.substring("line", 1, RECORD_WIDTH).alias("record"))
         .agg(F.count("*").alias("n_persons"))
         .withColumns(fixed_width_fields("record", FIELD_WIDTHS))
     )
@@ -44,7 +43,7 @@ def decode_census(files: DataFrame, countries: DataFrame, industries: DataFrame)
 
 def read_census(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = (code_list(spark, data_dir, name) for name in ("census_country", "census_industry"))
-    return decode_census(landed(spark, data_dir, "census"), *lists)
+    return decode_census(landed_lines(spark, data_dir, "census"), *lists)
 
 
 def employment(records: DataFrame, industries: DataFrame, sample_weight: int = SAMPLE_WEIGHT) -> DataFrame:

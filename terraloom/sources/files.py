@@ -4,16 +4,22 @@ Landed files are rows of (file_path, modified_at, size_bytes, body). Their reade
 lie, without a shuffle, and keep `file_path` and `modified_at` so that records can be traced and ordered.
 """
 
-from collections.abc import Mapping
+import codecs
+from collections.abc import Iterable, Iterator, Mapping
+from fnmatch import fnmatchcase
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 from terraloom.functions import ColumnOrName
 from terraloom.functions.numbers import to_integer, to_number
 from terraloom.functions.text import lines
 from terraloom.operators.columns import compute_once
+from terraloom.scratch import stage
 
 ORIGIN = ("file_path", "modified_at")
 
@@ -21,6 +27,24 @@ ORIGIN = ("file_path", "modified_at")
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _CSV_RECORD = rf"(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
+# The same, allowing neither an unclosed quote nor text after a closing one.
+_STRICT_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_STRICT_FILE = rf"\A(?:(?!\z){_STRICT_FIELD}(?:,{_STRICT_FIELD})*+(?:\r?\n|\z))*+\z"
+
+# A listing is stored whenever this much of it has been gathered.
+_PAGE_BYTES = 1 << 25
+_LISTED_FILE_BYTES = 256
+
+
+def decoded(data: Column, encoding: str) -> Column:
+    """Bytes as text, or null if they aren't valid in the encoding: UTF-8, or one of a byte per character."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return F.try_validate_utf8(data.cast("string"))
+    latin, wanted = (bytes(range(256)).decode(name, errors="replace") for name in ("latin-1", encoding))
+    if len(wanted) != 256 or wanted[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor an extension of ASCII with one byte per character.")
+    text = F.translate(F.decode(data, "ISO-8859-1"), latin[128:], wanted[128:])
+    return F.when(~text.contains("\N{REPLACEMENT CHARACTER}"), text)
 
 
 def read_delimited(
@@ -33,21 +57,87 @@ def read_delimited(
     return spark.read.csv(path, schema, separator, encoding, escape='"', header=header, enforceSchema=False)
 
 
+def _is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file for its name or that of a folder above it."""
+    return any(
+        name.startswith(".")
+        or name.endswith("._COPYING_")
+        or (name.startswith("_") and "=" not in name and not name.startswith(("_metadata", "_common_metadata")))
+        for name in path.split("/")
+    )
+
+
+def _listed(spark: SparkSession, files: Iterable[tuple[str, int, int, bytes]]) -> DataFrame:
+    """(file_path, modified_at, size_bytes, content) from a listing, of which one page is held at a time."""
+    schema = StructType.fromDDL("file_path string, modified_at timestamp_ntz, size_bytes long, content binary")
+    kinds = [pa.string(), pa.timestamp("ms"), pa.int64(), pa.binary()]
+
+    def as_rows(page: list[tuple]) -> DataFrame:
+        arrays = [pa.array([file[at] for file in page], kind) for at, kind in enumerate(kinds)]
+        return spark.createDataFrame(pa.table(arrays, schema.names), schema)
+
+    stored, page, n_bytes = [], [], 0
+    for file in files:
+        page.append(file)
+        n_bytes += _LISTED_FILE_BYTES + len(file[-1])
+        if n_bytes > _PAGE_BYTES:
+            stored.append(stage(as_rows(page)))
+            page, n_bytes = [], 0
+    return reduce(DataFrame.union, stored, as_rows(page))
+
+
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """(file_path, modified_at, size_bytes) of every file below `root`, without opening any."""
+    return _listed(spark, ((*file, b"") for file in Location(spark, root).files())).drop("content")
+
+
+def _passed_over(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The empty and the hidden files, which Spark's readers leave out, with their content."""
+
+    def fetch() -> Iterator[tuple[str, int, int, bytes]]:
+        for path, modified, size in Location(spark, root).files():
+            if fnmatchcase(path.rpartition("/")[2], pattern) and (size == 0 or _is_hidden(path)):
+                yield path, modified, size, Location(spark, f"{root}/{path}").read() if size else b""
+
+    return _listed(spark, fetch())
+
+
+def _relative_path(spark: SparkSession, root: str, path: Column) -> Column:
+    return F.substr(path, F.lit(len(Location(spark, root).uri().rstrip("/")) + 2)).alias("file_path")
+
+
 def read_folder(spark: SparkSession, root: str, pattern: str = "*", encoding: str = "UTF-8") -> DataFrame:
-    """The non-empty files below `root` whose names match `pattern`, as landed files with relative paths.
+    """All files below `root` whose names match `pattern`, as landed files with relative paths.
 
-    A binary file has a null body. Selecting only paths, sizes and times lists the folder without opening any.
+    A file that can't be decoded has a null body. An absent folder has no files.
     """
-    base = Location(spark, root).uri().rstrip("/")
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    as_utf8 = F.try_validate_utf8(F.col("content").cast("string"))
-    body = as_utf8 if encoding == "UTF-8" else F.decode("content", encoding)
-    return found.select(
-        F.substr("path", F.lit(len(base) + 2)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        body.alias("body"),
-    )
+    files = _passed_over(spark, root, pattern)
+    if Location(spark, root).exists():
+        found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
+        modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
+        described = _relative_path(spark, root, F.col("path")), modified_at, "length", "content"
+        files = files.union(found.where(F.col("length") > 0).select(*described))
+    return files.withColumn("body", decoded(F.col("content"), encoding)).drop("content")
+
+
+def read_lines(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
+    """(file_path, line) for all files below `root`, in no order. A large file is split among many tasks.
+
+    In a line that can't be decoded, U+FFFD stands for the offending bytes.
+    """
+
+    def text(data: Column) -> Column:
+        return F.coalesce(decoded(data, encoding), F.make_valid_utf8(data.cast("string")))
+
+    found = _passed_over(spark, root, "*").select("file_path", F.explode(lines(text(F.col("content")))).alias("line"))
+    if Location(spark, root).exists():
+        # These paths are URIs, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        split = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        split = split.select(_relative_path(spark, root, path), text(F.col("value").cast("binary")).alias("line"))
+        line = F.col("line")
+        found = found.union(split.withColumn("line", F.left(line, F.length(line) - line.endswith("\r").cast("int"))))
+    return found
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -56,14 +146,14 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     return exploded.withColumn("line_no", F.col("line_no") + 1)
 
 
-def _typed(text: Column, data_type: str) -> Column:
+def typed_field(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.nullif(text, F.lit(""))
     return to_number(text) if data_type == "double" else to_integer(text, data_type)
 
 
 def _with_fields(rows: DataFrame, fields: Column, schema: Mapping[str, str]) -> DataFrame:
-    typed = {name: _typed(F.get("_fields", at), data_type) for at, (name, data_type) in enumerate(schema.items())}
+    typed = {name: typed_field(F.get("_fields", at), data_type) for at, (name, data_type) in enumerate(schema.items())}
     split = compute_once(rows, _fields=fields)
     return compute_once(split, n_fields=F.size("_fields"), **typed).drop("_fields")
 
@@ -77,18 +167,35 @@ def split_fields(text_lines: DataFrame, separator: str, schema: Mapping[str, str
     return _with_fields(text_lines, F.split("line", separator), schema)
 
 
+def _for_separator(pattern: str, separator: Column | None) -> Column:
+    """A pattern for comma-separated text, adapted to another separator of one character."""
+    if separator is None:
+        return F.lit(pattern)
+    return F.replace(F.lit(pattern), F.lit(","), F.concat(F.lit(r"\x{"), F.hex(F.ascii(separator)), F.lit("}")))
+
+
+def is_strict_csv(body: ColumnOrName, separator: Column | None = None) -> Column:
+    """Whether every quoted field is closed and followed directly by a separator or the end of its record."""
+    return F.regexp_like(body, _for_separator(_STRICT_FILE, separator))
+
+
+def csv_record_list(body: ColumnOrName, separator: Column | None = None) -> Column:
+    """The records of a text. Quoted fields may hold separators, quotes and line breaks."""
+    return F.regexp_extract_all(body, _for_separator(_CSV_RECORD, separator))
+
+
 def numbered_csv_records(files: DataFrame) -> DataFrame:
-    """One row per `record`, with its `record_no` from 0. Quoted fields may hold commas, quotes and line breaks."""
-    records = F.regexp_extract_all("body", F.lit(_CSV_RECORD))
-    return files.select(*ORIGIN, F.posexplode(records).alias("record_no", "record"))
+    """One row per `record`, with its `record_no` from 0."""
+    return files.select(*ORIGIN, F.posexplode(csv_record_list("body")).alias("record_no", "record"))
 
 
-def csv_fields(record: ColumnOrName) -> Column:
+def csv_fields(record: ColumnOrName, separator: Column | None = None) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),")), unquote)
+    ended = F.concat(record, F.lit(",") if separator is None else separator)
+    return F.transform(F.regexp_extract_all(ended, _for_separator(f"({_CSV_FIELD}),", separator)), unquote)
 
 
 def csv_records(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:

@@ -1,13 +1,24 @@
-"""The input tables and their declared schemas."""
+"""The input tables and their declared schemas.
 
+Text inputs are UTF-8, and delimited ones have a header, unless the data folder's `dialects.json` says otherwise:
+
+    {"market_prices": {"encoding": "ISO-8859-1", "separator": ";", "header": false},
+     "landed_files/investments": {"encoding": "windows-1252"}}
+"""
+
+import json
+import logging
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.filesystem import Location
-from terraloom.sources.files import read_delimited, read_folder
+from terraloom.functions.text import lines
+from terraloom.sources.files import list_folder, read_delimited, read_folder, read_lines
+from terraloom.sources.tables import Table
+
+log = logging.getLogger("terraloom")
 
 RINGS = "array<array<struct<x: double, y: double>>>"
 
@@ -49,24 +60,54 @@ SCHEMAS = {
         iso3 string, iso2 string, name string, aliases array<string>, region_group string,
         income_group string, gdp_start_year int, gdp_end_year int""",
     "code_lists": "list_name string, code string, label string, targets array<string>, list_pos int",
+    "raster_tiles": """
+        tile_id bigint, layer string, file_name string, top_row int, left_col int, width int, nodata double,
+        pixels array<double>""",
+    "projected_tiles": """
+        tile_id bigint, layer string, crs string, origin_x double, origin_y double, cell_size double, width int,
+        nodata double, pixels array<double>""",
+    "field_reports": """
+        report_id bigint, date_text string,
+        parts struct<year: int, month: int, day: int, hour: int, minute: int, second: int>, tz_name string""",
+    "opinion_words": "word string, polarity double, reverses boolean",
 }
 
 
+def _dialect(spark: SparkSession, data_dir: str, name: str) -> dict:
+    settings = Location(spark, f"{data_dir}/dialects.json")
+    return json.loads(settings.read()).get(name, {}) if settings.exists() else {}
+
+
+def _bucket(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder of real landed files, if the data folder has that and no Parquet table of them."""
+    folder = f"{data_dir}/landed_files"
+    return folder if Location(spark, folder).exists() and not Location(spark, f"{folder}.parquet").exists() else None
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, from the first of these that the data folder has, each a file or a folder of files.
 
-    `<name>.parquet`, `<name>.json` (one object per line), `<name>.csv` or `<name>.tsv` (with a header, for
-    flat tables). The landed files can also be the real files, in a folder `landed_files`.
+    `<name>.parquet`, `<name>.json` (one object per line), `<name>.csv` or `<name>.tsv` (for flat tables), or a
+    table `<name>` that a job has stored there. The landed files can also be the real files, in `landed_files`.
     """
     base, schema = f"{data_dir}/{name}", SCHEMAS[name]
+
+    def delimited(path: str) -> DataFrame:
+        usual = {"separator": "\t" if path.endswith(".tsv") else ","}
+        return read_delimited(spark, path, schema, **usual | _dialect(spark, data_dir, name))
+
+    def plain_folder(path: str) -> DataFrame:
+        if name == "landed_files":
+            return read_folder(spark, path, **_dialect(spark, data_dir, name))
+        return Table(spark, path, schema).read()
+
     readers = {
         f"{base}.parquet": spark.read.schema(schema).parquet,
         f"{base}.json": spark.read.schema(schema).json,
-        f"{base}.csv": partial(read_delimited, spark, schema=schema),
-        f"{base}.tsv": partial(read_delimited, spark, schema=schema, separator="\t"),
+        f"{base}.csv": delimited,
+        f"{base}.tsv": delimited,
+        base: plain_folder,
     }
-    if name == "landed_files":
-        readers[base] = partial(read_folder, spark)
     for path, read in readers.items():
         if Location(spark, path).exists():
             return read(path)
@@ -84,9 +125,45 @@ def code_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     return read_input(spark, data_dir, "code_lists").where(F.col("list_name") == list_name).drop("list_name")
 
 
+def _below(folder: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
+
+
 def landed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The landed files below one top-level folder of the bucket."""
-    return read_input(spark, data_dir, "landed_files").where(F.col("file_path").startswith(f"{folder}/"))
+    """The landed files below one top-level folder of the bucket. No file of another folder is opened.
+
+    Real files that can't be decoded have a null body, and a warning is logged.
+    """
+    if not (bucket := _bucket(spark, data_dir)):
+        return read_input(spark, data_dir, "landed_files").where(F.col("file_path").startswith(f"{folder}/"))
+    dialect = _dialect(spark, data_dir, f"landed_files/{folder}")
+    files = _below(folder, read_folder(spark, f"{bucket}/{folder}", **dialect))
+    n_undecodable, example = files.where(F.col("body").isNull()).agg(F.count("*"), F.min("file_path")).first()
+    if n_undecodable:
+        log.warning("%d files, such as %s, can't be decoded; see dialects.json", n_undecodable, example)
+    return files
+
+
+def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """(file_path, line) for the same files, in no order. Real files may be of any size."""
+    if bucket := _bucket(spark, data_dir):
+        dialect = _dialect(spark, data_dir, f"landed_files/{folder}")
+        return _below(folder, read_lines(spark, f"{bucket}/{folder}", **dialect))
+    return landed(spark, data_dir, folder).select("file_path", F.explode(lines("body")).alias("line"))
+
+
+def landed_by_name(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
+    """The landed files of all folders. Of real files, only those whose names match `pattern` are opened."""
+    if bucket := _bucket(spark, data_dir):
+        return read_folder(spark, bucket, pattern, **_dialect(spark, data_dir, "landed_files"))
+    return read_input(spark, data_dir, "landed_files")
+
+
+def landed_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path, time and size of every landed file."""
+    if bucket := _bucket(spark, data_dir):
+        return list_folder(spark, bucket)
+    return read_input(spark, data_dir, "landed_files").drop("body")
 
 
 def vector_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:

@@ -8,24 +8,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.sources.files import csv_fields, numbered_csv_records
+from terraloom.sources.files import csv_fields, csv_record_list
 
 SHEET = ["book_id", "sheet"]
 SHEET_ROW = [*SHEET, "row_no"]
 SHEET_COLUMN = [*SHEET, "col_no"]
 
 
-def cells_from_csv(files: DataFrame, kind: str) -> DataFrame:
-    """The filled cells of landed CSV exports. A folder is a workbook, and each file in it a sheet of that name."""
-    folder, name = (F.regexp_extract("file_path", r"^(.*/)?([^/]*?)(?:\.csv)?\z", part) for part in (1, 2))
-    cells = numbered_csv_records(files).select(
-        F.xxhash64(folder).alias("book_id"),
-        F.lit(kind).alias("kind"),
-        name.alias("sheet"),
-        F.col("record_no").alias("row_no"),
-        F.posexplode(csv_fields("record")).alias("col_no", "cell"),
+def cells_from_csv(files: DataFrame, kind: str, separator: Column | None = None) -> DataFrame:
+    """The filled cells of landed exports, and their `file_path`. A folder is a workbook, each file in it a sheet.
+
+    `separator` may depend on the file's path; without it, fields are separated by commas.
+    """
+    folder, name = (F.regexp_extract("file_path", r"(?s)^(.*/)?([^/]*?)(?:\.csv)?\z", part) for part in (1, 2))
+    sheet = {"book_id": F.xxhash64(folder), "kind": F.lit(kind), "sheet": name}
+    return (
+        files.withColumns(sheet)
+        .select(*sheet, "file_path", F.posexplode(csv_record_list("body", separator)).alias("row_no", "record"))
+        .select(*sheet, "row_no", F.posexplode(csv_fields("record", separator)).alias("col_no", "cell"), "file_path")
+        .where(F.col("cell") != "")
     )
-    return cells.where(F.col("cell") != "")
 
 
 def filled(cells: DataFrame) -> DataFrame:
