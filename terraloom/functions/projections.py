@@ -1,8 +1,9 @@
 """Map projections, after J. P. Snyder, "Map Projections: A Working Manual" (1987). Angles are in degrees."""
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +20,28 @@ class Bounds(NamedTuple):
     north: Column
 
 
-class Projection(Protocol):
-    def project(self, longitude: Column, latitude: Column) -> Column:
+class Projection(ABC):
+    """Projects in two steps, so that the costly one is needed only once for a whole row of a world grid."""
+
+    @abstractmethod
+    def parallel(self, latitude: Column) -> Column:
+        """The number that `along` needs to know about a latitude."""
+
+    @abstractmethod
+    def along(self, parallel: Column, longitude: Column) -> Column:
         """The point's map coordinates as `struct<x, y>`."""
 
+    @abstractmethod
     def footprint(self, box: Bounds) -> Bounds:
         """Longitudes and latitudes that enclose a map rectangle. They may run on past the date line."""
 
+    def project(self, longitude: Column, latitude: Column) -> Column:
+        return self.along(self.parallel(latitude), longitude)
+
+    def shows(self, x: Column, y: Column) -> Column:
+        """Whether a point of the map is a place on Earth."""
+        return F.lit(True)
+
 
 def web_mercator(longitude: ColumnOrName, latitude: ColumnOrName) -> tuple[Column, Column]:
     """The x and y of web maps, in metres."""
@@ -47,18 +63,24 @@ def _furthest_from_zero(low: Column, high: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class Geographic:
+class Geographic(Projection):
     """Longitude and latitude themselves, for grids that only differ in origin or cell size."""
 
-    def project(self, longitude: Column, latitude: Column) -> Column:
-        return F.struct(longitude.alias("x"), latitude.alias("y"))
+    def parallel(self, latitude: Column) -> Column:
+        return latitude
+
+    def along(self, parallel: Column, longitude: Column) -> Column:
+        return F.struct(longitude.alias("x"), parallel.alias("y"))
+
+    def shows(self, x: Column, y: Column) -> Column:
+        return (F.abs(x) <= 180) & (F.abs(y) <= 90)
 
     def footprint(self, box: Bounds) -> Bounds:
         return box
 
 
 @dataclass(frozen=True)
-class Mollweide:
+class Mollweide(Projection):
     """The equal-area world ellipse (ESRI:54009), common for population grids."""
 
     radius: float = WGS84_RADIUS
@@ -67,7 +89,7 @@ class Mollweide:
     def half_height(self) -> float:
         return math.sqrt(2) * self.radius
 
-    def project(self, longitude: Column, latitude: Column) -> Column:
+    def parallel(self, latitude: Column) -> Column:
         # Newton's method on gap - sin(gap) = target, where gap is pi minus twice the auxiliary angle.
         # The cube root is the equation's leading term, so five steps converge at every latitude.
         target = math.pi * (1 - F.sin(F.radians(F.abs(latitude))))
@@ -75,13 +97,15 @@ class Mollweide:
         def step(gap: Column, goal: Column) -> Column:
             return gap - F.coalesce(F.try_divide(gap - F.sin(gap) - goal, 1 - F.cos(gap)), F.lit(0.0))
 
-        def position(gap: Column) -> Column:
-            return F.struct(
-                (2 * self.half_height * longitude / 180 * F.sin(gap / 2)).alias("x"),
-                (self.half_height * F.signum(latitude) * F.cos(gap / 2)).alias("y"),
-            )
+        solved = F.aggregate(F.array_repeat(target, 5), F.cbrt(6 * target), step)
+        return F.signum(latitude) * (math.pi - solved) / 2
 
-        return F.aggregate(F.array_repeat(target, 5), F.cbrt(6 * target), step, position)
+    def along(self, parallel: Column, longitude: Column) -> Column:
+        x, y = longitude / 90 * F.cos(parallel), F.sin(parallel)
+        return F.struct((self.half_height * x).alias("x"), (self.half_height * y).alias("y"))
+
+    def shows(self, x: Column, y: Column) -> Column:
+        return F.hypot(x / 2, y) <= self.half_height
 
     def footprint(self, box: Bounds) -> Bounds:
         def angle(y: Column) -> Column:
@@ -101,7 +125,7 @@ class Mollweide:
 
 
 @dataclass(frozen=True)
-class PolarStereographic:
+class PolarStereographic(Projection):
     """The view from above a pole. The sign of `true_scale_latitude` tells which pole."""
 
     true_scale_latitude: float
@@ -125,11 +149,13 @@ class PolarStereographic:
         parallel = self.semi_major * math.cos(phi) / math.sqrt(1 - (e * math.sin(phi)) ** 2)
         return parallel / (math.tan(math.pi / 4 - phi / 2) * math.exp(e * math.atanh(e * math.sin(phi))))
 
-    def project(self, longitude: Column, latitude: Column) -> Column:
+    def parallel(self, latitude: Column) -> Column:
         e, phi = self._eccentricity, F.radians(self._pole * latitude)
-        distance = self._scale * F.tan(math.pi / 4 - phi / 2) * F.exp(e * F.atanh(e * F.sin(phi)))
+        return self._scale * F.tan(math.pi / 4 - phi / 2) * F.exp(e * F.atanh(e * F.sin(phi)))
+
+    def along(self, parallel: Column, longitude: Column) -> Column:
         turn = F.radians(longitude - self.central_meridian)
-        return F.struct((distance * F.sin(turn)).alias("x"), (-self._pole * distance * F.cos(turn)).alias("y"))
+        return F.struct((parallel * F.sin(turn)).alias("x"), (-self._pole * parallel * F.cos(turn)).alias("y"))
 
     def longitude(self, x: Column, y: Column) -> Column:
         # Subtracting from 0.0 avoids a negative zero, which would turn the pole's longitude by 180 degrees.

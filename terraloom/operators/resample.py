@@ -1,19 +1,20 @@
-"""Moving pixel tables from one grid to another."""
+"""Moving pixels and tiles from one grid to another."""
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.functions.grids import Grid
+from terraloom.functions.grids import Grid, pixel_value
 from terraloom.functions.numbers import floor_div
 from terraloom.functions.projections import Bounds, Projection
-from terraloom.operators.columns import compute_once, spread
+from terraloom.operators.columns import compute_once
 
 Resampling = Literal["nearest", "bilinear"]
-_TILE = ["_tile_row", "_tile_col"]
+OUT_CELL = ["out_row", "out_col"]
 
 
 def _each(first: Column, last: Column) -> Column:
@@ -39,38 +40,86 @@ def regrid_nearest(pixels: DataFrame, source: Grid, target: Grid) -> DataFrame:
     return pixels
 
 
-def _source_positions(pixels: DataFrame, source: Grid, projection: Projection, target: Grid, tile: int) -> DataFrame:
-    """(out_row, out_col, row_at, col_at): where in the source grid each target cell's centre falls.
+def _pixel_at(row: Column, col: Column) -> tuple[Column, Column]:
+    """Whether a tile has the pixel at a row and column, counted from its origin, and the pixel's valid value."""
+    row, col = row - F.col("top_row"), col - F.col("left_col")
+    place = row * F.col("width") + col
+    is_there = (row >= 0) & col.between(0, F.col("width") - 1) & (place < F.size("pixels"))
+    return is_there, F.when(is_there, pixel_value(F.get("pixels", place.try_cast("int"))))
 
-    Only cells over source tiles that hold pixels are listed, so the work follows the data, not the globe.
+
+def sample_tiles(tiles: DataFrame, projection: Projection, target: Grid, resampling: Resampling) -> DataFrame:
+    """Repeat each tile for the cells (out_row, out_col) of a world grid that it bears on, with its `_sample` there.
+
+    A tile has `pixels`, row by row, a `width` and a `nodata` marker. Its first pixel lies `top_row` rows and
+    `left_col` columns of `cell_size` from (origin_x, origin_y). Only the cells around the tile are looked at, and
+    the projection is solved once for each row of them, so the work follows the pixels and needs no join.
     """
-    tiles = pixels.select(floor_div("px_row", tile).alias(_TILE[0]), floor_div("px_col", tile).alias(_TILE[1]))
-    top, left = (F.col(index) * tile for index in _TILE)
-    seen = projection.footprint(Bounds(source.x(left), source.y(top + tile), source.x(left + tile), source.y(top)))
+    origin_x, origin_y, size = map(F.col, ("origin_x", "origin_y", "cell_size"))
+    margin = 0.5 if resampling == "bilinear" else 0.0
+    top, left = F.col("top_row") - margin, F.col("left_col") - margin
+    bottom, right = top + F.ceil(F.size("pixels") / F.col("width")) + 2 * margin, left + F.col("width") + 2 * margin
+    box = Bounds(origin_x + size * left, origin_y - size * bottom, origin_x + size * right, origin_y - size * top)
+    sides = {f"_{side}": edge for side, edge in box._asdict().items()}
+    seen, full_turn = projection.footprint(Bounds(*map(F.col, sides))), round(360 / target.cell)
     areas = compute_once(
-        tiles.distinct(),
-        first_row=F.greatest(F.floor(target.row_at(seen.north)), F.lit(0)),
-        last_row=F.least(F.floor(target.row_at(seen.south)), F.lit(target.n_rows - 1)),
-        first_col=F.floor(target.col_at(seen.west)),
-        last_col=F.floor(target.col_at(seen.east)),
+        compute_once(tiles, **sides),
+        _first_row=F.greatest(F.floor(target.row_at(seen.north)), F.lit(0)),
+        _last_row=F.least(F.floor(target.row_at(seen.south)), F.lit(target.n_rows - 1)),
+        _first_col=F.floor(target.col_at(seen.west)),
+        _last_col=F.floor(target.col_at(F.least(seen.east, seen.west + 360))),
     )
-    full_turn = round(360 / target.cell)
-    strips = spread(areas.withColumn("out_row", _each(F.col("first_row"), F.col("last_row"))), *_TILE, "out_row")
+    strips = areas.withColumn("out_row", _each(F.col("_first_row"), F.col("_last_row")))
     cells = (
-        strips.withColumn("_col", _each(F.col("first_col"), F.col("last_col")))
-        .where(F.col("_col") - F.col("first_col") < full_turn)
-        .withColumn("out_col", F.pmod("_col", F.lit(full_turn)))
+        compute_once(strips, _parallel=projection.parallel(target.y(F.col("out_row") + 0.5)))
+        .withColumn("_col", _each(F.col("_first_col"), F.col("_last_col")))
+        .where(F.col("_col") - F.col("_first_col") < full_turn)
+        .withColumns({"out_row": F.col("out_row").cast("int"), "out_col": F.pmod("_col", full_turn).cast("int")})
         .where(F.col("out_col") < target.n_cols)
     )
-    centre = projection.project(target.x(F.col("out_col") + 0.5), target.y(F.col("out_row") + 0.5))
-    # Footprints overlap; a cell is kept by the one tile that its centre really falls in.
-    return (
-        compute_once(cells, _centre=centre)
-        .withColumns({"row_at": source.row_at("_centre.y"), "col_at": source.col_at("_centre.x")})
-        .where(
-            (F.floor(F.col("row_at") / tile) == F.col(_TILE[0])) & (F.floor(F.col("col_at") / tile) == F.col(_TILE[1]))
-        )
-        .select(F.col("out_row").cast("int"), F.col("out_col").cast("int"), "row_at", "col_at")
+    centre = projection.along(F.col("_parallel"), target.x(F.col("out_col") + 0.5))
+    placed = compute_once(cells, _row_at=(origin_y - centre.y) / size, _col_at=(centre.x - origin_x) / size)
+
+    covered, value = _pixel_at(F.floor("_row_at"), F.floor("_col_at"))
+    weights, weighted = F.lit(0.0), F.lit(0.0)
+    for steps in product(range(2), repeat=2) if resampling == "bilinear" else ():
+        positions = [F.col("_row_at") - 0.5, F.col("_col_at") - 0.5]
+        row, col = (F.floor(position) + step for position, step in zip(positions, steps))
+        neighbour = _pixel_at(row, col)[1]
+        weight = F.when(neighbour.isNotNull(), (1 - F.abs(positions[0] - row)) * (1 - F.abs(positions[1] - col)))
+        weights, weighted = weights + F.zeroifnull(weight), weighted + F.zeroifnull(weight * neighbour)
+    sample = {"covered": covered, "value": value, "weights": weights, "weighted": weighted}
+    described = [name for name in tiles.columns if name != "pixels"]
+    return placed.select(
+        *described, *OUT_CELL, F.struct(*(part.alias(name) for name, part in sample.items())).alias("_sample")
+    ).where(F.col("_sample.covered") | F.lit(resampling == "bilinear"))
+
+
+def merge_samples(samples: DataFrame, bands: Sequence[str], resampling: Resampling) -> DataFrame:
+    """(bands, out_row, out_col, value) for each cell whose centre falls on a pixel.
+
+    'nearest' takes that pixel's value; where tiles overlap, the valid one of the highest `tile_id`. 'bilinear'
+    weighs the four surrounding pixels, across tile borders, leaving out those without a value, and is null where
+    the pixel under the centre is.
+    """
+    value = F.col("_sample.value")
+    merged = F.max_by(value, F.when(value.isNotNull(), F.col("tile_id")))
+    if resampling == "bilinear":
+        merged = F.when(merged.isNotNull(), F.try_divide(F.sum("_sample.weighted"), F.sum("_sample.weights")))
+    covered = F.bool_or("_sample.covered").alias("_covered")
+    return samples.groupBy(*bands, *OUT_CELL).agg(merged.alias("value"), covered).where("_covered").drop("_covered")
+
+
+def pixels_as_tiles(pixels: DataFrame, bands: Sequence[str], source: Grid) -> DataFrame:
+    """Each row of (bands, px_row, px_col, value) as a tile of one pixel."""
+    constants = {"tile_id": 0, "origin_x": source.west, "origin_y": source.north, "cell_size": source.cell, "width": 1}
+    return pixels.select(
+        *bands,
+        *(F.lit(constant).alias(name) for name, constant in constants.items()),
+        F.col("px_row").alias("top_row"),
+        F.col("px_col").alias("left_col"),
+        F.lit(None).cast("double").alias("nodata"),
+        F.array("value").alias("pixels"),
     )
 
 
@@ -81,32 +130,7 @@ def warp(
     projection: Projection,
     target: Grid,
     resampling: Resampling = "nearest",
-    tile: int = 64,
 ) -> DataFrame:
-    """Resample (bands, px_row, px_col, value) from a projected grid to a longitude-latitude grid.
-
-    The result has (bands, out_row, out_col, value) for each target cell whose centre falls on a source
-    pixel. 'nearest' takes that pixel's value. 'bilinear' weighs the four surrounding pixels, leaving out
-    those without a value, and is null where the pixel under the centre is. Coordinates are projected once
-    per cell and shared by all bands.
-    """
-    positions = _source_positions(pixels, source, projection, target, tile)
-    under_centre = {"px_row": F.floor("row_at").cast("int"), "px_col": F.floor("col_at").cast("int")}
-    if resampling == "nearest":
-        joined = pixels.join(positions.withColumns(under_centre), ["px_row", "px_col"])
-        return joined.select(*bands, "out_row", "out_col", "value")
-
-    weight, value = F.lit(1.0), F.col("value")
-    for index, position in (("px_row", F.col("row_at") - 0.5), ("px_col", F.col("col_at") - 0.5)):
-        before = F.floor(position).cast("int")
-        positions = positions.withColumn(index, F.explode(F.array(before, before + 1)))
-        weight *= 1 - F.abs(position - F.col(index))
-    central = (F.col("px_row") == under_centre["px_row"]) & (F.col("px_col") == under_centre["px_col"])
-    blend = F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
-    return (
-        pixels.join(positions, ["px_row", "px_col"])
-        .groupBy(*bands, "out_row", "out_col")
-        .agg(F.when(F.bool_or(central & value.isNotNull()), blend).alias("value"), F.bool_or(central).alias("_covered"))
-        .where("_covered")
-        .drop("_covered")
-    )
+    """Resample (bands, px_row, px_col, value) from a projected grid to a world grid, as `merge_samples` says."""
+    samples = sample_tiles(pixels_as_tiles(pixels, bands, source), projection, target, resampling)
+    return merge_samples(samples, bands, resampling)

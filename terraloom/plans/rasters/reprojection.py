@@ -1,14 +1,18 @@
 """Bringing rasters onto other grids."""
 
 import math
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terraloom.functions.grids import COMMON_GRID, Grid, pixel_value
+from terraloom.functions.numbers import floor_div, is_finite
 from terraloom.functions.projections import ANTARCTIC, ARCTIC, WGS84_RADIUS, Geographic, Mollweide, Projection
 from terraloom.jobs import job
-from terraloom.operators.resample import Resampling, regrid_nearest, warp
+from terraloom.operators.columns import compute_once, use_all_cores
+from terraloom.operators.resample import Resampling, merge_samples, pixels_as_tiles, regrid_nearest, sample_tiles
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
 
@@ -23,10 +27,10 @@ def _centred(height: float) -> Grid:
 
 # Each projection with its usual grid: the whole world, or the polar cap down to about 45 degrees.
 SOURCE_MAPS: dict[str, tuple[Projection, Grid]] = {
-    "mollweide": (Mollweide(), _centred(2 * math.sqrt(2) * WGS84_RADIUS)),
-    "arctic": (ARCTIC, _centred(10_000_000.0)),
-    "antarctic": (ANTARCTIC, _centred(10_000_000.0)),
-    "geographic": (Geographic(), COMMON_GRID),
+    "ESRI:54009": (Mollweide(), _centred(2 * math.sqrt(2) * WGS84_RADIUS)),
+    "EPSG:3411": (ARCTIC, _centred(10_000_000.0)),
+    "EPSG:3412": (ANTARCTIC, _centred(10_000_000.0)),
+    "EPSG:4326": (Geographic(), COMMON_GRID),
 }
 
 
@@ -43,23 +47,65 @@ def raster_regrid_nearest(
     return Outputs(spark, out_dir).save("resampled_grids", resampled.select(*BAND, "out_row", "out_col", "value"))
 
 
+def _problem() -> Column:
+    """Why none of a tile's pixels can be placed; null for a sound tile."""
+    has_grid = is_finite("origin_x", "origin_y", "cell_size") & (F.col("cell_size") > 0) & (F.col("width") > 0)
+    is_known = F.col("crs").isin(*SOURCE_MAPS)
+    return F.when(is_known & has_grid, None).when(is_known, "no position or size").otherwise("unknown projection")
+
+
+def unplaced_pixels(tiles: DataFrame) -> DataFrame:
+    """(layer, crs, reason, n_pixels, first_tile_id) for the pixels that have no place on Earth."""
+
+    def off_the_map(projection: Projection) -> Column:
+        def is_off(_: Column, place: Column) -> Column:
+            row, col = F.col("top_row") + floor_div(place, F.col("width")), F.col("left_col") + place % F.col("width")
+            size = F.col("cell_size")
+            return ~projection.shows(F.col("origin_x") + size * (col + 0.5), F.col("origin_y") - size * (row + 0.5))
+
+        return F.size(F.filter("pixels", is_off))
+
+    n_unplaced = F.when(_problem().isNotNull(), F.array_size("pixels"))
+    for crs, (projection, _) in SOURCE_MAPS.items():
+        n_unplaced = n_unplaced.when(F.col("crs") == crs, off_the_map(projection))
+    return (
+        compute_once(tiles, reason=F.coalesce(_problem(), F.lit("beyond the map's rim")), n_unplaced=n_unplaced)
+        .where(F.col("n_unplaced") > 0)
+        .groupBy("layer", "crs", "reason")
+        .agg(F.sum("n_unplaced").alias("n_pixels"), F.min("tile_id").alias("first_tile_id"))
+    )
+
+
 @job
 def raster_projection_warp(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    projection: Literal["mollweide", "arctic", "antarctic", "geographic"] = "mollweide",
-    source_grid: Grid | None = None,
     resampling: Resampling = "nearest",
     degrees: float = COMMON_GRID.cell,
+    pixels_crs: Literal["ESRI:54009", "EPSG:3411", "EPSG:3412", "EPSG:4326"] | None = None,
+    pixels_grid: Grid | None = None,
 ) -> DataFrame:
-    """Warp rasters from a map projection onto the longitude-latitude world grid, ready for stacking.
+    """Warp the projected tiles onto the longitude-latitude world grid, ready for stacking.
 
-    A pixel table doesn't say how it was projected, so the caller does. Without `source_grid`, its rows and
-    columns are taken to cover the projection's usual map.
+    Each row names the `crs` that it came from. Pixels that can't be placed are reported with the reason. With
+    `pixels_crs`, the pixel table is warped instead: its rows and columns are then taken to lie on `pixels_grid`,
+    or to cover that projection's usual map.
     """
-    source_projection, usual_grid = SOURCE_MAPS[projection]
-    source, target = source_grid or usual_grid, Grid.world(degrees)
-    warped = warp(_pixels(spark, data_dir), BAND, source, source_projection, target, resampling)
-    return Outputs(spark, out_dir).save("warped_grids", warped)
+    if pixels_crs:
+        tiles = pixels_as_tiles(_pixels(spark, data_dir), BAND, pixels_grid or SOURCE_MAPS[pixels_crs][1])
+        tiles = tiles.withColumn("crs", F.lit(pixels_crs))
+    else:
+        tiles = read_input(spark, data_dir, "projected_tiles")
+        tiles = tiles.withColumns({"band": F.lit(1), "top_row": F.lit(0), "left_col": F.lit(0)})
+    outputs = Outputs(spark, out_dir)
+    outputs.warn("unplaced_pixels", unplaced_pixels(tiles), "groups of pixels have no place on the world grid")
+    sound, target = tiles.where(_problem().isNull() & (F.size("pixels") > 0)), Grid.world(degrees)
+    in_use = [crs for (crs,) in sound.select("crs").distinct().collect()] or list(SOURCE_MAPS)[:1]
+    samples = (
+        sample_tiles(use_all_cores(sound.where(F.col("crs") == crs)), SOURCE_MAPS[crs][0], target, resampling)
+        for crs in in_use
+    )
+    warped = merge_samples(reduce(DataFrame.union, samples), [*BAND, "crs"], resampling)
+    return outputs.save("warped_grids", warped.select(*BAND, "out_row", "out_col", "value", "crs"))

@@ -130,13 +130,13 @@ def test_warp_fills_exactly_the_cells_whose_centres_fall_on_the_source(spark, pr
         row, col = math.floor((source.north - y) / source.cell), math.floor((x - source.west) / source.cell)
         if 0 <= row < source.n_rows and 0 <= col < source.n_cols:
             expected.append((1, out_row, out_col, 1000.0 * row + col))
-    assert_same_rows(warp(numbered_pixels(spark, source), ["band"], source, projection, target, tile=4), expected)
+    assert_same_rows(warp(numbered_pixels(spark, source), ["band"], source, projection, target), expected)
 
 
 def test_bilinear_warp_reproduces_a_plane_and_keeps_holes(spark):
     source, target = Grid(0.0, 8.0, 1.0, 8, 8), Grid.world(0.5)
     pixels = numbered_pixels(spark, source).replace(0.0, None, "value")
-    warped = warp(pixels, ["band"], source, Geographic(), target, "bilinear", tile=3)
+    warped = warp(pixels, ["band"], source, Geographic(), target, "bilinear")
     values = np.full((16, 16), np.inf)
     for _, row, col, value in as_tuples(warped):
         values[row - 164, col - 360] = np.nan if value is None else value
