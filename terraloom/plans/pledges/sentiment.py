@@ -1,20 +1,25 @@
 """How favourably the pledges speak of the things they name.
 
-A short list of seed words has known polarity. Every other word takes on the polarity of the sentences it
-keeps company with, in the spirit of Turney (2002), so the lexicon adapts to the corpus' own vocabulary.
+Words of opinion have a known polarity, and some words, like "isn't" or "reduces", turn that of the next few round.
+Any other word that clearly keeps company with one kind of sentence takes on a little of its polarity, in the
+spirit of Turney (2002), so the lexicon adapts to the corpus' own vocabulary.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terraloom.functions.text import strip_comments, strip_tags, words
+from terraloom.functions import ColumnOrName
+from terraloom.functions.numbers import finite
+from terraloom.functions.text import strip_comments, strip_tags
 from terraloom.jobs import job
-from terraloom.operators.columns import compute_once
+from terraloom.operators.joins import skew_safe_join
 from terraloom.plans.pledges.documents import english_pledges
 from terraloom.plans.pledges.terms import read_document_terms
 from terraloom.scratch import stage
+from terraloom.sources.inputs import SCHEMAS, read_input
 
 FAVOURABLE = tuple(
     """achieve ambitious beneficial benefit clean effective efficient enhance fair good healthy improve improved
@@ -26,49 +31,69 @@ UNFAVOURABLE = tuple(
     inadequate inefficient lack loss pollution poor poverty risk scarcity severe threat threaten unsustainable
     vulnerable""".split()
 )
-NEGATIONS = ("no", "not", "never", "without", "neither", "nor", "cannot", "hardly")
-NEGATION_REACH = 3
-# A word's polarity is shrunk toward 0 as though it had also been seen in this many average sentences.
+REVERSING = tuple(
+    """avoid avoided avoiding avoids cannot combat combats curb curbs cut cuts eliminate eliminated eliminates hardly
+    less lessen lessens lower lowered lowers mitigate mitigates neither never no nor not prevent prevented preventing
+    prevents reduce reduced reduces reducing without""".split()
+)
+REVERSAL_REACH = 3
+# A learnt polarity is shrunk toward 0 as though the word had also been seen in this many average sentences.
 PRIOR_SENTENCES = 10
+# What is left of it, and a term's score, count as an opinion from this size on.
+CLEAR_POLARITY = 0.3
+CLEAR_SCORE = 0.1
 SENTENCE = ["document_id", "sentence_no"]
 
 
+def _words(text: ColumnOrName) -> Column:
+    """Runs of letters and digits. A contracted negation stays whole, while "coal's" still names coal."""
+    return F.regexp_extract_all(F.translate(text, "\u2019", "'"), F.lit(r"[\p{L}\p{M}\p{Nd}]+(?:(?<=n)'t\b)?"), 0)
+
+
 def sentences(documents: DataFrame) -> DataFrame:
     """(document_id, sentence_no, words) of the visible text, in lower case."""
-    visible = F.regexp_replace(strip_comments("html"), r"(?is)<(script|style)\b.*?</\1\s*>", "")
-    blocks_ended = F.regexp_replace(visible, r"(?i)</(?:p|h\d|li|td|th|div|title)\s*>", ". ")
+    visible = F.regexp_replace(strip_comments("html"), r"(?is)<(script|style)\b.*?</\1\s*>|<br\b[^>]*+>", " ")
+    blocks_ended = F.regexp_replace(visible, r"(?i)</?(?:p|h\d|hr|li|td|th|div|title)\b[^>]*+>", ". ")
     pieces = F.split(F.lower(strip_tags(blocks_ended)), r"[.!?;](?:\s|\z)")
     return documents.select("document_id", F.posexplode(pieces).alias("sentence_no", "text")).select(
-        *SENTENCE, words("text").alias("words")
+        *SENTENCE, _words("text").alias("words")
     )
 
 
-def seeded_tokens(texts: DataFrame, favourable: Sequence[str], unfavourable: Sequence[str]) -> DataFrame:
-    """One row per word, with its `position`, `seed` polarity and `sense`, which is -1 after a negation.
+def read_lexicon(
+    spark: SparkSession, data_dir: str, favourable: Sequence[str], unfavourable: Sequence[str]
+) -> DataFrame:
+    """(word, polarity, reverses): the data folder's `opinion_words`, if any, and the English words that it lacks."""
+    english = dict.fromkeys(REVERSING) | dict.fromkeys(favourable, 1.0) | dict.fromkeys(unfavourable, -1.0)
+    rows = [(word, polarity, polarity is None) for word, polarity in english.items()]
+    lexicon = spark.createDataFrame(rows, SCHEMAS["opinion_words"]).coalesce(1)
+    with suppress(FileNotFoundError):
+        given = read_input(spark, data_dir, "opinion_words")
+        lexicon = given.unionByName(lexicon.join(given, "word", "left_anti"))
+    return stage(lexicon.withColumn("polarity", finite("polarity")))
 
-    Each row also has its sentence's `n_words` and `mood`, the sign of the balance of its seeds.
-    """
 
-    def token(word: Column, position: Column) -> Column:
-        before = (F.get("words", position - back) for back in range(1, NEGATION_REACH + 1))
-        negated = F.greatest(*(earlier.isin(*NEGATIONS) for earlier in before))
-        seed = F.when(word.isin(*favourable), 1).when(word.isin(*unfavourable), -1).otherwise(0)
-        sense = F.when(negated, -1).otherwise(1)
-        return F.struct(position.alias("position"), word.alias("word"), seed.alias("seed"), sense.alias("sense"))
+def rated_tokens(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per word, with its `position`, its `rating` if it has one, and a `sense` of -1 where it is reversed.
 
-    balance = F.aggregate("tokens", F.lit(0), lambda total, each: total + each.seed * each.sense)
+    Two reversals cancel out. Each row also has its sentence's `n_words` and `mood`, the sign of its ratings' balance.
+    """
+    sentence = Window.partitionBy(*SENTENCE)
+    n_reversals = F.count_if("reverses").over(sentence.orderBy("position").rowsBetween(-REVERSAL_REACH, -1))
+    tokens = texts.select(*SENTENCE, F.size("words").alias("n_words"), F.posexplode("words").alias("position", "word"))
     return (
-        compute_once(texts, tokens=F.transform("words", token))
-        .withColumns({"n_words": F.size("words"), "mood": F.signum(balance)})
-        .select(*SENTENCE, "n_words", "mood", F.inline("tokens"))
+        skew_safe_join(tokens, lexicon.withColumnRenamed("polarity", "rating"), ["word"], "left")
+        .withColumn("reverses", F.coalesce("reverses", F.col("word").endswith("n't")))
+        .withColumn("sense", 1 - 2 * (n_reversals % 2))
+        .withColumn("mood", F.signum(F.zeroifnull(F.sum(F.col("rating") * F.col("sense")).over(sentence))))
     )
 
 
-def learn_lexicon(tokens: DataFrame) -> DataFrame:
-    """(word, polarity) for the other words: how far the mood of their sentences departs from the average."""
-    unknown = tokens.where((F.col("seed") == 0) & ~F.col("word").isin(*NEGATIONS))
+def learn_polarities(tokens: DataFrame) -> DataFrame:
+    """(word, polarity) for the unrated words whose sentences' mood clearly departs from the average."""
     evidence = stage(
-        unknown.select(*SENTENCE, "word", "sense", "mood")
+        tokens.where(F.col("rating").isNull() & ~F.col("reverses"))
+        .select(*SENTENCE, "word", "sense", "mood")
         .distinct()
         .groupBy("word")
         .agg(
@@ -80,35 +105,54 @@ def learn_lexicon(tokens: DataFrame) -> DataFrame:
     )
     average_mood = evidence.agg(F.sum("moods") / F.sum("n")).scalar()
     polarity = (F.col("pull") - F.col("senses") * average_mood) / (F.col("n") + PRIOR_SENTENCES)
-    return evidence.select("word", polarity.alias("polarity"))
+    return stage(evidence.select("word", polarity.alias("polarity")).where(F.abs("polarity") >= CLEAR_POLARITY))
 
 
-def score_terms(tokens: DataFrame, lexicon: DataFrame, terms: DataFrame) -> DataFrame:
+def score_terms(tokens: DataFrame, learnt: DataFrame, terms: DataFrame) -> DataFrame:
     """Score each document's terms by the other words of the sentences that hold them.
 
-    Seeds add up. Learnt polarities are each an estimate of the whole sentence's mood, so they are averaged.
+    Ratings add up. Learnt polarities are each an estimate of the whole sentence's mood, so they are averaged.
     """
-    weight = F.col("sense") * F.coalesce(F.nullifzero("seed"), F.col("polarity") / F.col("n_words"))
-    weighted = F.struct("position", "word", F.zeroifnull(weight).alias("weight"))
+    weight = F.col("sense") * F.coalesce("rating", F.col("polarity") / F.col("n_words"))
     weighed = (
-        tokens.join(lexicon, "word", "left")
+        skew_safe_join(tokens, learnt, ["word"], "left")
         .groupBy(*SENTENCE)
-        .agg(F.sort_array(F.collect_list(weighted)).alias("tokens"), F.sum(weighted.weight).alias("total"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "word", weight.alias("weight")))).alias("tokens"),
+            F.sum(weight).alias("total"),
+            F.count(weight).alias("n_weighed"),
+        )
     )
-    phrases = terms.withColumn("phrase", words("term"))
+    phrases = terms.withColumn("phrase", _words("term"))
     lengths = phrases.select("document_id", F.size("phrase").alias("length")).where(F.col("length") > 0).distinct()
     spans = F.transform("tokens", lambda _, at: F.slice("tokens", at + 1, F.col("length")))
-    own_weight = F.aggregate("span.weight", F.lit(0.0), lambda total, weight: total + weight)
+    own_weights = F.array_compact("span.weight")
+    own_total = F.aggregate(own_weights, F.lit(0.0), lambda total, weight: total + weight)
+    tone = F.when(F.col("n_weighed") > F.size(own_weights), F.tanh(F.col("total") - own_total))
     passages = (
         weighed.join(lengths, "document_id")
-        .select("document_id", "total", "length", F.explode(spans).alias("span"))
+        .select("document_id", "total", "n_weighed", "length", F.explode(spans).alias("span"))
         .where(F.size("span") == F.col("length"))
-        .select("document_id", F.col("span.word").alias("phrase"), F.tanh(F.col("total") - own_weight).alias("tone"))
+        .select("document_id", "length", F.col("span.word").alias("phrase"), tone.alias("tone"))
+    )
+    n_passages, n_evidence, score = F.count("length"), F.count("tone"), F.avg("tone")
+    opinion = (
+        F.when(n_evidence == 0, "no evidence")
+        .when(score >= CLEAR_SCORE, "favourable")
+        .when(score <= -CLEAR_SCORE, "unfavourable")
+        .when(F.avg(F.abs("tone")) >= CLEAR_SCORE, "mixed")
+        .otherwise("neutral")
     )
     return (
         phrases.join(passages, ["document_id", "phrase"], "left")
         .groupBy("document_id", "phrase", "country", "term")
-        .agg(F.count("tone").alias("n_passages"), F.avg("tone").alias("score"), F.sum(F.abs("tone")).alias("magnitude"))
+        .agg(
+            n_passages.alias("n_passages"),
+            n_evidence.alias("n_evidence"),
+            F.when(n_passages > 0, F.zeroifnull(score)).alias("score"),
+            F.sum(F.abs("tone")).alias("magnitude"),
+            opinion.alias("opinion"),
+        )
         .drop("phrase")
     )
 
@@ -123,8 +167,10 @@ def entity_sentiment_scores(
 ) -> DataFrame:
     """Score how favourably each pledge speaks of each of its terms, from -1 to 1.
 
-    `magnitude` sums the strength of feeling over the `n_passages` that name the term, which tells mixed
-    opinions from none. Both are null for a term that doesn't appear in the text.
+    Of the `n_passages` that name a term, `n_evidence` hold a word of opinion besides; `score` is their mean tone
+    and `magnitude` the sum of their strengths. `opinion` is favourable, unfavourable, mixed, neutral, or else
+    'no evidence', with a score of 0. A term that doesn't appear in the text has a null score.
     """
-    tokens = stage(seeded_tokens(sentences(english_pledges(spark, data_dir)), favourable, unfavourable))
-    return score_terms(tokens, learn_lexicon(tokens), read_document_terms(spark, data_dir))
+    lexicon = read_lexicon(spark, data_dir, favourable, unfavourable)
+    tokens = stage(rated_tokens(sentences(english_pledges(spark, data_dir)), lexicon))
+    return score_terms(tokens, learn_polarities(tokens), read_document_terms(spark, data_dir))
