@@ -23,6 +23,7 @@ from terraloom.scratch import stage
 cloudpickle.register_pickle_by_value(union_find)
 
 TASK_EDGES = 500_000
+PIVOTS_PER_TURN = 64
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -102,17 +103,28 @@ def _first_strangers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _first_open_node(labels: DataFrame, crossing: DataFrame, n_nodes: int) -> tuple[int, int] | None:
-    """The smallest node, and its component, that isn't adjacent to every node outside that component."""
+def _first_open_nodes(labels: DataFrame, crossing: DataFrame, n_nodes: int) -> list[int]:
+    """The smallest few nodes that aren't adjacent to every node outside their component."""
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     degrees = crossing.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
-    return (
+    open_nodes = (
         skew_safe_join(labels, stage(sizes), ["component"])
         .join(degrees, "node", "left")
         .where(F.zeroifnull("count") < n_nodes - F.col("size"))
-        .agg(F.min(F.struct("node", "component")))
-        .first()[0]
     )
+    return [node for (node,) in open_nodes.select("node").orderBy("node").limit(PIVOTS_PER_TURN).collect()]
+
+
+def _unlisted_pairs(labels: DataFrame, crossing: DataFrame, pivots: Sequence[int]) -> DataFrame:
+    """For each pivot and each other component, the first unlisted pair (low, high) between the two."""
+    ends = both_ways(crossing.select(F.col("low").alias("u"), F.col("high").alias("v")))
+    nearest = (
+        labels.withColumn("neighbour", F.explode(F.lit(list(pivots)).cast("array<bigint>")))
+        .join(ends.where(F.col("neighbour").isin(*pivots)), ["node", "neighbour"], "left_anti")
+        .groupBy(F.col("neighbour").alias("u"), "component")
+        .agg(F.min("node").alias("v"))
+    )
+    return _contract(nearest.selectExpr("u", "v", "least(u, v) AS low", "greatest(u, v) AS high"), labels)
 
 
 def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -122,8 +134,8 @@ def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TA
     The unlisted pairs are never laid out, so the cost follows the number of listed edges:
 
     1. Each node's best edge leads to the smallest node it has no listed edge with.
-    2. While components still have an unlisted pair between them, the smallest node in such a pair takes
-       its turn as in Kruskal's algorithm.
+    2. While components still have an unlisted pair between them, the smallest nodes in such pairs take
+       their turn together as in Kruskal's algorithm.
     3. Listed edges connect what is left.
     """
     # Nodes are relabelled by their position, from 0; `low` and `high` keep an edge's ends while it is contracted.
@@ -136,15 +148,10 @@ def complete_graph_tree(nodes: DataFrame, edges: DataFrame, task_edges: int = TA
     loops = numbered.select(F.col("node").alias("u"), F.col("node").alias("v"))
     labels = connected_components(spread(tree[0].unionByName(loops), "u"), task_edges)
     crossing = stage(_contract(listed, labels))
-    while opening := _first_open_node(labels, crossing, n_nodes):
-        pivot, home = opening
-        ends = crossing.select(F.col("low").alias("u"), F.col("high").alias("v"))
-        neighbours = both_ways(ends).where(F.col("neighbour") == pivot)
-        strangers = labels.where(F.col("component") != home).join(neighbours, "node", "left_anti")
-        reached = stage(strangers.groupBy("component").agg(F.min("node").alias("v")))
-        tree.append(reached.select(F.lit(pivot).cast("bigint").alias("u"), "v"))
-        joined = F.when(F.col("v").isNull(), F.col("component")).otherwise(home)
-        labels = stage(labels.join(reached, "component", "left").select("node", joined.alias("component")))
+    while pivots := _first_open_nodes(labels, crossing, n_nodes):
+        unlisted = first_per_key(_unlisted_pairs(labels, crossing, pivots), ["low", "high"], ["u"])
+        tree.append(stage(spanning_forest(unlisted, ["low", "high"], task_edges).toDF("u", "v")))
+        labels = connected_components(tree[-1].union(labels), task_edges)
         crossing = stage(_contract(crossing.withColumns({"u": F.col("low"), "v": F.col("high")}), labels))
 
     weightless = reduce(DataFrame.unionByName, tree).selectExpr("least(u, v) AS u", "greatest(u, v) AS v")

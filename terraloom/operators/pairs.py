@@ -20,7 +20,7 @@ def pairs_within(
 
     A large group is cut into blocks of about `block_size` members and each two blocks form a tile, so no
     task holds or expands a whole group. Pairs come into being after the shuffle: an aggregate that follows
-    directly folds them in the same task, and they never cross the network.
+    directly folds them in the same task, so only each task's distinct pairs cross the network.
     """
     a, b, block, other = F.col("a"), F.col("b"), F.col("_block"), F.col("_other")
     member = F.struct(*(column for column in members.columns if column not in group))
@@ -46,3 +46,18 @@ def pairs_within(
         .where(in_order | (F.col("_low") != F.col("_high")))
         .select(*group, F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
     )
+
+
+def product_within(rows: DataFrame, others: DataFrame, group: Sequence[str], block_size: int = 1000) -> DataFrame:
+    """Join each row to all `others` of its group, for results that must be complete grids.
+
+    Adaptive execution judges a join by its input, so it would leave a group's whole product to one task. Here a
+    group's rows are cut into blocks of about `block_size`, and each block meets its own copy of the others.
+    """
+    rows = stage(rows)
+    sizes = stage(rows.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")))
+    blocked = skew_safe_join(rows, sizes, group).withColumn("_block", F.pmod(F.xxhash64(*rows.columns), "_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    copies = skew_safe_join(others, sizes, group).withColumn("_block", every_block)
+    left, right = (spread(side.drop("_blocks"), *group, "_block") for side in (blocked, copies))
+    return left.join(right.hint("shuffle_merge"), [*group, "_block"]).drop("_block")

@@ -11,6 +11,7 @@ from terraloom.functions.geometry import edges_of, usable_rings
 from terraloom.functions.grids import Grid
 from terraloom.functions.numbers import floor_div
 from terraloom.operators.intervals import merge_intervals
+from terraloom.scratch import stage
 
 _BLOCK_COLUMNS = 64
 
@@ -72,7 +73,8 @@ def pixel_runs(polygons: DataFrame, key: str, grid: Grid, *, all_touched: bool)
 def join_runs(pixels: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
     """Join pixels to the `pixel_runs` that hold them; 'left_semi' clips to the polygons, 'left_anti' masks them."""
     blocks = F.sequence(floor_div("first_col", _BLOCK_COLUMNS), floor_div("last_col", _BLOCK_COLUMNS))
-    blocked = runs.withColumnRenamed("px_row", "_run_row").withColumn("_block", F.explode(blocks))
+    # Staged after they are multiplied, the runs are only broadcast if their true size allows it.
+    blocked = stage(runs.withColumnRenamed("px_row", "_run_row").withColumn("_block", F.explode(blocks)))
     holds = (
         (F.col("px_row") == F.col("_run_row"))
         & (floor_div("px_col", _BLOCK_COLUMNS) == F.col("_block"))

@@ -1,10 +1,12 @@
 """Least-squares fits for many groups at once, from Spark's own aggregates."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terraloom.operators.columns import compute_once
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows
 from terraloom.scratch import stage
@@ -60,43 +62,65 @@ def seasonal_residual(day: str, season: str, value: str) -> Column:
     return F.col(value) - F.col("trend") * F.col(day) - F.try_element_at("levels", F.col(season))
 
 
-def holdout_scores(
-    points: DataFrame, fit: Sequence[str], entity: str, test_size: int, min_training: int = 2
-) -> DataFrame:
-    """Per fit, regress `y` on `x` and score the line on entities that took no part in fitting it.
+def in_draw_order(entity: str, **values: str) -> Column:
+    """An aggregate: the list of each entity's `name` and `values`, by the MD5 of the names.
 
-    `points` has one row per fit and entity, so a fit is as large as the list of entities (countries).
-    Entities lacking x or y are `skipped`; `n_used` counts the others. The `tested` ones are the `test_size`
-    with the smallest MD5 of their name, a choice that is repeatable and blind to the values. It is null, as
-    is `r_squared`, unless `min_training` entities remain. `r_squared` is also null if the training x or the
-    tested y is constant, and can be negative.
+    That order is repeatable and blind to the values. A list is as long as the list of entities (countries).
     """
-    x, y = F.col("x"), F.col("y")
-    used = x.isNotNull() & y.isNotNull()
-    whole = Window.partitionBy(*fit)
-    draw = F.row_number().over(whole.orderBy(used.desc(), F.md5(entity), entity))
-    tested, trains = used & (F.col("_draw") <= test_size), used & (F.col("_draw") > test_size)
-    training = F.when(trains, y), F.when(trains, x)
-    error = y - F.regr_intercept(*training).over(whole) - F.regr_slope(*training).over(whole) * x
-    enough = F.count_if(trains) >= min_training
-    unexplained = F.try_divide(F.avg(F.when(tested, F.col("_error") ** 2)), F.var_pop(F.when(tested, y)))
-
-    def names(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.col(entity))))
-
-    return (
-        points.withColumn("_draw", draw)
-        .withColumn("_error", error)
-        .groupBy(*fit)
-        .agg(
-            F.count_if(used).alias("n_used"),
-            names(~used).alias("skipped"),
-            F.when(enough, names(tested)).alias("tested"),
-            F.when(enough, 1 - unexplained).alias("r_squared"),
-        )
+    fields = (F.col(column).alias(field) for field, column in {"name": entity, **values}.items())
+    return F.sort_array(F.collect_list(F.struct(F.md5(entity).alias("draw"), *fields)))
+
+
+def _mean(values: Column) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+
+def _varies(values: Column) -> Column:
+    return F.array_min(values) < F.array_max(values)
+
+
+def score_in_place(fits: DataFrame, points: Column, test_size: int, min_training: int = 2) -> DataFrame:
+    """For each row's list of `points` (name, x, y), regress y on x and score the line on points left out of it.
+
+    Points lacking x or y are `skipped`; `n_used` counts the others, and the first `test_size` of those are `tested`.
+    That is null, as is `r_squared`, unless `min_training` points remain. `r_squared` is also null if the training x
+    or the tested y is constant, and can be negative.
+    """
+    training, test = F.col("_training"), F.col("_test")
+
+    def is_used(point: Column) -> Column:
+        return point.x.isNotNull() & point.y.isNotNull()
+
+    def moment(part: Column, measure: Callable[[Column, Column], Column]) -> Column:
+        return _mean(F.transform(part, lambda point: measure(point.x - F.col("_mid_x"), point.y - F.col("_mid_y"))))
+
+    skipped = F.filter("_points", lambda point: ~is_used(point) & point["name"].isNotNull())
+    slope = F.try_divide(moment(training, lambda x, y: x * y), moment(training, lambda x, _: x * x))
+    steps = [
+        {"_points": points},
+        {"_used": F.filter("_points", is_used)},
+        {"_test": F.slice("_used", 1, test_size), "_training": F.slice("_used", test_size + 1, F.size("_used"))},
+        {"_mid_x": _mean(training.x), "_mid_y": _mean(training.y), "_tested_mid": _mean(test.y)},
+        {"_slope": F.when(_varies(training.x) & _varies(test.y), slope)},
+    ]
+    error = moment(test, lambda x, y: (y - F.col("_slope") * x) ** 2)
+    scatter = _mean(F.transform(test.y, lambda y: (y - F.col("_tested_mid")) ** 2))
+    enough = F.size(training) >= min_training
+    return reduce(lambda rows, step: compute_once(rows, **step), steps, fits).select(
+        *fits.columns,
+        F.size("_used").cast("bigint").alias("n_used"),
+        F.sort_array(skipped["name"]).alias("skipped"),
+        F.when(enough, F.sort_array(test["name"])).alias("tested"),
+        F.when(enough, 1 - F.try_divide(error, scatter)).alias("r_squared"),
     )
 
 
+def holdout_scores(points: DataFrame, fit: Sequence[str], entity: str, test_size: int) -> DataFrame:
+    """`score_in_place` for a table with one row of `x` and `y` per fit and entity, tested `in_draw_order`."""
+    listed = points.groupBy(*fit).agg(in_draw_order(entity, x="x", y="y").alias("_listed"))
+    return score_in_place(listed, F.col("_listed"), test_size).drop("_listed")
+
+
 def rank_fits(scores: DataFrame, per: Sequence[str], ties: Sequence[str], max_skipped: int) -> DataFrame:
     """Add `fit_rank`, best first, to the `holdout_scores` that skip at most `max_skipped` entities.
 

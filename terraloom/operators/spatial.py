@@ -2,7 +2,8 @@
 
 Each shape picks a cell size to suit its own extent and detail, from a ladder of powers of four, so that
 continents and city blocks can share a table and no setting has to be tuned to the data. The other side of
-the join is copied once per cell size in use.
+the join is copied once per cell size in use. Spark sizes a join's side before it is multiplied, so shapes cut
+into cells are staged first, or else shuffled.
 """
 
 from collections.abc import Sequence
@@ -116,7 +117,7 @@ def _points_in_outlines(points: DataFrame, x: str, y: str, outlines: DataFrame,
     return (
         points.withColumn("_cell_size", F.explode(sized.agg(F.collect_set("_cell_size")).scalar()))
         .withColumns({"_cell_x": _cell_index(px), "_cell_y": _cell_index(py)})
-        .join(_polygon_cells(sized), [*CELL, *on])
+        .join(stage(_polygon_cells(sized).drop("_corners")), [*CELL, *on])
         .where(in_box & F.coalesce(crossings % 2 == 1, F.lit(True)))
         .drop(*CELL, *_OUTLINE, "_ends_below", "_ends_near")
     )
@@ -151,7 +152,7 @@ def _touching(left: DataFrame, right: DataFrame) -> DataFrame:
     left, right = _pieces(left, "_a"), _pieces(right, "_b")
     return (
         in_cells(left, a, right, b)
-        .join(in_cells(right, b, left, a), CELL)
+        .join(in_cells(right, b, left, a).hint("shuffle_merge"), CELL)
         .where(
             (F.col("_cell_size") == F.greatest(a.cell_size, b.cell_size))
             & boxes_meet(a.box, b.box)

@@ -1,45 +1,62 @@
 """The per-partition steps of the graph operators, over Arrow batches of edges with the ends `u` and `v`."""
 
-from collections.abc import Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
-
-class DisjointSets:
-    def __init__(self) -> None:
-        self.parents: dict[Hashable, Hashable] = {}
-
-    def root(self, node: Hashable) -> Hashable:
-        parents = self.parents
-        parent = parents.setdefault(node, node)
-        while parent != node:
-            parents[node] = parents[parent]
-            node, parent = parent, parents[parent]
-        return node
-
-    def unite(self, a: Hashable, b: Hashable) -> bool:
-        """Put two nodes into one set; false if they already were."""
-        a, b = self.root(a), self.root(b)
-        self.parents[b] = a
-        return a != b
-
-    def unite_edges(self, edges: pa.RecordBatch) -> list[bool]:
-        return list(map(self.unite, edges["u"].to_pylist(), edges["v"].to_pylist()))
+_EDGES_AT_ONCE = 1 << 19
+
+
+def _contracted(edges: pa.Table) -> tuple[pa.Table, pa.Array, np.ndarray]:
+    """The spanning forest that prefers earlier edges, the nodes, and the number of each node's root among them.
+
+    All components take their earliest outgoing edge at once (Boruvka's rule), which at least halves their number.
+    """
+    encoded = pa.concat_arrays([edges[end].combine_chunks() for end in "uv"]).dictionary_encode(null_encoding="encode")
+    ends, numbers = encoded.indices.to_numpy().reshape(2, -1), np.arange(len(edges))
+    nodes = roots = np.arange(len(encoded.dictionary))
+    in_forest = np.zeros(len(edges), bool)
+    while (outgoing := ends[0] != ends[1]).any():
+        ends, numbers = ends[:, outgoing], numbers[outgoing]
+        earliest = np.full(len(nodes), len(numbers))
+        for end in ends:
+            np.minimum.at(earliest, end, np.arange(len(numbers)))
+        moving = np.flatnonzero(earliest < len(numbers))
+        in_forest[numbers[earliest[moving]]] = True
+        parents = nodes.copy()
+        parents[moving] = ends[:, earliest[moving]].sum(axis=0) - moving
+        # Of two components that chose each other, the first becomes the root.
+        parents = np.where((parents[parents] == nodes) & (nodes < parents), nodes, parents)
+        while not np.array_equal(higher := parents[parents], parents):
+            parents = higher
+        roots, ends = parents[roots], parents[ends]
+    return edges.filter(in_forest), encoded.dictionary, roots
+
+
+def _folded(batches: Iterable[pa.RecordBatch], thin: Callable[[pa.Table], pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Thin all edges together, and meanwhile whenever those held have grown enough."""
+    held, n_held, limit = [], 0, _EDGES_AT_ONCE
+    for edges in batches:
+        held.append(pa.table(edges))
+        n_held += len(edges)
+        if n_held > limit:
+            held = [thin(pa.concat_tables(held))]
+            n_held, limit = len(held[0]), 2 * len(held[0]) + _EDGES_AT_ONCE
+    if n_held:
+        yield from thin(pa.concat_tables(held)).to_batches()
 
 
 def drop_cycles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the edges that close no cycle with those before them."""
-    sets = DisjointSets()
-    for edges in batches:
-        yield edges.filter(pa.array(sets.unite_edges(edges), pa.bool_()))
+    return _folded(batches, lambda edges: _contracted(edges)[0])
 
 
 def link_to_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges by one per node: from the node `u` to the root `v` of all it is connected with."""
-    sets, schema = DisjointSets(), None
-    for edges in batches:
-        sets.unite_edges(edges)
-        schema = edges.schema
-    if schema is not None:
-        nodes = list(sets.parents)
-        yield pa.record_batch([nodes, [sets.root(node) for node in nodes]], schema=schema)
+
+    def stars(edges: pa.Table) -> pa.Table:
+        _, nodes, roots = _contracted(edges)
+        return pa.table([nodes, nodes.take(roots)], schema=edges.schema)
+
+    return _folded(batches, stars)

@@ -61,7 +61,7 @@ def flag_window_outliers(
     # The stand-ins of `_limits_by_phase` grow with the square of the phases; this keeps them to an eighth.
     n_phases = F.least(F.ceil(F.sqrt(F.max("count")) / 4), F.lit(_MOST_PHASES))
     busy = stage(busy_days.groupBy(*series).agg(n_phases.alias("_phases")))
-    split = _limits_by_phase(timed.join(busy, series), series, value, micros(radius), own_limits)
+    split = _limits_by_phase(stage(timed.join(busy, series)), series, value, micros(radius), own_limits)
     return unsplit(timed.join(busy, series, "left_anti")).unionByName(split.select(*rows.columns, outlier))
 
 

@@ -101,10 +101,15 @@ def strongest_term_links(
         ranked = top_rows(candidates.where(F.col("strength") < 1), [F.desc("strength"), *PAIR], limit, "link_rank")
         return ranked.select("link_rank", *PAIR, "n_both", "strength")
 
-    # Strong links are far cheaper to find and nearly always fill the list. A term that occurs in a single
-    # document has no link with a strength between a half and 1.
-    strong = stage(leaders(links(posted.where(F.col("n") > 1), above=0.5)))
-    return strong if strong.count() == limit else leaders(links(posted))
+    # The stronger the links, the cheaper they are to find, so the cutoff falls only until the list is full.
+    # A term that occurs in a single document has no link with a strength between a half and 1.
+    cutoff = STRONG
+    found = stage(leaders(links(posted.where(F.col("n") > 1), cutoff)))
+    # No link is weaker than 1 over the largest number of documents.
+    while found.count() < limit and not posted.where(F.col("n") * cutoff >= 1).isEmpty():
+        cutoff /= 2
+        found = stage(leaders(links(posted, cutoff)))
+    return found
 
 
 @job
@@ -173,7 +178,10 @@ def term_spanning_tree(
 def top_shared_countries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, limit: int = 20, terms_dir: str | None = None
 ) -> DataFrame:
-    """Store how many terms each two countries share, and return the closest pairs with those terms."""
+    """Store how many terms each two countries share, and return the closest pairs with those terms.
+
+    The table `shared_terms` has the same terms, one per row.
+    """
     pair = ["country_a", "country_b"]
     used = stage(read_document_terms(spark, data_dir, terms_dir).select("term", "country").distinct())
     counts = (
@@ -181,11 +189,10 @@ def top_shared_countries(
         .groupBy(F.col("a.country").alias("country_a"), F.col("b.country").alias("country_b"))
         .agg(F.count("*").alias("n_shared"))
     )
-    stored = Outputs(spark, out_dir).save("shared_term_counts", counts)
-    return (
-        top_rows(stored, [F.desc("n_shared"), *pair], limit, "pair_rank")
-        .join(used.toDF("term", "country_a"), "country_a")
-        .join(used.toDF("term", "country_b"), ["country_b", "term"], "left_semi")
-        .groupBy("pair_rank", *pair, "n_shared")
-        .agg(F.sort_array(F.collect_list("term")).alias("shared_terms"))
+    outputs = Outputs(spark, out_dir)
+    closest = top_rows(outputs.save("shared_term_counts", counts), [F.desc("n_shared"), *pair], limit, "pair_rank")
+    shared = closest.join(used.toDF("term", "country_a"), "country_a").join(
+        used.toDF("term", "country_b"), ["country_b", "term"], "left_semi"
     )
+    listed = outputs.save("shared_terms", shared).groupBy("pair_rank", *pair, "n_shared")
+    return listed.agg(F.sort_array(F.collect_list("term")).alias("shared_terms"))

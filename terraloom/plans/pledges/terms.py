@@ -9,7 +9,6 @@ from terraloom.functions.numbers import is_finite
 from terraloom.functions.text import plain_words
 from terraloom.jobs import job
 from terraloom.operators.columns import compute_once, use_all_cores
-from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows, top_rows
 from terraloom.operators.reshape import to_long
 from terraloom.plans.pledges.documents import english_pledges
@@ -19,7 +18,7 @@ from terraloom.sources.outputs import Outputs
 
 DOCUMENT_TERMS = "document_terms"
 GROUPINGS = ("region_group", "income_group")
-TERMS_PER_JSON_LINE = 50_000
+TERMS_PER_PART = 50_000
 
 
 def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -80,16 +79,16 @@ def term_corpus_ranking(spark: SparkSession, data_dir: str, out_dir: str | None
     return ranked
 
 
-def nested_by_group(totals: DataFrame) -> DataFrame:
-    """Objects of the form {kind: {group: {term: mentions}}}. A large group is spread over several of them."""
+def nested_by_group(totals: DataFrame, terms_per_part: int = TERMS_PER_PART) -> DataFrame:
+    """Objects with `mentions` of the form {kind: {group: {term: count}}}: the group's `part`, from 1, of `n_parts`."""
     group = ["group_kind", "group_name"]
-    sizes = totals.groupBy(*group).agg(F.ceil(F.count("*") / TERMS_PER_JSON_LINE).alias("n_lines"))
     mentions = F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "n_mentions"))))
     return (
-        skew_safe_join(totals, stage(sizes), group)
-        .groupBy(*group, F.pmod(F.xxhash64("term"), "n_lines"))
+        number_rows(totals, ["term"], "place", per=group)
+        .groupBy(*group, F.ceil(F.col("place") / terms_per_part).alias("part"))
         .agg(F.create_map("group_kind", F.create_map("group_name", mentions)).alias("mentions"))
-        .select("mentions")
+        .join(totals.groupBy(*group).agg(F.ceil(F.count("*") / terms_per_part).alias("n_parts")), group)
+        .select("part", "n_parts", "mentions")
     )
 
 

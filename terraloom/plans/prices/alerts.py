@@ -57,9 +57,17 @@ def summarise_alerts(rated: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 @job
-def market_alert_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each market's yearly counts of price alerts with its coordinates, as compressed CSV."""
-    rated = rate_prices(usable_prices(read_input(spark, data_dir, "market_prices")))
+def market_alert_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rated_dir: str | None = None
+) -> DataFrame:
+    """Publish each market's yearly counts of price alerts with its coordinates, as compressed CSV.
+
+    Given the output folder of `food_price_alerts` as `rated_dir`, it starts from those ratings instead of refitting.
+    """
+    if rated_dir:
+        rated = Outputs(spark, rated_dir).table("rated_prices").read()
+    else:
+        rated = rate_prices(usable_prices(read_input(spark, data_dir, "market_prices")))
     summary = stage(summarise_alerts(rated, vector_layer(spark, data_dir, "market")))
     Outputs(spark, out_dir).export_csv("market_alerts", summary, compression="gzip")
     return summary

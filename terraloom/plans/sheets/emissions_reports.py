@@ -10,6 +10,7 @@ from terraloom.functions.text import match_key
 from terraloom.jobs import job
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.matching import country_by_spelling
+from terraloom.operators.pairs import product_within
 from terraloom.operators.ranking import top_rows
 from terraloom.operators.reshape import to_long, to_wide
 from terraloom.scratch import stage
@@ -93,7 +94,7 @@ def sheet_entity_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = sheets_of_kind(spark, data_dir, "emissions")
     named = _entities(cells).select(*SHEET, F.lower("entity").alias("entity")).distinct()
     # Finding the gaps first means that two sheets are only ever paired where they differ.
-    expected = cells.select(*SHEET).distinct().join(named.drop("sheet").distinct(), "book_id")
+    expected = product_within(named.drop("sheet").distinct(), cells.select(*SHEET).distinct(), ["book_id"])
     gaps = expected.join(named, [*SHEET, "entity"], "left_anti").withColumnRenamed("sheet", "sheet_without")
     differences = named.join(gaps, ["book_id", "entity"])
     return differences.selectExpr("book_id", "sheet AS sheet_with", "sheet_without", "entity")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.numbers import to_number
 from terraloom.jobs import job
 from terraloom.operators.joins import skew_safe_join
+from terraloom.operators.pairs import product_within
 from terraloom.operators.reshape import to_wide
 from terraloom.scratch import stage
 from terraloom.sources.inputs import sheets_of_kind
@@ -26,7 +27,7 @@ def long_form(cells: DataFrame, prefixes: Sequence[str], id_headers: Sequence[st
     figures = headed.where(F.col("period_start").isNotNull()).withColumn("figure", to_number("cell"))
     family_columns = {name: f"{name}_data" for name in prefixes}
     families = to_wide(figures, [*SHEET_ROW, "period_start"], "prefix", "figure", family_columns)
-    return entities.join(periods, SHEET).join(families, [*SHEET_ROW, "period_start"], "left")
+    return product_within(entities, periods, SHEET).join(families, [*SHEET_ROW, "period_start"], "left")
 
 
 @job
@@ -45,8 +46,13 @@ def longform_tables(
 
 
 @job
-def table_column_profile(spark: SparkSession, data_dir: str, *, missing_marker: str = "..") -> DataFrame:
-    """Profile every column of the uploaded tables, to choose between a numeric and a categorical map style."""
+def table_column_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, missing_marker: str = ".."
+) -> DataFrame:
+    """Profile every column of the uploaded tables, to choose between a numeric and a categorical map style.
+
+    The table `column_categories` has the texts of the categorical columns, one per row.
+    """
     cells = sheets_of_kind(spark, data_dir, "wide")
     texts = (
         body_cells(cells)
@@ -67,11 +73,9 @@ def table_column_profile(spark: SparkSession, data_dir: str, *, missing_marker:
         )
     )
     # Only text columns have their values listed; the far more varied numbers are never gathered.
-    categories = (
-        skew_safe_join(texts, statistics.where(F.col("column_type") == "string"), SHEET_COLUMN, "left_semi")
-        .groupBy(*SHEET_COLUMN)
-        .agg(F.sort_array(F.collect_list(F.struct("first_row", "cell"))).cell.alias("categories"))
-    )
+    listed = skew_safe_join(texts, statistics.where(F.col("column_type") == "string"), SHEET_COLUMN, "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("first_row", "cell"))).cell.alias("categories")
+    categories = Outputs(spark, out_dir).save("column_categories", listed).groupBy(*SHEET_COLUMN).agg(in_order)
     return (
         header_cells(cells)
         .join(statistics, SHEET_COLUMN, "left")

@@ -52,11 +52,10 @@ def classify_years(sums: DataFrame) -> DataFrame:
     """Add each year's changes, its `trend`, and for how many years in a row that trend has held."""
 
     def change(measure: str) -> Column:
-        exact = relative_change(measure, year_before(measure, INDUSTRY, "flow_year"))
-        return F.when(F.abs(exact) < _ROUNDING_NOISE, 0.0).otherwise(exact)
+        return relative_change(measure, year_before(measure, INDUSTRY, "flow_year"))
 
     def direction(name: str) -> Column:
-        return F.when(F.col(name) > 0, "up").when(F.col(name) < 0, "down")
+        return F.when(F.col(name) > _ROUNDING_NOISE, "up").when(F.col(name) < -_ROUNDING_NOISE, "down")
 
     moving = F.concat(
         F.lit("Production "), direction("production_change"), F.lit(", emissions "), direction("co2_change")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.jobs import job
-from terraloom.operators.pairs import pairs_within
-from terraloom.operators.regression import holdout_scores, rank_fits
+from terraloom.operators.pairs import pairs_within, product_within
+from terraloom.operators.regression import in_draw_order, rank_fits, score_in_place
 from terraloom.scratch import stage
-from terraloom.sources.files import numbered_lines, split_fields
-from terraloom.sources.inputs import landed
+from terraloom.sources.files import split_fields
+from terraloom.sources.inputs import landed_lines
 from terraloom.sources.outputs import Outputs
 
 ACCOUNT_FIELDS = {
@@ -22,17 +22,17 @@ ACCOUNT_FIELDS = {
 PAIR = ["series_x", "series_y"]
 
 
-def material_panel(files: DataFrame, year: int) -> DataFrame:
+def material_panel(lines: DataFrame, year: int) -> DataFrame:
     """(file_path, series, country, value) for every series and country of each file; null where unreported."""
     values = stage(
-        split_fields(numbered_lines(files), ";", ACCOUNT_FIELDS)
+        split_fields(lines, ";", ACCOUNT_FIELDS)
         .where((F.col("n_fields") == len(ACCOUNT_FIELDS)) & (F.col("year") == str(year)))
         .dropna(subset=["country", "flow", "product", "value"])
         .groupBy("file_path", F.concat_ws(":", "flow", "product").alias("series"), "country")
         .agg(F.max("value").alias("value"))
     )
     series, countries = (values.select("file_path", name).distinct() for name in ("series", "country"))
-    return series.join(countries, "file_path").join(values, ["file_path", "series", "country"], "left")
+    return product_within(series, countries, ["file_path"]).join(values, ["file_path", "series", "country"], "left")
 
 
 @job
@@ -46,11 +46,16 @@ def material_flow_regressions(
     max_skipped: int = 9,
 ) -> DataFrame:
     """Find the material flows that predict each other across countries, judged on held-out countries."""
-    panel = material_panel(landed(spark, data_dir, "materials"), year)
-    points = pairs_within(panel, ["file_path", "country"], "series").selectExpr(
-        "file_path", "country", "b.series AS series_x", "a.series AS series_y", "b.value AS x", "a.value AS y"
+    panel = material_panel(landed_lines(spark, data_dir, "materials"), year)
+    series = stage(panel.groupBy("file_path", "series").agg(in_draw_order("country", value="value").alias("figures")))
+    # Each series has all the countries of its file in the same order, so a pair is scored where it is formed.
+    lists = {"name": "b.figures.name", "x": "b.figures.value", "y": "a.figures.value"}
+    points = F.arrays_zip(*(F.col(listed).alias(field) for field, listed in lists.items()))
+    scores = (
+        score_in_place(pairs_within(series, ["file_path"], "series"), points, test_size)
+        .withColumns({"series_x": F.col("b.series"), "series_y": F.col("a.series")})
+        .drop("a", "b")
     )
-    scores = holdout_scores(points, ["file_path", *PAIR], "country", test_size)
     fits = rank_fits(scores, ["file_path"], PAIR, max_skipped)
     ranked = fits.where(F.col("fit_rank").isNotNull()).select("file_path", "fit_rank", *PAIR, "r_squared", "skipped")
     Outputs(spark, out_dir).export_json("material_fits", ranked)

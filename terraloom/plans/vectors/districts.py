@@ -38,11 +38,15 @@ def district_point_counts(
 
 
 @job
-def geometry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the districts that each point or polygon drawn by a user meets. Drawn holes are ignored."""
+def geometry_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the districts that each point or polygon drawn by a user meets. Drawn holes are ignored.
+
+    The table `districts_met` has the same districts, one per row.
+    """
     shape = ["file_path", "feature_no"]
     drawn = stage(read_features(landed(spark, data_dir, "shapes")).withColumn("rings", F.slice("rings", 1, 1)))
     districts = vector_layer(spark, data_dir, "district").select("feature_id", "rings")
-    met = shapes_meeting(drawn, districts).groupBy(*shape).agg(F.sort_array(F.collect_list("feature_id")).alias("ids"))
+    pairs = Outputs(spark, out_dir).save("districts_met", shapes_meeting(drawn, districts))
+    met = pairs.groupBy(*shape).agg(F.sort_array(F.collect_list("feature_id")).alias("ids"))
     district_ids = F.coalesce("ids", F.array()).alias("district_ids")
     return drawn.join(met, shape, "left").select(*shape, "geometry_type", district_ids)
