@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
@@ -53,10 +53,11 @@ def _describe(command: argparse.ArgumentParser, run: Job) -> None:
             command.add_argument("--" + name.replace("_", "-"), **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A command for each of `jobs`, by default those of the library and `sql`."""
     parser = argparse.ArgumentParser(prog="terraloom", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in (all_jobs() | {"sql": sql}).items():
+    for name, run in (jobs or all_jobs() | {"sql": sql}).items():
         text = inspect.getdoc(run)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawTextHelpFormatter
@@ -65,8 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    settings = vars(build_parser(jobs).parse_args(arguments))
     run, n_shown, result_dir = settings.pop("run"), settings.pop("show"), settings.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("terraloom").setLevel(logging.INFO)

@@ -149,3 +149,20 @@ def time_axis_date(units: ColumnOrName, offset: ColumnOrName) -> Column:
     origin = leading_iso_date(F.substring(units, len(prefix) + 1, 10))
     # The bound keeps out NaN and offsets that no date can hold.
     return F.when(units.startswith(prefix) & (F.abs(offset) < 1e8), F.date_add(origin, offset.try_cast("int")))
+
+
+def zone_offset(local: Column, zone: Column) -> Column:
+    """How many seconds a known time zone was ahead of UTC at a local time.
+
+    A time that a clock change repeats or skips takes the smaller of the two offsets around the change.
+    """
+    utc, second = F.lit("UTC"), F.expr("INTERVAL 1 SECOND")
+
+    def ahead_at(instant: Column) -> Column:
+        return F.convert_timezone(utc, zone, instant) - instant
+
+    # This conversion takes the offset before a change, which is the larger one only where the time is repeated.
+    first_reading = F.convert_timezone(zone, utc, local)
+    later = ahead_at(first_reading + F.expr("INTERVAL 1 DAY"))
+    smaller = F.least(local - first_reading, F.when(ahead_at(local - later) == later, later))
+    return F.call_function("div", smaller, second)
