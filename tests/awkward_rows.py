@@ -479,6 +479,41 @@ def _documents() -> list[dict]:
     return numbered([dict(zip(("lang", "source", "text"), text)) for text in texts], "doc_id")
 
 
+def tile(file_name: str, top: int | None, left: int, width: int, pixels: list | None, **others: object) -> dict:
+    placed = {"top_row": top, "left_col": left, "width": width, "pixels": pixels}
+    return {"layer": "lights", "file_name": file_name, **placed, **others}
+
+
+def _raster_tiles() -> list[dict]:
+    tiles = [
+        tile("b", 0, 0, 2, [1.0, -1.0, NAN], nodata=-1.0),
+        tile("Z", 0, 0, 2, [2.0, 2.0, None, -1.0]),
+        tile("b", 0, 0, 1, [3.0]),
+        tile("é", 4499, 8999, 2, [4.0, 5.0, 6.0]),
+        tile("a", -1, -1, 2, [7.0, 7.0, 7.0, INF]),
+        *(tile("z", top, 0, width, pixels) for top, width, pixels in [(None, 1, [9.0]), (0, 0, [9.0]), (0, 1, None)]),
+    ]
+    return numbered(tiles, "tile_id")
+
+
+def projected_tile(crs: str | None, x: float | None, y: float, width: int, pixels: list | None, size: float) -> dict:
+    placed = {"origin_x": x, "origin_y": y, "cell_size": size, "width": width, "pixels": pixels}
+    return {"layer": "people", "crs": crs, "nodata": -1.0, **placed}
+
+
+def _projected_tiles() -> list[dict]:
+    tiles = [
+        projected_tile("ESRI:54009", 0.0, 5000.0, 2, [1.0, 2.0], 5000.0),
+        projected_tile("ESRI:54009", 0.0, 5000.0, 2, [3.0, -1.0], 5000.0),
+        projected_tile("ESRI:54009", 17e6, 8e6, 2, [4.0, 4.0, None], 5000.0),
+        projected_tile("ESRI:54009", None, 0.0, 1, [5.0], 5000.0),
+        projected_tile("ESRI:54009", 0.0, 0.0, 0, [5.0], 5000.0),
+        projected_tile("EPSG:3411", 0.0, 0.0, 1, None, 5000.0),
+        projected_tile(None, 0.0, 0.0, 1, [6.0], 5000.0),
+    ]
+    return numbered(tiles, "tile_id")
+
+
 AWKWARD_TABLES = {
     "air_readings": _air_readings(),
     "countries": _countries(),
@@ -493,4 +528,6 @@ AWKWARD_TABLES = {
     "catalog_datasets": _catalog_datasets(),
     "pledge_documents": _pledge_documents(),
     "documents": _documents(),
+    "raster_tiles": _raster_tiles(),
+    "projected_tiles": _projected_tiles(),
 }

@@ -8,6 +8,14 @@ from pyspark.sql import SparkSession
 from terraloom.session import build_session
 from tests.awkward_rows import AWKWARD_TABLES
 from tests.building import Runs, write_tables
+from tests.plan_guard import guard_plans
+
+
+@pytest.fixture(scope="session", autouse=True)
+def plan_guard() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        guard_plans(patch)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

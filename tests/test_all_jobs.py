@@ -5,6 +5,7 @@ import pytest
 from terraloom.jobs import all_jobs
 from terraloom.plain_sql import has_plain_sql
 from tests.comparing import assert_matches_sql
+from tests.plan_guard import check_plan
 
 JOBS = list(all_jobs())
 WITH_SQL = list(filter(has_plain_sql, JOBS))
@@ -28,5 +29,5 @@ def test_result_matches_sql(runs, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_cross_join_and_no_row_wise_python(runs, name):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in runs(name).plan
+    """The plan guard has seen all the steps on the way; this is the last."""
+    check_plan(runs(name).plan)

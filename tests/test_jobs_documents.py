@@ -13,12 +13,12 @@ from terraloom.plans.catalog.copy_editing import copy_edit_export, layer_edits
 from terraloom.plans.catalog.datasets import catalog_snapshot, unpublished_widget_purge
 from terraloom.plans.pledges.sentiment import entity_sentiment_scores
 from terraloom.plans.pledges.term_graph import links, postings, strongest_term_links, term_neighbourhoods, vocabulary
-from terraloom.plans.pledges.terms import read_document_terms
+from terraloom.plans.pledges.terms import nested_by_group, read_document_terms
 from terraloom.plans.sheets.emissions_reports import emissions_sheet_countries
 from terraloom.plans.sheets.georeference import check_row_counts
 from terraloom.sources.outputs import Outputs
 from tests.awkward_rows import numbered, pledge
-from tests.building import Run, frame
+from tests.building import Run, frame, newest_write, stored_rows
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, query
 from tests.graphs import kruskal
 
@@ -43,6 +43,23 @@ def test_group_totals_are_nested(awkward):
     assert {"income_group": {"low": {"sun": 1, "trees": 1, "wind": 1}}} in lines
 
 
+def test_group_totals_say_which_part_they_are_at_every_size(spark):
+    rows = [("kind", "large", term, 1) for term in "cab"] + [("kind", "small", "a", 2)]
+    parts = nested_by_group(frame(spark, rows, "group_kind string, group_name string, term string, n_mentions long"), 2)
+    assert sorted(map(tuple, parts.collect())) == [
+        (1, 1, {"kind": {"small": {"a": 2}}}),
+        (1, 2, {"kind": {"large": {"a": 1, "b": 1}}}),
+        (2, 2, {"kind": {"large": {"c": 1}}}),
+    ]
+
+
+def test_the_cutoff_falls_until_weak_links_fill_the_list(spark, make_data):
+    texts = [["hub", name] for name in "abcdefghi"]
+    data_dir = make_data(pledge_documents=numbered([pledge("AAA-EN.html", text) for text in texts], "document_id"))
+    expected = [(1, "a", "hub", 1, 1 / 9), (2, "b", "hub", 1, 1 / 9)]
+    assert_same_rows(strongest_term_links(spark, data_dir, limit=2), expected)
+
+
 def strengths(data_dir: str) -> dict[tuple, float]:
     return {(a, b): strength for a, b, *_, strength in as_tuples(query(plain_sql("term_links"), data_dir))}
 
@@ -107,6 +124,27 @@ def test_sentiment_minds_negation_sentences_and_hidden_text(spark, make_data):
     assert (rows["absent"].n_passages, rows["absent"].score, rows[" "].score) == (0, None, None)
 
 
+def test_sentiment_minds_contractions_reversing_verbs_line_breaks_and_the_given_lexicon(spark, make_data):
+    # The sentences and the words 'zola', 'ruvo' and 'sobi' are made up for this test.
+    cases = {
+        "coal": ("Coal isn\u2019t good.", "unfavourable"),
+        "solar": ("Solar reduces pollution and poverty.", "favourable"),
+        "wind": ("Good<br>wind", "favourable"),
+        "oil": ("Oil doesn't reduce pollution", "unfavourable"),
+        "gas": ("Gas's good. Gas is bad.", "mixed"),
+        "peat": ("Peat sobi zola", "unfavourable"),
+        "tides": ("Tides ruvo", "neutral"),
+        "rain": ("Rain falls", "no evidence"),
+    }
+    documents = numbered([pledge("AAA-EN.html", [term], html) for term, (html, _) in cases.items()], "document_id")
+    lexicon = [{"word": "zola", "polarity": 0.75}, {"word": "ruvo", "polarity": 0.0}]
+    lexicon.append({"word": "sobi", "reverses": True})
+    scored = entity_sentiment_scores(spark, make_data(pledge_documents=documents, opinion_words=lexicon))
+    counts = {"gas": (2, 2), "rain": (1, 0)}
+    expected = [(term, *counts.get(term, (1, 1)), opinion) for term, (_, opinion) in cases.items()]
+    assert_same_rows(scored.select("term", "n_passages", "n_evidence", "opinion"), expected)
+
+
 def test_a_long_neutral_sentence_does_not_add_up_to_an_opinion(spark, make_data):
     teaching = "<p>good zesty</p><p>plain</p>" * 20
     documents = [pledge("AAA-EN.html", ["wind"], "wind" + " zesty" * 200), pledge("AAA-EN.html", ["zesty"], teaching)]
@@ -173,6 +211,7 @@ def test_snapshots_accumulate_but_a_rerun_replaces_its_own(spark, awkward, out_d
         catalog_snapshot(spark, awkward.data_dir, out_dir, run_time=datetime(2018, 1, day))
     backups = Outputs(spark, out_dir).table("catalog_backups").read().where("dataset_id = 'd1'")
     assert_same_rows(backups.select(F.day("snapshot_at"), F.size("layers")), [(1, 4), (2, 4)])
+    assert {row["snapshot_at"].day for row in stored_rows(newest_write(out_dir, "catalog_backups"))} == {2}
 
 
 def test_a_second_purge_deletes_nothing(spark, awkward, out_dir):

@@ -9,13 +9,14 @@ from terraloom.functions.grids import Grid
 from terraloom.jobs import CheckFailed
 from terraloom.plans.rasters.bleaching import check_grid_covers_earth
 from terraloom.plans.rasters.dated_grids import raster_collection_refresh, raster_cube_export
-from terraloom.plans.rasters.reprojection import SOURCE_MAPS
+from terraloom.plans.rasters.publishing import raster_mosaic, raster_overview_pyramid
+from terraloom.plans.rasters.reprojection import SOURCE_MAPS, raster_projection_warp
 from terraloom.plans.vectors.power_plants import join_pages, series_pages
 from terraloom.plans.vectors.smoke import smoke_polygon_connector
 from terraloom.plans.vectors.stories import free_text_date_repair
 from terraloom.sources.inputs import vector_layer
 from terraloom.sources.outputs import Outputs
-from tests.awkward_rows import STORY_DATES, numbered, pixel
+from tests.awkward_rows import STORY_DATES, numbered, pixel, projected_tile, tile
 from tests.building import Run
 from tests.comparing import as_tuples, assert_matches_sql, assert_near_quantile, assert_same_rows, query
 
@@ -32,7 +33,7 @@ def test_the_collection_keeps_the_newest_dates_in_any_order_of_arrival(spark, ma
     second = refresh(daily_grids(2.0, 1, 5, 7, 9))
     assert second.values("recency", "band", "value") == [(1, 9, 1.0), (2, 7, 2.0), (3, 5, 2.0)]
     assert second.report("grid_collection") == {"existing": 2, "new": 2, "removed": 1}
-    assert len(second.output("grid_collection")) == 3
+    assert sorted(row["band"] for row in second.output("grid_collection")) == [5, 7]
     assert refresh(daily_grids(3.0, 1), clear_first=True).values("band") == [1]
 
 
@@ -40,7 +41,8 @@ def test_an_export_replaces_only_the_grids_it_writes(spark, make_data, out_dir):
     raster_cube_export(spark, make_data(raster_pixels=daily_grids(1.0, 1, 2, 3)), out_dir, history="last_n", n_dates=2)
     run = Run.of(raster_cube_export, spark, make_data(raster_pixels=daily_grids(1e20, 2, 3)), out_dir, history="latest")
     assert run.values("period_end", "mean_value") == [(date(2017, 1, 3), 1.0), (date(2017, 2, 3), None)]
-    assert [row["value"] for row in run.output("dated_grids")] == [1.0, -9999.0]
+    assert [row["value"] for row in run.output("dated_grids")] == [-9999.0]
+    assert_same_rows(Outputs(spark, out_dir).table("dated_grids").read().select("value"), [(1.0,), (-9999.0,)])
 
 
 def test_stacked_bands_carry_their_names(spark, awkward):
@@ -72,8 +74,8 @@ def test_deciles_are_within_their_rank_error(sample, awkward):
             assert_near_quantile(estimate, values[layer], decile / 10)
 
 
-def test_the_warp_equals_a_lookup_by_bisection(sample):
-    half_height, cell = SOURCE_MAPS["mollweide"][1].north, SOURCE_MAPS["mollweide"][1].cell
+def test_the_warp_equals_a_lookup_by_bisection(spark, sample):
+    half_height, cell = SOURCE_MAPS["ESRI:54009"][1].north, SOURCE_MAPS["ESRI:54009"][1].cell
     expected = f"""
         WITH angles AS (
             SELECT out_row, list_reduce(
@@ -89,7 +91,58 @@ def test_the_warp_equals_a_lookup_by_bisection(sample):
         )
         SELECT layer, band, out_row, out_col, CASE WHEN isfinite(value) THEN nullif(value, nodata) END
         FROM cells JOIN raster_pixels USING (px_row, px_col)"""
-    assert_same_rows(sample("raster_projection_warp").result, as_tuples(query(expected, sample.data_dir)))
+    warped = raster_projection_warp(spark, sample.data_dir, pixels_crs="ESRI:54009")
+    assert_same_rows(warped.drop("crs"), as_tuples(query(expected, sample.data_dir)))
+
+
+def test_tiles_are_warped_from_their_own_projection_and_unplaced_pixels_reported(awkward):
+    warped = awkward("raster_projection_warp")
+    # Near the centre of the map a cell is 4,008 m wide and 4,946 m high, so the tile holds two cells' centres.
+    assert warped.values("out_row", "out_col", "value", "crs") == [
+        (2249, 4500, 3.0, "ESRI:54009"),
+        (2249, 4501, 2.0, "ESRI:54009"),
+    ]
+    unplaced = {row["reason"]: row["n_pixels"] for row in warped.output("unplaced_pixels_json")}
+    assert unplaced == {"beyond the map's rim": 3, "no position or size": 2, "unknown projection": 1}
+
+
+def test_a_tile_around_the_pole_fills_the_whole_first_row(spark, make_data, out_dir):
+    tiles = numbered([projected_tile("EPSG:3411", -3000.0, 3000.0, 2, [1.0, 2.0, 3.0, 4.0], 3000.0)], "tile_id")
+    warped = Run.of(raster_projection_warp, spark, make_data(projected_tiles=tiles), out_dir)
+    assert warped.values("out_row", "out_col") == [(0, col) for col in range(9000)]
+    assert [warped.values("value", out_col=col) for col in (0, 2250, 4500, 6750)] == [[1.0], [3.0], [4.0], [2.0]]
+
+
+def test_warping_scattered_pixels_costs_no_more_than_their_own_cells(spark, make_data):
+    scattered = [pixel("a", 1, row, col, 1.0) for row in range(1000, 3500, 64) for col in range(2000, 7000, 64)]
+    warped = raster_projection_warp(spark, make_data(raster_pixels=scattered), pixels_crs="ESRI:54009")
+    assert 0.7 * len(scattered) < warped.count() < 1.2 * len(scattered)
+
+
+def test_the_last_file_with_data_wins_a_mosaic_cell(awkward):
+    assert awkward("raster_mosaic").values("px_row", "px_col", "value", "tile_id", "n_tiles") == [
+        (0, 0, 3.0, 0, 4),
+        (0, 1, 2.0, -3, 2),
+        (1, 0, None, None, 2),
+        (1, 1, -1.0, -3, 1),
+        (4499, 8999, 4.0, 3, 1),
+    ]
+
+
+def test_a_new_mosaic_replaces_only_its_own_layer(spark, make_data, out_dir):
+    for layers in ({"a": [1.0, 1.0], "b": [2.0]}, {"a": [3.0]}):
+        tiles = [tile("f", 0, 0, 1, pixels, layer=layer) for layer, pixels in layers.items()]
+        raster_mosaic(spark, make_data(raster_tiles=numbered(tiles, "tile_id")), out_dir)
+    assert_same_rows(Outputs(spark, out_dir).table("mosaics").read().select("layer", "value"), [("a", 3.0), ("b", 2.0)])
+
+
+def test_each_child_has_one_vote_in_the_pyramid(spark, make_data, out_dir):
+    values = {(0, 0): 7.0, (0, 1): 7.0, (1, 0): 7.0, (1, 1): 1.0, (0, 2): 5.0, (2, 0): -9.0}
+    data_dir = make_data(raster_pixels=[pixel("a", 1, *cell, value, nodata=-9.0) for cell, value in values.items()])
+    pyramid = Run.of(raster_overview_pyramid, spark, data_dir, out_dir, n_levels=2)
+    expected = [(1, 0, 0, 7.0, 4), (1, 0, 1, 5.0, 1), (1, 1, 0, None, 0), (2, 0, 0, 5.0, 5)]
+    assert pyramid.values("level", "out_row", "out_col", "value", "n_valid") == expected
+    assert len(pyramid.output("pyramids")) == 4
 
 
 def test_points_on_borders_count_for_both_sides_and_in_holes_for_none(awkward):

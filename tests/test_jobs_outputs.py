@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.comparing import as_tuples, assert_same_rows
+from terraloom.plans.prices.alerts import market_alert_summary
+from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, query
 
 
 @pytest.mark.parametrize(
@@ -17,6 +18,9 @@ from tests.comparing import as_tuples, assert_same_rows
         ("indicator_wide_years", "indicators_wide"),
         ("launch_metadata_sheet", "launch_metadata_csv"),
         ("longform_tables", "long_tables"),
+        ("raster_mosaic", "mosaics"),
+        ("raster_overview_pyramid", "pyramids"),
+        ("sheet_export_import", "sheet_cells"),
         ("term_corpus_ranking", "term_ranking_json"),
         ("trade_downscaling", "regional_trade"),
         ("zonal_deciles", "district_deciles"),
@@ -70,3 +74,49 @@ def test_a_rerun_replaces_its_output(awkward, out_dir, name):
     first, again = awkward(name).result, awkward.repeat(name, out_dir).result
     lasting = [column for column in first.column_names if column != "outcome"]
     assert_same_rows(again.select(lasting), as_tuples(first.select(lasting)))
+
+
+def test_the_term_graph_is_stored_as_nodes_and_edges(awkward):
+    graph, mentions = awkward("term_links"), awkward("country_term_counts")
+    assert_same_rows(mentions.result, [tuple(row.values()) for row in graph.output("mention_edges")])
+    for kind in ("country", "term"):
+        assert sorted(row[kind] for row in graph.output(f"{kind}_nodes")) == sorted(set(mentions.values(kind)))
+
+
+def test_the_globe_gets_one_json_entry_per_fuel(sample):
+    plants = sample("power_plant_export")
+    entries = {row["PlantType"]: row["Data"] for row in plants.output("plant_series_json")}
+    assert entries == dict(plants.values("plant_type", "data_series"))
+
+
+def test_the_wide_originals_are_kept_beside_the_long_tables(awkward):
+    cells = query("SELECT * EXCLUDE (kind) FROM sheet_cells WHERE kind = 'wide'", awkward.data_dir)
+    assert_same_rows(cells, [tuple(row.values()) for row in awkward("longform_tables").output("wide_tables")])
+
+
+def test_georeferenced_tables_are_stored_with_their_codes(awkward):
+    run, key = awkward("georeference_tables"), ("book_id", "sheet", "row_no", "iso3")
+    stored = {tuple(row[name] for name in key) for row in run.output("georeferenced_tables")}
+    assert set(run.values(*key)) <= stored and not any(iso3 for *_, iso3 in stored - set(run.values(*key)))
+
+
+@pytest.mark.parametrize(
+    "name, column, output, stored_column",
+    [
+        ("geometry_lookup", "district_ids", "districts_met", "feature_id"),
+        ("power_plant_export", "data_series", "plant_series_pages", "data_series"),
+        ("table_column_profile", "categories", "column_categories", "cell"),
+        ("top_shared_countries", "shared_terms", "shared_terms", "term"),
+    ],
+)
+def test_whole_groups_are_also_stored_in_rows_or_pages(sample, name, column, output, stored_column):
+    def flat(values: list) -> list:
+        return sorted(item for value in values for item in (value if isinstance(value, list) else [value]))
+
+    returned = flat([listed for listed in sample(name).values(column) if listed])
+    assert returned and flat([row[stored_column] for row in sample(name).output(output)]) == returned
+
+
+def test_the_alert_summary_can_start_from_stored_ratings(spark, sample):
+    summary = market_alert_summary(spark, sample.data_dir, rated_dir=sample("food_price_alerts").out_dir)
+    assert_matches_sql(summary, "market_alert_summary", sample.data_dir)

@@ -1,11 +1,18 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from terraloom.jobs import all_jobs
-from tests.building import final_plan
+from terraloom.operators.spatial import points_in_polygons
+from terraloom.scratch import stage
+from terraloom.sources.inputs import RINGS
+from terraloom.sources.outputs import Outputs
+from tests.awkward_rows import ring
+from tests.building import final_plan, frame
 
 
 @pytest.fixture
@@ -52,3 +59,21 @@ def test_row_wise_jobs_do_not_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["air_recent_days", "country_top_terms"])
 def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
+
+
+def test_the_plan_guard_sees_staged_and_written_plans(spark, out_dir):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    row_wise = spark.range(2).select(F.udf(str, useArrow=False)("id").alias("text"))
+    with pytest.raises(AssertionError, match="BatchEvalPython"):
+        Outputs(spark, out_dir).export_csv("texts", row_wise)
+
+
+def test_polygons_are_sized_after_they_are_cut_into_cells(spark, configure):
+    circle = ring(*((math.cos(step / 320), math.sin(step / 320)) for step in range(2000)))
+    polygons = frame(spark, [(number, [circle]) for number in range(20)], f"id int, rings {RINGS}")
+    points = spark.range(10**6).selectExpr("id / 1e6 AS x", "0D AS y")
+    plan = final_plan(points_in_polygons(points, "x", "y", polygons))
+    assert "Generate" not in plan.partition("BroadcastExchange")[2]
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    assert "Broadcast" not in final_plan(points_in_polygons(points, "x", "y", polygons))
