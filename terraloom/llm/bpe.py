@@ -48,8 +48,9 @@ class ByteBpe:
         self._definition = definition
         settings = json.loads(definition)
         model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        splits_plainly = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        extras = [settings["normalizer"], model.get("dropout"), model.get("end_of_word_suffix")]
+        splits_plainly = splitter.get("type") == "ByteLevel" and splitter["use_regex"]
+        extras = [settings["normalizer"], splitter.get("add_prefix_space")]
+        extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
         extras += [token[option] for token in added for option in ("single_word", "lstrip", "rstrip")]
         if model["type"] != "BPE" or not splits_plainly or any(extras):
             raise ValueError("Only plain byte-level BPE can be encoded in parts and decoded without loss.")
@@ -79,7 +80,7 @@ class ByteBpe:
 
     @cached_property
     def _leaf_encoder(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+        return tiktoken.Encoding("", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
 
     @cached_property
     def _window_encoder(self) -> Tokenizer:
@@ -163,14 +164,14 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False, leaf_b
     """(doc_id, n_tokens, ids) for each row, `ids` being little-endian unsigned 32-bit integers, as trainers read them.
 
     With `round_trip`, `decoded` follows: the text decoded from those ids. A text within `leaf_bytes` is a tree of
-    one leaf and is encoded where it lies. A null text is empty and has no tokens. Repeated rows stay repeated,
-    other columns are ignored, and an empty table gives an empty result.
+    one leaf and is encoded where it lies. A null text is empty and has no tokens, and bytes that aren't UTF-8 count
+    as U+FFFD. Repeated rows stay repeated, other columns are ignored, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, bpe)
     schema = "n_tokens long, ids binary" + ", decoded string" * round_trip
 
     def encode(piece: pa.RecordBatch) -> pa.Array:
-        return pa.array([shared().encode_leaf(text or "").tobytes() for text in piece["text"].to_pylist()])
+        return pa.array([shared().encode_leaf(text).tobytes() for text in piece["text"].to_pylist()])
 
     def concatenate(piece: pa.RecordBatch) -> pa.Array:
         trees = ([np.frombuffer(leaf, ID_TYPE) for leaf in leaves] for leaves in piece["text"].to_pylist())
@@ -180,9 +181,10 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False, leaf_b
         n_tokens = pc.divide(pc.binary_length(ids), ID_TYPE.itemsize)
         return [n_tokens, ids, shared().decode(ids)] if round_trip else [n_tokens, ids]
 
-    is_long = F.coalesce(F.octet_length("text") > leaf_bytes, F.lit(False))
-    short = annotate(docs.where(~is_long), lambda piece: results(encode(piece)), schema, ["doc_id"])
-    leaves = _encoded_leaves(docs.where(is_long), encode, leaf_bytes)
+    texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    is_long = F.octet_length("text") > leaf_bytes
+    short = annotate(texts.where(~is_long), lambda piece: results(encode(piece)), schema, ["doc_id"])
+    leaves = _encoded_leaves(texts.where(is_long), encode, leaf_bytes)
     long = annotate(leaves, lambda piece: results(concatenate(piece)), schema, ["doc_id"], text=F.col("ids"))
     return short.unionByName(long)
 

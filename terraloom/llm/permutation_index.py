@@ -103,7 +103,8 @@ def build_index(
     def permute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest = shared().nearest(Pivots.lift(_matrix(batch["embedding"], width), longest))
-            yield batch.append_column("permutation", lists(nearest.ravel(), np.arange(len(batch) + 1) * nearest.shape[1]))
+            borders = np.arange(len(batch) + 1) * nearest.shape[1]
+            yield batch.append_column("permutation", lists(nearest.ravel(), borders))
 
     schema = usable.withColumn("permutation", F.lit(None).cast("array<short>")).schema
     return PermutationIndex(stage(usable.mapInArrow(permute, schema)), pivots, shard_count(vectors, n_rows, shard_size))

@@ -11,7 +11,8 @@ urls AS (
 ),
 ruled AS (
     SELECT page_id, host, path, rule_host || rule_path AS rule, verdict,
-           list_filter(['adult-', '-bets', 'casino', '-pills', 'porn', 'spam-'], lambda word: contains(host, word))[1] AS word
+           list_filter(['adult-', '-bets', 'casino', '-pills', 'porn', 'spam-'],
+                       lambda word: contains(host, word))[1] AS word
     FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 )

@@ -33,7 +33,7 @@ def test_the_sample_reaches_its_targets(spark, sample_dir, sample_docs):
         sizes[doc["source"]] += row["size"]
     for source, target in plain_targets(sizes).items():
         own = [row for row in found if row["source"] == source]
-        assert [(row["source_size"], row["target"]) for row in own] == [(sizes[source], pytest.approx(target))] * len(own)
+        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(target)) for row in own)
         assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own) / 2
         epochs = target / sizes[source]
         assert {row["copies"] for row in own} <= {math.floor(epochs), math.ceil(epochs)}

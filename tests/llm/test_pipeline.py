@@ -23,8 +23,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     original, passage = prose(1, 900), prose(2, 60)
     texts = [original, original + " more", f"{prose(3, 40)}\n{passage}", f"{passage} {prose(4, 50)}", prose(2, 20)]
     texts += [None, "", "12 34", LONG_TEXT[:200_000]]
-    rows = [(n, text, "en", "web", text and len(text)) for n, text in enumerate(texts) if text != ""]
-    rows += [(6, "", "en", "web", 0), (9, prose(5, 30), None, None, None), rows[0], (None, prose(6, 30), "en", "web", 1)]
+    rows = [(n, text, "en", "web", len(text or "")) for n, text in enumerate(texts)]
+    rows += [(9, prose(5, 30), None, None, None), rows[0], (None, prose(6, 30), "en", "web", 1)]
     docs = with_clashing_columns(frame(spark, rows, SCHEMA))
     *filtered, encoded = results_by_stage(spark, docs)
     assert all(result.dtypes == docs.dtypes for result in filtered)

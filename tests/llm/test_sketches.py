@@ -35,7 +35,7 @@ def test_a_short_text_is_found_in_a_very_long_one(spark):
 
 def test_containment_in_a_whole_corpus(spark):
     corpus = sketch_texts(documents(spark, [prose(1, 800), prose(2, 800), prose(2, 800), None]))
-    docs = documents(spark, [prose(1, 400) + " " + prose(2, 400), prose(1, 400) + " " + prose(3, 400), prose(4, 99), ""])
+    docs = documents(spark, [*(f"{prose(1, 400)} {prose(seed, 400)}" for seed in (2, 3)), prose(4, 99), ""])
     shares = [row["containment"] for row in by_id(containment_in_corpus(sketch_texts(docs), corpus))]
     assert shares == [pytest.approx(1, abs=0.03), pytest.approx(0.5, abs=0.12), 0, None]
 
