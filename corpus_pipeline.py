@@ -12,9 +12,9 @@ from terraloom.llm.bpe import encode_texts
 from terraloom.llm.language_id import fit_language_network, keep_identified
 from terraloom.llm.mixing import mix_sources
 from terraloom.llm.queries import TRAINING_MIX, held_out, load_tokenizer, read_table
-from terraloom.llm.shuffles import settle
 from terraloom.llm.simhash import drop_near_duplicates
 from terraloom.llm.substrings import remove_repeats
+from terraloom.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet, and the next stage reads it."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            apply_stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
