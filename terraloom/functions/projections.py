@@ -178,19 +178,18 @@ class PolarStereographic(Projection):
         near_x, near_y = _nearest_to_zero(box.west, box.east), _nearest_to_zero(box.south, box.north)
         nearest = self.latitude(near_x, near_y)
         furthest = self.latitude(_furthest_from_zero(box.west, box.east), _furthest_from_zero(box.south, box.north))
-        middle = self.longitude((box.west + box.east) / 2, (box.south + box.north) / 2)
+        mid_x, mid_y = (box.west + box.east) / 2, (box.south + box.north) / 2
+        # The angles at the pole between the rectangle's middle and its corners.
         turns = [
-            wrap_longitude(self.longitude(x, y) - middle)
+            self._pole * F.degrees(F.atan2(mid_x * y - mid_y * x, mid_x * x + mid_y * y))
             for x in (box.west, box.east)
             for y in (box.south, box.north)
         ]
-        holds_pole = (near_x == 0) & (near_y == 0)
-        return Bounds(
-            F.when(holds_pole, -180.0).otherwise(middle + F.least(*turns)),
-            F.least(nearest, furthest),
-            F.when(holds_pole, 180.0).otherwise(middle + F.greatest(*turns)),
-            F.greatest(nearest, furthest),
-        )
+        middle, holds_pole = self.longitude(mid_x, mid_y), (near_x == 0) & (near_y == 0)
+        south, north = (furthest, nearest) if self._pole > 0 else (nearest, furthest)
+        west = F.when(holds_pole, -180.0).otherwise(middle + F.least(*turns))
+        east = F.when(holds_pole, 180.0).otherwise(middle + F.greatest(*turns))
+        return Bounds(west, south, east, north)
 
 
 ARCTIC = PolarStereographic(true_scale_latitude=70, central_meridian=-45)  # EPSG:3411
