@@ -1,4 +1,4 @@
-"""Reports whose times come as separate fields in the reporter's own time zone."""
+"""Reports whose times come as free text, or as separate fields in the reporter's own time zone."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.dates import iso_text, make_instant, zone_offset
 from terraloom.jobs import job
 from terraloom.operators.columns import compute_once
+from terraloom.operators.date_guessing import guess_dates
 from terraloom.sources.inputs import read_input
 
 PLAUSIBLE_YEARS = (1000, 2999)
@@ -46,3 +47,13 @@ def local_times_to_utc(spark: SparkSession, data_dir: str, *, default_year: int
     utc = F.col("local") - F.col("offset_seconds") * F.expr("INTERVAL 1 SECOND")
     placed = compute_once(reports, offset_seconds=zone_offset(F.col("local"), F.col("zone")).cast("int"))
     return placed.select("report_id", iso_text(utc).alias("utc_text"), "offset_seconds")
+
+
+@job
+def field_report_dates(spark: SparkSession, data_dir: str, *, southern: bool = False) -> DataFrame:
+    """Guess the date in each report's free text, and say how exact it is and whether day and month may be swapped.
+
+    Seasons are those of the northern hemisphere unless `southern` is set. A text without a year gets no date.
+    """
+    reports = read_input(spark, data_dir, "field_reports").where(F.trim("date_text") != "")
+    return guess_dates(reports.select("report_id", "date_text"), "date_text", [], F.lit(southern))

@@ -281,3 +281,18 @@ def test_the_sample_times_agree_with_the_standard_library(sample):
         else:
             expected.append((report_id, None, None))
     assert_same_rows(sample("local_times_to_utc").result, expected)
+
+
+def test_report_dates(run):
+    cases = {
+        "Aug 28 1999 12:00AM": (date(1999, 8, 28), "day", False),
+        "seen on the 3rd of May, 2012": (date(2012, 5, 3), "day", False),
+        "12/24/2009": (date(2009, 12, 24), "day", False),
+        "3/4/2015": (date(2015, 3, 4), "day", True),
+        "7-4-98": (date(1998, 4, 7), "day", True),
+        "SPRING OF 2011": (date(2011, 3, 1), "season", False),
+        "4 July": (None, None, False),
+    }
+    rows = [{"report_id": at, "date_text": text} for at, text in enumerate([*cases, " ", None])]
+    expected = [(at, text, *guess) for at, (text, guess) in enumerate(cases.items())]
+    assert_same_rows(run("field_report_dates", field_reports=rows).result, expected)
