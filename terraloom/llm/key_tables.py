@@ -5,6 +5,7 @@ occurrences where the text lies. The others are joined through a shuffle, which
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,8 @@ from terraloom.llm.batches import lists, pieces
 from terraloom.llm.shuffles import settle
 from terraloom.operators.joins import skew_safe_join
 
-_KEYS_HELD = 1 << 20
+_KEYS_HELD = 1 << 19
+_ROWS_PER_BATCH = 1 << 16
 _LONGEST_FREQUENT_KEY = 64
 
 
@@ -29,32 +31,43 @@ class Occurrences(NamedTuple):
     text_of: np.ndarray
 
 
-def _added_up(tallies: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tallies).group_by("key", use_threads=False)
-    sums = grouped.aggregate([("n_train", "sum"), ("n_all", "sum")])
-    return pa.table({"key": sums["key"], "n_train": sums["n_train_sum"], "n_all": sums["n_all_sum"]})
+Finder = Callable[[pa.Array], Occurrences]
 
 
-def count_keys(docs: DataFrame, learns: Column, find: Callable[[pa.Array], Occurrences], key_type: str) -> DataFrame:
+def _added_up(tallies: list[pa.Table]) -> pa.Table:
+    together = pa.concat_tables(tallies)
+    encoded = together["key"].combine_chunks().dictionary_encode()
+    key_of = encoded.indices.to_numpy()
+    sums = {name: np.bincount(key_of, together[name].to_numpy()).astype(np.int64) for name in ("n_train", "n_all")}
+    # Arrow would keep the hash table's memory for later, on top of all that NumPy needs meanwhile.
+    pa.default_memory_pool().release_unused()
+    return pa.table({"key": encoded.dictionary, **sums})
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], find: Finder) -> Iterator[pa.RecordBatch]:
+    """A task's counts, added up as far as possible. When it holds too many keys, it passes on the rarer half."""
+    held: list[pa.Table] = []
+    for piece in pieces(batches):
+        keys, key_of, text_of = find(piece["text"])
+        n_all = np.bincount(key_of, minlength=len(keys))
+        left_out = ~piece["learns"].to_numpy(zero_copy_only=False)
+        n_train = n_all - np.bincount(key_of[left_out[text_of]], minlength=len(keys))
+        held.append(pa.table({"key": keys, "n_train": n_train, "n_all": n_all}))
+        if sum(map(len, held)) > 2 * _KEYS_HELD:
+            held = [_added_up(held)]
+            if len(held[0]) > _KEYS_HELD:
+                counts = held[0]["n_all"].to_numpy()
+                rarer = counts <= np.median(counts)
+                yield from held[0].filter(rarer).to_batches(_ROWS_PER_BATCH)
+                held = [held[0].filter(~rarer)]
+    if held:
+        yield from _added_up(held).to_batches(_ROWS_PER_BATCH)
+
+
+def count_keys(docs: DataFrame, learns: Column, find: Finder, key_type: str) -> DataFrame:
     """Stored rows of (key, n_train, n_all): each key's occurrences in the rows where `learns` holds, and in all."""
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for piece in pieces(batches):
-            keys, key_of, text_of = find(piece["text"])
-            n_all = np.bincount(key_of, minlength=len(keys))
-            left_out = ~piece["learns"].to_numpy(zero_copy_only=False)
-            n_train = n_all - np.bincount(key_of[left_out[text_of]], minlength=len(keys))
-            held.append(pa.table({"key": keys, "n_train": n_train, "n_all": n_all}))
-            if sum(map(len, held)) > 2 * _KEYS_HELD:
-                held = [_added_up(held)]
-                if len(held[0]) > _KEYS_HELD:
-                    yield from held.pop().to_batches(1 << 16)
-        if held:
-            yield from _added_up(held).to_batches(1 << 16)
-
     marked = docs.select("text", F.coalesce(learns, F.lit(False)).alias("learns"))
-    tallies = marked.mapInArrow(tally, f"key {key_type}, n_train long, n_all long")
+    tallies = marked.mapInArrow(partial(_tallies, find=find), f"key {key_type}, n_train long, n_all long")
     return settle(tallies.groupBy("key").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
 
 
