@@ -72,8 +72,8 @@ def _weigh_tier(stored: DataFrame, depth: int) -> DataFrame:
     parent_context = F.shiftright(F.col("gram").bitwiseAND((1 << 8 * depth) - 1), 8)
     per_bit = ", ".join(f"own{bit} float, rest{bit} float, below{bit} double" for bit in _BITS)
     return settle(
-        stored.withColumn("task", F.pmod(F.xxhash64(parent_context), n_tasks))
-        .repartition(n_tasks, "task")
+        stored.withColumn("task", F.pmod(F.xxhash64(parent_context), n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
         .groupBy("task")
         .applyInArrow(lambda rows: _weigh_subtrees(rows, depth), f"gram long, n_train long, n_all long, {per_bit}")
     )
