@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terraloom.operators.columns import compute_once
@@ -36,6 +36,7 @@ def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, seas
     trend = F.when(has_trend, F.sum("sxy") / F.sum("sxx")).otherwise(0.0)
     unexplained = F.greatest(F.sum("syy") - trend * F.sum("sxy"), F.lit(0.0))
     centres = F.map_from_entries(F.collect_list(F.struct(season, F.struct("mid_day", "mid_value"))))
+    seen = Observation()
     models = stage(
         seasons.groupBy(*series).agg(
             F.sum("n").alias("n_rows"),
@@ -45,10 +46,10 @@ def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, seas
             F.transform_values(centres, lambda _, centre: centre.mid_value - trend * centre.mid_day).alias("levels"),
             F.sqrt(unexplained / F.sum("n")).alias("rmse"),
             (unexplained < _NEARLY_PERFECT * F.sum("syy")).alias("_doubtful"),
-        )
+        ).observe(seen, F.count_if("_doubtful").alias("n_doubtful"))
     )
     doubtful = models.where("_doubtful")
-    if doubtful.isEmpty():
+    if not seen.get["n_doubtful"]:
         return models.drop("_doubtful")
     # For a nearly perfect fit, the difference of sums above is mostly rounding error; measure its residuals.
     error = F.sqrt(F.avg(seasonal_residual(day, season, value) ** 2))

@@ -23,46 +23,55 @@ STRONG = 0.5
 
 
 def vocabulary(terms: DataFrame) -> DataFrame:
-    """(term, n, twins): each term's number of documents, and a 128-bit fingerprint of those documents.
+    """(term, n, twins, id): each term's number of documents, and a 128-bit fingerprint of those documents.
 
     Terms with the same `twins` occur in the same documents, like all the terms peculiar to one long text.
     They are linked to each other with strength 1 and to every other term alike, so a few can stand for all.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "document_id")).alias(half) for half in ("high", "low"))
-    return stage(terms.groupBy("term").agg(F.count("*").alias("n"), F.struct(*halves).alias("twins")))
+    counted = terms.groupBy("term").agg(F.count("*").alias("n"), F.struct(*halves).alias("twins"))
+    return stage(counted.withColumn("id", F.monotonically_increasing_id()))
 
 
 def postings(terms: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(document_id, term, n) for the terms in a staged `vocabulary`, or in a part of one."""
-    return stage(skew_safe_join(terms.select("document_id", "term"), chosen.select("term", "n"), ["term"]))
+    """(document_id, id, n) for the terms in a staged `vocabulary`, or in a part of one."""
+    numbered = skew_safe_join(terms.select("document_id", "term"), chosen.select("term", "id", "n"), ["term"])
+    return stage(numbered.drop("term"))
 
 
-def links(posted: DataFrame, above: float = 0.0) -> DataFrame:
+def links(posted: DataFrame, known: DataFrame, above: float = 0.0) -> DataFrame:
     """(term_a, term_b, n_both, n_a, n_b, strength) for all pairs whose strength is above a cutoff.
 
     A link is never stronger than the ratio of its terms' frequencies. With a cutoff, terms are therefore put
-    into frequency bands that wide, and only those in the same or in adjacent bands are paired at all.
+    into frequency bands that wide, and only those in the same or in adjacent bands are paired at all. Pairs
+    are counted by the terms' ids, and only those that remain get their names from the `known` vocabulary.
     """
     a, b = F.col("a"), F.col("b")
     if 0 < above < 1:
         # The bands are a little wider than needed, so that rounding can't put two close terms two bands apart.
         banded = posted.withColumn("band", F.floor(F.log("n") / (1.001 * -math.log(above))))
         met = banded.withColumn("lower_band", F.explode(F.array("band", F.col("band") - 1))).where("lower_band >= 0")
-        pairs = pairs_within(met, ["document_id", "lower_band"], "term").where(
+        pairs = pairs_within(met, ["document_id", "lower_band"], "id").where(
             (F.least(a.band, b.band) == F.col("lower_band")) & (F.least(a.n, b.n) / F.greatest(a.n, b.n) > above)
         )
     else:
-        pairs = pairs_within(posted, ["document_id"], "term")
-    return (
-        pairs.groupBy(a.term.alias("term_a"), b.term.alias("term_b"), a.n.alias("n_a"), b.n.alias("n_b"))
-        .agg(F.count("*").alias("n_both"))
-        .select(*PAIR, "n_both", "n_a", "n_b", (F.col("n_both") / F.greatest("n_a", "n_b")).alias("strength"))
+        pairs = pairs_within(posted, ["document_id"], "id")
+    named = (
+        pairs.groupBy(a.id.alias("id_a"), b.id.alias("id_b"))
+        .agg(F.count("*").alias("n_both"), (F.count("*") / F.max(F.greatest(a.n, b.n))).alias("strength"))
         .where(F.col("strength") > above)
     )
+    for end in "ab":
+        names = known.select(F.col("id").alias(f"id_{end}"), F.struct("term", "n").alias(end))
+        named = skew_safe_join(named, names, [f"id_{end}"])
+    first, second = F.least(a, b), F.greatest(a, b)
+    ends = {"term_a": first.term, "term_b": second.term, "n_a": first.n, "n_b": second.n}
+    return named.withColumns(ends).select(*PAIR, "n_both", "n_a", "n_b", "strength")
 
 
 def every_link(terms: DataFrame) -> DataFrame:
-    return links(postings(terms, vocabulary(terms)))
+    known = vocabulary(terms)
+    return links(postings(terms, known), known)
 
 
 def _with_strong_links(skeleton: DataFrame, all_links: DataFrame, cutoff: float, flag: str) -> DataFrame:
@@ -95,7 +104,8 @@ def strongest_term_links(
     """Rank the most strongly linked terms, leaving out those that never occur apart."""
     terms = read_document_terms(spark, data_dir, terms_dir)
     # A link of any later twin ranks behind the same link of each of the first `limit`, so it can't be listed.
-    posted = postings(terms, stage(top_rows(vocabulary(terms), ["term"], limit, "place", per=["twins"])))
+    known = stage(top_rows(vocabulary(terms), ["term"], limit, "place", per=["twins"]))
+    posted = postings(terms, known)
 
     def leaders(candidates: DataFrame) -> DataFrame:
         ranked = top_rows(candidates.where(F.col("strength") < 1), [F.desc("strength"), *PAIR], limit, "link_rank")
@@ -104,11 +114,11 @@ def strongest_term_links(
     # The stronger the links, the cheaper they are to find, so the cutoff falls only until the list is full.
     # A term that occurs in a single document has no link with a strength between a half and 1.
     cutoff = STRONG
-    found = stage(leaders(links(posted.where(F.col("n") > 1), cutoff)))
+    found = stage(leaders(links(posted.where(F.col("n") > 1), known, cutoff)))
     # No link is weaker than 1 over the largest number of documents.
-    while found.count() < limit and not posted.where(F.col("n") * cutoff >= 1).isEmpty():
+    while found.count() < limit and not known.where(F.col("n") * cutoff >= 1).isEmpty():
         cutoff /= 2
-        found = stage(leaders(links(posted, cutoff)))
+        found = stage(leaders(links(posted, known, cutoff)))
     return found
 
 
@@ -122,8 +132,9 @@ def term_neighbourhoods(
     terms = read_document_terms(spark, data_dir, terms_dir)
     known = vocabulary(terms)
     # Each set of twins enters the graph as a single node, named by its first term and weighing `size` terms.
-    nodes = stage(known.groupBy("twins", "n").agg(F.min("term").alias("term"), F.count("*").alias("size")))
-    edges = stage(links(postings(terms, nodes), cutoff).select(*PAIR).toDF("u", "v"))
+    firsts = (F.min(name).alias(name) for name in ("term", "id"))
+    nodes = stage(known.groupBy("twins", "n").agg(*firsts, F.count("*").alias("size")))
+    edges = stage(links(postings(terms, nodes), nodes, cutoff).select(*PAIR).toDF("u", "v"))
     degrees = (
         both_ways(edges)
         .join(nodes.withColumnRenamed("term", "neighbour"), "neighbour")
@@ -138,7 +149,7 @@ def term_neighbourhoods(
         .withColumn("n_links", F.zeroifnull("outside_links") + F.col("size") - 1)
     )
     themes = placed.groupBy("component").agg(F.min("node").alias("neighbourhood"), F.sum("size").alias("n_terms"))
-    members = skew_safe_join(known, placed.drop("n"), ["twins"])
+    members = skew_safe_join(known, placed.drop("n", "id"), ["twins"])
     return skew_safe_join(members, stage(themes), ["component"]).select("term", "neighbourhood", "n_terms", "n_links")
 
 
@@ -168,7 +179,7 @@ def term_spanning_tree(
     """
     terms = read_document_terms(spark, data_dir, terms_dir)
     known = vocabulary(terms)
-    all_links = stage(links(postings(terms, known)).select(*PAIR, "strength"))
+    all_links = stage(links(postings(terms, known), known).select(*PAIR, "strength"))
     nodes = known.select(F.col("term").alias("node"))
     tree = complete_graph_tree(nodes, all_links.toDF("u", "v", "weight")).toDF(*PAIR, "strength")
     return Outputs(spark, out_dir).save("pruned_term_graph", _with_strong_links(tree, all_links, cutoff, "in_tree"))

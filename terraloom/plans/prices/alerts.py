@@ -17,12 +17,17 @@ ALERT_LEVELS = ("white", "yellow", "orange", "red")
 ALERT_THRESHOLDS = (0.25, 1.0, 2.0)
 
 
-def rate_prices(prices: DataFrame) -> DataFrame:
-    """Add each price's `deviation`, in root mean squared residuals, and `alert`; null in thin series."""
+def judged_models(prices: DataFrame) -> DataFrame:
+    """Each series' staged model, and whether enough prices lie close to it to make it `reliable`."""
     models = fit(prices)
-    reliable = stage(models.join(well_covered(inliers(prices, models)), SERIES, "left_semi"))
+    covered = well_covered(inliers(prices, models)).withColumn("reliable", F.lit(True))
+    return stage(models.join(covered, SERIES, "left").fillna({"reliable": False}))
+
+
+def rate_prices(prices: DataFrame, models: DataFrame) -> DataFrame:
+    """Add each price's `deviation`, in root mean squared residuals, and `alert`; null in thin series."""
     return (
-        skew_safe_join(prices, reliable, SERIES, "left")
+        skew_safe_join(prices, models.where("reliable"), SERIES, "left")
         .select(*prices.columns, F.try_divide(residual(), "rmse").alias("deviation"))
         .withColumn("alert", labelled_class("deviation", ALERT_THRESHOLDS, ALERT_LEVELS))
     )
@@ -31,10 +36,11 @@ def rate_prices(prices: DataFrame) -> DataFrame:
 @job
 def food_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate every monthly price against its series' seasonal trend, from a white alert to a red one."""
-    outputs = Outputs(spark, out_dir)
-    rated = outputs.save("rated_prices", rate_prices(usable_prices(read_input(spark, data_dir, "market_prices"))))
-    skipped = rated.where(F.col("alert").isNull()).groupBy(*SERIES).agg(F.count("*").alias("n_rows"))
+    outputs, prices = Outputs(spark, out_dir), usable_prices(read_input(spark, data_dir, "market_prices"))
+    models = judged_models(prices)
+    skipped = models.where(~F.col("reliable")).select(*SERIES, "n_rows")
     outputs.warn("skipped_price_series", skipped, "price series have too little data to be rated")
+    rated = outputs.save("rated_prices", rate_prices(prices, models))
     return rated.select("line_id", *SERIES, "mp_year", "mp_month", "mp_price", "deviation", "alert")
 
 
@@ -67,7 +73,8 @@ def market_alert_summary(
     if rated_dir:
         rated = Outputs(spark, rated_dir).table("rated_prices").read()
     else:
-        rated = rate_prices(usable_prices(read_input(spark, data_dir, "market_prices")))
+        prices = usable_prices(read_input(spark, data_dir, "market_prices"))
+        rated = rate_prices(prices, judged_models(prices))
     summary = stage(summarise_alerts(rated, vector_layer(spark, data_dir, "market")))
     Outputs(spark, out_dir).export_csv("market_alerts", summary, compression="gzip")
     return summary

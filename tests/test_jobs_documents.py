@@ -67,7 +67,8 @@ def strengths(data_dir: str) -> dict[tuple, float]:
 @pytest.mark.parametrize("cutoff", [0.2, 0.8])
 def test_frequency_bands_lose_no_link(spark, sample, cutoff):
     terms = read_document_terms(spark, sample.data_dir)
-    found = links(postings(terms, vocabulary(terms)), cutoff).select("term_a", "term_b")
+    known = vocabulary(terms)
+    found = links(postings(terms, known), known, cutoff).select("term_a", "term_b")
     assert_same_rows(found, [pair for pair, strength in strengths(sample.data_dir).items() if strength > cutoff])
 
 
