@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from terraloom.llm.batches import (
@@ -37,7 +37,8 @@ from terraloom.llm.words import Words, hash_strings, scramble
 
 WINDOW_WORDS = 13
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_BLOCKS = "bucket long, settled boolean, keys binary, doc_ids binary, starts binary, sizes binary"
+_SIGHTINGS_HELD = 1 << 19
+_BLOCKS = "bucket int, settled boolean, keys binary, doc_ids binary, starts binary, sizes binary"
 _RANGE = np.dtype([("start", "<i4"), ("size", "<i4")])
 
 
@@ -89,7 +90,7 @@ def _blocks(seen: Sightings, hashes: np.ndarray, n_buckets: int, settled: bool)
     order = np.argsort(buckets, kind="stable")
     firsts = run_starts(buckets[order])
     packed = (_packed(values, np.append(firsts, len(order))) for values in seen.at(order))
-    heads = [pa.array(buckets[order[firsts]], pa.int64()), pa.array(np.full(len(firsts), settled))]
+    heads = [pa.array(buckets[order[firsts]], pa.int32()), pa.array(np.full(len(firsts), settled))]
     return pa.record_batch([*heads, *packed], ["bucket", "settled", *Sightings._fields])
 
 
@@ -101,28 +102,53 @@ def _joined_up(seen: Sightings) -> Sightings:
     return Sightings(seen.keys[opens, :0], seen.doc_ids[opens], seen.starts[opens], sizes)
 
 
+def _to_documents(wanted: Sightings, n_buckets: int) -> pa.RecordBatch:
+    """Blocks of sightings that need no further test, by document."""
+    return _blocks(wanted, scramble(wanted.doc_ids.view(np.uint64)), n_buckets, settled=True)
+
+
+def _by_document(bucket: pa.Table) -> pa.Table:
+    wanted = _unpacked(bucket)
+    joined = _joined_up(wanted.at(np.lexsort((wanted.starts, wanted.doc_ids))))
+    firsts = run_starts(joined.doc_ids)
+    windows = _packed(np.column_stack([joined.starts, joined.sizes]), np.append(firsts, len(joined.starts)))
+    return pa.table({"doc_id": joined.doc_ids[firsts], "windows": windows})
+
+
+def _gathered(parts: Iterable[Sightings]) -> Iterator[Sightings]:
+    """The sightings of consecutive pieces together, which makes for fewer and fuller blocks."""
+    held: list[Sightings] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(seen.starts) for seen in held) >= _SIGHTINGS_HELD:
+            yield Sightings(*map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield Sightings(*map(np.concatenate, zip(*held)))
+
+
 def _wanted_windows(rows: DataFrame, find: Finder, is_wanted: Test, n_buckets: int) -> DataFrame:
     """Stored rows of (doc_id, windows): the packed ranges of the sightings that pass the test over all rows."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seen in map(find, pieces(batches)):
+        for seen in _gathered(map(find, pieces(batches))):
             first, last = seen.doc_range()
-            settled, leading = _joined_up(seen.at(is_wanted(seen.doc_ids, first, last))), seen.at(seen.doc_ids == first)
-            yield _blocks(settled, scramble(settled.doc_ids.view(np.uint64)), n_buckets, settled=True)
+            yield _to_documents(_joined_up(seen.at(is_wanted(seen.doc_ids, first, last))), n_buckets)
+            leading = seen.at(seen.doc_ids == first)
             yield _blocks(leading, leading.keys[:, 0], n_buckets, settled=False)
 
     def decide(bucket: pa.Table) -> pa.Table:
-        settled, seen = (_unpacked(bucket.filter(pc.field("settled") == flag)) for flag in (True, False))
-        wanted = seen.at(is_wanted(seen.doc_ids, *seen.doc_range()))
-        doc_ids, starts, sizes = (np.concatenate(both) for both in zip(settled[1:], wanted[1:]))
-        order = np.argsort(doc_ids, kind="stable")
-        firsts = run_starts(doc_ids[order])
-        windows = _packed(np.column_stack([starts, sizes])[order], np.append(firsts, len(order)))
-        return pa.table({"doc_id": doc_ids[order[firsts]], "windows": windows})
-
-    blocks = rows.where(F.col("doc_id").isNotNull()).mapInArrow(send, _BLOCKS)
-    found = blocks.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(decide, "doc_id long, windows binary")
-    return settle(found.repartition("doc_id").groupBy("doc_id").agg(F.listagg("windows").alias("windows")))
+        seen = _unpacked(bucket.filter(pc.invert(bucket["settled"])))
+        wanted = seen._replace(keys=seen.keys[:, :0]).at(is_wanted(seen.doc_ids, *seen.doc_range()))
+        settled = _unpacked(bucket.filter(bucket["settled"]))
+        return pa.Table.from_batches([_to_documents(settled, n_buckets), _to_documents(wanted, n_buckets)])
+
+    def buckets(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+    sent = rows.where(F.col("doc_id").isNotNull()).mapInArrow(send, _BLOCKS)
+    decided = buckets(sent).applyInArrow(decide, _BLOCKS)
+    return settle(buckets(decided).applyInArrow(_by_document, "doc_id long, windows binary"))
 
 
 def _covered(words: Words, windows: pa.Array, reach: int) -> np.ndarray:
