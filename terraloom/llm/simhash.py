@@ -85,8 +85,8 @@ def near_pairs(printed: DataFrame, max_distance: int = MAX_DISTANCE, shard_size:
     return pairs.withColumn("distance", F.bit_count(F.col("u").bitwiseXOR(F.col("v"))))
 
 
-def link_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Add to stored rows of (doc_id, fingerprint) the `component_id`: the smallest doc_id that links lead to.
+def _component_ids(printed: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """(fingerprint, component_id) for each distinct fingerprint.
 
     Copies collapse to one fingerprint before the search, and a shard returns only as many links as it takes to
     connect its fingerprints, so neither a group of copies nor one of near copies is expanded into its pairs.
@@ -96,10 +96,14 @@ def link_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE, shar
     linked = stage(connected_components(stage(links)).toDF("fingerprint", "component").join(distinct, "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first_id").alias("leader"))
     led = salted_join(linked, leaders, "component", "fingerprint").select("fingerprint", "leader")
-    labels = distinct.join(led, "fingerprint", "left").select(
+    return distinct.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first_id").alias("component_id")
     )
-    return salted_join(printed, labels, "fingerprint", "doc_id")
+
+
+def link_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Add to stored rows of (doc_id, fingerprint) the `component_id`: the smallest doc_id that links lead to."""
+    return salted_join(printed, _component_ids(printed, max_distance, shard_size), "fingerprint", "doc_id")
 
 
 def near_duplicate_groups(
@@ -116,13 +120,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the row with the smallest doc_id of each group, with all its columns.
+    """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns: that of the smallest doc_id.
 
-    Documents are told apart by doc_id: of several rows with one id, that with the smallest text stays, and rows
-    without an id go.
+    Rows without an id come last; ties go by a hash of the text, then by the other columns. Sharing an id doesn't
+    put two rows in one group.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", carried(docs.columns)).join(leaders, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("carried.text"))
-    return kept.withColumn("place", place).where(F.col("place") == 1).select("carried.*")
+    identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("tie")).alias("doc_id")
+    printed = stage(fingerprints(docs.select(identity, "text"), shingle_words))
+    leaders = _component_ids(printed, max_distance).select(F.col("component_id").alias("doc_id")).distinct()
+    # The rank limit drops repeated rows within each task, before the shuffle.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("others"))
+    others = F.to_json(carried(docs.columns, ["text"])).alias("others")
+    once = docs.select(identity, others, carried(docs.columns)).withColumn("place", place).where(F.col("place") == 1)
+    return once.join(leaders, "doc_id").select("carried.*")

@@ -31,7 +31,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 
     identified, distinct, cut, mixed = map(by_id, filtered)
     assert [row["doc_id"] for row in identified] == [0, 0, 1, 2, 3, 4, 8, 9, None]
-    assert [row["doc_id"] for row in distinct] == [0, 2, 3, 4, 8, 9]
+    assert [row["doc_id"] for row in distinct] == [0, 2, 3, 4, 8, 9, None]
     shortened = distinct[2] | {"text": prose(4, 50), "n_chars": len(prose(4, 50))}
     assert cut == [*distinct[:2], shortened, *distinct[4:]]
     assert all(1 <= mixed.count(row) <= 2 for row in cut) and all(row in cut for row in mixed) and len(mixed) > len(cut)

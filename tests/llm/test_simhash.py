@@ -6,6 +6,7 @@ from terraloom.llm.queries import simhash_groups
 from terraloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, near_pairs
 from terraloom.llm.vantage_tree import HALVES, ShardTree
 from tests.building import frame
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, shingles, with_clashing_columns
 
 
@@ -74,6 +75,11 @@ def test_one_row_of_each_group_stays_as_it_is(spark):
     assert by_id(drop_near_duplicates(docs.union(docs))) == [by_id(docs)[at] for at in (0, 1, 3)]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (None, prose(4, 50)), (None, prose(1, 50))]
+    assert_same_rows(drop_near_duplicates(frame(spark, rows, "doc_id long, text string")), rows[:4])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
