@@ -31,7 +31,8 @@ class Occurrences(NamedTuple):
     text_of: np.ndarray
 
 
-Finder = Callable[[pa.Array], Occurrences]
+# Gives the occurrences in some texts block by block, in text order.
+Finder = Callable[[pa.Array], Iterable[Occurrences]]
 
 
 def _added_up(tallies: list[pa.Table]) -> pa.Table:
@@ -44,15 +45,20 @@ def _added_up(tallies: list[pa.Table]) -> pa.Table:
     return pa.table({"key": encoded.dictionary, **sums})
 
 
+def _block_tallies(batches: Iterable[pa.RecordBatch], find: Finder) -> Iterator[pa.Table]:
+    for piece in pieces(batches):
+        left_out = ~piece["learns"].to_numpy(zero_copy_only=False)
+        for keys, key_of, text_of in find(piece["text"]):
+            n_all = np.bincount(key_of, minlength=len(keys))
+            n_train = n_all - np.bincount(key_of[left_out[text_of]], minlength=len(keys))
+            yield pa.table({"key": keys, "n_train": n_train, "n_all": n_all})
+
+
 def _tallies(batches: Iterable[pa.RecordBatch], find: Finder) -> Iterator[pa.RecordBatch]:
     """A task's counts, added up as far as possible. When it holds too many keys, it passes on the rarer half."""
     held: list[pa.Table] = []
-    for piece in pieces(batches):
-        keys, key_of, text_of = find(piece["text"])
-        n_all = np.bincount(key_of, minlength=len(keys))
-        left_out = ~piece["learns"].to_numpy(zero_copy_only=False)
-        n_train = n_all - np.bincount(key_of[left_out[text_of]], minlength=len(keys))
-        held.append(pa.table({"key": keys, "n_train": n_train, "n_all": n_all}))
+    for tally in _block_tallies(batches, find):
+        held.append(tally)
         if sum(map(len, held)) > 2 * _KEYS_HELD:
             held = [_added_up(held)]
             if len(held[0]) > _KEYS_HELD:
@@ -86,18 +92,21 @@ class FrequentKeys:
         # Keys that aren't here are looked up at -1, where they add nothing.
         self._values, self._known = np.append(values, 0), np.append(known, False)
 
-    def sum_up(self, found: Occurrences, n_texts: int) -> list[np.ndarray | pa.Array]:
+    def sum_up(self, blocks: Iterable[Occurrences], n_texts: int) -> list[np.ndarray | pa.Array]:
         """Per text: its number of keys; of its frequent ones, those known and the sum of values; the other keys."""
-        places = self._index.get_indexer(found.keys.to_numpy(zero_copy_only=False))
-        rare = np.flatnonzero((places < 0)[found.key_of])
-        rare = rare[np.argsort(found.text_of[rare], kind="stable")]
-        n_keys = np.bincount(found.text_of, minlength=n_texts)
-        return [
-            n_keys,
-            n_keys - np.bincount(found.text_of[~self._known[places][found.key_of]], minlength=n_texts),
-            np.bincount(found.text_of, self._values[places][found.key_of], n_texts),
-            lists(found.keys.take(found.key_of[rare]), np.searchsorted(found.text_of[rare], np.arange(n_texts + 1))),
-        ]
+        n_keys, n_unknown, sums = np.zeros((3, n_texts))
+        rare_keys, rare_in = [], []
+        for keys, key_of, text_of in blocks:
+            places = self._index.get_indexer(keys.to_numpy(zero_copy_only=False))
+            n_keys += np.bincount(text_of, minlength=n_texts)
+            n_unknown += np.bincount(text_of[~self._known[places][key_of]], minlength=n_texts)
+            sums += np.bincount(text_of, self._values[places][key_of], n_texts)
+            rare = np.flatnonzero((places < 0)[key_of])
+            rare = rare[np.argsort(text_of[rare], kind="stable")]
+            rare_keys.append(keys.take(key_of[rare]))
+            rare_in.append(text_of[rare])
+        borders = np.searchsorted(np.concatenate(rare_in), np.arange(n_texts + 1))
+        return [n_keys, n_keys - n_unknown, sums, lists(pa.concat_arrays(rare_keys), borders)]
 
 
 def sum_up_rare(stored: DataFrame, keys: str, table: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Scoring texts with a byte-level context-tree model, beside a word unigram model as the baseline."""
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.llm.batches import annotate, group_of, run_starts
+from terraloom.llm.batches import PIECE_BYTES, annotate, group_of, offsets_of, run_starts
 from terraloom.llm.context_tree import gram_probabilities
 from terraloom.llm.key_tables import FrequentKeys, Occurrences, count_keys, sum_up_rare
 from terraloom.llm.sharing import share
@@ -21,13 +23,13 @@ SMOOTHING = 0.1
 _END = ord("\n")
 
 
-def _words(texts: pa.Array) -> Occurrences:
+def _words(texts: pa.Array) -> Iterator[Occurrences]:
     words = Words(texts, lower=True)
     encoded = words.strings().dictionary_encode()
-    return Occurrences(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), group_of(words.firsts))
+    yield Occurrences(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), group_of(words.firsts))
 
 
-def byte_grams(texts: pa.Array, depth: int) -> Occurrences:
+def byte_grams(texts: pa.Array, depth: int) -> Iterator[Occurrences]:
     """The gram of every byte of each text's normal form: its words, joined by blanks, and a line feed as the end.
 
     Before its first byte, a text has a context of line feeds.
@@ -35,17 +37,18 @@ def byte_grams(texts: pa.Array, depth: int) -> Occurrences:
     words = Words(texts, lower=True)
     starts, ends = words.bounds[words.firsts[:-1]], words.bounds[words.firsts[1:]]
     words.data[ends[ends > starts] - 1] = _END
-    sizes = np.maximum(ends - starts, 1)
-    padded = np.insert(words.data, np.repeat(starts, depth + (ends == starts)), _END)
-    text_of = np.repeat(np.arange(len(texts)), sizes)
+    borders = offsets_of(np.maximum(ends - starts, 1))
+    padded = np.insert(words.data, np.repeat([*starts, len(words.data)], [*(depth + (ends == starts)), 8]), _END)
     # Read in little-endian order, the bytes that end at a position are that position's gram.
-    padded = np.concatenate([padded, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(padded) - 7, "<i8", padded, strides=(1,))
-    grams = eight_bytes[np.arange(len(text_of)) + depth * text_of] & ((1 << 8 * (depth + 1)) - 1)
-    tagged = np.sort(grams << _TEXT_BITS | text_of)
-    firsts = run_starts(tagged >> _TEXT_BITS)
-    key_of = group_of(np.append(firsts, len(tagged)))
-    return Occurrences(pa.array(tagged[firsts] >> _TEXT_BITS), key_of, tagged & ((1 << _TEXT_BITS) - 1))
+    n_blocks = max(round(borders[-1] / PIECE_BYTES), 1)
+    for start, end in pairwise(np.linspace(0, borders[-1], n_blocks + 1).astype(np.int64)):
+        text_of = group_of(borders.clip(start, end))
+        grams = eight_bytes[np.arange(start, end) + depth * text_of] & ((1 << 8 * (depth + 1)) - 1)
+        tagged = np.sort(grams << _TEXT_BITS | text_of)
+        firsts = run_starts(tagged >> _TEXT_BITS)
+        key_of = group_of(np.append(firsts, len(tagged)))
+        yield Occurrences(pa.array(tagged[firsts] >> _TEXT_BITS), key_of, tagged & ((1 << _TEXT_BITS) - 1))
 
 
 def score_texts(docs: DataFrame, learns: Column, depth: int = DEEPEST, broadcast_keys: int = 1 << 20) -> DataFrame:
