@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terraloom.llm.batches import annotate
 from terraloom.llm.networks import descend, random_weights, softmax, softmax_errors
-from terraloom.llm.random_indexing import N_POOLED, pool, word_vectors
+from terraloom.llm.random_indexing import DIMENSIONS, N_POOLED, pool, word_vectors
 from terraloom.llm.sharing import share
 from terraloom.scratch import stage
 
@@ -22,6 +22,8 @@ _BATCH_DOCS = 128
 _TRAINING_STEPS = 1500
 _INPUT_NOISE = 0.3
 _MOST_DEVIATIONS = 6
+# A whole pooled vector counts as much as each of the single figures that follow the vectors.
+_INPUT_SCALES = np.where(np.arange(N_POOLED) < 2 * DIMENSIONS, 2 / DIMENSIONS**0.5, 2).astype(np.float32)
 
 
 class TwoLayerNetwork:
@@ -35,15 +37,15 @@ class TwoLayerNetwork:
         self.output = np.zeros((HIDDEN_UNITS, 2), np.float32)
         self.output_bias = np.zeros(2, np.float32)
 
-    def _standardised(self, pooled: np.ndarray) -> np.ndarray:
-        return np.clip((pooled - self.centre) / self.spread, -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+    def standardised(self, pooled: np.ndarray) -> np.ndarray:
+        return np.clip((pooled - self.centre) / self.spread, -_MOST_DEVIATIONS, _MOST_DEVIATIONS) * _INPUT_SCALES
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         units = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
         return units, units @ self.output + self.output_bias
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
-        return self._forward(self._standardised(pooled).astype(np.float64))[1]
+        return self._forward(self.standardised(pooled).astype(np.float64))[1]
 
     def gradients(self, inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Those of the hidden layer, its bias, the output layer and its bias."""
@@ -55,7 +57,7 @@ class TwoLayerNetwork:
     def train(self, pooled: np.ndarray, labels: np.ndarray) -> None:
         """Noise on the inputs keeps a small sample from being learnt by heart."""
         self.centre, self.spread = pooled.mean(axis=0), pooled.std(axis=0) + 1e-4
-        inputs = self._standardised(pooled)
+        inputs = self.standardised(pooled)
 
         def next_gradients() -> list[np.ndarray]:
             chosen = self._random.integers(len(inputs), size=_BATCH_DOCS)

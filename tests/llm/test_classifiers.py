@@ -48,7 +48,8 @@ def test_the_quality_network_has_true_gradients():
     network.output += random.normal(size=network.output.shape) / 4
     inputs = random.normal(size=(4, N_POOLED))
     layers = [network.hidden, network.hidden_bias, network.output, network.output_bias]
-    assert_gradients(layers, network.gradients(inputs, labels), lambda: network.logits(inputs), labels)
+    gradients = network.gradients(network.standardised(inputs), labels)
+    assert_gradients(layers, gradients, lambda: network.logits(inputs), labels)
 
 
 def test_calibration_finds_the_temperature_that_made_the_labels():
