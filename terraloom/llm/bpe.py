@@ -72,7 +72,7 @@ class ByteBpe:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ByteBpe":
-        """From a file on the driver's machine, or at any URL that Spark can read."""
+        """From a local file, or one at any URL that Spark can read."""
         if "://" in path:
             return cls(spark.read.text(path, wholetext=True).first().value)
         with open(path, encoding="utf-8") as file:
@@ -154,7 +154,7 @@ def _encoded_leaves(long_docs: DataFrame, encode: Callable[[pa.RecordBatch], pa.
     encoded = annotate(spread(leaves, "owner", "leaf"), lambda piece: [encode(piece)], "ids binary", ["owner", "leaf"])
     # Repeated rows have the same owner and the same leaves, so they are gathered once and repeated afterwards.
     gathered = encoded.groupBy("owner").agg(
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("leaf", "ids")))).alias("leaves"),
+        F.sort_array(F.collect_set(F.struct("leaf", "ids"))).alias("leaves"),
         F.count_if(F.col("leaf") == 0).cast("int").alias("copies"),
     )
     return gathered.select(F.explode(F.array_repeat("owner.doc_id", "copies")).alias("doc_id"), "leaves.ids")

@@ -1,3 +1,5 @@
+"""All URLs and rules here are made up for the tests."""
+
 import re
 
 import pyarrow as pa
