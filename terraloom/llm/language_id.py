@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from terraloom.llm.batches import annotate, carried, group_of, offsets_of, text_bytes
 from terraloom.llm.networks import descend, random_weights, softmax, softmax_errors
 from terraloom.llm.sharing import share
-from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 
 UNDETERMINED = "und"
@@ -116,16 +115,18 @@ def _spread_windows(piece: pa.RecordBatch) -> list[pa.Array]:
 
 
 def fit_language_network(
-    labelled: DataFrame, docs_per_language: int = 1000, most_docs: int = 20_000, seed: int = 0
+    labelled: DataFrame, docs_per_language: int = 2000, most_docs: int = 20_000, seed: int = 0
 ) -> ByteNetwork:
     """Train on a bounded sample of rows of (doc_id, text, lang). Rows without id, language or letters don't count.
 
     The sample takes up to `docs_per_language` documents of each language, `most_docs` in all, chosen by the hash
     of their ids, and at most a kilobyte of windows from each. Without any, the network knows no language.
     """
-    ids = labelled.select("doc_id", "lang").dropna()
     order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    chosen = top_rows(ids, order, docs_per_language, "place", per=["lang"]).orderBy("place", "lang").limit(most_docs)
+    # A language's documents compete for its slots, so that no task has to see all of a dominant language.
+    slot = F.pmod(order[0], docs_per_language).alias("slot")
+    slots = labelled.select("doc_id", "lang").dropna().groupBy("lang", slot)
+    chosen = slots.agg(F.min_by("doc_id", order[0]).alias("doc_id")).orderBy("slot", "lang").limit(most_docs)
     texts = labelled.join(F.broadcast(stage(chosen)), ["doc_id", "lang"], "left_semi").where(_has_letter())
     windowed = annotate(texts, _spread_windows, "windows binary", ["doc_id", "lang"])
     sample = windowed.orderBy(*order, "lang", "windows").limit(most_docs).collect()
@@ -134,8 +135,8 @@ def fit_language_network(
     if sample:
         windows = np.frombuffer(b"".join(row.windows for row in sample), np.uint8).reshape(-1, WINDOW_BYTES)
         class_of = {language: number for number, language in enumerate(network.languages)}
-        classes = np.repeat([class_of[row.lang] for row in sample], [len(row.windows) // WINDOW_BYTES for row in sample])
-        network.train(windows, classes)
+        n_windows = [len(row.windows) // WINDOW_BYTES for row in sample]
+        network.train(windows, np.repeat([class_of[row.lang] for row in sample], n_windows))
     return network
 
 
