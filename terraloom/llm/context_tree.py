@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.llm.shuffles import settle, shard_count
+from terraloom.llm.shuffles import numbered_groups, settle, shard_count
 
 _BITS = range(8)
 _TIER_DEPTHS = 2
@@ -71,12 +71,9 @@ def _weigh_tier(stored: DataFrame, depth: int) -> DataFrame:
     n_tasks = shard_count(stored, stored.count(), _GRAMS_PER_TASK)
     parent_context = F.shiftright(F.col("gram").bitwiseAND((1 << 8 * depth) - 1), 8)
     per_bit = ", ".join(f"own{bit} float, rest{bit} float, below{bit} double" for bit in _BITS)
-    return settle(
-        stored.withColumn("task", F.pmod(F.xxhash64(parent_context), n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .applyInArrow(lambda rows: _weigh_subtrees(rows, depth), f"gram long, n_train long, n_all long, {per_bit}")
-    )
+    dealt = stored.withColumn("task", F.pmod(F.xxhash64(parent_context), n_tasks).cast("int"))
+    tasks, schema = numbered_groups(dealt, "task", n_tasks), f"gram long, n_train long, n_all long, {per_bit}"
+    return settle(tasks.applyInArrow(lambda rows: _weigh_subtrees(rows, depth), schema))
 
 
 def _continued(upper: DataFrame, tier: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions import ColumnOrName
@@ -29,6 +29,13 @@ def shard_count(rows: DataFrame, total: int, shard_size: int) -> int:
     return max(math.ceil(total / shard_size), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def numbered_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by an int column that counts from 0, dealing the groups out in turn so that no task gets too many."""
+    spark = rows.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(n_groups, n_tasks), number).groupBy(number)
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: ColumnOrName) -> DataFrame:
     """Left-join `rows` to the one row of `facts` for their `key`; a null key matches a null key.
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.llm.batches import (
@@ -32,7 +32,7 @@ from terraloom.llm.batches import (
     text_bytes,
 )
 from terraloom.llm.recompression import window_cores
-from terraloom.llm.shuffles import settle, shard_count
+from terraloom.llm.shuffles import numbered_groups, settle, shard_count
 from terraloom.llm.words import Words, hash_strings, scramble
 
 WINDOW_WORDS = 13
@@ -143,12 +143,10 @@ def _wanted_windows(rows: DataFrame, find: Finder, is_wanted: Test, n_buckets: i
         settled = _unpacked(bucket.filter(bucket["settled"]))
         return pa.Table.from_batches([_to_documents(settled, n_buckets), _to_documents(wanted, n_buckets)])
 
-    def buckets(blocks: DataFrame) -> GroupedData:
-        return blocks.repartitionById(n_buckets, "bucket").groupBy("bucket")
-
     sent = rows.where(F.col("doc_id").isNotNull()).mapInArrow(send, _BLOCKS)
-    decided = buckets(sent).applyInArrow(decide, _BLOCKS)
-    return settle(buckets(decided).applyInArrow(_by_document, "doc_id long, windows binary"))
+    decided = numbered_groups(sent, "bucket", n_buckets).applyInArrow(decide, _BLOCKS)
+    documents = numbered_groups(decided, "bucket", n_buckets)
+    return settle(documents.applyInArrow(_by_document, "doc_id long, windows binary"))
 
 
 def _covered(words: Words, windows: pa.Array, reach: int) -> np.ndarray:

@@ -66,7 +66,7 @@ def test_scores_equal_the_definitions(spark, depth, broadcast_keys):
 
 
 def test_the_bytes_after_a_context_have_probability_one(spark):
-    found = byte_grams(pa.array([prose(1, 400, vocabulary=30)]), 3)
+    (found,) = byte_grams(pa.array([prose(1, 400, vocabulary=30)]), 3)
     counts = Counter(found.keys.take(found.key_of).to_pylist())
     context = int.from_bytes(b" w1", "little")
     grams = set(counts) | {byte << 24 | context for byte in range(256)}
