@@ -1,12 +1,13 @@
 """Nearest neighbours by inner product, from a permutation index (Amato and Savino, 2008).
 
 A vector is represented by its nearest pivots in order, and posted with each pivot's rank in that pivot's inverted
-file. A query walks the files of its own nearest pivots, which ranks all vectors by Spearman's footrule between
-the two orders, and the best share of them is reranked by the exact inner product. That share is not guessed: it
-is measured against brute force on a sample of the queries, and rises up to all vectors if the data demand it.
+file. A query walks the files of its own nearest pivots, which ranks the vectors by Spearman's footrule between
+the two orders, and the best share of them is reranked by the exact inner product.
 
-The vectors are spread over shards of bounded size, each with inverted files of its own, and the queries visit
-every shard in blocks.
+The first pivots also divide the vectors into regions. A region is cut into shards of bounded size, each with
+inverted files of its own, and queries visit the shards of their nearest regions in blocks. How many regions, and
+what share to rerank, is not guessed: both are measured against brute force on a sample of the queries, and rise up
+to everything if the data demand it.
 """
 
 import logging
@@ -16,18 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terraloom.llm.batches import lists, offsets_of
 from terraloom.llm.sharing import share
-from terraloom.llm.shuffles import shard_count
+from terraloom.llm.shuffles import numbered_groups, shard_count
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 
 log = logging.getLogger("terraloom")
 
 _VECTORS_AT_ONCE = 1024
+_BLOCK_SIZE = 1 << 14
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -45,17 +48,21 @@ def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :width])
 
 
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 @dataclass(frozen=True)
 class Pivots:
     """Points on a sphere on which the nearest indexed vector to a query is that of the largest inner product.
 
-    For that, indexed vectors are divided by the `longest` length and filled up to length 1 in an extra dimension,
+    For that, indexed vectors are divided by the longest length and filled up to length 1 in an extra dimension,
     in which queries have 0.
     """
 
     points: np.ndarray
-    longest: float
     prefix: int
+    n_regions: int
 
     @property
     def width(self) -> int:
@@ -66,20 +73,28 @@ class Pivots:
         scaled = vectors / longest
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
+    def _in_order(self, vectors: np.ndarray, n_pivots: int, n_nearest: int) -> np.ndarray:
+        points = self.points[:n_pivots, : vectors.shape[1]]
+        blocks = np.array_split(vectors, len(vectors) // _VECTORS_AT_ONCE + 1)
+        return np.vstack([np.argsort(-block @ points.T)[:, :n_nearest].astype(np.int16) for block in blocks])
+
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of the nearest pivots of lifted vectors or of queries, nearest first."""
-        points = self.points[:, : vectors.shape[1]]
-        blocks = np.array_split(vectors, len(vectors) // _VECTORS_AT_ONCE + 1)
-        return np.vstack([np.argsort(-block @ points.T)[:, : self.prefix].astype(np.int16) for block in blocks])
+        return self._in_order(vectors, len(self.points), self.prefix)
+
+    def regions(self, vectors: np.ndarray) -> np.ndarray:
+        """The numbers of all regions, nearest first."""
+        return self._in_order(vectors, self.n_regions, self.n_regions)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """`rows` is a stored table of (vec_id, embedding, permutation)."""
+    """`rows` is a stored table of (vec_id, embedding, permutation, region)."""
 
     rows: DataFrame
     pivots: Pivots
-    n_shards: int
+    region_sizes: np.ndarray
+    shard_size: int
 
 
 def build_index(
@@ -97,17 +112,22 @@ def build_index(
     sample = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(4 * n_pivots).toArrow()
     sampled = _matrix(sample["embedding"].combine_chunks(), width)
     distinct = sampled[np.sort(np.unique(sampled, axis=0, return_index=True)[1])][:n_pivots]
-    pivots = Pivots(Pivots.lift(distinct, longest), longest, min(prefix, len(distinct)))
+    n_shards = shard_count(vectors, n_rows, shard_size)
+    pivots = Pivots(Pivots.lift(distinct, longest), min(prefix, len(distinct)), min(n_shards, len(distinct)))
     shared = share(vectors.sparkSession, pivots)
 
     def permute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = shared().nearest(Pivots.lift(_matrix(batch["embedding"], width), longest))
-            borders = np.arange(len(batch) + 1) * nearest.shape[1]
-            yield batch.append_column("permutation", lists(nearest.ravel(), borders))
+            lifted = Pivots.lift(_matrix(batch["embedding"], width), longest)
+            placed = batch.append_column("permutation", _rows_as_lists(shared().nearest(lifted)))
+            yield placed.append_column("region", pa.array(shared().regions(lifted)[:, 0]))
 
-    schema = usable.withColumn("permutation", F.lit(None).cast("array<short>")).schema
-    return PermutationIndex(stage(usable.mapInArrow(permute, schema)), pivots, shard_count(vectors, n_rows, shard_size))
+    schema = StructType([*usable.schema, *StructType.fromDDL("permutation array<short>, region short")])
+    rows = stage(usable.mapInArrow(permute, schema))
+    region_sizes = np.zeros(pivots.n_regions, np.int64)
+    for region, size in rows.groupBy("region").count().collect():
+        region_sizes[region] = size
+    return PermutationIndex(rows, pivots, region_sizes, max(math.ceil(n_rows / n_shards), 1))
 
 
 class InvertedFiles:
@@ -134,58 +154,102 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: Pivots, k: int, re
     """Each query's best `k`, with their `depth`: the share of the shard that the footrule ranks before them."""
     found = [(np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2]
     if len(shard) and len(queries):
-        ids = shard["vec_id"].to_numpy()
+        ids, own_ids = shard["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         vectors, asked = (_matrix(side["embedding"].combine_chunks(), pivots.width) for side in (shard, queries))
         permutations = shard["permutation"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         files = InvertedFiles(permutations, len(pivots.points))
         last = min(max(math.ceil(reranked * len(ids)), k), len(ids) - 1)
-        for query_id, query, permutation in zip(queries["vec_id"].to_numpy(), asked, pivots.nearest(asked)):
+        for number, permutation in enumerate(pivots.nearest(asked)):
             distances = files.footrule(permutation)
-            listed = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (ids != query_id))
-            scores = (vectors[listed] * query).sum(axis=1)
+            listed = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (ids != own_ids[number]))
+            scores = (vectors[listed] * asked[number]).sum(axis=1)
             best = np.lexsort((ids[listed], -scores))[:k]
             depths = np.searchsorted(np.sort(distances[listed]), distances[listed[best]]) / len(ids)
-            found.append((np.full(len(best), query_id), ids[listed[best]], scores[best], depths))
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score", "depth"])
+            found.append((np.full(len(best), number), ids[listed[best]], scores[best], depths))
+    numbers, *columns = (np.concatenate(parts) for parts in zip(*found))
+    askers = queries.select(["vec_id", "probe"]).take(numbers).columns
+    return pa.table([*askers, *columns], ["query_id", "probe", "vec_id", "score", "depth"])
 
 
-def _search(index: PermutationIndex, queries: DataFrame, k: int, reranked: float, block_size: int) -> DataFrame:
-    n_blocks = max(math.ceil(queries.count() / block_size), 1)
-    shared = share(queries.sparkSession, index.pivots)
+def _visits(index: PermutationIndex, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
+    """Each query with its nearest `n_probes` regions, or as many as hold ample vectors, numbered from 0 as `probe`."""
+    shared = share(queries.sparkSession, (index.pivots, index.region_sizes))
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots, sizes = shared()
+        for batch in batches:
+            regions = pivots.regions(_matrix(batch["embedding"], pivots.width))
+            n_before = sizes[regions].cumsum(axis=1) - sizes[regions]
+            visited = (np.arange(pivots.n_regions) < n_probes) | (n_before <= 2 * k)
+            yield batch.append_column("regions", lists(regions[visited], offsets_of(visited.sum(axis=1))))
 
-    def cells(rows: DataFrame, own: str, n_own: int, every: str, n_every: int) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", F.lit(own)), n_own).cast("int"))
-        copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(n_every - 1))))
-        return copied.repartition(index.n_shards * n_blocks, "shard", "block").groupBy("shard", "block")
+    routed = queries.mapInArrow(route, StructType([*queries.schema, *StructType.fromDDL("regions array<short>")]))
+    return routed.select(*queries.columns, F.posexplode("regions").alias("probe", "region"))
 
+
+def _search(
+    index: PermutationIndex, queries: DataFrame, k: int, n_probes: int, reranked: float, block_size: int
+) -> DataFrame:
+    visits = stage(_visits(index, queries, k, n_probes))
+    # A region has as many blocks as its queries need, and a cell for each of its shards and blocks.
+    n_shards, n_blocks = -(-index.region_sizes // index.shard_size), np.zeros(index.pivots.n_regions, np.int64)
+    for region, n_queries in visits.groupBy("region").count().collect():
+        n_blocks[region] = math.ceil(n_queries / block_size)
+    first_cells = offsets_of(n_shards * n_blocks)
+
+    def of_region(values: np.ndarray) -> Column:
+        return F.get(F.lit(values.astype(np.int32)), F.col("region").cast("int"))
+
+    def cells(rows: DataFrame, own: str, every: str) -> GroupedData:
+        counts = {"shard": of_region(n_shards), "block": of_region(n_blocks)}
+        cell = of_region(first_cells) + F.col("shard") * counts["block"] + F.col("block")
+        placed = (
+            rows.where(of_region(n_shards * n_blocks) > 0)
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", F.lit(own)), counts[own]).cast("int"))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), counts[every] - 1)))
+        )
+        return numbered_groups(placed.withColumn("cell", cell), "cell", max(int(first_cells[-1]), 1))
+
+    shared = share(queries.sparkSession, index.pivots)
     found = (
-        cells(index.rows, "shard", index.n_shards, "block", n_blocks)
-        .cogroup(cells(queries, "block", n_blocks, "shard", index.n_shards))
+        cells(index.rows, "shard", "block")
+        .cogroup(cells(visits, "block", "shard"))
         .applyInArrow(
             lambda shard, block: _search_shard(shard, block, shared(), k, reranked),
-            "query_id long, vec_id long, score double, depth double",
+            "query_id long, probe int, vec_id long, score double, depth double",
         )
     )
     return top_rows(found, [F.desc("score"), "vec_id"], k, "rank", per=["query_id"])
 
 
+def measure_effort(index: PermutationIndex, trials: DataFrame, k: int, recall: float) -> tuple[int, float]:
+    """How many regions to visit and what share of them to rerank, to find `recall` of some queries' true neighbours.
+
+    A third of the permitted misses may lie in regions that aren't visited.
+    """
+    exact = _search(index, trials, k, index.pivots.n_regions, 1.0, _BLOCK_SIZE)
+    misses = (1 - recall) / 3
+    needs = F.ceil(F.percentile("probe", 1 - misses)) + 1, F.percentile("depth", 1 - 2 * misses)
+    return tuple(exact.agg(*map(F.zeroifnull, needs)).first())
+
+
 def nearest_neighbours(
     index: PermutationIndex,
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.97,
     n_trials: int = 200,
-    block_size: int = 1 << 14,
+    block_size: int = _BLOCK_SIZE,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` indexed vectors of largest inner product, as far as found.
 
-    The reranked share is the least that finds `recall` of the true neighbours of `n_trials` sampled queries.
+    The effort is that which finds `recall` of the true neighbours of `n_trials` sampled queries.
     Scores are exact, in double precision; ties go to the smaller vec_id. A query never finds its own vec_id, and
     finds all vectors if there are no more than `k`. Queries are usable as in `build_index`; of several with one
     id, the smallest vector is asked. An indexed row that is repeated can be found as often as it occurs.
     """
     asked = stage(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     trials = stage(asked.orderBy(F.xxhash64("vec_id", F.lit("trial"))).limit(n_trials))
-    (reranked,) = _search(index, trials, k, 1.0, block_size).agg(F.zeroifnull(F.percentile("depth", recall))).first()
-    log.info("Reranking %.1f%% of the index finds %.0f%% of the sampled neighbours.", 100 * reranked, 100 * recall)
-    return _search(index, asked, k, reranked, block_size).select("query_id", "rank", "vec_id", "score")
+    n_probes, reranked = measure_effort(index, trials, k, recall)
+    log.info("Visiting %d of %d regions, reranking %.1f%% of each.", n_probes, index.pivots.n_regions, 100 * reranked)
+    return _search(index, asked, k, n_probes, reranked, block_size).select("query_id", "rank", "vec_id", "score")

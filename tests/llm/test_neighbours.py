@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from terraloom.llm.permutation_index import InvertedFiles, build_index, nearest_neighbours
+from terraloom.llm.permutation_index import InvertedFiles, build_index, measure_effort, nearest_neighbours
 from terraloom.llm.queries import embedding_neighbours, read_table
 from tests.building import frame
 from tests.llm.corpora import by_id, with_clashing_columns
@@ -50,6 +50,15 @@ def test_recall_with_clusters_uneven_lengths_and_several_blocks(spark):
     assert_high_recall(nearest_neighbours(index, queries, n_trials=40, block_size=60), vectors)
 
 
+def test_clustered_vectors_need_few_regions(spark):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(40, 24)).repeat(50, axis=0) + random.normal(size=(2000, 24)) / 10
+    table = frame(spark, list(enumerate((vectors / np.linalg.norm(vectors, axis=1)[:, None]).tolist())), SCHEMA)
+    index = build_index(table, n_pivots=128, prefix=16, shard_size=50)
+    n_probes, _ = measure_effort(index, table.where("vec_id % 20 = 0"), k=20, recall=0.97)
+    assert index.pivots.n_regions == 40 and n_probes <= 5
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1, 0]), (5, [2, 1]), (4, [2, 9]), (6, [-1]), (6, [-1]), (7, [1, 0, 8]), (None, [9, 9])]
     rows += enumerate([None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]], 10)
