@@ -143,7 +143,8 @@ def _wanted_windows(rows: DataFrame, find: Finder, is_wanted: Test, n_buckets: i
         settled = _unpacked(bucket.filter(bucket["settled"]))
         return pa.Table.from_batches([_to_documents(settled, n_buckets), _to_documents(wanted, n_buckets)])
 
-    sent = rows.where(F.col("doc_id").isNotNull()).mapInArrow(send, _BLOCKS)
+    # In a fixed order, a task that is run again settles the same sightings, and so sends each where it did before.
+    sent = rows.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id").mapInArrow(send, _BLOCKS)
     decided = numbered_groups(sent, "bucket", n_buckets).applyInArrow(decide, _BLOCKS)
     documents = numbered_groups(decided, "bucket", n_buckets)
     return settle(documents.applyInArrow(_by_document, "doc_id long, windows binary"))
