@@ -36,18 +36,17 @@ def seasonal_trend_models(rows: DataFrame, series: Sequence[str], day: str, seas
     trend = F.when(has_trend, F.sum("sxy") / F.sum("sxx")).otherwise(0.0)
     unexplained = F.greatest(F.sum("syy") - trend * F.sum("sxy"), F.lit(0.0))
     centres = F.map_from_entries(F.collect_list(F.struct(season, F.struct("mid_day", "mid_value"))))
-    seen = Observation()
-    models = stage(
-        seasons.groupBy(*series).agg(
-            F.sum("n").alias("n_rows"),
-            F.min("n").alias("fewest_rows"),
-            trend.alias("trend"),
-            has_trend.alias("has_trend"),
-            F.transform_values(centres, lambda _, centre: centre.mid_value - trend * centre.mid_day).alias("levels"),
-            F.sqrt(unexplained / F.sum("n")).alias("rmse"),
-            (unexplained < _NEARLY_PERFECT * F.sum("syy")).alias("_doubtful"),
-        ).observe(seen, F.count_if("_doubtful").alias("n_doubtful"))
+    fitted = seasons.groupBy(*series).agg(
+        F.sum("n").alias("n_rows"),
+        F.min("n").alias("fewest_rows"),
+        trend.alias("trend"),
+        has_trend.alias("has_trend"),
+        F.transform_values(centres, lambda _, centre: centre.mid_value - trend * centre.mid_day).alias("levels"),
+        F.sqrt(unexplained / F.sum("n")).alias("rmse"),
+        (unexplained < _NEARLY_PERFECT * F.sum("syy")).alias("_doubtful"),
     )
+    seen = Observation()
+    models = stage(fitted.observe(seen, F.count_if("_doubtful").alias("n_doubtful")))
     doubtful = models.where("_doubtful")
     if not seen.get["n_doubtful"]:
         return models.drop("_doubtful")

@@ -125,6 +125,7 @@ def test_expiring_a_day_rewrites_no_other(spark, out_dir):
     table.append(dated(spark, 1, 2, 3))
     load_and_prune(table, dated(spark, 4), Retention("day", max_rows=9, not_before=date(2017, 1, 2)))
     assert ids(table) == [2, 3, 4] and [row["id"] for row in stored_rows(Path(table.folders()[-1]))] == [4]
+    assert rows_scanned(table.read()) == 3
 
 
 def test_rows_are_deleted_by_key_once(spark, table):
