@@ -1,6 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints, linked exactly through vantage-point trees."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from terraloom.llm.sharing import share
 from terraloom.llm.shuffles import salted_join, shard_count
 from terraloom.llm.vantage_tree import HALVES, ShardTree, close_pairs, spanning_pairs
 from terraloom.llm.words import Words
+from terraloom.operators.columns import spread
 from terraloom.operators.graph import connected_components
 from terraloom.scratch import stage
 
@@ -22,6 +24,7 @@ SHARD_SIZE = 1 << 18
 _SAMPLE_SHARE = 16
 _MOST_SAMPLED = 1 << 20
 _LEAST_SAMPLED_PER_SHARD = 16
+_BATCHES_ROUTED_TOGETHER = 100
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -61,9 +64,10 @@ def _search_shards(distinct: DataFrame, search: Callable, max_distance: int, sha
     shared_trees = share(distinct.sparkSession, trees)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        arrays = (batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches if len(batch))
+        while gathered := list(islice(arrays, _BATCHES_ROUTED_TOGETHER)):
             for half, tree in enumerate(shared_trees()):
-                shards, members = zip(*tree.route(batch["fingerprint"].to_numpy().view(np.uint64)))
+                shards, members = zip(*tree.route(np.concatenate(gathered)))
                 packed = [points.tobytes() for points in members]
                 yield pa.record_batch({"half": [half] * len(shards), "shard": shards, "points": packed})
 
@@ -74,8 +78,7 @@ def _search_shards(distinct: DataFrame, search: Callable, max_distance: int, sha
         return pa.table({"u": pairs[0], "v": pairs[1]})
 
     routed = distinct.select("fingerprint").mapInArrow(route, "half bigint, shard bigint, points binary")
-    n_leaves = sum(len(tree.nodes) + 1 for tree in trees)
-    return routed.repartition(n_leaves, "half", "shard").groupBy("half", "shard").applyInArrow(link, "u long, v long")
+    return spread(routed, "half", "shard").groupBy("half", "shard").applyInArrow(link, "u long, v long")
 
 
 def near_pairs(printed: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -125,11 +128,12 @@ def drop_near_duplicates(
     Rows without an id come last; ties go by a hash of the text, then by the other columns. Sharing an id doesn't
     put two rows in one group.
     """
-    identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("tie")).alias("doc_id")
-    printed = stage(fingerprints(docs.select(identity, "text"), shingle_words))
-    leaders = _component_ids(printed, max_distance).select(F.col("component_id").alias("doc_id")).distinct()
-    # The rank limit drops repeated rows within each task, before the shuffle.
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("others"))
+    parts = {"nameless": F.isnull("doc_id"), "number": F.zeroifnull("doc_id"), "tie": F.xxhash64("text")}
+    identity = [part.alias(name) for name, part in parts.items()]
+    printed = stage(fingerprints(docs.select(F.struct(*identity).alias("doc_id"), "text"), shingle_words))
+    leaders = _component_ids(printed, max_distance).select("component_id.*").distinct()
+    # The rank limit drops repeated rows within each task, and the join reuses its shuffle.
+    place = F.row_number().over(Window.partitionBy(*parts).orderBy("others"))
     others = F.to_json(carried(docs.columns, ["text"])).alias("others")
-    once = docs.select(identity, others, carried(docs.columns)).withColumn("place", place).where(F.col("place") == 1)
-    return once.join(leaders, "doc_id").select("carried.*")
+    once = docs.select(*identity, others, carried(docs.columns)).withColumn("place", place).where(F.col("place") == 1)
+    return once.join(leaders, list(parts)).select("carried.*")
