@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from terraloom.llm.batches import carried
 from terraloom.llm.shuffles import salted_join, totals_before
 from terraloom.llm.words import words_of
-from terraloom.operators.columns import compute_once
 from terraloom.operators.ranking import number_rows
 from terraloom.scratch import stage
 
@@ -50,7 +49,7 @@ def _with_keys(docs: DataFrame, mix: Mix, *others: Column) -> DataFrame:
     quality = richness if mix.quality is None else F.nanvl(F.col("quality").cast("double"), F.lit(0.0))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mix.seed)), 12) + 0.5) / 2.0**52
     key = F.coalesce(F.try_divide(-F.log(uniform), F.greatest(quality, F.lit(0.0))), F.lit(float("inf")))
-    return compute_once(split, size=size, key=key).drop("words", "quality")
+    return split.withColumns({"size": size, "key": key}).drop("words", "quality")
 
 
 def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
@@ -96,8 +95,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A source's taken words miss its target by at most half a document. A null or empty text has size 0, and a
     source without words is not taken at all. Documents whose quality is null, NaN or not positive are drawn last;
-    ties go to the smaller doc_id, and repeated rows are drawn or left together. Reruns agree, whatever the
-    partitioning. Other columns are ignored, and an empty table gives an empty plan.
+    ties go to the smaller doc_id, and repeated rows are drawn or left together, even if that overshoots. Reruns
+    agree, whatever the partitioning. Other columns are ignored, and an empty table gives an empty plan.
     """
     keyed = stage(_with_keys(docs, mix))
     return _with_copies(keyed, _cutoffs(keyed, mix)).select(
