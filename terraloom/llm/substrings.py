@@ -7,6 +7,7 @@
 
 Both searches send packed blocks of occurrences to buckets by key. A task first settles what it can among its own
 texts and sends on only each key's first document, so a passage in every document is no heavier than any other.
+Findings return to a text by its doc_id and its `version`, a hash that tells apart the texts under one id.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.llm.batches import (
@@ -38,21 +39,30 @@ from terraloom.llm.words import Words, hash_strings, scramble
 WINDOW_WORDS = 13
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _SIGHTINGS_HELD = 1 << 19
-_BLOCKS = "bucket int, settled boolean, keys binary, doc_ids binary, starts binary, sizes binary"
+_BLOCKS = "bucket int, settled boolean, keys binary, doc_ids binary, versions binary, starts binary, sizes binary"
+_TEXT_KEY = ["doc_id", "version"]
 _RANGE = np.dtype([("start", "<i4"), ("size", "<i4")])
 
 
 class Sightings(NamedTuple):
-    """Keys, of one or two 64-bit words, each seen in a document at `size` consecutive windows from `start`."""
+    """Keys, of one or two 64-bit words, each seen in a text at `size` consecutive windows from `start`."""
 
     keys: np.ndarray
     doc_ids: np.ndarray
+    versions: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
 
     def at(self, chosen: np.ndarray) -> "Sightings":
         return Sightings(*(values[chosen] for values in self))
 
+    def without_keys(self) -> "Sightings":
+        return self._replace(keys=self.keys[:, :0])
+
+    def text_borders(self) -> np.ndarray:
+        """Where the sightings of each text begin, and where the last end, if they are ordered by text."""
+        return np.append(np.union1d(run_starts(self.doc_ids), run_starts(self.versions)), len(self.starts))
+
     def doc_range(self) -> tuple[np.ndarray, np.ndarray]:
         """For each sighting, the first and the last document of all with its key."""
         order = np.argsort(self.keys[:, 0])
@@ -71,6 +81,10 @@ Finder = Callable[[pa.RecordBatch], Sightings]
 Test = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+def _version() -> Column:
+    return F.xxhash64("text").alias("version")
+
+
 def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     row_bytes = values.nbytes // len(values) if len(values) else 0
     return byte_strings(values.ravel().view(np.uint8), borders * row_bytes).cast(pa.binary())
@@ -82,7 +96,7 @@ def _unpacked(blocks: pa.Table) -> Sightings:
 
     doc_ids = values("doc_ids", np.int64)
     keys = values("keys", np.uint64).reshape(len(doc_ids), -1 if len(doc_ids) else 1)
-    return Sightings(keys, doc_ids, values("starts", np.int32), values("sizes", np.int32))
+    return Sightings(keys, doc_ids, values("versions", np.int64), values("starts", np.int32), values("sizes", np.int32))
 
 
 def _blocks(seen: Sightings, hashes: np.ndarray, n_buckets: int, settled: bool) -> pa.RecordBatch:
@@ -95,24 +109,35 @@ def _blocks(seen: Sightings, hashes: np.ndarray, n_buckets: int, settled: bool)
 
 
 def _joined_up(seen: Sightings) -> Sightings:
-    """Sightings in text order, with those that follow each other directly as one, and without keys."""
-    opens = np.ones(len(seen.starts), bool)
-    opens[1:] = (seen.starts[1:] != (seen.starts + seen.sizes)[:-1]) | (seen.doc_ids[1:] != seen.doc_ids[:-1])
-    sizes = np.add.reduceat(seen.sizes, np.flatnonzero(opens), dtype=np.int32)
-    return Sightings(seen.keys[opens, :0], seen.doc_ids[opens], seen.starts[opens], sizes)
+    """Keyless sightings in text order, with those that overlap or touch as one."""
+    # Each text gets a stretch of numbers to itself, so that nothing is joined across texts.
+    starts = (group_of(seen.text_borders()) << 32) + seen.starts
+    reached = np.maximum.accumulate(starts + seen.sizes)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reached[:-1]
+    return seen.at(opens)._replace(sizes=(reached[np.roll(opens, -1)] - starts[opens]).astype(np.int32))
 
 
-def _to_documents(wanted: Sightings, n_buckets: int) -> pa.RecordBatch:
-    """Blocks of sightings that need no further test, by document."""
-    return _blocks(wanted, scramble(wanted.doc_ids.view(np.uint64)), n_buckets, settled=True)
+def _to_texts(wanted: Sightings, n_buckets: int) -> pa.RecordBatch:
+    """Blocks of sightings that need no further test, by text."""
+    return _blocks(wanted, scramble((wanted.doc_ids ^ wanted.versions).view(np.uint64)), n_buckets, settled=True)
 
 
-def _by_document(bucket: pa.Table) -> pa.Table:
+def _by_text(bucket: pa.Table) -> pa.Table:
     wanted = _unpacked(bucket)
-    joined = _joined_up(wanted.at(np.lexsort((wanted.starts, wanted.doc_ids))))
-    firsts = run_starts(joined.doc_ids)
-    windows = _packed(np.column_stack([joined.starts, joined.sizes]), np.append(firsts, len(joined.starts)))
-    return pa.table({"doc_id": joined.doc_ids[firsts], "windows": windows})
+    joined = _joined_up(wanted.at(np.lexsort((wanted.starts, wanted.versions, wanted.doc_ids))))
+    borders = joined.text_borders()
+    firsts, windows = joined.at(borders[:-1]), _packed(np.column_stack([joined.starts, joined.sizes]), borders)
+    return pa.table({"doc_id": firsts.doc_ids, "version": firsts.versions, "windows": windows})
+
+
+def _unrepeated(sorted_pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces without the rows that repeat the one before, which would only yield the same sightings again."""
+    texts = [None]
+    for piece in sorted_pieces:
+        texts = [texts[-1], *zip(*(piece[name].to_pylist() for name in _TEXT_KEY))]
+        if any(is_new := [before != text for before, text in pairwise(texts)]):
+            yield piece.filter(pa.array(is_new))
 
 
 def _gathered(parts: Iterable[Sightings]) -> Iterator[Sightings]:
@@ -128,26 +153,26 @@ def _gathered(parts: Iterable[Sightings]) -> Iterator[Sightings]:
 
 
 def _wanted_windows(rows: DataFrame, find: Finder, is_wanted: Test, n_buckets: int) -> DataFrame:
-    """Stored rows of (doc_id, windows): the packed ranges of the sightings that pass the test over all rows."""
+    """Stored rows of (doc_id, version, windows): the ranges of the sightings that pass the test over all rows."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seen in _gathered(map(find, pieces(batches))):
+        for seen in _gathered(map(find, _unrepeated(pieces(batches)))):
             first, last = seen.doc_range()
-            yield _to_documents(_joined_up(seen.at(is_wanted(seen.doc_ids, first, last))), n_buckets)
+            yield _to_texts(_joined_up(seen.without_keys().at(is_wanted(seen.doc_ids, first, last))), n_buckets)
             leading = seen.at(seen.doc_ids == first)
             yield _blocks(leading, leading.keys[:, 0], n_buckets, settled=False)
 
     def decide(bucket: pa.Table) -> pa.Table:
         seen = _unpacked(bucket.filter(pc.invert(bucket["settled"])))
-        wanted = seen._replace(keys=seen.keys[:, :0]).at(is_wanted(seen.doc_ids, *seen.doc_range()))
+        wanted = seen.without_keys().at(is_wanted(seen.doc_ids, *seen.doc_range()))
         settled = _unpacked(bucket.filter(bucket["settled"]))
-        return pa.Table.from_batches([_to_documents(settled, n_buckets), _to_documents(wanted, n_buckets)])
+        return pa.Table.from_batches([_to_texts(settled, n_buckets), _to_texts(wanted, n_buckets)])
 
     # In a fixed order, a task that is run again settles the same sightings, and so sends each where it did before.
-    sent = rows.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id").mapInArrow(send, _BLOCKS)
+    sent = rows.where(F.col("doc_id").isNotNull()).sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, _BLOCKS)
     decided = numbered_groups(sent, "bucket", n_buckets).applyInArrow(decide, _BLOCKS)
-    documents = numbered_groups(decided, "bucket", n_buckets)
-    return settle(documents.applyInArrow(_by_document, "doc_id long, windows binary"))
+    returned = numbered_groups(decided, "bucket", n_buckets)
+    return settle(returned.applyInArrow(_by_text, "doc_id long, version long, windows binary"))
 
 
 def _covered(words: Words, windows: pa.Array, reach: int) -> np.ndarray:
@@ -167,14 +192,15 @@ def _all_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, windows) for each document with windows whose words also start in one with a smaller doc_id.
+    """(doc_id, version, windows) for each text with windows whose words also start in one with a smaller doc_id.
 
-    `windows` holds pairs of little-endian 32-bit integers: a first word, from 0, and how many windows start there
-    and at the words that follow.
+    `version` is the text's `xxhash64`. `windows` holds pairs of little-endian 32-bit integers: a first word, from 0,
+    and how many windows start there and at the words that follow. Repeated rows are reported once.
     """
 
     def located(piece: pa.RecordBatch, words: Words, starts: np.ndarray, text_of: np.ndarray) -> tuple:
-        return piece["doc_id"].to_numpy()[text_of], (starts - words.firsts[text_of]).astype(np.int32)
+        doc_ids, versions = (piece[name].to_numpy()[text_of] for name in _TEXT_KEY)
+        return doc_ids, versions, (starts - words.firsts[text_of]).astype(np.int32)
 
     def cores(piece: pa.RecordBatch) -> Sightings:
         words = Words(piece["text"])
@@ -195,11 +221,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         sizes = np.ones(len(starts), np.int32)
         return Sightings(keys.view(np.uint64).reshape(-1, 2), *located(piece, words, starts, text_of), sizes)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), _version(), "text")
     (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_buckets = shard_count(docs, n_bytes, _TEXT_BYTES_PER_BUCKET)
     candidates = _wanted_windows(texts, cores, lambda _, first, last: first < last, n_buckets)
-    return _wanted_windows(texts.join(candidates, "doc_id"), digests, lambda own, first, _: first < own, n_buckets)
+    return _wanted_windows(texts.join(candidates, _TEXT_KEY), digests, lambda own, first, _: first < own, n_buckets)
 
 
 def _cut(piece: pa.RecordBatch, window: int) -> list[np.ndarray | pa.Array]:
@@ -227,11 +253,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Returns the other columns of each row, the remaining `text`, and `n_words` and `n_removed`, which replace any
     columns of those names. Windows are judged on the input, not on what remains. What remains keeps its white
     space, and a text without repeats is unchanged, as are null texts, texts of fewer than `window` words and rows
-    without a doc_id. Rows with the same doc_id are one document: they take nothing from each other, and all lose
-    the same positions. An empty table gives an empty result.
+    without a doc_id. Rows with the same doc_id take nothing from each other, and each loses only what its own text
+    repeats. An empty table gives an empty result.
     """
     schema = "text string, n_words long, n_removed long"
     others = carried(docs.columns, ["text", "n_words", "n_removed"])
-    marked = docs.select("doc_id", "text", others).join(repeated_windows(docs, window), "doc_id", "left")
+    marked = docs.select("doc_id", _version(), "text", others).join(repeated_windows(docs, window), _TEXT_KEY, "left")
     cut = annotate(marked, lambda piece: _cut(piece, window), schema, ["carried"], windows=F.col("windows"))
     return cut.select("carried.*", "text", "n_words", "n_removed")

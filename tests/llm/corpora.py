@@ -10,7 +10,7 @@ from tests.building import frame
 # Names that the operators use for their results or along the way, and some that are hard to quote.
 CLASHING = """score fingerprint component_id n_words n_removed windows size key copies target words quality carried row
     given place lang_pred has_letter host path rule verdict ids n_tokens owner leaf learns row_id _slot _group
-    text_sketch shard block rank permutation a.b back`tick""".split()
+    text_sketch shard block rank permutation version a.b back`tick""".split()
 
 LONG_TEXT = " ".join(f"w{number * number % 70_001}" for number in range(200_000))
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS\n", "nul\x00byte no\u00a0break É é 漢字 🙂 ok", "a " * 300]

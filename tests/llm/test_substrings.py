@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from terraloom.llm.queries import repeated_passages
 from terraloom.llm.recompression import window_cores
-from terraloom.llm.substrings import Sightings, remove_repeats
+from terraloom.llm.substrings import Sightings, remove_repeats, repeated_windows
 from terraloom.llm.words import scramble
 from tests.building import frame
 from tests.comparing import assert_matches_sql
@@ -46,7 +46,7 @@ def test_neighbouring_windows_share_cores_and_unrelated_ones_do_not():
 
 def test_keys_that_agree_in_one_word_only_are_told_apart():
     keys = np.array([[1, 5], [1, 6], [2, 6], [1, 5]], np.uint64)
-    first, last = Sightings(keys, np.array([4, 3, 2, 1]), *np.zeros((2, 4), np.int32)).doc_range()
+    first, last = Sightings(keys, np.array([4, 3, 2, 1]), *np.zeros((3, 4), np.int32)).doc_range()
     assert (first.tolist(), last.tolist()) == ([1, 3, 2, 1], [4, 3, 2, 4])
 
 
@@ -79,6 +79,20 @@ def test_odd_long_and_repeated_rows(spark):
     assert found[-2]["n_removed"] == 200_000 and {row["windows"] for row in found} == {"mine"}
 
 
+def test_different_texts_under_one_id_each_lose_only_their_own_repeats(spark):
+    passage, clean, other = prose(1, 20), prose(2, 40), prose(3, 20)
+    rows = [(1, passage), (2, f"{passage} {other}"), (2, clean), (2, f"{other} {passage}"), (3, clean)]
+    found = remove_repeats(frame(spark, rows, "doc_id long, text string").repartition(2)).select("doc_id", "text")
+    assert sorted(found.collect()) == sorted([(1, passage), (2, other), (2, clean), (2, f"{other} "), (3, "")])
+
+
+def test_the_findings_of_a_repeated_row_do_not_grow_with_its_copies(spark):
+    passage = prose(1, 20)
+    rows = [(1, passage), *[(2, f"new {passage} {prose(2, 400)}")] * 3000]
+    (found,) = repeated_windows(frame(spark, rows, "doc_id long, text string").repartition(3)).collect()
+    assert (found.doc_id, np.frombuffer(found.windows, "<i4").tolist()) == (2, [1, 8])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
