@@ -43,13 +43,19 @@ class Mix:
 def _with_keys(docs: DataFrame, mix: Mix, *others: Column) -> DataFrame:
     """Each document's `size` in words and its sampling `key`, which depends on nothing but the row and the seed."""
     given = F.lit(None) if mix.quality is None else mix.quality
-    split = docs.select("doc_id", "source", words_of("text").alias("words"), given.alias("quality"), *others)
+    lot = F.xxhash64("doc_id", "text", F.lit(mix.seed)).alias("lot")
+    split = docs.select("doc_id", "source", words_of("text").alias("words"), given.alias("quality"), lot, *others)
     size = F.size("words").cast("bigint")
     richness = F.log(F.size(F.array_distinct("words")) + 2) / F.log(size + 2)
     quality = richness if mix.quality is None else F.nanvl(F.col("quality").cast("double"), F.lit(0.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mix.seed)), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned("lot", 12) + 0.5) / 2.0**52
     key = F.coalesce(F.try_divide(-F.log(uniform), F.greatest(quality, F.lit(0.0))), F.lit(float("inf")))
-    return split.withColumns({"size": size, "key": key}).drop("words", "quality")
+    return split.withColumns({"size": size, "key": key}).drop("words", "quality", "lot")
+
+
+def _with_turns(rows: DataFrame) -> DataFrame:
+    """Store the rows with a unique `turn`, by which even equal ones can be ordered and divided among tasks."""
+    return stage(rows.withColumn("turn", F.monotonically_increasing_id()))
 
 
 def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
@@ -69,25 +75,26 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     return weighted.select("source", "source_size", F.least(cap, weight * F.lit(highest)).alias("target"))
 
 
-def _cutoffs(keyed: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: its size and target, its whole `epochs`, and the `last` document drawn after them, if any."""
+def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each row's size and key; its source's size, target and whole `epochs`; and whether it is `drawn` after those."""
+    keyed = _with_turns(_with_keys(docs, mix))
     sizes = stage(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     budgets = source_targets(sizes, mix).withColumn("epochs", epochs)
-    queued = totals_before(keyed, _DRAW_ORDER, {"words_before": F.col("size")}, per=["source"])
+    queued = totals_before(keyed, [*_DRAW_ORDER, "turn"], {"words_before": F.col("size")}, per=["source"])
     # The document that straddles the budget is drawn if that comes nearer to it than stopping short.
     left_over = F.col("target") - F.col("epochs") * F.col("source_size")
     drawn = F.col("words_before") + F.col("size") / 2 < left_over
-    return (
-        salted_join(stage(queued), budgets, "source", "doc_id")
-        .groupBy(*budgets.columns)
-        .agg(F.max(F.when(drawn, F.struct(*_DRAW_ORDER))).alias("last"))
-    )
+    return salted_join(stage(queued), budgets, "source", "turn").withColumn("drawn", drawn)
 
 
-def _with_copies(keyed: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    drawn = F.coalesce(F.struct(*_DRAW_ORDER) <= F.col("last"), F.lit(False))
-    return salted_join(keyed, cutoffs, "source", "doc_id").withColumn("copies", F.col("epochs") + drawn.cast("int"))
+def _cutoffs(draw: DataFrame) -> DataFrame:
+    """Per source: its `epochs`, the `last` place drawn, if any, and how many rows at that place are drawn and left."""
+    places = draw.groupBy("source", "epochs", *_DRAW_ORDER).agg(
+        F.count_if("drawn").alias("n_drawn"), F.count_if(~F.col("drawn")).alias("n_left")
+    )
+    cutoff = F.when(F.col("n_drawn") > 0, F.struct(F.struct(*_DRAW_ORDER).alias("last"), "n_drawn", "n_left"))
+    return places.groupBy("source", "epochs").agg(F.max(cutoff).alias("cutoff")).select("source", "epochs", "cutoff.*")
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -95,20 +102,26 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A source's taken words miss its target by at most half a document. A null or empty text has size 0, and a
     source without words is not taken at all. Documents whose quality is null, NaN or not positive are drawn last;
-    ties go to the smaller doc_id, and repeated rows are drawn or left together, even if that overshoots. Reruns
+    ties go to the smaller doc_id, and of repeated rows as many are drawn as the budget has room for. Reruns
     agree, whatever the partitioning. Other columns are ignored, and an empty table gives an empty plan.
     """
-    keyed = stage(_with_keys(docs, mix))
-    return _with_copies(keyed, _cutoffs(keyed, mix)).select(
-        "doc_id", "source", "size", "source_size", "target", "copies"
-    )
+    copies = F.col("epochs") + F.col("drawn").cast("int")
+    return _draw(docs, mix).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `plan_mix` says.
 
     Rows only need their source's cutoff, so the texts stay where they are unless there are very many sources.
+    Where a budget ends among tied rows, just those are counted off, in the order of a hash of all their columns.
     """
-    cutoffs = _cutoffs(stage(_with_keys(docs, mix)), mix)
-    decided = _with_copies(_with_keys(docs, mix, carried(docs.columns)), cutoffs)
-    return decided.select(F.inline(F.array_repeat("carried", F.col("copies").cast("int"))))
+    cutoffs = stage(_cutoffs(_draw(docs, mix)))
+    rows = salted_join(_with_keys(docs, mix, carried(docs.columns)), cutoffs, "source", "doc_id")
+    place, last, ends_in_tie = F.struct(*_DRAW_ORDER), F.col("last"), F.col("n_left") > 0
+    drawn = F.when(ends_in_tie, place < last).otherwise(place <= last).cast("int")
+    mixed = rows.select(F.inline(F.array_repeat("carried", (F.col("epochs") + F.zeroifnull(drawn)).cast("int"))))
+    if cutoffs.where(ends_in_tie).isEmpty():
+        return mixed
+    tied = _with_turns(rows.where(ends_in_tie & (place == last)).withColumn("lot", F.xxhash64(F.to_json("carried"))))
+    counted = number_rows(tied, ["lot", "turn"], "number", per=["source"])
+    return mixed.union(counted.where(F.col("number") <= F.col("n_drawn")).select("carried.*"))

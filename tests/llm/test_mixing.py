@@ -60,6 +60,22 @@ def test_odd_rows_are_mixed_as_planned_under_any_partitioning(spark):
     assert by_id(mix_sources(docs.repartition(5), TRAINING_MIX)) == expected
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_budget_may_end_within_a_group_of_repeated_rows(spark, doc_id):
+    rows = [(doc_id, "the same words", source, n % 3) for n in range(400) for source in ("web", None)]
+    docs, mix = with_clashing_columns(frame(spark, rows, f"{SCHEMA}, turn int")), Mix([1], total=1.25)
+    copies = Counter((row.source, row.copies) for row in plan_mix(docs, mix).collect())
+    assert copies == {("web", 1): 300, ("web", 2): 100, (None, 1): 300, (None, 2): 100}
+    mixed, again = (Counter(mix_sources(docs.repartition(n), mix).collect()) for n in (2, 5))
+    assert Counter(row.source for row in mixed.elements()) == {"web": 500, None: 500} and mixed == again
+
+
+def test_rows_that_share_an_id_are_drawn_independently(spark):
+    docs = frame(spark, [(1, f"w{n}", "one", 1.0 + 3 * (n % 2)) for n in range(10_000)], f"{SCHEMA}, weight double")
+    drawn = Counter(row.weight for row in mix_sources(docs, Mix([1], total=0.06, quality=F.col("weight"))).collect())
+    assert drawn.total() == 600 and 3 * drawn[1.0] < drawn[4.0] < 5 * drawn[1.0]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(frame(spark, [], SCHEMA), TRAINING_MIX).count() == 0
 
