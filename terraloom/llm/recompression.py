@@ -11,15 +11,24 @@ stands for a third of the window. Equal windows have equal cores, and neighbouri
 
 import numpy as np
 
-from terraloom.llm.batches import offsets_of
 from terraloom.llm.words import scramble
 
 _ROUNDS = 8
 
 
-def _merged(symbols: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The old symbols that open a new one, and the number of the new symbol for each old one."""
-    return np.flatnonzero(opens), np.cumsum(opens, dtype=np.int32 if len(symbols) < 2**31 else np.int64) - 1
+    numbers = opens.astype(np.intp)
+    numbers[0] = 0
+    return np.flatnonzero(opens), np.cumsum(numbers, out=numbers)
+
+
+def _sums_before(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each position and before the end, in their own type."""
+    sums = np.empty(len(values) + 1, values.dtype)
+    sums[0] = 0
+    np.cumsum(values, out=sums[1:])
+    return sums
 
 
 def window_cores(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -31,26 +40,27 @@ def window_cores(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.nda
     cores = np.zeros(len(starts), np.uint64)
     # For the windows that are still shrinking: their numbers, and the first and last symbol of their interiors.
     shrinking, first, last = np.arange(len(starts)), starts, starts + window - 1
-    weights = np.ones(len(symbols), np.int32)
-    for round_no in range(_ROUNDS if len(starts) else 0):
-        runs, run_of = _merged(symbols, np.concatenate([[True], symbols[1:] != symbols[:-1]]))
+    weights = np.ones(len(symbols), np.int64)
+    for round_no in range(_ROUNDS):
+        if not len(shrinking):
+            break
+        runs, run_of = _merged(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
         symbols, weights, first, last = symbols[runs], weights[runs], run_of[first], run_of[last]
 
+        covered = _sums_before(weights)
         if round_no:
-            covered = offsets_of(weights)
             heavy = np.flatnonzero(covered[1:][last] - covered[first] >= -(-window // 3))
             shrinking, first, last = shrinking[heavy], first[heavy], last[heavy]
-        sums = np.cumsum(symbols)
-        cores[shrinking] = sums[last] - (sums - symbols)[first]
+        sums = _sums_before(symbols)
+        cores[shrinking] = sums[1:][last] - sums[first]
 
-        is_left = (symbols >> (63 - round_no) & 1).astype(bool)
+        is_left = symbols & (1 << 63 - round_no) != 0
         first, last = first + ~is_left[first], last - is_left[last]
         remaining = np.flatnonzero(first <= last)
         closes_pair = np.concatenate([[False], is_left[:-1] & ~is_left[1:]])
-        openers, symbol_of = _merged(symbols, ~closes_pair)
-        rights = np.flatnonzero(closes_pair)
-        symbols[rights - 1] = scramble(3 * symbols[rights - 1] + symbols[rights])
-        weights[rights - 1] += weights[rights]
-        symbols, weights = symbols[openers], weights[openers]
+        openers, symbol_of = _merged(~closes_pair)
+        lefts = np.flatnonzero(closes_pair[1:])
+        symbols[lefts] = scramble(3 * symbols[lefts] + symbols[1:][lefts])
+        symbols, weights = symbols[openers], np.diff(covered[openers], append=covered[-1])
         shrinking, first, last = shrinking[remaining], symbol_of[first[remaining]], symbol_of[last[remaining]]
     return cores

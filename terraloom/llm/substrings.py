@@ -34,7 +34,7 @@ from terraloom.llm.batches import (
 )
 from terraloom.llm.recompression import window_cores
 from terraloom.llm.shuffles import numbered_groups, settle, shard_count
-from terraloom.llm.words import Words, hash_strings, scramble
+from terraloom.llm.words import Words, scramble
 
 WINDOW_WORDS = 13
 _TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -205,7 +205,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def cores(piece: pa.RecordBatch) -> Sightings:
         words = Words(piece["text"])
         starts, text_of = _all_windows(words, window)
-        names = window_cores(hash_strings(words.strings()), starts, window)
+        names = window_cores(words.symbols(), starts, window)
         opens = np.zeros(len(names), bool)
         opens[run_starts(names)] = opens[run_starts(text_of)] = True
         firsts = np.flatnonzero(opens)

@@ -70,6 +70,11 @@ def test_what_remains_keeps_its_white_space(spark):
     assert [row["text"] for row in found] == ["a b c", " x\n\ny\nz ", "w ", ""]
 
 
+def test_long_words_that_differ_only_in_the_middle_are_not_repeats(spark):
+    texts = [" ".join(f"beginning-{middle}-and-ending{n}" for n in range(20)) for middle in "aba"]
+    assert [row["text"] for row in by_id(remove_repeats(documents(spark, texts)))] == [*texts[:2], ""]
+
+
 def test_odd_long_and_repeated_rows(spark):
     passage = prose(1, 20)
     unchanged = [*enumerate([*ODD_TEXTS, LONG_TEXT], -3), (20, passage), (20, passage)]
