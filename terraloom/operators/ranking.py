@@ -17,9 +17,14 @@ SLICE = ["_group", "_slice"]
 PRE_SHUFFLE_LIMIT = 1000
 
 
-def sorted_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Store the rows with their `_group`, their `_slice` and a `_sequence` that rises by 1 within a slice."""
-    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+def sorted_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], ties: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """Store the rows with their `_group`, their `_slice` and a `_sequence` that rises by 1 within a slice.
+
+    `ties` continue the order but don't cut slices, so long values of theirs are never sampled to the driver.
+    """
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order, *ties)
     placed = ordered.withColumns({"_slice": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()})
     # As fields of a struct, null keys join like any others.
     return stage(placed).withColumn("_group", F.struct(*groups) if groups else F.lit(0))
@@ -30,9 +35,15 @@ def total_before(size: Column) -> Column:
     return F.sum(size).over(Window.partitionBy("_group").orderBy("_slice")) - size
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position by `order`, from 1, within its `per` group or else among all rows."""
-    sliced = sorted_slices(rows, per, order)
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    per: Sequence[str] = (),
+    ties: Sequence[ColumnOrName] = (),
+) -> DataFrame:
+    """Add each row's position by `order` and then `ties`, from 1, within its `per` group or else among all rows."""
+    sliced = sorted_slices(rows, per, order, ties)
     shifts = (
         sliced.groupBy(*SLICE)
         .agg(F.count("*").alias("size"), F.min("_sequence").alias("start"))
