@@ -4,6 +4,7 @@ from terraloom.cli import main
 from terraloom.llm import queries
 
 COMMANDS = (
+    queries.benchmark_matches,
     queries.bpe_round_trip,
     queries.document_languages,
     queries.embedding_neighbours,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terraloom.llm.bpe import ByteBpe, encode_texts
 from terraloom.llm.language_id import fit_language_network, identify_languages
 from terraloom.llm.language_model import score_texts
+from terraloom.llm.lexical_search import index_documents, search
 from terraloom.llm.mixing import Mix, plan_mix
 from terraloom.llm.permutation_index import build_index, nearest_neighbours
 from terraloom.llm.quality import fit_quality_model, score_quality
@@ -108,3 +109,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     identified = identify_languages(docs, fit_language_network(docs.where(~held_out(5))))
     return identified.select("doc_id", held_out(5), "lang_pred", "score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = search(index_documents(read_table(spark, data_dir, "documents")), items)
+    return found.withColumnRenamed("query_id", "item_id")
