@@ -11,6 +11,8 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from terraloom.jobs import Job, all_jobs
+from terraloom.plans.catalog.backups import restore_catalog
+from terraloom.plans.vectors.collection_files import load_feature_collection
 from terraloom.session import build_session
 from terraloom.sources.inputs import register_views
 
@@ -39,11 +41,14 @@ def _option(annotation: object) -> dict | None:
 
 def _describe(command: argparse.ArgumentParser, run: Job) -> None:
     command.set_defaults(run=run)
-    command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
     command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
     command.add_argument("--result", help="new folder to write the whole result to, as Parquet")
     for name, parameter in inspect.signature(run).parameters.items():
-        if name == "out_dir":
+        if name == "data_dir":
+            command.add_argument("--data", dest=name, required=True, help="folder of the input tables")
+        elif name == "path":
+            command.add_argument("--path", required=True, help="file to load, or a folder of such files")
+        elif name == "out_dir":
             command.add_argument("--out", dest=name, required=True, help="folder of the job's outputs")
         elif parameter.kind is parameter.KEYWORD_ONLY and (option := _option(parameter.annotation)):
             if parameter.default is parameter.empty:
@@ -54,10 +59,11 @@ def _describe(command: argparse.ArgumentParser, run: Job) -> None:
 
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
-    """A command for each of `jobs`, by default those of the library and `sql`."""
+    """A command for each of `jobs`, by default those of the library, the loaders of single files and `sql`."""
     parser = argparse.ArgumentParser(prog="terraloom", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in (jobs or all_jobs() | {"sql": sql}).items():
+    others = {run.__name__: run for run in (load_feature_collection, restore_catalog, sql)}
+    for name, run in (jobs or all_jobs() | others).items():
         text = inspect.getdoc(run)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawTextHelpFormatter

@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions, so they run inside the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed only once, even within a function over an array."""
+    return F.transform(F.array(value), body)[0]

@@ -7,8 +7,7 @@ from terraloom.jobs import job
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import number_rows
 from terraloom.scratch import stage
-from terraloom.sources.files import csv_records
-from terraloom.sources.inputs import landed, read_input
+from terraloom.sources.inputs import landed_csv_records, read_input
 from terraloom.sources.outputs import Outputs
 
 PROJECT_FIELDS = {
@@ -24,7 +23,7 @@ POSITION = ["file_path", "record_no"]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records(landed(spark, data_dir, "investments"), PROJECT_FIELDS)
+    return landed_csv_records(spark, data_dir, "investments", PROJECT_FIELDS)
 
 
 def _well_formed() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
-from terraloom.functions import ColumnOrName
+from terraloom.functions import ColumnOrName, let
 from terraloom.functions.numbers import to_integer, to_number
 from terraloom.functions.text import lines
 from terraloom.operators.columns import compute_once
@@ -120,6 +120,34 @@ def read_folder(spark: SparkSession, root: str, pattern: str = "*", encoding: st
     return files.withColumn("body", decoded(F.col("content"), encoding)).drop("content")
 
 
+def without_suffix(data: Column, character: str) -> Column:
+    """Bytes without one final ASCII character, if they end with it."""
+    return F.substr(data, F.lit(1), F.length(data) - F.endswith(data, F.lit(character.encode())).cast("int"))
+
+
+def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """(file_path, split, piece): the bytes between the separators of a file, or of all files below a folder.
+
+    A large file is split among many tasks. `split` is where a task's part begins, and its pieces come in order.
+    """
+    # These paths are URIs, in which a plus sign stands for itself.
+    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path")
+    pieces = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
+    split, piece = F.col("_metadata.file_block_start"), F.col("value").cast("binary")
+    return pieces.select(file_path, split.alias("split"), piece.alias("piece"))
+
+
+def folder_pieces(spark: SparkSession, root: str, separator: str) -> DataFrame:
+    """Like `read_pieces`, with paths relative to `root`. Each hidden file is one piece; an absent folder has none."""
+    hidden = _passed_over(spark, root, "*").where(F.col("size_bytes") > 0)
+    whole = without_suffix(F.col("content"), separator).alias("piece")
+    found = hidden.select("file_path", F.lit(0).cast("bigint").alias("split"), whole)
+    if not Location(spark, root).exists():
+        return found
+    relative = _relative_path(spark, root, F.col("file_path"))
+    return found.union(read_pieces(spark, root, separator).select(relative, "split", "piece"))
+
+
 def read_lines(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
     """(file_path, line) for all files below `root`, in no order. A large file is split among many tasks.
 
@@ -131,10 +159,8 @@ def read_lines(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataF
 
     found = _passed_over(spark, root, "*").select("file_path", F.explode(lines(text(F.col("content")))).alias("line"))
     if Location(spark, root).exists():
-        # These paths are URIs, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        split = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        split = split.select(_relative_path(spark, root, path), text(F.col("value").cast("binary")).alias("line"))
+        relative = _relative_path(spark, root, F.col("file_path"))
+        split = read_pieces(spark, root, "\n").select(relative, text(F.col("piece")).alias("line"))
         line = F.col("line")
         found = found.union(split.withColumn("line", F.left(line, F.length(line) - line.endswith("\r").cast("int"))))
     return found
@@ -198,9 +224,31 @@ def csv_fields(record: ColumnOrName, separator: Column | None = None) -> Column:
     return F.transform(F.regexp_extract_all(ended, _for_separator(f"({_CSV_FIELD}),", separator)), unquote)
 
 
+def strict_csv_fields(record: ColumnOrName, separator: str) -> Column:
+    """A record's fields with their quotes; null if a quote is never closed or text follows a closing one."""
+    ended = F.concat(record, F.lit(separator))
+
+    def if_complete(fields: Column) -> Column:
+        n_read = F.aggregate(fields, F.size(fields), lambda total, field: total + F.octet_length(field))
+        return F.when(n_read > F.octet_length(record), fields)
+
+    return let(F.regexp_extract_all(ended, _for_separator(rf"\G({_STRICT_FIELD}),", F.lit(separator))), if_complete)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of one of the `strict_csv_fields`. An empty field is null, and two quotes are empty text."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
+def typed_csv_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """Of rows with a `record` and its `record_no`, those after the header, typed as by `split_fields`."""
+    return _with_fields(records.where(F.col("record_no") > 0), csv_fields("record"), schema)
+
+
 def csv_records(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """The numbered records after each file's header, typed as by `split_fields`."""
-    return _with_fields(numbered_csv_records(files).where(F.col("record_no") > 0), csv_fields("record"), schema)
+    return typed_csv_records(numbered_csv_records(files), schema)
 
 
 def fixed_width_fields(line: ColumnOrName, widths: Mapping[str, int]) -> dict[str, Column]:

@@ -3,19 +3,37 @@
 Text inputs are UTF-8, and delimited ones have a header, unless the data folder's `dialects.json` says otherwise:
 
     {"market_prices": {"encoding": "ISO-8859-1", "separator": ";", "header": false},
+     "catalog_datasets": {"multiline": true},
      "landed_files/investments": {"encoding": "windows-1252"}}
+
+In a `multiline` table, quoted fields may hold line breaks, and nested columns are JSON.
 """
 
 import json
 import logging
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 from terraloom.functions.text import lines
-from terraloom.sources.files import list_folder, read_delimited, read_folder, read_lines
+from terraloom.sources.delimited import DelimitedSource
+from terraloom.sources.feature_collections import SYNTAX, Collections, collections_in, split_collections
+from terraloom.sources.files import (
+    csv_records,
+    folder_pieces,
+    list_folder,
+    read_delimited,
+    read_folder,
+    read_lines,
+    typed_csv_records,
+)
+from terraloom.sources.quoted_csv import read_quoted_records, record_texts, sound_rows
+from terraloom.sources.scanning import Csv
+from terraloom.sources.splitting import split_files
 from terraloom.sources.tables import Table
 
 log = logging.getLogger("terraloom")
@@ -56,6 +74,7 @@ SCHEMAS = {
         document_id bigint, file_name string, html string,
         entities array<struct<name: string, salience: double>>""",
     "documents": "doc_id bigint, text string, lang string, source string",
+    "pages": "page_id bigint, url string, html string",
     "countries": """
         iso3 string, iso2 string, name string, aliases array<string>, region_group string,
         income_group string, gdp_start_year int, gdp_end_year int""",
@@ -87,14 +106,19 @@ def _bucket(spark: SparkSession, data_dir: str) -> str | None:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, from the first of these that the data folder has, each a file or a folder of files.
 
-    `<name>.parquet`, `<name>.json` (one object per line), `<name>.csv` or `<name>.tsv` (for flat tables), or a
-    table `<name>` that a job has stored there. The landed files can also be the real files, in `landed_files`.
+    `<name>.parquet`, `<name>.json` (one object per line), `<name>.csv` or `<name>.tsv`, or a table `<name>` that
+    a job has stored there. The landed files can also be the real files, in `landed_files`.
     """
     base, schema = f"{data_dir}/{name}", SCHEMAS[name]
 
     def delimited(path: str) -> DataFrame:
         usual = {"separator": "\t" if path.endswith(".tsv") else ","}
-        return read_delimited(spark, path, schema, **usual | _dialect(spark, data_dir, name))
+        dialect = {**usual, "header": True, "encoding": "UTF-8", **_dialect(spark, data_dir, name)}
+        if not dialect.pop("multiline", False):
+            return read_delimited(spark, path, schema, **dialect)
+        columns = None if dialect["header"] else StructType.fromDDL(schema).names
+        source = DelimitedSource(path, dialect["encoding"], dialect["separator"], columns)
+        return sound_rows(read_quoted_records(spark, source, schema))
 
     def plain_folder(path: str) -> DataFrame:
         if name == "landed_files":
@@ -152,6 +176,23 @@ def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return landed(spark, data_dir, folder).select("file_path", F.explode(lines("body")).alias("line"))
 
 
+def landed_csv_records(spark: SparkSession, data_dir: str, folder: str, schema: Mapping[str, str]) -> DataFrame:
+    """The `csv_records` of the same files. Real files may be of any size; an undecodable record has no fields."""
+    if not (bucket := _bucket(spark, data_dir)):
+        return csv_records(landed(spark, data_dir, folder), schema).drop("modified_at")
+    segments = split_files(folder_pieces(spark, f"{bucket}/{folder}", Csv.anchor), Csv()).segments
+    texts = record_texts(_below(folder, segments), **_dialect(spark, data_dir, f"landed_files/{folder}"))
+    records = texts.select("file_path", F.col("segment_no").alias("record_no"), "record")
+    return typed_csv_records(records, schema).fillna({"n_fields": 0})
+
+
+def landed_collections(spark: SparkSession, data_dir: str, folder: str) -> Collections:
+    """The GeoJSON feature collections in the same files. Real files may be of any size."""
+    if not (bucket := _bucket(spark, data_dir)):
+        return collections_in(landed(spark, data_dir, folder))
+    return split_collections(_below(folder, folder_pieces(spark, f"{bucket}/{folder}", SYNTAX.anchor)))
+
+
 def landed_by_name(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
     """The landed files of all folders. Of real files, only those whose names match `pattern` are opened."""
     if bucket := _bucket(spark, data_dir):

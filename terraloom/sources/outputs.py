@@ -5,11 +5,12 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from terraloom.filesystem import Location
+from terraloom.functions import ColumnOrName
 from terraloom.scratch import scratch_folder
 from terraloom.sources.tables import Table
 
@@ -46,6 +47,21 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
+    def save_sound(
+        self, name: str, records: DataFrame, kept: Sequence[ColumnOrName], reported: Sequence[ColumnOrName]
+    ) -> DataFrame:
+        """`save` the `kept` columns of the records without a `problem`, and warn of the others in `malformed_<name>`.
+
+        The write counts the problems on its way, so the records are read a second time only if there are any.
+        """
+        seen, is_sound = Observation(), F.col("problem").isNull()
+        counted = records.observe(seen, F.count_if(is_sound).alias("loaded"), F.count("problem").alias("malformed"))
+        stored = self.save(name, counted.where(is_sound).select(*kept))
+        malformed = records.where(~is_sound & F.lit(seen.get["malformed"] > 0)).select(*reported)
+        self.warn(f"malformed_{name}", malformed, f"records of {name} are malformed")
+        self.report(name, **seen.get)
+        return stored
+
     def save_or_reuse(self, name: str, rows: DataFrame, reuse: bool) -> DataFrame:
         """Like `save`, but with `reuse` an earlier run's table is taken as it is, if there is one."""
         table = self.table(name, rows.schema)

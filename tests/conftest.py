@@ -72,4 +72,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -14,6 +14,7 @@ def test_settings_come_from_the_jobs_signatures():
     connector = parse("asylum_monthly_connector --data d --out o --run-date 2020-02-03 --clear-first".split())
     assert (connector.run_date, connector.clear_first, connector.max_rows) == (date(2020, 2, 3), True, 1_000_000)
     assert parse("catalog_search --data d --phrases ice sea".split()).phrases == ["ice", "sea"]
+    assert parse("restore_catalog --path backup.csv --out o --delimiter ;".split()).delimiter == ";"
 
 
 @pytest.mark.parametrize("line", ["air_history_load --data d", "raster_cube_export --data d --out o --history some"])
