@@ -27,8 +27,8 @@ def boxes_meet(a: Column, b: Column) -> Column:
     return (a.west <= b.east) & (b.west <= a.east) & (a.south <= b.north) & (b.south <= a.north)
 
 
-def edges_of(rings: ColumnOrName) -> Column:
-    """The edges of usable rings as `struct<x1, y1, x2, y2>`, closing any ring that is open.
+def edges_of(rings: ColumnOrName, are_lines: Column | bool = False) -> Column:
+    """The edges of usable rings as `struct<x1, y1, x2, y2>`, closing any that is open unless they `are_lines`.
 
     Each edge runs upward, so two neighbours compute exactly the same numbers for the border they share.
     """
@@ -37,7 +37,8 @@ def edges_of(rings: ColumnOrName) -> Column:
         return F.struct(low.x.alias("x1"), low.y.alias("y1"), high.x.alias("x2"), high.y.alias("y2"))
 
     def around(ring: Column) -> Column:
-        following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+        end = F.slice(ring, F.when(F.lit(are_lines), -1).otherwise(1), 1)
+        following = F.concat(F.slice(ring, 2, F.size(ring)), end)
         return F.zip_with(ring, following, lambda a, b: F.when(a.y <= b.y, edge(a, b)).otherwise(edge(b, a)))
 
     return F.flatten(F.transform(rings, around))

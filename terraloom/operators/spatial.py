@@ -22,11 +22,12 @@ from terraloom.functions.geometry import (
     usable_rings,
     west_end,
 )
+from terraloom.functions.shapes import AREA, LINE
 from terraloom.operators.columns import compute_once
 from terraloom.scratch import stage
 
 CELL = ["_cell_size", "_cell_x", "_cell_y"]
-_OUTLINE = ["_edges", "_box", "_corners"]
+_OUTLINE = ["_edges", "_box", "_corners", "_dimension"]
 _SMALLEST_CELL = 4.0**-8
 _MOST_CELLS_ACROSS = 128
 _EDGES_PER_PIECE = 32
@@ -45,26 +46,30 @@ def shapes_meeting(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct pairs of a left and a right shape that share a point. Besides `rings`, each has its key.
 
     Two shapes meet if their edges touch, or else if a ring of one lies wholly inside the other, which any
-    one vertex of that ring reveals.
+    one vertex of that ring reveals. Rows are polygons unless a column `dimension` marks them as points or lines,
+    which enclose nothing. The parts of a multi-part shape are rows with the same key.
     """
-    keys = [name for name in left.columns + right.columns if name != "rings"]
+    keys = [name for name in left.columns + right.columns if name not in ("rings", "dimension")]
     left, right = _outlined(left), _outlined(right)
 
     def enclosed(inner: DataFrame, outer: DataFrame) -> DataFrame:
         corners = inner.withColumn("_corner", F.explode("_corners")).drop(*_OUTLINE)
-        return _points_in_outlines(corners, "_corner.x", "_corner.y", outer).select(*keys)
+        areas = outer.where(F.col("_dimension") == AREA)
+        return _points_in_outlines(corners, "_corner.x", "_corner.y", areas).select(*keys)
 
     return _touching(left, right).select(*keys).union(enclosed(left, right)).union(enclosed(right, left)).distinct()
 
 
 def _outlined(shapes: DataFrame) -> DataFrame:
     """Store the non-empty shapes with their `_edges`, their `_box` and `_corners`, one vertex of each ring."""
+    dimension = F.col("dimension") if "dimension" in shapes.columns else F.lit(AREA)
+    corners = F.transform("_rings", lambda ring: ring[0])
     return stage(
         compute_once(shapes, _rings=usable_rings("rings"))
         .where(F.size("_rings") > 0)
-        .withColumns({"_edges": edges_of("_rings"), "_corners": F.transform("_rings", lambda ring: ring[0])})
+        .withColumns({"_edges": edges_of("_rings", dimension == LINE), "_corners": corners, "_dimension": dimension})
         .withColumn("_box", edges_box("_edges"))
-        .drop("rings", "_rings")
+        .drop("rings", "_rings", "dimension")
     )
 
 
