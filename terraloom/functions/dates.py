@@ -32,6 +32,11 @@ def epoch_micros(instant: ColumnOrName) -> Column:
     return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def instant_at(since_1970: ColumnOrName) -> Column:
+    """The inverse of `epoch_micros`."""
+    return instant_literal(date(1970, 1, 1)) + as_column(since_1970) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def epoch_millis(instant: ColumnOrName) -> Column:
     """Milliseconds since 1970 of an instant, or of a date's midnight."""
     return F.unix_millis(F.timestamp_micros(epoch_micros(instant)))
@@ -151,6 +156,13 @@ def time_axis_date(units: ColumnOrName, offset: ColumnOrName) -> Column:
     return F.when(units.startswith(prefix) & (F.abs(offset) < 1e8), F.date_add(origin, offset.try_cast("int")))
 
 
+def loose_time_axis_date(units: ColumnOrName, offset: ColumnOrName) -> Column:
+    """Like `time_axis_date`, for units in any case and without padding too, such as ' Days since 1800-1-1'."""
+    pattern = r"(?i)\A *days since (\d{1,4})-(\d\d?)-(\d\d?)(?!\d)"
+    parts = (F.lpad(F.regexp_extract(units, pattern, at + 1), width, "0") for at, width in enumerate((4, 2, 2)))
+    return time_axis_date(F.concat(F.lit("days since "), F.concat_ws("-", *parts)), offset)
+
+
 def zone_offset(local: Column, zone: Column) -> Column:
     """How many seconds a known time zone was ahead of UTC at a local time.
 

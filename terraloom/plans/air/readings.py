@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
@@ -36,9 +36,13 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "air_readings")
 
 
+def is_measured() -> Column:
+    """Whether a reading has a series, a time and a finite value."""
+    return F.isnotnull("location") & F.isnotnull("parameter") & F.isnotnull("utc") & is_finite("value")
+
+
 def measured(readings: DataFrame) -> DataFrame:
-    """The readings that have a series, a time and a finite value."""
-    return readings.dropna(subset=[*SERIES, "utc"]).where(is_finite("value"))
+    return readings.where(is_measured())
 
 
 def located(readings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over a folder of daily air-quality files.
 
 Readings may arrive weeks late or bear a wrong date far in the future, and a correction must never displace
-the first delivery. A watermark would silently lose rows under those terms, so most jobs check each batch
-against their own stored tables instead. No result depends on how files are grouped into batches.
+the first delivery. A watermark on the readings' own times would silently lose rows under those terms. The jobs
+with keyed state therefore set theirs on the dates of the files, and most others check each batch against their
+stored tables. No result depends on how files are grouped into batches, and every job reports each batch.
 """

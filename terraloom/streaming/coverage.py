@@ -1,9 +1,9 @@
 """Daily reporting coverage, as a streaming aggregation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from terraloom.jobs import job
-from terraloom.plans.air.readings import SERIES_DAY, daily_coverage, measured
+from terraloom.plans.air.readings import SERIES_DAY, daily_coverage, is_measured
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DAYS_PER_BATCH
 from terraloom.streaming.follower import Follower
@@ -23,8 +23,11 @@ class Coverage(Follower):
         super().__init__(outputs)
         self.days = KeyedTable(outputs, self.name, COVERAGE_SCHEMA, SERIES_DAY)
 
+    def accepts(self) -> Column:
+        return is_measured()
+
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return daily_coverage(measured(readings))
+        return daily_coverage(readings.where(self.accepts()))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.days.apply(batch, batch_id)

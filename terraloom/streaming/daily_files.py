@@ -15,6 +15,8 @@ from terraloom.sources.outputs import Outputs
 
 MAX_DELAY_DAYS = 10
 DAYS_PER_BATCH = 31
+# Streams with keyed state still take a file that is this much older than the newest they have read.
+LATE_FILE_DAYS = 31
 # Spark ignores files stamped this much earlier than the newest it has seen, which would lose backfills.
 _NO_AGE_LIMIT = "10000000d"
 

@@ -1,14 +1,42 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from terraloom.filesystem import Location
+from terraloom.operators import sliding
 from terraloom.scratch import scratch_scope
 from terraloom.sources.outputs import Outputs
+from terraloom.streaming import keyed_state
 from terraloom.streaming.daily_files import DailyFiles, archived_deliveries
+from terraloom.streaming.reports import BatchReports
+
+# Send the helpers along with the tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(keyed_state)
+cloudpickle.register_pickle_by_value(sliding)
+
+# The days since 1970 that both a watermark and pandas can hold. Other file dates count as the nearest of them.
+_CLOCK_DAYS = (1, 100_000)
+
+
+def with_keyed_state(
+    rows: DataFrame,
+    key: Sequence[str],
+    keeper: keyed_state.SessionTracker | keyed_state.OutlierJudge,
+    late_file_days: int,
+) -> DataFrame:
+    """Pass each key's rows to its state, with timers on a watermark that follows `file_date`."""
+    day = F.least(F.greatest(F.unix_date("file_date"), F.lit(_CLOCK_DAYS[0])), F.lit(_CLOCK_DAYS[1]))
+    stamped = rows.withColumn("arrived", F.timestamp_seconds(day.cast("bigint") * 86_400)).drop("file_date")
+    groups = stamped.withWatermark("arrived", f"{late_file_days + 1} days").groupBy(*key)
+    timers = GroupStateTimeout.EventTimeTimeout
+    return groups.applyInPandasWithState(keeper.update, keeper.output_schema, keeper.state_schema, "update", timers)
 
 
 class Follower(ABC):
@@ -23,6 +51,11 @@ class Follower(ABC):
 
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
+        self.reports: BatchReports | None = None
+
+    @abstractmethod
+    def accepts(self) -> Column:
+        """Whether a reading counts. The reports tell how many did not."""
 
     @abstractmethod
     def prepare(self, readings: DataFrame) -> DataFrame:
@@ -38,23 +71,36 @@ class Follower(ABC):
 
     def follow(self, files: DailyFiles) -> StreamingQuery:
         def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                self.handle_batch(batch, batch_id)
+            # However often the batch is used, its files are read and counted once, and its state is updated once.
+            batch.persist()
+            try:
+                with scratch_scope():
+                    self.handle_batch(batch, batch_id)
+            finally:
+                batch.unpersist()
 
-        return (
-            self.prepare(files.stream(self.outputs.spark))
-            .writeStream.outputMode(self.output_mode)
+        spark, self.reports = self.outputs.spark, BatchReports(self.outputs, self.name)
+        writer = (
+            self.prepare(self.reports.tallied(files.stream(spark), self.accepts()))
+            .writeStream.queryName(self.reports.query_name)
+            .outputMode(self.output_mode)
             .foreachBatch(handle_and_tidy_up)
             .trigger(**files.trigger())
             .option("checkpointLocation", f"{self.outputs.folder}/checkpoints/{self.name}")
-            .start()
         )
+        spark.streams.addListener(self.reports)
+        return writer.start()
+
+    def catch_up(self, files: DailyFiles) -> None:
+        """Work off the files that are there, and return once all batches are stored and reported."""
+        self.follow(files).awaitTermination()
+        self.reports.wait()
 
     def replay(self, data_dir: str, days_per_batch: int) -> DataFrame:
         """Stream those archived readings through that no earlier run has, oldest first, and return the result."""
         spark, marks = self.outputs.spark, f"{self.outputs.folder}/checkpoints/{self.name}_replayed"
         finished = max(Location(spark, marks).children(), default="")
         for mark, files in archived_deliveries(self.outputs, data_dir, days_per_batch, after=finished):
-            self.follow(files).awaitTermination()
+            self.catch_up(files)
             Location(spark, f"{marks}/{mark}").create("")
         return self.result()

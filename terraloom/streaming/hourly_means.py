@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terraloom.jobs import job
 from terraloom.operators.loading import insert_new, on_days_of
-from terraloom.plans.air.readings import ARRIVAL, BY_DAY, dated, measured
+from terraloom.plans.air.readings import ARRIVAL, BY_DAY, dated, is_measured
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
 from terraloom.streaming.follower import Follower
@@ -35,9 +35,11 @@ class HourlyMeans(Follower):
         self.counted = outputs.table("hourly_readings", COUNTED_SCHEMA, cluster_by=BY_DAY)
         self.means = KeyedTable(outputs, self.name, MEANS_SCHEMA, HOUR)
 
+    def accepts(self) -> Column:
+        return is_measured() & is_timely() & F.col("country").isNotNull()
+
     def prepare(self, readings: DataFrame) -> DataFrame:
-        used = measured(readings).where(is_timely() & F.col("country").isNotNull())
-        return dated(used.select(*ARRIVAL, *READING, "value"))
+        return dated(readings.where(self.accepts()).select(*ARRIVAL, *READING, "value"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         insert_new(self.counted, batch.withColumn("batch_id", F.lit(batch_id)), READING, ARRIVAL, day="obs_date")

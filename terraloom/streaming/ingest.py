@@ -1,6 +1,6 @@
 """Continuous loading of the history table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
@@ -25,8 +25,11 @@ class Ingest(Follower):
         super().__init__(outputs)
         self.history = outputs.table(self.name, LIVE_HISTORY_SCHEMA, cluster_by=BY_DAY)
 
+    def accepts(self) -> Column:
+        return is_timely() & is_finite("latitude", "longitude")
+
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.withColumn("accepted", is_timely() & is_finite("latitude", "longitude"))
+        return readings.withColumn("accepted", self.accepts())
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted_days = F.collect_set(F.when(F.col("accepted"), F.unix_date(day_of("utc"))))

@@ -1,11 +1,11 @@
 """The most recent observations of each series, for live maps and charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.jobs import job
 from terraloom.operators.ranking import top_rows
-from terraloom.plans.air.readings import ARRIVAL, SERIES, measured, without_repeats
+from terraloom.plans.air.readings import ARRIVAL, SERIES, is_measured, without_repeats
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DAYS_PER_BATCH
 from terraloom.streaming.follower import Follower
@@ -25,8 +25,11 @@ class LatestObservations(Follower):
         self.queue_length = queue_length
         self.queue = outputs.table(self.name, QUEUE_SCHEMA)
 
+    def accepts(self) -> Column:
+        return is_measured()
+
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return measured(readings).select(*ARRIVAL, *SERIES, "utc", "value")
+        return readings.where(self.accepts()).select(*ARRIVAL, *SERIES, "utc", "value")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         contenders = without_repeats(self.queue.read().drop("recency").unionByName(batch))

@@ -3,84 +3,108 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terraloom.functions.dates import epoch_micros, instant_at, micros
+from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
 from terraloom.operators.loading import on_days_of
-from terraloom.plans.air.readings import (
-    BY_DAY,
-    DEFAULT_RULES,
-    SERIES,
-    SERIES_DAY,
-    QualityRules,
-    daily_coverage,
-    dated,
-    flag_outliers,
-    measured,
-)
+from terraloom.operators.windows import TOLERANCE, flag_window_outliers
+from terraloom.plans.air.readings import BY_DAY, DEFAULT_RULES, SERIES, QualityRules, dated, is_measured
+from terraloom.scratch import stage
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
-from terraloom.streaming.follower import Follower
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, LATE_FILE_DAYS, MAX_DELAY_DAYS, is_timely
+from terraloom.streaming.follower import Follower, with_keyed_state
+from terraloom.streaming.keyed_state import PASSED_ON, WITHDRAWN, OutlierJudge
 from terraloom.streaming.keyed_table import KeyedTable, batch_tag
 
-READING_SCHEMA = "line_id bigint, location string, parameter string, utc timestamp_ntz, value double, obs_date date"
-DELIVERY_SCHEMA = "location string, parameter string, obs_date date, n_readings bigint, batch_id bigint"
-
-
-def _within_days(readings: DataFrame, days: DataFrame, reach: int) -> DataFrame:
-    """The readings at most `reach` days from one of their series' listed days."""
-    around = F.explode(F.sequence(F.date_sub("obs_date", reach), F.date_add("obs_date", reach)))
-    near = days.select(*SERIES, around.alias("obs_date"))
-    return readings.join(near, SERIES_DAY, "left_semi")
+READING_SCHEMA = """
+    line_id bigint, location string, parameter string, utc timestamp_ntz, value double, obs_date date, block bigint"""
+BLOCK = [*SERIES, "block"]
+# A verdict depends on the readings within two radii, so blocks of this many radii overlap by an eighth.
+BLOCK_RADII = 32
+# At 25 bytes a reading, no key's state exceeds a few megabytes. The setting affects speed only.
+MOST_STATE_ROWS = 200_000
 
 
 class Outliers(Follower):
-    """A new reading changes the windows within one radius of it, and so the verdicts within two.
+    """Keeps each series' recent readings in the state store, in blocks of time, and stores the verdicts that change.
 
-    Each batch judges those days of its own series again, and stores only the verdicts that changed.
+    A block too busy for one key moves to a table. There the batch operator judges it, split over many tasks.
     """
 
     name = "live_outliers"
 
-    def __init__(self, outputs: Outputs, rules: QualityRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        outputs: Outputs,
+        rules: QualityRules = DEFAULT_RULES,
+        late_file_days: int = LATE_FILE_DAYS,
+        most_state_rows: int = MOST_STATE_ROWS,
+    ):
         super().__init__(outputs)
         self.rules = rules
-        self.readings = outputs.table("judged_readings", READING_SCHEMA, cluster_by=BY_DAY)
-        self.deliveries = outputs.table("judged_deliveries", DELIVERY_SCHEMA)
+        self.late_file_days = late_file_days
+        radius, delay = micros(rules.window_radius), micros(timedelta(days=MAX_DELAY_DAYS))
+        self.judge = OutlierJudge(radius, rules.outlier_deviations, TOLERANCE, BLOCK_RADII * radius, delay, most_state_rows)
+        self.busy = outputs.table("busy_readings", READING_SCHEMA, cluster_by=BY_DAY)
         self.outliers = KeyedTable(outputs, self.name, READING_SCHEMA, ["obs_date", "line_id"])
 
+    def _block_at(self, time: Column) -> Column:
+        return floor_div(time, self.judge.block_length)
+
+    def accepts(self) -> Column:
+        return is_measured() & is_timely()
+
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return dated(measured(readings)).where(is_timely()).select(*self.readings.schema.names)
+        time, reach = epoch_micros("utc"), 2 * self.judge.radius
+        blocks = F.explode(F.sequence(self._block_at(time - reach), self._block_at(time + reach))).alias("block")
+        placed = readings.where(self.accepts()).select(*SERIES, blocks, "file_date", "line_id", time.alias("time"), "value")
+        events = with_keyed_state(placed, BLOCK, self.judge, self.late_file_days)
+        return dated(events.withColumn("utc", instant_at("time"))).drop("time")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = daily_coverage(batch).withColumn("batch_id", F.lit(batch_id))
-        for table, rows in ((self.readings, batch), (self.deliveries, delivered)):
-            if table.last_tag() != batch_tag(batch_id):
-                table.append(rows, batch_tag(batch_id))
-
-        reach = math.ceil(2 * self.rules.window_radius / timedelta(days=1))
-        touched = self.deliveries.read().where(F.col("batch_id") == batch_id)
-        recent = on_days_of(touched, "obs_date", margin=2 * reach)
-        days = self.deliveries.read().where(recent)
-        days = days.groupBy(*SERIES_DAY).agg(F.sum("n_readings").alias("n_readings"))
-        context = _within_days(self.readings.read().where(recent), touched, 2 * reach)
-        found = _within_days(flag_outliers(context, days, self.rules).where("outlier"), touched, reach)
-        stored = _within_days(self.outliers.read(recent), touched, reach)
-        changes = (
-            found.join(stored.withColumn("stored", F.lit(True)), batch.columns, "full")
-            .withColumn("removed", F.col("outlier").isNull())
-            .where(F.col("removed") | F.col("stored").isNull())
-        )
+        event = F.col("event")
+        changes = batch.where(event != PASSED_ON).withColumn("removed", event == WITHDRAWN).drop("event")
+        passed_on = batch.where(event == PASSED_ON)
+        if passed_on.count():
+            if self.busy.last_tag() != batch_tag(batch_id):
+                self.busy.append(passed_on, batch_tag(batch_id))
+            changes = self._busy_changes(passed_on).unionByName(changes)
         self.outliers.apply(changes, batch_id)
 
+    def _busy_changes(self, arrived: DataFrame) -> DataFrame:
+        """Judge the busy blocks that have new readings again, and give the verdicts that differ from the stored."""
+        radius, deviations = self.rules.window_radius, self.rules.outlier_deviations
+        nearby = on_days_of(arrived, "obs_date", margin=math.ceil((BLOCK_RADII + 4) * radius / timedelta(days=1)))
+        touched = stage(arrived.select(*BLOCK).distinct())
+        context = self.busy.read().where(nearby).join(touched, BLOCK, "left_semi")
+        counts = context.groupBy(*BLOCK, "obs_date").count()
+        judged = flag_window_outliers(context, BLOCK, "utc", "value", counts, radius=radius, deviations=deviations)
+        found = judged.where(F.col("outlier") & (F.col("block") == self._block_at(epoch_micros("utc"))))
+        stored = self.outliers.read(nearby).join(touched, BLOCK, "left_semi").withColumn("stored", F.lit(True))
+        return (
+            found.join(stored, context.columns, "full")
+            .where(F.col("outlier").isNull() | F.col("stored").isNull())
+            .select(*context.columns, F.col("outlier").isNull().alias("removed"))
+        )
+
     def result(self) -> DataFrame:
-        return self.outliers.read().drop("obs_date")
+        return self.outliers.read().drop("obs_date", "block")
 
 
 @job
 def stream_window_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days_per_batch: int = DAYS_PER_BATCH,
+    late_file_days: int = LATE_FILE_DAYS,
 ) -> DataFrame:
-    """Keep the list of outlying readings current, withdrawing those that later readings explain."""
-    return Outliers(Outputs(spark, out_dir)).replay(data_dir, days_per_batch)
+    """Keep the list of outlying readings current, withdrawing those that later readings explain.
+
+    A file that is over `late_file_days` older than one already read comes too late, and is reported instead.
+    """
+    return Outliers(Outputs(spark, out_dir), late_file_days=late_file_days).replay(data_dir, days_per_batch)

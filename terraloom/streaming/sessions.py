@@ -2,58 +2,52 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terraloom.functions.dates import day_of, epoch_micros, micros
+from terraloom.functions.dates import epoch_micros, instant_at, micros
 from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
-from terraloom.operators.intervals import merge_intervals
 from terraloom.sources.outputs import Outputs
-from terraloom.streaming.daily_files import DAYS_PER_BATCH, is_timely
-from terraloom.streaming.follower import Follower
+from terraloom.streaming.daily_files import DAYS_PER_BATCH, LATE_FILE_DAYS, MAX_DELAY_DAYS, is_timely
+from terraloom.streaming.follower import Follower, with_keyed_state
+from terraloom.streaming.keyed_state import SessionTracker, collapse_slots
 from terraloom.streaming.keyed_table import KeyedTable
 
-SESSION_SCHEMA = "location string, first_utc timestamp_ntz, last_utc timestamp_ntz, n_rows bigint, last_day date"
-SESSION = ["location", "first_utc"]
+SESSION_SCHEMA = "location string, first_utc timestamp_ntz, last_utc timestamp_ntz, n_rows bigint"
+SLOT_SCHEMA = "location string, file_date date, time_min bigint, time_max bigint, time_count bigint"
 
 
 class Sessions(Follower):
-    """Merges each batch into the stored sessions that reach its days. A late row may lengthen one or unite two."""
+    """Keeps each station's recent sessions in the state store. A late row may lengthen one or unite two.
+
+    Spark's `session_window` can't serve here: it publishes a session only once it is closed, and it would let
+    a single reading with a wrong date in the future close them all.
+    """
 
     name = "reporting_sessions"
 
-    def __init__(self, outputs: Outputs, max_gap: timedelta):
+    def __init__(self, outputs: Outputs, max_gap: timedelta, late_file_days: int = LATE_FILE_DAYS):
         super().__init__(outputs)
-        self.max_gap = max_gap
-        self.sessions = KeyedTable(outputs, self.name, SESSION_SCHEMA, SESSION)
+        self.late_file_days = late_file_days
+        self.tracker = SessionTracker(micros(max_gap), micros(timedelta(days=MAX_DELAY_DAYS)))
+        self.sessions = KeyedTable(outputs, self.name, SESSION_SCHEMA, ["location", "first_utc"])
+
+    def accepts(self) -> Column:
+        return is_timely() & F.col("location").isNotNull()
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.where(is_timely() & F.col("location").isNotNull()).select("location", "utc")
+        timed = readings.where(self.accepts()).select("location", "file_date", epoch_micros("utc").alias("time"))
+        # No gap fits inside a slot as long as the gap itself, so even the busiest station sends on only a few rows.
+        slots = timed.withColumn("slot", floor_div("time", self.tracker.gap)).mapInArrow(collapse_slots, SLOT_SCHEMA)
+        changes = with_keyed_state(slots, ["location"], self.tracker, self.late_file_days)
+        return changes.withColumns({"first_utc": instant_at("first"), "last_utc": instant_at("last")})
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sessions.has_applied(batch_id):
-            return
-        # No gap fits inside a slot as long as the gap itself, so a slot's rows collapse before any sorting.
-        slots = (
-            batch.groupBy("location", floor_div(epoch_micros("utc"), micros(self.max_gap)).alias("slot"))
-            .agg(F.min("utc").alias("first_utc"), F.max("utc").alias("last_utc"), F.count("*").alias("n_rows"))
-            .drop("slot")
-        )
-        earliest = F.lit(batch.agg(F.unix_date(day_of(F.min("utc") - F.lit(self.max_gap)))).first()[0])
-        stored = self.sessions.read(F.col("last_day") >= F.date_from_unix_date(earliest)).drop("last_day")
-        total = {"n_rows": F.sum("n_rows")}
-        merged = merge_intervals(stored.unionByName(slots), ["location"], "first_utc", "last_utc", self.max_gap, total)
-        changes = (
-            merged.join(stored.toDF(*SESSION, "stored_last_utc", "stored_n_rows"), SESSION, "full")
-            .where(~F.col("n_rows").eqNullSafe(F.col("stored_n_rows")))
-            .withColumn("removed", F.col("n_rows").isNull())
-            .withColumn("last_day", day_of(F.coalesce("last_utc", "stored_last_utc")))
-        )
-        self.sessions.apply(changes, batch_id)
+        self.sessions.apply(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("last_day")
+        return self.sessions.read()
 
 
 @job
@@ -64,6 +58,11 @@ def stream_reporting_sessions(
     *,
     max_gap_hours: float = 12.0,
     days_per_batch: int = DAYS_PER_BATCH,
+    late_file_days: int = LATE_FILE_DAYS,
 ) -> DataFrame:
-    """Keep each station's unbroken reporting periods current, so that outages show as the gaps between them."""
-    return Sessions(Outputs(spark, out_dir), timedelta(hours=max_gap_hours)).replay(data_dir, days_per_batch)
+    """Keep each station's unbroken reporting periods current, so that outages show as the gaps between them.
+
+    A file that is over `late_file_days` older than one already read comes too late, and is reported instead.
+    """
+    sessions = Sessions(Outputs(spark, out_dir), timedelta(hours=max_gap_hours), late_file_days)
+    return sessions.replay(data_dir, days_per_batch)

@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of, epoch_micros, micros
 from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
-from terraloom.plans.air.readings import SERIES, measured
+from terraloom.plans.air.readings import SERIES, is_measured
 from terraloom.sources.outputs import Outputs
 from terraloom.streaming.daily_files import DAYS_PER_BATCH, MAX_DELAY_DAYS, is_timely
 from terraloom.streaming.follower import Follower
@@ -33,11 +33,13 @@ class SettledDays(Follower):
         super().__init__(outputs)
         self.days = KeyedTable(outputs, self.name, SETTLED_SCHEMA, [*SERIES, "obs_date"])
 
+    def accepts(self) -> Column:
+        return is_measured() & is_timely() & (day_of("utc") <= F.col("file_date"))
+
     def prepare(self, readings: DataFrame) -> DataFrame:
         day_number = floor_div(F.unix_micros("window.start") - _HEAD_START, micros(timedelta(days=1)))
         return (
-            measured(readings)
-            .where(is_timely() & (day_of("utc") <= F.col("file_date")))
+            readings.where(self.accepts())
             .withColumn("event_time", F.timestamp_micros(epoch_micros("utc") + _HEAD_START))
             .withWatermark("event_time", f"{MAX_DELAY_DAYS + 1} days")
             .groupBy(*SERIES, F.window("event_time", "1 day"))

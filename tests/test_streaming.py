@@ -20,7 +20,7 @@ from terraloom.streaming.sessions import Sessions
 from terraloom.streaming.settled_days import SettledDays
 from tests.awkward_rows import numbered, reading
 from tests.building import arrow_table, reports
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, query
 
 START = datetime(2017, 12, 1)
 
@@ -56,12 +56,12 @@ FOLLOWERS = {
 }
 
 
-def drop_files(folder: Path, days: list) -> DailyFiles:
+def drop_files(folder: Path, days: list, rows: list[dict] = READINGS) -> DailyFiles:
     folder.mkdir(exist_ok=True)
     for day in days:
         turn = len(list(folder.iterdir()))
         path = folder / f"{turn}.parquet"
-        pq.write_table(arrow_table([row for row in READINGS if row["file_date"] == day], SCHEMAS["air_readings"]), path)
+        pq.write_table(arrow_table([row for row in rows if row["file_date"] == day], SCHEMAS["air_readings"]), path)
         os.utime(path, (1e9 + turn, 1e9 + turn))
     return DailyFiles(str(folder), max_files_per_batch=1)
 
@@ -141,3 +141,37 @@ def test_rows_added_to_replayed_days_arrive_and_finished_days_are_skipped(spark,
     assert_matches_sql(coverage.replay(data_dir, days_per_batch=9), "stream_daily_coverage", data_dir)
     coverage.follow = lambda files: pytest.fail("a finished delivery was started again")
     assert_matches_sql(coverage.replay(data_dir, days_per_batch=2), "stream_daily_coverage", data_dir)
+
+
+@pytest.mark.parametrize("name", FOLLOWERS)
+def test_every_stream_reports_each_reading_once(spark, awkward, name):
+    for other in FOLLOWERS:
+        awkward.start(other)
+    out_dir = awkward(name).out_dir
+    batches = reports(out_dir, f"{FOLLOWERS[name](Outputs(spark, out_dir)).name}_progress")
+    assert [batch["batch"] for batch in batches] == list(range(len(batches)))
+    assert sum(batch["accepted"] + batch["refused"] for batch in batches) == len(query("FROM air_readings", awkward.data_dir))
+    assert not any(batch["too_late"] for batch in batches)
+
+
+@pytest.mark.parametrize("name", ["stream_reporting_sessions", "stream_window_outliers"])
+def test_timers_free_the_state_and_a_file_that_comes_after_them_is_reported(spark, make_data, tmp_path, out_dir, name):
+    later = [delivered(100, "Later", 100 * 24 + minute / 60, 1.0 if minute else 9.0) for minute in range(20)]
+    timely = [*READINGS, *(row | {"line_id": 2**62 + 1 + at} for at, row in enumerate(later))]
+    follower = FOLLOWERS[name](Outputs(spark, out_dir))
+    folder = drop_files(tmp_path / "in", [*FILE_DATES, later[0]["file_date"]], timely).folder
+    follower.catch_up(DailyFiles(folder))
+    follower.catch_up(drop_files(tmp_path / "in", FILE_DATES[:1]))
+    first, timed_out, belated = reports(out_dir, f"{follower.name}_progress")
+    assert first["state_keys"] > timed_out["state_keys"] == belated["state_keys"] == 1 and belated["too_late"] > 0
+    assert_matches_sql(follower.result(), name, make_data(air_readings=timely))
+
+
+def test_a_series_that_outgrows_its_state_keeps_exact_verdicts(spark, make_data, tmp_path, out_dir):
+    more = [delivered(4, "Exposed", 30 + minute / 60, 10.0) | {"line_id": 1000 + minute} for minute in range(20)]
+    outliers, rows = Outliers(Outputs(spark, out_dir), most_state_rows=35), [*READINGS, *more]
+    outliers.catch_up(drop_files(tmp_path / "in", FILE_DATES[:1], rows))
+    assert not outliers.busy.exists()
+    outliers.catch_up(DailyFiles(drop_files(tmp_path / "in", FILE_DATES[1:], rows).folder))
+    assert_same_rows(outliers.busy.read().select("location").distinct(), [("Explained",), ("Exposed",)])
+    assert_matches_sql(outliers.result(), "stream_window_outliers", make_data(air_readings=rows))
