@@ -4,8 +4,6 @@ The strength of a link is the number of documents with both terms over the large
 of documents. Every job here can start from the results of `country_term_counts`, given as `terms_dir`.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from terraloom.operators.graph import both_ways, complete_graph_tree, connected_
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.pairs import pairs_within
 from terraloom.operators.ranking import top_rows
+from terraloom.operators.similarity import SetIndex, index_sets, most_similar_pairs, similar_pairs
 from terraloom.plans.pledges.terms import country_terms, read_document_terms
 from terraloom.scratch import stage
 from terraloom.sources.outputs import Outputs
@@ -39,34 +38,35 @@ def postings(terms: DataFrame, chosen: DataFrame) -> DataFrame:
     return stage(numbered.drop("term"))
 
 
+def _document_sets(posted: DataFrame) -> SetIndex:
+    return index_sets(posted.withColumnRenamed("document_id", "token"))
+
+
+def _named(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """From (id_a, id_b, n_both, similarity) to links between the terms that the `known` vocabulary has for the ids."""
+    for end in "ab":
+        names = known.select(F.col("id").alias(f"id_{end}"), F.struct("term", "n").alias(end))
+        pairs = skew_safe_join(pairs, names, [f"id_{end}"])
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    ends = {"term_a": first.term, "term_b": second.term, "n_a": first.n, "n_b": second.n}
+    return pairs.withColumns(ends).select(*PAIR, "n_both", "n_a", "n_b", F.col("similarity").alias("strength"))
+
+
 def links(posted: DataFrame, known: DataFrame, above: float = 0.0) -> DataFrame:
     """(term_a, term_b, n_both, n_a, n_b, strength) for all pairs whose strength is above a cutoff.
 
-    A link is never stronger than the ratio of its terms' frequencies. With a cutoff, terms are therefore put
-    into frequency bands that wide, and only those in the same or in adjacent bands are paired at all. Pairs
-    are counted by the terms' ids, and only those that remain get their names from the `known` vocabulary.
+    With a cutoff this is a similarity join of the terms' sets of documents, which never forms most weaker pairs.
+    Pairs are counted by the terms' ids, and only those that remain get their names.
     """
+    if above > 0:
+        return _named(similar_pairs(_document_sets(posted), above), known)
     a, b = F.col("a"), F.col("b")
-    if 0 < above < 1:
-        # The bands are a little wider than needed, so that rounding can't put two close terms two bands apart.
-        banded = posted.withColumn("band", F.floor(F.log("n") / (1.001 * -math.log(above))))
-        met = banded.withColumn("lower_band", F.explode(F.array("band", F.col("band") - 1))).where("lower_band >= 0")
-        pairs = pairs_within(met, ["document_id", "lower_band"], "id").where(
-            (F.least(a.band, b.band) == F.col("lower_band")) & (F.least(a.n, b.n) / F.greatest(a.n, b.n) > above)
-        )
-    else:
-        pairs = pairs_within(posted, ["document_id"], "id")
-    named = (
-        pairs.groupBy(a.id.alias("id_a"), b.id.alias("id_b"))
-        .agg(F.count("*").alias("n_both"), (F.count("*") / F.max(F.greatest(a.n, b.n))).alias("strength"))
-        .where(F.col("strength") > above)
+    counted = (
+        pairs_within(posted, ["document_id"], "id")
+        .groupBy(a.id.alias("id_a"), b.id.alias("id_b"))
+        .agg(F.count("*").alias("n_both"), (F.count("*") / F.max(F.greatest(a.n, b.n))).alias("similarity"))
     )
-    for end in "ab":
-        names = known.select(F.col("id").alias(f"id_{end}"), F.struct("term", "n").alias(end))
-        named = skew_safe_join(named, names, [f"id_{end}"])
-    first, second = F.least(a, b), F.greatest(a, b)
-    ends = {"term_a": first.term, "term_b": second.term, "n_a": first.n, "n_b": second.n}
-    return named.withColumns(ends).select(*PAIR, "n_both", "n_a", "n_b", "strength")
+    return _named(counted, known)
 
 
 def every_link(terms: DataFrame) -> DataFrame:
@@ -105,21 +105,9 @@ def strongest_term_links(
     terms = read_document_terms(spark, data_dir, terms_dir)
     # A link of any later twin ranks behind the same link of each of the first `limit`, so it can't be listed.
     known = stage(top_rows(vocabulary(terms), ["term"], limit, "place", per=["twins"]))
-    posted = postings(terms, known)
-
-    def leaders(candidates: DataFrame) -> DataFrame:
-        ranked = top_rows(candidates.where(F.col("strength") < 1), [F.desc("strength"), *PAIR], limit, "link_rank")
-        return ranked.select("link_rank", *PAIR, "n_both", "strength")
-
-    # The stronger the links, the cheaper they are to find, so the cutoff falls only until the list is full.
-    # A term that occurs in a single document has no link with a strength between a half and 1.
-    cutoff = STRONG
-    found = stage(leaders(links(posted.where(F.col("n") > 1), known, cutoff)))
-    # No link is weaker than 1 over the largest number of documents.
-    while found.count() < limit and not known.where(F.col("n") * cutoff >= 1).isEmpty():
-        cutoff /= 2
-        found = stage(leaders(links(posted, known, cutoff)))
-    return found
+    contenders = _named(most_similar_pairs(_document_sets(postings(terms, known)), limit), known)
+    ranked = top_rows(contenders, [F.desc("strength"), *PAIR], limit, "link_rank")
+    return ranked.select("link_rank", *PAIR, "n_both", "strength")
 
 
 @job
