@@ -48,6 +48,14 @@ def _pixel_at(row: Column, col: Column) -> tuple[Column, Column]:
     return is_there, F.when(is_there, pixel_value(F.get("pixels", place.try_cast("int"))))
 
 
+def _corner(steps: tuple[int, int]) -> Column:
+    """The `weight` and `value` of one of the four pixels around a cell's centre; null if it has no valid value."""
+    positions = [F.col("_row_at") - 0.5, F.col("_col_at") - 0.5]
+    row, col = (F.floor(position) + step for position, step in zip(positions, steps))
+    weight, value = (1 - F.abs(positions[0] - row)) * (1 - F.abs(positions[1] - col)), _pixel_at(row, col)[1]
+    return F.when(value.isNotNull(), F.struct(weight.alias("weight"), value.alias("value")))
+
+
 def sample_tiles(tiles: DataFrame, projection: Projection, target: Grid, resampling: Resampling) -> DataFrame:
     """Repeat each tile for the cells (out_row, out_col) of a world grid that it bears on, with its `_sample` there.
 
@@ -81,33 +89,44 @@ def sample_tiles(tiles: DataFrame, projection: Projection, target: Grid, resampl
     placed = compute_once(cells, _row_at=(origin_y - centre.y) / size, _col_at=(centre.x - origin_x) / size)
 
     covered, value = _pixel_at(F.floor("_row_at"), F.floor("_col_at"))
-    weights, weighted = F.lit(0.0), F.lit(0.0)
-    for steps in product(range(2), repeat=2) if resampling == "bilinear" else ():
-        positions = [F.col("_row_at") - 0.5, F.col("_col_at") - 0.5]
-        row, col = (F.floor(position) + step for position, step in zip(positions, steps))
-        neighbour = _pixel_at(row, col)[1]
-        weight = F.when(neighbour.isNotNull(), (1 - F.abs(positions[0] - row)) * (1 - F.abs(positions[1] - col)))
-        weights, weighted = weights + F.zeroifnull(weight), weighted + F.zeroifnull(weight * neighbour)
-    sample = {"covered": covered, "value": value, "weights": weights, "weighted": weighted}
+    sample = {"covered": covered, "value": value}
+    if resampling == "bilinear":
+        # Tiles whose pixels coincide, to a millionth of their side, are cuts from one source grid.
+        shifts = (F.pmod(F.rint(origin / size * 1e6), 1e6) for origin in (origin_x, origin_y))
+        sample |= {"lattice": F.array(size, *shifts), "corners": F.array(*map(_corner, product(range(2), repeat=2)))}
     described = [name for name in tiles.columns if name != "pixels"]
     return placed.select(
         *described, *OUT_CELL, F.struct(*(part.alias(name) for name, part in sample.items())).alias("_sample")
     ).where(F.col("_sample.covered") | F.lit(resampling == "bilinear"))
 
 
-def merge_samples(samples: DataFrame, bands: Sequence[str], resampling: Resampling) -> DataFrame:
-    """(bands, out_row, out_col, value) for each cell whose centre falls on a pixel.
+def merge_samples(
+    samples: DataFrame, bands: Sequence[str], resampling: Resampling, maps: Sequence[str] = ()
+) -> DataFrame:
+    """(bands, out_row, out_col, value, tile_id) for each cell whose centre falls on a pixel.
 
     'nearest' takes that pixel's value; where tiles overlap, the valid one of the highest `tile_id`. 'bilinear'
-    weighs the four surrounding pixels, across tile borders, leaving out those without a value, and is null where
-    the pixel under the centre is.
+    weighs the four surrounding pixels of that tile's source grid, across tile borders. Each of the four is chosen
+    by the same rule first, so no pixel is blended with its replacement, and those without a value are left out.
+    Both are null where no pixel under the centre is valid. The `maps` columns tell projections apart.
     """
-    value = F.col("_sample.value")
-    merged = F.max_by(value, F.when(value.isNotNull(), F.col("tile_id")))
-    if resampling == "bilinear":
-        merged = F.when(merged.isNotNull(), F.try_divide(F.sum("_sample.weighted"), F.sum("_sample.weights")))
-    covered = F.bool_or("_sample.covered").alias("_covered")
-    return samples.groupBy(*bands, *OUT_CELL).agg(merged.alias("value"), covered).where("_covered").drop("_covered")
+    cell, sample = [*bands, *OUT_CELL], F.col("_sample")
+
+    def latest(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("tile_id")))
+
+    def merged(rows: DataFrame, keys: Sequence[str], covered: Column, under: Column, value: Column) -> DataFrame:
+        winner = F.max(F.when(under.isNotNull(), F.col("tile_id")))
+        chosen = F.when(winner.isNotNull(), value).alias("value"), winner.alias("tile_id")
+        return rows.groupBy(*keys).agg(*chosen, F.bool_or(covered).alias("_covered")).where("_covered").drop("_covered")
+
+    if resampling == "nearest":
+        return merged(samples, cell, sample.covered, sample.value, latest(sample.value))
+    corners = [(latest(sample.corners[at].weight), latest(sample.corners[at].value)) for at in range(4)]
+    weighted = sum(F.zeroifnull(weight * value) for weight, value in corners)
+    blend = F.try_divide(weighted, sum(F.zeroifnull(weight) for weight, _ in corners))
+    by_grid = merged(samples, [*cell, *maps, "_sample.lattice"], sample.covered, sample.value, blend)
+    return merged(by_grid, cell, F.lit(True), F.col("value"), latest(F.col("value")))
 
 
 def pixels_as_tiles(pixels: DataFrame, bands: Sequence[str], source: Grid) -> DataFrame:
@@ -133,4 +152,4 @@ def warp(
 ) -> DataFrame:
     """Resample (bands, px_row, px_col, value) from a projected grid to a world grid, as `merge_samples` says."""
     samples = sample_tiles(pixels_as_tiles(pixels, bands, source), projection, target, resampling)
-    return merge_samples(samples, bands, resampling)
+    return merge_samples(samples, bands, resampling).drop("tile_id")

@@ -1,6 +1,7 @@
 """Bringing rasters onto other grids."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
@@ -12,7 +13,9 @@ from terraloom.functions.numbers import floor_div, is_finite
 from terraloom.functions.projections import ANTARCTIC, ARCTIC, WGS84_RADIUS, Geographic, Mollweide, Projection
 from terraloom.jobs import job
 from terraloom.operators.columns import compute_once, use_all_cores
+from terraloom.operators.loading import upsert
 from terraloom.operators.resample import Resampling, merge_samples, pixels_as_tiles, regrid_nearest, sample_tiles
+from terraloom.scratch import stage
 from terraloom.sources.inputs import read_input
 from terraloom.sources.outputs import Outputs
 
@@ -32,6 +35,8 @@ SOURCE_MAPS: dict[str, tuple[Projection, Grid]] = {
     "EPSG:3412": (ANTARCTIC, _centred(10_000_000.0)),
     "EPSG:4326": (Geographic(), COMMON_GRID),
 }
+# Tiles are placed in metres, so they can't be in longitude and latitude.
+TILE_MAPS = ("ESRI:54009", "EPSG:3411", "EPSG:3412")
 
 
 def _pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +52,14 @@ def raster_regrid_nearest(
     return Outputs(spark, out_dir).save("resampled_grids", resampled.select(*BAND, "out_row", "out_col", "value"))
 
 
-def _problem() -> Column:
+def _problem(known: Sequence[str]) -> Column:
     """Why none of a tile's pixels can be placed; null for a sound tile."""
     has_grid = is_finite("origin_x", "origin_y", "cell_size") & (F.col("cell_size") > 0) & (F.col("width") > 0)
-    is_known = F.col("crs").isin(*SOURCE_MAPS)
+    is_known = F.col("crs").isin(*known)
     return F.when(is_known & has_grid, None).when(is_known, "no position or size").otherwise("unknown projection")
 
 
-def unplaced_pixels(tiles: DataFrame) -> DataFrame:
+def unplaced_pixels(tiles: DataFrame, known: Sequence[str]) -> DataFrame:
     """(layer, crs, reason, n_pixels, first_tile_id) for the pixels that have no place on Earth."""
 
     def off_the_map(projection: Projection) -> Column:
@@ -65,11 +70,11 @@ def unplaced_pixels(tiles: DataFrame) -> DataFrame:
 
         return F.size(F.filter("pixels", is_off))
 
-    n_unplaced = F.when(_problem().isNotNull(), F.array_size("pixels"))
-    for crs, (projection, _) in SOURCE_MAPS.items():
-        n_unplaced = n_unplaced.when(F.col("crs") == crs, off_the_map(projection))
+    n_unplaced = F.when(_problem(known).isNotNull(), F.array_size("pixels"))
+    for crs in known:
+        n_unplaced = n_unplaced.when(F.col("crs") == crs, off_the_map(SOURCE_MAPS[crs][0]))
     return (
-        compute_once(tiles, reason=F.coalesce(_problem(), F.lit("beyond the map's rim")), n_unplaced=n_unplaced)
+        compute_once(tiles, reason=F.coalesce(_problem(known), F.lit("beyond the map's rim")), n_unplaced=n_unplaced)
         .where(F.col("n_unplaced") > 0)
         .groupBy("layer", "crs", "reason")
         .agg(F.sum("n_unplaced").alias("n_pixels"), F.min("tile_id").alias("first_tile_id"))
@@ -89,23 +94,28 @@ def raster_projection_warp(
 ) -> DataFrame:
     """Warp the projected tiles onto the longitude-latitude world grid, ready for stacking.
 
-    Each row names the `crs` that it came from. Pixels that can't be placed are reported with the reason. With
-    `pixels_crs`, the pixel table is warped instead: its rows and columns are then taken to lie on `pixels_grid`,
-    or to cover that projection's usual map.
+    Each covered cell of a layer takes the valid pixel of the latest tile, whose `tile_id` it names. The grids
+    written replace earlier copies of themselves, and pixels that can't be placed are reported with the reason.
+    With `pixels_crs`, the bands of the pixel table are warped instead: its rows and columns are then taken to lie
+    on `pixels_grid`, or to cover that projection's usual map.
     """
     if pixels_crs:
+        name, bands, known = "warped_bands", BAND, [pixels_crs]
         tiles = pixels_as_tiles(_pixels(spark, data_dir), BAND, pixels_grid or SOURCE_MAPS[pixels_crs][1])
         tiles = tiles.withColumn("crs", F.lit(pixels_crs))
     else:
-        tiles = read_input(spark, data_dir, "projected_tiles")
-        tiles = tiles.withColumns({"band": F.lit(1), "top_row": F.lit(0), "left_col": F.lit(0)})
+        name, bands, known = "warped_grids", ["layer"], TILE_MAPS
+        tiles = read_input(spark, data_dir, "projected_tiles").withColumns({"top_row": F.lit(0), "left_col": F.lit(0)})
     outputs = Outputs(spark, out_dir)
-    outputs.warn("unplaced_pixels", unplaced_pixels(tiles), "groups of pixels have no place on the world grid")
-    sound, target = tiles.where(_problem().isNull() & (F.size("pixels") > 0)), Grid.world(degrees)
-    in_use = [crs for (crs,) in sound.select("crs").distinct().collect()] or list(SOURCE_MAPS)[:1]
+    outputs.warn("unplaced_pixels", unplaced_pixels(tiles, known), "groups of pixels have no place on the world grid")
+    sound, target = tiles.where(_problem(known).isNull() & (F.size("pixels") > 0)), Grid.world(degrees)
+    in_use = [crs for (crs,) in sound.select("crs").distinct().collect()] or known[:1]
     samples = (
         sample_tiles(use_all_cores(sound.where(F.col("crs") == crs)), SOURCE_MAPS[crs][0], target, resampling)
         for crs in in_use
     )
-    warped = merge_samples(reduce(DataFrame.union, samples), [*BAND, "crs"], resampling)
-    return outputs.save("warped_grids", warped.select(*BAND, "out_row", "out_col", "value", "crs"))
+    merged = merge_samples(reduce(DataFrame.union, samples), bands, resampling, maps=["crs"])
+    warped = merged.withColumnsRenamed({"out_row": "px_row", "out_col": "px_col"})
+    grids = outputs.table(name, warped.schema, split_by=["layer"])
+    upsert(grids, stage(warped) if grids.exists() else warped, ["layer"])
+    return grids.read()

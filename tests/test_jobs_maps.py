@@ -92,16 +92,13 @@ def test_the_warp_equals_a_lookup_by_bisection(spark, sample):
         SELECT layer, band, out_row, out_col, CASE WHEN isfinite(value) THEN nullif(value, nodata) END
         FROM cells JOIN raster_pixels USING (px_row, px_col)"""
     warped = raster_projection_warp(spark, sample.data_dir, pixels_crs="ESRI:54009")
-    assert_same_rows(warped.drop("crs"), as_tuples(query(expected, sample.data_dir)))
+    assert_same_rows(warped.drop("tile_id"), as_tuples(query(expected, sample.data_dir)))
 
 
 def test_tiles_are_warped_from_their_own_projection_and_unplaced_pixels_reported(awkward):
     warped = awkward("raster_projection_warp")
     # Near the centre of the map a cell is 4,008 m wide and 4,946 m high, so the tile holds two cells' centres.
-    assert warped.values("out_row", "out_col", "value", "crs") == [
-        (2249, 4500, 3.0, "ESRI:54009"),
-        (2249, 4501, 2.0, "ESRI:54009"),
-    ]
+    assert warped.values("px_row", "px_col", "value", "tile_id") == [(2249, 4500, 3.0, -3), (2249, 4501, 2.0, -6)]
     unplaced = {row["reason"]: row["n_pixels"] for row in warped.output("unplaced_pixels_json")}
     assert unplaced == {"beyond the map's rim": 3, "no position or size": 2, "unknown projection": 1}
 
@@ -109,8 +106,8 @@ def test_tiles_are_warped_from_their_own_projection_and_unplaced_pixels_reported
 def test_a_tile_around_the_pole_fills_the_whole_first_row(spark, make_data, out_dir):
     tiles = numbered([projected_tile("EPSG:3411", -3000.0, 3000.0, 2, [1.0, 2.0, 3.0, 4.0], 3000.0)], "tile_id")
     warped = Run.of(raster_projection_warp, spark, make_data(projected_tiles=tiles), out_dir)
-    assert warped.values("out_row", "out_col") == [(0, col) for col in range(9000)]
-    assert [warped.values("value", out_col=col) for col in (0, 2250, 4500, 6750)] == [[1.0], [3.0], [4.0], [2.0]]
+    assert warped.values("px_row", "px_col") == [(0, col) for col in range(9000)]
+    assert [warped.values("value", px_col=col) for col in (0, 2250, 4500, 6750)] == [[1.0], [3.0], [4.0], [2.0]]
 
 
 def test_warping_scattered_pixels_costs_no_more_than_their_own_cells(spark, make_data):
