@@ -1,176 +1,96 @@
 """How favourably the pledges speak of the things they name.
 
-Words of opinion have a known polarity, and some words, like "isn't" or "reduces", turn that of the next few round.
-Any other word that clearly keeps company with one kind of sentence takes on a little of its polarity, in the
-spirit of Turney (2002), so the lexicon adapts to the corpus' own vocabulary.
+An opinion counts for the terms of its own clause only. A word like "isn't" or "reduces" turns all later opinions
+of that clause round, except in phrases like "not only".
 """
 
-from collections.abc import Sequence
-from contextlib import suppress
+import html
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terraloom.functions import ColumnOrName
 from terraloom.functions.numbers import finite
-from terraloom.functions.text import strip_comments, strip_tags
 from terraloom.jobs import job
+from terraloom.operators.columns import compute_once
 from terraloom.operators.joins import skew_safe_join
 from terraloom.plans.pledges.documents import english_pledges
 from terraloom.plans.pledges.terms import read_document_terms
 from terraloom.scratch import stage
-from terraloom.sources.inputs import SCHEMAS, read_input
-
-FAVOURABLE = tuple(
-    """achieve ambitious beneficial benefit clean effective efficient enhance fair good healthy improve improved
-    opportunity progress protect resilience resilient restoration restore safe strengthen success successful
-    support sustainable valuable welcome""".split()
-)
-UNFAVOURABLE = tuple(
-    """adverse bad barrier costly crisis damage danger decline degradation disaster fail failure harm harmful
-    inadequate inefficient lack loss pollution poor poverty risk scarcity severe threat threaten unsustainable
-    vulnerable""".split()
-)
-REVERSING = tuple(
-    """avoid avoided avoiding avoids cannot combat combats curb curbs cut cuts eliminate eliminated eliminates hardly
-    less lessen lessens lower lowered lowers mitigate mitigates neither never no nor not prevent prevented preventing
-    prevents reduce reduced reduces reducing without""".split()
-)
-REVERSAL_REACH = 3
-# A learnt polarity is shrunk toward 0 as though the word had also been seen in this many average sentences.
-PRIOR_SENTENCES = 10
-# What is left of it, and a term's score, count as an opinion from this size on.
-CLEAR_POLARITY = 0.3
-CLEAR_SCORE = 0.1
-SENTENCE = ["document_id", "sentence_no"]
-
-
-def _words(text: ColumnOrName) -> Column:
-    """Runs of letters and digits. A contracted negation stays whole, while "coal's" still names coal."""
-    return F.regexp_extract_all(F.translate(text, "\u2019", "'"), F.lit(r"[\p{L}\p{M}\p{Nd}]+(?:(?<=n)'t\b)?"), 0)
-
-
-def sentences(documents: DataFrame) -> DataFrame:
-    """(document_id, sentence_no, words) of the visible text, in lower case."""
-    visible = F.regexp_replace(strip_comments("html"), r"(?is)<(script|style)\b.*?</\1\s*>|<br\b[^>]*+>", " ")
-    blocks_ended = F.regexp_replace(visible, r"(?i)</?(?:p|h\d|hr|li|td|th|div|title)\b[^>]*+>", ". ")
-    pieces = F.split(F.lower(strip_tags(blocks_ended)), r"[.!?;](?:\s|\z)")
-    return documents.select("document_id", F.posexplode(pieces).alias("sentence_no", "text")).select(
-        *SENTENCE, _words("text").alias("words")
-    )
+from terraloom.sources.inputs import read_input
 
+CLAUSE = ["document_id", "clause_no"]
+_HIDDEN = r"(?is)<!--.*?-->|<(head|script|style)(?=[\s/>]).*?</\1\s*>"
+_INLINE_TAG = r"(?i)</?(?:a|b|i|em|strong|span|sub|sup)(?=[\s/>])[^>]*+>"
+_ANY_TAG = r"<[A-Za-z/!][^>]*+>"
+_WORD = r"[\p{L}\p{Nd}]++(?:['-][\p{L}\p{Nd}]++)*+"
+_MARK = "[.,;:!?]"
 
-def read_lexicon(
-    spark: SparkSession, data_dir: str, favourable: Sequence[str], unfavourable: Sequence[str]
-) -> DataFrame:
-    """(word, polarity, reverses): the data folder's `opinion_words`, if any, and the English words that it lacks."""
-    english = dict.fromkeys(REVERSING) | dict.fromkeys(favourable, 1.0) | dict.fromkeys(unfavourable, -1.0)
-    rows = [(word, polarity, polarity is None) for word, polarity in english.items()]
-    lexicon = spark.createDataFrame(rows, SCHEMAS["opinion_words"]).coalesce(1)
-    with suppress(FileNotFoundError):
-        given = read_input(spark, data_dir, "opinion_words")
-        lexicon = given.unionByName(lexicon.join(given, "word", "left_anti"))
-    return stage(lexicon.withColumn("polarity", finite("polarity")))
 
+def _split_at_blanks(text: str) -> Column:
+    return F.array_remove(F.split(text, " "), "")
 
-def rated_tokens(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per word, with its `position`, its `rating` if it has one, and a `sense` of -1 where it is reversed.
 
-    Two reversals cancel out. Each row also has its sentence's `n_words` and `mood`, the sign of its ratings' balance.
-    """
-    sentence = Window.partitionBy(*SENTENCE)
-    n_reversals = F.count_if("reverses").over(sentence.orderBy("position").rowsBetween(-REVERSAL_REACH, -1))
-    tokens = texts.select(*SENTENCE, F.size("words").alias("n_words"), F.posexplode("words").alias("position", "word"))
+def clauses(documents: DataFrame) -> DataFrame:
+    """(document_id, clause_no, words) in lower case. Punctuation, 'but' and all but inline tags end a clause."""
+    decoded = F.pandas_udf(lambda texts: texts.map(html.unescape, na_action="ignore"), "string")
+    flowing = F.regexp_replace(F.regexp_replace("html", _HIDDEN, ""), _INLINE_TAG, "")
+    text = F.translate(F.lower(decoded(F.regexp_replace(flowing, _ANY_TAG, "."))), "’", "'")
+    spaced = F.array_join(F.regexp_extract_all(text, F.lit(f"{_WORD}|{_MARK}"), 0), " ")
+    pieces = F.posexplode_outer(F.split(spaced, rf"{_MARK}|(?<!\S)but(?!\S)")).alias("clause_no", "text")
+    return compute_once(documents.select("document_id", pieces), words=_split_at_blanks("text")).drop("text")
+
+
+def clause_opinions(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each clause with a rated word: its `opinions`, as their `position` and their `polarity` in context."""
+    tokens = texts.select(*CLAUSE, "words", F.posexplode("words").alias("position", "word"))
+    tokens = tokens.withColumn("before_only", F.get("words", F.col("position") + 1).eqNullSafe("only")).drop("words")
+    earlier = Window.partitionBy(*CLAUSE).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    n_reversals = F.count_if(F.col("reverses") & ~F.col("before_only")).over(earlier)
     return (
-        skew_safe_join(tokens, lexicon.withColumnRenamed("polarity", "rating"), ["word"], "left")
-        .withColumn("reverses", F.coalesce("reverses", F.col("word").endswith("n't")))
-        .withColumn("sense", 1 - 2 * (n_reversals % 2))
-        .withColumn("mood", F.signum(F.zeroifnull(F.sum(F.col("rating") * F.col("sense")).over(sentence))))
+        skew_safe_join(tokens, lexicon, ["word"])
+        .withColumn("polarity", finite("polarity") * (1 - 2 * (n_reversals % 2)))
+        .where(F.col("polarity") != 0)
+        .groupBy(*CLAUSE)
+        .agg(F.collect_list(F.struct("position", "polarity")).alias("opinions"))
     )
 
 
-def learn_polarities(tokens: DataFrame) -> DataFrame:
-    """(word, polarity) for the unrated words whose sentences' mood clearly departs from the average."""
-    evidence = stage(
-        tokens.where(F.col("rating").isNull() & ~F.col("reverses"))
-        .select(*SENTENCE, "word", "sense", "mood")
-        .distinct()
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("mood").alias("moods"),
-            F.sum("sense").alias("senses"),
-            F.sum(F.col("mood") * F.col("sense")).alias("pull"),
-        )
+def term_occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each clause and each term of its document that it holds: the positions `taken` by the term's words."""
+    phrases = terms.withColumn("phrase", _split_at_blanks("term"))
+    lengths = phrases.select("document_id", F.size("phrase").alias("length")).distinct()
+    spans = F.transform("words", lambda _, at: F.slice("words", at + 1, F.col("length")))
+    start, length = F.col("start"), F.col("length")
+    return (
+        texts.join(lengths, "document_id")
+        .select(*CLAUSE, length, F.posexplode(spans).alias("start", "phrase"))
+        .where(F.size("phrase") == length)
+        .join(phrases, ["document_id", "phrase"])
+        .groupBy(*CLAUSE, "term")
+        .agg(F.flatten(F.collect_list(F.sequence(start, start + length - 1))).alias("taken"))
     )
-    average_mood = evidence.agg(F.sum("moods") / F.sum("n")).scalar()
-    polarity = (F.col("pull") - F.col("senses") * average_mood) / (F.col("n") + PRIOR_SENTENCES)
-    return stage(evidence.select("word", polarity.alias("polarity")).where(F.abs("polarity") >= CLEAR_POLARITY))
 
 
-def score_terms(tokens: DataFrame, learnt: DataFrame, terms: DataFrame) -> DataFrame:
-    """Score each document's terms by the other words of the sentences that hold them.
+@job
+def entity_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how favourably each English pledge speaks of each of its terms, by the lexicon `opinion_words`.
 
-    Ratings add up. Learnt polarities are each an estimate of the whole sentence's mood, so they are averaged.
+    `n_clauses` counts the clauses that name the term and `n_opinions` their rated words outside the term itself.
+    `score` is the mean polarity of those words, from -1 to 1, or null without any.
     """
-    weight = F.col("sense") * F.coalesce("rating", F.col("polarity") / F.col("n_words"))
-    weighed = (
-        skew_safe_join(tokens, learnt, ["word"], "left")
-        .groupBy(*SENTENCE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "word", weight.alias("weight")))).alias("tokens"),
-            F.sum(weight).alias("total"),
-            F.count(weight).alias("n_weighed"),
-        )
-    )
-    phrases = terms.withColumn("phrase", _words("term"))
-    lengths = phrases.select("document_id", F.size("phrase").alias("length")).where(F.col("length") > 0).distinct()
-    spans = F.transform("tokens", lambda _, at: F.slice("tokens", at + 1, F.col("length")))
-    own_weights = F.array_compact("span.weight")
-    own_total = F.aggregate(own_weights, F.lit(0.0), lambda total, weight: total + weight)
-    tone = F.when(F.col("n_weighed") > F.size(own_weights), F.tanh(F.col("total") - own_total))
-    passages = (
-        weighed.join(lengths, "document_id")
-        .select("document_id", "total", "n_weighed", "length", F.explode(spans).alias("span"))
-        .where(F.size("span") == F.col("length"))
-        .select("document_id", "length", F.col("span.word").alias("phrase"), tone.alias("tone"))
-    )
-    n_passages, n_evidence, score = F.count("length"), F.count("tone"), F.avg("tone")
-    opinion = (
-        F.when(n_evidence == 0, "no evidence")
-        .when(score >= CLEAR_SCORE, "favourable")
-        .when(score <= -CLEAR_SCORE, "unfavourable")
-        .when(F.avg(F.abs("tone")) >= CLEAR_SCORE, "mixed")
-        .otherwise("neutral")
-    )
+    terms = read_document_terms(spark, data_dir).select("document_id", "term").where(F.trim("term") != "")
+    terms, texts = stage(terms), stage(clauses(english_pledges(spark, data_dir)))
+    opinions = clause_opinions(texts, read_input(spark, data_dir, "opinion_words"))
+    others = F.filter("opinions", lambda opinion: ~F.array_contains("taken", opinion.position))
+    weighed = compute_once(term_occurrences(texts, terms).join(opinions, CLAUSE, "left"), polarities=others.polarity)
+    total = F.sum(F.aggregate("polarities", F.lit(0.0), lambda so_far, polarity: so_far + polarity))
+    n_opinions = F.zeroifnull(F.sum(F.array_size("polarities")))
     return (
-        phrases.join(passages, ["document_id", "phrase"], "left")
-        .groupBy("document_id", "phrase", "country", "term")
+        terms.unionByName(weighed, allowMissingColumns=True)
+        .groupBy("document_id", "term")
         .agg(
-            n_passages.alias("n_passages"),
-            n_evidence.alias("n_evidence"),
-            F.when(n_passages > 0, F.zeroifnull(score)).alias("score"),
-            F.sum(F.abs("tone")).alias("magnitude"),
-            opinion.alias("opinion"),
+            F.count("clause_no").alias("n_clauses"),
+            n_opinions.alias("n_opinions"),
+            F.try_divide(total, n_opinions).alias("score"),
         )
-        .drop("phrase")
     )
-
-
-@job
-def entity_sentiment_scores(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    favourable: Sequence[str] = FAVOURABLE,
-    unfavourable: Sequence[str] = UNFAVOURABLE,
-) -> DataFrame:
-    """Score how favourably each pledge speaks of each of its terms, from -1 to 1.
-
-    Of the `n_passages` that name a term, `n_evidence` hold a word of opinion besides; `score` is their mean tone
-    and `magnitude` the sum of their strengths. `opinion` is favourable, unfavourable, mixed, neutral, or else
-    'no evidence', with a score of 0. A term that doesn't appear in the text has a null score.
-    """
-    lexicon = read_lexicon(spark, data_dir, favourable, unfavourable)
-    tokens = stage(rated_tokens(sentences(english_pledges(spark, data_dir)), lexicon))
-    return score_terms(tokens, learn_polarities(tokens), read_document_terms(spark, data_dir))

@@ -514,6 +514,12 @@ def _projected_tiles() -> list[dict]:
     return numbered(tiles, "tile_id")
 
 
+_POLARITIES = {"good": 1.0, "harmful": -0.5, "costly": -0.25, "pollution": -1.0, "is": 0.0, "and": NAN}
+OPINION_WORDS = [
+    *({"word": word, "polarity": polarity, "reverses": False} for word, polarity in _POLARITIES.items()),
+    *({"word": word, "reverses": True} for word in ("not", "isn't", "reduces")),
+]
+
 AWKWARD_TABLES = {
     "air_readings": _air_readings(),
     "countries": _countries(),
@@ -530,4 +536,5 @@ AWKWARD_TABLES = {
     "documents": _documents(),
     "raster_tiles": _raster_tiles(),
     "projected_tiles": _projected_tiles(),
+    "opinion_words": OPINION_WORDS,
 }

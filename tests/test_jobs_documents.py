@@ -1,6 +1,5 @@
 """Pledges, spreadsheets and the catalog."""
 
-import random
 from datetime import datetime
 from itertools import combinations
 
@@ -17,7 +16,7 @@ from terraloom.plans.pledges.terms import nested_by_group, read_document_terms
 from terraloom.plans.sheets.emissions_reports import emissions_sheet_countries
 from terraloom.plans.sheets.georeference import check_row_counts
 from terraloom.sources.outputs import Outputs
-from tests.awkward_rows import numbered, pledge
+from tests.awkward_rows import OPINION_WORDS, numbered, pledge
 from tests.building import Run, frame, newest_write, stored_rows
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, query
 from tests.graphs import kruskal
@@ -100,58 +99,23 @@ def test_the_spanning_tree_equals_kruskal_on_all_pairs(sample, awkward):
         assert_same_rows(runs("term_spanning_tree").result, pruned(strength, tree))
 
 
-def test_sentiment_carries_over_to_sentences_without_seed_words(spark, make_data):
-    # The pledges and their vocabulary are made up for this test.
-    dice, moods = random.Random(1), {1: ("good", ["zesty", "bonny", "spry"]), -1: ("bad", ["drab", "dour", "wan"])}
-    truths = [dice.choice([1, -1]) for _ in range(40)]
-    teaching = "".join(
-        f"<p>The plan is {seed} and {word}</p>" for seed, company in moods.values() for word in company * 10
-    )
-    held_out = [f"<p>The sea ice is {dice.choice(moods[truth][1])}.</p>" for truth in truths]
-    documents = [pledge("AAA-EN.html", ["Sea Ice"], html) for html in held_out] + [pledge("BBB-EN.html", [], teaching)]
-    scores = entity_sentiment_scores(spark, make_data(pledge_documents=numbered(documents, "document_id")))
-    assert [row[0] for row in scores.orderBy("document_id").select(F.signum("score")).collect()] == truths
-
-
-def test_sentiment_minds_negation_sentences_and_hidden_text(spark, make_data):
-    html = "<script>wind bad</script><p>Wind is good. Coal is not good</p><h3>Pollution</h3>Gas: good! Gas: bad."
-    document = pledge("AAA-EN.html", ["wind", "coal", "pollution", "gas", "absent", " "], html)
-    scored = entity_sentiment_scores(spark, make_data(pledge_documents=numbered([document], "document_id")))
-    rows = {row.term: row for row in scored.collect()}
-    assert rows["wind"].score > 0.5 and rows["wind"].n_passages == 1
-    assert rows["coal"].score < -0.5
-    assert rows["pollution"].score == 0
-    assert rows["gas"].score == pytest.approx(0) and rows["gas"].magnitude > 1
-    assert (rows["absent"].n_passages, rows["absent"].score, rows[" "].score) == (0, None, None)
-
-
-def test_sentiment_minds_contractions_reversing_verbs_line_breaks_and_the_given_lexicon(spark, make_data):
-    # The sentences and the words 'zola', 'ruvo' and 'sobi' are made up for this test.
-    cases = {
-        "coal": ("Coal isn\u2019t good.", "unfavourable"),
-        "solar": ("Solar reduces pollution and poverty.", "favourable"),
-        "wind": ("Good<br>wind", "favourable"),
-        "oil": ("Oil doesn't reduce pollution", "unfavourable"),
-        "gas": ("Gas's good. Gas is bad.", "mixed"),
-        "peat": ("Peat sobi zola", "unfavourable"),
-        "tides": ("Tides ruvo", "neutral"),
-        "rain": ("Rain falls", "no evidence"),
-    }
-    documents = numbered([pledge("AAA-EN.html", [term], html) for term, (html, _) in cases.items()], "document_id")
-    lexicon = [{"word": "zola", "polarity": 0.75}, {"word": "ruvo", "polarity": 0.0}]
-    lexicon.append({"word": "sobi", "reverses": True})
-    scored = entity_sentiment_scores(spark, make_data(pledge_documents=documents, opinion_words=lexicon))
-    counts = {"gas": (2, 2), "rain": (1, 0)}
-    expected = [(term, *counts.get(term, (1, 1)), opinion) for term, (_, opinion) in cases.items()]
-    assert_same_rows(scored.select("term", "n_passages", "n_evidence", "opinion"), expected)
-
-
-def test_a_long_neutral_sentence_does_not_add_up_to_an_opinion(spark, make_data):
-    teaching = "<p>good zesty</p><p>plain</p>" * 20
-    documents = [pledge("AAA-EN.html", ["wind"], "wind" + " zesty" * 200), pledge("AAA-EN.html", ["zesty"], teaching)]
-    scored = entity_sentiment_scores(spark, make_data(pledge_documents=numbered(documents, "document_id")))
-    scores = dict(as_tuples(scored.select("term", "score")))
-    assert 0 < scores["wind"] < scores["zesty"]
+def test_opinions_and_reversals_stay_within_their_clause(spark, make_data):
+    # The sentences and their lexicon are made up for this test.
+    cases = [
+        ("solar", "Solar reduces air and water pollution.", 1, 1, 1.0),
+        ("coal", "Coal is not only harmful but costly.", 1, 1, -0.5),
+        ("coal", "Coal isn\u2019t good. COAL isn&#39;t good", 2, 2, -1.0),
+        ("oil", "Oil isn't what reduces pollution", 1, 1, -1.0),
+        ("wind", "<head>wind costly</head><script>wind costly</script><!-- wind -->W<b>in</b>d is <em>good</em>", 1, 1, 1.0),
+        ("wind", "Good<br>wind, good", 1, 0, None),
+        ("gas", "Gas is good and gas is good; gas is not good", 2, 3, 1 / 3),
+        ("gas", "Gas's good, gas-fired is good", 0, 0, None),
+        (" air  pollution", "Air pollution is costly pollution", 1, 2, -0.625),
+        ("rain", None, 0, 0, None),
+    ]
+    documents = [{"document_id": at, **pledge("AAA-EN.html", [case[0], " "], case[1])} for at, case in enumerate(cases)]
+    scored = entity_sentiment_scores(spark, make_data(pledge_documents=documents, opinion_words=OPINION_WORDS))
+    assert_same_rows(scored, [(at, term, *figures) for at, (term, _, *figures) in enumerate(cases)])
 
 
 def test_calendar_blocks_are_found_in_a_shifted_sheet(awkward):
