@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of, full_year, make_instant, month_number
+from terraloom.operators.columns import compute_once
 from terraloom.operators.joins import skew_safe_join
 from terraloom.scratch import stage
 
@@ -22,11 +23,19 @@ _MONTH = (
 _DAY = r"(?<!\d)(\d\d?)(?:st|nd|rd|th)?"
 _GAP = r"(?: of |[ ,/-]+)"
 _IN_WORDS = rf"(?:{_DAY}{_GAP}?)?{_MONTH}{_GAP}?(?:{_DAY}{_GAP})?{_YEAR}"
+_HALF_DAY = r" ?[ap]\.?m\b\.?"
+_ZONE = r"(?:z\b| ?(?:utc|gmt|[cemp][sd]t|[cew]es?t)\b| ?[+-](?:0\d|1[0-4]):?[03]0\b)"
+_CLOCK = rf"(?:\bat )?(?<!\d)\d\d?(?::\d\d(?::\d\d(?:\.\d+)?)?(?:{_HALF_DAY})?|{_HALF_DAY}){_ZONE}?"
+# Numbers that count or measure something, and so are no years.
+_AMOUNT = (
+    r"[$€£#]\s?\d++|(?<![\d/.-])\d++ ?(?:%|(?:ha|hectares|acres|km2?|mm?|metres|meters|ft|feet|kg|tons|tonnes|mw"
+    r"|people|persons|families|homes|houses|dead|deaths|injured)\b)"
+)
 
 
 def _clues(text: Column) -> dict[str, Column]:
     def word(pattern: str, group: int = 1) -> Column:
-        return F.regexp_extract(F.lower(text), pattern, group)
+        return F.regexp_extract(text, pattern, group)
 
     def number(pattern: str, group: int = 1) -> Column:
         return word(pattern, group).try_cast("int")
@@ -34,31 +43,39 @@ def _clues(text: Column) -> dict[str, Column]:
     last_year = number(_YEAR_LAST, 4)
     last_year = F.when(last_year < 100, full_year(last_year)).otherwise(last_year)
     first, second = number(_YEAR_LAST, 1), number(_YEAR_LAST, 3)
+    # Of an impossible date like 31/02/2015, the month still stands if only one of the numbers can be a month.
+    lone_month = F.when(first.between(1, 12) != second.between(1, 12), F.when(first.between(1, 12), first).otherwise(second))
+    years = F.array_append(F.regexp_extract_all(text, F.lit(_YEAR)).cast("array<int>"), last_year)
     return {
         "day_first": make_instant(last_year, second, first),
         "month_first": make_instant(last_year, first, second),
         "separator": word(_YEAR_LAST, 2),
-        "month_year": F.coalesce(number(_IN_WORDS, 4), number(_YEAR_FIRST, 1)),
-        "month": F.coalesce(F.nullifzero(month_number(word(_IN_WORDS, 2))), number(_YEAR_FIRST, 2)),
+        "month_year": F.coalesce(number(_IN_WORDS, 4), number(_YEAR_FIRST, 1), last_year),
+        "month": F.coalesce(F.nullifzero(month_number(word(_IN_WORDS, 2))), number(_YEAR_FIRST, 2), lone_month),
         "day": F.coalesce(number(_IN_WORDS, 3), number(_IN_WORDS, 1), number(_YEAR_FIRST, 3)),
         "quarter": number(r"(?<![a-z])q([1-4])(?!\d)"),
         "season": word(rf"\b({'|'.join(SEASON_MONTHS)})\b"),
-        "year": number(_YEAR),
+        "year": F.coalesce(number(rf"\b(?:in|of|since|during) {_YEAR}"), number(rf"(?=19|20){_YEAR}"), number(_YEAR)),
+        "n_years": F.size(F.array_distinct(F.array_compact(years))),
     }
 
 
 def guess_dates(rows: DataFrame, text: str, source: Sequence[str], southern: Column) -> DataFrame:
-    """Add the `guessed_date` of a text, its `resolution` and whether day and month were `ambiguous`.
+    """Add the `guessed_date` of a text, its `resolution` and whether the guess is `ambiguous`.
 
-    The finest reading that is a real date wins: a day, then the start of a month, quarter, season or year.
-    Seasons shift by half a year where `southern` holds. Text without a year gives nulls.
+    Clock times and amounts like '1500 ha' are set aside first. Then the finest reading that is a real date wins:
+    a day, then the start of a month, quarter, season or year. Seasons shift by half a year where `southern` holds.
+    Text without a year gives nulls. A guess is ambiguous if day and month may be swapped, if the text names
+    several years, or if the day or month that it names doesn't exist.
 
     Where day and month could be swapped, the rows of the same `source` that use the same separator and can
     be read only one way decide by majority. A tie means day first.
     """
     clue = F.col("_clue")
-    clues = F.struct(*(column.alias(name) for name, column in _clues(F.col(text)).items()))
-    read = stage(rows.withColumn("_clue", clues)).withColumn("_habit", F.struct(*source, "_clue.separator"))
+    plain = compute_once(rows, _plain=F.regexp_replace(F.lower(text), f"{_CLOCK}|{_AMOUNT}", " "))
+    clues = F.struct(*(column.alias(name) for name, column in _clues(F.col("_plain")).items()))
+    read = stage(plain.select(*rows.columns, clues.alias("_clue")))
+    read = read.withColumn("_habit", F.struct(*source, "_clue.separator"))
     votes = clue.month_first.isNotNull().cast("int") - clue.day_first.isNotNull().cast("int")
     habits = read.groupBy("_habit").agg((F.sum(votes) > 0).alias("_month_first"))
 
@@ -71,9 +88,12 @@ def guess_dates(rows: DataFrame, text: str, source: Sequence[str], southern: Col
         ("season", make_instant(clue.year, F.when(southern, (northern + 5) % 12 + 1).otherwise(northern))),
         ("year", make_instant(clue.year)),
     ]
+    day, month = F.coalesce(readings[0][1], readings[1][1]), readings[2][1]
+    is_impossible = day.isNull() & (clue.day.isNotNull() | (clue.separator != "") | (clue.month.isNotNull() & month.isNull()))
+    is_doubtful = (clue.day_first != clue.month_first) | (clue.n_years > 1) | is_impossible
     return skew_safe_join(read, stage(habits), ["_habit"]).select(
         *rows.columns,
         day_of(F.coalesce(*(instant for _, instant in readings))).alias("guessed_date"),
         F.coalesce(*(F.when(instant.isNotNull(), name) for name, instant in readings)).alias("resolution"),
-        F.coalesce(clue.day_first != clue.month_first, F.lit(False)).alias("ambiguous"),
+        F.coalesce(is_doubtful, F.lit(False)).alias("ambiguous"),
     )

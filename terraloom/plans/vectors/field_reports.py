@@ -51,7 +51,7 @@ def local_times_to_utc(spark: SparkSession, data_dir: str, *, default_year: int
 
 @job
 def field_report_dates(spark: SparkSession, data_dir: str, *, southern: bool = False) -> DataFrame:
-    """Guess the date in each report's free text, and say how exact it is and whether day and month may be swapped.
+    """Guess the date in each report's free text, and say how exact it is and whether it could be read otherwise.
 
     Seasons are those of the northern hemisphere unless `southern` is set. A text without a year gets no date.
     """

@@ -292,6 +292,17 @@ def test_report_dates(run):
         "7-4-98": (date(1998, 4, 7), "day", True),
         "SPRING OF 2011": (date(2011, 3, 1), "season", False),
         "4 July": (None, None, False),
+        "10:30 March 2015": (date(2015, 3, 1), "month", False),
+        "9 p.m. June 2015": (date(2015, 6, 1), "month", False),
+        "Tue Aug 28 12:00:00 1999": (date(1999, 8, 28), "day", False),
+        "Tue Aug 28 12:00:00 EDT 1999": (date(1999, 8, 28), "day", False),
+        "Sat Feb 3 7:05:09 +0100 2001": (date(2001, 2, 3), "day", False),
+        "1500 ha burnt in 2011": (date(2011, 1, 1), "year", False),
+        "2000 people fled, 2011": (date(2011, 1, 1), "year", False),
+        "1999 goats lost in 2011": (date(2011, 1, 1), "year", True),
+        "31/02/2015": (date(2015, 2, 1), "month", True),
+        "31 April 2015": (date(2015, 4, 1), "month", True),
+        "2002 or 2003": (date(2002, 1, 1), "year", True),
     }
     rows = [{"report_id": at, "date_text": text} for at, text in enumerate([*cases, " ", None])]
     expected = [(at, text, *guess) for at, (text, guess) in enumerate(cases.items())]
