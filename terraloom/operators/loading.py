@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
 from terraloom.operators.dedupe import first_per_key
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
+from terraloom.sources.indexed_tables import IndexedTable
 from terraloom.sources.tables import FILE, Table
 
+# Bloom filters are broadcast up to this size, which holds 32 million keys. The setting affects speed only.
+MOST_FILTER_BYTES = 1 << 26
+
 
 def _in_any(spans: Sequence[Sequence[int]], day: str) -> Column:
     if len(spans) > 1:
@@ -54,17 +59,45 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFra
     return rows.join(table.read().select(*key).distinct(), list(key), "left_anti") if table.exists() else rows
 
 
+def keys_lacking(rows: DataFrame, table: IndexedTable, days: Column) -> DataFrame:
+    """The distinct keys of `rows` that the table's `days` lack. They travel to the buckets; nothing stored moves."""
+    offered = rows.select(*table.key).distinct().repartition(table.n_buckets(), *table.key)
+    stored = table.read_buckets().where(days).select(*table.key, F.lit(True).alias("_is_stored"))
+    # The optimizer would move an anti join ahead of the repartitioning, and then shuffle the buckets to suit it.
+    return offered.join(stored.hint("merge"), table.key, "left").where(F.isnull("_is_stored")).select(*table.key)
+
+
+def not_in_index(rows: DataFrame, table: IndexedTable, most_filter_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
+    """The rows whose key an indexed table lacks.
+
+    A row that the Bloom filter of its day rejects is new. Of the others only the keys are checked exactly, and
+    the false alarms among them are few whatever share of the rows is new. So the rows themselves need no shuffle.
+    If the filters of the rows' days are too large to broadcast, every key takes the exact check.
+    """
+    days = on_days_of(rows, table.day)
+    filters = table.read_filters().where(days)
+    if 8 * filters.agg(F.zeroifnull(F.sum("n_words"))).first()[0] > most_filter_bytes:
+        new_keys = stage(keys_lacking(rows, table, days))
+        return skew_safe_join(rows, new_keys, table.key, "left_semi").select(*rows.columns)
+    bloom = table.bloom(table.n_buckets())
+    false_alarms = stage(keys_lacking(bloom.passing(rows, filters), table, days))
+    checked = skew_safe_join(rows, false_alarms.withColumn("_is_new", F.lit(True)), table.key, "left")
+    return bloom.rejected(checked, filters, also=F.isnotnull("_is_new")).select(*rows.columns)
+
+
 def first_unseen(
     rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
 ) -> DataFrame:
     """The first row by `order` of each key that the table lacks.
 
-    The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeats. If equal
-    keys imply equal dates in a column, give its name, or a ready `on_days` filter, as `day`: only the rows' own
-    days of the table are read.
+    An index on the key is used if the table has one. Otherwise the stored keys compete with the rows and always
+    win, so one shuffle removes both kinds of repeats. If equal keys imply equal dates in a column, give its name,
+    or a ready `on_days` filter, as `day`: only the rows' own days of the table are read.
     """
     if not table.exists():
         return first_per_key(rows, key, order)
+    if isinstance(table, IndexedTable) and table.key == list(key) and table.n_buckets():
+        return first_per_key(not_in_index(rows, table), key, order)
     stored = table.read()
     if day is not None:
         stored = stored.where(on_days_of(rows, day) if isinstance(day, str) else day)

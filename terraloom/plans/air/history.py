@@ -21,6 +21,7 @@ from terraloom.sources.tables import Table
 HISTORY_SCHEMA = """
     unique_id string, utc timestamp_ntz, value double, parameter string, location string, city string,
     country string, unit string, latitude double, longitude double, obs_date date"""
+BACKFILL_SCHEMA = f"{SCHEMAS['air_readings']}, obs_date date"
 STATION_SCHEMA = "unique_id string, location string, city string, country string, latitude double, longitude double"
 LATEST_SCHEMA = """
     location string, city string, country string, parameter string, utc timestamp_ntz, value double,
@@ -43,6 +44,10 @@ def storable(readings: DataFrame) -> DataFrame:
     return dated(located(readings)).where(F.col("utc").isNotNull()).withColumn("value", finite("value"))
 
 
+def history_table(outputs: Outputs) -> Table:
+    return outputs.indexed_table("air_history", HISTORY_SCHEMA, ["unique_id"], "obs_date")
+
+
 def load_history(readings: DataFrame, history: Table) -> int:
     """Add the observations that `history` lacks, and return their number."""
     unique_id = _unique_id(*STATION, "parameter", iso_text("utc", millis=True))
@@ -54,7 +59,7 @@ def load_history(readings: DataFrame, history: Table) -> int:
 def air_history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add located readings to the history table, never storing an observation twice."""
     outputs = Outputs(spark, out_dir)
-    history = outputs.table("air_history", HISTORY_SCHEMA, cluster_by=BY_DAY)
+    history = history_table(outputs)
     outputs.report("air_history", new=load_history(read_readings(spark, data_dir), history))
     return history.read().drop("obs_date")
 
@@ -96,7 +101,7 @@ def air_backfill_tally(
     if last_file:
         readings = readings.where(F.col("file_date") <= F.lit(last_file))
     outputs = Outputs(spark, out_dir)
-    history = outputs.table("air_backfill", f"{SCHEMAS['air_readings']}, obs_date date", cluster_by=BY_DAY)
+    history = outputs.indexed_table("air_backfill", BACKFILL_SCHEMA, OBSERVATION, "obs_date")
     insert_new(history, storable(readings), OBSERVATION, ARRIVAL, day="obs_date")
 
     accepted = F.count_if(F.col("utc").isNotNull() & is_finite("latitude", "longitude"))

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from terraloom.filesystem import Location
 from terraloom.functions import ColumnOrName
 from terraloom.scratch import scratch_folder
+from terraloom.sources.indexed_tables import IndexedTable
 from terraloom.sources.tables import Table
 
 log = logging.getLogger("terraloom")
@@ -41,6 +42,9 @@ class Outputs:
     ) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, split_by=split_by, cluster_by=cluster_by)
 
+    def indexed_table(self, name: str, schema: str, key: Sequence[str], day: str) -> IndexedTable:
+        return IndexedTable(self.spark, f"{self.folder}/{name}", schema, key, day)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` and return the stored rows, so that later steps don't recompute them."""
         table = self.table(name)

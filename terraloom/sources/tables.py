@@ -5,7 +5,7 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,10 +96,7 @@ class Table:
             return self.spark.range(1).select(*blank, F.lit("").alias(FILE)).limit(0)
         reader = self.spark.read.options(recursiveFileLookup=True, **self._options)
         rows = reader.load([f"{self.path}/{write.string}" for write in writes], self._format, self.schema)
-        retired = self._retired(writes)
-        for n_slashes in {name.count("/") for name in retired}:
-            rows = rows.where(~_file_name(n_slashes + 1).isin(retired))
-        return rows.withColumn(FILE, _file_name(len(self._split_by) + 2))
+        return self._without_retired(rows, writes).withColumn(FILE, _file_name(len(self._split_by) + 2))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows, creating the table with its declared schema if it is absent. Returns their number."""
@@ -119,12 +116,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, tag: str | None, retired: Collection[str] = ()) -> int:
         if self.schema is None:
             self.schema = rows.schema
-        rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        if together := [*self._split_by, *self._cluster_by]:
-            # Rebalancing gathers small values into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *together)
-        if self._cluster_by:
-            rows = rows.sortWithinPartitions(*together)
+        rows = self._arranged(rows.select(*self.schema.names).to(self.schema.toNullable()), kind)
         subfolders = {f"by_{name}": _folder_name(name) for name in self._split_by}
         figures = [F.count("*").alias("rows")]
         if subfolders:
@@ -133,13 +125,9 @@ class Table:
         number = max((int(write["number"]) for write in self._writes()), default=0) + 1
         folder = f"{self.path}/" + "-".join(filter(None, [f"{number:08d}", kind, tag]))
         written = Observation()
-        (
-            rows.withColumns(subfolders)
-            .observe(written, *figures)
-            .write.options(**self._options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .save(folder, self._format, partitionBy=list(subfolders) or None)
-        )
+        writer = rows.withColumns(subfolders).observe(written, *figures).write.format(self._format)
+        writer = writer.options(**self._options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        self._save(writer.partitionBy(*subfolders) if subfolders else writer, folder, kind)
         if subfolders:
             Location(self.spark, f"{folder}/{INDEX}").create(self._index(written.get["places"]))
         if retired:
@@ -147,6 +135,21 @@ class Table:
         Location(self.spark, f"{folder}/_SUCCESS").create("")
         return written.get["rows"]
 
+    def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
+        if together := [*self._split_by, *self._cluster_by]:
+            # Rebalancing gathers small values into one file each and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *together)
+        return rows.sortWithinPartitions(*together) if self._cluster_by else rows
+
+    def _save(self, writer: DataFrameWriter, folder: str, kind: str) -> None:
+        writer.save(folder)
+
+    def _without_retired(self, rows: DataFrame, writes: Sequence[re.Match]) -> DataFrame:
+        retired = self._retired(writes)
+        for n_slashes in {name.count("/") for name in retired}:
+            rows = rows.where(~_file_name(n_slashes + 1).isin(retired))
+        return rows
+
     def _index(self, places: str) -> str:
         """JSON that maps each subfolder to the values it holds."""
         index = {}
