@@ -3,7 +3,7 @@
 from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.jobs import DEFAULT_RUN_DATE, job
@@ -12,12 +12,20 @@ from terraloom.operators.loading import Retention, day_digests, load_and_prune,
 from terraloom.plans.air.readings import BY_DAY, SERIES, dated, read_readings, without_repeats
 from terraloom.scratch import stage
 from terraloom.sources.outputs import Outputs
+from terraloom.sources.tables import Table
 
 RECENT_SCHEMA = """
     line_id bigint, parameter string, location string, utc timestamp_ntz, value double, file_date date,
     obs_date date"""
 
 
+def _arrivals(readings: DataFrame, is_offered: Column, stored: Table) -> DataFrame:
+    """The offered readings that the table lacks and no earlier dump had, even one that has been pruned since."""
+    key = [*SERIES, "utc"]
+    all_copies = skew_safe_join(readings, stage(readings.where(is_offered).select(*key).distinct()), key, "left_semi")
+    return not_yet_stored(dated(without_repeats(all_copies).where(is_offered)), stored, key)
+
+
 @job
 def air_history_retention(
     spark: SparkSession,
@@ -30,19 +38,22 @@ def air_history_retention(
 ) -> DataFrame:
     """Delete stored readings that are too old, then all but the newest of each parameter.
 
-    Readings that have reached the dumps since the last run are taken in by the same write.
+    The readings of dumps that are new or have grown since the last run are taken in by the same write.
     """
-    readings = dated(without_repeats(read_readings(spark, data_dir)))
+    readings = read_readings(spark, data_dir)
+    dumps = stage(day_digests(readings, "file_date", "line_id"))
     outputs = Outputs(spark, out_dir)
     stored = outputs.table("air_recent", RECENT_SCHEMA, split_by=BY_DAY)
-    arrivals = None
-    if stored.exists():
-        arrivals = not_yet_stored(readings, stored, [*SERIES, "utc"])
-    else:
-        stored.append(readings)
+    seen = outputs.table("air_recent_dumps", dumps.schema)
+    changed, arrivals = dumps.subtract(seen.read()), None
+    if not stored.exists():
+        stored.append(dated(without_repeats(readings)))
+    elif not changed.isEmpty():
+        arrivals = _arrivals(readings, on_days_of(changed, "file_date"), stored)
     not_before = run_date - timedelta(days=max_age_days)
     retention = Retention("utc", max_rows, not_before, ties=["line_id"], per=["parameter"])
     outputs.report("air_recent", **asdict(load_and_prune(stored, arrivals, retention)))
+    seen.replace(dumps)
     return stored.read().drop("file_date", "obs_date")
 
 
@@ -65,10 +76,7 @@ def air_make_room(
         is_offered |= on_days_of(dumps.subtract(seen.read()), "file_date")
     else:
         stored.append(dated(without_repeats(readings.where(~is_new))))
-    # An offered reading only counts if no earlier dump had it, even one that has been pruned since.
-    key = [*SERIES, "utc"]
-    all_copies = skew_safe_join(readings, stage(readings.where(is_offered).select(*key).distinct()), key, "left_semi")
-    arrivals = not_yet_stored(dated(without_repeats(all_copies).where(is_offered)), stored, key)
+    arrivals = _arrivals(readings, is_offered, stored)
     retention = Retention("utc", max_rows, ties=["line_id"], per=["parameter"], preferred=is_new)
     outputs.report("air_limited", **asdict(load_and_prune(stored, arrivals, retention)))
     seen.replace(dumps)

@@ -55,6 +55,8 @@ def test_retention_expires_then_caps_each_parameter(spark, make_data, out_dir):
     data_dir = make_data(air_readings=numbered([*rows, reading("Newest", datetime(2017, 12, 31), 1.0)], "line_id"))
     run = Run.of(air_history_retention, spark, data_dir, out_dir, max_age_days=10, max_rows=2)
     assert run.values("location") == ["Edge", "First", "Newest"]
+    run = Run.of(air_history_retention, spark, data_dir, out_dir, max_age_days=10, max_rows=2)
+    assert run.report("air_recent") == {"previous": 3, "expired": 0, "dropped": 0, "new": 0, "refused": 0, "total": 3}
 
 
 def test_new_rows_push_out_stored_ones_however_old_they_are(spark, make_data, out_dir):
