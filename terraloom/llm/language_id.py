@@ -1,5 +1,11 @@
-"""Language identification by a convolutional network over the bytes of fixed-length windows."""
+"""Language identification by a convolutional network over the bytes of fixed-length windows.
 
+Training starts on a few megabytes of windows, drawn evenly from the languages. Then all windows of the labelled
+texts are dealt into shards. Each task carries the training on over one shard, and the weights are averaged.
+"""
+
+import copy
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,9 +15,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.llm.batches import annotate, carried, group_of, offsets_of, text_bytes
+from terraloom.llm.batches import annotate, byte_strings, carried, group_of, lists, offsets_of, text_bytes
 from terraloom.llm.networks import descend, random_weights, softmax, softmax_errors
 from terraloom.llm.sharing import share
+from terraloom.llm.shuffles import numbered_groups
+from terraloom.operators.joins import skew_safe_join
+from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 
 UNDETERMINED = "und"
@@ -23,9 +32,17 @@ _WIDEST = max(FILTER_WIDTHS)
 _STRIDE = WINDOW_BYTES - _WIDEST + 1
 _BYTE_DIMENSIONS = 8
 _PADDING = ord(" ")
-_SAMPLED_WINDOWS = 8
 _BATCH_WINDOWS = 32
-_TRAINING_STEPS = 800
+_STARTER_WINDOWS = 1 << 14
+_STARTER_STEPS = 800
+_SHARD_WINDOWS = 1 << 13
+# Each step over a shard takes so many of its windows and so many of the starter's, lest a rare language be unlearnt.
+_FRESH_WINDOWS, _REHEARSED_WINDOWS = 48, 16
+# Weights are averaged as whole multiples of this, so the result doesn't depend on the order of the shards.
+_WEIGHT_UNIT = 2.0**-20
+
+# Windows with the numbers of their languages.
+Examples = tuple[np.ndarray, np.ndarray]
 
 
 class ByteNetwork:
@@ -67,17 +84,37 @@ class ByteNetwork:
         to_embeddings = np.bincount(cells.ravel(), to_inputs.ravel(), self.embeddings.size).reshape(256, -1)
         return [to_embeddings, to_filters, pooled.T @ errors, errors.sum(axis=0)]
 
-    def train(self, windows: np.ndarray, classes: np.ndarray) -> None:
+    @property
+    def layers(self) -> list[np.ndarray]:
+        return [self.embeddings, self.filters, self.output, self.bias]
+
+    def examples(self, rows: pa.Table) -> Examples:
+        """Rows of (draw, lang, window) in the order of their draws."""
+        rows = rows.sort_by([(name, "ascending") for name in ("draw", "lang", "window")])
+        classes = pc.index_in(rows["lang"], pa.array(self.languages)).to_numpy()
+        return text_bytes(rows["window"].combine_chunks())[0].reshape(-1, WINDOW_BYTES), classes
+
+    def _drawn(self, examples: Examples, n_windows: int) -> Examples:
         """Half of the windows are cut short at random, so that short texts are learnt as well."""
+        chosen = self._random.integers(len(examples[0]), size=n_windows)
+        lengths = self._random.integers(2 * _WIDEST, 2 * WINDOW_BYTES, size=(n_windows, 1))
+        return np.where(np.arange(WINDOW_BYTES) < lengths, examples[0][chosen], np.uint8(_PADDING)), examples[1][chosen]
 
-        def next_gradients() -> list[np.ndarray]:
-            chosen = self._random.integers(len(windows), size=_BATCH_WINDOWS)
-            lengths = self._random.integers(2 * _WIDEST, 2 * WINDOW_BYTES, size=(_BATCH_WINDOWS, 1))
-            shortened = np.where(np.arange(WINDOW_BYTES) < lengths, windows[chosen], np.uint8(_PADDING))
-            return self.gradients(shortened, classes[chosen])
+    def start(self, starter: Examples) -> None:
+        batches = (self.gradients(*self._drawn(starter, _BATCH_WINDOWS)) for _ in range(_STARTER_STEPS))
+        descend(self.layers, lambda: next(batches), _STARTER_STEPS, rate=0.02, decay=0.01)
 
-        layers = [self.embeddings, self.filters, self.output, self.bias]
-        descend(layers, next_gradients, _TRAINING_STEPS, rate=0.02, decay=0.01)
+    def refine(self, shard: Examples, starter: Examples) -> None:
+        """Learn once from every window of a shard, uncut."""
+
+        def step(at: int) -> list[np.ndarray]:
+            fresh = (part[at : at + _FRESH_WINDOWS] for part in shard)
+            return self.gradients(*map(np.concatenate, zip(fresh, self._drawn(starter, _REHEARSED_WINDOWS))))
+
+        self._random = np.random.default_rng(shard[0][0].tolist())
+        starts = range(0, len(shard[0]), _FRESH_WINDOWS)
+        batches = map(step, starts)
+        descend(self.layers, lambda: next(batches), len(starts), rate=0.005, decay=0.01)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """By text and language: the softmax of the mean of all windows' logits, each weighted by its length."""
@@ -107,36 +144,59 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _spread_windows(piece: pa.RecordBatch) -> list[pa.Array]:
-    """A few windows of each text, evenly spread over its length, in one byte string."""
+def _listed_windows(piece: pa.RecordBatch) -> list[pa.Array]:
     windows, text_of, _ = _windows(piece["text"])
-    by_text = np.split(windows, np.searchsorted(text_of, np.arange(1, len(piece))))
-    return [pa.array(own[:: -(-len(own) // _SAMPLED_WINDOWS)].tobytes() for own in by_text)]
+    each = byte_strings(windows.ravel(), WINDOW_BYTES * np.arange(len(windows) + 1))
+    return [lists(each, np.searchsorted(text_of, np.arange(len(piece) + 1)))]
+
+
+def labelled_sample(labelled: DataFrame, docs_per_language: int, most_docs: int, seed: int = 0) -> DataFrame:
+    """The rows of each language's first `docs_per_language` ids by their hash. A smaller language loses none.
+
+    If that makes more than `most_docs`, the languages take turns.
+    """
+    ids = labelled.select("doc_id", "lang").dropna().distinct()
+    ranked = top_rows(ids, [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], docs_per_language, "place", per=["lang"])
+    return labelled.join(F.broadcast(ranked.orderBy("place", "lang").limit(most_docs)), ["doc_id", "lang"], "left_semi")
+
+
+def _refine_on_shards(network: ByteNetwork, starter: Examples, windows: DataFrame, n_windows: int) -> None:
+    shared, n_shards = share(windows.sparkSession, (network, starter)), math.ceil(n_windows / _SHARD_WINDOWS)
+
+    def refine(shard: pa.Table) -> pa.Table:
+        own = copy.deepcopy(shared()[0])
+        own.refine(own.examples(shard), shared()[1])
+        units = np.rint(np.concatenate(own.layers, axis=None) / _WEIGHT_UNIT).astype(np.int64)
+        return pa.table({"place": np.arange(len(units)), "units": units * len(shard)})
+
+    shards = numbered_groups(windows.withColumn("shard", F.pmod("draw", n_shards).cast("int")), "shard", n_shards)
+    sums = shards.applyInArrow(refine, "place long, units long").groupBy("place").agg(F.sum("units").alias("units"))
+    means = sums.toArrow().sort_by("place")["units"].to_numpy() * _WEIGHT_UNIT / n_windows
+    for layer, values in zip(network.layers, np.split(means, np.cumsum([layer.size for layer in network.layers]))):
+        layer[:] = values.reshape(layer.shape)
 
 
 def fit_language_network(
     labelled: DataFrame, docs_per_language: int = 2000, most_docs: int = 20_000, seed: int = 0
 ) -> ByteNetwork:
-    """Train on a bounded sample of rows of (doc_id, text, lang). Rows without id, language or letters don't count.
+    """Train on the `labelled_sample` of rows of (doc_id, text, lang). Rows without id, language or letters don't count.
 
-    The sample takes up to `docs_per_language` documents of each language, `most_docs` in all, chosen by the hash
-    of their ids, and at most a kilobyte of windows from each. Without any, the network knows no language.
+    The two bounds limit the number of documents and nothing else: every window of each chosen text takes part,
+    however long the text, and repeated rows count once. Reruns agree whatever the partitioning. Without any text,
+    the network knows no language.
     """
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    # A language's documents compete for its slots, so that no task has to see all of a dominant language.
-    slot = F.pmod(order[0], docs_per_language).alias("slot")
-    slots = labelled.select("doc_id", "lang").dropna().groupBy("lang", slot)
-    chosen = slots.agg(F.min_by("doc_id", order[0]).alias("doc_id")).orderBy("slot", "lang").limit(most_docs)
-    texts = labelled.join(F.broadcast(stage(chosen)), ["doc_id", "lang"], "left_semi").where(_has_letter())
-    windowed = annotate(texts, _spread_windows, "windows binary", ["doc_id", "lang"])
-    sample = windowed.orderBy(*order, "lang", "windows").limit(most_docs).collect()
-
-    network = ByteNetwork(sorted({row.lang for row in sample}), seed)
-    if sample:
-        windows = np.frombuffer(b"".join(row.windows for row in sample), np.uint8).reshape(-1, WINDOW_BYTES)
-        class_of = {language: number for number, language in enumerate(network.languages)}
-        n_windows = [len(row.windows) // WINDOW_BYTES for row in sample]
-        network.train(windows, np.repeat([class_of[row.lang] for row in sample], n_windows))
+    texts = labelled_sample(labelled, docs_per_language, most_docs, seed).where(_has_letter())
+    listed = annotate(texts, _listed_windows, "windows array<binary>", ["doc_id", "lang"])
+    each = listed.select("doc_id", "lang", F.posexplode("windows").alias("window_no", "window"))
+    windows = stage(each.select(F.xxhash64(*each.columns, F.lit(seed)).alias("draw"), "lang", "window").distinct())
+    sizes = stage(windows.groupBy("lang").count())
+    counts = dict(sizes.collect())
+    network = ByteNetwork(sorted(counts), seed)
+    if counts:
+        in_turns = skew_safe_join(windows, sizes, ["lang"]).orderBy(F.pmod("draw", "count"), "draw")
+        starter = network.examples(in_turns.limit(_STARTER_WINDOWS).toArrow())
+        network.start(starter)
+        _refine_on_shards(network, starter, windows, sum(counts.values()))
     return network
 
 

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from terraloom.llm import random_indexing
 from terraloom.llm.language_id import (
+    FILTER_WIDTHS,
+    FILTERS_PER_WIDTH,
     WINDOW_BYTES,
     ByteNetwork,
     fit_language_network,
     identify_languages,
     keep_identified,
+    labelled_sample,
 )
 from terraloom.llm.networks import softmax
 from terraloom.llm.quality import TwoLayerNetwork, fit_quality_model, score_quality
 from terraloom.llm.queries import document_languages, quality_scores, read_table
 from terraloom.llm.random_indexing import DIMENSIONS, N_POOLED, N_ROWS, pool, token_rows, word_vectors
 from tests.building import frame
-from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 # Two made-up languages.
 OPEN, CLOSED = "ala ola ilo ulu aia ", "krt psk trk skt prk "
@@ -43,6 +46,19 @@ def test_the_byte_network_has_true_gradients():
     assert_gradients(layers, network.gradients(windows, classes), lambda: network.logits(windows), classes)
 
 
+def test_the_byte_network_equals_plain_loops_over_windows_filters_and_positions():
+    network, text = ByteNetwork("abc"), "Mixed CASE é " * 21
+    padded, weighted = b" " + text.encode().lower(), np.zeros(3)
+    for start in range(0, len(padded), 124):
+        window, pooled = padded[start : start + 128].ljust(128), []
+        for number, weights in enumerate(network.filters.T):
+            width = FILTER_WIDTHS[number // FILTERS_PER_WIDTH]
+            patches = (network.embeddings[list(window[at : at + width])].ravel() for at in range(124))
+            pooled.append(max(patch @ weights[: len(patch)] for patch in patches))
+        weighted += min(len(padded) - start, 124) * (pooled @ network.output + network.bias)
+    assert network.probabilities(pa.array([text]))[0] == pytest.approx(softmax(weighted / len(padded)), abs=1e-5)
+
+
 def test_the_quality_network_has_true_gradients():
     network, labels, random = TwoLayerNetwork(), np.array([0, 1, 1, 1]), np.random.default_rng(0)
     network.output += random.normal(size=network.output.shape) / 4
@@ -68,6 +84,20 @@ def test_words_used_alike_get_alike_vectors_whatever_the_partitioning(spark):
     assert np.array_equal(vectors, word_vectors(docs.coalesce(1)))
 
 
+def test_word_vectors_equal_plain_sums_over_neighbours(spark):
+    texts, sums = [prose(1, 300, 20), "alone", None, prose(2, 50, 20)], np.zeros((N_ROWS, DIMENSIONS))
+    positions, signs = random_indexing._index_vectors()
+    for text in texts:
+        rows = token_rows(pa.array([text], pa.string()))[0].tolist()
+        for left, right in zip(rows, rows[1:]):
+            for entry in range(positions.shape[1]):
+                sums[right, positions[0, entry, left]] += signs[0, entry, left]
+                sums[left, positions[1, entry, right]] += signs[1, entry, right]
+    roots = np.sign(sums) * np.sqrt(np.abs(sums))
+    expected = roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1)
+    assert np.allclose(word_vectors(documents(spark, texts)), expected, atol=1e-6)
+
+
 def test_pooling_in_blocks_covers_the_whole_text(monkeypatch):
     monkeypatch.setattr(random_indexing, "_TOKENS_AT_ONCE", 3)
     table = np.random.default_rng(2).normal(size=(N_ROWS, DIMENSIONS)).astype(np.float32)
@@ -133,3 +163,24 @@ def test_without_labelled_documents_no_language_is_known(spark):
     network = fit_language_network(nothing)
     assert identify_languages(nothing, network).count() == 0
     assert tuple(identify_languages(documents(spark, [OPEN]), network).first()) == (0, "und", 0)
+
+
+def test_a_language_under_its_bound_keeps_every_labelled_row(spark):
+    labelled = spark.range(3500).selectExpr("id AS doc_id", "if(id < 1100, 'small', 'large') AS lang")
+    sizes = labelled_sample(labelled, 1200, 9000).groupBy("lang").count()
+    assert dict(sizes.collect()) == {"small": 1100, "large": 1200}
+
+
+def test_a_language_is_learnt_from_a_single_window_deep_in_its_texts_whatever_the_partitioning(spark):
+    # Each text has 16 windows, of which only the tenth holds any letter.
+    rows = [(at, " " * 1130 + words * 5 + " " * 750, "oc"[at]) for at, words in enumerate([OPEN, CLOSED])]
+    labelled = frame(spark, rows, "doc_id long, text string, lang string")
+    network, again = (fit_language_network(docs, docs_per_language=9) for docs in (labelled, labelled.repartition(2)))
+    assert network.probabilities(pa.array([CLOSED * 5, OPEN * 5])).diagonal().min() > 0.9
+    assert all(map(np.array_equal, network.layers, again.layers))
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = ByteNetwork(["a", "b"])
+    network.output[:] = 0
+    assert tuple(identify_languages(documents(spark, [OPEN]), network).first()) == (0, "a", 0.5)
