@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.functions import ColumnOrName
-from terraloom.llm.batches import annotate, column, group_of, lists
+from terraloom.functions.text import or_empty
+from terraloom.llm.batches import annotate, carried, column, group_of, lists
 from terraloom.llm.shuffles import salted_join
 from terraloom.llm.words import Words
 from terraloom.scratch import stage
@@ -71,10 +72,9 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles. Two empty sketches are alike, so they give 1."""
+    """The estimated Jaccard similarity of two texts' shingles; null if both sketches are empty."""
     n_shared = _n_shared(first, second)
-    n_either = F.size(first) + F.size(second) - n_shared
-    return F.when(n_either == 0, 1.0).otherwise(n_shared / n_either)
+    return F.try_divide(n_shared, F.size(first) + F.size(second) - n_shared)
 
 
 def as_hex(hashes: ColumnOrName) -> Column:
@@ -82,6 +82,32 @@ def as_hex(hashes: ColumnOrName) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `keep` columns, the `fingerprint` of each row's `text`, and three columns for each of its `others` texts:
+    `<name>_fingerprint`, the likeness `near_<name>` of the two fingerprints, from 0 to 1, and `contained_in_<name>`.
+
+    A fingerprint is the sketch in hex or, where that is empty, the hash of the whole text. So equal texts always
+    have the likeness 1, and unrelated ones have 0 however short they are. Null texts are empty, long ones count
+    whole, repeated rows stay repeated, and an empty table gives an empty result.
+    """
+    names = ["text", *others]
+    wholes = F.array(*(F.xxhash64(or_empty(column(name))) for name in names)).alias("wholes")
+    sketches = {name: column(f"{name}_sketch") for name in names}
+    prints = {
+        name: F.when(F.size(sketch) > 0, sketch).otherwise(F.slice("wholes", at + 1, 1))
+        for at, (name, sketch) in enumerate(sketches.items())
+    }
+    results = {
+        "fingerprint": as_hex(prints["text"]),
+        **{f"{name}_fingerprint": as_hex(prints[name]) for name in others},
+        **{f"near_{name}": resemblance(prints["text"], prints[name]) for name in others},
+        **{f"contained_in_{name}": containment(sketches["text"], sketches[name]) for name in others},
+    }
+    given = docs.select(carried(keep, results).alias("kept"), wholes, *map(column, names))
+    sketched = sketch_texts(given, names, ["kept", "wholes"])
+    return sketched.select("kept.*", *(result.alias(name) for name, result in results.items()))
+
+
 def containment_in_corpus(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     """(doc_id, n_hashes, containment): how much of each of `docs` occurs anywhere in `corpus`.
 

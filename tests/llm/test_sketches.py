@@ -1,7 +1,15 @@
 import pytest
 import xxhash
 
-from terraloom.llm.sketches import as_hex, containment, containment_in_corpus, merged, resemblance, sketch_texts
+from terraloom.llm.sketches import (
+    as_hex,
+    compare_texts,
+    containment,
+    containment_in_corpus,
+    merged,
+    resemblance,
+    sketch_texts,
+)
 from tests.building import frame
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, shingles, with_clashing_columns
 
@@ -11,6 +19,25 @@ def plain_sketch(*texts):
     return sorted(value for value in hashes if value < 2**61)
 
 
+def plain_fingerprint(text):
+    return plain_sketch(text) or [xxhash.xxh64_intdigest((text or "").encode(), 42)]
+
+
+def likeness(first, second):
+    first, second = set(plain_fingerprint(first)), set(plain_fingerprint(second))
+    return len(first & second) / len(first | second)
+
+
+def test_unrelated_short_texts_are_not_alike_and_equal_ones_are(spark):
+    pairs = [(None, ""), ("one", "one"), ("one", "two"), ("", "one"), (prose(1, 400), prose(1, 300))]
+    assert not plain_sketch("one", "two")
+    docs = frame(spark, [(at, *pair) for at, pair in enumerate(pairs)], "doc_id long, text string, other string")
+    found = by_id(compare_texts(with_clashing_columns(docs), ["other"], keep=["doc_id", "fingerprint", "a.b"]))
+    assert [row["near_other"] for row in found] == [1, 1, 0, 0, likeness(*pairs[-1])]
+    for row, (text, _) in zip(found, pairs):
+        assert row["fingerprint"] == "".join(f"{value:016x}" for value in plain_fingerprint(text))
+
+
 def test_a_sketch_is_every_hash_below_the_threshold(spark):
     rows = [*enumerate([*ODD_TEXTS, LONG_TEXT, *(f"short {n}" for n in range(30))]), (3, "one"), (None, prose(1, 99))]
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string"))
@@ -30,7 +57,7 @@ def test_a_short_text_is_found_in_a_very_long_one(spark):
     assert inside["containment"] == 1 and inside["resemblance"] < 0.02
     assert half["containment"] == pytest.approx(0.5, abs=0.1) and half["merged"] == plain_sketch(*pairs[1])
     assert same["resemblance"] == 1
-    assert (empty["containment"], empty["resemblance"]) == (None, 1)
+    assert (empty["containment"], empty["resemblance"]) == (None, None)
 
 
 def test_containment_in_a_whole_corpus(spark):
