@@ -115,7 +115,8 @@ def near_duplicate_groups(
     """(doc_id, fingerprint, component_id) for each row of `docs`, whose other columns are ignored.
 
     Null and empty texts have the fingerprint 0 and are linked like any others. Repeated rows stay repeated. A null
-    doc_id never names a group, so a group of nothing else has a null id. An empty table gives an empty result.
+    doc_id never names a group, so a group of nothing else has a null id. Texts of any length count whole, and an
+    empty table gives an empty result.
     """
     return link_fingerprints(stage(fingerprints(docs, shingle_words)), max_distance)
 

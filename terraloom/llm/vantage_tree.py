@@ -9,11 +9,15 @@ The overlap shrinks with the reach. Two fingerprints within distance d are withi
 so one tree per half, with that smaller reach, finds the same pairs as a tree on all bits for far less work.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
+from terraloom.llm.words import scramble
+
 HALVES = (0x00000000_FFFFFFFF, 0xFFFFFFFF_00000000)
 _ALL_BITS = 0xFFFFFFFF_FFFFFFFF
 _LEAF_SIZE = 256
@@ -58,10 +62,12 @@ class ShardTree:
     """The top levels of a tree, grown on a sample until each leaf, a shard, has at most `leaf_size` of it.
 
     Nodes are numbered from 0; `nodes` maps each inner one to its split and the number of its first child.
+    A cloud too dense for any split is dealt into blocks of that size instead, and each two blocks are a shard.
     """
 
     def __init__(self, sample: np.ndarray, half: int, max_distance: int, leaf_size: float):
         self.nodes: dict[int, tuple[Split, int]] = {}
+        self.n_blocks: dict[int, int] = {}
         pending = [(0, sample)]
         while pending:
             node, points = pending.pop()
@@ -69,6 +75,8 @@ class ShardTree:
                 first_child = 2 * len(self.nodes) + 1
                 self.nodes[node] = split, first_child
                 pending += enumerate(split.branches(points), first_child)
+            elif len(points) > 2 * leaf_size:
+                self.n_blocks[node] = math.ceil(len(points) / leaf_size)
 
     def route(self, fingerprints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard's fingerprints. Those near a boundary go to the shards on both sides of it."""
@@ -78,6 +86,11 @@ class ShardTree:
             if len(points) and node in self.nodes:
                 split, first_child = self.nodes[node]
                 pending += enumerate(split.branches(points), first_child)
+            elif len(points) and node in self.n_blocks:
+                dealt = scramble(points) % self.n_blocks[node]
+                blocks = [points[dealt == number] for number in range(self.n_blocks[node])]
+                tiles = enumerate(map(np.concatenate, combinations(blocks, 2)))
+                yield from ((tile << 32 | node, members) for tile, members in tiles if len(members))
             elif len(points):
                 yield node, points
 

@@ -62,6 +62,17 @@ def test_shards_are_even_and_overlap_little():
     assert max(sizes) < 2 * len(points) / 100 and sum(sizes) < 4 * len(points)
 
 
+def test_a_dense_cloud_is_dealt_into_bounded_shards_that_lose_no_pair():
+    flips = 1 << np.random.default_rng(5).integers(64, size=(3, 4000), dtype=np.uint64)
+    cloud = np.unique(np.bitwise_xor.reduce(flips))
+    trees = [ShardTree(cloud, half, 3, 200) for half in HALVES]
+    together = np.zeros((len(cloud), len(cloud)), bool)
+    for members in (members for tree in trees for _, members in tree.route(cloud)):
+        assert len(members) < 2.4 * 200
+        together[np.ix_(*[np.searchsorted(cloud, members)] * 2)] = True
+    assert trees[0].n_blocks and together[np.bitwise_count(cloud[:, None] ^ cloud) <= 3].all()
+
+
 def test_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, LONG_TEXT, LONG_TEXT + " more", "two words"]
     docs = frame(spark, [*enumerate(texts), (3, "one"), (None, "no id")], "doc_id long, text string")
