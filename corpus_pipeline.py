@@ -1,9 +1,12 @@
 """From raw documents to token ids for training: identify, deduplicate, mix and encode.
 
 Each stage takes what the one before has kept. All but the last return the columns they were given, further ones
-included. Empty tables pass through every stage; what else becomes of odd rows is stated with each.
+included. Empty tables pass through every stage, and very long texts are worked on whole; what else becomes
+of odd rows is stated with each.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +14,25 @@ from terraloom.llm.batches import carried
 from terraloom.llm.bpe import encode_texts
 from terraloom.llm.language_id import fit_language_network, keep_identified
 from terraloom.llm.mixing import mix_sources
-from terraloom.llm.queries import TRAINING_MIX, held_out, load_tokenizer, read_table
+from terraloom.llm.queries import TRAINING_MIX, load_tokenizer, read_table
 from terraloom.llm.simhash import drop_near_duplicates
 from terraloom.llm.substrings import remove_repeats
 from terraloom.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger("terraloom")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or no clear language. Without any `lang` to learn from, all go."""
-    return keep_identified(docs, fit_language_network(docs.where(~held_out(5))))
+    """Drop the documents that have no letter, as null and empty texts, or no clear language.
+
+    Repeated rows stay or go together, and a tie between two languages is no reason to go. Without any `lang` to
+    learn from, nothing can be judged: all documents stay, and a warning is logged.
+    """
+    network = fit_language_network(docs)
+    if not network.languages:
+        log.warning("No document has a language label, so none is dropped for its language.")
+        return docs
+    return keep_identified(docs, network)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +41,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that earlier documents have, and drop the documents that lose all their words."""
+    """Cut out the passages that earlier documents have, and drop the documents that lose all their words.
+
+    Null and empty texts stay as they are. Rows that share an id, repeated ones too, take nothing from each other.
+    """
     cut = remove_repeats(docs.select("doc_id", "text", carried(docs.columns, ["text"]).alias("given")))
     untouched = F.col("n_removed") == 0
     changed = {"text": F.col("text"), "n_chars": F.when(untouched, F.col("given.n_chars")).otherwise(F.length("text"))}
@@ -37,7 +53,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights. The null source is one of them."""
+    """Repeat or leave out documents so that the sources reach their weights. The null source is one of them.
+
+    Null and empty texts count no words. Ties go to the smaller id, and repeated rows are drawn while there is room.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
