@@ -6,6 +6,8 @@ from terraloom.llm import queries
 COMMANDS = (
     queries.benchmark_matches,
     queries.bpe_round_trip,
+    queries.chat_texts,
+    queries.conversation_prefixes,
     queries.document_languages,
     queries.embedding_neighbours,
     queries.language_model_scores,

@@ -9,14 +9,14 @@ Folding an array into an array copies the result so far at every step. Long arra
 as many chunks as each has elements, so a conversation of n turns costs n^1.5 such copies instead of n^2.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from itertools import permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.functions import ColumnOrName, as_column
+from terraloom.functions import ColumnOrName, as_column, let
 from terraloom.functions.text import or_empty
 from terraloom.llm.batches import carried
 from terraloom.operators.columns import compute_once
@@ -56,11 +56,6 @@ def unescaped(text: Column) -> Column:
     return F.when(text.contains(_ESCAPE), F.regexp_replace(text, r"(?s)\\(.)", "$1")).otherwise(text)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed only once, even within another function over an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _all_but_last(values: Column) -> Column:
     return F.slice(values, 1, F.size(values) - 1)
 
@@ -76,9 +71,12 @@ def _chunks(values: Column) -> Column:
 
 
 def _sums_before(sizes: Column) -> Column:
+    def extended(sums: Column, size: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + size)
+
     def scan(values: Column, start: Column) -> Column:
         sums = F.array(start).cast("array<int>")
-        return F.aggregate(values, sums, lambda done, n: F.array_append(done, F.element_at(done, -1) + n), _all_but_last)
+        return F.aggregate(values, sums, extended, _all_but_last)
 
     totals = F.transform(_chunks(sizes), lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, n: total + n))
     return F.flatten(F.zip_with(_chunks(sizes), scan(totals, F.lit(0)), scan))
@@ -144,7 +142,7 @@ def format_conversations(
     merged = compute_once(collected, messages=merged_turns("turns"))
     cut = compute_once(merged, pieces=F.flatten(F.transform("messages", pieces_of)), n_messages=F.size("messages"))
     written = F.transform("pieces", lambda piece: F.concat(piece.head, piece.text, piece.tail))
-    offsets = _let(F.transform(written, F.length), _sums_before)
+    offsets = let(F.transform(written, F.length), _sums_before)
     spans = F.array_compact(F.zip_with("pieces", offsets, span))
     return compute_once(cut, formatted=F.array_join(written, ""), loss_spans=spans).select("carried.*", *_RESULTS)
 
@@ -168,7 +166,7 @@ def masked_texts(formatted: ColumnOrName, spans: ColumnOrName) -> Column:
 
     def texts_of(chunk: Column) -> Column:
         start, last = chunk[0].start, F.element_at(chunk, -1)
-        return _let(
+        return let(
             F.substr(as_column(formatted), start + 1, last.start + last.length - start),
             lambda part: F.transform(chunk, lambda span: F.substr(part, span.start - start + 1, span.length)),
         )

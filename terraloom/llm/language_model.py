@@ -61,6 +61,7 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = DEEPEST, broadcast
     No count is pruned; `broadcast_keys` only decides how many are looked up without a shuffle. A null text is
     empty, and an empty one consists of its end. Repeated rows are learnt from and returned as often as they occur.
     Without training rows, every byte costs 8 bits. Other columns are ignored; an empty table gives an empty result.
+    Texts of any length are learnt from and scored whole.
     """
     if not 0 <= depth <= DEEPEST:
         raise ValueError(f"The depth must lie between 0 and {DEEPEST}.")

@@ -90,7 +90,8 @@ class _Shard:
         self._doc_ids, self._lengths, self._terms = [], [], []
 
     def add(self, piece: pa.RecordBatch) -> None:
-        data, borders = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(piece["text"].cast(pa.string())), "", " "))
+        lowered = pc.ascii_lower(piece["text"].cast(pa.string()))
+        data, borders = text_bytes(pc.binary_join_element_wise(lowered, "", " "))
         inside = _IN_TERM[data]
         edges = np.flatnonzero(inside != np.roll(inside, 1))
         lengths = np.diff(np.searchsorted(edges[::2], borders))

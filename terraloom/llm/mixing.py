@@ -103,7 +103,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     A source's taken words miss its target by at most half a document. A null or empty text has size 0, and a
     source without words is not taken at all. Documents whose quality is null, NaN or not positive are drawn last;
     ties go to the smaller doc_id, and of repeated rows as many are drawn as the budget has room for. Reruns
-    agree, whatever the partitioning. Other columns are ignored, and an empty table gives an empty plan.
+    agree, whatever the partitioning. A text is counted and taken whole, however long. Other columns are ignored,
+    and an empty table gives an empty plan.
     """
     copies = F.col("epochs") + F.col("drawn").cast("int")
     return _draw(docs, mix).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))

@@ -247,6 +247,7 @@ def nearest_neighbours(
     Scores are exact, in double precision; ties go to the smaller vec_id. A query never finds its own vec_id, and
     finds all vectors if there are no more than `k`. Queries are usable as in `build_index`; of several with one
     id, the smallest vector is asked. An indexed row that is repeated can be found as often as it occurs.
+    Without vectors or without queries, the result is empty.
     """
     asked = stage(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     trials = stage(asked.orderBy(F.xxhash64("vec_id", F.lit("trial"))).limit(n_trials))

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraloom.llm.bpe import ByteBpe, encode_texts
+from terraloom.llm.chat_format import format_conversations
 from terraloom.llm.language_id import fit_language_network, identify_languages
 from terraloom.llm.language_model import score_texts
 from terraloom.llm.lexical_search import index_documents, search
 from terraloom.llm.mixing import Mix, plan_mix
 from terraloom.llm.permutation_index import build_index, nearest_neighbours
+from terraloom.llm.prefix_trie import build_trie, with_end_digests
 from terraloom.llm.quality import fit_quality_model, score_quality
 from terraloom.llm.simhash import near_duplicate_groups
 from terraloom.llm.substrings import remove_repeats
@@ -116,3 +118,13 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
     found = search(index_documents(read_table(spark, data_dir, "documents")), items)
     return found.withColumnRenamed("query_id", "item_id")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with the words that sharing it would save."""
+    return with_end_digests(build_trie(read_table(spark, data_dir, "conversations"))).drop("node")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as one training text, with the spans that the assistant is to learn."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))

@@ -254,7 +254,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     columns of those names. Windows are judged on the input, not on what remains. What remains keeps its white
     space, and a text without repeats is unchanged, as are null texts, texts of fewer than `window` words and rows
     without a doc_id. Rows with the same doc_id take nothing from each other, and each loses only what its own text
-    repeats. An empty table gives an empty result.
+    repeats. Texts of any length are searched whole, and an empty table gives an empty result.
     """
     schema = "text string, n_words long, n_removed long"
     others = carried(docs.columns, ["text", "n_words", "n_removed"])

@@ -126,7 +126,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: Verdict = "allo
 
     The host follows the first `://`; query and fragment play no part. A URL that is null or has no `://` has an
     empty host and path. If no rule fits, `rule` is null and the verdict is `default`. Every row, repeated or not,
-    is judged on its own and over its whole length, without a shuffle. Columns named like the results are replaced.
+    is judged on its own and over its whole length, without a shuffle. Columns named like the results are replaced,
+    and an empty table gives an empty result.
     """
     names = pa.array([*(rule.name for rule in rules), None], pa.string())
     verdicts = pa.array([*(rule.verdict for rule in rules), default])

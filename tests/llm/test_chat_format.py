@@ -78,7 +78,8 @@ def test_the_sample_is_read_back_after_one_shuffle_and_without_python(spark, sam
 
 
 def test_bytes_that_are_not_utf8_do_not_shift_the_mask(spark):
-    broken = frame(spark, [(1, 0, "user", b"\xf0\x9f"), (1, 1, "assistant", b"ok")], TURNS.replace("t string", "t binary"))
+    cut_off = [(1, 0, "user", b"\xf0\x9f"), (1, 1, "assistant", b"ok")]
+    broken = frame(spark, cut_off, TURNS.replace("t string", "t binary"))
     rows = [(1, 0, "user", "\N{REPLACEMENT CHARACTER}"), (1, 1, "assistant", "ok")]
     assert_reads_back(broken.withColumn("text", F.col("text").cast("string")), rows)
 

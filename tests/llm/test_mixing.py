@@ -3,6 +3,7 @@ import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from terraloom.llm.mixing import Mix, mix_sources, plan_mix
@@ -26,6 +27,26 @@ def plain_targets(sizes):
         capped |= over
 
 
+def plain_key(doc_id, text):
+    lot, words = 42, split(text)
+    for part in (doc_id.to_bytes(8, "little", signed=True), text.encode(), bytes(4)):
+        lot = xxhash.xxh64_intdigest(part, lot)
+    return -math.log(((lot >> 12) + 0.5) / 2**52) * math.log(len(words) + 2) / math.log(len(set(words)) + 2)
+
+
+def test_exactly_the_documents_of_a_plain_draw_are_taken(spark):
+    rows, sizes = [(n - 5, prose(n, n % 37, 5 + n % 50), ("a", "b", None, "a")[n % 4]) for n in range(300)], Counter()
+    for _, text, source in rows:
+        sizes[source] += len(split(text))
+    budgets = {source: list(divmod(target, sizes[source])) for source, target in plain_targets(sizes).items()}
+    copies = {}
+    for doc_id, text, source in sorted(rows, key=lambda row: plain_key(*row[:2])):
+        epochs, left = budgets[source]
+        copies[doc_id] = epochs + (len(split(text)) / 2 < left)
+        budgets[source][1] -= len(split(text))
+    assert {row["doc_id"]: row["copies"] for row in by_id(plan_mix(frame(spark, rows, SCHEMA), TRAINING_MIX))} == copies
+
+
 def test_the_sample_reaches_its_targets(spark, sample_dir, sample_docs):
     found, sizes = by_id(source_mix(spark, sample_dir)), Counter()
     for row, doc in zip(found, by_id(sample_docs), strict=True):

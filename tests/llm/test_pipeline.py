@@ -39,6 +39,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert decoded == [{"doc_id": row["doc_id"], "text": row["text"]} for row in mixed]
 
 
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark, caplog):
+    docs = frame(spark, [(n, prose(n, 20), None, "web", 1) for n in range(3)], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").count() == 3
+    assert "language label" in caplog.text
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
