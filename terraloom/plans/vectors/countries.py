@@ -38,15 +38,16 @@ def drawn_shapes(features: DataFrame) -> DataFrame:
 def country_parts(districts: DataFrame) -> DataFrame:
     """(iso3, feature_id, wkt) for each district of a country. The parts stay apart, so no row holds a whole country."""
     known = districts.select("props.iso3", "feature_id", usable_rings("rings").alias("rings"))
-    polygon = shape_of(F.array(make_part(AREA, F.col("rings"))))
-    return known.where("iso3 IS NOT NULL AND size(rings) > 0").select("iso3", "feature_id", to_wkt(polygon).alias("wkt"))
+    wkt = to_wkt(shape_of(F.array(make_part(AREA, F.col("rings")))))
+    return known.where("iso3 IS NOT NULL AND size(rings) > 0").select("iso3", "feature_id", wkt.alias("wkt"))
 
 
 def _parsed(texts: DataFrame, outputs: Outputs, name: str) -> DataFrame:
     """Stored rows of (row_id, given, shape) for the readable `wkt`, with the caller's columns in `given`."""
     row_id, given = F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("given")
     parsed = stage(texts.select(row_id, given, from_wkt("wkt").alias("shape")))
-    outputs.warn(f"unreadable_{name}", parsed.where("shape IS NULL").select("given.*"), f"{name} are no well-known text")
+    unreadable = parsed.where("shape IS NULL").select("given.*")
+    outputs.warn(f"unreadable_{name}", unreadable, f"{name} are no well-known text")
     return parsed.where("shape IS NOT NULL")
 
 
@@ -100,7 +101,7 @@ def wkt_country_matches(
         shapes = imported("shape_texts", shapes_csv, "shape_id string, wkt string")
     else:
         found = landed_collections(spark, data_dir, "shapes")
-        features = stage(parse_features(found.features.join(found.faulty, "file_path", "left_anti")))
+        features = stage(parse_features(found.features))
         lost = features.where(F.col("problem").isNotNull()).select(*FEATURE, "problem")
         unreadable = lost.unionByName(found.faulty, allowMissingColumns=True)
         outputs.warn("unreadable_files", unreadable, "GeoJSON files or features can't be read")

@@ -8,7 +8,7 @@ from terraloom.jobs import job
 from terraloom.operators.spatial import points_in_polygons, shapes_meeting
 from terraloom.scratch import stage
 from terraloom.sources.geojson import polygon_features, read_features
-from terraloom.sources.inputs import landed, vector_layer
+from terraloom.sources.inputs import landed_collections, vector_layer
 from terraloom.sources.outputs import Outputs
 
 
@@ -44,7 +44,8 @@ def geometry_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The table `districts_met` has the same districts, one per row.
     """
     shape = ["file_path", "feature_no"]
-    drawn = stage(read_features(landed(spark, data_dir, "shapes")).withColumn("rings", F.slice("rings", 1, 1)))
+    features = landed_collections(spark, data_dir, "shapes").features
+    drawn = stage(read_features(features).withColumn("rings", F.slice("rings", 1, 1)))
     districts = vector_layer(spark, data_dir, "district").select("feature_id", "rings")
     pairs = Outputs(spark, out_dir).save("districts_met", shapes_meeting(drawn, districts))
     met = pairs.groupBy(*shape).agg(F.sort_array(F.collect_list("feature_id")).alias("ids"))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terraloom.functions.geometry import usable_rings
-from terraloom.sources.files import json_documents
+from terraloom.operators.columns import compute_once
 
 # How deeply coordinates nest depends on the geometry's type, so they stay text until that is known.
-COLLECTION_SCHEMA = "struct<features: array<struct<geometry: struct<type: string, coordinates: string>>>>"
+FEATURE_SCHEMA = "geometry struct<type: string, coordinates: string>"
 
 
-def read_features(files: DataFrame) -> DataFrame:
-    """The points and polygons of landed feature collections: file_path, feature_no, geometry_type, rings.
+def read_features(features: DataFrame) -> DataFrame:
+    """The points and polygons among a `Collections`' features: file_path, feature_no, geometry_type, rings.
 
     A point becomes one ring of one vertex. Features of other types are skipped but keep their numbers.
     """
@@ -25,10 +25,9 @@ def read_features(files: DataFrame) -> DataFrame:
     nested = F.when(kind == "Point", F.concat(F.lit("[["), coordinates, F.lit("]]"))).otherwise(coordinates)
     rings = F.transform(F.from_json(nested, "array<array<array<double>>>"), lambda ring: F.transform(ring, vertex))
     return (
-        json_documents(files, COLLECTION_SCHEMA)
-        .select("file_path", F.posexplode("content.features.geometry").alias("feature_no", "geometry"))
+        compute_once(features, geometry=F.from_json("text", FEATURE_SCHEMA).geometry)
         .where(kind.isin("Point", "Polygon"))
-        .select("file_path", "feature_no", kind.alias("geometry_type"), rings.alias("rings"))
+        .select("file_path", F.col("feature_no").cast("int"), kind.alias("geometry_type"), rings.alias("rings"))
     )
 
 

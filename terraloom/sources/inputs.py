@@ -187,10 +187,11 @@ def landed_csv_records(spark: SparkSession, data_dir: str, folder: str, schema:
 
 
 def landed_collections(spark: SparkSession, data_dir: str, folder: str) -> Collections:
-    """The GeoJSON feature collections in the same files. Real files may be of any size."""
+    """The feature collections in the same files. Real files may be of any size; faulty ones give nothing."""
     if not (bucket := _bucket(spark, data_dir)):
         return collections_in(landed(spark, data_dir, folder))
-    return split_collections(_below(folder, folder_pieces(spark, f"{bucket}/{folder}", SYNTAX.anchor)))
+    found = split_collections(_below(folder, folder_pieces(spark, f"{bucket}/{folder}", SYNTAX.anchor)))
+    return Collections(found.features.join(found.faulty, "file_path", "left_anti"), found.faulty)
 
 
 def landed_by_name(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
