@@ -53,5 +53,6 @@ def shape_of(parts: ColumnOrName) -> Column:
     """The shape of the simplest type that holds the parts: single, multi-part or else a collection."""
     parts = as_column(parts)
     name = single_type(F.get(parts, 0).dimension)
-    alike = F.when(F.size(parts) == 1, name).when(F.size(F.array_distinct(parts.dimension)) == 1, F.concat(F.lit(MULTI), name))
+    is_uniform = F.size(F.array_distinct(parts.dimension)) == 1
+    alike = F.when(F.size(parts) == 1, name).when(is_uniform, F.concat(F.lit(MULTI), name))
     return F.struct(alike.otherwise(COLLECTION).alias("type"), parts.alias("parts"))

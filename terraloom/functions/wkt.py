@@ -56,7 +56,8 @@ def _is_well_formed(text: Column) -> Column:
     keyword = COLLECTION.upper()
     passes = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(keyword)))
     outline = F.regexp_replace(text, _MEMBER, _SOUND)
-    return F.aggregate(passes, outline, lambda left, _: F.regexp_replace(left, keyword + _list_of(_SOUND), _SOUND)) == _SOUND
+    innermost = keyword + _list_of(_SOUND)
+    return F.aggregate(passes, outline, lambda left, _: F.regexp_replace(left, innermost, _SOUND)) == _SOUND
 
 
 def _type_of(text: Column) -> Column:

@@ -39,7 +39,7 @@ def _trapezoids(polygons: DataFrame, key: list[str], grid: Grid) -> DataFrame:
 
     def side(edge: Column) -> Column:
         ends = [edge.x1 + (edge.x2 - edge.x1) * F.try_divide(y - edge.y1, edge.y2 - edge.y1) for y in (top, bottom)]
-        return F.struct((ends[0] + ends[1]).alias("order"), F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        return F.struct(sum(ends).alias("order"), F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
 
     edge, row, top, bottom = map(F.col, ("edge", "px_row", "top", "bottom"))
     rows = (
@@ -82,10 +82,12 @@ def covered_runs(polygons: DataFrame, key: list[str], grid: Grid) -> DataFrame:
     west, east = F.col("west"), F.col("east")
 
     def run(first_col: Column, last_col: Column, share: Column | int) -> Column:
-        return F.struct(first_col.alias("first_col"), last_col.alias("last_col"), (F.col("height") * share).alias("fraction"))
+        fraction = F.col("height") * share
+        return F.struct(first_col.alias("first_col"), last_col.alias("last_col"), fraction.alias("fraction"))
 
     slanted = F.array_union(*(_cells(F.floor(side.low), F.ceil(side.high), grid.n_cols) for side in (west, east)))
     partly = F.transform(slanted, lambda col: run(col, col, _share_west_of(east, col) - _share_west_of(west, col)))
     start, end = (_clamped(border, 0, grid.n_cols).cast("int") for border in (F.ceil(west.high), F.floor(east.low)))
-    runs = _trapezoids(polygons, key, grid).select(*key, "px_row", F.inline(F.array_append(partly, run(start, end - 1, 1))))
+    each_run = F.inline(F.array_append(partly, run(start, end - 1, 1)))
+    runs = _trapezoids(polygons, key, grid).select(*key, "px_row", each_run)
     return runs.where((F.col("first_col") <= F.col("last_col")) & (F.col("fraction") > _SNAP**2))

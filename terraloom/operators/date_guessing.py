@@ -44,7 +44,8 @@ def _clues(text: Column) -> dict[str, Column]:
     last_year = F.when(last_year < 100, full_year(last_year)).otherwise(last_year)
     first, second = number(_YEAR_LAST, 1), number(_YEAR_LAST, 3)
     # Of an impossible date like 31/02/2015, the month still stands if only one of the numbers can be a month.
-    lone_month = F.when(first.between(1, 12) != second.between(1, 12), F.when(first.between(1, 12), first).otherwise(second))
+    first_fits, second_fits = first.between(1, 12), second.between(1, 12)
+    lone_month = F.when(first_fits & ~second_fits, first).when(second_fits & ~first_fits, second)
     years = F.array_append(F.regexp_extract_all(text, F.lit(_YEAR)).cast("array<int>"), last_year)
     return {
         "day_first": make_instant(last_year, second, first),
@@ -89,7 +90,8 @@ def guess_dates(rows: DataFrame, text: str, source: Sequence[str], southern: Col
         ("year", make_instant(clue.year)),
     ]
     day, month = F.coalesce(readings[0][1], readings[1][1]), readings[2][1]
-    is_impossible = day.isNull() & (clue.day.isNotNull() | (clue.separator != "") | (clue.month.isNotNull() & month.isNull()))
+    names_day = clue.day.isNotNull() | (clue.separator != "")
+    is_impossible = day.isNull() & (names_day | (clue.month.isNotNull() & month.isNull()))
     is_doubtful = (clue.day_first != clue.month_first) | (clue.n_years > 1) | is_impossible
     return skew_safe_join(read, stage(habits), ["_habit"]).select(
         *rows.columns,

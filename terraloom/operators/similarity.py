@@ -45,7 +45,8 @@ def index_sets(members: DataFrame, page_tokens: int = PAGE_TOKENS) -> SetIndex:
     shared = ranked.where(F.col("count") > 1)
     postings = stage(shared.select("token", "id", "n", (F.col("n") - F.col("place") + 1).alias("rest")))
     page = F.pmod(F.xxhash64("token"), _n_pages("n", page_tokens)).alias("page")
-    return SetIndex(postings, stage(postings.groupBy("id", page).agg(F.collect_list("token").alias("tokens"))), page_tokens)
+    pages = stage(postings.groupBy("id", page).agg(F.collect_list("token").alias("tokens")))
+    return SetIndex(postings, pages, page_tokens)
 
 
 def prefix_meetings(index: SetIndex, threshold: float) -> DataFrame:

@@ -4,7 +4,8 @@ WITH visible AS (
             '(?is)<!--.*?-->|<head[\s/>].*?</head\s*>|<script[\s/>].*?</script\s*>|<style[\s/>].*?</style\s*>', '', 'g')
         .regexp_replace('(?i)</?(a|b|i|em|strong|span|sub|sup)([\s/][^>]*)?>', '', 'g')
         .regexp_replace('<[A-Za-z/!][^>]*>', '.', 'g')
-        .replace('&#39;', '''').replace('’', '''').regexp_replace('&(lt|gt|quot|nbsp|amp|copy);', ' ', 'g').lower() AS text
+        .replace('&#39;', '''').replace('’', '''')
+        .regexp_replace('&(lt|gt|quot|nbsp|amp|copy);', ' ', 'g').lower() AS text
     FROM pledge_documents WHERE ends_with(file_name, 'EN.html')
 ),
 tokens AS (

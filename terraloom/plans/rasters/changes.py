@@ -50,7 +50,8 @@ def raster_change_over_time(
     step = F.dense_rank().over(Window.partitionBy("layer").orderBy("grid_date"))
     steps = stage(bands.drop("band").dropna().distinct().withColumn("step", step))
     # A cell's whole history is shuffled once, for the mean of its bands and for the windows alike.
-    dated = skew_safe_join(pixels, steps, TIME_STEP).select(*CELL, "grid_date", "step", plausible_value().alias("value"))
+    valid = pixels.withColumn("value", plausible_value())
+    dated = skew_safe_join(valid, steps, TIME_STEP).select(*CELL, "grid_date", "step", "value")
     cells = dated.repartition(*CELL).groupBy(*CELL, "grid_date", "step").agg(F.avg("value").alias("value"))
     grids = outputs.table("change_grids", split_by=["layer", "grid_date"])
     grids.replace(with_changes(cells, n_steps).drop("step"))

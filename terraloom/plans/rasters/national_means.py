@@ -31,9 +31,10 @@ def country_area_weighted_means(
         .agg((F.sum("fraction") * COMMON_GRID.cell_area_km2("px_row")).alias("km2"))
     )
     pixels = read_input(spark, data_dir, "raster_pixels").where(F.col("layer").isin(*layers))
+    area, weighted = F.sum("km2"), F.sum(F.col("km2") * F.col("value"))
     means = (
         join_runs(pixels.where(plausible_value().isNotNull()), runs)
         .groupBy("iso3", "layer", "band")
-        .agg(F.sum("km2").alias("covered_km2"), (F.sum(F.col("km2") * F.col("value")) / F.sum("km2")).alias("weighted_mean"))
+        .agg(area.alias("covered_km2"), (weighted / area).alias("weighted_mean"))
     )
     return Outputs(spark, out_dir).save("national_means", means)

@@ -1,6 +1,6 @@
 WITH dated AS (
-    SELECT *, regexp_extract(lower(trim(time_units, ' ')), '^days since (\d{1,4})-(\d\d?)-(\d\d?)(\D|$)', ['y', 'm', 'd'])
-        AS origin,
+    SELECT *, regexp_extract(lower(trim(time_units, ' ')), '^days since (\d{1,4})-(\d\d?)-(\d\d?)(\D|$)',
+            ['y', 'm', 'd']) AS origin,
         TRY_CAST(lpad(origin.y, 4, '0') || '-' || origin.m || '-' || origin.d AS DATE)
             + CASE WHEN abs(time_offset) < 1e8 THEN trunc(time_offset)::INTEGER END AS grid_date
     FROM raster_pixels

@@ -21,8 +21,8 @@ def load_feature_collection(
     found = split_collections(read_pieces(spark, path, SYNTAX.anchor))
     outputs = Outputs(spark, out_dir)
     outputs.warn("unreadable_collections", found.faulty, "files are no whole feature collection")
-    features = parse_features(found.features, properties)
-    return outputs.save_sound("features", features, [*FEATURE, "id", "shape", "properties"], [*FEATURE, "problem", "text"])
+    kept, reported = [*FEATURE, "id", "shape", "properties"], [*FEATURE, "problem", "text"]
+    return outputs.save_sound("features", parse_features(found.features, properties), kept, reported)
 
 
 def flat_features(features: DataFrame) -> DataFrame:

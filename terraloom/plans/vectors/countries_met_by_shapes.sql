@@ -20,8 +20,8 @@ members AS (
 ),
 parts AS MATERIALIZED (
     SELECT *, row_number() OVER () AS part_id FROM (
-        SELECT file_path, CASE kind WHEN 'Point' THEN 'points' WHEN 'Polygon' THEN 'areas' ELSE 'lines' END AS shape_kind,
-            rings
+        SELECT file_path, CASE kind WHEN 'Point' THEN 'points' WHEN 'Polygon' THEN 'areas' ELSE 'lines' END
+            AS shape_kind, rings
         FROM members
         UNION ALL SELECT file_path, 'lines', [unnest(rings)] FROM members WHERE kind = 'Polygon'
     )

@@ -22,7 +22,7 @@ FEATURE = ["file_path", "feature_no"]
 NO_COLLECTION = "not a feature collection"
 # How deeply coordinates nest depends on the geometry's type, so they stay text until that is known.
 _SIMPLE_GEOMETRY = "type: string, coordinates: string"
-_FEATURE_HEAD = f"type string, id string, geometry struct<{_SIMPLE_GEOMETRY}, geometries: array<struct<{_SIMPLE_GEOMETRY}>>>"
+_GEOMETRY = f"struct<{_SIMPLE_GEOMETRY}, geometries: array<struct<{_SIMPLE_GEOMETRY}>>>"
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,8 @@ def parse_features(features: DataFrame, properties: str | None = None) -> DataFr
     `properties` is their schema; without one they stay JSON text. A null geometry gives a null shape, and heights
     are dropped. A feature that can't be read has a `problem`, and only then keeps its text.
     """
-    schema = StructType.fromDDL(_FEATURE_HEAD).add("properties", StructType.fromDDL(properties) if properties else StringType())
+    schema = StructType.fromDDL(f"type string, id string, geometry {_GEOMETRY}")
+    schema.add("properties", StructType.fromDDL(properties) if properties else StringType())
     feature = F.col("feature")
     shaped = compute_once(compute_once(features, feature=strict_json("text", schema)), shape=_shape(feature.geometry))
     problem = (

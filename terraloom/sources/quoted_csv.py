@@ -53,7 +53,8 @@ def read_quoted_records(
     split = split_files(read_pieces(spark, source.path, syntax.anchor), syntax, most_bytes)
 
     def with_fields(segments: DataFrame) -> DataFrame:
-        return compute_once(record_texts(segments, source.encoding), fields=strict_csv_fields("record", syntax.delimiter))
+        fields = strict_csv_fields("record", source.delimiter)
+        return compute_once(record_texts(segments, source.encoding), fields=fields)
 
     records = with_fields(split.segments).withColumn("record_no", F.col("segment_no") - int(source.columns is None))
     if source.columns is None:

@@ -82,7 +82,8 @@ class OutlierJudge:
     delay: int
     most_rows: int
     state_schema = "readings binary, is_busy boolean"
-    output_schema = "location string, parameter string, block bigint, line_id bigint, time bigint, value double, event string"
+    output_schema = """
+        location string, parameter string, block bigint, line_id bigint, time bigint, value double, event string"""
 
     def verdicts(self, times: np.ndarray, values: np.ndarray) -> np.ndarray:
         start, stop = np.searchsorted(times, times - self.radius), np.searchsorted(times, times + self.radius, "right")

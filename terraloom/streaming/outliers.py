@@ -47,7 +47,8 @@ class Outliers(Follower):
         self.rules = rules
         self.late_file_days = late_file_days
         radius, delay = micros(rules.window_radius), micros(timedelta(days=MAX_DELAY_DAYS))
-        self.judge = OutlierJudge(radius, rules.outlier_deviations, TOLERANCE, BLOCK_RADII * radius, delay, most_state_rows)
+        block_length = BLOCK_RADII * radius
+        self.judge = OutlierJudge(radius, rules.outlier_deviations, TOLERANCE, block_length, delay, most_state_rows)
         self.busy = outputs.table("busy_readings", READING_SCHEMA, cluster_by=BY_DAY)
         self.outliers = KeyedTable(outputs, self.name, READING_SCHEMA, ["obs_date", "line_id"])
 
@@ -60,7 +61,8 @@ class Outliers(Follower):
     def prepare(self, readings: DataFrame) -> DataFrame:
         time, reach = epoch_micros("utc"), 2 * self.judge.radius
         blocks = F.explode(F.sequence(self._block_at(time - reach), self._block_at(time + reach))).alias("block")
-        placed = readings.where(self.accepts()).select(*SERIES, blocks, "file_date", "line_id", time.alias("time"), "value")
+        used = readings.where(self.accepts())
+        placed = used.select(*SERIES, blocks, "file_date", "line_id", time.alias("time"), "value")
         events = with_keyed_state(placed, BLOCK, self.judge, self.late_file_days)
         return dated(events.withColumn("utc", instant_at("time"))).drop("time")
 

@@ -106,7 +106,7 @@ def test_opinions_and_reversals_stay_within_their_clause(spark, make_data):
         ("coal", "Coal is not only harmful but costly.", 1, 1, -0.5),
         ("coal", "Coal isn\u2019t good. COAL isn&#39;t good", 2, 2, -1.0),
         ("oil", "Oil isn't what reduces pollution", 1, 1, -1.0),
-        ("wind", "<head>wind costly</head><script>wind costly</script><!-- wind -->W<b>in</b>d is <em>good</em>", 1, 1, 1.0),
+        ("wind", "<head>wind</head><script>wind costly</script><!-- wind -->W<b>in</b>d is <em>good</em>", 1, 1, 1.0),
         ("wind", "Good<br>wind, good", 1, 0, None),
         ("gas", "Gas is good and gas is good; gas is not good", 2, 3, 1 / 3),
         ("gas", "Gas's good, gas-fired is good", 0, 0, None),

@@ -60,7 +60,7 @@ def test_record_ends_are_those_of_pythons_reader_even_with_stray_quotes(text):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.recursive(st.text('"\\{}[],a'), lambda inner: st.lists(inner, max_size=3), max_leaves=5), min_size=1))
+@given(st.lists(st.recursive(st.text('"\\{}[],a'), st.lists, max_leaves=5), min_size=1))
 def test_json_values_are_cut_whatever_their_strings_hold(values):
     text = json.dumps(values).encode()
     marks = Json(1).marks(np.frombuffer(text, np.uint8), False)
@@ -86,7 +86,8 @@ def test_one_file_spans_many_tasks_and_equals_pythons_reader(spark, tmp_path, sm
 
 
 def test_every_kind_of_damage_is_reported_and_each_file_follows_its_own_header(spark, tmp_path):
-    damaged = b'n;tags\n1;[]\n2\nx;[]\n4;[1,\n"5"x;[]\n6;\xff\n\n8;"[""a"",\n null]"\n9;"never closed\n' + b"10;[]\n" * 50
+    damaged = b'n;tags\n1;[]\n2\nx;[]\n4;[1,\n"5"x;[]\n6;\xff\n\n8;"[""a"",\n null]"\n9;"never closed\n'
+    damaged += b"10;[]\n" * 50
     written(tmp_path / "in/a.csv", damaged)
     written(tmp_path / "in/b.csv.gz", gzip.compress(b"extra;tags;n\r\n?;;11\r\n"))
     written(tmp_path / "in/c.csv", "n\n12\n")
@@ -124,7 +125,8 @@ def test_a_restored_catalog_keeps_nulls_empties_and_nesting_and_serves_as_an_inp
     assert_same_rows(restored, [(row[0], number, *row[1:]) for row, number in zip(datasets, (0, 2))])
     assert_same_rows(read_input(spark, out_dir, "catalog_datasets"), datasets)
     assert reports(out_dir, "catalog_datasets") == [{"loaded": 2, "malformed": 1}]
-    assert [row["record"] for row in stored_rows(newest_write(out_dir, "malformed_catalog_datasets_json"))] == ['"short"']
+    (malformed,) = stored_rows(newest_write(out_dir, "malformed_catalog_datasets_json"))
+    assert (malformed["record_no"], malformed["record"]) == (1, '"short"')
 
 
 def test_an_input_table_may_have_line_breaks_in_its_fields_but_no_malformed_record(spark, tmp_path):

@@ -63,12 +63,14 @@ def test_coverage_equals_clipping_for_either_winding_with_holes_and_beyond_the_g
     for key, row, first, last, fraction in as_tuples(runs):
         for col in range(first, last + 1):
             found[key, row, col] += fraction
-    expected = {(at, *cell): share for at, rings in enumerate(polygons) for cell, share in fractions(rings, grid).items()}
+    shares = [fractions(rings, grid) for rings in polygons]
+    expected = {(at, *cell): share for at, own in enumerate(shares) for cell, share in own.items()}
     assert {cell: share for cell, share in found.items() if share > 1e-12} == pytest.approx(expected, abs=1e-9)
 
 
 def test_the_samples_national_means_equal_clipping(sample):
-    districts = "SELECT props.iso3, rings FROM geo_features WHERE layer = 'district' AND len(rings) > 0 AND props.iso3 NOTNULL"
+    is_used = "layer = 'district' AND len(rings) > 0 AND props.iso3 IS NOT NULL"
+    districts = f"SELECT props.iso3, rings FROM geo_features WHERE {is_used}"
     weights, totals = defaultdict(list), defaultdict(lambda: np.zeros(2))
     for iso3, rings in as_tuples(query(districts, sample.data_dir)):
         for (row, col), share in fractions(rings, Grid.world(0.04)).items():
@@ -86,10 +88,12 @@ def test_the_samples_national_means_equal_clipping(sample):
 def test_touching_weighs_nothing_and_cutting_a_district_changes_nothing(spark, make_data):
     corners = [(10.04, 0.04), (10.1, 0.04), (10.1, 0.08), (10.04, 0.08)]
     shapes = [("ONE", ring(*corners)), ("TWO", ring(*corners[:3])), ("TWO", ring(*corners[2:], corners[0]))]
-    shapes += [("BESIDE", rectangle(10.0, 0.04, 10.04, 0.08)), ("ABOVE", rectangle(10.0, 0.08, 10.2, 0.2)), (None, ring(*corners))]
+    shapes += [("BESIDE", rectangle(10.0, 0.04, 10.04, 0.08)), ("ABOVE", rectangle(10.0, 0.08, 10.2, 0.2))]
+    shapes.append((None, ring(*corners)))
     districts = [{"layer": "district", "rings": [outline], "props": {"iso3": iso3}} for iso3, outline in shapes]
-    pixels = [pixel("wind", 1, 2248, 4751, 3.0), pixel("wind", 1, 2248, 4752, 9.0), pixel("wind", 2, 2248, 4751, -9999.0)]
-    means = country_area_weighted_means(spark, make_data(geo_features=numbered(districts, "feature_id"), raster_pixels=pixels))
+    pixels = [pixel("wind", 1, 2248, 4751, 3.0), pixel("wind", 1, 2248, 4752, 9.0), pixel("wind", 2, 2248, 4751, 1e20)]
+    data_dir = make_data(geo_features=numbered(districts, "feature_id"), raster_pixels=pixels)
+    means = country_area_weighted_means(spark, data_dir)
     assert_same_rows(means, [(iso3, "wind", 1, 1.5 * cell_km2(2248), 5.0) for iso3 in ("ONE", "TWO")])
 
 
@@ -158,7 +162,7 @@ def test_the_samples_warp_equals_projecting_every_cell(sample):
     assert set(as_tuples(sample("raster_projection_warp").result)) == {(*cell, *won) for cell, won in cells.items()}
 
 
-def test_a_bilinear_warp_never_blends_a_pixel_with_its_replacement_and_a_rerun_replaces_the_grid(spark, make_data, out_dir):
+def test_a_warp_replaces_its_grids_and_never_blends_a_pixel_with_its_replacement(spark, make_data, out_dir):
     def flat(x: float, value: float) -> dict:
         return projected_tile("ESRI:54009", x, 20_000.0, 4, [value] * 16, 5000.0)
 

@@ -150,7 +150,8 @@ def test_every_stream_reports_each_reading_once(spark, awkward, name):
     out_dir = awkward(name).out_dir
     batches = reports(out_dir, f"{FOLLOWERS[name](Outputs(spark, out_dir)).name}_progress")
     assert [batch["batch"] for batch in batches] == list(range(len(batches)))
-    assert sum(batch["accepted"] + batch["refused"] for batch in batches) == len(query("FROM air_readings", awkward.data_dir))
+    n_readings = len(query("FROM air_readings", awkward.data_dir))
+    assert sum(batch["accepted"] + batch["refused"] for batch in batches) == n_readings
     assert not any(batch["too_late"] for batch in batches)
 
 
