@@ -93,13 +93,12 @@ def split_files(pieces: DataFrame, syntax: scanning.Syntax, most_bytes: int = MO
     packed, cut = StructType.fromDDL(_CHUNKS), StructType.fromDDL(_FRAGMENTS)
     chunks = stage(pieces.mapInArrow(partial(scanning.pack, syntax=syntax, schema=to_arrow_schema(packed)), packed))
     state = F.get("before", "quoted")
-    placed = chunks.join(stage(_split_starts(chunks, syntax)), _SPLIT).select(
-        *_SPLIT,
-        "chunk_no",
-        "data",
-        state.quoted.alias("quoted"),
-        (F.col("depth") + state.depth).alias("depth"),
-        (F.col("segment_no") + _n_borders(state, syntax)).alias("segment_no"),
+    placed = (
+        chunks.join(stage(_split_starts(chunks, syntax)), _SPLIT)
+        .withColumn("segment_no", F.col("segment_no") + _n_borders(state, syntax))
+        .withColumn("depth", F.col("depth") + state.depth)
+        .withColumn("quoted", state.quoted)
+        .drop("before", "after")
     )
 
     def fragments(inner: bool) -> DataFrame:

@@ -27,8 +27,9 @@ TRICKY = ["", "NA", '"', '""', "\n", "\r\n", '",\n"', "é漢🌍", " a ", "\\",
 
 
 @pytest.fixture
-def small_splits(configure):
-    """Splits of about a kilobyte, a few of them to a task."""
+def small_splits(configure, monkeypatch):
+    """Splits of about a kilobyte, a few of them to a task, and a few chunks to a split."""
+    monkeypatch.setattr("terraloom.sources.scanning.CHUNK_BYTES", 250)
     configure("spark.sql.files.maxPartitionBytes", "1013")
     configure("spark.sql.files.openCostInBytes", "0")
     configure("spark.sql.files.maxPartitionNum", "8")
