@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terraloom.operators.columns import compute_once
+
 KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
 # It takes this many bits of a hash to choose one bit of a word.
@@ -78,4 +80,4 @@ class BloomFilters:
         word, mask = F.get("_words", _word_no(hashed, "_n_words")), _mask(hashed)
         conditions = [F.col(name) == F.col(f"_{name}") for name in self.per]
         conditions += [F.col("_shard") == self._shard(hashed), is_probed, word.bitwiseAND(mask) == mask]
-        return rows.withColumn("_hashed", F.xxhash64(*self.key)).join(small, conditions, how).drop("_hashed")
+        return compute_once(rows, _hashed=F.xxhash64(*self.key)).join(small, conditions, how).drop("_hashed")

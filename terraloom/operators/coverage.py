@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.geometry import edges_of, usable_rings
 from terraloom.functions.grids import Grid
+from terraloom.functions.numbers import round_half_even
 from terraloom.functions.shapes import make_vertex
-from terraloom.operators.columns import compute_once
+from terraloom.operators.columns import compute_once, spread
 
 # A vertex this close to a pixel's border, in pixels, lies on it. Otherwise rounding would turn touching into covering.
 _SNAP = 1e-9
 
 
 def _snapped(position: Column) -> Column:
-    return F.when(F.abs(position - F.rint(position)) < _SNAP, F.rint(position)).otherwise(position)
+    return F.when(F.abs(position - F.rint(position)) < _SNAP, round_half_even(position)).otherwise(position)
 
 
 def _clamped(value: Column, low: Column | int, high: Column | int) -> Column:
@@ -31,37 +32,43 @@ def _cells(start: Column, end: Column, n_cells: int) -> Column:
     return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
 
 
-def _trapezoids(polygons: DataFrame, key: list[str], grid: Grid) -> DataFrame:
-    """(key, px_row, height, west, east) in pixels. Each side is known by the `low` and `high` ends of its x."""
+def _edges_by_row(polygons: DataFrame, key: list[str], grid: Grid) -> DataFrame:
+    """(key, px_row, edge, cuts) in pixels: each edge in each of its rows, with the heights at which it is cut."""
 
     def in_pixels(ring: Column) -> Column:
         return F.transform(ring, lambda at: make_vertex(_snapped(grid.col_at(at.x)), _snapped(grid.row_at(at.y))))
 
-    def side(edge: Column) -> Column:
-        ends = [edge.x1 + (edge.x2 - edge.x1) * F.try_divide(y - edge.y1, edge.y2 - edge.y1) for y in (top, bottom)]
-        return F.struct(sum(ends).alias("order"), F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    def with_cuts(each: Column) -> Column:
+        first, last = (F.array_position("levels", _clamped(y, row, row + 1)).cast("int") for y in (each.y1, each.y2))
+        return F.struct(each.alias("edge"), F.slice("levels", first, last - first + 1).alias("cuts"))
 
-    edge, row, top, bottom = map(F.col, ("edge", "px_row", "top", "bottom"))
-    rows = (
+    edge, row = F.col("edge"), F.col("px_row")
+    edges = (
         polygons.select(*key, F.explode_outer(edges_of(F.transform(usable_rings("rings"), in_pixels))).alias("edge"))
         .where(edge.y1 < edge.y2)
         .withColumn("px_row", F.explode(_cells(F.floor(edge.y1), F.ceil(edge.y2), grid.n_rows)))
-        .groupBy(*key, "px_row")
-        .agg(F.collect_list("edge").alias("edges"))
     )
+    rows = spread(edges, *key, row).groupBy(*key, row).agg(F.collect_list("edge").alias("edges"))
     heights = F.transform(F.concat("edges.y1", "edges.y2"), lambda y: _clamped(y, row, row + 1))
-    slabs = (
-        compute_once(rows, levels=F.sort_array(F.array_distinct(heights)))
-        .select("*", F.posexplode("levels").alias("level_no", "top"))
-        .withColumn("bottom", F.get("levels", F.col("level_no") + 1))
-        .where(bottom > top)
-    )
-    crossing = F.filter("edges", lambda each: (each.y1 <= top) & (each.y2 >= bottom))
+    levelled = compute_once(rows, levels=F.sort_array(F.array_distinct(heights)))
+    return levelled.select(*key, row, F.inline(F.transform("edges", with_cuts)))
+
+
+def _trapezoids(polygons: DataFrame, key: list[str], grid: Grid) -> DataFrame:
+    """(key, px_row, height, west, east) in pixels. Each side is known by the `low` and `high` ends of its x."""
+    edge, top, bottom = map(F.col, ("edge", "top", "bottom"))
+    ends = [edge.x1 + (edge.x2 - edge.x1) * F.try_divide(y - edge.y1, edge.y2 - edge.y1) for y in (top, bottom)]
+    side = F.struct(sum(ends).alias("order"), F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     return (
-        compute_once(slabs, sides=F.sort_array(F.transform(crossing, side)))
+        _edges_by_row(polygons, key, grid)
+        .select("*", F.posexplode("cuts").alias("cut_no", "top"))
+        .withColumn("bottom", F.get("cuts", F.col("cut_no") + 1))
+        .where(bottom > top)
+        .groupBy(*key, "px_row", top, (bottom - top).alias("height"))
+        .agg(F.sort_array(F.collect_list(side)).alias("sides"))
         .select("*", F.posexplode("sides").alias("side_no", "west"))
         .where(F.col("side_no") % 2 == 0)
-        .select(*key, row, (bottom - top).alias("height"), "west", F.get("sides", F.col("side_no") + 1).alias("east"))
+        .select(*key, "px_row", "height", "west", F.get("sides", F.col("side_no") + 1).alias("east"))
     )
 
 

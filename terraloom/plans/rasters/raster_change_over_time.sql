@@ -1,10 +1,12 @@
-WITH dated AS (
-    SELECT *, regexp_extract(lower(trim(time_units, ' ')), '^days since (\d{1,4})-(\d\d?)-(\d\d?)(\D|$)',
-            ['y', 'm', 'd']) AS origin,
-        TRY_CAST(lpad(origin.y, 4, '0') || '-' || origin.m || '-' || origin.d AS DATE)
-            + CASE WHEN abs(time_offset) < 1e8 THEN trunc(time_offset)::INTEGER END AS grid_date
+WITH read AS (
+    SELECT *, regexp_extract(time_units, '(?i)^ *days since (\d{1,4})-(\d\d?)-(\d\d?)(\D|$)', ['y', 'm', 'd']) AS origin
     FROM raster_pixels
 ),
+dated AS (
+    SELECT *, TRY_CAST(lpad(origin.y, 4, '0') || '-' || origin.m || '-' || origin.d AS DATE)
+        + CASE WHEN abs(time_offset) < 1e8 THEN trunc(time_offset)::INTEGER END AS grid_date
+    FROM read
+),
 cells AS (
     SELECT layer, px_row, px_col, grid_date, dense_rank() OVER (PARTITION BY layer ORDER BY grid_date) AS step,
         avg(value) FILTER (value BETWEEN -9990 AND 1e19 AND value IS DISTINCT FROM nodata) AS mean
