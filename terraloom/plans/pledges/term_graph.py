@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terraloom.jobs import job
 from terraloom.operators.graph import both_ways, complete_graph_tree, connected_components, spanning_forest
 from terraloom.operators.joins import skew_safe_join
-from terraloom.operators.pairs import pairs_within
+from terraloom.operators.pairs import pairs_within, product_within
 from terraloom.operators.ranking import top_rows
 from terraloom.operators.similarity import SetIndex, index_sets, most_similar_pairs, similar_pairs
 from terraloom.plans.pledges.terms import country_terms, read_document_terms
@@ -19,6 +19,8 @@ from terraloom.sources.outputs import Outputs
 
 PAIR = ["term_a", "term_b"]
 STRONG = 0.5
+# So many of the first terms tie most others into the minimum spanning tree. The setting affects speed only.
+N_PIVOTS = 32
 
 
 def vocabulary(terms: DataFrame) -> DataFrame:
@@ -74,11 +76,37 @@ def every_link(terms: DataFrame) -> DataFrame:
     return links(postings(terms, known), known)
 
 
-def _with_strong_links(skeleton: DataFrame, all_links: DataFrame, cutoff: float, flag: str) -> DataFrame:
-    """The skeleton's links and all links above the cutoff, with `flag` telling the former."""
-    strong = all_links.where(F.col("strength") > cutoff).withColumn(flag, F.lit(False))
-    both = skeleton.select(*PAIR, "strength", F.lit(True).alias(flag)).unionByName(strong)
-    return both.groupBy(*PAIR, "strength").agg(F.bool_or(flag).alias(flag))
+def links_of(chosen: DataFrame, posted: DataFrame, known: DataFrame) -> DataFrame:
+    """The `links` that have at least one end among the chosen rows of the vocabulary."""
+    left, right = (
+        side.withColumnsRenamed({"id": f"id_{end}", "n": f"n_{end}"})
+        for side, end in ((posted, "a"), (posted.join(chosen, "id", "left_semi"), "b"))
+    )
+    met = product_within(left, right, ["document_id"]).where(F.col("id_a") != F.col("id_b"))
+    similarity = (F.count("*") / F.max(F.greatest("n_a", "n_b"))).alias("similarity")
+    return _named(met.groupBy("id_a", "id_b").agg(F.count("*").alias("n_both"), similarity), known).distinct()
+
+
+def links_deciding_the_tree(posted: DataFrame, known: DataFrame, n_pivots: int = N_PIVOTS) -> DataFrame:
+    """Enough `links` to find the minimum spanning tree in which terms that never meet are linked with strength 0.
+
+    That tree begins with the pairs of the first terms and their strangers, which tie nearly all terms into one
+    component. No later pair within it can enter the tree, whatever its strength, so those are never formed.
+    """
+    pivots = [term for (term,) in known.select("term").orderBy("term").limit(n_pivots).collect()]
+    is_pivot = F.col("term").isin(pivots)
+    met = both_ways(links_of(known.where(is_pivot), posted, known).select(*PAIR).toDF("u", "v"))
+    pairs = known.select("term", F.explode(F.lit(pivots).cast("array<string>"))).toDF(*met.columns)
+    labels = connected_components(pairs.join(met, met.columns, "left_anti").toDF("u", "v"))
+    largest = labels.groupBy("component").count().orderBy(F.desc("count"), "component").limit(1)
+    placed = known.join(labels.join(largest, "component").withColumnRenamed("node", "term"), "term", "left")
+    return links_of(stage(placed.where(is_pivot | F.isnull("component")).select("id")), posted, known)
+
+
+def _with_strong_links(skeleton: DataFrame, strong: DataFrame, flag: str) -> DataFrame:
+    """The skeleton's links and the strong ones, with `flag` telling the former."""
+    marked = (side.select(*PAIR, "strength", F.lit(side is skeleton).alias(flag)) for side in (skeleton, strong))
+    return DataFrame.union(*marked).groupBy(*PAIR, "strength").agg(F.bool_or(flag).alias(flag))
 
 
 @job
@@ -146,9 +174,12 @@ def term_strong_backbone(
     spark: SparkSession, data_dir: str, *, cutoff: float = STRONG, terms_dir: str | None = None
 ) -> DataFrame:
     """Prune the graph to a readable backbone: its strongest spanning forest and all strong links."""
-    all_links = stage(every_link(read_document_terms(spark, data_dir, terms_dir)).select(*PAIR, "strength"))
-    edges = all_links.withColumns({"u": F.col("term_a"), "v": F.col("term_b"), "weakness": -F.col("strength")})
-    return _with_strong_links(spanning_forest(edges, ["weakness", *PAIR]), all_links, cutoff, "in_forest")
+    terms = read_document_terms(spark, data_dir, terms_dir)
+    known = vocabulary(terms)
+    posted = postings(terms, known)
+    # Each partition thins its links to a forest as they are counted, so the full graph is never stored.
+    edges = links(posted, known).selectExpr(*PAIR, "strength", "term_a AS u", "term_b AS v", "-strength AS weakness")
+    return _with_strong_links(spanning_forest(edges, ["weakness", *PAIR]), links(posted, known, cutoff), "in_forest")
 
 
 @job
@@ -167,10 +198,11 @@ def term_spanning_tree(
     """
     terms = read_document_terms(spark, data_dir, terms_dir)
     known = vocabulary(terms)
-    all_links = stage(links(postings(terms, known), known).select(*PAIR, "strength"))
-    nodes = known.select(F.col("term").alias("node"))
-    tree = complete_graph_tree(nodes, all_links.toDF("u", "v", "weight")).toDF(*PAIR, "strength")
-    return Outputs(spark, out_dir).save("pruned_term_graph", _with_strong_links(tree, all_links, cutoff, "in_tree"))
+    posted = postings(terms, known)
+    edges = links_deciding_the_tree(posted, known).select(*PAIR, "strength").toDF("u", "v", "weight")
+    tree = complete_graph_tree(known.select(F.col("term").alias("node")), edges).toDF(*PAIR, "strength")
+    pruned = _with_strong_links(tree, links(posted, known, cutoff), "in_tree")
+    return Outputs(spark, out_dir).save("pruned_term_graph", pruned)
 
 
 @job

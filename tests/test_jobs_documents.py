@@ -11,7 +11,14 @@ from terraloom.plain_sql import plain_sql
 from terraloom.plans.catalog.copy_editing import copy_edit_export, layer_edits
 from terraloom.plans.catalog.datasets import catalog_snapshot, unpublished_widget_purge
 from terraloom.plans.pledges.sentiment import entity_sentiment_scores
-from terraloom.plans.pledges.term_graph import links, postings, strongest_term_links, term_neighbourhoods, vocabulary
+from terraloom.plans.pledges.term_graph import (
+    links,
+    links_deciding_the_tree,
+    postings,
+    strongest_term_links,
+    term_neighbourhoods,
+    vocabulary,
+)
 from terraloom.plans.pledges.terms import nested_by_group, read_document_terms
 from terraloom.plans.sheets.emissions_reports import emissions_sheet_countries
 from terraloom.plans.sheets.georeference import check_row_counts
@@ -64,7 +71,7 @@ def strengths(data_dir: str) -> dict[tuple, float]:
 
 
 @pytest.mark.parametrize("cutoff", [0.2, 0.8])
-def test_frequency_bands_lose_no_link(spark, sample, cutoff):
+def test_a_cutoff_loses_no_link(spark, sample, cutoff):
     terms = read_document_terms(spark, sample.data_dir)
     known = vocabulary(terms)
     found = links(postings(terms, known), known, cutoff).select("term_a", "term_b")
@@ -99,6 +106,16 @@ def test_the_spanning_tree_equals_kruskal_on_all_pairs(sample, awkward):
         assert_same_rows(runs("term_spanning_tree").result, pruned(strength, tree))
 
 
+def test_a_small_part_of_the_links_decides_the_spanning_tree(spark, sample):
+    def tree(weights: dict) -> list[tuple]:
+        return kruskal(sorted(combinations(names, 2), key=lambda pair: (weights.get(pair, 0), pair)))[0]
+
+    terms, strength = read_document_terms(spark, sample.data_dir), strengths(sample.data_dir)
+    known, names = vocabulary(terms), sorted({term for pair in strength for term in pair})
+    deciding = {link[:2]: link[-1] for link in as_tuples(links_deciding_the_tree(postings(terms, known), known))}
+    assert len(deciding) < len(strength) / 3 and tree(deciding) == tree(strength)
+
+
 def test_opinions_and_reversals_stay_within_their_clause(spark, make_data):
     # The sentences and their lexicon are made up for this test.
     cases = [
