@@ -14,6 +14,8 @@ from terraloom.operators.bloom import BloomFilters
 from terraloom.sources.tables import Table
 
 _LAYOUT = "_buckets.json"
+# A day's rows are spread over all buckets, so it takes very short pages to skip the other days.
+_OPTIONS = {"parquet.page.row.count.limit": "500"}
 
 
 def _sql_text(text: str) -> str:
@@ -39,7 +41,7 @@ class IndexedTable(Table):
         day: str,
         n_buckets: int | None = None,
     ):
-        super().__init__(spark, path, schema, cluster_by=[day])
+        super().__init__(spark, path, schema, cluster_by=[day], options=_OPTIONS)
         self.key = list(key)
         self.day = day
         self._wanted_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
