@@ -157,7 +157,8 @@ def labelled_sample(labelled: DataFrame, docs_per_language: int, most_docs: int,
     """
     ids = labelled.select("doc_id", "lang").dropna().distinct()
     ranked = top_rows(ids, [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], docs_per_language, "place", per=["lang"])
-    return labelled.join(F.broadcast(ranked.orderBy("place", "lang").limit(most_docs)), ["doc_id", "lang"], "left_semi")
+    chosen = stage(ranked.orderBy("place", "lang").limit(most_docs))
+    return labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
 
 
 def _refine_on_shards(network: ByteNetwork, starter: Examples, windows: DataFrame, n_windows: int) -> None:
