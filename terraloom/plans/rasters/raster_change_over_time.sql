@@ -4,7 +4,7 @@ WITH read AS (
 ),
 dated AS (
     SELECT *, TRY_CAST(lpad(origin.y, 4, '0') || '-' || origin.m || '-' || origin.d AS DATE)
-        + CASE WHEN abs(time_offset) < 1e8 THEN trunc(time_offset)::INTEGER END AS grid_date
+        + CASE WHEN abs(time_offset) < 1e8 THEN TRY_CAST(trunc(time_offset) AS INTEGER) END AS grid_date
     FROM read
 ),
 cells AS (

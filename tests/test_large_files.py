@@ -5,6 +5,7 @@ import gzip
 import io
 import json
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from terraloom.jobs import all_jobs
 from terraloom.plans.catalog.backups import restore_catalog
 from terraloom.plans.vectors.collection_files import flat_features, load_feature_collection
 from terraloom.sources.delimited import DelimitedSource
@@ -20,8 +22,9 @@ from terraloom.sources.files import read_pieces
 from terraloom.sources.inputs import read_input
 from terraloom.sources.quoted_csv import read_quoted_records
 from terraloom.sources.scanning import Csv, Json
+from tests.awkward_rows import AWKWARD_TABLES
 from tests.building import newest_write, reports, stored_rows
-from tests.comparing import as_tuples, assert_same_rows
+from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
 
 TRICKY = ["", "NA", '"', '""', "\n", "\r\n", '",\n"', "é漢🌍", " a ", "\\", '\\"}]},{"type":"Feature"', "1,x\n2,y", ";"]
 
@@ -192,3 +195,13 @@ def test_unreadable_features_and_files_are_reported_and_the_others_keep_their_pl
     faulty = stored_rows(newest_write(out_dir, "unreadable_collections_json"))
     problems = {Path(row["file_path"]).name: row["problem"] for row in faulty}
     assert problems == {"cut": "cut short", "page": "not a feature collection"}
+
+
+@pytest.mark.parametrize("name", ["investment_ranked_list", "geometry_lookup"])
+def test_a_job_gives_the_same_from_real_files_as_from_a_table_of_them(spark, awkward, tmp_path, name):
+    shutil.copy(f"{awkward.data_dir}/geo_features.parquet", tmp_path)
+    (tmp_path / "landed_files").mkdir()
+    for file in AWKWARD_TABLES["landed_files"]:
+        if file["file_path"].startswith(("investments/", "shapes/")):
+            written(tmp_path / "landed_files" / file["file_path"], file["body"] or "")
+    assert_matches_sql(all_jobs()[name](spark, str(tmp_path)), name, awkward.data_dir)
