@@ -5,21 +5,17 @@ lie, without a shuffle, and keep `file_path` and `modified_at` so that records c
 """
 
 import codecs
-from collections.abc import Iterable, Iterator, Mapping
-from fnmatch import fnmatchcase
-from functools import reduce
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 from terraloom.functions import ColumnOrName, let
 from terraloom.functions.numbers import to_integer, to_number
 from terraloom.functions.text import lines
 from terraloom.operators.columns import compute_once
-from terraloom.scratch import stage
+from terraloom.sources.listing import passed_over
 
 ORIGIN = ("file_path", "modified_at")
 
@@ -31,10 +27,6 @@ _CSV_RECORD = rf"(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 _STRICT_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _STRICT_FILE = rf"\A(?:(?!\z){_STRICT_FIELD}(?:,{_STRICT_FIELD})*+(?:\r?\n|\z))*+\z"
 
-# A listing is stored whenever this much of it has been gathered.
-_PAGE_BYTES = 1 << 25
-_LISTED_FILE_BYTES = 256
-
 
 def decoded(data: Column, encoding: str) -> Column:
     """Bytes as text, or null if they aren't valid in the encoding: UTF-8, or one of a byte per character."""
@@ -57,51 +49,6 @@ def read_delimited(
     return spark.read.csv(path, schema, separator, encoding, escape='"', header=header, enforceSchema=False)
 
 
-def _is_hidden(path: str) -> bool:
-    """Whether Spark's readers pass over a file for its name or that of a folder above it."""
-    return any(
-        name.startswith(".")
-        or name.endswith("._COPYING_")
-        or (name.startswith("_") and "=" not in name and not name.startswith(("_metadata", "_common_metadata")))
-        for name in path.split("/")
-    )
-
-
-def _listed(spark: SparkSession, files: Iterable[tuple[str, int, int, bytes]]) -> DataFrame:
-    """(file_path, modified_at, size_bytes, content) from a listing, of which one page is held at a time."""
-    schema = StructType.fromDDL("file_path string, modified_at timestamp_ntz, size_bytes long, content binary")
-    kinds = [pa.string(), pa.timestamp("ms"), pa.int64(), pa.binary()]
-
-    def as_rows(page: list[tuple]) -> DataFrame:
-        arrays = [pa.array([file[at] for file in page], kind) for at, kind in enumerate(kinds)]
-        return spark.createDataFrame(pa.table(arrays, schema.names), schema)
-
-    stored, page, n_bytes = [], [], 0
-    for file in files:
-        page.append(file)
-        n_bytes += _LISTED_FILE_BYTES + len(file[-1])
-        if n_bytes > _PAGE_BYTES:
-            stored.append(stage(as_rows(page)))
-            page, n_bytes = [], 0
-    return reduce(DataFrame.union, stored, as_rows(page))
-
-
-def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """(file_path, modified_at, size_bytes) of every file below `root`, without opening any."""
-    return _listed(spark, ((*file, b"") for file in Location(spark, root).files())).drop("content")
-
-
-def _passed_over(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The empty and the hidden files, which Spark's readers leave out, with their content."""
-
-    def fetch() -> Iterator[tuple[str, int, int, bytes]]:
-        for path, modified, size in Location(spark, root).files():
-            if fnmatchcase(path.rpartition("/")[2], pattern) and (size == 0 or _is_hidden(path)):
-                yield path, modified, size, Location(spark, f"{root}/{path}").read() if size else b""
-
-    return _listed(spark, fetch())
-
-
 def _relative_path(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(Location(spark, root).uri().rstrip("/")) + 2)).alias("file_path")
 
@@ -111,7 +58,7 @@ def read_folder(spark: SparkSession, root: str, pattern: str = "*", encoding: st
 
     A file that can't be decoded has a null body. An absent folder has no files.
     """
-    files = _passed_over(spark, root, pattern)
+    files = passed_over(spark, root, pattern)
     if Location(spark, root).exists():
         found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
         modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
@@ -139,7 +86,7 @@ def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
 
 def folder_pieces(spark: SparkSession, root: str, separator: str) -> DataFrame:
     """Like `read_pieces`, with paths relative to `root`. Each hidden file is one piece; an absent folder has none."""
-    hidden = _passed_over(spark, root, "*").where(F.col("size_bytes") > 0)
+    hidden = passed_over(spark, root).where(F.col("size_bytes") > 0)
     whole = without_suffix(F.col("content"), separator).alias("piece")
     found = hidden.select("file_path", F.lit(0).cast("bigint").alias("split"), whole)
     if not Location(spark, root).exists():
@@ -157,7 +104,7 @@ def read_lines(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataF
     def text(data: Column) -> Column:
         return F.coalesce(decoded(data, encoding), F.make_valid_utf8(data.cast("string")))
 
-    found = _passed_over(spark, root, "*").select("file_path", F.explode(lines(text(F.col("content")))).alias("line"))
+    found = passed_over(spark, root).select("file_path", F.explode(lines(text(F.col("content")))).alias("line"))
     if Location(spark, root).exists():
         relative = _relative_path(spark, root, F.col("file_path"))
         split = read_pieces(spark, root, "\n").select(relative, text(F.col("piece")).alias("line"))

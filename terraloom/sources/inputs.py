@@ -25,12 +25,12 @@ from terraloom.sources.feature_collections import SYNTAX, Collections, collectio
 from terraloom.sources.files import (
     csv_records,
     folder_pieces,
-    list_folder,
     read_delimited,
     read_folder,
     read_lines,
     typed_csv_records,
 )
+from terraloom.sources.listing import list_folder
 from terraloom.sources.quoted_csv import read_quoted_records, record_texts, sound_rows
 from terraloom.sources.scanning import Csv
 from terraloom.sources.splitting import split_files

@@ -13,7 +13,7 @@ from terraloom.plans.prices.files import load_price_files
 from terraloom.plans.rasters.ocean import ocean_depth_means
 from terraloom.plans.sheets.exports import sheet_export_import
 from terraloom.plans.sheets.wide_tables import table_column_profile
-from terraloom.sources import files
+from terraloom.sources import listing
 from terraloom.sources.delimited import DelimitedSource
 from terraloom.sources.inputs import landed, landed_lines, read_input
 from tests.awkward_rows import landed_rows
@@ -39,7 +39,7 @@ def bucket(tmp_path):
 
 
 def test_empty_and_hidden_objects_are_listed_and_read(spark, bucket, monkeypatch):
-    monkeypatch.setattr(files, "_PAGE_BYTES", 300)
+    monkeypatch.setattr(listing, "_PAGE_BYTES", 300)
     data_dir = bucket({"a/empty.tif": b"", "a/_x.tif": b"12", "a/.in/deep.tif": b"345", "a/plain.tif": b"6"})
     assert_same_rows(bucket_inventory(spark, data_dir).select("folder", "n_objects", "total_bytes"), [("a", 4, 6)])
     assert_same_rows(landed(spark, data_dir, "a").select("body"), [("",), ("12",), ("345",), ("6",)])
