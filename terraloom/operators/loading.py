@@ -13,7 +13,7 @@ from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
 from terraloom.sources.indexed_tables import IndexedTable
-from terraloom.sources.tables import FILE, Table
+from terraloom.sources.tables import FILE, Table, in_files
 
 # Bloom filters are broadcast up to this size, which holds 32 million keys. The setting affects speed only.
 MOST_FILTER_BYTES = 1 << 26
@@ -114,28 +114,29 @@ def insert_new(
     return table.append(first_unseen(rows, table, key, order, day))
 
 
-def _without_keys(table: Table, keys: DataFrame) -> tuple[dict[str, int], DataFrame]:
-    """How many rows match `keys` in each file that has any, and the other rows of those files."""
+def _without_keys(table: Table, keys: DataFrame) -> tuple[int, DataFrame, DataFrame]:
+    """How many rows match `keys`, the files that hold them, and the other rows of those files."""
     stored = table.read_with_files()
-    hits = dict(stored.join(keys, keys.columns, "left_semi").groupBy(FILE).count().collect())
-    return hits, stored.where(F.col(FILE).isin(list(hits))).drop(FILE).join(keys, keys.columns, "left_anti")
+    files = stage(stored.join(keys, keys.columns, "left_semi").groupBy(FILE).count())
+    (n_matched,) = files.agg(F.zeroifnull(F.sum("count"))).first()
+    return n_matched, files, in_files(stored, files).drop(FILE).join(keys, keys.columns, "left_anti")
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Store `rows` in place of all stored rows with the same keys. Only files that hold such rows are rewritten."""
     if table.exists():
-        hits, bystanders = _without_keys(table, stage(rows.select(*key).distinct()))
-        table.swap(hits, bystanders.unionByName(rows))
+        _, files, bystanders = _without_keys(table, stage(rows.select(*key).distinct()))
+        table.swap(files, bystanders.unionByName(rows))
     else:
         table.append(rows)
 
 
 def delete_keys(table: Table, keys: DataFrame) -> int:
     """Delete the rows that match one of `keys` in all its columns, rewriting only their files. Returns their number."""
-    hits, bystanders = _without_keys(table, keys)
-    if hits:
-        table.swap(hits, bystanders)
-    return sum(hits.values())
+    n_matched, files, bystanders = _without_keys(table, keys)
+    if n_matched:
+        table.swap(files, bystanders)
+    return n_matched
 
 
 @dataclass(frozen=True)
@@ -207,8 +208,8 @@ def load_and_prune(table: Table, arrivals: DataFrame | None, retention: Retentio
 
     if kept_stored < previous:
         before, after = (side.where(~is_new).groupBy(FILE).count() for side in (rows, kept))
-        thinned = [name for name, _ in before.subtract(after).collect()]
-        table.swap(thinned, kept.where(is_new | F.col(FILE).isin(thinned)))
+        thinned = stage(before.subtract(after))
+        table.swap(thinned, in_files(kept, thinned).unionByName(kept.where(is_new)))
     elif kept_new or not table.exists():
         table.append(kept.where(is_new))
     return LoadReport(

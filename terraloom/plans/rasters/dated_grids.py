@@ -61,7 +61,7 @@ def raster_collection_refresh(
     )
     if counts.removed:
         expired = collection.read_with_files().join(grids.where(~is_wanted), GRID, "left_semi")
-        collection.swap([name for (name,) in expired.select(FILE).distinct().collect()], arrivals)
+        collection.swap(stage(expired.select(FILE).distinct()), arrivals)
     elif counts.new or not collection.exists():
         collection.append(arrivals)
     outputs.report("grid_collection", **counts.asDict())

@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
+from terraloom.operators.joins import skew_safe_join
 
 FILE = "_file"
 INDEX = "_index.json"
-_RETIRED = "_retired.json"
+# Spark skips a file unopened only if the plan names it. Beyond this many, files are matched by a join instead.
+MOST_NAMED_FILES = 1000
+_RETIRED_NAMES = "_retired.json"
+_RETIRED_TABLES = "_retired"
 _WRITE_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added|swapped)(?:-(?P<tag>.+))?")
 _LONGEST_NAME_BYTES = 64
 _UNFIT_FOR_NAMES = r"[^\p{L}\p{N} ._-]"
@@ -33,6 +38,19 @@ def _file_name(n_levels: int) -> Column:
     return F.substring_index("_metadata.file_path", "/", -n_levels)
 
 
+def _names_if_few(files: DataFrame, most: int) -> list[str] | None:
+    names = [name for (name,) in files.select(FILE).limit(max(most, 0) + 1).collect()]
+    return sorted(names) if len(names) <= most else None
+
+
+def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose `_file` is among those of the stored table `files`."""
+    names = _names_if_few(files, MOST_NAMED_FILES)
+    if names is None:
+        return skew_safe_join(rows, files.select(FILE), [FILE], "left_semi").select(*rows.columns)
+    return rows.where(F.col(FILE).isin(names))
+
+
 class Table:
     """A table kept as numbered folders, one per write, such as `00000001-full` and `00000002-added`.
 
@@ -60,6 +78,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._split_by = split_by
+        self._n_levels = len(split_by) + 2
         self._cluster_by = cluster_by
         self._format = file_format
         self._options = {**(_CLUSTERED_OPTIONS if cluster_by else {}), **(options or {})}
@@ -72,7 +91,9 @@ class Table:
         """The folders that a later full write has replaced, and the files that were swapped out."""
         current = self._current_writes()
         older = [write.string for write in self._writes() if current and write.string < current[0].string]
-        return [f"{self.path}/{name}" for name in [*older, *map(unquote, self._retired(current))]]
+        tables = self._retired_tables(current).values()
+        retired = [*self._retired_names(current), *(name for files in tables for (name,) in files.toLocalIterator())]
+        return [f"{self.path}/{name}" for name in [*older, *map(unquote, retired)]]
 
     def exists(self) -> bool:
         return self._last_write() is not None
@@ -96,7 +117,7 @@ class Table:
             return self.spark.range(1).select(*blank, F.lit("").alias(FILE)).limit(0)
         reader = self.spark.read.options(recursiveFileLookup=True, **self._options)
         rows = reader.load([f"{self.path}/{write.string}" for write in writes], self._format, self.schema)
-        return self._without_retired(rows, writes).withColumn(FILE, _file_name(len(self._split_by) + 2))
+        return self._live_rows(rows, writes)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows, creating the table with its declared schema if it is absent. Returns their number."""
@@ -106,14 +127,32 @@ class Table:
         """Make `rows` the whole table. Returns their number."""
         return self._write(rows, "full", tag)
 
-    def swap(self, files: Collection[str], rows: DataFrame) -> int:
-        """Put `rows` in the place of some stored files, leaving all other files as they are. Returns their number."""
-        return self._write(rows, "swapped", None, files) if files else self.append(rows)
+    def swap(self, files: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of the files that the stored table `files` lists, each once, as `_file`.
+
+        All other files stay as they are, unless the swapped-out ones have become too many to skip and outnumber
+        them. Then the table is written anew, so that reading it never opens more dead files than live ones.
+        """
+        if not self.exists():
+            self.append(rows)
+            return
+        writes = self._current_writes()
+        names = _names_if_few(files, MOST_NAMED_FILES - len(self._retired_names(writes)))
+        if names is not None:
+            self._write(rows, "swapped" if names else "added", None, names)
+            return
+        staying = skew_safe_join(self.read_with_files(), files.select(FILE), [FILE], "left_anti")
+        n_dead = sum(retired.count() for retired in [files, *self._retired_tables(writes).values()])
+        if n_dead > staying.select(FILE).distinct().count():
+            kept = staying.drop(FILE)
+            self.replace(kept.unionByName(rows.select(*kept.columns)))
+        else:
+            self._write(rows, "swapped", None, files)
 
     def clear(self) -> None:
         self.replace(self.read().limit(0))
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, retired: Collection[str] = ()) -> int:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, retired: Sequence[str] | DataFrame = ()) -> int:
         if self.schema is None:
             self.schema = rows.schema
         rows = self._arranged(rows.select(*self.schema.names).to(self.schema.toNullable()), kind)
@@ -130,8 +169,10 @@ class Table:
         self._save(writer.partitionBy(*subfolders) if subfolders else writer, folder, kind)
         if subfolders:
             Location(self.spark, f"{folder}/{INDEX}").create(self._index(written.get["places"]))
-        if retired:
-            Location(self.spark, f"{folder}/{_RETIRED}").create(json.dumps(sorted(retired)))
+        if isinstance(retired, DataFrame):
+            retired.select(FILE).write.parquet(f"{folder}/{_RETIRED_TABLES}/{self._n_levels}")
+        elif retired:
+            Location(self.spark, f"{folder}/{_RETIRED_NAMES}").create(json.dumps(retired))
         Location(self.spark, f"{folder}/_SUCCESS").create("")
         return written.get["rows"]
 
@@ -144,10 +185,15 @@ class Table:
     def _save(self, writer: DataFrameWriter, folder: str, kind: str) -> None:
         writer.save(folder)
 
-    def _without_retired(self, rows: DataFrame, writes: Sequence[re.Match]) -> DataFrame:
-        retired = self._retired(writes)
-        for n_slashes in {name.count("/") for name in retired}:
-            rows = rows.where(~_file_name(n_slashes + 1).isin(retired))
+    def _live_rows(self, scanned: DataFrame, writes: Sequence[re.Match]) -> DataFrame:
+        """The rows outside the swapped-out files, with their `_file`."""
+        names, tables = self._retired_names(writes), self._retired_tables(writes)
+        for n_slashes in {name.count("/") for name in names}:
+            scanned = scanned.where(~_file_name(n_slashes + 1).isin(names))
+        endings = {f"{FILE}_{n_levels}": _file_name(n_levels) for n_levels in tables}
+        rows = scanned.withColumns({FILE: _file_name(self._n_levels), **endings})
+        for ending, files in zip(endings, tables.values()):
+            rows = skew_safe_join(rows, files.toDF(ending), [ending], "left_anti").drop(ending)
         return rows
 
     def _index(self, places: str) -> str:
@@ -158,9 +204,20 @@ class Table:
             index["/".join(f"by_{column}={name}" for column, name in names)] = dict(zip(self._split_by, place))
         return json.dumps(index, indent=1)
 
-    def _retired(self, writes: Sequence[re.Match]) -> list[str]:
-        lists = (f"{self.path}/{write.string}/{_RETIRED}" for write in writes if write["kind"] == "swapped")
-        return [name for path in lists for name in json.loads(Location(self.spark, path).read())]
+    def _in_swaps(self, writes: Sequence[re.Match], name: str) -> list[str]:
+        return [f"{self.path}/{write.string}/{name}" for write in writes if write["kind"] == "swapped"]
+
+    def _retired_names(self, writes: Sequence[re.Match]) -> list[str]:
+        lists = (Location(self.spark, path) for path in self._in_swaps(writes, _RETIRED_NAMES))
+        return [name for names in lists if names.exists() for name in json.loads(names.read())]
+
+    def _retired_tables(self, writes: Sequence[re.Match]) -> dict[int, DataFrame]:
+        """The swapped-out files that are too many to name, by how many levels of their paths they are known by."""
+        paths = defaultdict(list)
+        for folder in self._in_swaps(writes, _RETIRED_TABLES):
+            for n_levels in Location(self.spark, folder).children():
+                paths[int(n_levels)].append(f"{folder}/{n_levels}")
+        return {n_levels: self.spark.read.schema(f"{FILE} string").parquet(*found) for n_levels, found in paths.items()}
 
     def _writes(self) -> list[re.Match]:
         return list(filter(None, map(_WRITE_FOLDER.fullmatch, Location(self.spark, self.path).children())))

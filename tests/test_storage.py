@@ -1,6 +1,7 @@
 """Stored tables, incremental loads, scratch space and input formats."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,6 +20,7 @@ from terraloom.operators.loading import (
     upsert,
 )
 from terraloom.scratch import scratch_scope, shared_root, stage
+from terraloom.sources import tables
 from terraloom.sources.files import read_delimited, read_folder
 from terraloom.sources.inputs import SCHEMAS, read_input
 from terraloom.sources.outputs import Outputs
@@ -26,7 +28,7 @@ from terraloom.sources.sheets import cells_from_csv
 from terraloom.sources.tables import INDEX, Table
 from terraloom.streaming.keyed_table import KeyedTable
 from tests.awkward_rows import landed_rows
-from tests.building import frame, newest_write, rows_scanned, stored_rows
+from tests.building import final_plan, frame, newest_write, rows_scanned, stored_rows
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id int, day date"
@@ -134,6 +136,30 @@ def test_rows_are_deleted_by_key_once(spark, table):
     assert [delete_keys(table, doomed), delete_keys(table, doomed), ids(table)] == [2, 0, [1, 3]]
 
 
+def test_files_beyond_the_bound_are_named_in_no_plan_and_are_folded_away(spark, out_dir, monkeypatch, configure):
+    monkeypatch.setattr(tables, "MOST_NAMED_FILES", 1)
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    table = Table(spark, out_dir, SCHEMA, split_by=["day"])
+    table.append(dated(spark, *range(1, 10)))
+    assert [delete_keys(table, dated(spark, *days)) for days in ([1], [2, 3])] == [1, 2]
+    upsert(table, dated(spark, 4).withColumn("id", F.lit(40)), ["day"])
+    assert ids(table) == ids(Table(spark, out_dir)) == [5, 6, 7, 8, 9, 40]
+    assert len(table.folders()) == 4 and [Path(path).is_file() for path in table.superseded()] == [True] * 4
+    assert set(re.findall(r"by_day=([\d-]+)/part", final_plan(table.read()))) == {"2017-01-01"}
+
+    load_and_prune(table, dated(spark, 10), Retention("day", max_rows=9, not_before=date(2017, 1, 7)))
+    assert ids(table) == [7, 8, 9, 10] and len(table.folders()) == 1
+
+
+def test_neighbours_of_deleted_rows_survive_when_no_file_may_be_named(spark, table, monkeypatch, configure):
+    monkeypatch.setattr(tables, "MOST_NAMED_FILES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for days in ([1, 2, 2], [3], [4]):
+        table.append(dated(spark, *days).coalesce(1))
+    assert delete_keys(table, dated(spark, 1)) == 1 and ids(table) == [2, 2, 3, 4]
+    assert table.folders()[-1].endswith("swapped") and table.read().columns == ["id", "day"]
+
+
 def test_retention_by_age_and_count(spark, table):
     table.append(dated(spark, 1, 2, 5, 8))
     retention = Retention("day", max_rows=3, not_before=date(2017, 1, 2))
