@@ -1,66 +1,109 @@
-"""Recompression (Jez, 2015) of word sequences, to give equal windows of words the same high-level symbol.
+"""Recompression (Jez, 2015) of word sequences, which gives equal windows of words the same high-level symbols.
 
-Each round first replaces every run of one symbol by a single symbol, and then every pair of a *left* and a *right*
-symbol by a new one; a coin, tossed anew each round, decides which symbols are left ones. Names and coins are
-hashes of what a symbol stands for, so all tasks agree on them without exchanging a dictionary.
+Each round takes every run of one symbol as a unit, and joins every run of a *left* symbol with the run of a
+*right* symbol that follows it; a coin, tossed anew each round, decides which symbols are left ones. What has been
+merged gets a new name, the same in all texts, that stands for exactly those symbols, lengths and order.
 
-Only the symbols at the ends of a window can merge with what lies outside. Leaving those out round by round gives
-the window's *interior*, which depends on the window's words alone. Its *core* is the last interior that still
-stands for a third of the window. Equal windows have equal cores, and neighbouring windows often share theirs.
+Only the symbols at the ends of a window can merge with what lies outside. Leaving those behind round by round
+gives the window's *interior*, which depends on the window's words alone. Its *core* is the last interior that
+still stands for a third of the window, and its *signature* is the core between the symbols left behind. Since a
+signature expands to the window's words, two windows are equal exactly if their signatures are.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 
+from terraloom.llm.batches import offsets_of, ranges, run_starts
 from terraloom.llm.words import scramble
 
-_ROUNDS = 8
-
-
-def _merged(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The old symbols that open a new one, and the number of the new symbol for each old one."""
-    numbers = opens.astype(np.intp)
-    numbers[0] = 0
-    return np.flatnonzero(opens), np.cumsum(numbers, out=numbers)
-
-
-def _sums_before(values: np.ndarray) -> np.ndarray:
-    """The sum of the values before each position and before the end, in their own type."""
-    sums = np.empty(len(values) + 1, values.dtype)
-    sums[0] = 0
-    np.cumsum(values, out=sums[1:])
-    return sums
-
-
-def window_cores(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """The name of the core of each window of `window` symbols that begins at one of `starts`.
-
-    A run is named after its symbol whatever its length, so that a window may begin or end in the middle of one.
-    Different windows may thus have equal cores: a shared core reveals a repeat but doesn't prove it.
-    """
-    cores = np.zeros(len(starts), np.uint64)
-    # For the windows that are still shrinking: their numbers, and the first and last symbol of their interiors.
-    shrinking, first, last = np.arange(len(starts)), starts, starts + window - 1
-    weights = np.ones(len(symbols), np.int64)
-    for round_no in range(_ROUNDS):
-        if not len(shrinking):
-            break
-        runs, run_of = _merged(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
-        symbols, weights, first, last = symbols[runs], weights[runs], run_of[first], run_of[last]
-
-        covered = _sums_before(weights)
-        if round_no:
-            heavy = np.flatnonzero(covered[1:][last] - covered[first] >= -(-window // 3))
-            shrinking, first, last = shrinking[heavy], first[heavy], last[heavy]
-        sums = _sums_before(symbols)
-        cores[shrinking] = sums[1:][last] - sums[first]
-
-        is_left = symbols & (1 << 63 - round_no) != 0
-        first, last = first + ~is_left[first], last - is_left[last]
-        remaining = np.flatnonzero(first <= last)
-        closes_pair = np.concatenate([[False], is_left[:-1] & ~is_left[1:]])
-        openers, symbol_of = _merged(~closes_pair)
-        lefts = np.flatnonzero(closes_pair[1:])
-        symbols[lefts] = scramble(3 * symbols[lefts] + symbols[1:][lefts])
-        symbols, weights = symbols[openers], np.diff(covered[openers], append=covered[-1])
-        shrinking, first, last = shrinking[remaining], symbol_of[first[remaining]], symbol_of[last[remaining]]
-    return cores
+# On average, a round makes symbols a third longer, and an interior loses this many of them at its two ends.
+_GROWTH = 4 / 3
+_LEFT_BEHIND = 2.5
+_CORE_SHARE = 1 / 3
+
+
+def rounds_for(window: int) -> int:
+    """The number of rounds after which a typical interior is the core. Any number gives the same repeats."""
+    spare_words = (1 - _CORE_SHARE) * window
+    return max(1, int(math.log(1 + spare_words * (_GROWTH - 1) / _LEFT_BEHIND, _GROWTH)))
+
+
+def _units(symbols: np.ndarray, round_no: int) -> tuple[np.ndarray, np.ndarray]:
+    """The borders of the next round's symbols among these, and where the first run of each ends."""
+    runs = np.append(run_starts(symbols), len(symbols))
+    is_left = scramble(symbols[runs[:-1]].view(np.uint64)) & (1 << 63 - round_no) != 0
+    opens = np.ones(len(runs), bool)
+    opens[1:-1] = ~is_left[:-1] | is_left[1:]
+    first_runs = np.flatnonzero(opens)
+    return runs[first_runs], runs[first_runs[:-1] + 1]
+
+
+class Interiors(NamedTuple):
+    """The numbers of some windows, and where their interiors start and end among the symbols of one level."""
+
+    windows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+class Parse:
+    """The levels of symbols over a sequence of named words, given the names of each round's `next_merges`."""
+
+    def __init__(self, words: np.ndarray, merge_names: Iterable[np.ndarray] = ()):
+        self.levels = [words]
+        self._borders: list[np.ndarray] = []
+        for names in merge_names:
+            borders, _ = _units(self.levels[-1], len(self._borders))
+            symbols = self.levels[-1][borders[:-1]]
+            symbols[np.flatnonzero(np.diff(borders) > 1)] = names
+            self.levels.append(symbols)
+            self._borders.append(borders)
+
+    def next_merges(self) -> np.ndarray:
+        """A row for each thing that the next round merges: a symbol, its count, and the same for a second run."""
+        symbols = self.levels[-1]
+        borders, middles = _units(symbols, len(self._borders))
+        merged = np.flatnonzero(np.diff(borders) > 1)
+        starts, middles, ends = borders[merged], middles[merged], borders[merged + 1]
+        return np.column_stack([symbols[starts], middles - starts, symbols[ends - 1], ends - middles])
+
+    def _interiors(self, starts: np.ndarray, window: int) -> Iterator[Interiors]:
+        """For each level, those of the windows that haven't reached their cores below it."""
+        inner, words_before = Interiors(np.arange(len(starts)), starts, starts + window), None
+        yield inner
+        for borders in self._borders:
+            words_before = borders if words_before is None else words_before[borders]
+            opens = np.zeros(borders[-1] + 1, np.intp)
+            opens[borders] = 1
+            n_opened = np.cumsum(opens, out=opens)
+            starts, ends = n_opened[inner.starts], n_opened[inner.ends - 1] - 1
+            rising = np.flatnonzero(words_before[ends] - words_before[starts] >= math.ceil(window * _CORE_SHARE))
+            inner = Interiors(inner.windows[rising], starts[rising], ends[rising])
+            yield inner
+
+    def core_hashes(self, starts: np.ndarray, window: int) -> np.ndarray:
+        """A hash of the core of each window of `window` words that begins at one of `starts`."""
+        hashes = np.empty(len(starts), np.uint64)
+        for symbols, inner in zip(self.levels, self._interiors(starts, window)):
+            mixed = scramble(symbols.view(np.uint64))
+            links = np.cumsum(scramble(3 * np.roll(mixed, 1) + mixed))
+            hashes[inner.windows] = (mixed - links)[inner.starts] + links[inner.ends - 1]
+        return hashes
+
+    def signatures(self, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of the same windows' signatures in a row, and the windows' borders among them."""
+        # A signature has a stretch of each level on the way up to its core, and one on the way down.
+        lows, highs = np.zeros((2, len(starts), 2 * len(self.levels)), np.intp)
+        interiors = list(self._interiors(starts, window))
+        for level, inner in enumerate(interiors):
+            lows[inner.windows, level], highs[inner.windows, level] = inner.starts, inner.ends
+        for level, (borders, above) in enumerate(zip(self._borders, interiors[1:])):
+            lows[above.windows, -1 - level] = borders[above.ends]
+            highs[above.windows, -1 - level] = highs[above.windows, level]
+            highs[above.windows, level] = borders[above.starts]
+        firsts, sizes = offsets_of([len(symbols) for symbols in self.levels])[:-1], highs - lows
+        places = ranges((lows + np.append(firsts, firsts[::-1])).ravel(), sizes.ravel())
+        return np.concatenate(self.levels)[places], offsets_of(sizes.sum(axis=1))

@@ -1,9 +1,10 @@
 """Joins, running totals and stored steps that stay even when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions import ColumnOrName
@@ -13,15 +14,21 @@ from terraloom.scratch import stage
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Stage `rows` and free the shuffle files that led to them, so that the steps of a job don't add up on disk."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write made meanwhile, so that the steps of a job don't add up on disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Stage `rows` and free the shuffle files that led to them."""
+    with freeing_shuffles(rows.sparkSession):
+        return stage(rows)
 
 
 def shard_count(rows: DataFrame, total: int, shard_size: int) -> int:

@@ -1,23 +1,23 @@
 """Removing passages that already occur in an earlier document.
 
-1. Recompression gives each window of words a core symbol. Windows whose core occurs in another document are
-   candidates; no repeated window is missed, because equal windows have equal cores.
-2. Candidates are verified by a 128-bit digest of their words, which also tells the first document of each.
-3. The words of the windows that an earlier document has are cut out.
-
-Both searches send packed blocks of occurrences to buckets by key. A task first settles what it can among its own
-texts and sends on only each key's first document, so a passage in every document is no heavier than any other.
-Findings return to a text by its doc_id and its `version`, a hash that tells apart the texts under one id.
+The texts are stored as blocks of numbered words, which then go through Spark rounds:
+
+1. One round names the words over the whole corpus, and each further one the runs and pairs of the level below.
+2. Windows whose core occurs in another document are candidates. Equal windows have equal cores, so none is missed.
+3. Candidates meet by their signatures, which proves them equal and tells the first document of each.
+
+The words of the windows that an earlier document has are then cut out. Findings return to a text by its doc_id and
+its `version`, a hash that tells apart the texts under one id. That join is the only one that may move the texts.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,147 +32,141 @@ from terraloom.llm.batches import (
     run_starts,
     text_bytes,
 )
-from terraloom.llm.recompression import window_cores
-from terraloom.llm.shuffles import numbered_groups, settle, shard_count
-from terraloom.llm.words import Words, scramble
+from terraloom.llm.naming import (
+    FIRST_DOCUMENT,
+    IS_IN_ANOTHER_BLOCK,
+    NAME,
+    Block,
+    Question,
+    Rounds,
+    as_row,
+    least,
+    packed,
+    spelled,
+    split_keys,
+)
+from terraloom.llm.recompression import Parse, rounds_for
+from terraloom.llm.shuffles import settle, shard_count
+from terraloom.llm.words import Words
 
 WINDOW_WORDS = 13
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_SIGHTINGS_HELD = 1 << 19
-_BLOCKS = "bucket int, settled boolean, keys binary, doc_ids binary, versions binary, starts binary, sizes binary"
+_BLOCK_BYTES = 1 << 20
+# Cores only reveal candidates, so eight spelled bytes of their hashes are enough.
+_CORE_BITS = 55
+_WORDS_SPELLED_AT_ONCE = 1 << 20
 _TEXT_KEY = ["doc_id", "version"]
+_FINDINGS = "doc_id long, version long, windows binary"
 _RANGE = np.dtype([("start", "<i4"), ("size", "<i4")])
 
 
-class Sightings(NamedTuple):
-    """Keys, of one or two 64-bit words, each seen in a text at `size` consecutive windows from `start`."""
-
-    keys: np.ndarray
-    doc_ids: np.ndarray
-    versions: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    def at(self, chosen: np.ndarray) -> "Sightings":
-        return Sightings(*(values[chosen] for values in self))
-
-    def without_keys(self) -> "Sightings":
-        return self._replace(keys=self.keys[:, :0])
-
-    def text_borders(self) -> np.ndarray:
-        """Where the sightings of each text begin, and where the last end, if they are ordered by text."""
-        return np.append(np.union1d(run_starts(self.doc_ids), run_starts(self.versions)), len(self.starts))
-
-    def doc_range(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each sighting, the first and the last document of all with its key."""
-        order = np.argsort(self.keys[:, 0])
-        firsts = run_starts(self.keys[order, 0])
-        if self.keys.shape[1] > 1 and not np.array_equal(run_starts(self.keys[order, 1]), firsts):
-            order = np.lexsort(self.keys.T)
-            firsts = np.union1d(run_starts(self.keys[order, 0]), run_starts(self.keys[order, 1]))
-        key_of = np.empty(len(order), np.int64)
-        key_of[order] = group_of(np.append(firsts, len(order)))
-        doc_ids = self.doc_ids[order]
-        return np.minimum.reduceat(doc_ids, firsts)[key_of], np.maximum.reduceat(doc_ids, firsts)[key_of]
-
-
-Finder = Callable[[pa.RecordBatch], Sightings]
-# Given its document and the first and last document of its key: is a sighting wanted?
-Test = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-
 def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
 
-def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    row_bytes = values.nbytes // len(values) if len(values) else 0
-    return byte_strings(values.ravel().view(np.uint8), borders * row_bytes).cast(pa.binary())
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive pieces together, which makes for fewer and fuller blocks."""
+    held: list[pa.RecordBatch] = []
+    for piece in pieces(batches):
+        held.append(piece)
+        if sum(part.nbytes for part in held) >= _BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _unpacked(blocks: pa.Table) -> Sightings:
-    def values(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
+def _first_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks whose words are numbered by a vocabulary of their own."""
+    for texts in _gathered(batches):
+        words = Words(texts["text"])
+        encoded = words.strings().dictionary_encode()
+        block = {"vocabulary": text_bytes(encoded.dictionary)[0], "words": encoded.indices.to_numpy()}
+        keys = {name: texts[name].to_numpy() for name in _TEXT_KEY}
+        yield from as_row({**keys, **block, "firsts": words.firsts}).to_batches()
 
-    doc_ids = values("doc_ids", np.int64)
-    keys = values("keys", np.uint64).reshape(len(doc_ids), -1 if len(doc_ids) else 1)
-    return Sightings(keys, doc_ids, values("versions", np.int64), values("starts", np.int32), values("sizes", np.int32))
 
+@dataclass(frozen=True)
+class _Search:
+    """What a block asks in each round, and what it makes of the answers."""
 
-def _blocks(seen: Sightings, hashes: np.ndarray, n_buckets: int, settled: bool) -> pa.RecordBatch:
-    buckets = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = run_starts(buckets[order])
-    packed = (_packed(values, np.append(firsts, len(order))) for values in seen.at(order))
-    heads = [pa.array(buckets[order[firsts]], pa.int32()), pa.array(np.full(len(firsts), settled))]
-    return pa.record_batch([*heads, *packed], ["bucket", "settled", *Sightings._fields])
+    window: int
+    n_rounds: int
 
+    def _merge_names(self, block: Block) -> list[np.ndarray]:
+        return [block[name] for level in range(1, self.n_rounds + 1) if (name := f"level {level}") in block]
 
-def _joined_up(seen: Sightings) -> Sightings:
-    """Keyless sightings in text order, with those that overlap or touch as one."""
-    # Each text gets a stretch of numbers to itself, so that nothing is joined across texts.
-    starts = (group_of(seen.text_borders()) << 32) + seen.starts
-    reached = np.maximum.accumulate(starts + seen.sizes)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > reached[:-1]
-    return seen.at(opens)._replace(sizes=(reached[np.roll(opens, -1)] - starts[opens]).astype(np.int32))
+    def _parse(self, block: Block) -> Parse:
+        return Parse(block["words"], self._merge_names(block))
 
+    def _on_level(self, names: np.ndarray, level: int) -> np.ndarray:
+        """Each round counts its names from 0, and symbols of different rounds must differ."""
+        return names * (self.n_rounds + 1) + level
 
-def _to_texts(wanted: Sightings, n_buckets: int) -> pa.RecordBatch:
-    """Blocks of sightings that need no further test, by text."""
-    return _blocks(wanted, scramble((wanted.doc_ids ^ wanted.versions).view(np.uint64)), n_buckets, settled=True)
+    def _windows(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the text of every window that may still be a repeat."""
+        counts = np.maximum(np.diff(block["firsts"]) - self.window + 1, 0)
+        chosen = np.flatnonzero(block["candidates"]) if "candidates" in block else slice(None)
+        return ranges(block["firsts"][:-1], counts)[chosen], group_of(offsets_of(counts))[chosen]
 
+    def words(self, block: Block) -> Question:
+        return Question(split_keys(block["vocabulary"]))
 
-def _by_text(bucket: pa.Table) -> pa.Table:
-    wanted = _unpacked(bucket)
-    joined = _joined_up(wanted.at(np.lexsort((wanted.starts, wanted.versions, wanted.doc_ids))))
-    borders = joined.text_borders()
-    firsts, windows = joined.at(borders[:-1]), _packed(np.column_stack([joined.starts, joined.sizes]), borders)
-    return pa.table({"doc_id": firsts.doc_ids, "version": firsts.versions, "windows": windows})
+    def name_words(self, block: Block, names: np.ndarray, codes: np.ndarray) -> pa.Table:
+        del block["vocabulary"]
+        return as_row(block | {"words": self._on_level(names[codes], 0)[block["words"]]})
 
+    def merges(self, block: Block) -> Question:
+        merges = self._parse(block).next_merges()
+        return Question(spelled(merges.ravel(), np.arange(len(merges) + 1) * merges.shape[1]))
 
-def _unrepeated(sorted_pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces without the rows that repeat the one before, which would only yield the same sightings again."""
-    texts = [None]
-    for piece in sorted_pieces:
-        texts = [texts[-1], *zip(*(piece[name].to_pylist() for name in _TEXT_KEY))]
-        if any(is_new := [before != text for before, text in pairwise(texts)]):
-            yield piece.filter(pa.array(is_new))
+    def name_merges(self, block: Block, names: np.ndarray, codes: np.ndarray) -> pa.Table:
+        level = len(self._merge_names(block)) + 1
+        return as_row(block | {f"level {level}": self._on_level(names, level)[codes]})
 
+    def cores(self, block: Block) -> Question:
+        hashes = self._parse(block).core_hashes(self._windows(block)[0], self.window)
+        return Question(spelled(hashes >> 64 - _CORE_BITS, np.arange(len(hashes) + 1)))
 
-def _gathered(parts: Iterable[Sightings]) -> Iterator[Sightings]:
-    """The sightings of consecutive pieces together, which makes for fewer and fuller blocks."""
-    held: list[Sightings] = []
-    for part in parts:
-        held.append(part)
-        if sum(len(seen.starts) for seen in held) >= _SIGHTINGS_HELD:
-            yield Sightings(*map(np.concatenate, zip(*held)))
-            held = []
-    if held:
-        yield Sightings(*map(np.concatenate, zip(*held)))
+    def mark_candidates(self, block: Block, is_elsewhere: np.ndarray, codes: np.ndarray) -> pa.Table:
+        doc_ids = block["doc_id"][self._windows(block)[1]]
+        is_shared = is_elsewhere.astype(np.uint8)
+        is_shared[codes[doc_ids > least(codes, doc_ids)[codes]]] = True
+        return as_row(block | {"candidates": is_shared[codes]})
 
+    def signatures(self, block: Block) -> Question:
+        parse, (starts, text_of) = self._parse(block), self._windows(block)
+        parts = np.array_split(starts, len(starts) * self.window // _WORDS_SPELLED_AT_ONCE + 1)
+        keys = [spelled(*parse.signatures(part, self.window)) for part in parts]
+        return Question(pa.concat_arrays(keys), block["doc_id"][text_of])
 
-def _wanted_windows(rows: DataFrame, find: Finder, is_wanted: Test, n_buckets: int) -> DataFrame:
-    """Stored rows of (doc_id, version, windows): the ranges of the sightings that pass the test over all rows."""
+    def findings(self, block: Block, first_doc_ids: np.ndarray, codes: np.ndarray) -> pa.Table:
+        starts, text_of = self._windows(block)
+        is_repeat = first_doc_ids[codes] < block["doc_id"][text_of]
+        starts, text_of = starts[is_repeat], text_of[is_repeat]
+        openers = np.union1d(run_starts(starts - np.arange(len(starts))), run_starts(text_of))
+        sizes, text_of = np.diff(openers, append=len(starts)), text_of[openers]
+        listed = np.column_stack([starts[openers] - block["firsts"][text_of], sizes]).astype("<i4")
+        firsts = run_starts(text_of)
+        keys = {name: block[name][text_of[firsts]] for name in _TEXT_KEY}
+        return pa.table({**keys, "windows": packed(listed, np.append(firsts, len(listed)))})
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seen in _gathered(map(find, _unrepeated(pieces(batches)))):
-            first, last = seen.doc_range()
-            yield _to_texts(_joined_up(seen.without_keys().at(is_wanted(seen.doc_ids, first, last))), n_buckets)
-            leading = seen.at(seen.doc_ids == first)
-            yield _blocks(leading, leading.keys[:, 0], n_buckets, settled=False)
 
-    def decide(bucket: pa.Table) -> pa.Table:
-        seen = _unpacked(bucket.filter(pc.invert(bucket["settled"])))
-        wanted = seen.without_keys().at(is_wanted(seen.doc_ids, *seen.doc_range()))
-        settled = _unpacked(bucket.filter(bucket["settled"]))
-        return pa.Table.from_batches([_to_texts(settled, n_buckets), _to_texts(wanted, n_buckets)])
+def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, version, windows) for each text with windows whose words also start in one with a smaller doc_id.
 
-    # In a fixed order, a task that is run again settles the same sightings, and so sends each where it did before.
-    sent = rows.where(F.col("doc_id").isNotNull()).sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, _BLOCKS)
-    decided = numbered_groups(sent, "bucket", n_buckets).applyInArrow(decide, _BLOCKS)
-    returned = numbered_groups(decided, "bucket", n_buckets)
-    return settle(returned.applyInArrow(_by_text, "doc_id long, version long, windows binary"))
+    `version` is the text's `xxhash64`. `windows` holds pairs of little-endian 32-bit integers: a first word, from 0,
+    and how many windows start there and at the words that follow. Repeated rows are reported once.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), _version(), "text").where(F.col("doc_id").isNotNull())
+    (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    search, n_buckets = _Search(window, rounds_for(window)), shard_count(docs, n_bytes, _TEXT_BYTES_PER_BUCKET)
+    with closing(Rounds(texts.mapInArrow(_first_states, "state binary"), n_buckets)) as rounds:
+        rounds.advance(search.words, NAME, search.name_words)
+        for _ in range(search.n_rounds):
+            rounds.advance(search.merges, NAME, search.name_merges)
+        rounds.advance(search.cores, IS_IN_ANOTHER_BLOCK, search.mark_candidates)
+        return settle(rounds.results(search.signatures, FIRST_DOCUMENT, search.findings, _FINDINGS).distinct())
 
 
 def _covered(words: Words, windows: pa.Array, reach: int) -> np.ndarray:
@@ -185,49 +179,6 @@ def _covered(words: Words, windows: pa.Array, reach: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:-1] > 0
 
 
-def _all_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the text of every window."""
-    counts = np.maximum(words.counts - window + 1, 0)
-    return ranges(words.firsts[:-1], counts), group_of(offsets_of(counts))
-
-
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, version, windows) for each text with windows whose words also start in one with a smaller doc_id.
-
-    `version` is the text's `xxhash64`. `windows` holds pairs of little-endian 32-bit integers: a first word, from 0,
-    and how many windows start there and at the words that follow. Repeated rows are reported once.
-    """
-
-    def located(piece: pa.RecordBatch, words: Words, starts: np.ndarray, text_of: np.ndarray) -> tuple:
-        doc_ids, versions = (piece[name].to_numpy()[text_of] for name in _TEXT_KEY)
-        return doc_ids, versions, (starts - words.firsts[text_of]).astype(np.int32)
-
-    def cores(piece: pa.RecordBatch) -> Sightings:
-        words = Words(piece["text"])
-        starts, text_of = _all_windows(words, window)
-        names = window_cores(words.symbols(), starts, window)
-        opens = np.zeros(len(names), bool)
-        opens[run_starts(names)] = opens[run_starts(text_of)] = True
-        firsts = np.flatnonzero(opens)
-        sizes = np.diff(firsts, append=len(names)).astype(np.int32)
-        return Sightings(names[firsts, None], *located(piece, words, starts[firsts], text_of[firsts]), sizes)
-
-    def digests(piece: pa.RecordBatch) -> Sightings:
-        words = Words(piece["text"])
-        starts, text_of = _all_windows(words, window)
-        is_candidate = _covered(words, piece["windows"], 0)[starts]
-        starts, text_of = starts[is_candidate], text_of[is_candidate]
-        keys = np.fromiter(words.digests(starts, starts + window, xxhash.xxh3_128_digest), "S16", len(starts))
-        sizes = np.ones(len(starts), np.int32)
-        return Sightings(keys.view(np.uint64).reshape(-1, 2), *located(piece, words, starts, text_of), sizes)
-
-    texts = docs.select(F.col("doc_id").cast("long"), _version(), "text")
-    (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    n_buckets = shard_count(docs, n_bytes, _TEXT_BYTES_PER_BUCKET)
-    candidates = _wanted_windows(texts, cores, lambda _, first, last: first < last, n_buckets)
-    return _wanted_windows(texts.join(candidates, _TEXT_KEY), digests, lambda own, first, _: first < own, n_buckets)
-
-
 def _cut(piece: pa.RecordBatch, window: int) -> list[np.ndarray | pa.Array]:
     """Each removed word goes together with the white space after it."""
     words = Words(piece["text"])

@@ -74,14 +74,6 @@ class Words:
         """Each word with its blank."""
         return byte_strings(self.data, self.bounds)
 
-    def symbols(self) -> np.ndarray:
-        """A quick hash of each word's length and first and last eight bytes. Only longer words can look alike."""
-        starts, sizes = self.bounds[:-1], np.diff(self.bounds) - 1
-        eight_bytes = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
-        beyond_word = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
-        head, tail = eight_bytes[starts] << beyond_word, eight_bytes[starts + np.maximum(sizes - 8, 0)] << beyond_word
-        return scramble(head + scramble(tail + sizes.view(np.uint64)))
-
     def digests(self, starts: np.ndarray, ends: np.ndarray, digest: Callable[[bytes, int], object]) -> Iterator:
         """`digest` of the words from each start up to its end, joined by single blanks."""
         text = self.data.tobytes()

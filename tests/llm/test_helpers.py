@@ -24,8 +24,6 @@ def test_words_and_shingles_equal_a_plain_split(texts, length):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:], lower=True)
     assert words.counts.tolist() == [len(split(text)) for text in texts]
     assert words.strings().to_pylist() == [word + b" " for text in texts for word in split(text, lower=True)]
-    named = set(zip(words.strings().to_pylist(), words.symbols().tolist(), strict=True))
-    assert len(named) == len(dict(named))
     hashes, borders = words.shingle_hashes(length)
     expected = [[xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles(text, length)] for text in texts]
     assert [hashes[start:end].tolist() for start, end in itertools.pairwise(borders)] == expected

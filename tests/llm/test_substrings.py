@@ -1,21 +1,29 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from terraloom.llm.naming import as_block, as_row, spelled
 from terraloom.llm.queries import repeated_passages
-from terraloom.llm.recompression import window_cores
-from terraloom.llm.substrings import Sightings, remove_repeats, repeated_windows
-from terraloom.llm.words import scramble
+from terraloom.llm.recompression import Parse, rounds_for
+from terraloom.llm.substrings import remove_repeats, repeated_windows
 from tests.building import frame
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, split, with_clashing_columns
 
 
-def symbols_of(numbers):
-    return scramble(np.array(numbers, np.uint64) + 1)
+def parsed(words, n_rounds):
+    """The parse of words below 2,000 with names from a plain dictionary, and the words that each name stands for."""
+    words, names, levels, meanings = np.array(words), {}, [], {word: [word] for word in words}
+    for level in range(n_rounds):
+        merges = Parse(words, levels).next_merges().tolist()
+        levels.append([names.setdefault((level, *merge), 2000 + len(names)) for merge in merges])
+        for name, (left, n_left, right, n_right) in zip(levels[-1], merges):
+            meanings[name] = meanings[left] * n_left + meanings[right] * n_right
+    return Parse(words, levels), meanings
 
 
 def plain_kept_words(texts, window):
@@ -30,24 +38,49 @@ def plain_kept_words(texts, window):
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.data(), st.integers(1, 30), st.sampled_from([1, 2, 5, 1000]))
-def test_a_core_does_not_depend_on_what_surrounds_its_window(data, window, largest):
+def test_symbols_stand_for_a_window_whatever_surrounds_it(data, window, largest):
     words = st.integers(0, largest)
     inside = data.draw(st.lists(words, min_size=window, max_size=window))
-    before, after = (data.draw(st.lists(words, max_size=20)) for _ in range(2))
-    alone = window_cores(symbols_of(inside), np.array([0]), window)
-    assert window_cores(symbols_of(before + inside + after), np.array([len(before)]), window) == alone
+    before, between, after = (data.draw(st.lists(words, max_size=20)) for _ in range(3))
+    parse, meanings = parsed(before + inside + between + inside + after, data.draw(st.integers(1, 6)))
+    starts = np.array([len(before), len(before + inside + between)])
+    symbols, borders = parse.signatures(starts, window)
+    first, second = (symbols[start:end].tolist() for start, end in pairwise(borders))
+    assert first == second and [word for symbol in first for word in meanings[symbol]] == inside
+    assert len(set(parse.core_hashes(starts, window))) == 1
+
+
+def test_signatures_are_shorter_than_their_windows_and_unrelated_windows_share_no_cores():
+    parse, _ = parsed(np.random.default_rng(7).integers(500, size=50_012).tolist(), rounds_for(13))
+    starts = np.arange(50_000)
+    assert len(parse.signatures(starts, 13)[0]) < 0.75 * 13 * len(starts)
+    cores = parse.core_hashes(starts, 13)
+    assert len(np.intersect1d(cores[:24_000], cores[26_000:])) < 5
 
 
-def test_neighbouring_windows_share_cores_and_unrelated_ones_do_not():
-    cores = window_cores(symbols_of(np.random.default_rng(7).integers(500, size=50_012)), np.arange(50_000), 13)
-    assert len(np.unique(cores)) < 0.55 * len(cores)
-    assert len(np.intersect1d(cores[:24_000], cores[26_000:])) < 5
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 200) | st.integers(0, 2**63 - 1), min_size=1, max_size=4), max_size=20))
+def test_spelled_numbers_can_be_read_back(sequences):
+    def read(key):
+        number = 0
+        for byte in key.removesuffix(b" "):
+            if byte < 0x80:
+                yield number << 6 | byte & 0x3F
+            number = number << 7 | byte & 0x7F if byte >= 0x80 else 0
+
+    keys = spelled(np.array(sum(sequences, []), np.int64), np.cumsum([0, *map(len, sequences)]))
+    assert [list(read(key)) for key in keys.to_pylist()] == sequences
+
+
+def test_a_block_survives_its_storage():
+    block = {"none": np.empty(0, np.int64), "wide": np.array([-3, 2**62]), "small": np.array([0, 70_000], np.int32)}
+    for name, values in as_block(as_row(block)["state"][0]).items():
+        np.testing.assert_array_equal(values, block[name], strict=True)
 
 
-def test_keys_that_agree_in_one_word_only_are_told_apart():
-    keys = np.array([[1, 5], [1, 6], [2, 6], [1, 5]], np.uint64)
-    first, last = Sightings(keys, np.array([4, 3, 2, 1]), *np.zeros((3, 4), np.int32)).doc_range()
-    assert (first.tolist(), last.tolist()) == ([1, 3, 2, 1], [4, 3, 2, 4])
+def test_runs_of_other_lengths_and_pairs_in_another_order_are_not_repeats(spark):
+    texts = [f"s t u v {middle} w x y z" for middle in ("a a b b b", "a a a b b", "b b b a a", "a a a b b")]
+    assert [row["text"] for row in by_id(remove_repeats(documents(spark, texts)))] == [*texts[:3], ""]
 
 
 @pytest.mark.parametrize("window, vocabulary", [(13, 2), (13, 400), (4, 9), (50, 3)])
