@@ -1,13 +1,14 @@
 """Spark rounds in which stored blocks of texts look up keys among the keys of all blocks.
 
 In a round, each block sends its distinct keys to buckets by hash. A bucket compares the keys byte for byte and
-answers each, and the answers return to their blocks in the order asked, so they need no addresses. A key that
-occurs everywhere travels once per block, and the texts themselves never travel.
+answers each, and the answers return to their blocks in the order asked, so they need no addresses. A small
+note of that order travels along. A key that occurs everywhere is sent once per block, and no text is ever sent.
 
 A key is a byte string that ends with its only blank: a word, or a `spelled` sequence of numbers.
 """
 
 import pickle
+import random
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from terraloom.scratch import shared_root
 Block = dict[str, np.ndarray]
 
 _BLANK = 0x20
+_ENVELOPE = "bucket int, block long, note binary"
 # A block is one large row, so Parquet must not wait for a hundred rows before it closes a row group.
 _STORAGE = {
     "parquet.block.size": 1 << 19,
@@ -93,10 +95,11 @@ def least(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 class Question(NamedTuple):
-    """A block's keys and, where the first document of each is wanted, the documents that they occur in."""
+    """A block's keys, their documents if the first of each is wanted, and arrays to add to the block afterwards."""
 
     keys: pa.Array
     doc_ids: np.ndarray | None = None
+    memo: Block | None = None
 
 
 class Bucket(NamedTuple):
@@ -129,18 +132,33 @@ def _buckets(keys: pa.Array, n_buckets: int) -> np.ndarray:
     return (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
 
 
+def _note(codes: np.ndarray, buckets: np.ndarray, memo: Block) -> bytes:
+    """Codes count up as new keys appear, so only those of repeated keys need noting."""
+    is_repeated = codes <= np.append(-1, np.maximum.accumulate(codes)[:-1])
+    return as_row(memo | {"repeated": (codes + 1) * is_repeated, "buckets": buckets})["state"][0].as_py()
+
+
 def _round(blocks: DataFrame, n_buckets: int, ask: Ask, lookup: Lookup, use: Use, schema: str) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, state in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["state"])):
-            keys, doc_ids = ask(as_block(state))
+            keys, doc_ids, memo = ask(as_block(state))
             encoded = keys.dictionary_encode()
-            buckets = _buckets(encoded.dictionary, n_buckets)
+            codes, buckets = encoded.indices.to_numpy(), _buckets(encoded.dictionary, n_buckets)
             order = np.argsort(buckets, kind="stable")
             borders = np.append(run_starts(buckets[order]), len(order))
             data, key_borders = text_bytes(encoded.dictionary.take(order))
-            firsts = np.empty(0, np.int64) if doc_ids is None else least(encoded.indices.to_numpy(), doc_ids)[order]
-            heads = {"bucket": buckets[order[borders[:-1]]].astype(np.int32), "block": np.full(len(borders) - 1, number)}
-            yield pa.record_batch({**heads, "keys": packed(data, key_borders[borders]), "ids": packed(firsts, borders)})
+            firsts = np.empty(0, np.int64) if doc_ids is None else least(codes, doc_ids)[order]
+            # The note is a last message without keys, which any bucket can pass on.
+            addressed = np.append(buckets[order[borders[:-1]]], random.Random(number).randrange(n_buckets))
+            borders = np.append(borders, len(order))
+            messages = {
+                "bucket": addressed.astype(np.int32),
+                "block": np.full(len(addressed), number),
+                "note": [None] * (len(addressed) - 1) + [_note(codes, buckets, memo or {})],
+                "keys": packed(data, key_borders[borders]),
+                "ids": packed(firsts, borders),
+            }
+            yield pa.record_batch(messages)
 
     def answer(asked: pa.Table) -> pa.Table:
         # In a fixed order, a task that is run again gives the names that other tasks may have fetched already.
@@ -150,18 +168,17 @@ def _round(blocks: DataFrame, n_buckets: int, ask: Ask, lookup: Lookup, use: Use
         codes = keys.dictionary_encode().indices.to_numpy().astype(np.int64)
         met = Bucket(codes, codes * n_buckets + asked["bucket"][0].as_py(), _unpacked(asked["ids"], np.int64))
         answers = packed(lookup.answer(met), np.searchsorted(text_bytes(keys)[1], borders))
-        return asked.select(["bucket", "block"]).append_column("answers", answers)
+        return asked.select(["bucket", "block", "note"]).append_column("answers", answers)
 
     def receive(stored: pa.Table, answered: pa.Table) -> pa.Table:
-        block = as_block(stored["state"][0])
-        encoded = ask(block).keys.dictionary_encode()
-        order = np.argsort(_buckets(encoded.dictionary, n_buckets), kind="stable")
+        block = as_block(stored["state"][0]) | as_block(answered["note"].drop_null()[0])
+        order, repeated = np.argsort(block.pop("buckets"), kind="stable"), block.pop("repeated")
         answers = np.empty(len(order), lookup.kind)
         answers[order] = _unpacked(answered.sort_by("bucket")["answers"], lookup.kind)
-        return use(block, answers, encoded.indices.to_numpy())
+        return use(block, answers, np.where(repeated, repeated, np.cumsum(repeated == 0)) - 1)
 
-    sent = blocks.mapInArrow(send, "bucket int, block long, keys binary, ids binary")
-    answered = numbered_groups(sent, "bucket", n_buckets).applyInArrow(answer, "bucket int, block long, answers binary")
+    sent = blocks.mapInArrow(send, f"{_ENVELOPE}, keys binary, ids binary")
+    answered = numbered_groups(sent, "bucket", n_buckets).applyInArrow(answer, f"{_ENVELOPE}, answers binary")
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(receive, schema)
 
 

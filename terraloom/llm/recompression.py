@@ -8,6 +8,9 @@ Only the symbols at the ends of a window can merge with what lies outside. Leavi
 gives the window's *interior*, which depends on the window's words alone. Its *core* is the last interior that
 still stands for a third of the window, and its *signature* is the core between the symbols left behind. Since a
 signature expands to the window's words, two windows are equal exactly if their signatures are.
+
+Among the shortest stretches of a core that stand for a third of the window, the one of least hash is the window's
+*anchor*. Equal windows have equal anchors, and neighbouring windows often share theirs.
 """
 
 import math
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from terraloom.llm.batches import offsets_of, ranges, run_starts
+from terraloom.llm.batches import group_of, offsets_of, ranges, run_starts
 from terraloom.llm.words import scramble
 
 # On average, a round makes symbols a third longer, and an interior loses this many of them at its two ends.
@@ -50,32 +53,33 @@ class Interiors(NamedTuple):
 
 
 class Parse:
-    """The levels of symbols over a sequence of named words, given the names of each round's `next_merges`."""
+    """The levels of symbols over named words, given each round's symbol sizes and the names of what it merged."""
 
-    def __init__(self, words: np.ndarray, merge_names: Iterable[np.ndarray] = ()):
-        self.levels = [words]
+    def __init__(self, words: np.ndarray, rounds: Iterable[tuple[np.ndarray, np.ndarray]] = ()):
+        self.levels, self._words_before = [words], [np.arange(len(words) + 1)]
         self._borders: list[np.ndarray] = []
-        for names in merge_names:
-            borders, _ = _units(self.levels[-1], len(self._borders))
+        for sizes, names in rounds:
+            borders = offsets_of(sizes)
             symbols = self.levels[-1][borders[:-1]]
-            symbols[np.flatnonzero(np.diff(borders) > 1)] = names
+            symbols[np.flatnonzero(sizes > 1)] = names
             self.levels.append(symbols)
             self._borders.append(borders)
+            self._words_before.append(self._words_before[-1][borders])
 
-    def next_merges(self) -> np.ndarray:
-        """A row for each thing that the next round merges: a symbol, its count, and the same for a second run."""
+    def next_round(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many symbols each new one takes, and for each that takes several, its two runs and their lengths."""
         symbols = self.levels[-1]
         borders, middles = _units(symbols, len(self._borders))
-        merged = np.flatnonzero(np.diff(borders) > 1)
+        sizes = np.diff(borders)
+        merged = np.flatnonzero(sizes > 1)
         starts, middles, ends = borders[merged], middles[merged], borders[merged + 1]
-        return np.column_stack([symbols[starts], middles - starts, symbols[ends - 1], ends - middles])
+        return sizes, np.column_stack([symbols[starts], middles - starts, symbols[ends - 1], ends - middles])
 
     def _interiors(self, starts: np.ndarray, window: int) -> Iterator[Interiors]:
         """For each level, those of the windows that haven't reached their cores below it."""
-        inner, words_before = Interiors(np.arange(len(starts)), starts, starts + window), None
+        inner = Interiors(np.arange(len(starts)), starts, starts + window)
         yield inner
-        for borders in self._borders:
-            words_before = borders if words_before is None else words_before[borders]
+        for borders, words_before in zip(self._borders, self._words_before[1:]):
             opens = np.zeros(borders[-1] + 1, np.intp)
             opens[borders] = 1
             n_opened = np.cumsum(opens, out=opens)
@@ -84,13 +88,23 @@ class Parse:
             inner = Interiors(inner.windows[rising], starts[rising], ends[rising])
             yield inner
 
-    def core_hashes(self, starts: np.ndarray, window: int) -> np.ndarray:
-        """A hash of the core of each window of `window` words that begins at one of `starts`."""
-        hashes = np.empty(len(starts), np.uint64)
-        for symbols, inner in zip(self.levels, self._interiors(starts, window)):
-            mixed = scramble(symbols.view(np.uint64))
-            links = np.cumsum(scramble(3 * np.roll(mixed, 1) + mixed))
-            hashes[inner.windows] = (mixed - links)[inner.starts] + links[inner.ends - 1]
+    def _least_stretches(self, level: int, starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+        """Between each start and end, the least hash of a shortest stretch of symbols that stands for `n_words`."""
+        mixed, words_before = scramble(self.levels[level].view(np.uint64)), self._words_before[level]
+        links = np.cumsum(scramble(3 * np.roll(mixed, 1) + mixed))
+        symbol_of = group_of(words_before)
+        hashes = mixed - links + links[symbol_of.take(words_before[:-1] + (n_words - 1), mode="clip")]
+        spans = np.column_stack([starts, symbol_of[words_before[ends] - n_words] + 1])
+        return np.minimum.reduceat(np.pad(hashes, (0, 1)), spans.ravel())[::2]
+
+    def anchors(self, starts: np.ndarray, window: int) -> np.ndarray:
+        """The hash of the anchor of each window of `window` words that begins at one of the ascending `starts`."""
+        hashes, is_open = np.empty(len(starts), np.uint64), np.ones(len(starts), bool)
+        for level, inner in reversed(list(enumerate(self._interiors(starts, window)))):
+            if len(cores := np.flatnonzero(is_open[inner.windows])):
+                windows, lows, highs = (values[cores] for values in inner)
+                hashes[windows] = self._least_stretches(level, lows, highs, math.ceil(window * _CORE_SHARE))
+                is_open[windows] = False
         return hashes
 
     def signatures(self, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 The texts are stored as blocks of numbered words, which then go through Spark rounds:
 
 1. One round names the words over the whole corpus, and each further one the runs and pairs of the level below.
-2. Windows whose core occurs in another document are candidates. Equal windows have equal cores, so none is missed.
+2. Windows whose anchor occurs in another document are candidates. Equal windows share theirs, so none is missed.
 3. Candidates meet by their signatures, which proves them equal and tells the first document of each.
 
 The words of the windows that an earlier document has are then cut out. Findings return to a text by its doc_id and
@@ -52,8 +52,8 @@ from terraloom.llm.words import Words
 WINDOW_WORDS = 13
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _BLOCK_BYTES = 1 << 20
-# Cores only reveal candidates, so eight spelled bytes of their hashes are enough.
-_CORE_BITS = 55
+# Anchors only reveal candidates, so eight spelled bytes of their hashes are enough.
+_ANCHOR_MASK = (1 << 55) - 1
 _WORDS_SPELLED_AT_ONCE = 1 << 20
 _TEXT_KEY = ["doc_id", "version"]
 _FINDINGS = "doc_id long, version long, windows binary"
@@ -93,11 +93,12 @@ class _Search:
     window: int
     n_rounds: int
 
-    def _merge_names(self, block: Block) -> list[np.ndarray]:
-        return [block[name] for level in range(1, self.n_rounds + 1) if (name := f"level {level}") in block]
+    def _rounds(self, block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
+        done = (level for level in range(1, self.n_rounds + 1) if f"names {level}" in block)
+        return [(block[f"sizes {level}"], block[f"names {level}"]) for level in done]
 
     def _parse(self, block: Block) -> Parse:
-        return Parse(block["words"], self._merge_names(block))
+        return Parse(block["words"], self._rounds(block))
 
     def _on_level(self, names: np.ndarray, level: int) -> np.ndarray:
         """Each round counts its names from 0, and symbols of different rounds must differ."""
@@ -117,22 +118,34 @@ class _Search:
         return as_row(block | {"words": self._on_level(names[codes], 0)[block["words"]]})
 
     def merges(self, block: Block) -> Question:
-        merges = self._parse(block).next_merges()
-        return Question(spelled(merges.ravel(), np.arange(len(merges) + 1) * merges.shape[1]))
+        parse = self._parse(block)
+        sizes, merges = parse.next_round()
+        keys = spelled(merges.ravel(), np.arange(len(merges) + 1) * merges.shape[1])
+        return Question(keys, memo={f"sizes {len(parse.levels)}": sizes})
 
     def name_merges(self, block: Block, names: np.ndarray, codes: np.ndarray) -> pa.Table:
-        level = len(self._merge_names(block)) + 1
-        return as_row(block | {f"level {level}": self._on_level(names, level)[codes]})
+        level = len(self._rounds(block)) + 1
+        return as_row(block | {f"names {level}": self._on_level(names, level)[codes]})
 
-    def cores(self, block: Block) -> Question:
-        hashes = self._parse(block).core_hashes(self._windows(block)[0], self.window)
-        return Question(spelled(hashes >> 64 - _CORE_BITS, np.arange(len(hashes) + 1)))
+    def anchors(self, block: Block) -> Question:
+        hashes = self._parse(block).anchors(self._windows(block)[0], self.window)
+        firsts = run_starts(hashes)
+        keys = spelled(hashes[firsts] & _ANCHOR_MASK, np.arange(len(firsts) + 1))
+        return Question(keys, memo={"n_anchored": np.diff(firsts, append=len(hashes))})
 
     def mark_candidates(self, block: Block, is_elsewhere: np.ndarray, codes: np.ndarray) -> pa.Table:
-        doc_ids = block["doc_id"][self._windows(block)[1]]
-        is_shared = is_elsewhere.astype(np.uint8)
+        """Symbols outside all candidates are in no signature that is asked for. As zeros they take no room."""
+        (starts, text_of), codes = self._windows(block), np.repeat(codes, block.pop("n_anchored"))
+        doc_ids, is_shared = block["doc_id"][text_of], is_elsewhere.copy()
         is_shared[codes[doc_ids > least(codes, doc_ids)[codes]]] = True
-        return as_row(block | {"candidates": is_shared[codes]})
+        is_candidate = is_shared[codes]
+        starts, is_needed = starts[is_candidate], np.zeros(len(block["words"]), bool)
+        is_needed[ranges(starts, np.minimum(np.diff(starts, append=len(is_needed)), self.window))] = True
+        block["words"] *= is_needed
+        for sizes, names in self._rounds(block):
+            is_needed = is_needed[offsets_of(sizes)[:-1]]
+            names *= np.compress(sizes > 1, is_needed)
+        return as_row(block | {"candidates": is_candidate.view(np.uint8)})
 
     def signatures(self, block: Block) -> Question:
         parse, (starts, text_of) = self._parse(block), self._windows(block)
@@ -165,7 +178,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         rounds.advance(search.words, NAME, search.name_words)
         for _ in range(search.n_rounds):
             rounds.advance(search.merges, NAME, search.name_merges)
-        rounds.advance(search.cores, IS_IN_ANOTHER_BLOCK, search.mark_candidates)
+        rounds.advance(search.anchors, IS_IN_ANOTHER_BLOCK, search.mark_candidates)
         return settle(rounds.results(search.signatures, FIRST_DOCUMENT, search.findings, _FINDINGS).distinct())
 
 

@@ -19,9 +19,9 @@ def parsed(words, n_rounds):
     """The parse of words below 2,000 with names from a plain dictionary, and the words that each name stands for."""
     words, names, levels, meanings = np.array(words), {}, [], {word: [word] for word in words}
     for level in range(n_rounds):
-        merges = Parse(words, levels).next_merges().tolist()
-        levels.append([names.setdefault((level, *merge), 2000 + len(names)) for merge in merges])
-        for name, (left, n_left, right, n_right) in zip(levels[-1], merges):
+        sizes, merges = Parse(words, levels).next_round()
+        levels.append((sizes, [names.setdefault((level, *merge), 2000 + len(names)) for merge in merges.tolist()]))
+        for name, (left, n_left, right, n_right) in zip(levels[-1][1], merges.tolist()):
             meanings[name] = meanings[left] * n_left + meanings[right] * n_right
     return Parse(words, levels), meanings
 
@@ -47,15 +47,16 @@ def test_symbols_stand_for_a_window_whatever_surrounds_it(data, window, largest)
     symbols, borders = parse.signatures(starts, window)
     first, second = (symbols[start:end].tolist() for start, end in pairwise(borders))
     assert first == second and [word for symbol in first for word in meanings[symbol]] == inside
-    assert len(set(parse.core_hashes(starts, window))) == 1
+    assert len(set(parse.anchors(starts, window))) == 1
 
 
-def test_signatures_are_shorter_than_their_windows_and_unrelated_windows_share_no_cores():
+def test_signatures_are_short_and_only_neighbouring_windows_share_anchors():
     parse, _ = parsed(np.random.default_rng(7).integers(500, size=50_012).tolist(), rounds_for(13))
     starts = np.arange(50_000)
     assert len(parse.signatures(starts, 13)[0]) < 0.75 * 13 * len(starts)
-    cores = parse.core_hashes(starts, 13)
-    assert len(np.intersect1d(cores[:24_000], cores[26_000:])) < 5
+    anchors = parse.anchors(starts, 13)
+    assert len(np.unique(anchors)) < 0.55 * len(anchors)
+    assert len(np.intersect1d(anchors[:24_000], anchors[26_000:])) < 5
 
 
 @settings(deadline=None, database=None)
