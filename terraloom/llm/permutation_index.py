@@ -4,8 +4,8 @@ A vector is represented by its nearest pivots in order, and posted with each piv
 file. A query walks the files of its own nearest pivots, which ranks the vectors by Spearman's footrule between
 the two orders, and the best share of them is reranked by the exact inner product.
 
-The first pivots also divide the vectors into regions. A region is cut into shards of bounded size, each with
-inverted files of its own, and queries visit the shards of their nearest regions in blocks. How many regions, and
+Sampled centres, more of them as the data grow, divide the vectors into regions. A region is cut into shards of
+bounded size with inverted files of their own, and queries visit their nearest regions in blocks. How many, and
 what share to rerank, is not guessed: both are measured against brute force on a sample of the queries, and rise up
 to everything if the data demand it.
 """
@@ -29,7 +29,9 @@ from terraloom.scratch import stage
 
 log = logging.getLogger("terraloom")
 
-_VECTORS_AT_ONCE = 1024
+_PRODUCTS_AT_ONCE = 1 << 20
+# The centres are broadcast. Where they would take more than this, regions get several shards instead.
+_MOST_CENTRE_BYTES = 1 << 25
 _BLOCK_SIZE = 1 << 14
 
 
@@ -52,17 +54,35 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _nearest(points: np.ndarray, vectors: np.ndarray, n_nearest: int) -> np.ndarray:
+    """The numbers of each vector's `n_nearest` points, or of all if there are fewer, nearest first."""
+
+    def in_order(block: np.ndarray) -> np.ndarray:
+        distances = -block @ points[:, : block.shape[1]].T
+        if n_nearest >= len(points):
+            return np.argsort(distances)
+        chosen = np.argpartition(distances, n_nearest - 1)[:, :n_nearest]
+        return np.take_along_axis(chosen, np.argsort(np.take_along_axis(distances, chosen, 1)), 1)
+
+    blocks = np.array_split(vectors, len(vectors) * len(points) // _PRODUCTS_AT_ONCE + 1)
+    return np.vstack([in_order(block) for block in blocks])
+
+
 @dataclass(frozen=True)
 class Pivots:
     """Points on a sphere on which the nearest indexed vector to a query is that of the largest inner product.
 
     For that, indexed vectors are divided by the longest length and filled up to length 1 in an extra dimension,
-    in which queries have 0.
+    in which queries have 0. The `centres` of the regions lie on the same sphere.
     """
 
     points: np.ndarray
     prefix: int
-    n_regions: int
+    centres: np.ndarray
+
+    @property
+    def n_regions(self) -> int:
+        return len(self.centres)
 
     @property
     def width(self) -> int:
@@ -73,18 +93,12 @@ class Pivots:
         scaled = vectors / longest
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
-    def _in_order(self, vectors: np.ndarray, n_pivots: int, n_nearest: int) -> np.ndarray:
-        points = self.points[:n_pivots, : vectors.shape[1]]
-        blocks = np.array_split(vectors, len(vectors) // _VECTORS_AT_ONCE + 1)
-        return np.vstack([np.argsort(-block @ points.T)[:, :n_nearest].astype(np.int16) for block in blocks])
-
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of the nearest pivots of lifted vectors or of queries, nearest first."""
-        return self._in_order(vectors, len(self.points), self.prefix)
+        return _nearest(self.points, vectors, self.prefix).astype(np.int16)
 
-    def regions(self, vectors: np.ndarray) -> np.ndarray:
-        """The numbers of all regions, nearest first."""
-        return self._in_order(vectors, self.n_regions, self.n_regions)
+    def region(self, vectors: np.ndarray) -> np.ndarray:
+        return _nearest(self.centres, vectors, 1).ravel().astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -108,21 +122,22 @@ def build_index(
     usable = _usable(vectors)
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     n_rows, width, longest = usable.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).fillna(1).first()
-    # Oversampling leaves enough distinct pivots even if most of the rows are copies of one vector.
-    sample = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(4 * n_pivots).toArrow()
-    sampled = _matrix(sample["embedding"].combine_chunks(), width)
-    distinct = sampled[np.sort(np.unique(sampled, axis=0, return_index=True)[1])][:n_pivots]
     n_shards = shard_count(vectors, n_rows, shard_size)
-    pivots = Pivots(Pivots.lift(distinct, longest), min(prefix, len(distinct)), min(n_shards, len(distinct)))
+    n_regions = min(n_shards, math.ceil(_MOST_CENTRE_BYTES / (8 * (width + 1))))
+    # Oversampling leaves enough distinct points even if most of the rows are copies of one vector.
+    sample = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(max(4 * n_pivots, 2 * n_regions)).toArrow()
+    sampled = _matrix(sample["embedding"].combine_chunks(), width)
+    points = Pivots.lift(sampled[np.sort(np.unique(sampled, axis=0, return_index=True)[1])], longest)
+    pivots = Pivots(points[:n_pivots], min(prefix, n_pivots, len(points)), points[:n_regions])
     shared = share(vectors.sparkSession, pivots)
 
     def permute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lifted = Pivots.lift(_matrix(batch["embedding"], width), longest)
             placed = batch.append_column("permutation", _rows_as_lists(shared().nearest(lifted)))
-            yield placed.append_column("region", pa.array(shared().regions(lifted)[:, 0]))
+            yield placed.append_column("region", pa.array(shared().region(lifted)))
 
-    schema = StructType([*usable.schema, *StructType.fromDDL("permutation array<short>, region short")])
+    schema = StructType([*usable.schema, *StructType.fromDDL("permutation array<short>, region int")])
     rows = stage(usable.mapInArrow(permute, schema))
     region_sizes = np.zeros(pivots.n_regions, np.int64)
     for region, size in rows.groupBy("region").count().collect():
@@ -177,13 +192,16 @@ def _visits(index: PermutationIndex, queries: DataFrame, k: int, n_probes: int)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots, sizes = shared()
-        for batch in batches:
-            regions = pivots.regions(_matrix(batch["embedding"], pivots.width))
+        occupied = np.flatnonzero(sizes).astype(np.int32)
+        centres, n_nearest = pivots.centres[occupied], max(n_probes, 2 * k + 1)
+        step = math.ceil(_PRODUCTS_AT_ONCE / n_nearest)
+        for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+            regions = occupied[_nearest(centres, _matrix(part["embedding"], pivots.width), n_nearest)]
             n_before = sizes[regions].cumsum(axis=1) - sizes[regions]
-            visited = (np.arange(pivots.n_regions) < n_probes) | (n_before <= 2 * k)
-            yield batch.append_column("regions", lists(regions[visited], offsets_of(visited.sum(axis=1))))
+            visited = (np.arange(regions.shape[1]) < n_probes) | (n_before <= 2 * k)
+            yield part.append_column("regions", lists(regions[visited], offsets_of(visited.sum(axis=1))))
 
-    routed = queries.mapInArrow(route, StructType([*queries.schema, *StructType.fromDDL("regions array<short>")]))
+    routed = queries.mapInArrow(route, StructType([*queries.schema, *StructType.fromDDL("regions array<int>")]))
     return routed.select(*queries.columns, F.posexplode("regions").alias("probe", "region"))
 
 

@@ -67,7 +67,7 @@ class Parse:
             self._words_before.append(self._words_before[-1][borders])
 
     def next_round(self) -> tuple[np.ndarray, np.ndarray]:
-        """How many symbols each new one takes, and for each that takes several, its two runs and their lengths."""
+        """How many symbols each new one takes and, for each that takes several, its two runs with their lengths."""
         symbols = self.levels[-1]
         borders, middles = _units(symbols, len(self._borders))
         sizes = np.diff(borders)

@@ -59,6 +59,17 @@ def test_clustered_vectors_need_few_regions(spark):
     assert index.pivots.n_regions == 40 and n_probes <= 5
 
 
+def test_regions_outgrow_the_pivots_and_queries_still_need_as_few(spark):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(120, 24)).repeat(50, axis=0) + random.normal(size=(6000, 24)) / 10
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index, queries = build_index(table, n_pivots=32, prefix=16, shard_size=50), table.where("vec_id % 20 = 0")
+    n_probes, _ = measure_effort(index, queries.where("vec_id % 140 = 0"), k=20, recall=0.97)
+    assert index.pivots.n_regions == 120 and n_probes <= 5
+    assert_high_recall(nearest_neighbours(index, queries, n_trials=60), vectors)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1, 0]), (5, [2, 1]), (4, [2, 9]), (6, [-1]), (6, [-1]), (7, [1, 0, 8]), (None, [9, 9])]
     rows += enumerate([None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]], 10)
