@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,19 +68,38 @@ def keys_lacking(rows: DataFrame, table: IndexedTable, days: Column) -> DataFram
     return offered.join(stored.hint("merge"), table.key, "left").where(F.isnull("_is_stored")).select(*table.key)
 
 
+def shared_days(rows: DataFrame, table: IndexedTable) -> tuple[list[tuple[int, int]], int]:
+    """The spans of stored days on which `rows` fall, counted from 1970, and the bytes of those days' Bloom filters.
+
+    A span runs across the days on which nothing is stored, so scattered days don't make for a long condition.
+    """
+    offered = rows.select(table.day, F.lit(True).alias("is_offered"))
+    calendar = (
+        offered.unionByName(table.read_filters().select(table.day, "n_words"), allowMissingColumns=True)
+        .groupBy(F.unix_date(table.day).alias("number"))
+        .agg(F.sum("n_words").alias("n_words"), F.bool_or("is_offered").alias("is_offered"))
+    )
+    stored = sorted(calendar.where(F.isnotnull("n_words")).collect())
+    runs = [list(run) for is_offered, run in groupby(stored, lambda day: day.is_offered) if is_offered]
+    return [(run[0].number, run[-1].number) for run in runs], 8 * sum(day.n_words for run in runs for day in run)
+
+
 def not_in_index(rows: DataFrame, table: IndexedTable, most_filter_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
     """The rows whose key an indexed table lacks.
 
     A row that the Bloom filter of its day rejects is new. Of the others only the keys are checked exactly, and
     the false alarms among them are few whatever share of the rows is new. So the rows themselves need no shuffle.
-    If the filters of the rows' days are too large to broadcast, every key takes the exact check.
+    If the filters of the rows' days are too large to broadcast, every key takes the exact check. If the table has
+    none of those days, no key takes any.
     """
-    days = on_days_of(rows, table.day)
-    filters = table.read_filters().where(days)
-    if 8 * filters.agg(F.zeroifnull(F.sum("n_words"))).first()[0] > most_filter_bytes:
+    spans, filter_bytes = shared_days(rows, table)
+    if not spans:
+        return rows
+    days = _in_any(spans, table.day)
+    if filter_bytes > most_filter_bytes:
         new_keys = stage(keys_lacking(rows, table, days))
         return skew_safe_join(rows, new_keys, table.key, "left_semi").select(*rows.columns)
-    bloom = table.bloom(table.n_buckets())
+    bloom, filters = table.bloom(table.n_buckets()), table.read_filters().where(days)
     false_alarms = stage(keys_lacking(bloom.passing(rows, filters), table, days))
     checked = skew_safe_join(rows, false_alarms.withColumn("_is_new", F.lit(True)), table.key, "left")
     return bloom.rejected(checked, filters, also=F.isnotnull("_is_new")).select(*rows.columns)

@@ -71,7 +71,9 @@ class IndexedTable(Table):
         partitions = (f"PARTITION (_write = {folder}) LOCATION {folder}" for folder in folders)
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
         rows = self.spark.table(name).where(F.col("_write").isin([write.string for write in writes]))
-        return self._live_rows(rows, writes).select(*self.schema.names)
+        if any(write["kind"] == "swapped" for write in writes):
+            rows = self._live_rows(rows, writes)
+        return rows.select(*self.schema.names)
 
     def bloom(self, n_buckets: int) -> BloomFilters:
         return BloomFilters(self.key, [self.day], n_buckets)

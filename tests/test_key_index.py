@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.operators.loading import delete_keys, insert_new, keys_lacking, not_in_index
+from terraloom.operators.loading import delete_keys, insert_new, keys_lacking, not_in_index, shared_days
 from terraloom.sources.indexed_tables import IndexedTable
 from terraloom.sources.tables import Table
 from tests.building import final_plan, frame
@@ -48,6 +48,22 @@ def test_no_new_row_is_lost_with_or_without_the_filters(spark, table, most_filte
     assert sorted(new.toArrow()["number"].to_pylist()) == list(range(N_STORED, 2 * N_STORED))
 
 
+def test_spans_of_days_end_only_at_stored_days_that_are_not_offered(spark, out_dir):
+    def on(*days: int) -> DataFrame:
+        return frame(spark, [(f"k{day}", date(1970, 1, 1) + timedelta(day), day) for day in days], SCHEMA)
+
+    table = IndexedTable(spark, out_dir, SCHEMA, ["key"], "day", 2)
+    table.append(on(1, 10, 20, 30, 40))
+    assert shared_days(on(1, 5, 10, 30, 50), table) == ([(1, 10), (30, 30)], 3 * 8)
+    assert_same_rows(not_in_index(on(1, 5, 10, 30, 50), table).select("number"), [(5,), (50,)])
+
+
+def test_rows_of_new_days_are_not_looked_up(spark, table):
+    later = rows(spark, N_STORED, N_STORED + 10).withColumn("day", F.date_add("day", 5))
+    new = not_in_index(later, table)
+    assert new.count() == 10 and "Join" not in final_plan(new)
+
+
 def test_only_the_offered_keys_are_shuffled(spark, table, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     lacking = keys_lacking(rows(spark, 0, N_STORED + 1), table, F.lit(True))
