@@ -14,12 +14,13 @@ import logging
 from collections.abc import Mapping
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 from terraloom.functions.text import lines
+from terraloom.scratch import stage
 from terraloom.sources.delimited import DelimitedSource
 from terraloom.sources.feature_collections import SYNTAX, Collections, collections_in, split_collections
 from terraloom.sources.files import (
@@ -156,16 +157,18 @@ def _below(folder: str, rows: DataFrame) -> DataFrame:
 def landed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The landed files below one top-level folder of the bucket. No file of another folder is opened.
 
-    Real files that can't be decoded have a null body, and a warning is logged.
+    Real files are opened and decoded once, however many passes a job makes. Those that can't be decoded have a null
+    body, and a warning is logged.
     """
     if not (bucket := _bucket(spark, data_dir)):
         return read_input(spark, data_dir, "landed_files").where(F.col("file_path").startswith(f"{folder}/"))
     dialect = _dialect(spark, data_dir, f"landed_files/{folder}")
     files = _below(folder, read_folder(spark, f"{bucket}/{folder}", **dialect))
-    n_undecodable, example = files.where(F.col("body").isNull()).agg(F.count("*"), F.min("file_path")).first()
-    if n_undecodable:
-        log.warning("%d files, such as %s, can't be decoded; see dialects.json", n_undecodable, example)
-    return files
+    seen, undecodable = Observation(), F.when(F.isnull("body"), F.col("file_path"))
+    gathered = stage(files.observe(seen, F.count(undecodable).alias("count"), F.min(undecodable).alias("example")))
+    if seen.get["count"]:
+        log.warning("%(count)d files, such as %(example)s, can't be decoded; see dialects.json", seen.get)
+    return gathered
 
 
 def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -69,6 +69,12 @@ def test_a_folder_has_its_own_encoding_and_undecodable_files_are_reported(spark,
     assert three_line_records(spark, bucket(contents, codes={"encoding": "windows-1252"})).first().name == "Côte d’Or"
 
 
+def test_landed_files_are_opened_once(spark, bucket):
+    files = landed(spark, bucket({"codes/list.txt": b"as landed"}), "codes")
+    bucket({"codes/list.txt": b"rewritten"})
+    assert_same_rows(files.select("body"), [("as landed",)])
+
+
 def test_a_delimited_input_has_its_own_dialect(spark, tmp_path):
     dialects = {"opinion_words": {"encoding": "ISO-8859-1", "separator": ";", "header": False}}
     contents = {"dialects.json": json.dumps(dialects).encode(), "opinion_words.csv": b"s\xfbr;0.5;false\n"}
