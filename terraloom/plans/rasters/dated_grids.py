@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terraloom.functions.dates import epoch_millis, time_axis_date
+from terraloom.functions.dates import epoch_millis, loose_time_axis_date, time_axis_date
 from terraloom.functions.grids import pixel_value, plausible_value
 from terraloom.jobs import job
 from terraloom.operators.loading import upsert
@@ -22,10 +22,16 @@ EXPORT_NODATA = -9999.0
 LAST_PERIOD_DAYS = 31
 
 
-def time_steps(pixels: DataFrame) -> DataFrame:
-    """The `asset_date` of each distinct time step, decoded once for all its pixels."""
-    steps = pixels.select(*TIME_STEP).distinct()
-    return stage(steps.withColumn("asset_date", time_axis_date("time_units", "time_offset")).dropna())
+def time_steps(pixels: DataFrame, outputs: Outputs, loose_units: bool) -> DataFrame:
+    """The `asset_date` of each distinct time step, decoded once for all its pixels.
+
+    Steps that have units or an offset but give no date are left out and listed in `undated_steps`.
+    """
+    decode = loose_time_axis_date if loose_units else time_axis_date
+    timed = pixels.select(*TIME_STEP).dropna("all", subset=["time_units", "time_offset"]).distinct()
+    steps = stage(timed.withColumn("asset_date", decode("time_units", "time_offset")))
+    outputs.warn("undated_steps", steps.where(F.isnull("asset_date")).select(*TIME_STEP), "time steps give no date")
+    return steps.dropna()
 
 
 def newest_grids(dated: DataFrame, n_dates: int) -> DataFrame:
@@ -35,15 +41,24 @@ def newest_grids(dated: DataFrame, n_dates: int) -> DataFrame:
 
 @job
 def raster_collection_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_dates: int = 5, clear_first: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_dates: int = 5,
+    clear_first: bool = False,
+    loose_units: bool = False,
 ) -> DataFrame:
-    """Add newly published grids to the collection and keep each layer's newest dates, all in one write."""
+    """Add newly published grids to the collection and keep each layer's newest dates, all in one write.
+
+    With `loose_units`, time axes like 'Days since 1800-1-1' are read too.
+    """
     outputs = Outputs(spark, out_dir)
     collection = outputs.table("grid_collection", PIXEL_SCHEMA, split_by=GRID)
     if clear_first:
         collection.clear()
     pixels = read_input(spark, data_dir, "raster_pixels")
-    steps = time_steps(pixels)
+    steps = time_steps(pixels, outputs, loose_units)
     stored = collection.read().select(*GRID).distinct().withColumn("is_stored", F.lit(True))
     known = steps.select(*GRID).distinct().join(stored, GRID, "full").fillna(False)
     grids = stage(known.join(newest_grids(known, n_dates), GRID, "left"))
@@ -94,17 +109,20 @@ def raster_cube_export(
     *,
     history: Literal["full", "last_n", "latest"] = "full",
     n_dates: int = 5,
+    loose_units: bool = False,
 ) -> DataFrame:
     """Store time-stacked rasters as dated grids with -9999 for no data, and list the grids with their periods.
 
     `history` chooses all dates, each layer's last `n_dates` or only its latest. The grids written replace
-    earlier copies of themselves; other stored grids stay.
+    earlier copies of themselves; other stored grids stay. With `loose_units`, time axes like 'Days since 1800-1-1'
+    are read too.
     """
+    outputs = Outputs(spark, out_dir)
     pixels = read_input(spark, data_dir, "raster_pixels")
-    steps = time_steps(pixels)
+    steps = time_steps(pixels, outputs, loose_units)
     if history != "full":
         steps = steps.join(newest_grids(steps, {"last_n": n_dates, "latest": 1}[history]), GRID, "left_semi")
-    table = Outputs(spark, out_dir).table("dated_grids", PIXEL_SCHEMA, split_by=GRID)
+    table = outputs.table("dated_grids", PIXEL_SCHEMA, split_by=GRID)
     dated = pixels.join(steps, TIME_STEP).withColumn("value", F.coalesce(plausible_value(), F.lit(EXPORT_NODATA)))
     upsert(table, dated.select(*table.schema.names), GRID)
     return grid_periods(table.read())
