@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
+from terraloom.operators.bloom import KEYS_PER_WORD
 from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import top_rows
@@ -18,6 +19,8 @@ from terraloom.sources.tables import FILE, Table, in_files
 
 # Bloom filters are broadcast up to this size, which holds 32 million keys. The setting affects speed only.
 MOST_FILTER_BYTES = 1 << 26
+# Up to this many stored keys of a bucket are looked up in a hash table; more are sorted, which can spill.
+MOST_HASHED_KEYS = 1 << 19
 
 
 def _in_any(spans: Sequence[Sequence[int]], day: str) -> Column:
@@ -60,16 +63,21 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFra
     return rows.join(table.read().select(*key).distinct(), list(key), "left_anti") if table.exists() else rows
 
 
-def keys_lacking(rows: DataFrame, table: IndexedTable, days: Column) -> DataFrame:
-    """The distinct keys of `rows` that the table's `days` lack. They travel to the buckets; nothing stored moves."""
+def keys_lacking(rows: DataFrame, table: IndexedTable, days: Column, n_stored: int | None = None) -> DataFrame:
+    """The distinct keys of `rows` that the table's `days` lack. They travel to the buckets; nothing stored moves.
+
+    If the days are known to hold at most `n_stored` keys, and a bucket's share fits in memory, nothing is sorted.
+    """
+    fits = n_stored is not None and n_stored <= MOST_HASHED_KEYS * table.n_buckets()
     offered = rows.select(*table.key).distinct().repartition(table.n_buckets(), *table.key)
     stored = table.read_buckets().where(days).select(*table.key, F.lit(True).alias("_is_stored"))
     # The optimizer would move an anti join ahead of the repartitioning, and then shuffle the buckets to suit it.
-    return offered.join(stored.hint("merge"), table.key, "left").where(F.isnull("_is_stored")).select(*table.key)
+    matched = offered.join(stored.hint("shuffle_hash" if fits else "merge"), table.key, "left")
+    return matched.where(F.isnull("_is_stored")).select(*table.key)
 
 
 def shared_days(rows: DataFrame, table: IndexedTable) -> tuple[list[tuple[int, int]], int]:
-    """The spans of stored days on which `rows` fall, counted from 1970, and the bytes of those days' Bloom filters.
+    """The spans of stored days on which `rows` fall, counted from 1970, and the words of those days' Bloom filters.
 
     A span runs across the days on which nothing is stored, so scattered days don't make for a long condition.
     """
@@ -81,7 +89,7 @@ def shared_days(rows: DataFrame, table: IndexedTable) -> tuple[list[tuple[int, i
     )
     stored = sorted(calendar.where(F.isnotnull("n_words")).collect())
     runs = [list(run) for is_offered, run in groupby(stored, lambda day: day.is_offered) if is_offered]
-    return [(run[0].number, run[-1].number) for run in runs], 8 * sum(day.n_words for run in runs for day in run)
+    return [(run[0].number, run[-1].number) for run in runs], sum(day.n_words for run in runs for day in run)
 
 
 def not_in_index(rows: DataFrame, table: IndexedTable, most_filter_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
@@ -92,15 +100,15 @@ def not_in_index(rows: DataFrame, table: IndexedTable, most_filter_bytes: int =
     If the filters of the rows' days are too large to broadcast, every key takes the exact check. If the table has
     none of those days, no key takes any.
     """
-    spans, filter_bytes = shared_days(rows, table)
+    spans, n_words = shared_days(rows, table)
     if not spans:
         return rows
-    days = _in_any(spans, table.day)
-    if filter_bytes > most_filter_bytes:
-        new_keys = stage(keys_lacking(rows, table, days))
+    days, n_stored = _in_any(spans, table.day), KEYS_PER_WORD * n_words
+    if 8 * n_words > most_filter_bytes:
+        new_keys = stage(keys_lacking(rows, table, days, n_stored))
         return skew_safe_join(rows, new_keys, table.key, "left_semi").select(*rows.columns)
     bloom, filters = table.bloom(table.n_buckets()), table.read_filters().where(days)
-    false_alarms = stage(keys_lacking(bloom.passing(rows, filters), table, days))
+    false_alarms = stage(keys_lacking(bloom.passing(rows, filters), table, days, n_stored))
     checked = skew_safe_join(rows, false_alarms.withColumn("_is_new", F.lit(True)), table.key, "left")
     return bloom.rejected(checked, filters, also=F.isnotnull("_is_new")).select(*rows.columns)
 

@@ -54,7 +54,7 @@ def test_spans_of_days_end_only_at_stored_days_that_are_not_offered(spark, out_d
 
     table = IndexedTable(spark, out_dir, SCHEMA, ["key"], "day", 2)
     table.append(on(1, 10, 20, 30, 40))
-    assert shared_days(on(1, 5, 10, 30, 50), table) == ([(1, 10), (30, 30)], 3 * 8)
+    assert shared_days(on(1, 5, 10, 30, 50), table) == ([(1, 10), (30, 30)], 3)
     assert_same_rows(not_in_index(on(1, 5, 10, 30, 50), table).select("number"), [(5,), (50,)])
 
 
@@ -64,11 +64,14 @@ def test_rows_of_new_days_are_not_looked_up(spark, table):
     assert new.count() == 10 and "Join" not in final_plan(new)
 
 
-def test_only_the_offered_keys_are_shuffled(spark, table, configure):
+@pytest.mark.parametrize(
+    "n_stored, join", [(None, "SortMergeJoin"), (N_STORED, "ShuffledHashJoin"), (10**9, "SortMergeJoin")]
+)
+def test_only_the_offered_keys_are_shuffled(spark, table, configure, n_stored, join):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    lacking = keys_lacking(rows(spark, 0, N_STORED + 1), table, F.lit(True))
+    lacking = keys_lacking(rows(spark, 0, N_STORED + 1), table, F.lit(True), n_stored)
     assert [row.key for row in lacking.collect()] == [f"k{N_STORED}"]
-    plan = final_plan(lacking).partition("== Initial Plan ==")[0].partition("SortMergeJoin")[2].splitlines()[1:]
+    plan = final_plan(lacking).partition("== Initial Plan ==")[0].partition(join)[2].splitlines()[1:]
     stored_side = "\n".join(line for line in plan if not line.lstrip().startswith(":"))
     assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
 
