@@ -30,6 +30,7 @@ from terraloom.scratch import stage
 log = logging.getLogger("terraloom")
 
 _PRODUCTS_AT_ONCE = 1 << 20
+_CACHED_VALUES = 1 << 15
 # The centres are broadcast. Where they would take more than this, regions get several shards instead.
 _MOST_CENTRE_BYTES = 1 << 25
 _BLOCK_SIZE = 1 << 14
@@ -162,7 +163,23 @@ class InvertedFiles:
         own_leads = np.repeat(np.arange(self._prefix, 0, -1, dtype=np.int16), self._sizes[permutation])
         agreement = np.minimum(np.concatenate([self._leads[pivot] for pivot in pivots]), own_leads)
         posted = np.concatenate([self._vectors[pivot] for pivot in pivots])
-        return self._prefix * (self._prefix + 1) - 2 * np.bincount(posted, agreement, self._n_vectors)
+        agreed = np.bincount(posted, agreement, self._n_vectors).astype(np.int32)
+        return self._prefix * (self._prefix + 1) - 2 * agreed
+
+
+def _inner_products(vectors: np.ndarray, listed: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Of the `listed` vectors, in stretches that stay in the cache. Unlike a matrix product, this ties all copies."""
+    step, scores = max(_CACHED_VALUES // len(query), 1), np.empty(len(listed))
+    for at in range(0, len(listed), step):
+        np.einsum("ij,j->i", vectors.take(listed[at : at + step], axis=0), query, out=scores[at : at + step])
+    return scores
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` highest scores, equal ones by ascending id. Only those that reach the kth are sorted."""
+    beaten = scores < np.partition(scores, -k)[-k] if len(scores) > k else np.zeros(len(scores), bool)
+    contenders = np.flatnonzero(~beaten)
+    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, pivots: Pivots, k: int, reranked: float) -> pa.Table:
@@ -177,8 +194,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: Pivots, k: int, re
         for number, permutation in enumerate(pivots.nearest(asked)):
             distances = files.footrule(permutation)
             listed = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (ids != own_ids[number]))
-            scores = (vectors[listed] * asked[number]).sum(axis=1)
-            best = np.lexsort((ids[listed], -scores))[:k]
+            scores = _inner_products(vectors, listed, asked[number])
+            best = _best(ids[listed], scores, k)
             depths = np.searchsorted(np.sort(distances[listed]), distances[listed[best]]) / len(ids)
             found.append((np.full(len(best), number), ids[listed[best]], scores[best], depths))
     numbers, *columns = (np.concatenate(parts) for parts in zip(*found))

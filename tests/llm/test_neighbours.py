@@ -85,5 +85,12 @@ def test_among_many_copies_the_smallest_ids_are_found(spark):
     assert [row.vec_id for row in found] == [2, 4, 5, 7]
 
 
+def test_copies_of_a_long_vector_tie_wherever_they_lie(spark):
+    vector = np.random.default_rng(9).normal(size=767).tolist()
+    table = frame(spark, [(n, vector) for n in range(900)], SCHEMA)
+    found = sorted(nearest_neighbours(build_index(table), table.where("vec_id = 0")).collect())
+    assert [row.vec_id for row in found] == list(range(1, 21))
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert nearest_neighbours(build_index(frame(spark, [], SCHEMA)), frame(spark, [(0, [1])], SCHEMA)).count() == 0
