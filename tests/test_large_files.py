@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from terraloom.jobs import all_jobs
 from terraloom.plans.catalog.backups import restore_catalog
 from terraloom.plans.vectors.collection_files import flat_features, load_feature_collection
+from terraloom.scratch import stage
 from terraloom.sources.delimited import DelimitedSource
 from terraloom.sources.files import read_pieces
 from terraloom.sources.inputs import read_input
@@ -170,6 +171,21 @@ def test_one_collection_spans_many_tasks_and_keeps_its_feature_numbers(spark, tm
     assert sorted(as_tuples(flat_features(load_feature_collection(spark, path, properties="note string")))) == expected
 
 
+def test_brackets_within_texts_do_not_swell_the_scratch_tables(spark, tmp_path, monkeypatch):
+    def stage_and_measure(*arguments):
+        staged = stage(*arguments)
+        sizes.append(staged.toArrow().nbytes)
+        return staged
+
+    monkeypatch.setattr("terraloom.sources.scanning.CHUNK_BYTES", 4000)
+    monkeypatch.setattr("terraloom.sources.splitting.stage", stage_and_measure)
+    sizes, feature = [], {"type": "Feature", "geometry": None, "properties": {"note": "]]]}}}"}}
+    text = json.dumps({"features": [feature] * 2000})
+    loaded = load_feature_collection(spark, written(tmp_path / "one.geojson", text), properties="note string")
+    assert_same_rows(loaded.select("feature_no", "properties.note"), [(at, "]]]}}}") for at in range(2000)])
+    assert sum(sizes) < 1.5 * len(text)
+
+
 def test_unreadable_features_and_files_are_reported_and_the_others_keep_their_places(spark, tmp_path, out_dir):
     def feature(geometry: object) -> str:
         return json.dumps({"type": "Feature", "id": 7, "geometry": geometry, "properties": {"a": 1}})
