@@ -4,6 +4,7 @@ The watermark follows the dates of the files. A reading can still arrive until `
 timer frees a key's state once the watermark is that far past the last time that could change it.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState
 from terraloom.operators.sliding import own_limits, tightest_limits
 
 FOUND, WITHDRAWN, PASSED_ON = "found", "withdrawn", "passed on"
-_READING = np.dtype([("line_id", "<i8"), ("time", "<i8"), ("value", "<f8"), ("outlier", "?")])
+_READING = np.dtype([("line_id", "<i8"), ("time", "<i8"), ("value", "<f8"), ("series", "<i4"), ("outlier", "?")])
 
 
 def _due_ms(time: int) -> int:
@@ -68,11 +69,20 @@ class SessionTracker:
             state.remove()
 
 
+def _as_readings(frame: pd.DataFrame, numbers: dict[tuple[str, str], int]) -> np.ndarray:
+    """The rows with the `numbers` of their series in place of the names. Series not seen before are entered there."""
+    readings, names = np.zeros(len(frame), _READING), zip(frame["location"].tolist(), frame["parameter"].tolist())
+    readings["series"] = [numbers.setdefault(name, len(numbers)) for name in names]
+    for name in _READING.names[:3]:
+        readings[name] = frame[name].to_numpy()
+    return readings
+
+
 @dataclass(frozen=True)
 class OutlierJudge:
-    """The state of a series' block of time is its readings with their verdicts, and those within reach of them.
+    """A key is a shard of series in a block of time. Its state is their readings in and near the block, with verdicts.
 
-    A block that outgrows `most_rows` passes on its readings, and all later ones, and keeps only a mark.
+    If it outgrows `most_rows`, its largest series pass on their readings, and all later ones, and keep only a mark.
     """
 
     radius: int
@@ -81,39 +91,53 @@ class OutlierJudge:
     block_length: int
     delay: int
     most_rows: int
-    state_schema = "readings binary, is_busy boolean"
+    state_schema = "series string, readings binary, busy binary"
     output_schema = """
         location string, parameter string, block bigint, line_id bigint, time bigint, value double, event string"""
 
-    def verdicts(self, times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def verdicts(self, readings: np.ndarray) -> np.ndarray:
+        """Those of readings sorted by series and time. On one axis, each series begins out of reach of the last."""
+        apart, values = self.radius + 1, readings["value"]
+        gaps = np.where(np.diff(readings["series"]), apart, np.minimum(np.diff(readings["time"]), apart))
+        times = np.append(0, np.cumsum(gaps))[: len(readings)]
         start, stop = np.searchsorted(times, times - self.radius), np.searchsorted(times, times + self.radius, "right")
         moments = np.stack([np.ones(len(values)), values, np.zeros(len(values))])
         floor, ceiling = tightest_limits(own_limits(moments, start, stop, self.deviations), start, stop)
         return (values < floor - self.tolerance) | (values > ceiling + self.tolerance)
 
+    def overflowing(self, readings: np.ndarray) -> np.ndarray:
+        """The fewest series without which the readings fit into the state."""
+        counts = np.bincount(readings["series"])
+        smallest_first = np.argsort(counts, kind="stable")
+        return smallest_first[np.cumsum(counts[smallest_first]) > self.most_rows]
+
     def update(self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         def events(readings: np.ndarray, event: str | np.ndarray) -> Iterator[pd.DataFrame]:
             if len(readings):
-                columns = {name: readings[name] for name in _READING.names[:3]}
-                yield pd.DataFrame({**dict(zip(["location", "parameter", "block"], key)), **columns, "event": event})
+                location, parameter = np.array(list(numbers), object)[readings["series"]].T
+                place = {"location": location, "parameter": parameter, "block": block}
+                yield pd.DataFrame({**place, **{name: readings[name] for name in _READING.names[:3]}, "event": event})
 
         if state.hasTimedOut:
             state.remove()
             return
-        packed, is_busy = state.get if state.exists else (b"", False)
-        held, block = np.frombuffer(packed, _READING), int(key[-1])
+        names, packed, marks = state.get if state.exists else ("[]", b"", b"")
+        numbers = {tuple(name): number for number, name in enumerate(json.loads(names))}
+        held, busy, block = np.frombuffer(packed, _READING), np.frombuffer(marks, np.int64), int(key[-1])
         for frame in frames:
-            arrived = np.zeros(len(frame), _READING)
-            for name in _READING.names[:3]:
-                arrived[name] = frame[name].to_numpy()
-            held = np.concatenate([held, arrived])
-            if is_busy := is_busy or len(held) > self.most_rows:
-                yield from events(held, PASSED_ON)
-                held = held[:0]
-        held = held[np.argsort(held["time"], kind="stable")]
-        outlier = self.verdicts(held["time"], held["value"]) & (held["time"] // self.block_length == block)
+            arrived = _as_readings(frame, numbers)
+            is_busy = np.isin(arrived["series"], busy)
+            yield from events(arrived[is_busy], PASSED_ON)
+            held = np.concatenate([held, arrived.compress(~is_busy)])
+            if len(held) > self.most_rows:
+                busy = np.append(busy, self.overflowing(held))
+                is_busy = np.isin(held["series"], busy)
+                yield from events(held[is_busy], PASSED_ON)
+                held = held[~is_busy]
+        held = held.take(np.lexsort((held["time"], held["series"])))
+        outlier = self.verdicts(held) & (held["time"] // self.block_length == block)
         changed = outlier != held["outlier"]
         yield from events(held[changed], np.where(outlier[changed], FOUND, WITHDRAWN))
         held["outlier"] = outlier
-        state.update((held.tobytes(), is_busy))
+        state.update((json.dumps(list(numbers)), held.tobytes(), busy.tobytes()))
         _wake_after(state, (block + 1) * self.block_length + 2 * self.radius + self.delay)

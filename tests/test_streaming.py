@@ -176,3 +176,23 @@ def test_a_series_that_outgrows_its_state_keeps_exact_verdicts(spark, make_data,
     outliers.catch_up(DailyFiles(drop_files(tmp_path / "in", FILE_DATES[1:], rows).folder))
     assert_same_rows(outliers.busy.read().select("location").distinct(), [("Explained",), ("Exposed",)])
     assert_matches_sql(outliers.result(), "stream_window_outliers", make_data(air_readings=rows))
+
+
+def test_many_series_share_their_keys_but_not_their_windows(spark, make_data, tmp_path, out_dir):
+    lone = [delivered(4, f"Lone {at}", 96, 1000.0 * at) for at in range(3000)]
+    spiked = [
+        delivered(4, f"Spiked\0{at}", 96 + hour / 2, 1.0 if hour else 9.0) for at in range(20) for hour in range(20)
+    ]
+    outliers, rows = Outliers(Outputs(spark, out_dir)), numbered([*lone, *spiked], "line_id")
+    outliers.catch_up(drop_files(tmp_path / "in", [rows[0]["file_date"]], rows))
+    assert reports(out_dir, "live_outliers_progress")[0]["state_keys"] < len(lone) / 2
+    assert outliers.result().count() == 20
+    assert_matches_sql(outliers.result(), "stream_window_outliers", make_data(air_readings=rows))
+
+
+def test_only_the_largest_series_leave_a_full_key(spark, make_data, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("terraloom.streaming.outliers.N_SHARDS", 1)
+    outliers = Outliers(Outputs(spark, out_dir), most_state_rows=50)
+    outliers.catch_up(drop_files(tmp_path / "in", FILE_DATES))
+    assert_same_rows(outliers.busy.read().select("location").distinct(), [("Explained",)])
+    assert_matches_sql(outliers.result(), "stream_window_outliers", make_data(air_readings=READINGS))
