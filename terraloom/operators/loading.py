@@ -195,19 +195,21 @@ class LoadReport:
 
 
 def _newest(rows: DataFrame, retention: Retention) -> DataFrame:
-    """Apply the row limit. Daily counts show which days lie wholly beyond it, and those are never sorted."""
+    """Apply the row limit. Daily counts show which days lie wholly beyond it, and those are never shuffled."""
     priority = F.lit(True) if retention.preferred is None else retention.preferred
     day = F.struct(priority.alias("priority"), day_of(retention.time).alias("day"), *retention.per)
     so_far = Window.partitionBy(*(f"_day.{name}" for name in retention.per)).orderBy(F.desc("_day"))
     dated = rows.withColumn("_day", day)
-    days_in_reach = (
+    # Unless the days are stored first, the planner takes them to be as many as the rows and shuffles the whole table.
+    days_in_reach = stage(
         dated.groupBy("_day")
         .count()
         .withColumn("newer", F.sum("count").over(so_far) - F.col("count"))
         .where(F.col("newer") < retention.max_rows)
+        .select("_day")
     )
     order = [F.desc("_day.priority"), F.desc(retention.time), *retention.ties]
-    contenders = dated.join(days_in_reach, "_day", "left_semi")
+    contenders = skew_safe_join(dated, days_in_reach, ["_day"], "left_semi")
     return top_rows(contenders, order, retention.max_rows, "_place", retention.per).drop("_day", "_place")
 
 

@@ -19,6 +19,7 @@ from terraloom.operators.loading import (
     on_days_of,
     upsert,
 )
+from terraloom.operators.ranking import top_rows
 from terraloom.scratch import scratch_scope, shared_root, stage
 from terraloom.sources import tables
 from terraloom.sources.files import read_delimited, read_folder
@@ -175,6 +176,21 @@ def test_retention_by_age_and_count(spark, table):
     assert ids(table) == [3, 8, 9]
 
 
+def test_days_beyond_the_row_limit_are_dropped_without_a_shuffle(spark, table, monkeypatch, configure):
+    def note_and_rank(contenders, *arguments):
+        ranked.append((len(contenders.collect()), final_plan(contenders)))
+        return top_rows(contenders, *arguments)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    monkeypatch.setattr("terraloom.operators.loading.top_rows", note_and_rank)
+    ranked, stored = [], spark.range(100, 50_100).selectExpr("int(id) AS id", "DATE '2017-01-02' + int(id % 25) AS day")
+    table.append(stored)
+    report = load_and_prune(table, dated(spark, 1), Retention("day", 3, ties=["id"], preferred=F.col("id") == 1))
+    ((n_contenders, plan),) = ranked
+    assert ids(table) == [1, 124, 149] and report.dropped == 49_998
+    assert n_contenders == 2001 and not re.search(r"\bExchange\b", plan)
+
+
 def test_a_keyed_table_folds_its_changes(spark, out_dir):
     keyed = KeyedTable(Outputs(spark, out_dir), "t", "k int, v int", ["k"], fold_after=2)
     batches = [[(1, 1, False), (2, 1, False)], [(1, 2, False), (2, None, True)], [(3, 1, False)], [(2, 4, False)]]
