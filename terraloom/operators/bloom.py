@@ -50,15 +50,15 @@ class BloomFilters:
     def _shard(self, hashed: Column) -> Column:
         return F.pmod(F.xxhash64(hashed), self.n_shards)
 
-    def build(self, rows: DataFrame) -> DataFrame:
+    def build(self, rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """Rows of (per, shard, n_words, words), each sized for its own keys. Only hashes are shuffled.
 
         The union of the filters of two sets of rows is a filter of both, with the false alarms of both.
         """
         hashed, shard = F.col("hashed"), [*self.per, "shard"]
+        hashes = rows.select(*self.per, F.xxhash64(*self.key).alias("hashed")).withColumn("shard", self._shard(hashed))
         return (
-            rows.select(*self.per, F.xxhash64(*self.key).alias("hashed"))
-            .withColumn("shard", self._shard(hashed))
+            (hashes.repartition(n_tasks, *shard) if n_tasks else hashes)
             .withColumn("n_words", F.ceil(F.count("*").over(Window.partitionBy(*shard)) / KEYS_PER_WORD))
             .groupBy(*shard, "n_words", _word_no(hashed, "n_words").alias("word_no"))
             .agg(F.bit_or(_mask(hashed)).alias("bits"))

@@ -1,10 +1,21 @@
-"""Choosing one row per key. Copies collapse before the shuffle, however many of them there are."""
+"""Choosing one row per key. Copies collapse before they meet in one task, however many of them there are."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows take tens of times more room in a sort than in their files. The setting affects speed and memory only.
+SORTED_ROWS_PER_TASK = 500_000
+
+
+def sorting_tasks(n_rows: int, multiple_of: int) -> int | None:
+    """How many tasks should share the sorting of some rows; None if they are too few to overload even one."""
+    if n_rows <= SORTED_ROWS_PER_TASK:
+        return None
+    return multiple_of * math.ceil(n_rows / (multiple_of * SORTED_ROWS_PER_TASK))
+
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
@@ -13,8 +24,15 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by the `order` columns."""
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Each key's first row by the `order` columns.
+
+    A task sorts all the rows it scans, unless `n_tasks` is given. Then they are dealt out evenly to that many tasks,
+    even the copies of one key, and the result is partitioned as by `repartition(n_tasks, *key)`.
+    """
+    if n_tasks:
+        dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*order), n_tasks)).repartition(n_tasks, *key, "_share")
+        rows = _one_per_key(dealt, [*key, "_share"], order, F.min_by).drop("_share").repartition(n_tasks, *key)
     return _one_per_key(rows, key, order, F.min_by)
 
 

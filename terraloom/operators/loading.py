@@ -114,31 +114,40 @@ def not_in_index(rows: DataFrame, table: IndexedTable, most_filter_bytes: int =
 
 
 def first_unseen(
-    rows: DataFrame, table: Table, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
+    rows: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    order: Sequence[str],
+    day: str | Column | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The first row by `order` of each key that the table lacks.
 
     An index on the key is used if the table has one. Otherwise the stored keys compete with the rows and always
     win, so one shuffle removes both kinds of repeats. If equal keys imply equal dates in a column, give its name,
-    or a ready `on_days` filter, as `day`: only the rows' own days of the table are read.
+    or a ready `on_days` filter, as `day`: only the rows' own days of the table are read. `n_tasks` is that of
+    `first_per_key`.
     """
     if not table.exists():
-        return first_per_key(rows, key, order)
+        return first_per_key(rows, key, order, n_tasks)
     if isinstance(table, IndexedTable) and table.key == list(key) and table.n_buckets():
-        return first_per_key(not_in_index(rows, table), key, order)
+        return first_per_key(not_in_index(rows, table), key, order, n_tasks)
     stored = table.read()
     if day is not None:
         stored = stored.where(on_days_of(rows, day) if isinstance(day, str) else day)
     contenders = rows.withColumn("_is_new", F.lit(True)).unionByName(
         stored.select(*key, F.lit(False).alias("_is_new")), allowMissingColumns=True
     )
-    return first_per_key(contenders, key, ["_is_new", *order]).where("_is_new").drop("_is_new")
+    return first_per_key(contenders, key, ["_is_new", *order], n_tasks).where("_is_new").drop("_is_new")
 
 
 def insert_new(
     table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
 ) -> int:
     """Append the `first_unseen` rows, creating the table if it is absent. Returns their number."""
+    if isinstance(table, IndexedTable):
+        sized = table.sized_for(rows.count())
+        return sized.append(first_unseen(rows, table, key, order, day, sized.n_tasks))
     return table.append(first_unseen(rows, table, key, order, day))
 
 

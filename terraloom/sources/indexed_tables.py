@@ -1,5 +1,6 @@
 """Tables with an index on their key and their day, so that a load can tell new rows without moving the stored ones."""
 
+import copy
 import hashlib
 import json
 import uuid
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from terraloom.filesystem import Location
 from terraloom.operators.bloom import BloomFilters
+from terraloom.operators.dedupe import sorting_tasks
 from terraloom.sources.tables import Table
 
 _LAYOUT = "_buckets.json"
@@ -44,8 +46,15 @@ class IndexedTable(Table):
         super().__init__(spark, path, schema, cluster_by=[day], options=_OPTIONS)
         self.key = list(key)
         self.day = day
+        self.n_tasks: int | None = None
         self._wanted_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def sized_for(self, n_rows: int) -> "IndexedTable":
+        """The same table, with enough `n_tasks` to write that many rows. Each task still fills a single bucket."""
+        sized = copy.copy(self)
+        sized.n_tasks = sorting_tasks(n_rows, multiple_of=self._buckets_of_write("added"))
+        return sized
+
     def n_buckets(self) -> int | None:
         """That of the stored rows; None unless all of them are indexed alike and by this key."""
         files = (Location(self.spark, f"{folder}/{_LAYOUT}") for folder in self.folders())
@@ -90,7 +99,7 @@ class IndexedTable(Table):
         return (kind != "full" and self.n_buckets()) or self._wanted_buckets
 
     def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
-        return rows.repartition(self._buckets_of_write(kind), *self.key)
+        return rows.repartition(self.n_tasks or self._buckets_of_write(kind), *self.key)
 
     def _save(self, writer: DataFrameWriter, folder: str, kind: str) -> None:
         n_buckets, name = self._buckets_of_write(kind), f"terraloom_{uuid.uuid4().hex}"
@@ -99,5 +108,5 @@ class IndexedTable(Table):
         # The table is external, so its files stay.
         self.spark.sql(f"DROP TABLE {name}")
         written = self.spark.read.schema(self.schema).parquet(folder)
-        self.bloom(n_buckets).build(written).write.mode("append").parquet(self._filter_folder(folder))
+        self.bloom(n_buckets).build(written, self.n_tasks).write.mode("append").parquet(self._filter_folder(folder))
         Location(self.spark, f"{folder}/{_LAYOUT}").create(json.dumps({"key": self.key, "n_buckets": n_buckets}))

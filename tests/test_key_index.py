@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.loading import delete_keys, insert_new, keys_lacking, not_in_index, shared_days
 from terraloom.sources.indexed_tables import IndexedTable
-from terraloom.sources.tables import Table
+from terraloom.sources.tables import FILE, Table
 from tests.building import final_plan, frame
 from tests.comparing import assert_same_rows
 
@@ -84,3 +85,20 @@ def test_a_plain_table_is_loaded_without_the_index_until_it_is_rewritten_and_del
     assert delete_keys(table, frame(spark, [("k1",)], "key string")) == 1 and table.n_buckets() == 2
     assert insert_new(table, rows(spark, 0, 7), ["key"], ["number"]) == 2
     assert_same_rows(table.read(), [(f"k{n}", date(2017, 1, 1) + timedelta(n % 5), n) for n in range(7)])
+
+
+def test_a_large_load_shares_each_bucket_among_tasks(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 1000, raising=False)
+    table = IndexedTable(spark, out_dir, SCHEMA, ["key"], "day", 2)
+    copies = rows(spark, 1, 2001).withColumns({"key": F.lit("k0"), "day": F.lit(date(2017, 1, 1))})
+    assert insert_new(table, copies.union(rows(spark, 0, 6000)), ["key"], ["number"]) == 6000
+    assert max(size for _, size in table.read_with_files().groupBy(FILE).count().collect()) <= 1000
+    assert insert_new(table, rows(spark, 0, 7000), ["key"], ["number"]) == 1000 and table.n_buckets() == 2
+    assert sorted(table.read_buckets().toArrow()["number"].to_pylist()) == list(range(7000))
+
+
+def test_rows_are_dealt_out_before_any_sort_and_need_no_further_shuffle_by_key(spark):
+    chosen = first_per_key(rows(spark, 0, 100), ["key"], ["number"], n_tasks=6).repartition(6, "key")
+    assert len(chosen.collect()) == 100
+    stages = final_plan(chosen).partition("== Initial Plan ==")[0].split("Exchange hashpartitioning")
+    assert len(stages) == 3 and "Sort" not in stages[-1]
