@@ -1,11 +1,12 @@
 from datetime import date, datetime, timedelta
 
 from terraloom.operators.loading import on_days
+from terraloom.operators.ranking import top_rows
 from terraloom.plans.air.history import air_backfill_tally, air_history_load
 from terraloom.plans.air.retention import air_history_retention, air_make_room
 from terraloom.sources.outputs import Outputs
 from tests.awkward_rows import NOON, numbered, reading
-from tests.building import Run, rows_scanned
+from tests.building import Run, final_plan, rows_scanned
 from tests.comparing import assert_matches_sql, assert_near_quantile, query
 
 
@@ -101,3 +102,16 @@ def test_one_day_of_a_bulk_load_is_read_without_the_others(spark, data_root, out
     history = Outputs(spark, out_dir).table("air_history").read()
     one_day = history.where(on_days([(date(2017, 12, 1) - date(1970, 1, 1)).days], "obs_date"))
     assert 0 < rows_scanned(one_day) < 2 * one_day.count() < history.count() / 20
+
+
+def test_retention_finds_its_contenders_without_a_shuffle(spark, make_data, monkeypatch):
+    def note_and_rank(contenders, *arguments):
+        ranked.append((len(contenders.collect()), "Exchange hashpartitioning" in final_plan(contenders)))
+        return top_rows(contenders, *arguments)
+
+    monkeypatch.setattr("terraloom.operators.loading.top_rows", note_and_rank)
+    ranked, times = [], [datetime(2017, 12, 31) - timedelta(day) for day in range(60)]
+    data_dir = make_data(air_readings=numbered([reading("Daily", utc, 1.0) for utc in times], "line_id"))
+    kept = air_history_retention(spark, data_dir, max_rows=3)
+    assert {row.utc for row in kept.collect()} == set(times[:3])
+    assert ranked == [(3, False)]
