@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Rows take tens of times more room in a sort than in their files. The setting affects speed and memory only.
 SORTED_ROWS_PER_TASK = 500_000
+# Rows are counted in this many slots, by the hash of their key. No key has more copies than its slot has rows.
+_KEY_SLOTS = 1 << 14
 
 
 def sorting_tasks(n_rows: int, multiple_of: int) -> int | None:
@@ -36,6 +38,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n_t
     return _one_per_key(rows, key, order, F.min_by)
 
 
+def first_per_key_in_bulk(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`first_per_key` in as many tasks as the rows need, however few shuffle partitions the session has.
+
+    The rows are counted at once, so they should be cheap to read twice. They then go straight to the task of their
+    key, unless a key may have more copies than one task should take.
+    """
+    slots = rows.groupBy(F.pmod(F.xxhash64(*key), _KEY_SLOTS)).count()
+    n_rows, fullest = slots.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_tasks = sorting_tasks(n_rows, multiple_of=rows.sparkSession.sparkContext.defaultParallelism)
+    if n_tasks and fullest <= SORTED_ROWS_PER_TASK:
+        return first_per_key(rows.repartition(n_tasks, *key), key, order)
+    return first_per_key(rows, key, order, n_tasks)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by the `order` columns."""
     return _one_per_key(rows, key, order, F.max_by)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
-from terraloom.operators.bloom import KEYS_PER_WORD
+from terraloom.operators.bloom import KEYS_PER_WORD, BloomFilters
 from terraloom.operators.dedupe import first_per_key
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import top_rows
@@ -21,6 +21,7 @@ from terraloom.sources.tables import FILE, Table, in_files
 MOST_FILTER_BYTES = 1 << 26
 # Up to this many stored keys of a bucket are looked up in a hash table; more are sorted, which can spill.
 MOST_HASHED_KEYS = 1 << 19
+_KEYS_PER_SHARD = 1 << 14
 
 
 def _in_any(spans: Sequence[Sequence[int]], day: str) -> Column:
@@ -58,6 +59,18 @@ def day_digests(rows: DataFrame, day: str, key: str) -> DataFrame:
     return rows.groupBy(day).agg(F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(key)).alias("digest"))
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, most_filter_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
+    """The rows that match one of the stored `keys` in all its columns, and a few others, found without a shuffle.
+
+    A join with the keys then has only these to move. If their Bloom filter is too large to broadcast, all rows pass.
+    """
+    n_keys = keys.count()
+    if 8 * n_keys > KEYS_PER_WORD * most_filter_bytes:
+        return rows
+    bloom = BloomFilters(keys.columns, per=[], n_shards=n_keys // _KEYS_PER_SHARD + 1)
+    return bloom.passing(rows, bloom.build(keys))
+
+
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     """The rows whose key the table lacks."""
     return rows.join(table.read().select(*key).distinct(), list(key), "left_anti") if table.exists() else rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
 from terraloom.functions.numbers import is_finite
-from terraloom.operators.dedupe import first_per_key
+from terraloom.operators.dedupe import first_per_key_in_bulk
 from terraloom.operators.windows import flag_window_outliers
 from terraloom.sources.inputs import read_input
 
@@ -17,6 +17,7 @@ OBSERVATION = [*STATION, "parameter", "utc"]
 SERIES = ["location", "parameter"]
 SERIES_DAY = [*SERIES, "obs_date"]
 ARRIVAL = ["file_date", "line_id"]
+DELIVERY = [*ARRIVAL, *SERIES, "utc", "value"]
 BY_DAY = ["obs_date"]
 
 
@@ -57,7 +58,7 @@ def dated(readings: DataFrame) -> DataFrame:
 
 def without_repeats(readings: DataFrame) -> DataFrame:
     """The first measured reading to arrive for each series and time."""
-    return first_per_key(measured(readings).select(*ARRIVAL, *SERIES, "utc", "value"), [*SERIES, "utc"], ARRIVAL)
+    return first_per_key_in_bulk(measured(readings).select(*DELIVERY), [*SERIES, "utc"], ARRIVAL)
 
 
 def daily_coverage(readings: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

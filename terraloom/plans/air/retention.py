@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from terraloom.jobs import DEFAULT_RUN_DATE, job
 from terraloom.operators.joins import skew_safe_join
-from terraloom.operators.loading import Retention, day_digests, load_and_prune, not_yet_stored, on_days_of
-from terraloom.plans.air.readings import BY_DAY, SERIES, dated, read_readings, without_repeats
+from terraloom.operators.loading import (
+    Retention,
+    day_digests,
+    likely_matches,
+    load_and_prune,
+    not_yet_stored,
+    on_days_of,
+)
+from terraloom.plans.air.readings import BY_DAY, DELIVERY, SERIES, dated, read_readings, without_repeats
 from terraloom.scratch import stage
 from terraloom.sources.outputs import Outputs
 from terraloom.sources.tables import Table
@@ -22,7 +29,8 @@ RECENT_SCHEMA = """
 def _arrivals(readings: DataFrame, is_offered: Column, stored: Table) -> DataFrame:
     """The offered readings that the table lacks and no earlier dump had, even one that has been pruned since."""
     key = [*SERIES, "utc"]
-    all_copies = skew_safe_join(readings, stage(readings.where(is_offered).select(*key).distinct()), key, "left_semi")
+    offered = stage(readings.where(is_offered).select(*key).distinct())
+    all_copies = stage(skew_safe_join(likely_matches(readings.select(*DELIVERY), offered), offered, key, "left_semi"))
     return not_yet_stored(dated(without_repeats(all_copies).where(is_offered)), stored, key)
 
 

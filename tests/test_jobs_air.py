@@ -1,8 +1,13 @@
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.loading import on_days
 from terraloom.operators.ranking import top_rows
 from terraloom.plans.air.history import air_backfill_tally, air_history_load
+from terraloom.plans.air.readings import dated
 from terraloom.plans.air.retention import air_history_retention, air_make_room
 from terraloom.sources.outputs import Outputs
 from tests.awkward_rows import NOON, numbered, reading
@@ -115,3 +120,31 @@ def test_retention_finds_its_contenders_without_a_shuffle(spark, make_data, monk
     kept = air_history_retention(spark, data_dir, max_rows=3)
     assert {row.utc for row in kept.collect()} == set(times[:3])
     assert ranked == [(3, False)]
+
+
+@pytest.mark.parametrize("n_stations", [600, 2400])
+def test_the_tasks_that_remove_repeats_do_not_grow_with_the_archive(spark, make_data, out_dir, monkeypatch, n_stations):
+    def note_and_date(distinct):
+        task_sizes.extend(size for _, size in distinct.groupBy(F.spark_partition_id()).count().collect())
+        return dated(distinct)
+
+    monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 200)
+    monkeypatch.setattr("terraloom.plans.air.retention.dated", note_and_date)
+    task_sizes, rows = [], [reading(f"S{n}", NOON, value) for value in (1.0, 2.0) for n in range(n_stations)]
+    run = Run.of(air_history_retention, spark, make_data(air_readings=numbered(rows, "line_id")), out_dir)
+    assert run.values("value") == [1.0] * n_stations
+    assert sum(task_sizes) == n_stations and max(task_sizes) <= 200
+
+
+def test_a_new_dump_is_joined_with_little_more_than_its_own_copies(spark, make_data, out_dir, monkeypatch):
+    def note_and_join(rows, *arguments):
+        joined.append(rows.count())
+        return skew_safe_join(rows, *arguments)
+
+    monkeypatch.setattr("terraloom.plans.air.retention.skew_safe_join", note_and_join)
+    joined, rows = [], [reading(f"S{n}", NOON, 1.0) for n in range(1000)]
+    air_history_retention(spark, make_data(air_readings=numbered(rows, "line_id")), out_dir)
+    rows += [reading(name, NOON, 2.0, file_date=date(2017, 12, 31)) for name in ("S7", "Fresh")]
+    run = Run.of(air_history_retention, spark, make_data(air_readings=numbered(rows, "line_id")), out_dir)
+    assert run.values("location", value=2.0) == ["Fresh"] and run.result.num_rows == 1001
+    assert len(joined) == 1 and 3 <= joined[0] < 30

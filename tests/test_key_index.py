@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.operators.dedupe import first_per_key
-from terraloom.operators.loading import delete_keys, insert_new, keys_lacking, not_in_index, shared_days
+from terraloom.operators.dedupe import first_per_key, first_per_key_in_bulk
+from terraloom.operators.loading import delete_keys, insert_new, keys_lacking, likely_matches, not_in_index, shared_days
 from terraloom.sources.indexed_tables import IndexedTable
 from terraloom.sources.tables import FILE, Table
 from tests.building import final_plan, frame
@@ -102,3 +102,20 @@ def test_rows_are_dealt_out_before_any_sort_and_need_no_further_shuffle_by_key(s
     assert len(chosen.collect()) == 100
     stages = final_plan(chosen).partition("== Initial Plan ==")[0].split("Exchange hashpartitioning")
     assert len(stages) == 3 and "Sort" not in stages[-1]
+
+
+@pytest.mark.parametrize("n_copies, n_shuffles", [(100, 1), (2000, 2)])
+def test_bulk_rows_are_dealt_out_first_only_if_one_key_would_overload_a_task(spark, monkeypatch, n_copies, n_shuffles):
+    monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 1000)
+    copies = rows(spark, 3000, 3000 + n_copies).withColumn("key", F.lit(None).cast("string"))
+    chosen = first_per_key_in_bulk(copies.union(rows(spark, 0, 3000)), ["key"], ["number"])
+    assert sorted(row.number for row in chosen.collect()) == list(range(3001))
+    assert final_plan(chosen).partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == n_shuffles
+
+
+def test_likely_matches_hold_every_match_and_few_others(spark):
+    archive, keys = rows(spark, 0, 100_000), rows(spark, 0, 40_000).select("key")
+    passed = set(likely_matches(archive, keys).toArrow()["number"].to_pylist())
+    assert passed >= set(range(40_000)) and len(passed) < 41_000
+    assert likely_matches(archive, keys.limit(0)).count() == 0
+    assert likely_matches(archive, keys, most_filter_bytes=1000).count() == 100_000
