Shuffle the first load of air_history_load only once

Symptom: A first load into an indexed table shuffled, sorted and deduplicated all its rows twice.
Evidence: On 4.0 M readings the extra round took 14 CPU seconds and a 380 MB shuffle to remove 0.3 % of the rows. It only guards against a key with very many copies.
Fix: The pass that counts the rows now also looks for such a key. Without one, the rows go straight to the tasks that write them; with one, and in later loads, they are dealt out as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1949 -> 1058 s, shuffle 7.81 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.46 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8205 -> 6202 s, shuffle 47.46 -> 22.46 GB, spill 20.25 -> 18.82 GB, read 22.79 -> 23.59 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 1579 -> 1467 s, shuffle 7.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.39 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -19,6 +19,17 @@ def sorting_tasks(n_rows: int, multiple_of: int) -> int | None:
     return multiple_of * math.ceil(n_rows / (multiple_of * SORTED_ROWS_PER_TASK))
 
 
+def _slot_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.pmod(F.xxhash64(*key), _KEY_SLOTS)).count()
+
+
+def size_and_skew(rows: DataFrame, key: Sequence[str]) -> tuple[int, bool]:
+    """The number of rows, and whether the copies of some key would add over a hundredth to a full sorting task."""
+    counts = [slot["count"] for slot in _slot_counts(rows, key).collect()]
+    surplus = max(counts, default=0) - sum(counts) / _KEY_SLOTS
+    return sum(counts), surplus > SORTED_ROWS_PER_TASK / 100
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     # This aggregate sorts by its keys. With a hash in front, most comparisons end at that one number.
@@ -44,8 +55,7 @@ def first_per_key_in_bulk(rows: DataFrame, key: Sequence[str], order: Sequence[s
     The rows are counted at once, so they should be cheap to read twice. They then go straight to the task of their
     key, unless a key may have more copies than one task should take.
     """
-    slots = rows.groupBy(F.pmod(F.xxhash64(*key), _KEY_SLOTS)).count()
-    n_rows, fullest = slots.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_rows, fullest = _slot_counts(rows, key).agg(F.sum("count"), F.max("count")).fillna(0).first()
     n_tasks = sorting_tasks(n_rows, multiple_of=rows.sparkSession.sparkContext.defaultParallelism)
     if n_tasks and fullest <= SORTED_ROWS_PER_TASK:
         return first_per_key(rows.repartition(n_tasks, *key), key, order)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
 from terraloom.operators.bloom import KEYS_PER_WORD, BloomFilters
-from terraloom.operators.dedupe import first_per_key
+from terraloom.operators.dedupe import first_per_key, size_and_skew
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
@@ -158,10 +158,14 @@ def insert_new(
     table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
 ) -> int:
     """Append the `first_unseen` rows, creating the table if it is absent. Returns their number."""
-    if isinstance(table, IndexedTable):
-        sized = table.sized_for(rows.count())
+    if not isinstance(table, IndexedTable):
+        return table.append(first_unseen(rows, table, key, order, day))
+    # Only a first load is sure to move all its rows, which makes it worth learning that they need no dealing out.
+    n_rows, may_be_skewed = (rows.count(), True) if table.exists() else size_and_skew(rows, key)
+    sized = table.sized_for(n_rows)
+    if may_be_skewed:
         return sized.append(first_unseen(rows, table, key, order, day, sized.n_tasks))
-    return table.append(first_unseen(rows, table, key, order, day))
+    return sized.append(first_unseen(rows.repartition(sized.n_writers(), *key), table, key, order, day))
 
 
 def _without_keys(table: Table, keys: DataFrame) -> tuple[int, DataFrame, DataFrame]:

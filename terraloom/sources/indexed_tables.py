@@ -55,6 +55,10 @@ class IndexedTable(Table):
         sized.n_tasks = sorting_tasks(n_rows, multiple_of=self._buckets_of_write("added"))
         return sized
 
+    def n_writers(self, kind: str = "added") -> int:
+        """The tasks of the next write. Rows already in that many partitions by the key aren't shuffled again."""
+        return self.n_tasks or self._buckets_of_write(kind)
+
     def n_buckets(self) -> int | None:
         """That of the stored rows; None unless all of them are indexed alike and by this key."""
         files = (Location(self.spark, f"{folder}/{_LAYOUT}") for folder in self.folders())
@@ -99,7 +103,7 @@ class IndexedTable(Table):
         return (kind != "full" and self.n_buckets()) or self._wanted_buckets
 
     def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
-        return rows.repartition(self.n_tasks or self._buckets_of_write(kind), *self.key)
+        return rows.repartition(self.n_writers(kind), *self.key)
 
     def _save(self, writer: DataFrameWriter, folder: str, kind: str) -> None:
         n_buckets, name = self._buckets_of_write(kind), f"terraloom_{uuid.uuid4().hex}"

@@ -97,6 +97,35 @@ def test_a_large_load_shares_each_bucket_among_tasks(spark, out_dir, monkeypatch
     assert sorted(table.read_buckets().toArrow()["number"].to_pylist()) == list(range(7000))
 
 
+@pytest.mark.parametrize("n_keys, n_copies, n_shuffles", [(500, 3, 1), (6000, 3, 1), (6000, 1500, 2)])
+def test_a_first_load_shuffles_its_rows_once_unless_a_key_has_many_copies(
+    spark, out_dir, monkeypatch, n_keys, n_copies, n_shuffles
+):
+    def note_and_save(self, writer, *arguments):
+        plans.append(final_plan(writer._df))
+        save(self, writer, *arguments)
+
+    plans, save = [], IndexedTable._save
+    monkeypatch.setattr(IndexedTable, "_save", note_and_save)
+    monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 1000)
+    table = IndexedTable(spark, out_dir, SCHEMA, ["key"], "day", 2)
+    copies = rows(spark, 1, 1 + n_copies).withColumns({"key": F.lit("k0"), "day": F.lit(date(2017, 1, 1))})
+    assert insert_new(table, copies.union(rows(spark, 0, n_keys)), ["key"], ["number"]) == n_keys
+    assert sorted(table.read_buckets().toArrow()["number"].to_pylist()) == list(range(n_keys))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [n_shuffles]
+
+
+@pytest.mark.parametrize(
+    "offered, kept",
+    [([], []), ([(None, 2), (None, 1), ("", 3), ("", 3), ("k", 4), ("k", None)], [(None, 1), ("", 3), ("k", None)])],
+)
+def test_a_first_load_takes_no_rows_null_keys_and_rows_that_come_twice(spark, out_dir, offered, kept):
+    table = IndexedTable(spark, out_dir, SCHEMA, ["key"], "day", 2)
+    dated = frame(spark, [(key, date(2017, 1, 1), number) for key, number in offered], SCHEMA)
+    assert insert_new(table, dated, ["key"], ["number"]) == len(kept) and table.n_buckets() == 2
+    assert_same_rows(table.read().select("key", "number"), kept)
+
+
 def test_rows_are_dealt_out_before_any_sort_and_need_no_further_shuffle_by_key(spark):
     chosen = first_per_key(rows(spark, 0, 100), ["key"], ["number"], n_tasks=6).repartition(6, "key")
     assert len(chosen.collect()) == 100
