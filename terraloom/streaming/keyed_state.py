Let stations share state keys in stream_reporting_sessions

Symptom: Over half of the stream's CPU went to Python, although a station has only a few dozen spans to merge in a batch.
Evidence: On 4.0 M readings of 4,663 stations, Python took 29 of 54 CPU seconds, mostly in the stateful step, where Spark builds several pandas frames for every key in every batch.
Fix: Stations share 32 state keys for each shuffle partition, with their sessions as typed rows. The number is kept beside the checkpoint, so a restart may use other settings. Checkpoints with a key per station can't be resumed; start in a new output folder.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1181 -> 876 s, shuffle 1.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4285 -> 2480 s, shuffle 8.48 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1210 -> 907 s, shuffle 1.52 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,8 +5,11 @@ timer frees a key's state once the watermark is that far past the last time that
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -17,6 +20,9 @@ from terraloom.operators.sliding import own_limits, tightest_limits
 
 FOUND, WITHDRAWN, PASSED_ON = "found", "withdrawn", "passed on"
 _READING = np.dtype([("line_id", "<i8"), ("time", "<i8"), ("value", "<f8"), ("series", "<i4"), ("outlier", "?")])
+# A location, the first and last time of some of its readings that have no gap between them, and their number.
+Span = tuple[str, int, int, int]
+_SPAN_COLUMNS = ("location", "time_min", "time_max", "time_count")
 
 
 def _due_ms(time: int) -> int:
@@ -38,33 +44,42 @@ def collapse_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 @dataclass(frozen=True)
 class SessionTracker:
-    """A location's state is its sessions that can still change, as rows of (first, last, n_rows)."""
+    """A key is a shard of locations. Its state is their sessions that can still change."""
 
     gap: int
     delay: int
-    state_schema = "sessions binary"
+    state_schema = "sessions array<struct<location: string, first: bigint, last: bigint, n_rows: bigint>>"
     output_schema = "location string, first bigint, last bigint, n_rows bigint, removed boolean"
 
-    def merged(self, spans: np.ndarray) -> np.ndarray:
-        firsts, lasts, counts = spans[np.argsort(spans[:, 0])].T
-        opens = np.flatnonzero(np.append(True, firsts[1:] - np.maximum.accumulate(lasts)[:-1] > self.gap))
-        return np.stack([firsts[opens], np.maximum.reduceat(lasts, opens), np.add.reduceat(counts, opens)], axis=1)
+    def merged(self, spans: Iterable[Span]) -> list[Span]:
+        """The sessions that some spans of one location add up to."""
+        (location, first, last, n_rows), *later = sorted(spans)
+        sessions = []
+        for _, start, end, count in later:
+            if start - last > self.gap:
+                sessions.append((location, first, last, n_rows))
+                first, n_rows = start, 0
+            last, n_rows = max(last, end), n_rows + count
+        return [*sessions, (location, first, last, n_rows)]
 
     def update(self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = sessions = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
+        known = sessions = set(map(tuple, state.get[0] if state.exists else ()))
         if not state.hasTimedOut:
-            for frame in frames:
-                spans = frame[["time_min", "time_max", "time_count"]].to_numpy(np.int64)
-                sessions = self.merged(np.concatenate([sessions, spans]))
-            before, firsts = set(map(tuple, known.tolist())), set(sessions[:, 0].tolist())
-            changes = [(*key, *session, False) for session in sessions.tolist() if tuple(session) not in before]
-            changes += [(*key, *session, True) for session in before if session[0] not in firsts]
-            yield pd.DataFrame(changes, columns=["location", "first", "last", "n_rows", "removed"])
-        reach = self.gap + self.delay
-        still_open = sessions[[_due_ms(last + reach) >= state.getCurrentWatermarkMs() for last in sessions[:, 1]]]
-        if len(still_open):
-            state.update((still_open.tobytes(),))
-            _wake_after(state, still_open[0, 1] + reach)
+            arrived = (zip(*(frame[name].tolist() for name in _SPAN_COLUMNS)) for frame in frames)
+            by_location: dict[str, list[Span]] = defaultdict(list)
+            for spans in chain([known], arrived):
+                for location, own in groupby(sorted(spans, key=itemgetter(0)), itemgetter(0)):
+                    by_location[location] = self.merged([*by_location[location], *own])
+            sessions = set(chain.from_iterable(by_location.values()))
+            starts = {session[:2] for session in sessions}
+            changes = [(*session, False) for session in sessions - known]
+            changes += [(*session, True) for session in known if session[:2] not in starts]
+            yield pd.DataFrame(sorted(changes), columns=["location", "first", "last", "n_rows", "removed"])
+        reach, watermark = self.gap + self.delay, state.getCurrentWatermarkMs()
+        still_open = sorted(session for session in sessions if _due_ms(session[2] + reach) >= watermark)
+        if still_open:
+            state.update((still_open,))
+            _wake_after(state, min(last for _, _, last, _ in still_open) + reach)
         else:
             state.remove()
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terraloom.filesystem import Location
 from terraloom.functions.dates import epoch_micros, instant_at, micros
 from terraloom.functions.numbers import floor_div
 from terraloom.jobs import job
@@ -16,6 +17,8 @@ from terraloom.streaming.keyed_table import KeyedTable
 
 SESSION_SCHEMA = "location string, first_utc timestamp_ntz, last_utc timestamp_ntz, n_rows bigint"
 SLOT_SCHEMA = "location string, file_date date, time_min bigint, time_max bigint, time_count bigint"
+# A key costs milliseconds however few its rows, so stations share keys. This many a partition keep the tasks even.
+SHARDS_PER_PARTITION = 32
 
 
 class Sessions(Follower):
@@ -33,6 +36,15 @@ class Sessions(Follower):
         self.tracker = SessionTracker(micros(max_gap), micros(timedelta(days=MAX_DELAY_DAYS)))
         self.sessions = KeyedTable(outputs, self.name, SESSION_SCHEMA, ["location", "first_utc"])
 
+    def _n_shards(self) -> int:
+        """The number of state keys. Like the state's partitions, it follows the session of the first run and stays."""
+        spark, marks = self.outputs.spark, f"{self.outputs.folder}/checkpoints/{self.name}_shards"
+        if recorded := Location(spark, marks).children():
+            return int(recorded[0])
+        n_shards = SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        Location(spark, f"{marks}/{n_shards}").create("")
+        return n_shards
+
     def accepts(self) -> Column:
         return is_timely() & F.col("location").isNotNull()
 
@@ -40,7 +52,8 @@ class Sessions(Follower):
         timed = readings.where(self.accepts()).select("location", "file_date", epoch_micros("utc").alias("time"))
         # No gap fits inside a slot as long as the gap itself, so even the busiest station sends on only a few rows.
         slots = timed.withColumn("slot", floor_div("time", self.tracker.gap)).mapInArrow(collapse_slots, SLOT_SCHEMA)
-        changes = with_keyed_state(slots, ["location"], self.tracker, self.late_file_days)
+        sharded = slots.withColumn("shard", F.pmod(F.xxhash64("location"), self._n_shards()))
+        changes = with_keyed_state(sharded, ["shard"], self.tracker, self.late_file_days)
         return changes.withColumns({"first_utc": instant_at("first"), "last_utc": instant_at("last")})
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:

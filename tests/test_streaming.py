@@ -16,7 +16,7 @@ from terraloom.streaming.hourly_means import HourlyMeans
 from terraloom.streaming.ingest import Ingest, stream_air_ingest
 from terraloom.streaming.latest import LatestObservations
 from terraloom.streaming.outliers import Outliers
-from terraloom.streaming.sessions import Sessions
+from terraloom.streaming.sessions import Sessions, stream_reporting_sessions
 from terraloom.streaming.settled_days import SettledDays
 from tests.awkward_rows import numbered, reading
 from tests.building import arrow_table, reports
@@ -190,6 +190,38 @@ def test_many_series_share_their_keys_but_not_their_windows(spark, make_data, tm
     assert_matches_sql(outliers.result(), "stream_window_outliers", make_data(air_readings=rows))
 
 
+def test_stations_share_their_keys_but_not_their_sessions_and_keep_them_after_a_restart(
+    spark, make_data, tmp_path, out_dir, configure
+):
+    apart = [delivered(1, f"Station\0{at}", hour, 1.0) for at in range(2000) for hour in (5, 29)]
+    uniting = [delivered(3, f"Station\0{at}", 17, 1.0) for at in range(0, 2000, 2)]
+    rows = numbered([*apart, *uniting], "line_id")
+    for day, n_partitions in zip(FILE_DATES, ("4", "7")):
+        configure("spark.sql.shuffle.partitions", n_partitions)
+        sessions = Sessions(Outputs(spark, out_dir), timedelta(hours=12))
+        sessions.catch_up(drop_files(tmp_path / "in", [day], rows))
+    assert sessions.result().count() == 3000
+    assert_matches_sql(sessions.result(), "stream_reporting_sessions", make_data(air_readings=rows))
+    assert all(batch["state_keys"] < 200 for batch in reports(out_dir, "reporting_sessions_progress"))
+
+
+def test_a_timer_frees_only_the_closed_sessions_of_a_shared_key(spark, make_data, out_dir):
+    closed = [delivered(1, f"Closed {at}", 5, 1.0) for at in range(2000)]
+    ongoing = [delivered(day, f"Ongoing {at}", 2300 + day, 1.0) for day in (100, 101, 102) for at in range(20)]
+    data_dir = make_data(air_readings=numbered([*closed, *ongoing], "line_id"))
+    sessions = stream_reporting_sessions(spark, data_dir, out_dir, days_per_batch=2)
+    assert_matches_sql(sessions, "stream_reporting_sessions", data_dir)
+    assert reports(out_dir, "reporting_sessions_progress")[-1]["state_keys"] <= 20
+
+
+@pytest.mark.parametrize("name", ["stream_reporting_sessions"])
+def test_a_batch_of_refused_rows_blank_names_and_rows_that_come_twice(spark, make_data, out_dir, name):
+    timeless = delivered(0, "Timeless", 0, 1.0) | {"utc": None}
+    rows = numbered([timeless, *(delivered(1, location, 5, 1.0) for location in (None, "", " ", "a", "A"))], "line_id")
+    data_dir = make_data(air_readings=rows * 2)
+    assert_matches_sql(FOLLOWERS[name](Outputs(spark, out_dir)).replay(data_dir, days_per_batch=1), name, data_dir)
+
+
 def test_only_the_largest_series_leave_a_full_key(spark, make_data, tmp_path, out_dir, monkeypatch):
     monkeypatch.setattr("terraloom.streaming.outliers.N_SHARDS", 1)
     outliers = Outliers(Outputs(spark, out_dir), most_state_rows=50)
