@@ -19,34 +19,57 @@ def sorting_tasks(n_rows: int, multiple_of: int) -> int | None:
     return multiple_of * math.ceil(n_rows / (multiple_of * SORTED_ROWS_PER_TASK))
 
 
+def key_slot(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), _KEY_SLOTS)
+
+
 def _slot_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(F.pmod(F.xxhash64(*key), _KEY_SLOTS)).count()
+    return rows.groupBy(key_slot(key)).count()
+
+
+def is_skewed(slot_counts: Sequence[int]) -> bool:
+    """Whether, by the rows in each `key_slot`, some key's copies would add over a hundredth to a full sorting task."""
+    return max(slot_counts, default=0) - sum(slot_counts) / _KEY_SLOTS > SORTED_ROWS_PER_TASK / 100
 
 
 def size_and_skew(rows: DataFrame, key: Sequence[str]) -> tuple[int, bool]:
-    """The number of rows, and whether the copies of some key would add over a hundredth to a full sorting task."""
+    """The number of rows, and whether their key `is_skewed`."""
     counts = [slot["count"] for slot in _slot_counts(rows, key).collect()]
-    surplus = max(counts, default=0) - sum(counts) / _KEY_SLOTS
-    return sum(counts), surplus > SORTED_ROWS_PER_TASK / 100
+    return sum(counts), is_skewed(counts)
+
+
+def partitioned_by_key(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """The rows in the session's shuffle partitions, which merge if they are small, or in as many more as they need."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows <= n_partitions * SORTED_ROWS_PER_TASK:
+        return rows.repartition(*key)
+    return rows.repartition(sorting_tasks(n_rows, multiple_of=n_partitions), *key)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column], sort_by: Sequence[str] = ()
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
+    leading = [name for name in sort_by if name in key]
     # This aggregate sorts by its keys. With a hash in front, most comparisons end at that one number.
-    chosen = rows.groupBy(F.xxhash64(*key), *key).agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen"))
+    groups = rows.groupBy(*leading, F.xxhash64(*key), *(name for name in key if name not in leading))
+    chosen = groups.agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen"))
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], n_tasks: int | None = None, sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Each key's first row by the `order` columns.
 
     A task sorts all the rows it scans, unless `n_tasks` is given. Then they are dealt out evenly to that many tasks,
-    even the copies of one key, and the result is partitioned as by `repartition(n_tasks, *key)`.
+    even the copies of one key, and the result is partitioned as by `repartition(n_tasks, *key)`. If `sort_by` names
+    columns of the key, sorting the result's partitions by them takes no further sort.
     """
     if n_tasks:
         dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*order), n_tasks)).repartition(n_tasks, *key, "_share")
         rows = _one_per_key(dealt, [*key, "_share"], order, F.min_by).drop("_share").repartition(n_tasks, *key)
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, F.min_by, sort_by)
 
 
 def first_per_key_in_bulk(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

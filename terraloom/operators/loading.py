@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions.dates import day_of
 from terraloom.operators.bloom import KEYS_PER_WORD, BloomFilters
-from terraloom.operators.dedupe import first_per_key, size_and_skew
+from terraloom.operators.dedupe import first_per_key, partitioned_by_key, size_and_skew
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.ranking import top_rows
 from terraloom.scratch import stage
@@ -133,33 +133,49 @@ def first_unseen(
     order: Sequence[str],
     day: str | Column | None = None,
     n_tasks: int | None = None,
+    n_unskewed: int | None = None,
 ) -> DataFrame:
     """The first row by `order` of each key that the table lacks.
 
     An index on the key is used if the table has one. Otherwise the stored keys compete with the rows and always
     win, so one shuffle removes both kinds of repeats. If equal keys imply equal dates in a column, give its name,
     or a ready `on_days` filter, as `day`: only the rows' own days of the table are read. `n_tasks` is that of
-    `first_per_key`.
+    `first_per_key`. If no key has many copies, give the number of rows as `n_unskewed`: they then go straight to
+    the tasks of their keys, and are sorted only there.
     """
+
+    def first_of(contenders: DataFrame, ranking: Sequence[str]) -> DataFrame:
+        if n_unskewed:
+            contenders = partitioned_by_key(contenders, key, n_unskewed)
+        return first_per_key(contenders, key, ranking, n_tasks, table.sort_by)
+
     if not table.exists():
-        return first_per_key(rows, key, order, n_tasks)
+        return first_of(rows, order)
     if isinstance(table, IndexedTable) and table.key == list(key) and table.n_buckets():
-        return first_per_key(not_in_index(rows, table), key, order, n_tasks)
+        return first_of(not_in_index(rows, table), order)
     stored = table.read()
     if day is not None:
         stored = stored.where(on_days_of(rows, day) if isinstance(day, str) else day)
     contenders = rows.withColumn("_is_new", F.lit(True)).unionByName(
         stored.select(*key, F.lit(False).alias("_is_new")), allowMissingColumns=True
     )
-    return first_per_key(contenders, key, ["_is_new", *order], n_tasks).where("_is_new").drop("_is_new")
+    return first_of(contenders, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
 def insert_new(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: str | Column | None = None
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    day: str | Column | None = None,
+    n_unskewed: int | None = None,
 ) -> int:
-    """Append the `first_unseen` rows, creating the table if it is absent. Returns their number."""
+    """Append the `first_unseen` rows, creating the table if it is absent. Returns their number.
+
+    A load into an indexed table counts its rows itself, and needs no `n_unskewed`.
+    """
     if not isinstance(table, IndexedTable):
-        return table.append(first_unseen(rows, table, key, order, day))
+        return table.append(first_unseen(rows, table, key, order, day, n_unskewed=n_unskewed))
     # Only a first load is sure to move all its rows, which makes it worth learning that they need no dealing out.
     n_rows, may_be_skewed = (rows.count(), True) if table.exists() else size_and_skew(rows, key)
     sized = table.sized_for(n_rows)

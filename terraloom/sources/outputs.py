@@ -39,8 +39,10 @@ class Outputs:
         schema: str | StructType | None = None,
         split_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, split_by=split_by, cluster_by=cluster_by)
+        path = f"{self.folder}/{name}"
+        return Table(self.spark, path, schema, split_by=split_by, cluster_by=cluster_by, sort_by=sort_by)
 
     def indexed_table(self, name: str, schema: str, key: Sequence[str], day: str) -> IndexedTable:
         return IndexedTable(self.spark, f"{self.folder}/{name}", schema, key, day)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terraloom.functions.dates import day_of
 from terraloom.functions.numbers import is_finite
 from terraloom.jobs import job
+from terraloom.operators.dedupe import is_skewed, key_slot
 from terraloom.operators.loading import insert_new, on_days
 from terraloom.plans.air.history import storable
 from terraloom.plans.air.readings import ARRIVAL, BY_DAY, OBSERVATION
@@ -16,6 +17,18 @@ from terraloom.streaming.follower import Follower
 LIVE_HISTORY_SCHEMA = """
     location string, city string, country string, parameter string, utc timestamp_ntz, value double,
     latitude double, longitude double, file_date date, obs_date date"""
+# The day follows from the time. With it in the key, the sort that finds repeats also orders the table's files.
+DATED_OBSERVATION = [*BY_DAY, *OBSERVATION]
+
+
+def _tally(batch: DataFrame) -> tuple[dict[int, int], int, bool]:
+    """In one pass: the accepted rows by their day since 1970, the refused rows, and whether the key `is_skewed`."""
+    accepted_day = F.when(F.col("accepted"), F.unix_date(day_of("utc")))
+    placed = batch.select(accepted_day.alias("day"), key_slot(OBSERVATION).alias("slot"))
+    counts = placed.groupingSets([["day"], ["slot"]], "day", "slot").count().collect()
+    by_day = {day: count for day, slot, count in counts if slot is None}
+    n_refused = by_day.pop(None, 0)
+    return by_day, n_refused, is_skewed([count for _, slot, count in counts if slot is not None])
 
 
 class Ingest(Follower):
@@ -23,7 +36,7 @@ class Ingest(Follower):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.history = outputs.table(self.name, LIVE_HISTORY_SCHEMA, cluster_by=BY_DAY)
+        self.history = outputs.table(self.name, LIVE_HISTORY_SCHEMA, sort_by=BY_DAY)
 
     def accepts(self) -> Column:
         return is_timely() & is_finite("latitude", "longitude")
@@ -32,11 +45,12 @@ class Ingest(Follower):
         return readings.withColumn("accepted", self.accepts())
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        accepted_days = F.collect_set(F.when(F.col("accepted"), F.unix_date(day_of("utc"))))
-        n_rows, n_accepted, days = batch.agg(F.count("*"), F.count_if("accepted"), accepted_days).first()
+        by_day, n_refused, skewed = _tally(batch)
+        n_accepted, days = sum(by_day.values()), on_days(by_day, "obs_date")
         accepted = storable(batch.where("accepted")).select("line_id", *self.history.schema.names)
-        new = insert_new(self.history, accepted, OBSERVATION, ARRIVAL, day=on_days(days, "obs_date"))
-        self.outputs.report(self.name, batch=batch_id, accepted=n_accepted, refused=n_rows - n_accepted, new=new)
+        n_unskewed = None if skewed else n_accepted
+        new = insert_new(self.history, accepted, DATED_OBSERVATION, ARRIVAL, day=days, n_unskewed=n_unskewed)
+        self.outputs.report(self.name, batch=batch_id, accepted=n_accepted, refused=n_refused, new=new)
 
     def result(self) -> DataFrame:
         return self.history.read().drop("obs_date")

@@ -1,6 +1,7 @@
 """Streams that stop, resume and receive late rows."""
 
 import os
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from terraloom.sources.inputs import SCHEMAS
 from terraloom.sources.outputs import Outputs
+from terraloom.sources.tables import Table
 from terraloom.streaming.coverage import Coverage
 from terraloom.streaming.daily_files import DailyFiles
 from terraloom.streaming.hourly_means import HourlyMeans
@@ -19,7 +21,7 @@ from terraloom.streaming.outliers import Outliers
 from terraloom.streaming.sessions import Sessions, stream_reporting_sessions
 from terraloom.streaming.settled_days import SettledDays
 from tests.awkward_rows import numbered, reading
-from tests.building import arrow_table, reports
+from tests.building import arrow_table, final_plan, reports
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 
 START = datetime(2017, 12, 1)
@@ -102,6 +104,28 @@ def test_a_file_delivered_twice_adds_nothing(spark, tmp_path, out_dir):
     ]
 
 
+@pytest.mark.parametrize("n_copies, n_tasks, n_sorts", [(2, 16, 1), (500, 8, 2)])
+def test_an_ingested_batch_is_shuffled_once_and_many_copies_collapse_before_that(
+    spark, make_data, out_dir, monkeypatch, n_copies, n_tasks, n_sorts
+):
+    def note_and_save(writer, folder, kind):
+        plans.append(final_plan(writer._df))
+        Table._save(ingest.history, writer, folder, kind)
+
+    ingest, plans = Ingest(Outputs(spark, out_dir)), []
+    monkeypatch.setattr(ingest.history, "_save", note_and_save)
+    monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 1000)
+    hours = [(day, 24 * day + hour) for day in (1, 2) for hour in range(-12, 18)]
+    rows = [delivered(day, f"Station {at}", hour, day) for day, hour in hours for at in range(300)]
+    rows += [delivered(day, "Stuck", 24, value) for day in (1, 2) for value in range(n_copies)]
+    data_dir = make_data(air_readings=numbered(rows, "line_id"))
+    assert_matches_sql(ingest.replay(data_dir, days_per_batch=1), "stream_air_ingest", data_dir)
+    assert [re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) for plan in plans] == [[str(n_tasks)]] * 2
+    assert [plan.count("Sort [") for plan in plans] == [n_sorts] * 2
+    files = [pq.read_table(path)["obs_date"].to_pylist() for path in Path(ingest.history.path).rglob("part-*")]
+    assert files and all(days == sorted(days) for days in files)
+
+
 def test_a_replay_keeps_the_order_of_days_and_picks_up_newly_archived_ones(spark, make_data, out_dir):
     earlier = [row for row in READINGS if row["file_date"] <= FILE_DATES[1]]
     for rows in (earlier, READINGS):
@@ -214,7 +238,7 @@ def test_a_timer_frees_only_the_closed_sessions_of_a_shared_key(spark, make_data
     assert reports(out_dir, "reporting_sessions_progress")[-1]["state_keys"] <= 20
 
 
-@pytest.mark.parametrize("name", ["stream_reporting_sessions"])
+@pytest.mark.parametrize("name", ["stream_air_ingest", "stream_reporting_sessions"])
 def test_a_batch_of_refused_rows_blank_names_and_rows_that_come_twice(spark, make_data, out_dir, name):
     timeless = delivered(0, "Timeless", 0, 1.0) | {"utc": None}
     rows = numbered([timeless, *(delivered(1, location, 5, 1.0) for location in (None, "", " ", "a", "A"))], "line_id")
