@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows take tens of times more room in a sort than in their files. The setting affects speed and memory only.
@@ -47,29 +47,44 @@ def partitioned_by_key(rows: DataFrame, key: Sequence[str], n_rows: int) -> Data
 
 
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column], sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[..., Column],
+    sort_by: Sequence[str] = (),
+    gathered: bool = False,
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     leading = [name for name in sort_by if name in key]
-    # This aggregate sorts by its keys. With a hash in front, most comparisons end at that one number.
-    groups = rows.groupBy(*leading, F.xxhash64(*key), *(name for name in key if name not in leading))
-    chosen = groups.agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen"))
+    # The rows are sorted by these. With a hash in front, most comparisons end at that one number.
+    group = [*leading, F.xxhash64(*key), *(name for name in key if name not in leading)]
+    if gathered:
+        # An aggregate would run twice in the same task, as a partial and a final step, and repack every row in both.
+        copies = Window.partitionBy(*group).orderBy(*map(F.asc if pick is F.min_by else F.desc, order))
+        return rows.withColumn("_copy_no", F.row_number().over(copies)).where(F.col("_copy_no") == 1).drop("_copy_no")
+    chosen = rows.groupBy(*group).agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen"))
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], n_tasks: int | None = None, sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    n_tasks: int | None = None,
+    sort_by: Sequence[str] = (),
+    gathered: bool = False,
 ) -> DataFrame:
     """Each key's first row by the `order` columns.
 
     A task sorts all the rows it scans, unless `n_tasks` is given. Then they are dealt out evenly to that many tasks,
     even the copies of one key, and the result is partitioned as by `repartition(n_tasks, *key)`. If `sort_by` names
-    columns of the key, sorting the result's partitions by them takes no further sort.
+    columns of the key, sorting the result's partitions by them takes no further sort. Rows that are partitioned by
+    the key already are `gathered`: they have no copies to collapse ahead of a shuffle, and take a single pass.
     """
     if n_tasks:
         dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*order), n_tasks)).repartition(n_tasks, *key, "_share")
         rows = _one_per_key(dealt, [*key, "_share"], order, F.min_by).drop("_share").repartition(n_tasks, *key)
-    return _one_per_key(rows, key, order, F.min_by, sort_by)
+    return _one_per_key(rows, key, order, F.min_by, sort_by, gathered)
 
 
 def first_per_key_in_bulk(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -134,20 +134,21 @@ def first_unseen(
     day: str | Column | None = None,
     n_tasks: int | None = None,
     n_unskewed: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """The first row by `order` of each key that the table lacks.
 
     An index on the key is used if the table has one. Otherwise the stored keys compete with the rows and always
     win, so one shuffle removes both kinds of repeats. If equal keys imply equal dates in a column, give its name,
-    or a ready `on_days` filter, as `day`: only the rows' own days of the table are read. `n_tasks` is that of
-    `first_per_key`. If no key has many copies, give the number of rows as `n_unskewed`: they then go straight to
-    the tasks of their keys, and are sorted only there.
+    or a ready `on_days` filter, as `day`: only the rows' own days of the table are read. `n_tasks` and `gathered`
+    are those of `first_per_key`. If no key has many copies, give the number of rows as `n_unskewed`: they then go
+    straight to the tasks of their keys, and are sorted only there.
     """
 
     def first_of(contenders: DataFrame, ranking: Sequence[str]) -> DataFrame:
         if n_unskewed:
             contenders = partitioned_by_key(contenders, key, n_unskewed)
-        return first_per_key(contenders, key, ranking, n_tasks, table.sort_by)
+        return first_per_key(contenders, key, ranking, n_tasks, table.sort_by, gathered or bool(n_unskewed))
 
     if not table.exists():
         return first_of(rows, order)
@@ -181,7 +182,7 @@ def insert_new(
     sized = table.sized_for(n_rows)
     if may_be_skewed:
         return sized.append(first_unseen(rows, table, key, order, day, sized.n_tasks))
-    return sized.append(first_unseen(rows.repartition(sized.n_writers(), *key), table, key, order, day))
+    return sized.append(first_unseen(rows.repartition(sized.n_writers(), *key), table, key, order, day, gathered=True))
 
 
 def _without_keys(table: Table, keys: DataFrame) -> tuple[int, DataFrame, DataFrame]:

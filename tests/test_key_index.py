@@ -133,6 +133,17 @@ def test_rows_are_dealt_out_before_any_sort_and_need_no_further_shuffle_by_key(s
     assert len(stages) == 3 and "Sort" not in stages[-1]
 
 
+@pytest.mark.parametrize(
+    "offered", [[], [(None, 2), (None, 1), ("", 3), ("", 3), ("k", 4), ("k", None), ("K", 6), ("K", 5)]]
+)
+def test_gathered_rows_take_one_pass_and_keep_the_same_copies(spark, offered):
+    copies = frame(spark, [(key, None, number) for key, number in offered], SCHEMA)
+    chosen = first_per_key(copies.repartition(3, "key"), ["key"], ["number"], gathered=True)
+    plan = final_plan(chosen)
+    assert "Aggregate" not in plan and plan.count("Exchange") <= 1 and plan.count("Sort [") <= 1
+    assert_same_rows(chosen, [tuple(row) for row in first_per_key(copies, ["key"], ["number"]).collect()])
+
+
 @pytest.mark.parametrize("n_copies, n_shuffles", [(100, 1), (2000, 2)])
 def test_bulk_rows_are_dealt_out_first_only_if_one_key_would_overload_a_task(spark, monkeypatch, n_copies, n_shuffles):
     monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 1000)

@@ -122,6 +122,7 @@ def test_an_ingested_batch_is_shuffled_once_and_many_copies_collapse_before_that
     assert_matches_sql(ingest.replay(data_dir, days_per_batch=1), "stream_air_ingest", data_dir)
     assert [re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) for plan in plans] == [[str(n_tasks)]] * 2
     assert [plan.count("Sort [") for plan in plans] == [n_sorts] * 2
+    assert [len(re.findall("SortAggregate|WindowGroupLimit", plan)) for plan in plans] == [n_sorts] * 2
     files = [pq.read_table(path)["obs_date"].to_pylist() for path in Path(ingest.history.path).rglob("part-*")]
     assert files and all(days == sorted(days) for days in files)
 
