@@ -19,6 +19,7 @@ LIVE_HISTORY_SCHEMA = """
     latitude double, longitude double, file_date date, obs_date date"""
 # The day follows from the time. With it in the key, the sort that finds repeats also orders the table's files.
 DATED_OBSERVATION = [*BY_DAY, *OBSERVATION]
+POSITION = ["latitude", "longitude"]
 
 
 def _tally(batch: DataFrame) -> tuple[dict[int, int], int, bool]:
@@ -39,10 +40,11 @@ class Ingest(Follower):
         self.history = outputs.table(self.name, LIVE_HISTORY_SCHEMA, sort_by=BY_DAY)
 
     def accepts(self) -> Column:
-        return is_timely() & is_finite("latitude", "longitude")
+        return is_timely() & is_finite(*POSITION)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.withColumn("accepted", self.accepts())
+        # Spark can't see which columns `handle_batch` uses, so all that are passed on get read and cached.
+        return readings.select(*ARRIVAL, *OBSERVATION, "value", *POSITION, self.accepts().alias("accepted"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         by_day, n_refused, skewed = _tally(batch)

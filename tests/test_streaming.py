@@ -127,6 +127,14 @@ def test_an_ingested_batch_is_shuffled_once_and_many_copies_collapse_before_that
     assert files and all(days == sorted(days) for days in files)
 
 
+def test_an_ingested_batch_reads_only_the_columns_that_the_history_needs(spark, tmp_path, out_dir, capsys):
+    stream = Ingest(Outputs(spark, out_dir)).follow(drop_files(tmp_path / "in", FILE_DATES[:1]))
+    stream.awaitTermination()
+    stream.explain()
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", capsys.readouterr().out)
+    assert "line_id" in scanned and "unit" not in scanned
+
+
 def test_a_replay_keeps_the_order_of_days_and_picks_up_newly_archived_ones(spark, make_data, out_dir):
     earlier = [row for row in READINGS if row["file_date"] <= FILE_DATES[1]]
     for rows in (earlier, READINGS):
