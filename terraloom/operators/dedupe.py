Build each id of a first air_history_load only once

Symptom: A first load formatted every unique_id twice: to count the rows and look for a key with many copies, then to store them.
Evidence: On 4.0 M readings the counting stage took 10.6 CPU seconds in the event log, against 17.1 for reading and shuffling the whole rows.
Fix: The count hashes the station, parameter and millisecond that an id is made of. Repeats are still found by the id itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1949 -> 1058 s, shuffle 7.81 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.46 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8205 -> 6202 s, shuffle 47.46 -> 22.46 GB, spill 20.25 -> 18.82 GB, read 22.79 -> 23.59 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 1579 -> 1467 s, shuffle 7.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.39 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terraloom.functions import ColumnOrName
+
 # Rows take tens of times more room in a sort than in their files. The setting affects speed and memory only.
 SORTED_ROWS_PER_TASK = 500_000
 # Rows are counted in this many slots, by the hash of their key. No key has more copies than its slot has rows.
@@ -19,11 +21,11 @@ def sorting_tasks(n_rows: int, multiple_of: int) -> int | None:
     return multiple_of * math.ceil(n_rows / (multiple_of * SORTED_ROWS_PER_TASK))
 
 
-def key_slot(key: Sequence[str]) -> Column:
+def key_slot(key: Sequence[ColumnOrName]) -> Column:
     return F.pmod(F.xxhash64(*key), _KEY_SLOTS)
 
 
-def _slot_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _slot_counts(rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
     return rows.groupBy(key_slot(key)).count()
 
 
@@ -32,7 +34,7 @@ def is_skewed(slot_counts: Sequence[int]) -> bool:
     return max(slot_counts, default=0) - sum(slot_counts) / _KEY_SLOTS > SORTED_ROWS_PER_TASK / 100
 
 
-def size_and_skew(rows: DataFrame, key: Sequence[str]) -> tuple[int, bool]:
+def size_and_skew(rows: DataFrame, key: Sequence[ColumnOrName]) -> tuple[int, bool]:
     """The number of rows, and whether their key `is_skewed`."""
     counts = [slot["count"] for slot in _slot_counts(rows, key).collect()]
     return sum(counts), is_skewed(counts)

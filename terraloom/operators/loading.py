@@ -8,6 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terraloom.functions import ColumnOrName
 from terraloom.functions.dates import day_of
 from terraloom.operators.bloom import KEYS_PER_WORD, BloomFilters
 from terraloom.operators.dedupe import first_per_key, partitioned_by_key, size_and_skew
@@ -170,15 +171,17 @@ def insert_new(
     order: Sequence[str],
     day: str | Column | None = None,
     n_unskewed: int | None = None,
+    key_parts: Sequence[ColumnOrName] = (),
 ) -> int:
     """Append the `first_unseen` rows, creating the table if it is absent. Returns their number.
 
-    A load into an indexed table counts its rows itself, and needs no `n_unskewed`.
+    A load into an indexed table counts its rows itself, and needs no `n_unskewed`. If its key is costly to build,
+    give what it is built from as `key_parts`, so that the count need not build it too. That affects speed only.
     """
     if not isinstance(table, IndexedTable):
         return table.append(first_unseen(rows, table, key, order, day, n_unskewed=n_unskewed))
     # Only a first load is sure to move all its rows, which makes it worth learning that they need no dealing out.
-    n_rows, may_be_skewed = (rows.count(), True) if table.exists() else size_and_skew(rows, key)
+    n_rows, may_be_skewed = (rows.count(), True) if table.exists() else size_and_skew(rows, key_parts or key)
     sized = table.sized_for(n_rows)
     if may_be_skewed:
         return sized.append(first_unseen(rows, table, key, order, day, sized.n_tasks))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terraloom.functions import ColumnOrName
-from terraloom.functions.dates import iso_millis_instant, iso_text
+from terraloom.functions.dates import epoch_millis, iso_millis_instant, iso_text
 from terraloom.functions.numbers import finite, is_finite
 from terraloom.functions.text import make_uid
 from terraloom.jobs import job
@@ -52,7 +52,8 @@ def load_history(readings: DataFrame, history: Table) -> int:
     """Add the observations that `history` lacks, and return their number."""
     unique_id = _unique_id(*STATION, "parameter", iso_text("utc", millis=True))
     observations = storable(readings).withColumn("unique_id", unique_id)
-    return insert_new(history, observations, ["unique_id"], ARRIVAL, day="obs_date")
+    id_parts = [*STATION, "parameter", epoch_millis("utc")]
+    return insert_new(history, observations, ["unique_id"], ARRIVAL, day="obs_date", key_parts=id_parts)
 
 
 @job

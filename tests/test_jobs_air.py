@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from terraloom.operators.dedupe import size_and_skew
 from terraloom.operators.joins import skew_safe_join
 from terraloom.operators.loading import on_days
 from terraloom.operators.ranking import top_rows
@@ -33,6 +34,23 @@ def test_history_keeps_the_first_delivery_of_each_id(awkward):
     assert history.report("air_history") == {"new": history.result.num_rows}
 
 
+def test_a_first_load_finds_an_id_with_many_copies_without_building_the_ids(spark, make_data, out_dir, monkeypatch):
+    def note_and_count(rows, key):
+        counts.append((final_plan(rows.select(*key)), size_and_skew(rows, key)))
+        return counts[-1][1]
+
+    counts = []
+    monkeypatch.setattr("terraloom.operators.loading.size_and_skew", note_and_count)
+    monkeypatch.setattr("terraloom.operators.dedupe.SORTED_ROWS_PER_TASK", 1000)
+    stuck = [reading("Stuck", NOON + timedelta(microseconds=at), float(at)) for at in range(50)]
+    odd = [reading(None, NOON, 1.0), reading("", NOON, 2.0), reading("Timeless", None, 3.0)]
+    same_id = [reading("a_b", NOON, 4.0, city="c"), reading("a", NOON, 5.0, city="b_c")]
+    data_dir = make_data(air_readings=numbered([*stuck, *odd, *same_id], "line_id") * 2)
+    assert_matches_sql(air_history_load(spark, data_dir, out_dir), "air_history_load", data_dir)
+    ((plan, found),) = counts
+    assert "concat_ws" not in plan and found == (108, True)
+
+
 def test_a_later_load_adds_only_what_is_new(spark, make_data, out_dir):
     air_history_load(spark, make_data(air_readings=numbered([reading("A", NOON, 1.0)], "line_id")), out_dir)
     later = make_data(air_readings=numbered([reading("A", NOON, 2.0), reading("B", NOON, 3.0)], "line_id"))
