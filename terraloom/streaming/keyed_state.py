Wake only silent state keys in stream_reporting_sessions

Symptom: A key's timer fired as soon as its oldest session closed, so after a batch the busy keys went through Python again only to be trimmed.
Evidence: On 4.0 M readings the batch that fires timers took 6.0 task seconds in the event log and wrote nothing; one with no timer due took 2.9.
Fix: The timer waits for the key's last session. Closed sessions are dropped with the key's next rows, so the state after each batch of a key's rows is as large as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1181 -> 876 s, shuffle 1.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4285 -> 2480 s, shuffle 8.48 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1210 -> 907 s, shuffle 1.52 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -79,7 +79,8 @@ class SessionTracker:
         still_open = sorted(session for session in sessions if _due_ms(session[2] + reach) >= watermark)
         if still_open:
             state.update((still_open,))
-            _wake_after(state, min(last for _, _, last, _ in still_open) + reach)
+            # Closed sessions are dropped whenever rows arrive, so the timer only has to free a key that falls silent.
+            _wake_after(state, max(last for _, _, last, _ in still_open) + reach)
         else:
             state.remove()
 

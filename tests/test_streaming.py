@@ -247,6 +247,19 @@ def test_a_timer_frees_only_the_closed_sessions_of_a_shared_key(spark, make_data
     assert reports(out_dir, "reporting_sessions_progress")[-1]["state_keys"] <= 20
 
 
+def test_no_timer_wakes_a_key_that_still_has_an_open_session(spark, make_data, tmp_path, out_dir):
+    odd = [delivered(30, None, 720, 1.0), delivered(30, "Timeless", 720, 1.0) | {"utc": None}]
+    times = [(1, 5), (30, 720), (60, 1440), (61, 1450)]
+    rows = numbered([*odd, *(delivered(day, name, hour, 1.0) for day, hour in times for name in ("", "A"))], "line_id")
+    sessions, days = Sessions(Outputs(spark, out_dir), timedelta(hours=12)), sorted({row["file_date"] for row in rows})
+    stream = sessions.follow(DailyFiles(drop_files(tmp_path / "in", days[:-1], rows * 2).folder))
+    stream.awaitTermination()
+    with_rows, timers_only = (progress.stateOperators[0].numRowsUpdated for progress in stream.recentProgress)
+    assert with_rows > timers_only == 0
+    sessions.catch_up(drop_files(tmp_path / "in", days[-1:], rows * 2))
+    assert_matches_sql(sessions.result(), "stream_reporting_sessions", make_data(air_readings=rows * 2))
+
+
 @pytest.mark.parametrize("name", ["stream_air_ingest", "stream_reporting_sessions"])
 def test_a_batch_of_refused_rows_blank_names_and_rows_that_come_twice(spark, make_data, out_dir, name):
     timeless = delivered(0, "Timeless", 0, 1.0) | {"utc": None}
